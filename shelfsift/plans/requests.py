@@ -1,0 +1,86 @@
+"""Jobs on the fetch log and the robots files: how the crawlers behaved, and what to fetch again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfsift.functions.urls import has_password, mask_password
+from shelfsift.operators import fetches, politeness
+from shelfsift.operators.kinds import SOURCES, union_all
+from shelfsift.operators.robots import apply_rules, binding_rules
+from shelfsift.plans.inputs import logged_requests
+from shelfsift.sources.tables import read_table
+from shelfsift.sources.versions import publish
+from shelfsift.sources.workspace import write_table
+
+
+def _log_and_runs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, input_dir, "fetch_log"), read_table(spark, input_dir, "crawl_runs")
+
+
+def fetch_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reduce logged attempts to one outcome per request: 'ok', 'refused', 'exhausted' or 'abandoned'."""
+    return logged_requests(spark, input_dir).drop(*fetches.ATTEMPT_ORDER)
+
+
+def retry_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check every repeated attempt against the retry policy: called for, within the limit, and after the due backoff?"""
+    return fetches.audit_retries(*_log_and_runs(spark, input_dir))
+
+
+def failed_pages_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the failed pages of each crawl, and say whether the crawl counts as incomplete."""
+    return fetches.failures_per_crawl(logged_requests(spark, input_dir), read_table(spark, input_dir, "crawl_runs"))
+
+
+def circuit_breaker_cut(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find each crawl's third failed listing page in succession, and mark all that was requested past it."""
+    return fetches.apply_breaker(*_log_and_runs(spark, input_dir))
+
+
+def request_slot_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each logged attempt the earliest start that keeps the polite delay between requests to one host."""
+    return politeness.polite_slots(*_log_and_runs(spark, input_dir))
+
+
+def politeness_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per run and host how hard the crawlers hit it, how it answered, and how often the delay was broken."""
+    return politeness.host_load(*_log_and_runs(spark, input_dir))
+
+
+def robots_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse each site's robots file into the ordered rules that bind the crawler."""
+    return binding_rules(read_table(spark, input_dir, "robots_files"))
+
+
+def robots_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Decide for every requested address whether its site's robots rules allow it; the first matching rule decides."""
+    log = read_table(spark, input_dir, "fetch_log")
+    addresses = log.groupBy("site_id", "url").agg(F.count_distinct("attempt_id").alias("attempts"))
+    return apply_rules(addresses, robots_rules(spark, input_dir))
+
+
+def mask_credentials(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hide the passwords in logged addresses, and publish a ``fetch_log.parquet`` that can be shared."""
+    url = F.col("url")
+    log = read_table(spark, input_dir, "fetch_log").withColumns({"url": mask_password(url), "had_password": has_password(url)})
+    with publish(spark, output_dir, "mask_credentials") as folder:
+        masked = write_table(log.distinct(), f"{folder}/fetch_log.parquet")
+    return masked.select("attempt_id", url.alias("masked_url"), "had_password")
+
+
+def page_delivery_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reconcile the log with the delivered records: pages that gave nothing, were never fetched, or were read twice."""
+    records = union_all(
+        read_table(spark, input_dir, source.raw_table).withColumn("source", F.lit(source.name)) for source in SOURCES
+    )
+    return fetches.delivery_gaps(logged_requests(spark, input_dir), records)
+
+
+def refetch_plan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plan a polite repair crawl for the addresses whose latest request failed for a passing reason.
+
+    Publishes the ``work_list``, sorted by host and start.
+    """
+    plan = politeness.repair_requests(logged_requests(spark, input_dir), robots_rules(spark, input_dir))
+    with publish(spark, output_dir, "refetch_plan") as folder:
+        return write_table(plan.orderBy("host", "start_offset_ms"), f"{folder}/work_list")

@@ -1,0 +1,83 @@
+"""The cluster's shared working folder, and the few file system calls that jobs need."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+Result = TypeVar("Result")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a single machine gets a temporary one instead."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfsift-"))
+    return configured or context.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """A job's own folder inside ``output_dir``, or inside a new shared folder if none is given."""
+    return f"{output_dir or f'{shared_folder(spark)}/output-{uuid.uuid4().hex}'}/{job}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return its rows as read from there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that one's tail does not idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small UTF-8 file that must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
