@@ -35,19 +35,21 @@ def _remove_dot_segments(url: Column) -> Column:
 def resolve(base: Column, link: Column) -> Column:
     """The absolute form of ``link`` on the page at ``base``; null if either is null."""
 
-    def merge(link: Column) -> Column:
+    def absolute(link: Column) -> Column:
         rooted = F.regexp_replace(base, f"^(?:{_SCHEME})?+//[^/?#]*+(?!/)", "$0/")
         inherited = (
             F.when(has_scheme(link), F.substring(base, 1, 0))
             .when(link.startswith("//"), _prefix(base, f"^{_SCHEME}"))
             .when(link.startswith("/"), _prefix(base, _ORIGIN))
-            .when(link.startswith("?"), _prefix(base, "^[^?#]*"))
-            .when(link.rlike("^(?![^#])"), _prefix(base, "^[^#]*"))
             .otherwise(_prefix(rooted, _ORIGIN + "(?:[^?#]*/)?"))
         )
-        return F.concat(inherited, link)
+        return (
+            F.when(link.startswith("?"), F.concat(_prefix(base, "^[^?#]*"), link))
+            .when(link.rlike("^(?![^#])"), F.concat(_prefix(base, "^[^#]*"), link))
+            .otherwise(let(F.concat(inherited, link), _remove_dot_segments))
+        )
 
-    return let(let(link, merge), _remove_dot_segments)
+    return let(link, absolute)
 
 
 def has_scheme(url: Column) -> Column:
@@ -109,7 +111,7 @@ def _plus_one(digits: Column) -> Column:
     padded = F.concat(F.lit("0"), digits)
     carried = r"[0-8]9*+\z"
     raised = F.translate(F.regexp_extract(padded, carried, 0), "0123456789", "1234567890")
-    return F.ltrim(F.concat(F.regexp_replace(padded, carried, ""), raised), F.lit("0"))
+    return F.concat(F.regexp_extract(padded, f"^0*([0-9]*?){carried}", 1), raised)
 
 
 def guess_next_book_page(url: Column) -> Column:

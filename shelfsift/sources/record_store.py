@@ -59,7 +59,7 @@ class RecordStore:
     def with_load_counts(self, outcomes: DataFrame) -> DataFrame:
         """Add to ``load``'s result how many rows each run inserted and updated, and the table's size after it."""
         loaded = self.loaded_runs()
-        initial = [version for version in self._table.versions if version.label == _INITIAL]
+        initial = self._table.labelled(_INITIAL)
         loads = [version for version in self._table.versions if version.number in loaded.values()]
         run_of = F.create_map(*(F.lit(value) for run, number in loaded.items() for value in (number, run))).cast("map<int,bigint>")
         arrivals = self._table.rows_of(initial + loads).groupBy("fingerprint").agg(F.min(VERSION).alias(VERSION))

@@ -49,9 +49,9 @@ class VersionedFolder:
         begun = matching_paths(spark, f"{path}/{_VERSION_FOLDERS}")
         self._last_number = max((Version.at(folder).number for folder in begun), default=0)
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was committed."""
-        return any(version.label == label for version in self.versions)
+    def labelled(self, label: str) -> list[Version]:
+        """The committed versions with this label."""
+        return [version for version in self.versions if version.label == label]
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
@@ -98,13 +98,16 @@ class ChangeTable(VersionedFolder):
         self._merge = merge
         self._merge_every = merge_every
 
-    def commit(self, changes: DataFrame, label: str) -> None:
-        """Add changes as a whole. Repeating a label, as a replayed run or batch does, changes nothing."""
-        if self.has(label):
-            return
-        if self._merge and len(self._since_merge()) > self._merge_every:
-            self._write(self.read(), _MERGED)
-        self._write(changes, label)
+    def commit(self, changes: DataFrame, label: str) -> DataFrame:
+        """Add changes as a whole, and return them as written.
+
+        Repeating a label, as a replayed run or batch does, changes nothing and returns the first changes.
+        """
+        if not self.labelled(label):
+            if self._merge and len(self._since_merge()) > self._merge_every:
+                self._write(self.read(), _MERGED)
+            self._write(changes, label)
+        return self.rows_of(self.labelled(label)).drop(VERSION)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as of now. ``narrow`` may pick whole keys, before the work of merging is done."""
