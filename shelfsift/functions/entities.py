@@ -1,6 +1,5 @@
 """Decoding of HTML character references such as ``&pound;`` and ``&#8221;``."""
 
-import json
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -11,8 +10,11 @@ from shelfsift.functions.binding import let
 # The oldest names may be written without their semicolon.
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
 
-# Spark searches a map from its start, so low code points, which are the common ones, come first.
-_NAMED = json.dumps({f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}, separators=(",", ":"))
+_SEPARATOR = " "
+
+# All named references as one text, which is far lighter in a plan than a map of 2,000 entries.
+# It is searched from its end, so low code points, which are the common ones, come last.
+_NAMED = "".join(f"{_SEPARATOR}&{name}={html5[name]}" for name in sorted(html5, key=html5.get, reverse=True))
 
 # Browsers read the numbers 128 to 159 as Windows-1252 rather than as control characters.
 _WINDOWS = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
@@ -31,11 +33,11 @@ def _character(code: Column) -> Column:
 def _decode_piece(piece: Column) -> Column:
     hexadecimal = F.conv(F.regexp_extract(piece, r"(?i)x0*([0-9a-f]{1,6});?\z", 1), 16, 10)
     code = F.coalesce(hexadecimal, F.regexp_extract(piece, "#([0-9]+)", 1)).try_cast("int")
-    named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), piece)
+    from_its_entry = F.call_function("substring_index", F.lit(_NAMED), F.concat(piece, F.lit("=")), F.lit(-1))
     return (
-        F.when(~piece.startswith("&"), piece)
+        F.when(~piece.startswith("&") | (piece == "&"), piece)
         .when(piece.startswith("&#"), let(code, _character))
-        .otherwise(F.coalesce(named, piece))
+        .otherwise(let(F.substring_index(from_its_entry, _SEPARATOR, 1), lambda found: F.when(found == "", piece).otherwise(found)))
     )
 
 
@@ -46,4 +48,9 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     """
     bare = f"(?:{'|'.join(_BARE_NAMES)})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
     piece = f"[^&]++|&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;|{bare})?"
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(piece), 0), _decode_piece), "")
+
+    def decode(text: Column) -> Column:
+        decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(piece), 0), _decode_piece), "")
+        return F.when(text.contains("&"), decoded).otherwise(text)
+
+    return let(text, decode)

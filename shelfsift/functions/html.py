@@ -26,11 +26,14 @@ _WRAPPERS = ("article", "aside", "div", "footer", "form", "header", "main", "nav
 # An element with more levels of its own name than this inside it is read as if it were left open.
 _SAME_NAME_LEVELS = 24
 
-_QUOTED = r""""[^"]*+"?|'[^']*+'?"""
+_TEXT = "(?>[^<]*)"
+_QUOTED = r""""(?>[^"]*)"?|'(?>[^']*)'?"""
 _ANY_TAG = rf"</?[A-Za-z](?:[^>=]++|=\s*+(?:{_QUOTED}|[^\s>]*+))*+"
-_SIMPLE_TAG = r"""/?[A-Za-z](?:[^<>=]++|=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|(?!["'])[^\s<>]*+))*+>"""
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<(?:[!?]|/(?=[^A-Za-z]))[^>]*+>?"
 
+# The rest of an everyday tag: quotes stand only around values, and no angle bracket is inside.
+_SIMPLE_TAG_END = r"""(?>[^<>"']*)(?:(?<==)(?:"(?>[^"<>]*)"|'(?>[^'<>]*)')(?>[^<>"']*))*+>"""
+
 
 def _named(names: str) -> str:
     return rf"(?i:{names})(?=[\s/>])"
@@ -39,14 +42,14 @@ def _named(names: str) -> str:
 def plain_markup(html: Column) -> Column:
     """Drop comments and a cut-off last tag, empty scripts and styles, and escape stray angle brackets."""
     raw_start = f"<({_named(_RAW_TEXT)})"
-    ordinary = f"[^<]++|<(?!{_named(_RAW_TEXT)}){_SIMPLE_TAG}"
-    raw_element = rf"{raw_start}.*?(?:</(?i:\1)(?=[\s/>])[^>]*+>?|\z)"
-    pieces = f"(?s)(?:{ordinary})++|{_COMMENT}|{raw_element}|{_ANY_TAG}>?|<"
+    everyday_tag = f"<(?:/|(?!{_named(_RAW_TEXT)}))[A-Za-z]{_SIMPLE_TAG_END}"
+    raw_element = rf"{raw_start}.*?(?:</(?i:\1)(?=[\s/>])(?>[^>]*)>?|\z)"
+    pieces = f"(?s)(?:{everyday_tag}{_TEXT})++|[^<]++|{_COMMENT}|{raw_element}|{_ANY_TAG}>?|<"
 
     def rewrite(piece: Column) -> Column:
         escaped = F.regexp_replace(F.regexp_replace(piece, r"(?<!\A)<|<\z", "&lt;"), r">(?!\z)", "&gt;")
         return (
-            F.when(piece.rlike(f"^(?:{ordinary})"), piece)
+            F.when(piece.rlike(f"^(?:[^<]|{everyday_tag})"), piece)
             .when(piece.rlike(f"^{raw_start}"), F.regexp_replace(piece, f"(?s)^{raw_start}.*", "<$1></$1>"))
             .when(piece.rlike(rf"^(?:{_ANY_TAG}>|<\z)"), escaped)
         )
@@ -57,20 +60,20 @@ def plain_markup(html: Column) -> Column:
 def _up_to_attribute(name: str) -> str:
     """Matches the attributes of a start tag up to and including the first mention of ``name``."""
     wanted = rf"(?i:{name})(?=[\s/>=])"
-    other = rf"(?!{wanted})[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?"
+    other = rf"(?!{wanted})[^\s/>](?>[^\s/>=]*)(?:\s*+=\s*+(?:{_QUOTED}|(?>[^\s>]*)))?"
     return rf"(?:[\s/]++|{other})*+{wanted}"
 
 
 def _until(names: str) -> str:
     """Matches up to the next start or end tag with one of the names."""
-    return f"(?:[^<]++|<(?!/?{_named(names)}))*+"
+    return f"{_TEXT}(?:<(?!/?+{_named(names)}){_TEXT})*+"
 
 
 def _balanced(names: str, levels: int) -> str:
     """Matches up to the first end tag with one of the names that closes nothing opened on the way."""
     pattern = "(?s:.*+)"
     for _ in range(levels):
-        pattern = f"(?:[^<]++|<(?!/?{_named(names)})|<(?!/){pattern}<?+)*+"
+        pattern = f"{_TEXT}(?:<(?:(?!/?+{_named(names)})|(?!/){pattern}<?+){_TEXT})*+"
     return pattern
 
 
@@ -93,7 +96,7 @@ class Element:
         elif self.element_id:
             word = re.escape(self.element_id)
             condition = rf"""(?={_up_to_attribute("id")}\s*+=\s*+(?:"{word}"|'{word}'|{word}[\s>]))"""
-        return f"<{_named(self.name)}{condition}[^>]*+>"
+        return f"<{_named(self.name)}{condition}(?>[^>]*)>"
 
     @property
     def content(self) -> str:
@@ -102,7 +105,7 @@ class Element:
             return _until(_BLOCKS)
         if self.name == "li":
             inner_list = f"<{_named('ol|ul')}{_balanced('ol|ul', _SAME_NAME_LEVELS)}<?+"
-            return f"(?:[^<]++|<(?!/?{_named('li|ol|ul')})|{inner_list})*+"
+            return f"(?:(?>[^<]+)|<(?!/?{_named('li|ol|ul')})|{inner_list})*+"
         if self.name == "a":
             return f"(?>{_until('a')}(?=</)|{_until(f'a|{_BLOCKS}')})"
         wrappers = "|".join(name for name in _WRAPPERS if name != self.name)
@@ -144,27 +147,27 @@ def descendants(markup: Column, *path: Element) -> Column:
 
 def first_child_tag(markup: Column, parent: Element, child: Element) -> Column:
     """The start tag of the first direct child, like the selector ``h3 > a``, or null."""
-    closable = rf"(?!{_named(_VOID)})[a-z][^\s/>]*+"
+    closable = rf"(?!{_named(_VOID)})[a-z](?>[^\s/>]*)"
     sibling = f"<(?!/|{_named(f'{child.name}|{parent.name}')}){_balanced(closable, 6)}<"
-    pattern = f"{parent.start_tag}(?:[^<]++|<{_named(_VOID)}|{sibling})*+({child.start_tag})"
+    pattern = f"{parent.start_tag}(?:(?>[^<]+)|<{_named(_VOID)}|{sibling})*+({child.start_tag})"
     return F.get(_matches(markup, parent, pattern, 1), 0)
 
 
 def has_id(markup: Column, element_id: str) -> Column:
     """Whether any element has the id."""
-    return markup.contains(element_id) & markup.rlike(Element(r"[a-z][^\s/>]*+", element_id=element_id).start_tag)
+    return markup.contains(element_id) & markup.rlike(Element(r"[a-z](?>[^\s/>]*)", element_id=element_id).start_tag)
 
 
 def first_after_id(markup: Column, element_id: str, sibling: Element) -> Column:
     """The first such element that directly follows one with the id, like ``#intro + p``, or null."""
-    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", r"([a-z][^\s/>]*+)"))
+    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", r"([a-z](?>[^\s/>]*))"))
     same_name = _balanced(r"\1", _SAME_NAME_LEVELS)
     marked = (
         f"{void.start_tag}"
         f"|{paragraph.start_tag}{paragraph.content}(?:</{_named('p')})?+"
         f"|{other.start_tag}{same_name}</"
     )
-    return F.get(_matches(markup, other, f"(?>{marked})[^<]*+({sibling.start_tag}{sibling.content})", 2), 0)
+    return F.get(_matches(markup, other, f"(?>{marked})(?>[^<]*)({sibling.start_tag}{sibling.content})", 2), 0)
 
 
 def start_tags(markup: Column, element: Element) -> Column:
@@ -175,10 +178,10 @@ def start_tags(markup: Column, element: Element) -> Column:
 def attribute(element: Column, name: str) -> Column:
     """The decoded value of an element's attribute: null if absent, empty if it has no value."""
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
-    written = F.regexp_extract_all(element, F.lit(rf"^<[^\s/>]++{_up_to_attribute(name)}{value}"), 1)
+    written = F.regexp_extract_all(element, F.lit(rf"^<(?>[^\s/>]+){_up_to_attribute(name)}{value}"), 1)
     return decode_entities(F.get(written, 0), in_attribute=True)
 
 
 def text(element: Column) -> Column:
     """All text inside an element, decoded and untrimmed."""
-    return decode_entities(F.regexp_replace(element, "<[^>]*+>", ""))
+    return decode_entities(F.regexp_replace(element, "<(?>[^>]*)>", ""))

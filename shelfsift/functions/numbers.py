@@ -25,7 +25,7 @@ def round_binary(number: Column, places: int) -> Column:
 
 def first_amount(text: Column) -> Column:
     """The first unsigned decimal number in a text, with commas ignored; null without digits."""
-    return F.regexp_extract(F.replace(text, F.lit(",")), r"[0-9]+(?:\.[0-9]+)?", 0).try_cast("double")
+    return F.regexp_substr(F.replace(text, F.lit(",")), F.lit(r"[0-9]+(?:\.[0-9]+)?")).cast("double")
 
 
 def parse_price(text: Column) -> Column:

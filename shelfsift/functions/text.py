@@ -1,6 +1,7 @@
 """Cleaning of scraped text, and the key form on which record identity rests."""
 
 from functools import cache
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +10,7 @@ from shelfsift.schemas import QUOTES
 
 # Unicode white space other than the plain space, with the no-break spaces and U+001C to U+001F.
 _ODD_SPACES = r"\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-# The first operand of the class settles printable ASCII with a single comparison.
-_SPACE = f"[[^!-~]&&[ {_ODD_SPACES}]]"
+_SPACE = f"[ {_ODD_SPACES}]"
 
 # Straight, curly and angle quotation marks.
 QUOTATION_MARKS = "\"'“”‘’«»"
@@ -26,7 +25,9 @@ def null_if_empty(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Turn each run of white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}(?:{_SPACE}++|(?<! ))", " "))
+    # Most texts need no change, which one anchored sweep shows at a fraction of the cost of a search.
+    is_even = text.rlike(rf"\A(?>[ -~]*)(?:[^{_ODD_SPACES}](?>[ -~]*))*+\z") & ~text.contains("  ")
+    return F.trim(F.when(is_even, text).otherwise(F.regexp_replace(text, f"{_SPACE}+", " ")))
 
 
 def tidy(text: Column) -> Column:
@@ -36,7 +37,7 @@ def tidy(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove white space at both ends and leave the inside alone."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.regexp_extract(text, rf"(?s)\A{_SPACE}*+(.*[^ {_ODD_SPACES}])", 1)
 
 
 def is_blank(text: Column) -> Column:
@@ -69,8 +70,11 @@ def split_tags(tags: Column) -> Column:
 
 def key_form(text: Column) -> Column:
     """Reduce a text to lower-case letters, numbers, underscores and single spaces; never null."""
-    punctuation = rf"[[^a-z]&&[^ \p{{L}}\p{{N}}_{_ODD_SPACES}]]"
-    return F.coalesce(squeeze(F.regexp_replace(F.lower(text), punctuation, "")), F.lit(""))
+    kept = rf"\G((?:(?>[{ascii_lowercase} ]+)|[\p{{L}}\p{{N}}_])*+)"
+    dropped = r"[^ \p{L}\p{N}_]++"
+    # A word of nothing but punctuation takes one of its two spaces with it.
+    bare = F.regexp_replace(F.lower(squeeze(text)), f"{kept}(?:(?<= ){dropped} |{dropped})", "$1")
+    return F.coalesce(F.trim(bare), F.lit(""))
 
 
 def match_key() -> Column:

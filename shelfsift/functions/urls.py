@@ -1,5 +1,7 @@
 """Resolving (RFC 3986), normalising, guessing and masking web addresses."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def _prefix(url: Column, pattern: str) -> Column:
 
 
 def _apply_segment(kept: Column, segment: Column) -> Column:
-    parent = F.regexp_replace(kept, r"(?:\A|/)[^/]*+\z", "")
+    parent = F.regexp_extract(kept, "(?s)^(.*)/", 1)
     return F.when(segment == "/..", parent).when(segment == "/.", kept).otherwise(F.concat(kept, segment))
 
 
@@ -29,7 +31,7 @@ def _remove_dot_segments(url: Column) -> Column:
         F.aggregate(segments, F.lit(""), _apply_segment),
         F.regexp_extract(url, "(?s)[?#].*", 0),
     )
-    return F.when(url.rlike(r"(?<![^/:])\.\.?(?![^/?#])"), plain).otherwise(url)
+    return F.when(url.contains("/.") | url.contains(":.") | url.startswith("."), plain).otherwise(url)
 
 
 def resolve(base: Column, link: Column) -> Column:
@@ -62,6 +64,11 @@ def is_web_address(url: Column) -> Column:
     return url.rlike(_WEB)
 
 
+def is_plain(url: Column) -> Column:
+    """Whether an address is of the everyday kind, which tidying, resolving and normalising all leave alone."""
+    return url.rlike(rf"\Ahttps?://(?!/)(?>[{ascii_letters}{digits}/._~%:-]+)\z") & ~url.contains("/.")
+
+
 def is_malformed(url: Column) -> Column:
     """Whether an address's authority holds one kind of square bracket without the other."""
     return url.rlike(f"^(?:{_SCHEME})?+//{_LOPSIDED_AUTHORITY}")
@@ -106,9 +113,9 @@ def mask_password(url: Column) -> Column:
     return F.when(has_password(url), F.concat(user, F.lit("***@"), F.lower(host), rest)).otherwise(url)
 
 
-def _plus_one(digits: Column) -> Column:
+def _plus_one(number: Column) -> Column:
     """Add one to a run of digits as text, since an address may hold more digits than any number type."""
-    padded = F.concat(F.lit("0"), digits)
+    padded = F.concat(F.lit("0"), number)
     carried = r"[0-8]9*+\z"
     raised = F.translate(F.regexp_extract(padded, carried, 0), "0123456789", "1234567890")
     return F.concat(F.regexp_extract(padded, f"^0*([0-9]*?){carried}", 1), raised)

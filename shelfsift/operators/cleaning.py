@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions import urls
-from shelfsift.functions.binding import with_computed
+from shelfsift.functions.binding import let, with_computed
 from shelfsift.functions.numbers import parse_price, parse_rating, round_binary
 from shelfsift.functions.text import TAG_SEPARATOR, join_tags, tidy, unquote
 from shelfsift.functions.timestamps import iso_text
@@ -46,23 +46,31 @@ def _cleaned(field: str) -> Column:
         "price": parse_price,
         "rating": parse_rating,
         "tags": join_tags,
-        "source_url": lambda url: urls.normalize(tidy(url)),
+        "source_url": lambda url: F.when(urls.is_plain(url), url).otherwise(urls.normalize(tidy(url))),
     }
     return cleaners.get(field, tidy)(scraped(field))
 
 
 @cache
-def _linked_addresses() -> dict[str, Column]:
-    page, link = F.col("_page"), F.col("_link")
-    unreadable = page.isNotNull() & link.isNotNull() & (urls.is_malformed(page) | urls.is_malformed(link))
-    absolute = F.when(unreadable, None).when(urls.has_scheme(page), urls.resolve(page, link)).otherwise(link)
-    return {"source_url": urls.normalize(page), "author_url": urls.normalize(absolute), "cleaning_error": unreadable}
+def _linked_addresses() -> Column:
+    def result(page: Column, link: Column, unreadable: Column) -> Column:
+        return F.struct(page.alias("source_url"), link.alias("author_url"), unreadable.alias("cleaning_error"))
+
+    def work_out(tidied: Column) -> Column:
+        page, link = tidied[0], tidied[1]
+        unreadable = page.isNotNull() & link.isNotNull() & (urls.is_malformed(page) | urls.is_malformed(link))
+        absolute = F.when(unreadable, None).when(urls.has_scheme(page), urls.resolve(page, link)).otherwise(link)
+        return result(urls.normalize(page), let(absolute, urls.normalize), unreadable)
+
+    page, link = scraped("source_url"), scraped("author_url")
+    needs_nothing = urls.is_plain(page) & (link.isNull() | urls.is_plain(link))
+    worked_out = let(F.transform(F.array(page, link), tidy), work_out)
+    return F.when(needs_nothing, result(page, link, F.lit(False))).otherwise(worked_out)
 
 
 def _with_linked_addresses(rows: DataFrame) -> DataFrame:
     """Clean the address of a page together with the author link on it, which may be relative."""
-    tidied = with_computed(rows, _page=tidy(scraped("source_url")), _link=tidy(scraped("author_url")))
-    return with_computed(tidied, **_linked_addresses()).drop("_page", "_link")
+    return rows.select("*", F.inline(F.array(_linked_addresses())))
 
 
 def _set_aside(raw: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -86,8 +94,10 @@ def _complete(rows: DataFrame, source: str, fields: dict[str, str]) -> DataFrame
 
 def clean_book_rows(raw: DataFrame) -> DataFrame:
     """Clean rows that have ``collected_at`` and the scraped fields of a book."""
-    validated = {field: _cleaned(field) for field in ("name_or_title", "category", "price", "rating", "source_url")}
-    rows = with_computed(_set_aside(raw, BOOK_FIELDS), **validated)
+    rows = _set_aside(raw, BOOK_FIELDS)
+    # In two steps, because the JVM does not compile a generated method that does all of it.
+    for fields in (("price", "rating", "source_url"), ("name_or_title", "category")):
+        rows = with_computed(rows, **{field: _cleaned(field) for field in fields})
     return _complete(rows.withColumn("cleaning_error", F.lit(False)), BOOKS, BOOK_FIELDS)
 
 

@@ -33,14 +33,14 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def number_within_runs(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort by run and ``order`` across partitions, and add ``ordinal``, from 1 in each run.
 
-    Each task numbers its own range, and a table with a row per run and task shifts the numbers.
-    The result is materialized and stays sorted, ready to be written in order.
+    Each task numbers its own range, and a table with at most one row per task and one per run shifts
+    the numbers. The result is materialized and stays sorted, ready to be written in order.
     """
     ranges = records.repartitionByRange("run_id", *order).sortWithinPartitions("run_id", *order)
     placed = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
     sizes = placed.groupBy("run_id", _SLICE).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
     last_ordinal = F.sum("size").over(Window.partitionBy("run_id").orderBy(_SLICE))
-    shifts = sizes.select("run_id", _SLICE, (last_ordinal - F.col("last_row")).alias("_shift"))
+    shifts = materialize(sizes.select("run_id", _SLICE, (last_ordinal - F.col("last_row")).alias("_shift")))
     shifted = placed.join(F.broadcast(shifts), ["run_id", _SLICE], "left")
     return shifted.select(*records.columns, (F.col("_row") + F.col("_shift")).alias("ordinal"))
 

@@ -65,27 +65,25 @@ def price_figures(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return summary.select(*keys, F.col("rows").alias("books"), F.col("values").alias("priced"), *figures)
 
 
-def field_values(fields: dict[str, Column]) -> Column:
-    """Lists of values by field name, as one list of ``field`` and ``value`` structs."""
-
-    def labelled(name: str) -> Column:
-        return F.transform(fields[name], lambda value: F.struct(F.lit(name).alias("field"), value.alias("value")))
-
-    return F.concat(*map(labelled, fields))
+def field_values(records: DataFrame, keys: Sequence[str], tags: Column, **single: Column) -> DataFrame:
+    """One row per non-empty ``value`` of each named ``field``, and of the field 'tag' for each item of ``tags``."""
+    values = F.posexplode(F.concat(F.array(*single.values()), split_tags(tags))).alias("index", "value")
+    field = F.lit([*single, "tag"])[F.least("index", F.lit(len(single)))]
+    return records.select(*keys, values).where(F.col("value") != "").select(*keys, field.alias("field"), "value")
 
 
 def most_frequent(records: DataFrame, keys: Sequence[str] = (), limit: int = TOP_VALUES) -> DataFrame:
     """The most frequent book categories, quote authors and quote tags, with the number of different ones."""
-    of_books = field_values({"category": F.array(strip(F.col("category")))})
-    of_quotes = field_values({"author": F.array(strip(F.col("author"))), "tag": split_tags(F.col("tags"))})
-    values = F.when(F.col("source") == BOOKS, of_books).when(F.col("source") == QUOTES, of_quotes)
-    field = [*keys, "field"]
-    counts = (
-        records.select(*keys, F.inline(values))
-        .where(F.col("value") != "")
-        .groupBy(*field, "value")
-        .agg(F.count("*").alias("occurrences"))
+    of_book, of_quote = F.col("source") == BOOKS, F.col("source") == QUOTES
+    values = field_values(
+        records,
+        keys,
+        tags=F.when(of_quote, F.col("tags")),
+        category=F.when(of_book, strip(F.col("category"))),
+        author=F.when(of_quote, strip(F.col("author"))),
     )
+    field = [*keys, "field"]
+    counts = values.groupBy(*field, "value").agg(F.count("*").alias("occurrences"))
     # Reading the same columns as the ranking lets both share the shuffle of the counts.
     variety = counts.groupBy(field).agg(F.count_if(F.col("occurrences") > 0).alias("distinct_values"))
     ranked = top_per_group(counts, field, [F.desc("occurrences"), "value"], limit)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsift.functions.text import split_tags
 from shelfsift.operators.profiling import field_values
 
 # Sketch sizes. Standard errors are 0.4 percent for distinct counts and for set sizes.
@@ -23,8 +22,7 @@ _TRACKED_VALUES = 10_000
 
 def values_of(valid: DataFrame, *fields: str) -> DataFrame:
     """One row per ``run_id``, ``field`` and non-empty ``value`` of these columns and of the tags."""
-    lists = {**{field: F.array(field) for field in fields}, "tag": split_tags(F.col("tags"))}
-    return valid.select("run_id", F.inline(field_values(lists))).where(F.col("value") != "")
+    return field_values(valid, ["run_id"], F.col("tags"), **{field: F.col(field) for field in fields})
 
 
 def distinct_summaries(values: DataFrame) -> DataFrame:

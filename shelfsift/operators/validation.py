@@ -17,22 +17,25 @@ CLEANING_ERROR = "cleaning_error"
 MOJIBAKE_MARK = "Â"
 
 
+def _has_web_prefix(url: Column) -> Column:
+    return url.startswith("https://") | url.startswith("http://")
+
+
 @cache
 def rules() -> dict[str, Column]:
     """Each reason code, in reporting order, with the test that is true for a record that earns it."""
     source, price, rating = F.col("source"), F.col("price"), F.col("rating")
     is_book, is_quote = source == BOOKS, source == QUOTES
-    web_prefix = "^https?://"
     return {
         "invalid_source": source.isNull() | ~source.isin(*SOURCE_NAMES),
         "missing_name_or_title": is_blank(F.col("name_or_title")),
-        "invalid_source_url": F.col("source_url").isNull() | ~F.col("source_url").rlike(web_prefix),
+        "invalid_source_url": F.col("source_url").isNull() | ~_has_web_prefix(F.col("source_url")),
         "invalid_scraped_at": F.coalesce("scraped_at", F.lit("")) == "",
         "invalid_price": is_book & (price.isNull() | (price < 0)),
         "invalid_rating": is_book & (rating.isNull() | ~rating.isin(*RATINGS)),
         "missing_category": is_book & is_blank(F.col("category")),
         "missing_author": is_quote & is_blank(F.col("author")),
-        "invalid_author_url": is_quote & ~F.col("author_url").rlike(web_prefix),
+        "invalid_author_url": is_quote & ~_has_web_prefix(F.col("author_url")),
     }
 
 
@@ -52,10 +55,22 @@ def is_valid() -> Column:
     return F.size("reasons") == 0
 
 
+@cache
+def _reasons_after_cleaning() -> Column:
+    # Asking the instant itself spares jobs that do not show scraped_at the work of writing it.
+    found = names_that_apply(rules() | {"invalid_scraped_at": F.col("collected_at").isNull()})
+    return F.when(F.col("cleaning_error"), F.array(F.lit(CLEANING_ERROR))).otherwise(found)
+
+
 def check_cleaned(cleaned: DataFrame) -> DataFrame:
     """Add ``reasons`` and ``fingerprint`` to a cleaner's rows. A cleaning error is a row's only reason."""
-    found = F.when(F.col("cleaning_error"), F.array(F.lit(CLEANING_ERROR))).otherwise(reasons())
-    return cleaned.withColumns({"reasons": found, "fingerprint": fingerprint()})
+    return cleaned.withColumns({"reasons": _reasons_after_cleaning(), "fingerprint": fingerprint()})
+
+
+def with_evidence(checked: DataFrame) -> DataFrame:
+    """Replace the scraped fields by the struct ``scraped``, which is filled only for a row that was rejected."""
+    scraped = [name for name in checked.columns if name.startswith("raw_")]
+    return checked.withColumn("scraped", F.when(~is_valid(), F.struct(*scraped))).drop(*scraped)
 
 
 def require_canonical_columns(records: DataFrame) -> None:

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions import page_fields
-from shelfsift.functions.binding import with_computed
+from shelfsift.functions.binding import let
 from shelfsift.operators.chains import follow_chains
 from shelfsift.operators.kinds import BOOK_SOURCE, Source, by_source, union_all
 from shelfsift.operators.pages import latest_pages, unpack
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, SOURCE_NAMES
 from shelfsift.settings import run_takes, within_page_cap
-from shelfsift.sources.workspace import materialize
+from shelfsift.sources.workspace import materialize, run_together
 
 # A listing is given up at this many failed pages in succession; a category at its first.
 BREAKER_FAILURES = 3
@@ -25,7 +25,7 @@ def captured_crawls(captures: DataFrame, sites: DataFrame, runs: DataFrame) -> D
     """The crawls of known runs and sources that have captures, with their site's and run's settings."""
     known_sites = sites.where(F.col("source").isin(*SOURCE_NAMES)).select("site_id", "source", "start_url")
     options = runs.select("run_id", "sources", "max_pages", "with_details")
-    return captures.select(CRAWL).distinct().join(known_sites, "site_id").join(options, "run_id")
+    return materialize(captures.select(CRAWL).distinct().join(known_sites, "site_id").join(options, "run_id"))
 
 
 def linked_pages(captures: DataFrame, **fields: Column) -> DataFrame:
@@ -53,28 +53,30 @@ def category_starts(crawls: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 @cache
-def _guessed_successor() -> Column:
-    return by_source(lambda source: source.guess_next(F.col("url")))
-
-
-def _guessed_links(pages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Links that lead on from each address without a page, as far as a walk can go before the breaker."""
-    known = pages.select(CRAWL_URL)
-    linked = pages.where(F.col("next_url").isNotNull()).select(*CRAWL, F.col("next_url").alias("url"))
-    missing = linked.unionByName(starts.select(CRAWL_URL)).distinct().join(known, CRAWL_URL, "left_anti")
-    trail = missing.join(starts.select("site_id", "source").distinct(), "site_id").withColumn("guesses", F.array())
-    for _ in range(BREAKER_FAILURES):
-        onward = {"guesses": F.concat("guesses", F.array(F.struct("url", "next_url"))), "url": F.col("next_url")}
-        trail = with_computed(trail, next_url=_guessed_successor()).withColumns(onward).drop("next_url")
-    return trail.select(*CRAWL, F.inline("guesses")).distinct().join(known, CRAWL_URL, "left_anti")
+def _guessed_trail() -> Column:
+    """The links by which a walk would go on if ``url`` failed, and those after it too, up to the breaker."""
+
+    def extend(trail: Column, _: Column) -> Column:
+        return F.array_append(trail, let(F.element_at(trail, -1), lambda url: by_source(lambda source: source.guess_next(url))))
+
+    failures = F.sequence(F.lit(1), F.lit(BREAKER_FAILURES))
+    return F.aggregate(
+        failures,
+        F.array("url"),
+        extend,
+        lambda trail: F.transform(failures, lambda n: F.struct(trail[n - 1].alias("url"), trail[n].alias("next_url"))),
+    )
 
 
 def walk(pages: DataFrame, listings: DataFrame | None = None, categories: DataFrame | None = None) -> DataFrame:
     """The steps (see ``follow_chains``) of listing walks, which guess past failures, and of category walks."""
-    links = pages.select(*CRAWL_URL, "next_url", F.lit(True).alias("ok"))
-    if listings is not None:
-        links = links.unionByName(_guessed_links(pages, listings).withColumn("ok", F.lit(False)))
-    return follow_chains(links, union_all(starts for starts in (listings, categories) if starts is not None))
+    if listings is None:
+        return follow_chains(pages, categories)
+    links = pages.where(F.col("next_url").isNotNull()).select(*CRAWL, F.col("next_url").alias("url"))
+    walked_sites = listings.select("site_id", "source").distinct()
+    may_fail = links.join(walked_sites, "site_id").unionByName(listings.select(*CRAWL_URL, "source"))
+    starts = listings if categories is None else union_all([listings, categories])
+    return follow_chains(pages, starts, may_fail.select(*CRAWL, F.inline(_guessed_trail())))
 
 
 def listing_steps(steps: DataFrame) -> DataFrame:
@@ -87,8 +89,9 @@ def book_categories(steps: DataFrame, pages: DataFrame) -> DataFrame:
     """Per crawl and ``book_url``, the last category that lists it. ``pages`` needs the list ``book_urls``."""
     listed = pages.where(F.size("book_urls") > 0).select(*CRAWL_URL, "book_urls")
     visited = steps.where(F.col("purpose") == CATEGORY).join(listed, CRAWL_URL)
-    books = visited.withColumn("book_url", F.explode(F.array_distinct("book_urls"))).where(F.col("book_url").isNotNull())
-    return books.groupBy(*CRAWL, "book_url").agg(
+    books = visited.select(*CRAWL, "link_no", "category", "link_count", F.explode("book_urls").alias("book_url"))
+    once_per_walk = books.where(F.col("book_url").isNotNull()).distinct()
+    return once_per_walk.groupBy(*CRAWL, "book_url").agg(
         F.max_by("category", "link_no").alias("category"), F.sum("link_count").alias("link_count")
     )
 
@@ -128,9 +131,10 @@ class Scrape:
         fields = {source.name: source.extract() for source in sources}
         if BOOK_SOURCE in sources:
             fields |= {"category_links": page_fields.category_links(), "description": page_fields.description()}
-        self._pages = linked_pages(captures, **fields)
-        wanted = F.col("source").isin(*(source.name for source in sources)) & run_takes(F.col("source"))
-        crawls = materialize(captured_crawls(captures, sites, runs).where(wanted))
+        self._pages, crawls = run_together(
+            captures.sparkSession, lambda: linked_pages(captures, **fields), lambda: captured_crawls(captures, sites, runs)
+        )
+        crawls = crawls.where(F.col("source").isin(*(source.name for source in sources)) & run_takes(F.col("source")))
         categories = category_starts(crawls, self._pages) if BOOK_SOURCE in sources else None
         self._steps = materialize(walk(self._pages, listing_starts(crawls), categories))
         self._runs_with_details = runs.where("with_details").select("run_id")

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators import reports
 from shelfsift.operators.accounting import run_accounts
-from shelfsift.operators.duplicates import RUN_RECORD, keep_first
-from shelfsift.operators.kinds import BOOK_SOURCE, SOURCES, Source
-from shelfsift.operators.ordering import number_within_runs
-from shelfsift.operators.validation import is_valid
+from shelfsift.operators.duplicates import RUN_RECORD, split_off_duplicates
+from shelfsift.operators.kinds import SOURCES, Source
+from shelfsift.operators.validation import is_valid, with_evidence
 from shelfsift.operators.walks import Scrape
 from shelfsift.plans.inputs import check_each_source, raw_records
-from shelfsift.schemas import CANONICAL, CRAWL_ORDER, LISTED_RECORD
+from shelfsift.schemas import CANONICAL, LISTED_RECORD
 from shelfsift.settings import RunOptions, is_capped, run_takes, within_page_cap
 from shelfsift.sources.exports import write_csv_per_run, write_json_per_run
 from shelfsift.sources.tables import read_for_parsing, read_table
@@ -28,12 +27,6 @@ from shelfsift.sources.workspace import create_file, materialize, run_together
 STATUS_FILE = "status.json"
 
 
-def _with_evidence(checked: DataFrame) -> DataFrame:
-    """Keep the record and its reasons, and the scraped fields only of a row that was rejected."""
-    scraped = F.struct(*(name for name in checked.columns if name.startswith("raw_")))
-    return checked.select(*LISTED_RECORD, "reasons", F.when(~is_valid(), scraped).alias("scraped"))
-
-
 def _write_datasets(
     checked: DataFrame,
     run_reports: DataFrame,
@@ -46,11 +39,11 @@ def _write_datasets(
     valid = checked.where(is_valid()).select(LISTED_RECORD)
 
     def write_final() -> DataFrame:
-        final = number_within_runs(keep_first(valid), CRAWL_ORDER)
+        final, duplicates = split_off_duplicates(valid)
         run_together(
             spark,
             lambda: write_csv_per_run(final, f"{folder}/dataset"),
-            lambda: valid.exceptAll(final.select(LISTED_RECORD)).write.parquet(f"{folder}/duplicates"),
+            lambda: duplicates.write.parquet(f"{folder}/duplicates"),
         )
         return final
 
@@ -71,7 +64,7 @@ def _write_datasets(
 
 def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both raw sources into one schema, validate, keep the first of all duplicates, and write each run's dataset."""
-    checked, failed_sources = check_each_source(spark, lambda source: raw_records(spark, input_dir, source), _with_evidence)
+    checked, failed_sources = check_each_source(spark, lambda source: raw_records(spark, input_dir, source), with_evidence)
     with publish(spark, output_dir, "final_dataset") as folder:
         final = _write_datasets(checked, run_accounts(checked), failed_sources, folder)
     return final.select(*RUN_RECORD, "site_id", "record_id", "ordinal", *CANONICAL)
@@ -90,7 +83,7 @@ def partial_run_dataset(
             rows = rows.withColumn(description, F.when(F.col("with_details"), F.col(description)))
         return rows.select(raw.columns)
 
-    checked, failed_sources = check_each_source(spark, taken, _with_evidence)
+    checked, failed_sources = check_each_source(spark, taken, with_evidence)
     runs = runs.withColumn("incomplete", is_capped())
     with publish(spark, output_dir, "partial_run_dataset") as folder:
         final = _write_datasets(checked, reports.with_times_and_settings(run_accounts(checked, runs)), failed_sources, folder)
@@ -113,7 +106,7 @@ def crawl_to_dataset(
         return records.withColumn("record_id", F.lit(None).cast("bigint"))
 
     (checked, failed_sources), missing = run_together(
-        spark, lambda: check_each_source(spark, scraped, _with_evidence), lambda: materialize(scrape.missing_pages())
+        spark, lambda: check_each_source(spark, scraped, with_evidence), lambda: materialize(scrape.missing_pages())
     )
     run_reports = reports.with_times_and_settings(reports.with_failed_pages(run_accounts(checked, runs), missing))
     with publish(spark, output_dir, "crawl_to_dataset") as folder:

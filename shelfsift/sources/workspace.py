@@ -1,6 +1,7 @@
 """The cluster's shared working folder, and the few file system calls that jobs need."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,15 +14,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single machine gets a temporary one instead."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfsift-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfsift-"))
     return configured or context.getCheckpointDir()
 
 
