@@ -27,9 +27,10 @@ def _with_baselines(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
     return runs.withColumn("baseline_run_id", F.max(F.when(F.col("published"), F.col("run_id"))).over(earlier))
 
 
-def run_schedule(runs: DataFrame) -> DataFrame:
-    """The schedule of one state for all sites, which a run replaces if it ended and had no page cap."""
-    publishes = F.col("ended_at").isNotNull() & ~is_capped()
+def run_schedule(runs: DataFrame, publishes: Column | None = None) -> DataFrame:
+    """The schedule of one state for all sites. By default a run replaces it if it ended and had no page cap."""
+    if publishes is None:
+        publishes = F.col("ended_at").isNotNull() & ~is_capped()
     return _with_baselines(runs.select("run_id", publishes.alias("published")), scope=())
 
 

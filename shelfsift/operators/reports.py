@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions.numbers import round_binary
 from shelfsift.functions.timestamps import iso_text
+from shelfsift.operators.incremental import CHANGE_COUNTS
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.schemas import SOURCE_NAMES
 from shelfsift.settings import is_capped
@@ -52,11 +53,15 @@ def with_failed_pages(reports: DataFrame, failed: DataFrame) -> DataFrame:
     )
 
 
+def with_section(reports: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+    """Add each run's row of another frame as a nested section."""
+    return reports.join(rows.select("run_id", F.struct(*rows.drop("run_id").columns).alias(name)), "run_id")
+
+
 def with_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """Add each run's row of ``change_counts`` as ``incremental``, and whether there was anything to compare with."""
     had_state = F.col("baseline_run_id").isNotNull() | (F.col("unchanged_records") + F.col("no_longer_present") > 0)
-    section = F.struct(had_state.alias("previous_run_available"), *changes.drop("run_id").columns)
-    return reports.join(changes.select("run_id", section.alias("incremental")), "run_id")
+    return with_section(reports, "incremental", changes.withColumn("previous_run_available", had_state))
 
 
 def with_outcome(reports: DataFrame, failed_sources: Mapping[str, str]) -> DataFrame:
@@ -64,3 +69,10 @@ def with_outcome(reports: DataFrame, failed_sources: Mapping[str, str]) -> DataF
     errors = F.create_map(*(F.lit(text) for failure in failed_sources.items() for text in failure)).cast("map<string,string>")
     outcome = {"failed_sources": errors, "succeeded": F.col("totals.final_count") > 0}
     return reports.withColumns({**outcome, "had_failures": F.lit(True)} if failed_sources else outcome)
+
+
+def summary_rows(reports: DataFrame, *further: Column | str) -> DataFrame:
+    """The main figures of full reports, as one flat row per run."""
+    times = ["start_time", "end_time", "duration_seconds"]
+    changes = [f"incremental.{name}" for name in CHANGE_COUNTS]
+    return reports.select("run_id", *times, "totals.*", "failed_pages", "had_failures", *changes, "succeeded", *further)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsift.operators import accounting, reports
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first, merged_groups
 from shelfsift.operators.fetches import is_failed_page
-from shelfsift.operators.incremental import CHANGE_COUNTS, change_counts, run_schedule
+from shelfsift.operators.incremental import change_counts, run_schedule
 from shelfsift.operators.kinds import SOURCES, union_all
 from shelfsift.operators.profiling import quality_documents
 from shelfsift.operators.validation import is_valid
@@ -75,14 +75,4 @@ def run_summary_report(spark: SparkSession, input_dir: str, output_dir: str | No
             .transform(reports.with_outcome, failed_sources)
         )
         write_json_per_run(documents, f"{folder}/report")
-    return documents.select(
-        "run_id",
-        "start_time",
-        "end_time",
-        "duration_seconds",
-        "totals.*",
-        "failed_pages",
-        "had_failures",
-        *(f"incremental.{name}" for name in CHANGE_COUNTS),
-        "succeeded",
-    )
+    return reports.summary_rows(documents)

@@ -36,24 +36,30 @@ def incremental_counts(spark: SparkSession, input_dir: str, state_dir: str | Non
     return incremental.change_counts(valid_records(spark, input_dir), read_state(spark, input_dir, state_dir), schedule)
 
 
-def new_records_export(spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
-    """Export only each run's new records, then save the state. Runs that were stopped or capped leave the state alone.
-
-    Publishes ``new_records/run_id=N`` as CSV together with ``state``, so that the state never gets ahead of the export.
-    """
-    schedule = incremental.run_schedule(_runs(spark, input_dir))
-    final, state = numbered_records(spark, input_dir), read_state(spark, input_dir, state_dir)
+def export_new_records(final: DataFrame, state: DataFrame, schedule: DataFrame, folder: str) -> DataFrame:
+    """Write each run's ``new_records`` as CSV and then the last published ``state``. Returns the new records."""
     new = incremental.new_records(final, state, schedule).select(*RUN_RECORD, "ordinal", *CANONICAL)
     new = materialize(new.orderBy("run_id", "ordinal"))
     runs = schedule.collect()
+    write_csv_per_run(new, f"{folder}/new_records", all_runs=[run["run_id"] for run in runs])
     if publishers := [run["run_id"] for run in runs if run["published"]]:
         state = final.where(F.col("run_id") == max(publishers)).select(state.columns)
-    with publish(spark, output_dir, "new_records_export") as folder:
-        write_csv_per_run(new, f"{folder}/new_records", all_runs=[run["run_id"] for run in runs])
-        write_state(state, f"{folder}/state")
+    write_state(state, f"{folder}/state")
     return new
 
 
+def new_records_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Export only each run's new records, then save the state. Runs that were stopped or capped leave it alone.
+
+    Publishes ``new_records/run_id=N`` as CSV together with ``state``, which so never gets ahead of the export.
+    """
+    final, state = numbered_records(spark, input_dir), read_state(spark, input_dir, state_dir)
+    with publish(spark, output_dir, "new_records_export") as folder:
+        return export_new_records(final, state, incremental.run_schedule(_runs(spark, input_dir)), folder)
+
+
 def vanished_records(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
     """List the records that each run no longer has, and tell those that were only rejected from those that are gone."""
     schedule = incremental.run_schedule(_runs(spark, input_dir))

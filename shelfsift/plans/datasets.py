@@ -5,68 +5,70 @@ Each publishes, all or nothing: ``dataset/run_id=N`` (CSV in crawl order), ``rej
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.operators import reports
+from shelfsift.operators import incremental, reports
 from shelfsift.operators.accounting import run_accounts
 from shelfsift.operators.duplicates import RUN_RECORD, split_off_duplicates
 from shelfsift.operators.kinds import SOURCES, Source
+from shelfsift.operators.profiling import quality_documents
 from shelfsift.operators.validation import is_valid, with_evidence
 from shelfsift.operators.walks import Scrape
+from shelfsift.plans.changes import export_new_records
 from shelfsift.plans.inputs import check_each_source, raw_records
 from shelfsift.schemas import CANONICAL, LISTED_RECORD
 from shelfsift.settings import RunOptions, is_capped, run_takes, within_page_cap
+from shelfsift.sources.database import load_into_database
 from shelfsift.sources.exports import write_csv_per_run, write_json_per_run
-from shelfsift.sources.tables import read_for_parsing, read_table
+from shelfsift.sources.record_store import RecordStore
+from shelfsift.sources.state import read_state
+from shelfsift.sources.tables import read_for_parsing, read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import create_file, materialize, run_together
+from shelfsift.sources.workspace import create_file, job_folder, materialize, run_together, write_table
 
 STATUS_FILE = "status.json"
 
 
-def _write_datasets(
-    checked: DataFrame,
-    run_reports: DataFrame,
-    failed_sources: Mapping[str, str],
-    folder: str,
-    further_steps: Sequence[Callable[[], None]] = (),
-) -> DataFrame:
-    """Write all outputs of the checked rows into a folder, and return the final records with ``ordinal``."""
-    spark = checked.sparkSession
-    valid = checked.where(is_valid()).select(LISTED_RECORD)
+@dataclass(frozen=True)
+class _Harvest:
+    """The checked rows of all sources, and the errors of the sources that gave none."""
+
+    checked: DataFrame
+    failed_sources: dict[str, str]
 
-    def write_final() -> DataFrame:
-        final, duplicates = split_off_duplicates(valid)
-        run_together(
+    def write_records(self, folder: str) -> DataFrame:
+        """Write every row to where it belongs, and return the final records with their ``ordinal``."""
+        spark = self.checked.sparkSession
+        final, duplicates = split_off_duplicates(self.checked.where(is_valid()).select(LISTED_RECORD))
+        is_empty, *_ = run_together(
             spark,
+            final.isEmpty,
             lambda: write_csv_per_run(final, f"{folder}/dataset"),
-            lambda: duplicates.write.parquet(f"{folder}/duplicates"),
+            lambda: write_table(duplicates, f"{folder}/duplicates"),
+            lambda: write_table(self.checked.where(~is_valid()).hint("rebalance"), f"{folder}/rejected"),
         )
-        return final
-
-    def write_status() -> None:
-        status = {"succeeded": not valid.isEmpty(), "failed_sources": failed_sources}
+        status = {"succeeded": not is_empty, "failed_sources": self.failed_sources}
         create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
+        return final
 
-    final, *_ = run_together(
-        spark,
-        write_final,
-        lambda: checked.where(~is_valid()).hint("rebalance").write.parquet(f"{folder}/rejected"),
-        lambda: write_json_per_run(reports.with_outcome(run_reports, failed_sources), f"{folder}/report"),
-        write_status,
-        *further_steps,
-    )
-    return final
+    def write_with_reports(self, run_reports: DataFrame, folder: str) -> DataFrame:
+        """Like ``write_records``, and meanwhile write the reports with each run's outcome added."""
+        final, _ = run_together(
+            self.checked.sparkSession,
+            lambda: self.write_records(folder),
+            lambda: write_json_per_run(reports.with_outcome(run_reports, self.failed_sources), f"{folder}/report"),
+        )
+        return final
 
 
 def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean both raw sources into one schema, validate, keep the first of all duplicates, and write each run's dataset."""
-    checked, failed_sources = check_each_source(spark, lambda source: raw_records(spark, input_dir, source), with_evidence)
+    """Clean both raw sources into one schema, validate, keep the first of all duplicates, and write each dataset."""
+    harvest = _Harvest(*check_each_source(spark, lambda source: raw_records(spark, input_dir, source), with_evidence))
     with publish(spark, output_dir, "final_dataset") as folder:
-        final = _write_datasets(checked, run_accounts(checked), failed_sources, folder)
+        final = harvest.write_with_reports(run_accounts(harvest.checked), folder)
     return final.select(*RUN_RECORD, "site_id", "record_id", "ordinal", *CANONICAL)
 
 
@@ -74,7 +76,7 @@ def partial_run_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Build each run's dataset under its own options: chosen sources, page cap, and descriptions only on request."""
-    runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
+    runs = options.apply(read_table(spark, input_dir, "crawl_runs")).withColumn("incomplete", is_capped())
 
     def taken(source: Source) -> DataFrame:
         raw = raw_records(spark, input_dir, source)
@@ -83,21 +85,14 @@ def partial_run_dataset(
             rows = rows.withColumn(description, F.when(F.col("with_details"), F.col(description)))
         return rows.select(raw.columns)
 
-    checked, failed_sources = check_each_source(spark, taken, with_evidence)
-    runs = runs.withColumn("incomplete", is_capped())
+    harvest = _Harvest(*check_each_source(spark, taken, with_evidence))
     with publish(spark, output_dir, "partial_run_dataset") as folder:
-        final = _write_datasets(checked, reports.with_times_and_settings(run_accounts(checked, runs)), failed_sources, folder)
+        final = harvest.write_with_reports(reports.with_times_and_settings(run_accounts(harvest.checked, runs)), folder)
     return final.join(runs, "run_id").select(*RUN_RECORD, "site_id", "page_num", "record_id", *CANONICAL, "incomplete")
 
 
-def crawl_to_dataset(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
-) -> DataFrame:
-    """The whole run from captured HTML: walk, extract, clean, validate, remove duplicates, and write dataset and report.
-
-    The output also has the table ``failed_pages``, with every address that a walk found no page for.
-    """
-    runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
+def _harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame, folder: str) -> tuple[_Harvest, DataFrame]:
+    """Scrape and check the captured crawls and write ``failed_pages``. Also returns the runs' reports so far."""
     captures = read_for_parsing(spark, input_dir, "page_captures")
     scrape = Scrape(captures, read_table(spark, input_dir, "sites"), runs, SOURCES)
 
@@ -105,12 +100,69 @@ def crawl_to_dataset(
         records = scrape.records(source).withColumnRenamed("fetched_at", "collected_at")
         return records.withColumn("record_id", F.lit(None).cast("bigint"))
 
-    (checked, failed_sources), missing = run_together(
-        spark, lambda: check_each_source(spark, scraped, with_evidence), lambda: materialize(scrape.missing_pages())
+    harvest, missing = run_together(
+        spark,
+        lambda: _Harvest(*check_each_source(spark, scraped, with_evidence)),
+        lambda: write_table(scrape.missing_pages(), f"{folder}/failed_pages"),
     )
-    run_reports = reports.with_times_and_settings(reports.with_failed_pages(run_accounts(checked, runs), missing))
+    accounts = reports.with_failed_pages(run_accounts(harvest.checked, runs), missing)
+    return harvest, reports.with_times_and_settings(accounts)
+
+
+def crawl_to_dataset(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """From captured HTML to each run's dataset and report: walk, extract, clean, validate and remove duplicates.
+
+    The output also has the table ``failed_pages``, with every address that a walk found no page for.
+    """
+    runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
     with publish(spark, output_dir, "crawl_to_dataset") as folder:
-        final = _write_datasets(
-            checked, run_reports, failed_sources, folder, [lambda: missing.write.parquet(f"{folder}/failed_pages")]
-        )
+        harvest, run_reports = _harvest_captures(spark, input_dir, runs, folder)
+        final = harvest.write_with_reports(run_reports, folder)
     return final.select(*RUN_RECORD, "site_id", "page_num", "pos", *CANONICAL)
+
+
+def complete_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: RunOptions = RunOptions(),
+    state_dir: str | None = None,
+    database_url: str | None = None,
+) -> DataFrame:
+    """Everything that follows a crawl, in one job: dataset, new records, state, record table and the full report.
+
+    Adds ``new_records`` and ``state`` to the output of ``crawl_to_dataset``. Only a run without any
+    failure or page cap replaces the state. The records are loaded into the database at
+    ``database_url`` or else into the record table ``records``; a failed load shows in the report and
+    stops nothing. Returns one summary row per run.
+    """
+    runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
+    state = read_state(spark, input_dir, state_dir)
+
+    def load(final: DataFrame) -> DataFrame:
+        if database_url:
+            return load_into_database(final, runs, database_url)
+        path = f"{job_folder(spark, output_dir, 'complete_run')}/records"
+        store = RecordStore(spark, path, initial=read_if_present(spark, input_dir, "stored_records"))
+        return store.with_load_counts(store.load(final, runs))
+
+    with publish(spark, output_dir, "complete_run") as folder:
+        harvest, run_reports = _harvest_captures(spark, input_dir, runs, folder)
+        final, run_reports = run_together(
+            spark,
+            lambda: harvest.write_records(folder),
+            lambda: materialize(reports.with_outcome(run_reports, harvest.failed_sources)),
+        )
+        schedule = incremental.run_schedule(run_reports, F.col("end_time").isNotNull() & ~F.col("had_failures"))
+        changes = incremental.change_counts(final, state, schedule)
+        profiled, loads, _ = run_together(
+            spark,
+            lambda: materialize(reports.with_changes(run_reports, changes).join(quality_documents(final, runs), "run_id")),
+            lambda: load(final),
+            lambda: export_new_records(final, state, schedule, folder),
+        )
+        documents = materialize(reports.with_section(profiled, "load", loads))
+        write_json_per_run(documents, f"{folder}/report")
+    return reports.summary_rows(documents, F.col("load.status").alias("load_status"), "load.inserted", "load.updated")

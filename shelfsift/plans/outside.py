@@ -1,6 +1,5 @@
 """Jobs that need a system outside the cluster: the sites themselves, or a relational database."""
 
-import logging
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +9,16 @@ from shelfsift.operators.duplicates import RUN_RECORD
 from shelfsift.operators.frontier import FRONTIER_SCHEMA, REQUEST, first_frontier, next_frontier, robots_frontier
 from shelfsift.operators.ordering import number_within_runs
 from shelfsift.operators.robots import apply_rules, binding_rules
-from shelfsift.operators.storing import as_stored, misfits
 from shelfsift.operators.walks import ROBOTS
 from shelfsift.plans.inputs import final_records
 from shelfsift.schemas import CANONICAL, SOURCE_NAMES, TABLES, ddl
 from shelfsift.settings import BOTH_SOURCES, RunOptions
-from shelfsift.sources.database import Database, DatabaseError
+from shelfsift.sources.database import load_into_database
 from shelfsift.sources.tables import empty_frame, read_table
 from shelfsift.sources.versions import ChangeTable, publish
 from shelfsift.sources.web import ATTEMPT_TYPES, WebClient, fetch_politely
 from shelfsift.sources.workspace import job_folder, materialize, write_table
 
-log = logging.getLogger(__name__)
-
 # An attempt's id is its number within the run, with the run's id above these bits.
 _ID_BITS = 40
 
@@ -87,22 +83,6 @@ def live_site_crawl(
     return read_table(spark, published, "fetch_log")
 
 
-def load_into_database(final: DataFrame, runs: DataFrame, database_url: str) -> DataFrame:
-    """Upsert the materialized ``final`` records run by run. A failed load is reported and stops nothing."""
-    database, outcomes = Database(final.sparkSession, database_url), []
-    for run_id, now_us in sorted(runs.select("run_id", F.unix_micros("started_at")).collect()):
-        records = final.where(F.col("run_id") == run_id)
-        try:
-            if not records.where(F.size(misfits()) > 0).isEmpty():
-                raise DatabaseError("A record has a price that the table cannot hold")
-            counts = database.upsert(as_stored(records, F.timestamp_micros(F.lit(now_us))))
-            outcomes.append((run_id, "success", *counts, None))
-        except DatabaseError as error:
-            log.error("Run %s was not loaded: %s", run_id, error)
-            outcomes.append((run_id, "failed", None, None, str(error)))
-    return final.sparkSession.createDataFrame(outcomes, "run_id bigint, status string, inserted bigint, updated bigint, error string")
-
-
 def external_database_upsert(spark: SparkSession, input_dir: str, database_url: str) -> DataFrame:
     """Upsert each run's dataset into a relational database in one transaction, creating table and index if missing."""
     final = materialize(final_records(spark, input_dir).select(*RUN_RECORD, *CANONICAL))

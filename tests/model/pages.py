@@ -113,16 +113,22 @@ def crawl_completeness(world):
         yield pick(crawl, "run_id site_id", failed_urls=failed, stop_reason=reason, had_failures=incomplete, **counts)
 
 
+def _category_walks(world, crawl):
+    """For each side bar link: its category, the pages that it leads through, and the URL at which it ends."""
+    home = _page(world, crawl, crawl["start_url"])
+    for link in home["category_links"] if home and crawl["source"] == "books" else []:
+        url, visited = link["category_url"], {}
+        while url not in visited and (page := _page(world, crawl, url)):
+            visited[url], url = page, page["next_url"]
+        yield link["category"], visited.values(), url
+
+
 def category_map(world):
     for crawl in _crawls(world):
-        home = _page(world, crawl, crawl["start_url"])
         names, reach = {}, Counter()
-        for link in home["category_links"] if home and crawl["source"] == "books" else []:
-            url, visited = link["category_url"], {}
-            while url not in visited and (page := _page(world, crawl, url)):
-                visited[url], url = page, page["next_url"]
-            listed = {book["source_url"] for page in visited.values() for book in page["books"]} - {None}
-            names.update(dict.fromkeys(listed, link["category"]))
+        for category, pages, _ in _category_walks(world, crawl):
+            listed = {book["source_url"] for page in pages for book in page["books"]} - {None}
+            names.update(dict.fromkeys(listed, category))
             reach.update(listed)
         for url, name in names.items():
             yield pick(crawl, "run_id site_id", book_url=url, category=name, link_count=reach[url])
@@ -148,10 +154,34 @@ def scrape_books_source(world):
         yield {**book, "category_raw": categories.get(key), "description_raw": detail.get("description_raw")}
 
 
-def crawl_to_dataset(world):
+def missing_pages(world):
+    wanted = [
+        pick(book, "run_id site_id", url=book["source_url"], source="books", purpose="detail")
+        for book in _scraped(world, "books")
+        if world.runs[book["run_id"]]["with_details"]
+    ]
+    for crawl in _crawls(world):
+        if crawl["sources"] in (crawl["source"], "both"):
+            urls = {
+                "listing": column(_walk(world, crawl, crawl["start_url"])[0], "url"),
+                "category": [url for _, _, url in _category_walks(world, crawl)],
+            }
+            wanted += [pick(crawl, "run_id site_id source", url=url, purpose=why) for why in urls for url in urls[why]]
+    missing = [row for row in wanted if row["url"] and not _page(world, row, row["url"])]
+    return firsts(missing, "run_id site_id url purpose")
+
+
+def checked_from_captures(world):
     scraped = {"books": scrape_books_source(world), "quotes": scrape_quotes_source(world)}
-    rows = [check(source, {**raw, "collected_at": raw["fetched_at"]}) for source in scraped for raw in scraped[source]]
-    final = dataset(rows, "source site_id page_num pos")
+    return [
+        check(source, raw | {"collected_at": raw["fetched_at"], "record_id": 0})
+        for source in scraped
+        for raw in scraped[source]
+    ]
+
+
+def crawl_to_dataset(world):
+    final = dataset(checked_from_captures(world))
     return [pick(row, f"run_id fingerprint site_id page_num pos {CANONICAL}") for row in final]
 
 

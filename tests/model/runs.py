@@ -7,10 +7,11 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby, pairwise
 
 from tests.model import values
+from tests.model.pages import checked_from_captures, missing_pages
 from tests.model.records import account
 from tests.model.requests import failed_pages_report
 from tests.model.values import CANONICAL
-from tests.model.world import cells, column, firsts, grouped, of_source, ordered, pick
+from tests.model.world import World, cells, column, firsts, grouped, of_source, ordered, pick
 
 TOO_DEAR = 100_000_000
 
@@ -24,10 +25,10 @@ def _changes(current, previous):
     }
 
 
-def _states(world):
+def _states(world, held_back=()):
     baseline, previous = None, {row["fingerprint"]: defaultdict(lambda: None) for row in world.state}
     for run_id, run in world.runs.items():
-        published = run["ended_at"] is not None and run["max_pages"] is None
+        published = run["ended_at"] is not None and run["max_pages"] is None and run_id not in held_back
         current = world.final_of(run_id)
         yield {"run_id": run_id, "baseline_run_id": baseline, "published": published}, current, previous
         if published:
@@ -57,11 +58,10 @@ def vanished_records(world):
             yield pick(run, "run_id baseline_run_id", fingerprint=key, cause=cause, **before)
 
 
-def run_summary_report(world):
-    checked, crawls = grouped(world.checked, "run_id"), grouped(failed_pages_report(world), "run_id")
-    for (run_id, run), (_, current, previous) in zip(world.runs.items(), _states(world), strict=True):
-        start, end = run["started_at"], run["ended_at"]
-        failed = sum(column(crawls[run_id,], "failed_count"))
+def _summaries(world, failed_pages, states):
+    checked = grouped(world.checked, "run_id")
+    for (run_id, run), (_, current, previous) in zip(world.runs.items(), states, strict=True):
+        start, end, failed = run["started_at"], run["ended_at"], failed_pages.count(run_id)
         yield account(checked[run_id,]) | _changes(current, previous) | {
             "run_id": run_id,
             "start_time": values.iso(start),
@@ -73,6 +73,19 @@ def run_summary_report(world):
         }
 
 
+def run_summary_report(world):
+    failed_pages = [crawl["run_id"] for crawl in failed_pages_report(world) for _ in crawl["failed_urls"]]
+    return _summaries(world, failed_pages, _states(world))
+
+
+def complete_run(world):
+    captured, failed_pages = World(world.folder), column(missing_pages(world), "run_id")
+    captured.checked = checked_from_captures(world)
+    summaries = _summaries(captured, failed_pages, _states(captured, held_back=failed_pages))
+    for summary, load in zip(summaries, store_load_report(captured), strict=True):
+        yield summary | pick(load, "inserted updated", load_status=load["status"])
+
+
 def site_states(world):
     """The rows of ``gated_state_publish``, and each site's state at the end."""
     failed = {cells(row, "run_id site_id") for row in failed_pages_report(world) if row["failed_count"]}

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from tests.model import markup, values
 from tests.model.values import CANONICAL
 
+CRAWL_ORDER = "run_id source site_id page_num pos record_id"
 RETRYABLE = (None, 429, 500, 502, 503, 504)
 
 
@@ -65,8 +66,8 @@ def check(source, raw):
     return {**row, "reasons": reasons, "fingerprint": values.fingerprint(row)}
 
 
-def dataset(checked, order="source site_id page_num pos record_id"):
-    valid = ordered([row for row in checked if not row["reasons"]], f"run_id {order}")
+def dataset(checked):
+    valid = ordered([row for row in checked if not row["reasons"]], CRAWL_ORDER)
     runs = grouped(firsts(valid, "run_id fingerprint"), "run_id").values()
     return [{**row, "ordinal": number} for rows in runs for number, row in enumerate(rows, 1)]
 
@@ -93,7 +94,7 @@ class World:
     @cached_property
     def checked(self):
         rows = [check(source, raw) for source in ("books", "quotes") for raw in self.table(f"raw_{source}")]
-        return ordered(rows, "run_id source site_id page_num pos record_id")
+        return ordered(rows, CRAWL_ORDER)
 
     @cached_property
     def valid(self):
