@@ -31,7 +31,9 @@ from shelfsift.sources.web import WebClient
 from shelfsift.sources.workspace import write_table
 from shelfsift.streaming import ingest, monitors
 
-_BATCH = (datasets, crawls, extraction, records, audits, profiles, changes, store, fetch_log, estimates, enrichment, outside)
+_BATCH = (
+    datasets, crawls, extraction, records, audits, profiles, changes, store, fetch_log, estimates, enrichment, outside
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -81,7 +83,7 @@ def _yes_or_no(text: str) -> bool:
 
 
 def job_arguments(args: argparse.Namespace) -> dict[str, object]:
-    """The keyword arguments for the chosen job. Raises ValueError for options that are missing, wrong or of no use to it."""
+    """The keyword arguments for the chosen job. Raises ValueError for missing, wrong or useless options."""
     options = RunOptions(**{field.name: getattr(args, field.name) for field in fields(RunOptions)})
     if args.timeout <= 0:
         raise ValueError("timeout must be positive")

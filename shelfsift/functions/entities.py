@@ -37,7 +37,12 @@ def _decode_piece(piece: Column) -> Column:
     return (
         F.when(~piece.startswith("&") | (piece == "&"), piece)
         .when(piece.startswith("&#"), let(code, _character))
-        .otherwise(let(F.substring_index(from_its_entry, _SEPARATOR, 1), lambda found: F.when(found == "", piece).otherwise(found)))
+        .otherwise(
+            let(
+                F.substring_index(from_its_entry, _SEPARATOR, 1),
+                lambda found: F.when(found == "", piece).otherwise(found),
+            )
+        )
     )
 
 

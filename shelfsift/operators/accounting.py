@@ -53,7 +53,9 @@ def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataF
 
         by_reason = F.map_from_arrays(F.lit(codes), F.transform(F.lit(codes), rejected_for))
         occurring = F.map_filter(by_reason, lambda _, count: count > 0)
-        return F.struct(*_reconciled(lambda name: total(own[name])), occurring.alias("rejected_by_reason")).alias(source)
+        return F.struct(
+            *_reconciled(lambda name: total(own[name])), occurring.alias("rejected_by_reason")
+        ).alias(source)
 
     sections = {
         "per_source": F.struct(*map(account, SOURCE_NAMES)),
@@ -74,7 +76,9 @@ def account_rows(accounts: DataFrame) -> DataFrame:
 
 def _per_reason(checked: DataFrame, keys: list[str]) -> DataFrame:
     """Counts per group and reason (null for valid rows). ``rows`` counts each row under its first reason only."""
-    mentions = checked.select(*keys, F.size("reasons").alias("reason_count"), F.posexplode_outer("reasons").alias("index", "reason"))
+    mentions = checked.select(
+        *keys, F.size("reasons").alias("reason_count"), F.posexplode_outer("reasons").alias("index", "reason")
+    )
     return mentions.groupBy(*keys, "reason").agg(
         F.count("reason").alias("records"),
         F.count_if(F.col("reason_count") == 1).alias("only_reason"),
@@ -106,7 +110,9 @@ def delivery_drift(checked: DataFrame) -> DataFrame:
         "top_reason",
         previous_collected.alias("previous_collected"),
         previous_share.alias("previous_share"),
-        ((share >= REJECT_ALERT_SHARE) & (previous_share < REJECT_ALERT_SHARE)).eqNullSafe(True).alias("rejects_jumped"),
+        ((share >= REJECT_ALERT_SHARE) & (previous_share < REJECT_ALERT_SHARE))
+        .eqNullSafe(True)
+        .alias("rejects_jumped"),
         (2 * F.col("collected") < previous_collected).eqNullSafe(True).alias("volume_dropped"),
     )
 
@@ -125,5 +131,9 @@ def field_changes(cleaned: DataFrame, source: Source) -> DataFrame:
             rewritten.alias("rewritten"),
         )
 
-    runs = cleaned.where(~F.col("cleaning_error")).groupBy("run_id", "source").agg(F.array(*map(tally, source.fields)).alias("fields"))
+    runs = (
+        cleaned.where(~F.col("cleaning_error"))
+        .groupBy("run_id", "source")
+        .agg(F.array(*map(tally, source.fields)).alias("fields"))
+    )
     return runs.select("run_id", "source", F.inline("fields"))

@@ -17,7 +17,7 @@ def keep_first(valid: DataFrame, order: Sequence[str] = CRAWL_ORDER) -> DataFram
 
 
 def split_off_duplicates(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The final records with their ``ordinal``, and the duplicates that they displace. ``valid`` must be materialized."""
+    """Of materialized valid records: the final ones with their ``ordinal``, and the duplicates they displace."""
     # Rows that were delivered again are equal in every column; their place in the frame tells them apart.
     rows = valid.withColumn("_copy", F.monotonically_increasing_id())
     numbered = OrderedGroups.of(rows, RUN_RECORD, [*CRAWL_ORDER, "_copy"], sized_by=valid).numbered("_occurrence").rows

@@ -81,7 +81,9 @@ def audit_retries(log: DataFrame, runs: DataFrame) -> DataFrame:
     number = F.col("attempt_no")
     ended_us = F.unix_micros("before.requested_at") + F.coalesce("before.elapsed_ms", F.lit(0)).cast("bigint") * 1000
     waited_us = F.unix_micros("requested_at") - ended_us
-    backoff = F.when(number == 2, 0).otherwise(F.least(F.pow(F.lit(2), number - 2), F.lit(MAX_BACKOFF_SECONDS))).cast("int")
+    backoff = (
+        F.when(number == 2, 0).otherwise(F.least(F.pow(F.lit(2), number - 2), F.lit(MAX_BACKOFF_SECONDS))).cast("int")
+    )
     return _with_attempt_limit(ordered.rows.where(number > 1), runs).select(
         "attempt_id",
         number.cast("int").alias("attempt_no"),
@@ -116,7 +118,9 @@ def apply_breaker(log: DataFrame, runs: DataFrame) -> DataFrame:
     streak = F.col("place") - F.col("last_ok")
     completes_triple = streak == BREAKER_FAILURES
     in_page_order = (
-        OrderedGroups.of(listings.select(*CRAWL_URL, "page_num", "failed"), CRAWL, ["page_num", "url"], log.where(is_listing_page()))
+        OrderedGroups.of(
+            listings.select(*CRAWL_URL, "page_num", "failed"), CRAWL, ["page_num", "url"], log.where(is_listing_page())
+        )
         .numbered("place")
         .running_max("last_ok", F.when(F.col("failed"), 0).otherwise(F.col("place")))
         .running_sum("triples", completes_triple.cast("int"))
@@ -135,7 +139,9 @@ def apply_breaker(log: DataFrame, runs: DataFrame) -> DataFrame:
 def delivery_gaps(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Listing pages on which the log and the delivered ``records`` (with ``source`` and ``record_id``) disagree."""
     places = records.groupBy(*CRAWL_PAGE, "pos").agg(F.count_distinct("source", "record_id").alias("readings"))
-    logged = requests.where(is_listing_page()).select(*CRAWL_PAGE, (~has_failed()).alias("ok"), F.lit(0).alias("readings"))
+    logged = requests.where(is_listing_page()).select(
+        *CRAWL_PAGE, (~has_failed()).alias("ok"), F.lit(0).alias("readings")
+    )
     pages = union_all([places, logged]).groupBy(CRAWL_PAGE).agg(
         F.bool_or("ok").alias("fetched"), F.sum("readings").alias("records"), F.count("pos").alias("positions")
     )

@@ -14,7 +14,9 @@ FRONTIER_SCHEMA = "run_id bigint, site_id bigint, source string, purpose string,
 REQUEST = [*CRAWL_URL, "purpose"]
 
 
-def _due(rows: DataFrame, purpose: str, url: Column, page_num: Column | int | None = None, failures: Column | int = 0) -> DataFrame:
+def _due(
+    rows: DataFrame, purpose: str, url: Column, page_num: Column | int | None = None, failures: Column | int = 0
+) -> DataFrame:
     return rows.select(
         *CRAWL,
         "source",

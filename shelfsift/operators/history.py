@@ -85,7 +85,9 @@ def cohort_presence(valid: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("is_back", F.lag("run_no").over(by_run) < F.col("run_no") - 1)
     )
     cohort = ["source", "first_run_id"]
-    seen = sightings.groupBy(*cohort, "run_no", "run_count").agg(F.count("*").alias("present"), F.count_if("is_back").alias("returned"))
+    seen = sightings.groupBy(*cohort, "run_no", "run_count").agg(
+        F.count("*").alias("present"), F.count_if("is_back").alias("returned")
+    )
     # Each run that has members of the cohort also stands for the runs without any that follow it.
     in_cohort = Window.partitionBy(*cohort).orderBy("run_no")
     spans = seen.withColumns(
@@ -94,10 +96,18 @@ def cohort_presence(valid: DataFrame, runs: DataFrame) -> DataFrame:
             "last_no": F.coalesce(F.lead("run_no").over(in_cohort) - 1, "run_count"),
         }
     )
-    filled = spans.select(*cohort, "cohort_size", "present", "returned", F.posexplode(F.sequence("run_no", "last_no")).alias("distance", "run_no"))
+    filled = spans.select(
+        *cohort,
+        "cohort_size",
+        "present",
+        "returned",
+        F.posexplode(F.sequence("run_no", "last_no")).alias("distance", "run_no"),
+    )
     counts = {name: F.when(F.col("distance") == 0, F.col(name)).otherwise(0) for name in ("present", "returned")}
     return (
         filled.withColumns(counts)
         .join(calendar, "run_no")
-        .select(*cohort, "run_id", "cohort_size", *counts, (F.col("present") / F.col("cohort_size")).alias("present_share"))
+        .select(
+            *cohort, "run_id", "cohort_size", *counts, (F.col("present") / F.col("cohort_size")).alias("present_share")
+        )
     )

@@ -50,17 +50,26 @@ def train(examples: DataFrame, suggestions: int) -> DataFrame:
         .count()
     )
     is_total, is_any_word = F.col("label").isNull(), F.col("word") == _ANY_WORD
-    priors = counts.where(is_any_word & ~is_total).select("label", (F.col("count") / max(training.count(), 1)).alias("prior"))
+    priors = counts.where(is_any_word & ~is_total).select(
+        "label", (F.col("count") / max(training.count(), 1)).alias("prior")
+    )
     word_totals = counts.where(is_total & ~is_any_word).select("word", F.col("count").alias("examples"))
     weights = (
         counts.where(~is_total)
         .join(word_totals, "word")
         .where(F.col("count") >= _LEAST_CONFIDENCE * F.col("examples"))
         .join(priors, "label")
-        .select("word", "label", (_cautious_share(F.col("count"), F.col("examples")) - F.col("prior")).alias("weight"), "prior")
+        .select(
+            "word",
+            "label",
+            (_cautious_share(F.col("count"), F.col("examples")) - F.col("prior")).alias("weight"),
+            "prior",
+        )
     )
     common = priors.orderBy(F.desc("prior"), "label").limit(suggestions)
-    return weights.where(F.col("weight") > 0).unionByName(common.withColumns({"word": F.lit(_ANY_WORD), "weight": F.lit(0.0)}))
+    return weights.where(F.col("weight") > 0).unionByName(
+        common.withColumns({"word": F.lit(_ANY_WORD), "weight": F.lit(0.0)})
+    )
 
 
 def suggest(examples: DataFrame, model: DataFrame, suggestions: int) -> DataFrame:
@@ -72,8 +81,14 @@ def suggest(examples: DataFrame, model: DataFrame, suggestions: int) -> DataFram
         .agg((F.sum(F.col("weight").cast("decimal(8,7)")) + F.max("prior")).alias("score"))
     )
     best = top_per_group(scores, ["fingerprint"], [F.desc("score"), "label"], suggestions)
-    lists = best.groupBy("fingerprint").agg(F.sort_array(F.collect_list(F.struct("rank", "label")))["label"].alias("suggested"))
-    return examples.drop("words").join(lists, "fingerprint", "left").withColumn("suggested", F.coalesce("suggested", F.array()))
+    lists = best.groupBy("fingerprint").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "label")))["label"].alias("suggested")
+    )
+    return (
+        examples.drop("words")
+        .join(lists, "fingerprint", "left")
+        .withColumn("suggested", F.coalesce("suggested", F.array()))
+    )
 
 
 def evaluate(suggested: DataFrame, model: DataFrame) -> DataFrame:

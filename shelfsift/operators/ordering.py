@@ -72,7 +72,9 @@ class OrderedGroups:
         if hot is None:
             return cls(frame, keys, order, is_sliced=False)
         # Range bounds are sampled, so the slices are fixed on disk before anything reads them twice.
-        slices = materialize(frame.where(hot).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        slices = materialize(
+            frame.where(hot).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        )
         ordinary = frame.where(~hot).withColumn(_SLICE, F.lit(_UNSLICED))
         return cls(ordinary.unionByName(slices), keys, order, is_sliced=True)
 
@@ -114,7 +116,9 @@ class OrderedGroups:
         """Add ``sum``, ``min`` or ``max`` of ``value`` over the row's whole group."""
         is_split = F.count("*").over(self._all_slices) > 1
         carried = F.when(is_split, aggregate(aggregate(value)).over(self._all_slices))
-        return self._add(name, aggregate(value).over(self._own_rows), carried, lambda own, whole: F.coalesce(whole, own))
+        return self._add(
+            name, aggregate(value).over(self._own_rows), carried, lambda own, whole: F.coalesce(whole, own)
+        )
 
     @property
     def _own_rows(self) -> WindowSpec:

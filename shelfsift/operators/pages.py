@@ -50,7 +50,9 @@ def link_coverage(captures: DataFrame) -> DataFrame:
     is_link, address = F.col("pos") > 0, F.col("col")
     per_page = (
         mentions.where(urls.is_web_address(address))
-        .groupBy(*CRAWL, "capture_id", F.when(is_link, urls.lower_scheme(address)).otherwise(address).alias("target_url"))
+        .groupBy(
+            *CRAWL, "capture_id", F.when(is_link, urls.lower_scheme(address)).otherwise(address).alias("target_url")
+        )
         .agg(F.count_if(is_link).alias("links"), F.bool_or(~is_link).alias("captured"))
     )
     per_target = per_page.groupBy(*CRAWL, "target_url").agg(
@@ -73,14 +75,18 @@ def field_drift(captures: DataFrame) -> DataFrame:
         for source, fields in WATCHED_FIELDS.items()
         for field in fields
     ]
-    pages = found.groupBy(CRAWL_URL).agg(F.max_by(F.array(*tallies), F.struct("fetched_at", "capture_id")).alias("tallies"))
+    pages = found.groupBy(CRAWL_URL).agg(
+        F.max_by(F.array(*tallies), F.struct("fetched_at", "capture_id")).alias("tallies")
+    )
     crawls = (
         pages.select(*CRAWL, F.inline("tallies"))
         .where(F.col("records") > 0)
         .groupBy(*CRAWL, "field")
         .agg(F.sum("records").alias("records"), F.sum("missing").alias("missing"))
         .withColumn("missing_share", F.col("missing") / F.col("records"))
-        .withColumn("previous_share", F.lag("missing_share").over(Window.partitionBy("site_id", "field").orderBy("run_id")))
+        .withColumn(
+            "previous_share", F.lag("missing_share").over(Window.partitionBy("site_id", "field").orderBy("run_id"))
+        )
     )
     drifted = (F.col("missing_share") >= DRIFT_SHARE) & (F.col("previous_share") < DRIFT_SHARE)
     return crawls.withColumn("drifted", F.coalesce(drifted, F.lit(False)))

@@ -18,7 +18,9 @@ _MINUTE_US = 60_000_000
 
 def _with_delay(rows: DataFrame, runs: DataFrame) -> DataFrame:
     delay_ms = F.greatest(F.coalesce("delay_ms", F.lit(DEFAULT_DELAY_MS)), F.lit(0))
-    return rows.join(runs.select("run_id", "delay_ms"), "run_id", "left").withColumn("delay_us", delay_ms.cast("bigint") * 1000)
+    return rows.join(runs.select("run_id", "delay_ms"), "run_id", "left").withColumn(
+        "delay_us", delay_ms.cast("bigint") * 1000
+    )
 
 
 def polite_slots(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -63,7 +65,9 @@ def host_load(log: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("in_minute").alias("peak_per_minute"),
     )
     answer_times = attempts.groupBy(*RUN_HOST, F.col("elapsed_ms").alias("value")).count()
-    medians = with_middle_values(answer_times, RUN_HOST, attempts).groupBy(RUN_HOST).agg(median().alias("median_elapsed_ms"))
+    medians = (
+        with_middle_values(answer_times, RUN_HOST, attempts).groupBy(RUN_HOST).agg(median().alias("median_elapsed_ms"))
+    )
     return load.join(medians, RUN_HOST)
 
 
@@ -74,7 +78,9 @@ def repair_requests(requests: DataFrame, rules: DataFrame) -> DataFrame:
         F.count_if(has_failed()).alias("failed_runs"),
     )
     worth_a_try = F.col("latest.outcome").isin("exhausted", "abandoned") & (F.col("latest.purpose") != ROBOTS)
-    candidates = latest.where(worth_a_try).select("site_id", "url", "latest.run_id", "latest.host", "latest.final_status", "failed_runs")
+    candidates = latest.where(worth_a_try).select(
+        "site_id", "url", "latest.run_id", "latest.host", "latest.final_status", "failed_runs"
+    )
     allowed = materialize(apply_rules(candidates, rules).where("allowed").select(candidates.columns))
     queued = OrderedGroups.of(allowed, ["host"], ["site_id", "url"]).numbered("place").rows
     return queued.select(*candidates.columns, ((F.col("place") - 1) * DEFAULT_DELAY_MS).alias("start_offset_ms"))

@@ -93,7 +93,9 @@ def most_frequent(records: DataFrame, keys: Sequence[str] = (), limit: int = TOP
 def _ranking_entries(field: str) -> list[Column]:
     _, count_name, list_name = COUNTED_FIELDS[field]
     ranked = F.filter(F.coalesce("ranked", F.array()), lambda entry: entry["field"] == field)
-    listed = F.transform(ranked, lambda entry: F.struct(entry["value"].alias(field), entry["occurrences"].alias("count")))
+    listed = F.transform(
+        ranked, lambda entry: F.struct(entry["value"].alias(field), entry["occurrences"].alias("count"))
+    )
     return [F.coalesce(F.get(ranked, 0)["distinct_values"], F.lit(0)).alias(count_name), listed.alias(list_name)]
 
 
@@ -111,7 +113,9 @@ def quality_documents(final: DataFrame, all_runs: DataFrame | None = None) -> Da
     if all_runs is not None:
         counts = all_runs.select("run_id").join(counts, "run_id", "left")
     entry = F.struct("field", "rank", "value", "occurrences", "distinct_values")
-    rankings = most_frequent(final, ["run_id"]).groupBy("run_id").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    rankings = (
+        most_frequent(final, ["run_id"]).groupBy("run_id").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    )
     figures = counts.join(price_figures(final, ["run_id"]), "run_id", "left").join(rankings, "run_id", "left")
 
     def or_zeros(counts_by_name: str, names: Sequence) -> Column:
@@ -155,7 +159,9 @@ def quality_figures(documents: DataFrame) -> DataFrame:
 
     def ranking(field: str) -> Column:
         section, _, list_name = COUNTED_FIELDS[field]
-        return F.transform(f"{section}.{list_name}", lambda top, index: _figure(f"top_{field}", top[field], top["count"], index + 1))
+        return F.transform(
+            f"{section}.{list_name}", lambda top, index: _figure(f"top_{field}", top[field], top["count"], index + 1)
+        )
 
     figures = F.concat(
         named("records", {"total": "total_records", BOOKS: f"{BOOKS}.count", QUOTES: f"{QUOTES}.count"}),
@@ -175,7 +181,9 @@ def category_figures(final_books: DataFrame) -> DataFrame:
     books = materialize(final_books.select(*category, "price", "rating"))
     ratings = books.groupBy(category).agg(F.count("*").alias("books"), F.avg("rating").alias("mean_rating"))
     ranked = (
-        OrderedGroups.of(ratings.withColumn("largest_first", -F.col("books")), ["run_id"], ["largest_first", "category"])
+        OrderedGroups.of(
+            ratings.withColumn("largest_first", -F.col("books")), ["run_id"], ["largest_first", "category"]
+        )
         .numbered("rank")
         .overall("all_books", F.sum, F.col("books"))
     )
@@ -192,7 +200,9 @@ def category_figures(final_books: DataFrame) -> DataFrame:
 def author_figures(final_quotes: DataFrame) -> DataFrame:
     """Per run and author: the numbers of quotes, untagged quotes and different tags, and the most used tag."""
     author = ["run_id", "author"]
-    uses = final_quotes.select(*author, F.posexplode_outer(F.array_distinct(split_tags(F.col("tags")))).alias("index", "tag"))
+    uses = final_quotes.select(
+        *author, F.posexplode_outer(F.array_distinct(split_tags(F.col("tags")))).alias("index", "tag")
+    )
     # A quote is counted with its first tag only, or under the null tag if it has none.
     per_tag = uses.groupBy(*author, "tag").agg(
         F.count("tag").alias("uses"), F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("quotes")
@@ -214,7 +224,9 @@ def related_tags(quotes: DataFrame, least_together: int = 2) -> DataFrame:
     """
     tags = F.sort_array(F.array_distinct(split_tags(F.col("tags"))))
     lists = quotes.groupBy(tags.alias("tags")).agg(F.count("*").alias("quotes"))
-    uses = materialize(lists.select(F.sha2(F.to_json("tags"), 256).alias("list_id"), "quotes", F.explode("tags").alias("tag")))
+    uses = materialize(
+        lists.select(F.sha2(F.to_json("tags"), 256).alias("list_id"), "quotes", F.explode("tags").alias("tag"))
+    )
     common = uses.groupBy("tag").agg(F.sum("quotes").alias("total")).where(F.col("total") >= least_together)
     shortened = (
         salted_join(uses, common, ["tag"])
@@ -226,8 +238,16 @@ def related_tags(quotes: DataFrame, least_together: int = 2) -> DataFrame:
         .select("list_id", "quotes", "a", F.slice("tags", F.col("index") + 2, F.size("tags")).alias("later"))
         .repartition("list_id", "a")
         .select("quotes", "a", F.explode("later").alias("b"))
-        .groupBy(*(F.col(f"{end}.{part}").alias(f"{name}_{end}") for part, name in (("tag", "tag"), ("total", "quotes")) for end in "ab"))
+        .groupBy(
+            *(
+                F.col(f"{end}.{part}").alias(f"{name}_{end}")
+                for part, name in (("tag", "tag"), ("total", "quotes"))
+                for end in "ab"
+            )
+        )
         .agg(F.sum("quotes").alias("together"))
     )
     together = F.col("together")
-    return pairs.where(together >= least_together).withColumn("jaccard", together / (F.col("quotes_a") + F.col("quotes_b") - together))
+    return pairs.where(together >= least_together).withColumn(
+        "jaccard", together / (F.col("quotes_a") + F.col("quotes_b") - together)
+    )

@@ -13,7 +13,8 @@ from shelfsift.schemas import CRAWL
 
 ALERT_SCHEMA = "run_id bigint, site_id bigint, tripped_page int, pages_down bigint, pages_after bigint"
 PROGRESS_SCHEMA = (
-    "run_id bigint, site_id bigint, pages_fetched bigint, pages_delivered bigint, pages_finished bigint, resume_page int"
+    "run_id bigint, site_id bigint, pages_fetched bigint, pages_delivered bigint, pages_finished bigint, "
+    "resume_page int"
 )
 
 
@@ -32,9 +33,13 @@ def crawl_progress(pages: DataFrame) -> DataFrame:
     """Per crawl, the pages ``fetched``, ``delivered`` and both, and the first number from 1 that is not both."""
     number, finished = F.col("page_num").cast("bigint"), F.col("fetched") & F.col("delivered")
     # The first unfinished number is 1 or follows a known page. Position 0 is the page's own number.
-    mentions = pages.select(*CRAWL, "fetched", "delivered", F.posexplode(F.array(number, number + 1, F.lit(1))).alias("pos", "number"))
+    mentions = pages.select(
+        *CRAWL, "fetched", "delivered", F.posexplode(F.array(number, number + 1, F.lit(1))).alias("pos", "number")
+    )
     is_own = F.col("pos") == 0
-    numbers = mentions.groupBy(*CRAWL, "number").agg(*(F.bool_or(is_own & F.col(fact)).alias(fact) for fact in ("fetched", "delivered")))
+    numbers = mentions.groupBy(*CRAWL, "number").agg(
+        *(F.bool_or(is_own & F.col(fact)).alias(fact) for fact in ("fetched", "delivered"))
+    )
     return numbers.groupBy(CRAWL).agg(
         F.count_if("fetched").alias("pages_fetched"),
         F.count_if("delivered").alias("pages_delivered"),

@@ -35,10 +35,15 @@ def with_times_and_settings(reports: DataFrame) -> DataFrame:
 
 def with_failed_pages(reports: DataFrame, failed: DataFrame) -> DataFrame:
     """Add the number of ``failed`` pages (run, site, source and URL), their URLs per source, and ``had_failures``."""
-    failed = failed.withColumn("source", F.when(F.col("source").isin(*SOURCE_NAMES), F.col("source")).otherwise(_NO_SOURCE))
+    failed = failed.withColumn(
+        "source", F.when(F.col("source").isin(*SOURCE_NAMES), F.col("source")).otherwise(_NO_SOURCE)
+    )
     run_source = ["run_id", "source"]
-    named = top_per_group(failed, run_source, ["site_id", "url"], URLS_IN_REPORT).select(*run_source, F.struct("rank", "url").alias("page"))
-    per_source = named.unionByName(failed.groupBy(run_source).count(), allowMissingColumns=True).groupBy(run_source).agg(
+    named = top_per_group(failed, run_source, ["site_id", "url"], URLS_IN_REPORT).select(
+        *run_source, F.struct("rank", "url").alias("page")
+    )
+    named_and_counted = named.unionByName(failed.groupBy(run_source).count(), allowMissingColumns=True)
+    per_source = named_and_counted.groupBy(run_source).agg(
         F.sum("count").alias("count"), F.sort_array(F.collect_list("page"))["url"].alias("urls")
     )
     section = F.struct("count", (F.col("count") == F.size("urls")).alias("all_listed"), "urls")
@@ -48,7 +53,12 @@ def with_failed_pages(reports: DataFrame, failed: DataFrame) -> DataFrame:
     )
     return (
         reports.join(per_run, "run_id", "left")
-        .withColumns({"failed_pages": F.coalesce("failed_pages", F.lit(0)), "failed_urls": F.coalesce("failed_urls", F.create_map())})
+        .withColumns(
+            {
+                "failed_pages": F.coalesce("failed_pages", F.lit(0)),
+                "failed_urls": F.coalesce("failed_urls", F.create_map()),
+            }
+        )
         .withColumn("had_failures", (F.col("failed_pages") > 0) | is_capped())
     )
 
@@ -66,7 +76,9 @@ def with_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_outcome(reports: DataFrame, failed_sources: Mapping[str, str]) -> DataFrame:
     """Add the sources that could not be read, with their errors, and ``succeeded``: did any record remain?"""
-    errors = F.create_map(*(F.lit(text) for failure in failed_sources.items() for text in failure)).cast("map<string,string>")
+    errors = F.create_map(
+        *(F.lit(text) for failure in failed_sources.items() for text in failure)
+    ).cast("map<string,string>")
     outcome = {"failed_sources": errors, "succeeded": F.col("totals.final_count") > 0}
     return reports.withColumns({**outcome, "had_failures": F.lit(True)} if failed_sources else outcome)
 

@@ -20,7 +20,9 @@ def binding_rules(files: DataFrame, agent: str = AGENT_NAME) -> DataFrame:
 
     The windows here span the lines of one file, which was a single row to begin with.
     """
-    lines = files.where(F.col("status") == 200).select("site_id", F.posexplode(F.split("body", r"\r\n|\r|\n")).alias("line_no", "line"))
+    lines = files.where(F.col("status") == 200).select(
+        "site_id", F.posexplode(F.split("body", r"\r\n|\r|\n")).alias("line_no", "line")
+    )
     entry = "^([^:#]*):([^#]*)"
     lines = with_computed(
         lines, field=F.lower(strip(F.regexp_extract("line", entry, 1))), value=strip(F.regexp_extract("line", entry, 2))
@@ -43,7 +45,9 @@ def binding_rules(files: DataFrame, agent: str = AGENT_NAME) -> DataFrame:
         .where((F.col("claim") == F.col("best_claim")) & field.isin(*_RULE_FIELDS))
     )
     allows = (field == "allow") | (value == "")
-    return chosen.select("site_id", F.row_number().over(in_order).alias("rule_no"), value.alias("path"), allows.alias("allows"))
+    return chosen.select(
+        "site_id", F.row_number().over(in_order).alias("rule_no"), value.alias("path"), allows.alias("allows")
+    )
 
 
 def rule_prefixes(rules: DataFrame) -> DataFrame:
@@ -69,5 +73,7 @@ def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .join(lengths, "site_id", "left")
         .withColumn("prefix", F.explode_outer(F.transform(fitting, lambda length: F.substring(target, 1, length))))
     )
-    decided = pieces.join(prefixes, ["site_id", "prefix"], "left").groupBy(addresses.columns).agg(F.min("rule").alias("rule"))
+    decided = (
+        pieces.join(prefixes, ["site_id", "prefix"], "left").groupBy(addresses.columns).agg(F.min("rule").alias("rule"))
+    )
     return decided.select(*addresses.columns, F.coalesce("rule.allows", F.lit(True)).alias("allowed"), "rule.rule_no")

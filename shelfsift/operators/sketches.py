@@ -53,7 +53,11 @@ def overlap_estimates(summaries: DataFrame) -> DataFrame:
     """From summaries alone: new, unchanged and vanished records between each run and every earlier one."""
     earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     older = summaries.select(F.col("run_id").alias("old_run_id"), F.col("sketch").alias("old"))
-    newer = summaries.select(F.col("run_id").alias("new_run_id"), F.col("sketch").alias("new"), F.collect_list("run_id").over(earlier).alias("earlier"))
+    newer = summaries.select(
+        F.col("run_id").alias("new_run_id"),
+        F.col("sketch").alias("new"),
+        F.collect_list("run_id").over(earlier).alias("earlier"),
+    )
     return newer.withColumn("old_run_id", F.explode("earlier")).join(older, "old_run_id").select(
         "old_run_id",
         "new_run_id",
@@ -79,7 +83,9 @@ def frequent_values(values: DataFrame) -> DataFrame:
     leaders = F.call_function("approx_top_k", F.col("value"), F.lit(int(2 / FREQUENT_SHARE)), F.lit(_TRACKED_VALUES))
     fields = values.groupBy("field").agg(F.count("*").alias("total"), leaders.alias("leaders"))
     candidates = fields.select("field", "total", F.inline("leaders").alias("value", "estimate"))
-    return candidates.where(F.col("estimate") >= 0.75 * FREQUENT_SHARE * F.col("total")).select("field", "value", "total", "estimate")
+    return candidates.where(F.col("estimate") >= 0.75 * FREQUENT_SHARE * F.col("total")).select(
+        "field", "value", "total", "estimate"
+    )
 
 
 @dataclass(frozen=True)
@@ -111,11 +117,15 @@ class SeenFilter:
 
     def save(self, path: str) -> None:
         """Write the words that have a bit set."""
-        self.words.withColumn("size", F.lit(self.size).cast("bigint")).sortWithinPartitions("word_no").write.parquet(path)
+        self.words.withColumn(
+            "size", F.lit(self.size).cast("bigint")
+        ).sortWithinPartitions("word_no").write.parquet(path)
 
     def check(self, records: DataFrame) -> DataFrame:
         """Add ``maybe_seen``, which is false only for a fingerprint that is surely unknown."""
-        looked_up = records.withColumns({"word_no": self._word_no(self.size), "mask": self._mask()}).join(self.words, "word_no", "left")
+        looked_up = records.withColumns(
+            {"word_no": self._word_no(self.size), "mask": self._mask()}
+        ).join(self.words, "word_no", "left")
         all_bits_set = F.col("word").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         return looked_up.select(*records.columns, all_bits_set.alias("maybe_seen"))
 

@@ -63,7 +63,9 @@ def upsert(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 def as_sightings(records: DataFrame) -> DataFrame:
     """Valid records as table rows with a ``precedence``, which is least for the latest run's first listing."""
     precedence = F.struct(F.bitwise_not("run_id").alias("latest_run_first"), *CRAWL_ORDER)
-    return as_stored(records, F.col("collected_at")).select(*STORED, precedence.alias("precedence"), F.lit(False).alias("was_stored"))
+    return as_stored(records, F.col("collected_at")).select(
+        *STORED, precedence.alias("precedence"), F.lit(False).alias("was_stored")
+    )
 
 
 def as_earliest_sightings(stored: DataFrame) -> DataFrame:
@@ -106,7 +108,9 @@ def rekey(stored: DataFrame) -> DataFrame:
 def unseen_rows(stored: DataFrame, valid: DataFrame, now_us: int | None) -> DataFrame:
     """Stored rows that no valid record matches, with their age and whether a book still has their address."""
     book_url = F.when(F.col("source") == BOOKS, F.col("source_url")).alias("book_url")
-    seen = materialize(valid.select(F.posexplode(F.array("fingerprint", book_url)).alias("kind", "key")).dropna().distinct())
+    seen = materialize(
+        valid.select(F.posexplode(F.array("fingerprint", book_url)).alias("kind", "key")).dropna().distinct()
+    )
     fingerprints = seen.where(F.col("kind") == 0).select(F.col("key").alias("fingerprint"))
     addresses = seen.where(F.col("kind") == 1).select(F.col("key").alias("source_url"), F.lit(True).alias("listed"))
     unseen = stored.join(fingerprints, "fingerprint", "left_anti").join(addresses, "source_url", "left")

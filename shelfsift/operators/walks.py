@@ -57,7 +57,9 @@ def _guessed_trail() -> Column:
     """The links by which a walk would go on if ``url`` failed, and those after it too, up to the breaker."""
 
     def extend(trail: Column, _: Column) -> Column:
-        return F.array_append(trail, let(F.element_at(trail, -1), lambda url: by_source(lambda source: source.guess_next(url))))
+        return F.array_append(
+            trail, let(F.element_at(trail, -1), lambda url: by_source(lambda source: source.guess_next(url)))
+        )
 
     failures = F.sequence(F.lit(1), F.lit(BREAKER_FAILURES))
     return F.aggregate(
@@ -132,7 +134,9 @@ class Scrape:
         if BOOK_SOURCE in sources:
             fields |= {"category_links": page_fields.category_links(), "description": page_fields.description()}
         self._pages, crawls = run_together(
-            captures.sparkSession, lambda: linked_pages(captures, **fields), lambda: captured_crawls(captures, sites, runs)
+            captures.sparkSession,
+            lambda: linked_pages(captures, **fields),
+            lambda: captured_crawls(captures, sites, runs),
         )
         crawls = crawls.where(F.col("source").isin(*(source.name for source in sources)) & run_takes(F.col("source")))
         categories = category_starts(crawls, self._pages) if BOOK_SOURCE in sources else None
@@ -153,7 +157,11 @@ class Scrape:
         missing = failed_steps.select(*CRAWL_URL, "source", "purpose").distinct()
         if BOOK_SOURCE not in self._sources:
             return missing
-        wanted = self._listed(BOOK_SOURCE).join(self._runs_with_details, "run_id").select(*CRAWL, F.col("source_url").alias("url"))
+        wanted = (
+            self._listed(BOOK_SOURCE)
+            .join(self._runs_with_details, "run_id")
+            .select(*CRAWL, F.col("source_url").alias("url"))
+        )
         details = wanted.dropna().distinct().join(self._pages, CRAWL_URL, "left_anti")
         return missing.unionByName(details.withColumns({"source": F.lit(BOOKS), "purpose": F.lit(DETAIL)}))
 
@@ -166,7 +174,9 @@ class Scrape:
         """Category and description by address; materialized, so that adaptive execution may split a hot address."""
         categories = book_categories(self._steps, self._pages.withColumn("book_urls", F.col(f"{BOOKS}.source_url")))
         described = self._pages.where(F.col("description").isNotNull()).join(self._runs_with_details, "run_id")
-        facts = union_all([categories.withColumnRenamed("book_url", "url"), described.select(*CRAWL_URL, "description")])
+        facts = union_all(
+            [categories.withColumnRenamed("book_url", "url"), described.select(*CRAWL_URL, "description")]
+        )
         return materialize(
             facts.groupBy(*CRAWL, F.col("url").alias("source_url")).agg(
                 F.max("category").alias("category_raw"), F.max("description").alias("description_raw")

@@ -19,7 +19,7 @@ from shelfsift.sources.workspace import materialize, run_together, write_table
 
 
 def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Account for every raw row per run and source: collected minus rejected minus duplicates must be the final count."""
+    """Account for every raw row per run and source: collected less rejected and duplicates is the final count."""
     return accounting.account_rows(accounting.run_accounts(checked_records(spark, input_dir)))
 
 
@@ -30,7 +30,9 @@ def rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per run and field how many values arrive missing, are lost in cleaning, or are rewritten by it."""
-    return union_all(accounting.field_changes(source.clean(raw_records(spark, input_dir, source)), source) for source in SOURCES)
+    return union_all(
+        accounting.field_changes(source.clean(raw_records(spark, input_dir, source)), source) for source in SOURCES
+    )
 
 
 def site_quality_drift(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,11 +41,13 @@ def site_quality_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Audit what duplicate removal merged: members that differ in spelling, address or price may be different things."""
+    """Audit what duplicate removal merged: records of another spelling, address or price may be other things."""
     return merged_groups(valid_records(spark, input_dir))
 
 
-def run_summary_report(spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+def run_summary_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """The audit report of each run: times, counts that reconcile, failed pages, changes since the last state, success.
 
     Publishes ``report/run_id=N``, a nested JSON document that also holds the settings, the counts and
@@ -58,7 +62,9 @@ def run_summary_report(spark: SparkSession, input_dir: str, output_dir: str | No
 
     def checked_and_final() -> tuple[DataFrame, DataFrame, dict[str, str]]:
         checked, failures = check_each_source(
-            spark, lambda source: raw_records(spark, input_dir, source), lambda rows: rows.select(*LISTED_RECORD, "reasons")
+            spark,
+            lambda source: raw_records(spark, input_dir, source),
+            lambda rows: rows.select(*LISTED_RECORD, "reasons"),
         )
         return checked, materialize(keep_first(checked.where(is_valid())).select(*RUN_RECORD, *CANONICAL)), failures
 

@@ -63,10 +63,14 @@ def new_records_export(
 def vanished_records(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
     """List the records that each run no longer has, and tell those that were only rejected from those that are gone."""
     schedule = incremental.run_schedule(_runs(spark, input_dir))
-    return incremental.gone_records(checked_records(spark, input_dir), read_state(spark, input_dir, state_dir), schedule)
+    return incremental.gone_records(
+        checked_records(spark, input_dir), read_state(spark, input_dir, state_dir), schedule
+    )
 
 
-def gated_state_publish(spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+def gated_state_publish(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Keep a state per site that only complete crawls may replace, so that failed pages never make records look new.
 
     Returns each crawl's change counts, and publishes the last ``state`` of every site.
@@ -75,7 +79,9 @@ def gated_state_publish(spark: SparkSession, input_dir: str, output_dir: str | N
     valid_fingerprint = F.when(is_valid(), F.col("fingerprint")).alias("fingerprint")
     listed = materialize(checked_records(spark, input_dir).select(*CRAWL, valid_fingerprint).distinct())
     crawls, current = listed.select(CRAWL).distinct(), listed.dropna()
-    schedule = materialize(incremental.site_schedule(crawls, logged_requests(spark, input_dir), _runs(spark, input_dir)))
+    schedule = materialize(
+        incremental.site_schedule(crawls, logged_requests(spark, input_dir), _runs(spark, input_dir))
+    )
     with publish(spark, output_dir, "gated_state_publish") as folder:
         write_state(incremental.last_site_states(current, state, schedule), f"{folder}/state")
     return incremental.change_counts(current, state, schedule, scope=["site_id"])
@@ -109,7 +115,9 @@ def stock_movements(spark: SparkSession, input_dir: str) -> DataFrame:
 def record_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every version of each record with the runs it was valid for, and publish them as the table ``history``."""
     with publish(spark, output_dir, "record_history") as folder:
-        return write_table(history.versions(final_records(spark, input_dir), _runs(spark, input_dir)), f"{folder}/history")
+        return write_table(
+            history.versions(final_records(spark, input_dir), _runs(spark, input_dir)), f"{folder}/history"
+        )
 
 
 def record_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -159,7 +159,9 @@ def complete_run(
         changes = incremental.change_counts(final, state, schedule)
         profiled, loads, _ = run_together(
             spark,
-            lambda: materialize(reports.with_changes(run_reports, changes).join(quality_documents(final, runs), "run_id")),
+            lambda: materialize(
+                reports.with_changes(run_reports, changes).join(quality_documents(final, runs), "run_id")
+            ),
             lambda: load(final),
             lambda: export_new_records(final, state, schedule, folder),
         )

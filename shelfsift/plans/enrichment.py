@@ -39,7 +39,9 @@ def predict_missing_category(spark: SparkSession, input_dir: str, output_dir: st
     Publishes the ``model`` and its ``evaluation``: held-out accuracy beside that of the most common category.
     """
     books = checked_records(spark, input_dir, [BOOK_SOURCE])
-    examples = labelling.labelled_examples(books, F.concat_ws(" ", "name_or_title", "description"), F.array("category"), "category")
+    examples = labelling.labelled_examples(
+        books, F.concat_ws(" ", "name_or_title", "description"), F.array("category"), "category"
+    )
     with publish(spark, output_dir, "predict_missing_category") as folder:
         suggested = _learn_and_suggest(examples, 1, folder)
     return suggested.select("fingerprint", "category", "held_out", F.get("suggested", 0).alias("predicted_category"))

@@ -25,7 +25,9 @@ def _summaries(
     return write_table(saved.unionByName(summarize(valid.where(~F.col("run_id").isin(done)))), f"{folder}/summaries")
 
 
-def approx_distinct_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Estimate the different records, addresses, categories, authors and tags per run and over all runs so far.
 
     Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these again.
@@ -38,7 +40,9 @@ def approx_distinct_counts(spark: SparkSession, input_dir: str, output_dir: str
         return sketches.distinct_estimates(_summaries(spark, input_dir, folder, state_dir, summarize))
 
 
-def approx_incremental_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+def approx_incremental_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Estimate new, unchanged and vanished records between any two runs, without comparing their fingerprints.
 
     Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these again.
@@ -57,8 +61,10 @@ def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return sketches.frequent_values(sketches.values_of(valid_records(spark, input_dir), "fingerprint", "author"))
 
 
-def approx_seen_filter(spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
-    """Condense the saved state into a compact ``filter``, and tell surely new records from probably known ones with it."""
+def approx_seen_filter(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Condense the saved state into a compact ``filter`` that tells surely new records from probably known ones."""
     with publish(spark, output_dir, "approx_seen_filter") as folder:
         sketches.SeenFilter.of(read_state(spark, input_dir, state_dir)).save(f"{folder}/filter")
     records = valid_records(spark, input_dir).select("fingerprint", "source").distinct()

@@ -23,7 +23,7 @@ def fetch_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def retry_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every repeated attempt against the retry policy: called for, within the limit, and after the due backoff?"""
+    """Check every repeated attempt against the retry policy: called for, within the limit, and after the backoff?"""
     return fetches.audit_retries(*_log_and_runs(spark, input_dir))
 
 
@@ -62,7 +62,9 @@ def robots_filter(spark: SparkSession, input_dir: str) -> DataFrame:
 def mask_credentials(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hide the passwords in logged addresses, and publish a ``fetch_log.parquet`` that can be shared."""
     url = F.col("url")
-    log = read_table(spark, input_dir, "fetch_log").withColumns({"url": mask_password(url), "had_password": has_password(url)})
+    log = read_table(spark, input_dir, "fetch_log").withColumns(
+        {"url": mask_password(url), "had_password": has_password(url)}
+    )
     with publish(spark, output_dir, "mask_credentials") as folder:
         masked = write_table(log.distinct(), f"{folder}/fetch_log.parquet")
     return masked.select("attempt_id", url.alias("masked_url"), "had_password")

@@ -50,7 +50,9 @@ def live_site_crawl(
     crawls = sites.where(F.col("source").isin(*wanted)).withColumn("run_id", F.lit(run["run_id"]).cast("bigint"))
     folder = job_folder(spark, output_dir, "live_site_crawl")
     due = ChangeTable(spark, f"{folder}/run-{run['run_id']}/due", FRONTIER_SCHEMA)
-    made = ChangeTable(spark, f"{folder}/run-{run['run_id']}/attempts", f"{FRONTIER_SCHEMA}, host string, {ddl(ATTEMPT_TYPES)}")
+    made = ChangeTable(
+        spark, f"{folder}/run-{run['run_id']}/attempts", f"{FRONTIER_SCHEMA}, host string, {ddl(ATTEMPT_TYPES)}"
+    )
 
     def fetch(addresses: DataFrame, label: str) -> DataFrame:
         return made.commit(fetch_politely(addresses, client, run["delay_ms"], run["retries"]), label)

@@ -68,7 +68,9 @@ def quarantine_rejects(spark: SparkSession, input_dir: str, output_dir: str | No
     checked = checked_records(spark, input_dir)
     rejected = checked.where(~is_valid()).select("source", *_as_delivered(checked), "reasons")
     with publish(spark, output_dir, "quarantine_rejects") as folder:
-        rejected.hint("rebalance", "run_id", "source").write.partitionBy("run_id", "source").parquet(f"{folder}/quarantine")
+        rejected.hint("rebalance", "run_id", "source").write.partitionBy("run_id", "source").parquet(
+            f"{folder}/quarantine"
+        )
     written = spark.read.schema(rejected.schema).parquet(f"{folder}/quarantine")
     return written.select("source", *_PLACE, scraped("name_or_title").alias("name_raw"), "reasons")
 
@@ -96,7 +98,7 @@ def dedupe_records(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export imported records as the twelve-column CSV and read the files back, to prove that awkward values survive."""
+    """Export imported records as the twelve-column CSV and read it back, to prove that awkward values survive."""
     with publish(spark, output_dir, "csv_round_trip") as folder:
         write_csv(read_table(spark, input_dir, "imported_records"), f"{folder}/dataset")
     return read_csv(spark, f"{folder}/dataset")

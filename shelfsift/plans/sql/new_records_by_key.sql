@@ -4,4 +4,5 @@ WITH keyed AS (
     FROM valid_rows
 )
 SELECT * EXCLUDE (delivery)
-FROM keyed ANTI JOIN (SELECT source, record_key, delivery + 1 AS delivery FROM keyed) USING (source, record_key, delivery)
+FROM keyed
+ANTI JOIN (SELECT source, record_key, delivery + 1 AS delivery FROM keyed) USING (source, record_key, delivery)

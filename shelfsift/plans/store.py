@@ -66,7 +66,9 @@ def import_into_store(
     """
     imported = read_table(spark, input_dir, "imported_records")
     judged = storing.with_misfit_reasons(imported.withColumns({"reasons": reasons(), "fingerprint": fingerprint()}))
-    arriving = storing.as_stored(first_per_group(judged.where(is_valid()), ["fingerprint"], ["row_id"]), F.lit(imported_at))
+    arriving = storing.as_stored(
+        first_per_group(judged.where(is_valid()), ["fingerprint"], ["row_id"]), F.lit(imported_at)
+    )
     merged = storing.upsert(read_if_present(spark, input_dir, "stored_records"), arriving)
     with publish(spark, output_dir, "import_into_store") as folder:
         table, _ = run_together(
@@ -82,7 +84,9 @@ def import_into_store(
 def stale_stored_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find rows of the record table that no run has seen again, since upserts never delete them."""
     latest_start_us = read_table(spark, input_dir, "crawl_runs").agg(F.max(F.unix_micros("started_at"))).first()[0]
-    return storing.unseen_rows(read_table(spark, input_dir, "stored_records"), valid_records(spark, input_dir), latest_start_us)
+    return storing.unseen_rows(
+        read_table(spark, input_dir, "stored_records"), valid_records(spark, input_dir), latest_start_us
+    )
 
 
 def rekey_record_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

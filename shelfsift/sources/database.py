@@ -92,11 +92,15 @@ class Database:
     def _move_into_place(self, staging: str) -> tuple[int, int]:
         with self._transaction() as statement:
             catalog = statement.getConnection().getMetaData()
-            if not any(catalog.getTables(None, statement.getConnection().getSchema(), name, None).next() for name in (TABLE, TABLE.upper())):
+            if not any(
+                catalog.getTables(None, statement.getConnection().getSchema(), name, None).next()
+                for name in (TABLE, TABLE.upper())
+            ):
                 for sql in self.creating_statements():
                     statement.execute(sql)
             counts = statement.executeQuery(
-                f'SELECT COUNT(*), COUNT(known."fingerprint") FROM (SELECT DISTINCT "fingerprint" FROM {staging}) offered '
+                'SELECT COUNT(*), COUNT(known."fingerprint") '
+                f'FROM (SELECT DISTINCT "fingerprint" FROM {staging}) offered '
                 f'LEFT JOIN {TABLE} known ON known."fingerprint" = offered."fingerprint"'
             )
             counts.next()
@@ -130,4 +134,6 @@ def load_into_database(final: DataFrame, runs: DataFrame, database_url: str) ->
         except DatabaseError as error:
             log.error("Run %s was not loaded: %s", run_id, error)
             outcomes.append((run_id, "failed", None, None, str(error)))
-    return final.sparkSession.createDataFrame(outcomes, "run_id bigint, status string, inserted bigint, updated bigint, error string")
+    return final.sparkSession.createDataFrame(
+        outcomes, "run_id bigint, status string, inserted bigint, updated bigint, error string"
+    )

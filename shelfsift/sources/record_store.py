@@ -43,25 +43,35 @@ class RecordStore:
 
         Returns each run's ``status``, the number of records ``offered``, and the ``error`` of a failed one.
         """
-        sizes = final.groupBy("run_id").agg(F.count("*").alias("offered"), F.count_if(F.size(misfits()) > 0).alias("misfits"))
-        offers = runs.select("run_id", F.unix_micros("started_at").alias("now_us")).join(sizes, "run_id", "left").fillna(0)
+        sizes = final.groupBy("run_id").agg(
+            F.count("*").alias("offered"), F.count_if(F.size(misfits()) > 0).alias("misfits")
+        )
+        offers = (
+            runs.select("run_id", F.unix_micros("started_at").alias("now_us")).join(sizes, "run_id", "left").fillna(0)
+        )
         outcomes = []
         for run in sorted(offers.collect()):
             error = self._obstacle(run["run_id"], run["misfits"])
             if error:
                 log.error("Run %s was not loaded: %s", run["run_id"], error)
             else:
-                rows = as_stored(final.where(F.col("run_id") == run["run_id"]), F.timestamp_micros(F.lit(run["now_us"])))
+                rows = as_stored(
+                    final.where(F.col("run_id") == run["run_id"]), F.timestamp_micros(F.lit(run["now_us"]))
+                )
                 self._table.commit(rows.select(STORED), f"{_RUN}{run['run_id']}")
             outcomes.append((run["run_id"], "failed" if error else "success", run["offered"], error))
-        return final.sparkSession.createDataFrame(outcomes, "run_id bigint, status string, offered bigint, error string")
+        return final.sparkSession.createDataFrame(
+            outcomes, "run_id bigint, status string, offered bigint, error string"
+        )
 
     def with_load_counts(self, outcomes: DataFrame) -> DataFrame:
         """Add to ``load``'s result how many rows each run inserted and updated, and the table's size after it."""
         loaded = self.loaded_runs()
         initial = self._table.labelled(_INITIAL)
         loads = [version for version in self._table.versions if version.number in loaded.values()]
-        run_of = F.create_map(*(F.lit(value) for run, number in loaded.items() for value in (number, run))).cast("map<int,bigint>")
+        run_of = F.create_map(
+            *(F.lit(value) for run, number in loaded.items() for value in (number, run))
+        ).cast("map<int,bigint>")
         arrivals = self._table.rows_of(initial + loads).groupBy("fingerprint").agg(F.min(VERSION).alias(VERSION))
         added = arrivals.groupBy(F.try_element_at(run_of, VERSION).alias("run_id")).count()
         inserted = F.when(F.col("status") == "success", F.col("count"))

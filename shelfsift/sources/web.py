@@ -20,7 +20,9 @@ from shelfsift.functions.urls import host_of, is_web_address
 from shelfsift.operators.fetches import MAX_BACKOFF_SECONDS, RETRY_STATUSES
 from shelfsift.operators.robots import AGENT_NAME
 
-ATTEMPT_TYPES = {"attempt_no": "int", "requested_at": "timestamp", "status": "int", "elapsed_ms": "int", "html": "string"}
+ATTEMPT_TYPES = {
+    "attempt_no": "int", "requested_at": "timestamp", "status": "int", "elapsed_ms": "int", "html": "string"
+}
 
 # The characters that may stand in an address as they are.
 _URL_SAFE = "%/:?#[]@!$&'()*+,;="

@@ -22,10 +22,13 @@ WINDOW = "10 minutes"
 def stream_failure_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the failure rate of each host in ten-minute ``windows``, and raise an alert when it is high."""
     folder = job_folder(spark, output_dir, "stream_failure_rates")
-    log = stream_table(spark, input_dir, "fetch_log").select("attempt_id", "host", "requested_at", "status", "elapsed_ms")
+    log = stream_table(spark, input_dir, "fetch_log").select(
+        "attempt_id", "host", "requested_at", "status", "elapsed_ms"
+    )
     failures = F.count_if(~is_success(F.col("status")))
     share = failures / F.count("*")
-    figures = first_arrivals(log, ["attempt_id"]).groupBy("host", F.window("requested_at", WINDOW)["start"].alias("window_start")).agg(
+    attempts = first_arrivals(log, ["attempt_id"])
+    figures = attempts.groupBy("host", F.window("requested_at", WINDOW)["start"].alias("window_start")).agg(
         F.count("*").alias("attempts"),
         failures.alias("failures"),
         F.count_if(F.col("status") == TOO_MANY_REQUESTS).alias("throttled"),
@@ -38,7 +41,9 @@ def stream_failure_rates(spark: SparkSession, input_dir: str, output_dir: str |
     return windows.read()
 
 
-def _keep_per_crawl(page_facts: DataFrame, folder: str, judge: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+def _keep_per_crawl(
+    page_facts: DataFrame, folder: str, judge: Callable[[DataFrame], DataFrame], schema: str
+) -> DataFrame:
     """Keep a stream's facts in the table ``pages``, and in ``crawls`` what ``judge`` makes of each crawl's pages."""
     pages = table_like(page_facts, f"{folder}/pages", CRAWL_PAGE)
     crawls = table_like(empty_frame(page_facts.sparkSession, schema), f"{folder}/crawls", CRAWL)
@@ -56,15 +61,23 @@ def stream_breaker_alerts(spark: SparkSession, input_dir: str, output_dir: str |
     """Raise an alert when three listing pages in succession are down, and withdraw it if a late success arrives."""
     listings = stream_table(spark, input_dir, "fetch_log").where(is_listing_page())
     pages = listings.groupBy(CRAWL_PAGE).agg(F.bool_and(~is_success(F.col("status"))).alias("down"))
-    crawls = _keep_per_crawl(pages, job_folder(spark, output_dir, "stream_breaker_alerts"), breaker_alerts, ALERT_SCHEMA)
+    crawls = _keep_per_crawl(
+        pages, job_folder(spark, output_dir, "stream_breaker_alerts"), breaker_alerts, ALERT_SCHEMA
+    )
     return crawls.where(F.col("tripped_page").isNotNull())
 
 
 def stream_crawl_progress(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match fetched pages with delivered records, to keep for each crawl the page from which it would have to resume."""
+    """Match fetched pages with delivered records, to keep for each crawl the page at which it would resume."""
     fetched = stream_table(spark, input_dir, "fetch_log").where(is_listing_page() & is_success(F.col("status")))
     delivered = union_all(stream_table(spark, input_dir, source.raw_table).select(CRAWL_PAGE) for source in SOURCES)
     # A union and an aggregation match the two sides however late either comes, with one state row per page.
-    events = fetched.select(*CRAWL_PAGE, F.lit(True).alias("is_fetch")).unionByName(delivered.withColumn("is_fetch", F.lit(False)))
-    pages = events.groupBy(CRAWL_PAGE).agg(F.bool_or("is_fetch").alias("fetched"), F.bool_or(~F.col("is_fetch")).alias("delivered"))
-    return _keep_per_crawl(pages, job_folder(spark, output_dir, "stream_crawl_progress"), crawl_progress, PROGRESS_SCHEMA)
+    events = fetched.select(*CRAWL_PAGE, F.lit(True).alias("is_fetch")).unionByName(
+        delivered.withColumn("is_fetch", F.lit(False))
+    )
+    pages = events.groupBy(CRAWL_PAGE).agg(
+        F.bool_or("is_fetch").alias("fetched"), F.bool_or(~F.col("is_fetch")).alias("delivered")
+    )
+    return _keep_per_crawl(
+        pages, job_folder(spark, output_dir, "stream_crawl_progress"), crawl_progress, PROGRESS_SCHEMA
+    )

@@ -9,6 +9,7 @@ WITH fetched AS (
     FROM fetched FULL JOIN delivered USING (run_id, site_id, page_num)
 )
 SELECT run_id, site_id, count(was_fetched) AS pages_fetched, count(was_delivered) AS pages_delivered,
-       count(finished) AS pages_finished, (1 + count(*) FILTER (page_num >= 1 AND page_num = so_far))::INT AS resume_page
+       count(finished) AS pages_finished,
+       (1 + count(*) FILTER (page_num >= 1 AND page_num = so_far))::INT AS resume_page
 FROM matched
 GROUP BY ALL

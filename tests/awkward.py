@@ -44,8 +44,10 @@ LINKS = ["/author/ann", "/author/bo", "../../author/ann", "./../x/../author/cy",
 STAMPS = ["2025-03-03T20:15:00+00:00", "2025-02-30T00:00:00+00:00", "2025-03-03T24:00:00+00:00", "2025-03-03", "soon"]
 ROBOTS = [
     "User-agent: *\nDisallow: /p/1\nAllow: /p/\nDisallow: /\n",
-    "Disallow: /\rUser-agent: *\rDisallow: /\r\rUSER-AGENT : Bot # us\rCrawl-delay: 1\ruser-agent: listing\rDisallow: *",
-    "User-agent: listingbot\n\nDisallow: /\nUser-agent: x\n \n# note\nUser-agent: *\nSitemap: y\nDisallow: /%70/2\nDisallow:",
+    "Disallow: /\rUser-agent: *\rDisallow: /\r\rUSER-AGENT : Bot # us\r"
+    "Crawl-delay: 1\ruser-agent: listing\rDisallow: *",
+    "User-agent: listingbot\n\nDisallow: /\nUser-agent: x\n \n# note\nUser-agent: *\n"
+    "Sitemap: y\nDisallow: /%70/2\nDisallow:",
     "User-agent: *\r\nUser-agent: listingbot\r\nDisallow: /a+b%zz\r\nDisallow\r\nAllow: /p/3 # c\r\nDisallow: *",
 ]
 
@@ -64,7 +66,11 @@ def write_tables(folder, **tables):
 def run(run_id, **options):
     started_at = START + timedelta(days=run_id)
     usual = {"sources": "both", "max_pages": None, "with_details": True, "delay_ms": 500, "retries": 3}
-    return {"run_id": run_id, "started_at": started_at, "ended_at": started_at + timedelta(seconds=2.675)} | usual | options
+    return (
+        {"run_id": run_id, "started_at": started_at, "ended_at": started_at + timedelta(seconds=2.675)}
+        | usual
+        | options
+    )
 
 
 def site(site_id, source, path="/"):
@@ -74,7 +80,8 @@ def site(site_id, source, path="/"):
 
 def book_markup(title, href, price="£5.00", stars="Two"):
     return (
-        f'<article class="product_pod"><p class="star-rating {stars}"></p><h3><a href="{href}" title="{title}">…</a></h3>'
+        f'<article class="product_pod"><p class="star-rating {stars}"></p>'
+        f'<h3><a href="{href}" title="{title}">…</a></h3>'
         f'<div><p class="price_color">{price}</p><p class="instock availability">In stock</p></div></article>'
     )
 
@@ -152,7 +159,12 @@ class Awkward:
 
     def place(self, record_id):
         crawl = {"run_id": self.any(RUN_IDS), "site_id": self.often(1, self.any(range(2, 9)))}
-        return crawl | {"record_id": record_id, "page_num": self.any(range(5)), "pos": self.any(range(1, 4)), "collected_at": self.time()}
+        return crawl | {
+            "record_id": record_id,
+            "page_num": self.any(range(5)),
+            "pos": self.any(range(1, 4)),
+            "collected_at": self.time(),
+        }
 
     def raw_book(self, record_id):
         return self.place(record_id) | {
@@ -169,7 +181,9 @@ class Awkward:
         """One long chain of changed titles and addresses, and a run with a price too large to store."""
         sound = {"run_id": 4, "rating_raw": "One", "category_raw": "Chain", "price_raw": "1"}
         chain = [
-            self.raw_book(1000 + n) | sound | {"title": f"Link {n // 2}", "source_url": f"https://c.test/{(n + 1) // 2}"}
+            self.raw_book(1000 + n)
+            | sound
+            | {"title": f"Link {n // 2}", "source_url": f"https://c.test/{(n + 1) // 2}"}
             for n in range(60)
         ]
         return [*chain, chain[0] | {"record_id": 2000, "title": "Dear", "price_raw": "Ref. 100000000"}]
@@ -185,8 +199,14 @@ class Awkward:
 
     def attempt(self, attempt_id):
         page = self.any(range(1, 9))
-        origin = self.mostly("https://s.test", ["http://u:p@w:x@S.Test:80", "http://:@[::A]:1", "http://u@S.test", "u:p@x"])
-        request = {"run_id": self.any(RUN_IDS), "site_id": self.often(1, self.any(range(2, 9))), "page_num": self.mostly(page, [None, 2])}
+        origin = self.mostly(
+            "https://s.test", ["http://u:p@w:x@S.Test:80", "http://:@[::A]:1", "http://u@S.test", "u:p@x"]
+        )
+        request = {
+            "run_id": self.any(RUN_IDS),
+            "site_id": self.often(1, self.any(range(2, 9))),
+            "page_num": self.mostly(page, [None, 2]),
+        }
         request["url"] = origin + self.mostly(f"/p/{page}", ["", "?a:b@c", "/a+b%zz", "/%70/1", "/%ff"])
         return self.often({"run_id": 1, "site_id": 1, "url": "https://s.test/hot", "page_num": 9}, request) | {
             "attempt_id": attempt_id,
@@ -199,9 +219,13 @@ class Awkward:
 
     def listing(self, source, href):
         if source == "quotes":
-            blocks = [quote_markup(f"Said {self.any(range(9))}", self.any("AB"), self.any([[], "xy"])) for _ in range(3)]
+            blocks = [
+                quote_markup(f"Said {self.any(range(9))}", self.any("AB"), self.any([[], "xy"])) for _ in range(3)
+            ]
         else:
-            blocks = [book_markup(f"Book {n}", self.mostly(f"/b/{n}", [""])) for n in self.random.choices(range(8), k=3)]
+            blocks = [
+                book_markup(f"Book {n}", self.mostly(f"/b/{n}", [""])) for n in self.random.choices(range(8), k=3)
+            ]
             blocks.insert(0, side_bar(One="/c/1", Two="/c/2", Gone="/c/9", Nowhere="", Again="/c/1"))
         return "".join(blocks[: self.mostly(4, [0, 1])]) + pager(href)
 
@@ -229,7 +253,9 @@ class Awkward:
 
     def checkpoint(self, checkpoint_id):
         owner = self.any(self.sites, [site(8, "books")])
-        saved = [{"title": "Old", "price_raw": None, "quote_raw": "Öld", "source_url": "/x"}, {}, 7][: self.any(range(4))]
+        saved = [
+            {"title": "Old", "price_raw": None, "quote_raw": "Öld", "source_url": "/x"}, {}, 7
+        ][: self.any(range(4))]
         body = {
             "version": self.mostly(1, [1.0, 2, "1", True]),
             "slug": self.mostly(f"_l-ser-v2-{values.sha256(owner['start_url'])[:12]}", ["other", None]),
@@ -243,7 +269,9 @@ class Awkward:
         } | self.mostly({"count": len(saved)}, [{}, {}, {"count": None}, {"count": 9}])
         text = json.dumps(body, indent=1)
         text = self.mostly(text, [text[:-9], f"{text} x", f"[{text}]", "null", "{}", None, ""])
-        return {"checkpoint_id": checkpoint_id, "run_id": self.any(RUN_IDS, [3]), "site_id": owner["site_id"], "body": text}
+        return {
+            "checkpoint_id": checkpoint_id, "run_id": self.any(RUN_IDS, [3]), "site_id": owner["site_id"], "body": text
+        }
 
     def state_files(self, records):
         known = [values.fingerprint(row) for row in records]

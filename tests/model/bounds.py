@@ -36,7 +36,9 @@ def approx_distinct_counts(world, rows):
 
 def approx_incremental_counts(world, rows):
     found = _by_key(rows, "old_run_id new_run_id")
-    sets = {run_id: set(column(records, "fingerprint")) for (run_id,), records in grouped(world.valid, "run_id").items()}
+    sets = {
+        run_id: set(column(records, "fingerprint")) for (run_id,), records in grouped(world.valid, "run_id").items()
+    }
     assert set(found) == set(combinations(sets, 2))
     for (old_run, new_run), row in found.items():
         old, new = sets[old_run], sets[new_run]
@@ -91,7 +93,9 @@ def stream_new_fingerprints(world, rows):
 
 def _check_examples(world, rows, source, label):
     named = [row for row in of_source(world.checked, source) if row["name_or_title"] and not row["cleaning_error"]]
-    expected = {(row["fingerprint"], row[label], row["fingerprint"][0] in "012") for row in firsts(named, "fingerprint")}
+    expected = {
+        (row["fingerprint"], row[label], row["fingerprint"][0] in "012") for row in firsts(named, "fingerprint")
+    }
     assert set(_by_key(rows, f"fingerprint {label} held_out")) == expected
 
 
@@ -110,7 +114,13 @@ def suggest_quote_tags(world, rows):
     learned = Counter(tag for row in rows if not row["held_out"] for tag in set(tag_items(row["tags"])))
     for row in rows:
         assert len(row["suggested_tags"]) == len(set(row["suggested_tags"]) & set(learned)) == min(3, len(learned))
-    tests = [(set(tag_items(row["tags"])), row["suggested_tags"]) for row in rows if row["held_out"] and tag_items(row["tags"])]
+    tests = [
+        (set(tag_items(row["tags"])), row["suggested_tags"])
+        for row in rows
+        if row["held_out"] and tag_items(row["tags"])
+    ]
     if len(tests) >= 50:
         common = [tag for tag, _ in ranked(learned)[:3]]
-        assert sum(not own.isdisjoint(offer) for own, offer in tests) > sum(not own.isdisjoint(common) for own, _ in tests)
+        assert sum(not own.isdisjoint(offer) for own, offer in tests) > sum(
+            not own.isdisjoint(common) for own, _ in tests
+        )

@@ -121,7 +121,9 @@ def quotes(root, url):
 def read_page(html, url):
     root = parse(html)
     headings = [node for node in root.inside() if node.attributes.get("id") == "product_description"]
-    followers = {after for node in headings for after in node.parent.elements[node.parent.elements.index(node) + 1 :][:1]}
+    followers = {
+        after for node in headings for after in node.parent.elements[node.parent.elements.index(node) + 1 :][:1]
+    }
     side_bar = [link for link in root.select("div.side_categories ul li ul li a") if link.attributes.get("href")]
     return {
         "books": books(root, url),

@@ -6,7 +6,9 @@ from collections import Counter
 from tests.model.values import CANONICAL, guess_next, sha256
 from tests.model.world import cells, check, column, dataset, firsts, grouped, ordered, parsed, pick
 
-WATCHED = {"books": "title source_url price_raw rating_raw availability_raw", "quotes": "quote_raw author_raw author_url"}
+WATCHED = {
+    "books": "title source_url price_raw rating_raw availability_raw", "quotes": "quote_raw author_raw author_url"
+}
 
 
 def _items(world, name, position):
@@ -139,7 +141,9 @@ def _scraped(world, source):
         if crawl["source"] == source and crawl["sources"] in (source, "both"):
             for step in _walk(world, crawl, crawl["start_url"])[0]:
                 for pos, record in enumerate(step["page"][source] if step["ok"] else [], 1):
-                    yield pick(step, "run_id site_id page_num", pos=pos, fetched_at=step["page"]["fetched_at"], **record)
+                    yield pick(
+                        step, "run_id site_id page_num", pos=pos, fetched_at=step["page"]["fetched_at"], **record
+                    )
 
 
 def scrape_quotes_source(world):

@@ -21,7 +21,9 @@ def clean_books(world):
 
 
 def clean_quotes(world):
-    return [pick(row, f"record_id {CANONICAL}") for row in of_source(world.checked, "quotes") if not row["cleaning_error"]]
+    return [
+        pick(row, f"record_id {CANONICAL}") for row in of_source(world.checked, "quotes") if not row["cleaning_error"]
+    ]
 
 
 def normalize_urls(world):
@@ -59,7 +61,10 @@ def rejection_reasons(world):
 
 
 def fingerprint_records(world):
-    return [pick(row, "row_id", match_key=values.match_key(row), fingerprint=values.fingerprint(row)) for row in world.imported]
+    return [
+        pick(row, "row_id", match_key=values.match_key(row), fingerprint=values.fingerprint(row))
+        for row in world.imported
+    ]
 
 
 def dedupe_records(world):
@@ -86,7 +91,9 @@ def partial_run_dataset(world):
             if run["max_pages"] is None or row["page_num"] <= run["max_pages"]
         ]
         for row in dataset(taken):
-            yield pick(row, f"run_id fingerprint site_id page_num record_id {CANONICAL}", incomplete=world.is_capped(run_id))
+            yield pick(
+                row, f"run_id fingerprint site_id page_num record_id {CANONICAL}", incomplete=world.is_capped(run_id)
+            )
 
 
 def account(rows):
@@ -104,7 +111,9 @@ def account(rows):
 def source_reconciliation(world):
     for (run_id,), rows in grouped(world.checked, "run_id").items():
         for source in ("books", "quotes", "total"):
-            yield {"run_id": run_id, "source": source, **account(rows if source == "total" else of_source(rows, source))}
+            yield {
+                "run_id": run_id, "source": source, **account(rows if source == "total" else of_source(rows, source))
+            }
 
 
 def stream_source_counters(world):
@@ -151,7 +160,9 @@ def duplicate_conflicts(world):
             prices = set(column(rows, "price")) - {None}
             spread = {name: len(set(column(rows, field))) for name, field in varying.items()}
             spread.update(copies=len(rows), min_price=min(prices, default=None), max_price=max(prices, default=None))
-            yield pick(rows[0], "run_id fingerprint source name_or_title", kept_record_id=rows[0]["record_id"], **spread)
+            yield pick(
+                rows[0], "run_id fingerprint source name_or_title", kept_record_id=rows[0]["record_id"], **spread
+            )
 
 
 def _empty_values(rows):
@@ -174,7 +185,9 @@ def _prices(rows):
 
 
 def _ratings(rows):
-    return [{"rating": stars, "books": column(of_source(rows, "books"), "rating").count(stars)} for stars in range(1, 6)]
+    return [
+        {"rating": stars, "books": column(of_source(rows, "books"), "rating").count(stars)} for stars in range(1, 6)
+    ]
 
 
 def _value_counts(rows):
@@ -252,7 +265,14 @@ def tag_pairs(world):
     for (a, b), together in Counter(pair for tags in lists.values() for pair in combinations(tags, 2)).items():
         if together >= 2:
             jaccard = together / (uses[a] + uses[b] - together)
-            yield {"tag_a": a, "tag_b": b, "together": together, "quotes_a": uses[a], "quotes_b": uses[b], "jaccard": jaccard}
+            yield {
+                "tag_a": a,
+                "tag_b": b,
+                "together": together,
+                "quotes_a": uses[a],
+                "quotes_b": uses[b],
+                "jaccard": jaccard,
+            }
 
 
 def stream_top_tags(world):
@@ -272,7 +292,9 @@ def _connected(rows, member, link):
             if (key := waiting.pop()) not in placed:
                 placed.add(key)
                 group += by_member[key]
-                waiting += [cells(other, member) for row in by_member[key] for other in by_link.pop(cells(row, link), [])]
+                waiting += [
+                    cells(other, member) for row in by_member[key] for other in by_link.pop(cells(row, link), [])
+                ]
         if group:
             yield group
 
@@ -285,11 +307,19 @@ def book_identity_groups(world):
 
 
 def author_identity_groups(world):
-    quotes = [row | {"key": values.key_form(row["author"])} for row in firsts(of_source(world.valid, "quotes"), "record_id")]
+    quotes = [
+        row | {"key": values.key_form(row["author"])} for row in firsts(of_source(world.valid, "quotes"), "record_id")
+    ]
     for rows in _connected(quotes, "key", "author_url"):
         keys, main_name = set(column(rows, "key")), ranked(Counter(column(rows, "author")))[0][0]
         for key in keys:
-            yield {"author_key": key, "group_key": min(keys), "spellings": len(keys), "records": len(rows), "main_name": main_name}
+            yield {
+                "author_key": key,
+                "group_key": min(keys),
+                "spellings": len(keys),
+                "records": len(rows),
+                "main_name": main_name,
+            }
 
 
 def dataset_verification(world):

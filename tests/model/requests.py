@@ -69,7 +69,9 @@ def politeness_audit(world):
             "throttled": column(rows, "status").count(429),
             "too_close": sum(gap < world.delay_us(run_id) for gap in gaps),
             "min_gap_us": min(gaps, default=None),
-            "peak_per_minute": max(bisect_left(times, start + timedelta(minutes=1)) - n for n, start in enumerate(times)),
+            "peak_per_minute": max(
+                bisect_left(times, start + timedelta(minutes=1)) - n for n, start in enumerate(times)
+            ),
             "median_elapsed_ms": statistics.median(elapsed) if elapsed else None,
         }
 
@@ -89,7 +91,9 @@ def _robot_groups(body):
 def robots_rules(world):
     for file in world.table("robots_files"):
         groups = list(_robot_groups(file["body"] or "")) if file["status"] == 200 else []
-        named = [lines for agents, lines in groups if "*" not in agents and any(a.lower() in "listingbot" for a in agents)]
+        named = [
+            lines for agents, lines in groups if "*" not in agents and any(a.lower() in "listingbot" for a in agents)
+        ]
         general = [lines for agents, lines in groups if "*" in agents]
         rules = [line for lines in (named + general)[:1] for line in lines if line[0].endswith("allow")]
         for number, (field, path) in enumerate(rules, 1):
@@ -113,7 +117,9 @@ def mask_credentials(world):
 
 def page_delivery_gaps(world):
     page = "run_id site_id page_num"
-    logged, delivered = grouped(filter(is_listing, world.requests), page), grouped(firsts(world.checked, "source record_id"), page)
+    logged, delivered = grouped(filter(is_listing, world.requests), page), grouped(
+        firsts(world.checked, "source record_id"), page
+    )
     for key in logged | delivered:
         fetched, rows = "ok" in column(logged[key], "outcome"), delivered[key]
         positions = len(set(column(rows, "pos")))

@@ -95,7 +95,9 @@ def site_states(world):
         current = {row["fingerprint"] for row in rows if not row["reasons"]}
         published = (run_id, site_id) not in failed and not world.is_capped(run_id)
         counts = _changes(current, states.setdefault(site_id, set()))
-        report.append(pick(rows[0], "run_id site_id", baseline_run_id=baselines.get(site_id), published=published, **counts))
+        report.append(
+            pick(rows[0], "run_id site_id", baseline_run_id=baselines.get(site_id), published=published, **counts)
+        )
         if published:
             states[site_id], baselines[site_id] = current, run_id
     return report, states
@@ -123,7 +125,13 @@ def compare_runs(world):
             change = "added" if key not in old else "removed" if key not in new else "changed"
             names = [name for name in compared if change == "changed" and old[key][name] != new[key][name]]
             if names or change != "changed":
-                yield {"run_id": after, "fingerprint": key, "previous_run_id": before, "change": change, "changed_columns": names}
+                yield {
+                    "run_id": after,
+                    "fingerprint": key,
+                    "previous_run_id": before,
+                    "change": change,
+                    "changed_columns": names,
+                }
 
 
 def _moves(world, figure):
@@ -155,11 +163,21 @@ def record_history(world):
     datasets = {run_id: world.final_of(run_id) for run_id in world.runs}
     ends = {before: world.runs[after]["started_at"] for before, after in pairwise(world.runs)}
     for key in set().union(*datasets.values()):
-        held = {run_id: key in rows and pick(rows[key], "category price rating tags availability") for run_id, rows in datasets.items()}
+        held = {
+            run_id: key in rows and pick(rows[key], "category price rating tags availability")
+            for run_id, rows in datasets.items()
+        }
         stretches = [(state, list(runs)) for state, runs in groupby(held, held.get) if state]
         for version, (state, runs) in enumerate(stretches, 1):
             times = {"valid_from": world.runs[runs[0]]["started_at"], "valid_to": ends.get(runs[-1])}
-            yield {"fingerprint": key, "version": version, "first_run_id": runs[0], "last_run_id": runs[-1], **state, **times}
+            yield {
+                "fingerprint": key,
+                "version": version,
+                "first_run_id": runs[0],
+                "last_run_id": runs[-1],
+                **state,
+                **times,
+            }
 
 
 def record_lifetimes(world):
@@ -198,7 +216,9 @@ def loads(world, store):
         for row in rows if fits else []:
             _put(store, row, run["started_at"], run["started_at"])
         inserted = len(store) - size
-        counts = {"inserted": inserted, "updated": len(rows) - inserted} if fits else {"inserted": None, "updated": None}
+        counts = (
+            {"inserted": inserted, "updated": len(rows) - inserted} if fits else {"inserted": None, "updated": None}
+        )
         status = "success" if fits else "failed"
         report.append({"run_id": run_id, "status": status, "offered": len(rows), "stored_rows": len(store), **counts})
     return report
@@ -249,5 +269,7 @@ def rekey_record_store(world):
     for (key,), rows in grouped(stored, "key").items():
         if old_keys := [old for old in column(rows, "fingerprint") if old != key]:
             latest = max(rows, key=lambda row: row["last_seen_at"])
-            merged = {"first_seen_at": min(column(rows, "first_seen_at")), "merged_rows": len(rows), "old_keys": old_keys}
+            merged = {
+                "first_seen_at": min(column(rows, "first_seen_at")), "merged_rows": len(rows), "old_keys": old_keys
+            }
             yield pick(latest, f"{CANONICAL} last_seen_at", fingerprint=key, **merged)

@@ -43,7 +43,9 @@ def test_wrong_options_are_refused_before_spark_starts(words):
 
 
 def test_the_result_of_a_job_without_files_is_published(spark, awkward, tmp_path):
-    assert cli.main(["rating_distribution", "--input-dir", awkward.input_dir, "--output-dir", str(tmp_path)], spark) == 0
+    assert cli.main(
+        ["rating_distribution", "--input-dir", awkward.input_dir, "--output-dir", str(tmp_path)], spark
+    ) == 0
     assert column(parquet_rows(tmp_path / "rating_distribution/v000001/result"), "rating") == [1, 2, 3, 4, 5]
 
 

@@ -23,7 +23,9 @@ def random_texts(pieces, count=2000, longest=8):
 
 
 def test_tidy_collapses_white_space_and_nulls_what_is_empty(spark):
-    cases = {"  Spaced   out \t text \n": "Spaced out text", "No\xa0break": "No break", "": None, "  ": None, None: None}
+    cases = {
+        "  Spaced   out \t text \n": "Spaced out text", "No\xa0break": "No break", "": None, "  ": None, None: None
+    }
     assert_gives(spark, text.tidy, cases)
 
 
@@ -92,7 +94,9 @@ def test_rounding_holds_for_any_double(spark, doubles):
 
 def test_time_stamps_are_utc_in_any_session_zone(splitting_spark):
     instants = [datetime(2025, month, day, 1, 30, 0, 999999, timezone.utc) for month, day in ((3, 30), (10, 26))]
-    assert_gives(splitting_spark, timestamps.iso_text, {instant: values.iso(instant) for instant in instants}, "timestamp")
+    assert_gives(
+        splitting_spark, timestamps.iso_text, {instant: values.iso(instant) for instant in instants}, "timestamp"
+    )
     stamps = [f"{day}T01:30:00+00:00" for day in ("2025-03-30", "2024-02-29", "2025-02-29", "0000-01-01", "2025-13-01")]
     stamps += ["2025-03-30T01:30:60+00:00", "2025-03-30T01:30:00Z", "2025-03-30T01:30:00+00:00\n", None]
     assert_gives(splitting_spark, timestamps.parse_iso, {stamp: values.from_iso(stamp) for stamp in stamps})
@@ -142,7 +146,9 @@ def test_address_rules_hold_for_random_addresses(spark, function, rule):
     assert_gives(spark, function, {address: rule(address) for address in addresses})
 
 
-@pytest.mark.parametrize(("source", "guess"), [("books", urls.guess_next_book_page), ("quotes", urls.guess_next_quote_page)])
+@pytest.mark.parametrize(
+    ("source", "guess"), [("books", urls.guess_next_book_page), ("quotes", urls.guess_next_quote_page)]
+)
 def test_guesses_count_on_from_any_page_number(spark, source, guess):
     forms = ["", "/", "/a/index.html", "/a/page-N.html", "/page-N.html?x", "/page/N/", "/a/page/N/page/1"]
     counters = ["0", "1", "9", "009", "199", "1090", "9" * 50]

@@ -98,7 +98,9 @@ def test_mean_and_median_are_exact(splitting_spark):
 def test_a_long_chain_is_followed_until_it_meets_itself(request, session):
     spark = request.getfixturevalue(session)
     crawl = "run_id bigint, site_id bigint, url string"
-    pages = spark.createDataFrame([(1, 1, str(n), str(n + 1 if n < 150 else 40)) for n in range(1, 151)], f"{crawl}, next_url string")
+    pages = spark.createDataFrame(
+        [(1, 1, str(n), str(n + 1 if n < 150 else 40)) for n in range(1, 151)], f"{crawl}, next_url string"
+    )
     starts = spark.createDataFrame([(1, 1, "1", 1, "a"), (1, 1, "149", 1, "b")], f"{crawl}, patience int, name string")
     steps = follow_chains(pages, starts).orderBy("name", "step").collect()
     assert [int(step["url"]) for step in steps] == [*range(1, 151), 149, 150, *range(40, 149)]
@@ -107,6 +109,8 @@ def test_a_long_chain_is_followed_until_it_meets_itself(request, session):
 def test_components_span_long_chains_and_large_stars(splitting_spark):
     chain = [(f"chain {n // 2}", f"link {(n + 1) // 2}") for n in range(200)]
     star = [(f"star {n}", "hub") for n in range(100)]
-    rows = splitting_spark.createDataFrame([*chain, *star, ("one 1", None), ("two 1", None)], "member string, link string")
+    rows = splitting_spark.createDataFrame(
+        [*chain, *star, ("one 1", None), ("two 1", None)], "member string, link string"
+    )
     found = {(row["member"].split()[0], row["component"]) for row in with_component(rows, "member", "link").collect()}
     assert len(found) == len({component for _, component in found}) == 4

@@ -53,7 +53,9 @@ def test_a_run_without_new_records_gets_only_the_header(awkward):
 def test_every_raw_row_is_final_duplicate_or_rejected(awkward):
     folder = awkward.files("final_dataset")
     rejected = parquet_rows(folder / "rejected")
-    assert ids(awkward.rows("final_dataset") + parquet_rows(folder / "duplicates") + rejected) == ids(awkward.world.checked)
+    assert ids(
+        awkward.rows("final_dataset") + parquet_rows(folder / "duplicates") + rejected
+    ) == ids(awkward.world.checked)
     assert all(row["reasons"] and row["scraped"] for row in rejected)
     assert json.loads((folder / "status.json").read_text()) == {"succeeded": True, "failed_sources": {}}
 
@@ -109,7 +111,9 @@ def test_scrapes_list_the_addresses_without_a_page(awkward):
 def test_site_states_are_sorted_json_documents(awkward):
     documents = ordered(json_lines(awkward.files("gated_state_publish") / "state"), "part")
     assert set(column(documents, "version")) == {1}
-    written = {site_id: sum(column(parts, "fingerprints"), []) for (site_id,), parts in grouped(documents, "site_id").items()}
+    written = {
+        site_id: sum(column(parts, "fingerprints"), []) for (site_id,), parts in grouped(documents, "site_id").items()
+    }
     assert written == {site_id: sorted(state) for site_id, state in runs.site_states(awkward.world)[1].items()}
 
 

@@ -58,7 +58,9 @@ class NoWeb(MemoryWeb):
 
 @pytest.fixture(scope="module")
 def crawled(spark, tmp_path_factory):
-    folder = write_tables(tmp_path_factory.mktemp("live"), crawl_runs=[run(1)], sites=[site(1, "books"), site(2, "quotes")])
+    folder = write_tables(
+        tmp_path_factory.mktemp("live"), crawl_runs=[run(1)], sites=[site(1, "books"), site(2, "quotes")]
+    )
     return folder, rows_of(outside.live_site_crawl(spark, folder, folder, client=MemoryWeb()))
 
 
@@ -103,7 +105,11 @@ def test_the_postgresql_statements_overwrite_all_but_the_first_sighting(spark):
     database, connection = Database(spark, "jdbc:postgresql://db.test/shop"), duckdb.connect()
     row = "('k', 'books', '{}', {}, 1, 2, NULL, NULL, 'u', NULL, NULL, NULL, NULL, '{day}', '{day}')"
     old, new = row.format("Old", "'Poetry'", day="2025-01-01"), row.format("New", "NULL", day="2025-02-02")
-    setup = [f"INSERT INTO records VALUES {old}", "CREATE TABLE staged AS FROM records LIMIT 0", f"INSERT INTO staged VALUES {new}, {new}"]
+    setup = [
+        f"INSERT INTO records VALUES {old}",
+        "CREATE TABLE staged AS FROM records LIMIT 0",
+        f"INSERT INTO staged VALUES {new}, {new}",
+    ]
     for sql in (*database.creating_statements(), *setup, *database.merging_statements("staged")):
         connection.execute(sql)
     found = connection.execute("SELECT name_or_title, category, month(first_seen_at), month(last_seen_at) FROM records")

@@ -40,7 +40,9 @@ def test_a_stopped_write_leaves_the_earlier_output_in_force(spark, tmp_path):
 
 def test_a_change_table_takes_each_label_once_and_merges_as_it_goes(spark, tmp_path):
     def open_table():
-        return ChangeTable(spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), merge_every=2)
+        return ChangeTable(
+            spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), merge_every=2
+        )
 
     for n in (1, 2, 2, 4, 8, 1, 16):
         open_table().commit(spark.range(n, n + 1, numPartitions=1), f"add-{n}")
@@ -80,7 +82,9 @@ def test_repairing_the_repaired_table_finds_nothing(awkward):
 
 def test_an_exported_state_is_the_baseline_of_the_next_call(spark, awkward, awkward_tables, tmp_path):
     input_dir = write_tables(tmp_path, **awkward_tables | {"crawl_runs": [run(7)], "state_files": []})
-    (counts,) = rows_of(changes.incremental_counts(spark, input_dir, str(awkward.files("new_records_export") / "state")))
+    (counts,) = rows_of(
+        changes.incremental_counts(spark, input_dir, str(awkward.files("new_records_export") / "state"))
+    )
     assert (counts["new_records"], counts["no_longer_present"]) == (0, 0)
     assert counts["unchanged_records"] == len(awkward.world.final_of(7))
 
@@ -95,7 +99,10 @@ def test_saved_summaries_answer_for_runs_that_are_no_longer_there(spark, awkward
 
 def test_new_checkpoints_can_be_resumed_from(spark, sample):
     state_dir = str(sample.files("resume_crawl"))
-    states = {row["checkpoint_id"]: row["state"] for row in crawls.checkpoint_audit(spark, sample.input_dir, state_dir).collect()}
+    states = {
+        row["checkpoint_id"]: row["state"]
+        for row in crawls.checkpoint_audit(spark, sample.input_dir, state_dir).collect()
+    }
     assert set(states.values()) == {"open", "complete"}
     again = rows_of(crawls.resume_crawl(spark, sample.input_dir, state_dir=state_dir))
     saved = [row for row in again if row["page_num"] is None]
@@ -143,7 +150,9 @@ def deliver_in_parts(spark, job, tables, folder):
 
 @pytest.fixture(scope="module")
 def restarted_streams(spark, pool, awkward_tables, tmp_path_factory):
-    return {job: pool.submit(deliver_in_parts, spark, job, awkward_tables, tmp_path_factory.mktemp(job)) for job in STREAMS}
+    return {
+        job: pool.submit(deliver_in_parts, spark, job, awkward_tables, tmp_path_factory.mktemp(job)) for job in STREAMS
+    }
 
 
 @pytest.mark.parametrize("job", STREAMS)
