@@ -1,13 +1,11 @@
 """Accounting for every raw row: what was collected, lost in cleaning, rejected, merged and kept."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsift.operators.cleaning import scraped
 from shelfsift.operators.kinds import Source
-from shelfsift.operators.validation import CLEANING_ERROR, is_valid, rules
+from shelfsift.operators.validation import CLEANING_ERROR, is_valid
 from shelfsift.schemas import CRAWL, SOURCE_NAMES
 
 COUNTS = ("collected", "cleaned", "rejected", "duplicates_removed", "final_count")
@@ -18,9 +16,22 @@ REJECT_ALERT_SHARE = 0.25
 _RETYPED_FIELDS = ("price", "rating", "tags")
 
 
-def _reconciled(count: Callable[[str], Column]) -> list[Column]:
-    balance = count("collected") - count("rejected") - count("duplicates_removed") == count("final_count")
-    return [*(count(name).alias(name) for name in COUNTS), balance.alias("reconciles")]
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0L, (so_far, value) -> so_far + value)"
+
+
+def _counts(tallies: str) -> str:
+    """SQL for the fields that add up a list of tallies and say whether they reconcile."""
+    count = {name: _total(f"{tallies}.{name}") for name in COUNTS}
+    balance = "{collected} - {rejected} - {duplicates_removed} = {final_count}".format(**count)
+    return ", ".join([*(f"{count[name]} AS {name}" for name in COUNTS), f"{balance} AS reconciles"])
+
+
+def _source_section(source: str) -> Column:
+    own = f"filter(tallies, tally -> tally.source = '{source}')"
+    rejected = _total(f"filter({own}, tally -> array_contains(tally.reasons, code)).rejected")
+    by_reason = f"transform(sort_array(array_distinct(flatten({own}.reasons))), code -> (code, {rejected}))"
+    return F.expr(f"struct({_counts(own)}, map_from_entries({by_reason}) AS rejected_by_reason)").alias(source)
 
 
 def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataFrame:
@@ -28,7 +39,7 @@ def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataF
 
     With ``all_runs`` the result has exactly those rows and keeps their columns; missing counts are 0.
     """
-    rows, codes = F.col("count"), [CLEANING_ERROR, *rules()]
+    rows = F.col("count")
     alike = checked.groupBy("run_id", "source", "reasons", F.when(is_valid(), F.col("fingerprint"))).count()
     tallies = alike.groupBy("run_id", "source", "reasons").agg(
         F.sum(rows).alias("collected"),
@@ -41,25 +52,8 @@ def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataF
     runs = tallies.groupBy("run_id").agg(F.collect_list(F.struct("source", "reasons", *COUNTS)).alias("tallies"))
     if all_runs is not None:
         runs = all_runs.join(runs, "run_id", "left").withColumn("tallies", F.coalesce("tallies", F.array()))
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
-
-    def account(source: str) -> Column:
-        own = F.filter("tallies", lambda tally: tally["source"] == source)
-
-        def rejected_for(code: Column) -> Column:
-            return total(F.filter(own, lambda tally: F.array_contains(tally["reasons"], code))["rejected"])
-
-        by_reason = F.map_from_arrays(F.lit(codes), F.transform(F.lit(codes), rejected_for))
-        occurring = F.map_filter(by_reason, lambda _, count: count > 0)
-        return F.struct(
-            *_reconciled(lambda name: total(own[name])), occurring.alias("rejected_by_reason")
-        ).alias(source)
-
     sections = {
-        "per_source": F.struct(*map(account, SOURCE_NAMES)),
-        "totals": F.struct(*_reconciled(lambda name: total(F.col("tallies")[name]))),
+        "per_source": F.struct(*map(_source_section, SOURCE_NAMES)), "totals": F.expr(f"struct({_counts('tallies')})")
     }
     return runs.withColumns(sections).drop("tallies")
 

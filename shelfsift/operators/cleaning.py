@@ -4,6 +4,7 @@ A cleaner keeps every row and every column. The scraped fields stay as ``raw_<ca
 ``cleaning_error`` marks rows whose addresses cannot be read at all.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -41,14 +42,14 @@ def scraped(field: str) -> Column:
 
 
 @cache
-def _cleaned(field: str) -> Column:
+def _cleaned(field: str, text_cleaner: Callable[[Column], Column] = tidy) -> Column:
     cleaners = {
         "price": parse_price,
         "rating": parse_rating,
         "tags": join_tags,
         "source_url": lambda url: F.when(urls.is_plain(url), url).otherwise(urls.normalize(tidy(url))),
     }
-    return cleaners.get(field, tidy)(scraped(field))
+    return cleaners.get(field, text_cleaner)(scraped(field))
 
 
 @cache
@@ -81,15 +82,21 @@ def _set_aside(raw: DataFrame, fields: dict[str, str]) -> DataFrame:
     return raw.withColumnsRenamed({column: f"raw_{field}" for field, column in fields.items()})
 
 
-def _complete(rows: DataFrame, source: str, fields: dict[str, str]) -> DataFrame:
+@cache
+def _null(field: str) -> Column:
+    return F.lit(None).cast(CANONICAL_TYPES[field])
+
+
+@cache
+def _scraped_at() -> Column:
+    return iso_text(F.col("collected_at"))
+
+
+def _complete(rows: DataFrame, source: str, fields: dict[str, str], **further: Column) -> DataFrame:
     """Add the canonical columns that validation does not read; a job that ignores them skips their work."""
     present = rows.columns
-    rest = {
-        field: _cleaned(field) if field in fields else F.lit(None).cast(kind)
-        for field, kind in CANONICAL_TYPES.items()
-        if field not in present
-    }
-    return rows.withColumns({**rest, "source": F.lit(source), "scraped_at": iso_text(F.col("collected_at"))})
+    rest = {name: _cleaned(name) if name in fields else _null(name) for name in CANONICAL_TYPES if name not in present}
+    return rows.withColumns({**rest, "source": F.lit(source), "scraped_at": _scraped_at(), **further})
 
 
 def clean_book_rows(raw: DataFrame) -> DataFrame:
@@ -98,21 +105,25 @@ def clean_book_rows(raw: DataFrame) -> DataFrame:
     # In two steps, because the JVM does not compile a generated method that does all of it.
     for fields in (("price", "rating", "source_url"), ("name_or_title", "category")):
         rows = with_computed(rows, **{field: _cleaned(field) for field in fields})
-    return _complete(rows.withColumn("cleaning_error", F.lit(False)), BOOKS, BOOK_FIELDS)
+    return _complete(rows, BOOKS, BOOK_FIELDS, cleaning_error=F.lit(False))
 
 
 def clean_quote_rows(raw: DataFrame) -> DataFrame:
     """Clean rows that have ``collected_at`` and the scraped fields of a quote."""
     rows = _with_linked_addresses(_set_aside(raw, QUOTE_FIELDS))
-    rows = with_computed(rows, name_or_title=unquote(scraped("name_or_title")), author=_cleaned("author"))
+    rows = with_computed(rows, name_or_title=_cleaned("name_or_title", unquote), author=_cleaned("author"))
     return _complete(rows, QUOTES, QUOTE_FIELDS)
 
 
+def clean_addresses(rows: DataFrame) -> DataFrame:
+    """Clean only ``source_url`` and, if the rows have one, ``author_url``."""
+    return _with_linked_addresses(_set_aside(rows, {field: field for field in ("source_url", "author_url")}))
+
+
 def reclean_rows(records: DataFrame) -> DataFrame:
     """Clean rows that already have the canonical columns and types, as other collectors hand them over."""
     name, rating = F.col("name_or_title"), F.col("rating")
-    addresses = {field: field for field in ("source_url", "author_url")}
-    return _with_linked_addresses(_set_aside(records, addresses)).withColumns(
+    return clean_addresses(records).withColumns(
         {
             **{field: tidy(F.col(field)) for field in ("category", "author", "description", "availability")},
             "name_or_title": F.when(F.col("source") == QUOTES, unquote(name)).otherwise(tidy(name)),

@@ -13,6 +13,8 @@ from shelfsift.operators.statistics import exact_summary
 from shelfsift.schemas import BOOKS, CANONICAL, CANONICAL_TYPES, QUOTES, RATINGS
 from shelfsift.sources.workspace import materialize
 
+_LONG_TAG_LIST = 10
+
 TOP_VALUES = 10
 PRICE_FIGURES = ("min", "max", "mean", "median")
 
@@ -233,18 +235,16 @@ def related_tags(quotes: DataFrame, least_together: int = 2) -> DataFrame:
         .groupBy("list_id", "quotes")
         .agg(F.sort_array(F.collect_list(F.struct("tag", "total"))).alias("tags"))
     )
+    leads = shortened.select("*", F.posexplode("tags").alias("index", "a")).select(
+        "list_id", "quotes", "a", F.slice("tags", F.col("index") + 2, F.size("tags")).alias("later")
+    )
+    is_long = F.size("later") > _LONG_TAG_LIST
+    pair = {"tag_a": "a.tag", "tag_b": "b.tag", "quotes_a": "a.total", "quotes_b": "b.total"}
     pairs = (
-        shortened.select("list_id", "quotes", "tags", F.posexplode("tags").alias("index", "a"))
-        .select("list_id", "quotes", "a", F.slice("tags", F.col("index") + 2, F.size("tags")).alias("later"))
-        .repartition("list_id", "a")
+        leads.where(~is_long)
+        .unionByName(leads.where(is_long).repartition("list_id", "a"))
         .select("quotes", "a", F.explode("later").alias("b"))
-        .groupBy(
-            *(
-                F.col(f"{end}.{part}").alias(f"{name}_{end}")
-                for part, name in (("tag", "tag"), ("total", "quotes"))
-                for end in "ab"
-            )
-        )
+        .groupBy(*(F.col(path).alias(name) for name, path in pair.items()))
         .agg(F.sum("quotes").alias("together"))
     )
     together = F.col("together")

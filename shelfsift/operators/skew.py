@@ -1,49 +1,51 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.settings import max_group_rows
+from shelfsift.settings import max_group_rows, shuffle_tasks
 
 _BUCKETS_PER_TASK = 4
 _LEAST_BUCKETS = 1024
 
 
-def _shuffle_tasks(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_buckets(frame: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
+    """A row's hash bucket, and the size of each bucket that holds more than one task should.
 
-
-def crowded(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test that is true for the rows of every hot key, or None if the frame has no hot key.
-
-    Rows are counted per hash bucket of the key. The count is combined before the shuffle, and what
-    comes back is bounded by the number of buckets. A few ordinary keys share a hot key's bucket.
+    The counts are combined before the shuffle, and what comes back is bounded by the number of buckets.
     """
-    buckets = max(_LEAST_BUCKETS, _BUCKETS_PER_TASK * _shuffle_tasks(frame))
+    buckets = max(_LEAST_BUCKETS, _BUCKETS_PER_TASK * shuffle_tasks(frame.sparkSession))
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(buckets))
-    sizes = frame.groupBy(bucket.alias("bucket")).count()
-    large = sizes.where(F.col("count") > max_group_rows(frame.sparkSession)).collect()
-    fair_share = _BUCKETS_PER_TASK * sum(row["count"] for row in large) / buckets
-    hot = [row["bucket"] for row in large if row["count"] > fair_share]
-    return bucket.isin(hot) if hot else None
+    sizes = frame.groupBy(bucket).count()
+    large = dict(sizes.where(F.col("count") > max_group_rows(frame.sparkSession)).collect())
+    fair_share = _BUCKETS_PER_TASK * sum(large.values()) / buckets
+    return bucket, {number: size for number, size in large.items() if size > fair_share}
+
+
+def crowded(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test that is true for the rows of every hot key and of a few others; None if no key is hot."""
+    bucket, hot = _hot_buckets(frame, keys)
+    return bucket.isin(*hot) if hot else None
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``left`` over all tasks.
+    """An inner, left, semi or anti join that spreads each hot key of ``left`` over its share of the tasks.
 
     Adaptive execution cannot split a hot key when the other side was just aggregated by that key.
     Here only the right rows of hot keys are copied. Hot keys are looked for in an extra pass over
     ``left``, or over ``sized_by`` if that is a cheaper frame with at least as many rows of each key.
     """
-    hot = crowded(left if sized_by is None else sized_by, keys)
-    if hot is None:
+    bucket, hot = _hot_buckets(left if sized_by is None else sized_by, keys)
+    if not hot:
         return left.join(right, list(keys), how)
-    salts = _shuffle_tasks(left)
-    own_salt = F.pmod(F.hash(*left.columns, F.spark_partition_id()), F.lit(salts))
-    left = left.withColumn("_salt", F.when(hot, own_salt).otherwise(0))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    rows_per_salt = sum(hot.values()) / (_BUCKETS_PER_TASK * shuffle_tasks(left.sparkSession))
+    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit([ceil(size / rows_per_salt) for size in hot.values()]))
+    salts = F.when(bucket.isin(*hot), salts_of[bucket.cast("int")]).otherwise(1)
+    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

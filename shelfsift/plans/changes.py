@@ -14,7 +14,7 @@ from shelfsift.operators.kinds import BOOK_SOURCE
 from shelfsift.operators.validation import is_valid
 from shelfsift.plans.inputs import checked_records, final_records, logged_requests, numbered_records, valid_records
 from shelfsift.schemas import BOOKS, CANONICAL, CRAWL
-from shelfsift.sources.exports import write_csv_per_run
+from shelfsift.sources.exports import add_empty_runs, write_csv_per_run
 from shelfsift.sources.state import listed_fingerprints, read_state, write_state
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
@@ -41,7 +41,8 @@ def export_new_records(final: DataFrame, state: DataFrame, schedule: DataFrame,
     new = incremental.new_records(final, state, schedule).select(*RUN_RECORD, "ordinal", *CANONICAL)
     new = materialize(new.orderBy("run_id", "ordinal"))
     runs = schedule.collect()
-    write_csv_per_run(new, f"{folder}/new_records", all_runs=[run["run_id"] for run in runs])
+    write_csv_per_run(new, f"{folder}/new_records")
+    add_empty_runs(final.sparkSession, f"{folder}/new_records", (run["run_id"] for run in runs))
     if publishers := [run["run_id"] for run in runs if run["published"]]:
         state = final.where(F.col("run_id") == max(publishers)).select(state.columns)
     write_state(state, f"{folder}/state")

@@ -6,6 +6,7 @@ Each publishes, all or nothing: ``dataset/run_id=N`` (CSV in crawl order), ``rej
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from shelfsift.plans.inputs import check_each_source, raw_records
 from shelfsift.schemas import CANONICAL, LISTED_RECORD
 from shelfsift.settings import RunOptions, is_capped, run_takes, within_page_cap
 from shelfsift.sources.database import load_into_database
-from shelfsift.sources.exports import write_csv_per_run, write_json_per_run
+from shelfsift.sources.exports import add_empty_runs, write_csv_per_run, write_json_per_run
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.state import read_state
 from shelfsift.sources.tables import read_for_parsing, read_if_present, read_table
@@ -39,28 +40,33 @@ class _Harvest:
     checked: DataFrame
     failed_sources: dict[str, str]
 
-    def write_records(self, folder: str) -> DataFrame:
-        """Write every row to where it belongs, and return the final records with their ``ordinal``."""
+    def write_records(self, run_reports: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Write every row to where it belongs, and the status.
+
+        Returns the final records with their ``ordinal``, and the reports with each run's outcome added.
+        """
         spark = self.checked.sparkSession
-        final, duplicates = split_off_duplicates(self.checked.where(is_valid()).select(LISTED_RECORD))
-        is_empty, *_ = run_together(
+        (final, duplicates), run_reports, _ = run_together(
             spark,
-            final.isEmpty,
+            lambda: split_off_duplicates(self.checked.where(is_valid()).select(LISTED_RECORD)),
+            partial(materialize, reports.with_outcome(run_reports, self.failed_sources)),
+            lambda: write_table(self.checked.where(~is_valid()).hint("rebalance"), f"{folder}/rejected"),
+        )
+        succeeded, *_ = run_together(
+            spark,
+            lambda: dict(run_reports.select("run_id", "succeeded").collect()),
             lambda: write_csv_per_run(final, f"{folder}/dataset"),
             lambda: write_table(duplicates, f"{folder}/duplicates"),
-            lambda: write_table(self.checked.where(~is_valid()).hint("rebalance"), f"{folder}/rejected"),
         )
-        status = {"succeeded": not is_empty, "failed_sources": self.failed_sources}
+        add_empty_runs(spark, f"{folder}/dataset", succeeded)
+        status = {"succeeded": any(succeeded.values()), "failed_sources": self.failed_sources}
         create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
-        return final
+        return final, run_reports
 
     def write_with_reports(self, run_reports: DataFrame, folder: str) -> DataFrame:
-        """Like ``write_records``, and meanwhile write the reports with each run's outcome added."""
-        final, _ = run_together(
-            self.checked.sparkSession,
-            lambda: self.write_records(folder),
-            lambda: write_json_per_run(reports.with_outcome(run_reports, self.failed_sources), f"{folder}/report"),
-        )
+        """Write the records and the reports, and return the final records."""
+        final, run_reports = self.write_records(run_reports, folder)
+        write_json_per_run(run_reports, f"{folder}/report")
         return final
 
 
@@ -150,11 +156,7 @@ def complete_run(
 
     with publish(spark, output_dir, "complete_run") as folder:
         harvest, run_reports = _harvest_captures(spark, input_dir, runs, folder)
-        final, run_reports = run_together(
-            spark,
-            lambda: harvest.write_records(folder),
-            lambda: materialize(reports.with_outcome(run_reports, harvest.failed_sources)),
-        )
+        final, run_reports = harvest.write_records(run_reports, folder)
         schedule = incremental.run_schedule(run_reports, F.col("end_time").isNotNull() & ~F.col("had_failures"))
         changes = incremental.change_counts(final, state, schedule)
         profiled, loads, _ = run_together(

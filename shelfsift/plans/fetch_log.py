@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.urls import has_password, mask_password
 from shelfsift.operators import fetches, politeness
-from shelfsift.operators.kinds import SOURCES, union_all
 from shelfsift.operators.robots import apply_rules, binding_rules
-from shelfsift.plans.inputs import logged_requests
+from shelfsift.plans.inputs import delivered_rows, logged_requests
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
 from shelfsift.sources.workspace import write_table
@@ -72,10 +71,7 @@ def mask_credentials(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def page_delivery_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reconcile the log with the delivered records: pages that gave nothing, were never fetched, or were read twice."""
-    records = union_all(
-        read_table(spark, input_dir, source.raw_table).withColumn("source", F.lit(source.name)) for source in SOURCES
-    )
-    return fetches.delivery_gaps(logged_requests(spark, input_dir), records)
+    return fetches.delivery_gaps(logged_requests(spark, input_dir), delivered_rows(spark, input_dir))
 
 
 def refetch_plan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

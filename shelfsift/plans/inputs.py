@@ -4,10 +4,10 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.duplicates import keep_first
 from shelfsift.operators.fetches import request_outcomes
 from shelfsift.operators.kinds import SOURCES, Source, union_all
@@ -25,6 +25,12 @@ def raw_records(spark: SparkSession, input_dir: str, source: Source) -> DataFram
     return read_for_parsing(spark, input_dir, source.raw_table)
 
 
+def delivered_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The uncleaned rows of all sources, with the name of their ``source``."""
+    tables = {source.name: read_table(spark, input_dir, source.raw_table) for source in SOURCES}
+    return union_all(rows.withColumn("source", F.lit(name)) for name, rows in tables.items())
+
+
 def checked_records(spark: SparkSession, input_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Every raw row with its canonical columns, ``reasons`` and ``fingerprint``."""
     return union_all(source.check(raw_records(spark, input_dir, source)) for source in sources)
@@ -63,9 +69,9 @@ def check_each_source(
     def check(source: Source) -> DataFrame:
         try:
             return materialize(narrow(source.check(read(source))))
-        except (PySparkException, Py4JJavaError) as error:
+        except SPARK_ERRORS as error:
             log.exception("The source %s failed and gives no rows", source.name)
-            failures[source.name] = str(getattr(error, "java_exception", error)).splitlines()[0]
+            failures[source.name] = headline(error)
             return narrow(source.check(empty_frame(spark, TABLES[source.raw_table])))
 
     return union_all(run_together(spark, *(partial(check, source) for source in SOURCES))), failures

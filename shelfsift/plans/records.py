@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsift.functions.binding import with_computed
 from shelfsift.functions.text import fingerprint, match_key
-from shelfsift.operators.cleaning import reclean_rows, scraped
+from shelfsift.operators.cleaning import clean_addresses, reclean_rows, scraped
 from shelfsift.operators.duplicates import mark_duplicates
 from shelfsift.operators.kinds import BOOK_SOURCE, QUOTE_SOURCE
 from shelfsift.operators.validation import is_valid, reasons
-from shelfsift.plans.inputs import checked_records, raw_records
+from shelfsift.plans.inputs import checked_records, delivered_rows, raw_records
 from shelfsift.schemas import CANONICAL
 from shelfsift.sources.exports import read_csv, write_csv
 from shelfsift.sources.tables import read_table
@@ -40,7 +41,8 @@ def clean_quotes(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def normalize_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve relative addresses and keep only well-formed web addresses, marking records with unreadable ones."""
-    return checked_records(spark, input_dir).select("source", "record_id", "source_url", "author_url", "cleaning_error")
+    cleaned = clean_addresses(delivered_rows(spark, input_dir))
+    return cleaned.select("source", "record_id", "source_url", "author_url", "cleaning_error")
 
 
 def reclean_imported_records(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def dedupe_records(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Publishes the tables ``unique`` and ``duplicates``, each in ``row_id`` order.
     """
-    records = read_table(spark, input_dir, "imported_records").withColumn("fingerprint", fingerprint())
+    records = with_computed(read_table(spark, input_dir, "imported_records"), fingerprint=fingerprint())
     marked = materialize(mark_duplicates(records, "row_id").orderBy("row_id"))
     with publish(spark, output_dir, "dedupe_records") as folder:
         run_together(

@@ -18,6 +18,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_files_per_batch(spark: SparkSession) -> int:
     """How many new files of each table a streaming job takes into one batch."""
     return int(spark.conf.get(MAX_FILES_PER_BATCH, "10000"))

@@ -6,13 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.storing import as_stored, misfits
 from shelfsift.schemas import STORED, STORED_TYPES
+from shelfsift.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +61,9 @@ class Database:
             finally:
                 with self._transaction() as statement:
                     statement.execute(f"DROP TABLE {staging}")
-        except (PySparkException, Py4JJavaError) as error:
-            cause = str(getattr(error, "java_exception", error)).splitlines()[0]
-            raise DatabaseError(hide_passwords(f"Upsert into {self._url} failed: {cause}", self._url)) from None
+        except SPARK_ERRORS as error:
+            message = f"Upsert into {self._url} failed: {headline(error)}"
+            raise DatabaseError(hide_passwords(message, self._url)) from None
 
     def creating_statements(self) -> list[str]:
         """The SQL that creates the table and its index."""
@@ -134,6 +134,5 @@ def load_into_database(final: DataFrame, runs: DataFrame, database_url: str) ->
         except DatabaseError as error:
             log.error("Run %s was not loaded: %s", run_id, error)
             outcomes.append((run_id, "failed", None, None, str(error)))
-    return final.sparkSession.createDataFrame(
-        outcomes, "run_id bigint, status string, inserted bigint, updated bigint, error string"
-    )
+    schema = "run_id bigint, status string, inserted bigint, updated bigint, error string"
+    return local_frame(final.sparkSession, schema, outcomes)

@@ -23,17 +23,20 @@ def write_csv(records: DataFrame, path: str) -> None:
     records.select(CANONICAL).write.csv(path, emptyValue="", **_CSV_DIALECT)
 
 
-def write_csv_per_run(records: DataFrame, path: str, all_runs: Iterable[int] = ()) -> None:
+def write_csv_per_run(records: DataFrame, path: str) -> None:
     """Write a folder ``run_id=N`` per run, whose files in name order hold its records by ``ordinal``.
 
-    ``records`` must come from ``number_within_runs``, which spreads each run over sorted partitions.
-    Those of ``all_runs`` that have no record get a file with only the header.
+    ``records`` must be range-partitioned by run and ordinal, as ``number_within_runs`` leaves them.
     """
     in_order = records.sortWithinPartitions("run_id", "ordinal").select("run_id", *CANONICAL)
     in_order.write.partitionBy("run_id").csv(path, emptyValue="", **_CSV_DIALECT)
-    for run_id in all_runs:
-        if not exists(records.sparkSession, f"{path}/run_id={run_id}"):
-            create_file(records.sparkSession, f"{path}/run_id={run_id}/part-00000.csv", ",".join(CANONICAL) + "\n")
+
+
+def add_empty_runs(spark: SparkSession, path: str, run_ids: Iterable[int]) -> None:
+    """Give each run that ``write_csv_per_run`` had no record for a file with only the header."""
+    for run_id in run_ids:
+        if not exists(spark, f"{path}/run_id={run_id}"):
+            create_file(spark, f"{path}/run_id={run_id}/part-00000.csv", ",".join(CANONICAL) + "\n")
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.storing import as_stored, merge_upserts, misfits
 from shelfsift.schemas import STORED, TABLES
+from shelfsift.sources.tables import local_frame
 from shelfsift.sources.versions import VERSION, ChangeTable
 
 log = logging.getLogger(__name__)
@@ -50,19 +52,12 @@ class RecordStore:
             runs.select("run_id", F.unix_micros("started_at").alias("now_us")).join(sizes, "run_id", "left").fillna(0)
         )
         outcomes = []
-        for run in sorted(offers.collect()):
-            error = self._obstacle(run["run_id"], run["misfits"])
+        for run_id, now_us, offered, misfit_count in sorted(offers.collect()):
+            error = self._obstacle(run_id, misfit_count) or self._commit(final, run_id, now_us)
             if error:
-                log.error("Run %s was not loaded: %s", run["run_id"], error)
-            else:
-                rows = as_stored(
-                    final.where(F.col("run_id") == run["run_id"]), F.timestamp_micros(F.lit(run["now_us"]))
-                )
-                self._table.commit(rows.select(STORED), f"{_RUN}{run['run_id']}")
-            outcomes.append((run["run_id"], "failed" if error else "success", run["offered"], error))
-        return final.sparkSession.createDataFrame(
-            outcomes, "run_id bigint, status string, offered bigint, error string"
-        )
+                log.error("Run %s was not loaded: %s", run_id, error)
+            outcomes.append((run_id, "failed" if error else "success", offered, error))
+        return local_frame(final.sparkSession, "run_id bigint, status string, offered bigint, error string", outcomes)
 
     def with_load_counts(self, outcomes: DataFrame) -> DataFrame:
         """Add to ``load``'s result how many rows each run inserted and updated, and the table's size after it."""
@@ -86,6 +81,14 @@ class RecordStore:
             "error",
         )
 
+    def _commit(self, final: DataFrame, run_id: int, now_us: int) -> str | None:
+        rows = as_stored(final.where(F.col("run_id") == run_id), F.timestamp_micros(F.lit(now_us)))
+        try:
+            self._table.commit(rows.select(STORED), f"{_RUN}{run_id}")
+        except SPARK_ERRORS as error:
+            return headline(error)
+        return None
+
     def _obstacle(self, run_id: int, misfit_count: int) -> str | None:
         loaded = self.loaded_runs()
         if run_id in loaded:

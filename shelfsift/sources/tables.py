@@ -1,6 +1,11 @@
 """The input tables: ``NAME.parquet`` in one folder, each a file or a folder of files."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfsift.schemas import TABLES
 from shelfsift.settings import max_files_per_batch
@@ -30,6 +35,13 @@ def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFram
     return table.repartition(min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism))
 
 
+def local_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows, such as one per run, as a frame that lives in the plan and needs no Python worker."""
+    spark_schema = StructType.fromDDL(schema)
+    named = [dict(zip(spark_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(spark_schema)), spark_schema)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

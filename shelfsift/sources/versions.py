@@ -99,7 +99,7 @@ class ChangeTable(VersionedFolder):
         self._merge_every = merge_every
 
     def commit(self, changes: DataFrame, label: str) -> DataFrame:
-        """Add changes as a whole, and return them as written.
+        """Add changes, which need no merging among themselves, as a whole. Returns them as written.
 
         Repeating a label, as a replayed run or batch does, changes nothing and returns the first changes.
         """
@@ -111,8 +111,9 @@ class ChangeTable(VersionedFolder):
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as of now. ``narrow`` may pick whole keys, before the work of merging is done."""
-        rows = narrow(self.rows_of(self._since_merge()))
-        return (self._merge(rows) if self._merge else rows).drop(VERSION)
+        versions = self._since_merge()
+        rows = narrow(self.rows_of(versions))
+        return (self._merge(rows) if self._merge and len(versions) > 1 else rows).drop(VERSION)
 
     def rows_of(self, versions: list[Version]) -> DataFrame:
         """The rows that these versions wrote, unmerged."""
