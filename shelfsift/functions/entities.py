@@ -1,4 +1,4 @@
-"""Decoding of HTML character references such as ``&pound;`` and ``&#8221;``."""
+"""Decoding of HTML entities such as ``&pound;`` and ``&#8221;``."""
 
 from html.entities import html5
 
@@ -12,7 +12,7 @@ _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len
 
 _SEPARATOR = " "
 
-# All named references as one text, which is far lighter in a plan than a map of 2,000 entries.
+# All named entities as one text, which is far lighter in a plan than a map of 2,000 entries.
 # It is searched from its end, so low code points, which are the common ones, come last.
 _NAMED = "".join(f"{_SEPARATOR}&{name}={html5[name]}" for name in sorted(html5, key=html5.get, reverse=True))
 
@@ -34,22 +34,18 @@ def _decode_piece(piece: Column) -> Column:
     hexadecimal = F.conv(F.regexp_extract(piece, r"(?i)x0*([0-9a-f]{1,6});?\z", 1), 16, 10)
     code = F.coalesce(hexadecimal, F.regexp_extract(piece, "#([0-9]+)", 1)).try_cast("int")
     from_its_entry = F.call_function("substring_index", F.lit(_NAMED), F.concat(piece, F.lit("=")), F.lit(-1))
+    listed = F.substring_index(from_its_entry, _SEPARATOR, 1)
     return (
         F.when(~piece.startswith("&") | (piece == "&"), piece)
         .when(piece.startswith("&#"), let(code, _character))
-        .otherwise(
-            let(
-                F.substring_index(from_its_entry, _SEPARATOR, 1),
-                lambda found: F.when(found == "", piece).otherwise(found),
-            )
-        )
+        .otherwise(let(listed, lambda found: F.when(found == "", piece).otherwise(found)))
     )
 
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:
-    """Replace each character reference by its character, once; unknown names stay.
+    """Replace each entity by its character, once; unknown names stay.
 
-    In an attribute, a name without semicolon that runs on, as in ``?a=1&copy=2``, is no reference.
+    In an attribute, a name without semicolon that runs on, as in ``?a=1&copy=2``, is no entity.
     """
     bare = f"(?:{'|'.join(_BARE_NAMES)})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
     piece = f"[^&]++|&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;|{bare})?"

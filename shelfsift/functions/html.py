@@ -2,6 +2,7 @@
 
 ``plain_markup`` first brings a page to a form in which every ``<`` starts a tag and the next ``>``
 ends it. The other functions expect that form, and pass elements around as pieces of it.
+Repetitions are possessive (``*+``), so a page of any size is read without backtracking or a deep stack.
 """
 
 import re
@@ -23,16 +24,17 @@ _BLOCKS = (
 # Elements that always have an end tag, which also closes whatever was left open inside them.
 _WRAPPERS = ("article", "aside", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "ul")
 
-# An element with more levels of its own name than this inside it is read as if it were left open.
-_SAME_NAME_LEVELS = 24
+# Tags are matched up to this many levels below the element that is looked for, however deep that
+# lies in the page. Beyond it, the element is read as if it were left open.
+_NESTING_LEVELS = 24
 
 _TEXT = "(?>[^<]*)"
-_QUOTED = r""""(?>[^"]*)"?|'(?>[^']*)'?"""
+_QUOTED = r""""[^"]*+"?|'[^']*+'?"""
 _ANY_TAG = rf"</?[A-Za-z](?:[^>=]++|=\s*+(?:{_QUOTED}|[^\s>]*+))*+"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<(?:[!?]|/(?=[^A-Za-z]))[^>]*+>?"
 
 # The rest of an everyday tag: quotes stand only around values, and no angle bracket is inside.
-_SIMPLE_TAG_END = r"""(?>[^<>"']*)(?:(?<==)(?:"(?>[^"<>]*)"|'(?>[^'<>]*)')(?>[^<>"']*))*+>"""
+_SIMPLE_TAG_END = r"""[^<>"']*+(?:(?<==)(?:"[^"<>]*+"|'[^'<>]*+')[^<>"']*+)*+>"""
 
 
 def _named(names: str) -> str:
@@ -43,7 +45,7 @@ def plain_markup(html: Column) -> Column:
     """Drop comments and a cut-off last tag, empty scripts and styles, and escape stray angle brackets."""
     raw_start = f"<({_named(_RAW_TEXT)})"
     everyday_tag = f"<(?:/|(?!{_named(_RAW_TEXT)}))[A-Za-z]{_SIMPLE_TAG_END}"
-    raw_element = rf"{raw_start}.*?(?:</(?i:\1)(?=[\s/>])(?>[^>]*)>?|\z)"
+    raw_element = rf"{raw_start}.*?(?:</(?i:\1)(?=[\s/>])[^>]*+>?|\z)"
     pieces = f"(?s)(?:{everyday_tag}{_TEXT})++|[^<]++|{_COMMENT}|{raw_element}|{_ANY_TAG}>?|<"
 
     def rewrite(piece: Column) -> Column:
@@ -60,7 +62,7 @@ def plain_markup(html: Column) -> Column:
 def _up_to_attribute(name: str) -> str:
     """Matches the attributes of a start tag up to and including the first mention of ``name``."""
     wanted = rf"(?i:{name})(?=[\s/>=])"
-    other = rf"(?!{wanted})[^\s/>](?>[^\s/>=]*)(?:\s*+=\s*+(?:{_QUOTED}|(?>[^\s>]*)))?"
+    other = rf"(?!{wanted})[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?"
     return rf"(?:[\s/]++|{other})*+{wanted}"
 
 
@@ -69,7 +71,7 @@ def _until(names: str) -> str:
     return f"{_TEXT}(?:<(?!/?+{_named(names)}){_TEXT})*+"
 
 
-def _balanced(names: str, levels: int) -> str:
+def _balanced(names: str, levels: int = _NESTING_LEVELS) -> str:
     """Matches up to the first end tag with one of the names that closes nothing opened on the way."""
     pattern = "(?s:.*+)"
     for _ in range(levels):
@@ -79,7 +81,7 @@ def _balanced(names: str, levels: int) -> str:
 
 @dataclass(frozen=True)
 class Element:
-    """Elements with a tag name and, optionally, one class or one attribute value."""
+    """Elements with a tag name and, optionally, a class or an id."""
 
     name: str
     css_class: str | None = None
@@ -96,7 +98,7 @@ class Element:
         elif self.element_id:
             word = re.escape(self.element_id)
             condition = rf"""(?={_up_to_attribute("id")}\s*+=\s*+(?:"{word}"|'{word}'|{word}[\s>]))"""
-        return f"<{_named(self.name)}{condition}(?>[^>]*)>"
+        return f"<{_named(self.name)}{condition}[^>]*+>"
 
     @property
     def content(self) -> str:
@@ -104,12 +106,12 @@ class Element:
         if self.name == "p":
             return _until(_BLOCKS)
         if self.name == "li":
-            inner_list = f"<{_named('ol|ul')}{_balanced('ol|ul', _SAME_NAME_LEVELS)}<?+"
-            return f"(?:(?>[^<]+)|<(?!/?{_named('li|ol|ul')})|{inner_list})*+"
+            inner_list = f"<{_named('ol|ul')}{_balanced('ol|ul')}<?+"
+            return f"(?:[^<]++|<(?!/?{_named('li|ol|ul')})|{inner_list})*+"
         if self.name == "a":
             return f"(?>{_until('a')}(?=</)|{_until(f'a|{_BLOCKS}')})"
         wrappers = "|".join(name for name in _WRAPPERS if name != self.name)
-        return f"(?>{_balanced(self.name, _SAME_NAME_LEVELS)}(?=</)|{_balanced(wrappers, 4)})"
+        return f"(?>{_balanced(self.name)}(?=</)|{_balanced(wrappers, 4)})"
 
 
 def _matches(markup: Column, element: Element, pattern: str, group: int) -> Column:
@@ -147,27 +149,27 @@ def descendants(markup: Column, *path: Element) -> Column:
 
 def first_child_tag(markup: Column, parent: Element, child: Element) -> Column:
     """The start tag of the first direct child, like the selector ``h3 > a``, or null."""
-    closable = rf"(?!{_named(_VOID)})[a-z](?>[^\s/>]*)"
-    sibling = f"<(?!/|{_named(f'{child.name}|{parent.name}')}){_balanced(closable, 6)}<"
-    pattern = f"{parent.start_tag}(?:(?>[^<]+)|<{_named(_VOID)}|{sibling})*+({child.start_tag})"
+    closable = rf"(?!{_named(_VOID)})[a-z][^\s/>]*+"
+    sibling = f"<(?!/|{_named(f'{child.name}|{parent.name}')}){_balanced(closable)}<"
+    pattern = f"{parent.start_tag}(?:[^<]++|<{_named(_VOID)}|{sibling})*+({child.start_tag})"
     return F.get(_matches(markup, parent, pattern, 1), 0)
 
 
 def has_id(markup: Column, element_id: str) -> Column:
     """Whether any element has the id."""
-    return markup.contains(element_id) & markup.rlike(Element(r"[a-z](?>[^\s/>]*)", element_id=element_id).start_tag)
+    return markup.contains(element_id) & markup.rlike(Element(r"[a-z][^\s/>]*+", element_id=element_id).start_tag)
 
 
 def first_after_id(markup: Column, element_id: str, sibling: Element) -> Column:
     """The first such element that directly follows one with the id, like ``#intro + p``, or null."""
-    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", r"([a-z](?>[^\s/>]*))"))
-    same_name = _balanced(r"\1", _SAME_NAME_LEVELS)
+    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", r"([a-z][^\s/>]*+)"))
+    same_name = _balanced(r"\1")
     marked = (
         f"{void.start_tag}"
         f"|{paragraph.start_tag}{paragraph.content}(?:</{_named('p')})?+"
         f"|{other.start_tag}{same_name}</"
     )
-    return F.get(_matches(markup, other, f"(?>{marked})(?>[^<]*)({sibling.start_tag}{sibling.content})", 2), 0)
+    return F.get(_matches(markup, other, f"(?>{marked})[^<]*+({sibling.start_tag}{sibling.content})", 2), 0)
 
 
 def start_tags(markup: Column, element: Element) -> Column:
@@ -178,10 +180,10 @@ def start_tags(markup: Column, element: Element) -> Column:
 def attribute(element: Column, name: str) -> Column:
     """The decoded value of an element's attribute: null if absent, empty if it has no value."""
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
-    written = F.regexp_extract_all(element, F.lit(rf"^<(?>[^\s/>]+){_up_to_attribute(name)}{value}"), 1)
+    written = F.regexp_extract_all(element, F.lit(rf"^<[^\s/>]++{_up_to_attribute(name)}{value}"), 1)
     return decode_entities(F.get(written, 0), in_attribute=True)
 
 
 def text(element: Column) -> Column:
     """All text inside an element, decoded and untrimmed."""
-    return decode_entities(F.regexp_replace(element, "<(?>[^>]*)>", ""))
+    return decode_entities(F.regexp_replace(element, "<[^>]*+>", ""))

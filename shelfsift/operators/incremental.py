@@ -37,10 +37,9 @@ def run_schedule(runs: DataFrame, publishes: Column | None = None) -> DataFrame:
 def site_schedule(crawls: DataFrame, requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The schedule of a state per site, which a crawl replaces if no page failed and its run had no page cap."""
     troubled = requests.where(is_failed_page()).select(CRAWL).distinct().withColumn("failed", F.lit(True))
-    judged = crawls.join(troubled, CRAWL, "left").join(runs.select("run_id", "max_pages"), "run_id", "left")
-    return _with_baselines(
-        judged.select(*CRAWL, (F.col("failed").isNull() & ~is_capped()).alias("published")), ["site_id"]
-    )
+    marked = crawls.join(troubled, CRAWL, "left").join(runs.select("run_id", "max_pages"), "run_id", "left")
+    publishes = F.col("failed").isNull() & ~is_capped()
+    return _with_baselines(marked.select(*CRAWL, publishes.alias("published")), scope=["site_id"])
 
 
 def _in_roles(members: DataFrame, schedule: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -50,12 +49,10 @@ def _in_roles(members: DataFrame, schedule: DataFrame, scope: Sequence[str] = ()
         # As a struct, the null run of the first state is a key like any other.
         return F.struct(F.struct(F.col(holder).alias("run_id")).alias("holder"), F.lit(is_current).alias("is_current"))
 
-    roles = schedule.select(
-        *scope, "run_id", "baseline_run_id", F.inline(F.array(role("run_id", True), role("baseline_run_id", False)))
-    )
-    return (
-        members.withColumn("holder", F.struct("run_id")).drop("run_id").join(roles, [*scope, "holder"]).drop("holder")
-    )
+    both_roles = F.array(role("run_id", is_current=True), role("baseline_run_id", is_current=False))
+    roles = schedule.select(*scope, "run_id", "baseline_run_id", F.inline(both_roles))
+    held = members.withColumn("holder", F.struct("run_id")).drop("run_id")
+    return held.join(roles, [*scope, "holder"]).drop("holder")
 
 
 def change_counts(current: DataFrame, state: DataFrame, schedule: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +63,9 @@ def change_counts(current: DataFrame, state: DataFrame, schedule: DataFrame, sco
     )
     now, before = F.col("now"), F.col("before")
     counts = presence.groupBy("run_id", *scope).agg(
-        *(F.count_if(test).alias(name) for name, test in zip(CHANGE_COUNTS, (~before, now & before, ~now), strict=True))
+        F.count_if(~before).alias("new_records"),
+        F.count_if(now & before).alias("unchanged_records"),
+        F.count_if(~now).alias("no_longer_present"),
     )
     counted = schedule.join(counts, ["run_id", *scope], "left").fillna(0, CHANGE_COUNTS)
     return counted.select("run_id", *scope, "baseline_run_id", *CHANGE_COUNTS, "published")
@@ -127,9 +126,8 @@ def new_under_key(valid: DataFrame, key: Column) -> DataFrame:
     """Valid records whose ``key``, which must not be null, the previous run of their source did not have."""
     records = materialize(valid.select("source", "record_id", "run_id", key.alias("record_key"), "name_or_title"))
     deliveries = records.select("source", "run_id").distinct()
-    successors = deliveries.withColumn(
-        "next_run_id", F.lead("run_id").over(Window.partitionBy("source").orderBy("run_id"))
-    )
+    by_run = Window.partitionBy("source").orderBy("run_id")
+    successors = deliveries.withColumn("next_run_id", F.lead("run_id").over(by_run))
     # One row per source and run, however many records there are.
     known = records.join(F.broadcast(successors.dropna()), ["source", "run_id"]).select(
         "source", F.col("next_run_id").alias("run_id"), "record_key"

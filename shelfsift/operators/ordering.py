@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfsift.operators.skew import crowded
+from shelfsift.operators.skew import PIECES_PER_TASK, find_hot_keys
+from shelfsift.settings import max_group_rows, shuffle_tasks
 from shelfsift.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -68,14 +69,15 @@ class OrderedGroups:
         Hot groups are looked for in an extra pass over ``frame``, or over ``sized_by`` if that is a
         cheaper frame with at least as many rows in each group.
         """
-        hot = crowded(frame if sized_by is None else sized_by, keys)
+        hot = find_hot_keys(frame if sized_by is None else sized_by, keys)
         if hot is None:
             return cls(frame, keys, order, is_sliced=False)
+        spark = frame.sparkSession
+        tasks = min(shuffle_tasks(spark), hot.rows // max_group_rows(spark) + 1)
+        ranges = frame.where(hot.test).repartitionByRange(PIECES_PER_TASK * tasks, *keys, *order)
         # Range bounds are sampled, so the slices are fixed on disk before anything reads them twice.
-        slices = materialize(
-            frame.where(hot).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        )
-        ordinary = frame.where(~hot).withColumn(_SLICE, F.lit(_UNSLICED))
+        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        ordinary = frame.where(~hot.test).withColumn(_SLICE, F.lit(_UNSLICED))
         return cls(ordinary.unionByName(slices), keys, order, is_sliced=True)
 
     @property

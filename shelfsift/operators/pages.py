@@ -1,4 +1,4 @@
-"""From captures to pages and the records on them. HTML is read where it lies and never shuffled."""
+"""From captures to pages and the records on them. HTML is parsed first, so only its fields are shuffled."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,11 +48,10 @@ def link_coverage(captures: DataFrame) -> DataFrame:
     # Each page also mentions itself, at position 0, so that one aggregation finds what was captured.
     mentions = pages.select(*CRAWL, "capture_id", F.posexplode(F.array_prepend("targets", F.col("url"))))
     is_link, address = F.col("pos") > 0, F.col("col")
+    target = F.when(is_link, urls.lower_scheme(address)).otherwise(address)
     per_page = (
         mentions.where(urls.is_web_address(address))
-        .groupBy(
-            *CRAWL, "capture_id", F.when(is_link, urls.lower_scheme(address)).otherwise(address).alias("target_url")
-        )
+        .groupBy(*CRAWL, "capture_id", target.alias("target_url"))
         .agg(F.count_if(is_link).alias("links"), F.bool_or(~is_link).alias("captured"))
     )
     per_target = per_page.groupBy(*CRAWL, "target_url").agg(
@@ -78,15 +77,14 @@ def field_drift(captures: DataFrame) -> DataFrame:
     pages = found.groupBy(CRAWL_URL).agg(
         F.max_by(F.array(*tallies), F.struct("fetched_at", "capture_id")).alias("tallies")
     )
+    by_run = Window.partitionBy("site_id", "field").orderBy("run_id")
     crawls = (
         pages.select(*CRAWL, F.inline("tallies"))
         .where(F.col("records") > 0)
         .groupBy(*CRAWL, "field")
         .agg(F.sum("records").alias("records"), F.sum("missing").alias("missing"))
         .withColumn("missing_share", F.col("missing") / F.col("records"))
-        .withColumn(
-            "previous_share", F.lag("missing_share").over(Window.partitionBy("site_id", "field").orderBy("run_id"))
-        )
+        .withColumn("previous_share", F.lag("missing_share").over(by_run))
     )
     drifted = (F.col("missing_share") >= DRIFT_SHARE) & (F.col("previous_share") < DRIFT_SHARE)
     return crawls.withColumn("drifted", F.coalesce(drifted, F.lit(False)))

@@ -26,6 +26,12 @@ COUNTED_FIELDS = {
 }
 
 
+def for_profiling(records: DataFrame) -> DataFrame:
+    """Reduce to a mark the texts that a profile only tests for being empty, so that no shuffle carries them."""
+    unread = ("name_or_title", "source_url", "scraped_at", "description", "availability", "author_url")
+    return records.withColumns({name: F.when(F.col(name) != "", "+") for name in unread})
+
+
 def _empty_count(column: str) -> Column:
     is_text = CANONICAL_TYPES[column] == "string"
     return F.count_if(F.col(column).isNull() | (F.col(column) == "") if is_text else F.col(column).isNull())

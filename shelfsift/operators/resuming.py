@@ -1,4 +1,4 @@
-"""Page checkpoints: judging them, going on from them, and writing new ones."""
+"""Page checkpoints: checking them, going on from them, and writing new ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

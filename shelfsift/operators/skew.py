@@ -1,6 +1,7 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -8,27 +9,45 @@ from pyspark.sql import functions as F
 
 from shelfsift.settings import max_group_rows, shuffle_tasks
 
-_BUCKETS_PER_TASK = 4
+# Pieces are dealt to tasks by hash, so it takes several per task to even out the load.
+PIECES_PER_TASK = 4
+
 _LEAST_BUCKETS = 1024
 
 
-def _hot_buckets(frame: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
-    """A row's hash bucket, and the size of each bucket that holds more than one task should.
+@dataclass(frozen=True)
+class HotKeys:
+    """A row's hash ``bucket``, and the number of rows in each bucket that holds more than one task should.
+
+    A few ordinary keys share the bucket of a hot one and are treated like it.
+    """
+
+    bucket: Column
+    sizes: dict[int, int]
+
+    @property
+    def test(self) -> Column:
+        """Whether a row is in a hot bucket."""
+        return self.bucket.isin(*self.sizes)
+
+    @property
+    def rows(self) -> int:
+        """The number of rows in all hot buckets."""
+        return sum(self.sizes.values())
+
+
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Look for hot keys in one pass over the key columns; None if there is none.
 
     The counts are combined before the shuffle, and what comes back is bounded by the number of buckets.
     """
-    buckets = max(_LEAST_BUCKETS, _BUCKETS_PER_TASK * shuffle_tasks(frame.sparkSession))
-    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(buckets))
+    buckets = max(_LEAST_BUCKETS, PIECES_PER_TASK * shuffle_tasks(frame.sparkSession))
+    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(buckets)).cast("int")
     sizes = frame.groupBy(bucket).count()
     large = dict(sizes.where(F.col("count") > max_group_rows(frame.sparkSession)).collect())
-    fair_share = _BUCKETS_PER_TASK * sum(large.values()) / buckets
-    return bucket, {number: size for number, size in large.items() if size > fair_share}
-
-
-def crowded(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test that is true for the rows of every hot key and of a few others; None if no key is hot."""
-    bucket, hot = _hot_buckets(frame, keys)
-    return bucket.isin(*hot) if hot else None
+    fair_share = PIECES_PER_TASK * sum(large.values()) / buckets
+    hot = {number: size for number, size in large.items() if size > fair_share}
+    return HotKeys(bucket, hot) if hot else None
 
 
 def salted_join(
@@ -40,12 +59,12 @@ def salted_join(
     Here only the right rows of hot keys are copied. Hot keys are looked for in an extra pass over
     ``left``, or over ``sized_by`` if that is a cheaper frame with at least as many rows of each key.
     """
-    bucket, hot = _hot_buckets(left if sized_by is None else sized_by, keys)
-    if not hot:
+    hot = find_hot_keys(left if sized_by is None else sized_by, keys)
+    if hot is None:
         return left.join(right, list(keys), how)
-    rows_per_salt = sum(hot.values()) / (_BUCKETS_PER_TASK * shuffle_tasks(left.sparkSession))
-    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit([ceil(size / rows_per_salt) for size in hot.values()]))
-    salts = F.when(bucket.isin(*hot), salts_of[bucket.cast("int")]).otherwise(1)
+    rows_per_salt = hot.rows / (PIECES_PER_TASK * shuffle_tasks(left.sparkSession))
+    counts = [ceil(size / rows_per_salt) for size in hot.sizes.values()]
+    salts = F.when(hot.test, F.map_from_arrays(F.lit(list(hot.sizes)), F.lit(counts))[hot.bucket]).otherwise(1)
     left = left.withColumn("_salt", F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.text import fingerprint
 from shelfsift.functions.timestamps import parse_iso
+from shelfsift.operators.skew import salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
 from shelfsift.schemas import BOOKS, CANONICAL, CRAWL_ORDER, STORED, STORED_TYPES
 from shelfsift.sources.versions import VERSION
@@ -107,18 +108,16 @@ def rekey(stored: DataFrame) -> DataFrame:
 
 def unseen_rows(stored: DataFrame, valid: DataFrame, now_us: int | None) -> DataFrame:
     """Stored rows that no valid record matches, with their age and whether a book still has their address."""
+    shown = ["fingerprint", "source", "name_or_title", "last_seen_at"]
     book_url = F.when(F.col("source") == BOOKS, F.col("source_url")).alias("book_url")
     seen = materialize(
         valid.select(F.posexplode(F.array("fingerprint", book_url)).alias("kind", "key")).dropna().distinct()
     )
     fingerprints = seen.where(F.col("kind") == 0).select(F.col("key").alias("fingerprint"))
     addresses = seen.where(F.col("kind") == 1).select(F.col("key").alias("source_url"), F.lit(True).alias("listed"))
-    unseen = stored.join(fingerprints, "fingerprint", "left_anti").join(addresses, "source_url", "left")
-    return unseen.select(
-        "fingerprint",
-        "source",
-        "name_or_title",
-        "last_seen_at",
+    unseen = stored.select(*shown, "source_url").join(fingerprints, "fingerprint", "left_anti")
+    return salted_join(unseen, addresses, ["source_url"], "left", sized_by=stored).select(
+        *shown,
         F.floor((F.lit(now_us).cast("bigint") - F.unix_micros("last_seen_at")) / _DAY_US).alias("days_unseen"),
         ((F.col("source") == BOOKS) & F.col("listed").isNotNull()).alias("url_still_listed"),
     )

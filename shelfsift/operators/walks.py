@@ -11,6 +11,7 @@ from shelfsift.functions.binding import let
 from shelfsift.operators.chains import follow_chains
 from shelfsift.operators.kinds import BOOK_SOURCE, Source, by_source, union_all
 from shelfsift.operators.pages import latest_pages, unpack
+from shelfsift.operators.skew import salted_join
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, SOURCE_NAMES
 from shelfsift.settings import run_takes, within_page_cap
 from shelfsift.sources.workspace import materialize, run_together
@@ -56,18 +57,17 @@ def category_starts(crawls: DataFrame, pages: DataFrame) -> DataFrame:
 def _guessed_trail() -> Column:
     """The links by which a walk would go on if ``url`` failed, and those after it too, up to the breaker."""
 
+    def guess(url: Column) -> Column:
+        return by_source(lambda source: source.guess_next(url))
+
     def extend(trail: Column, _: Column) -> Column:
-        return F.array_append(
-            trail, let(F.element_at(trail, -1), lambda url: by_source(lambda source: source.guess_next(url)))
-        )
+        return F.array_append(trail, let(F.element_at(trail, -1), guess))
+
+    def as_links(trail: Column) -> Column:
+        return F.transform(failures, lambda n: F.struct(trail[n - 1].alias("url"), trail[n].alias("next_url")))
 
     failures = F.sequence(F.lit(1), F.lit(BREAKER_FAILURES))
-    return F.aggregate(
-        failures,
-        F.array("url"),
-        extend,
-        lambda trail: F.transform(failures, lambda n: F.struct(trail[n - 1].alias("url"), trail[n].alias("next_url"))),
-    )
+    return F.aggregate(failures, F.array("url"), extend, as_links)
 
 
 def walk(pages: DataFrame, listings: DataFrame | None = None, categories: DataFrame | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def walk(pages: DataFrame, listings: DataFrame | None = None, categories: DataFr
         return follow_chains(pages, categories)
     links = pages.where(F.col("next_url").isNotNull()).select(*CRAWL, F.col("next_url").alias("url"))
     walked_sites = listings.select("site_id", "source").distinct()
-    may_fail = links.join(walked_sites, "site_id").unionByName(listings.select(*CRAWL_URL, "source"))
+    may_fail = salted_join(links, walked_sites, ["site_id"]).unionByName(listings.select(*CRAWL_URL, "source"))
     starts = listings if categories is None else union_all([listings, categories])
     return follow_chains(pages, starts, may_fail.select(*CRAWL, F.inline(_guessed_trail())))
 

@@ -7,7 +7,7 @@ from shelfsift.operators.duplicates import RUN_RECORD, keep_first, merged_groups
 from shelfsift.operators.fetches import is_failed_page
 from shelfsift.operators.incremental import change_counts, run_schedule
 from shelfsift.operators.kinds import SOURCES, union_all
-from shelfsift.operators.profiling import quality_documents
+from shelfsift.operators.profiling import for_profiling, quality_documents
 from shelfsift.operators.validation import is_valid
 from shelfsift.plans.inputs import check_each_source, checked_records, logged_requests, raw_records, valid_records
 from shelfsift.schemas import CANONICAL, CRAWL_URL, LISTED_RECORD
@@ -64,7 +64,7 @@ def run_summary_report(
         checked, failures = check_each_source(
             spark,
             lambda source: raw_records(spark, input_dir, source),
-            lambda rows: rows.select(*LISTED_RECORD, "reasons"),
+            lambda rows: for_profiling(rows).select(*LISTED_RECORD, "reasons"),
         )
         return checked, materialize(keep_first(checked.where(is_valid())).select(*RUN_RECORD, *CANONICAL)), failures
 

@@ -1,7 +1,8 @@
 """Jobs that compare runs with the saved state and with each other.
 
-``state_dir`` is a ``state`` folder that an earlier call published; without it, the state comes from
-the ``state_files`` table, and a missing or damaged state counts as empty.
+The first run in ``crawl_runs`` is compared with the ``state_files`` table, in which a missing or damaged
+state counts as empty. For an input that holds only the runs since an earlier call, pass the ``state``
+folder that this call published as ``state_dir``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,7 +77,7 @@ def gated_state_publish(
 
     Returns each crawl's change counts, and publishes the last ``state`` of every site.
     """
-    state = read_state(spark, input_dir, state_dir)
+    state = materialize(read_state(spark, input_dir, state_dir))
     valid_fingerprint = F.when(is_valid(), F.col("fingerprint")).alias("fingerprint")
     listed = materialize(checked_records(spark, input_dir).select(*CRAWL, valid_fingerprint).distinct())
     crawls, current = listed.select(CRAWL).distinct(), listed.dropna()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.operators import profiling
+from shelfsift.operators.duplicates import keep_first
 from shelfsift.operators.kinds import BOOK_SOURCE, QUOTE_SOURCE
 from shelfsift.operators.ordering import first_per_group
 from shelfsift.operators.validation import release_checks
@@ -49,7 +50,9 @@ def quality_report(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Publishes each profile as one nested JSON document under ``quality/run_id=N``.
     """
-    final = materialize(final_records(spark, input_dir).select("run_id", *CANONICAL))
+    final = materialize(
+        keep_first(profiling.for_profiling(valid_records(spark, input_dir))).select("run_id", *CANONICAL)
+    )
     documents = materialize(profiling.quality_documents(final))
     with publish(spark, output_dir, "quality_report") as folder:
         write_json_per_run(documents.select("run_id", "data_quality.*"), f"{folder}/quality")

@@ -55,11 +55,11 @@ def validate_records(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Publishes them with their reasons under ``records/verdict=valid`` and ``records/verdict=rejected``.
     """
-    judged = read_table(spark, input_dir, "imported_records").withColumn("reasons", reasons())
+    checked = read_table(spark, input_dir, "imported_records").withColumn("reasons", reasons())
     verdict = F.when(is_valid(), "valid").otherwise("rejected")
     with publish(spark, output_dir, "validate_records") as folder:
-        judged.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{folder}/records")
-    return judged.select("row_id", is_valid().alias("valid"), "reasons")
+        checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{folder}/records")
+    return checked.select("row_id", is_valid().alias("valid"), "reasons")
 
 
 def quarantine_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT row_id, '[^\pZ\t-\r\x1c-\x1f\x85]' AS visible,
            source IS DISTINCT FROM 'books' AS no_book, source IS DISTINCT FROM 'quotes' AS no_quote,
            list_filter([
@@ -14,4 +14,4 @@ WITH judged AS (
            ], lambda code: code IS NOT NULL) AS reasons
     FROM imported_records
 )
-SELECT row_id, len(reasons) = 0 AS valid, reasons FROM judged
+SELECT row_id, len(reasons) = 0 AS valid, reasons FROM checked

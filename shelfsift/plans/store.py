@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsift.functions.binding import with_computed
 from shelfsift.functions.text import fingerprint
 from shelfsift.operators import storing
 from shelfsift.operators.duplicates import RUN_RECORD
@@ -64,17 +65,17 @@ def import_into_store(
 
     Publishes the merged ``stored_records.parquet``, the ``rejected`` rows with their reasons, and a ``report``.
     """
-    imported = read_table(spark, input_dir, "imported_records")
-    judged = storing.with_misfit_reasons(imported.withColumns({"reasons": reasons(), "fingerprint": fingerprint()}))
+    imported = read_table(spark, input_dir, "imported_records").withColumn("fingerprint", fingerprint())
+    checked = storing.with_misfit_reasons(with_computed(imported, reasons=reasons()))
     arriving = storing.as_stored(
-        first_per_group(judged.where(is_valid()), ["fingerprint"], ["row_id"]), F.lit(imported_at)
+        first_per_group(checked.where(is_valid()), ["fingerprint"], ["row_id"]), F.lit(imported_at)
     )
     merged = storing.upsert(read_if_present(spark, input_dir, "stored_records"), arriving)
     with publish(spark, output_dir, "import_into_store") as folder:
         table, _ = run_together(
             spark,
             lambda: write_table(merged, f"{folder}/stored_records.parquet"),
-            lambda: write_table(judged.where(~is_valid()), f"{folder}/rejected"),
+            lambda: write_table(checked.where(~is_valid()), f"{folder}/rejected"),
         )
         counts = [F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated", "kept")]
         write_json(table.agg(*counts), f"{folder}/report")

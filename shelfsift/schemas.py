@@ -1,5 +1,7 @@
 """Names and types of the input tables and of the canonical record."""
 
+from pyspark.sql import DataFrame
+
 BOOKS = "books"
 QUOTES = "quotes"
 SOURCE_NAMES = (BOOKS, QUOTES)
@@ -52,6 +54,11 @@ def ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def schema_of(frame: DataFrame) -> str:
+    """A frame's column names and types as a schema string, with every column nullable."""
+    return ddl(dict(frame.dtypes))
+
+
 _DELIVERY = "record_id bigint, run_id bigint, site_id bigint, page_num int, pos int, collected_at timestamp"
 
 TABLES = {

@@ -37,7 +37,7 @@ def hide_passwords(text: str, url: str) -> str:
 
 
 class Database:
-    """The table ``records`` behind a JDBC URL, whose driver must be on Spark's class path.
+    """The table ``records`` behind a JDBC URL. The database's client library must be on Spark's class path.
 
     Executors copy the rows into a staging table side by side. One transaction then moves them into
     place, so that readers see a whole load or none of it, and a retried task's repeats do no harm.

@@ -11,7 +11,7 @@ from shelfsift.schemas import TABLES
 from shelfsift.settings import max_files_per_batch
 from shelfsift.sources.workspace import exists, file_size
 
-# Spark gives a file up to this size to one task, though parsing or cleaning it keeps many busy.
+# Spark gives a file up to this size to very few tasks, though parsing or cleaning it keeps many busy.
 _UNSPLIT_BYTES = 32 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
@@ -26,15 +26,20 @@ def read_as_stored(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process. Only a single small file is dealt out to the cores."""
-    table = read_table(spark, input_dir, name)
+def _spread(table: DataFrame, input_dir: str, name: str) -> DataFrame:
+    """Deal a single small file out to the cores. Any other table is left as it is."""
+    spark = table.sparkSession
     size = file_size(spark, f"{input_dir}/{name}.parquet")
     if size is None or not 2 * _BYTES_WORTH_A_TASK <= size <= _UNSPLIT_BYTES:
         return table
     return table.repartition(min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism))
 
 
+def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process."""
+    return _spread(read_table(spark, input_dir, name), input_dir, name)
+
+
 def local_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A few rows, such as one per run, as a frame that lives in the plan and needs no Python worker."""
     spark_schema = StructType.fromDDL(schema)
@@ -59,3 +64,8 @@ def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files_per_batch(spark))
     # No file is too old to be read, and as a glob the path may be a single file as well as a folder.
     return reader.option("maxFileAge", "36500d").parquet(f"{input_dir}/{{{name}.parquet}}")
+
+
+def stream_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Stream a table whose rows are costly to process."""
+    return _spread(stream_table(spark, input_dir, name), input_dir, name)

@@ -71,10 +71,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a file in bytes; None for a folder."""
+    """The size of a file in bytes; None for a folder or a missing path."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfsift.operators.fetches import TOO_MANY_REQUESTS, is_listing_page, is_success
 from shelfsift.operators.kinds import SOURCES, union_all
 from shelfsift.operators.progress import ALERT_SCHEMA, PROGRESS_SCHEMA, breaker_alerts, crawl_progress
+from shelfsift.operators.skew import salted_join
 from shelfsift.schemas import CRAWL, CRAWL_PAGE
 from shelfsift.sources.tables import empty_frame, stream_table
-from shelfsift.sources.workspace import job_folder
+from shelfsift.sources.workspace import job_folder, materialize
 from shelfsift.streaming.sinks import first_arrivals, for_each_batch, table_like
 
 # A host's window raises an alert from this many failures, if they are this share of its attempts.
@@ -22,12 +23,10 @@ WINDOW = "10 minutes"
 def stream_failure_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the failure rate of each host in ten-minute ``windows``, and raise an alert when it is high."""
     folder = job_folder(spark, output_dir, "stream_failure_rates")
-    log = stream_table(spark, input_dir, "fetch_log").select(
-        "attempt_id", "host", "requested_at", "status", "elapsed_ms"
-    )
+    log = stream_table(spark, input_dir, "fetch_log")
     failures = F.count_if(~is_success(F.col("status")))
     share = failures / F.count("*")
-    attempts = first_arrivals(log, ["attempt_id"])
+    attempts = first_arrivals(log.select("attempt_id", "host", "requested_at", "status", "elapsed_ms"), ["attempt_id"])
     figures = attempts.groupBy("host", F.window("requested_at", WINDOW)["start"].alias("window_start")).agg(
         F.count("*").alias("attempts"),
         failures.alias("failures"),
@@ -42,42 +41,42 @@ def stream_failure_rates(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def _keep_per_crawl(
-    page_facts: DataFrame, folder: str, judge: Callable[[DataFrame], DataFrame], schema: str
+    page_facts: DataFrame, folder: str, table: str, summarize: Callable[[DataFrame], DataFrame], schema: str
 ) -> DataFrame:
-    """Keep a stream's facts in the table ``pages``, and in ``crawls`` what ``judge`` makes of each crawl's pages."""
+    """Keep a stream's facts in ``pages``, and in ``table`` a summary of each crawl, renewed when a batch touches it."""
     pages = table_like(page_facts, f"{folder}/pages", CRAWL_PAGE)
-    crawls = table_like(empty_frame(page_facts.sparkSession, schema), f"{folder}/crawls", CRAWL)
+    summaries = table_like(empty_frame(page_facts.sparkSession, schema), f"{folder}/{table}", CRAWL)
 
     def update(changed: DataFrame, label: str) -> None:
         pages.commit(changed, label)
         touched = changed.select(CRAWL).distinct()
-        crawls.commit(judge(pages.read(lambda rows: rows.join(touched, CRAWL, "left_semi"))), label)
+        their_pages = pages.read(lambda rows: salted_join(rows, touched, CRAWL, "left_semi"))
+        summaries.commit(summarize(materialize(their_pages)), label)
 
     for_each_batch(page_facts, folder, update)
-    return crawls.read()
+    return summaries.read()
 
 
 def stream_breaker_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert when three listing pages in succession are down, and withdraw it if a late success arrives."""
+    """Raise an alert when three listing pages in succession are down, and withdraw it if a late success arrives.
+
+    In the table ``alerts``, a newer row without ``tripped_page`` withdraws a crawl's alert.
+    """
+    folder = job_folder(spark, output_dir, "stream_breaker_alerts")
     listings = stream_table(spark, input_dir, "fetch_log").where(is_listing_page())
     pages = listings.groupBy(CRAWL_PAGE).agg(F.bool_and(~is_success(F.col("status"))).alias("down"))
-    crawls = _keep_per_crawl(
-        pages, job_folder(spark, output_dir, "stream_breaker_alerts"), breaker_alerts, ALERT_SCHEMA
-    )
-    return crawls.where(F.col("tripped_page").isNotNull())
+    alerts = _keep_per_crawl(pages, folder, "alerts", breaker_alerts, ALERT_SCHEMA)
+    return alerts.where(F.col("tripped_page").isNotNull())
 
 
 def stream_crawl_progress(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match fetched pages with delivered records, to keep for each crawl the page at which it would resume."""
-    fetched = stream_table(spark, input_dir, "fetch_log").where(is_listing_page() & is_success(F.col("status")))
-    delivered = union_all(stream_table(spark, input_dir, source.raw_table).select(CRAWL_PAGE) for source in SOURCES)
+    """Match fetched pages with delivered records, to keep each crawl's ``progress`` and the page to resume at."""
+    folder = job_folder(spark, output_dir, "stream_crawl_progress")
+    fetches = stream_table(spark, input_dir, "fetch_log").where(is_listing_page() & is_success(F.col("status")))
+    deliveries = [stream_table(spark, input_dir, source.raw_table) for source in SOURCES]
     # A union and an aggregation match the two sides however late either comes, with one state row per page.
-    events = fetched.select(*CRAWL_PAGE, F.lit(True).alias("is_fetch")).unionByName(
-        delivered.withColumn("is_fetch", F.lit(False))
-    )
-    pages = events.groupBy(CRAWL_PAGE).agg(
-        F.bool_or("is_fetch").alias("fetched"), F.bool_or(~F.col("is_fetch")).alias("delivered")
-    )
-    return _keep_per_crawl(
-        pages, job_folder(spark, output_dir, "stream_crawl_progress"), crawl_progress, PROGRESS_SCHEMA
+    pages = union_all([fetches, *deliveries]).groupBy(CRAWL_PAGE).agg(
+        F.bool_or(F.col("attempt_id").isNotNull()).alias("fetched"),
+        F.bool_or(F.col("record_id").isNotNull()).alias("delivered"),
     )
+    return _keep_per_crawl(pages, folder, "progress", crawl_progress, PROGRESS_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfsift.operators.chains import follow_chains
 from shelfsift.operators.components import with_component
 from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_within_runs
-from shelfsift.operators.skew import crowded, salted_join
+from shelfsift.operators.skew import find_hot_keys, salted_join
 from shelfsift.operators.statistics import exact_summary
 from tests.model.compare import assert_same_rows
 from tests.reading import rows_of
@@ -29,9 +29,9 @@ def largest_task(frame):
     return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
 
 
-def test_only_frames_with_a_hot_key_are_crowded(skewed):
-    assert crowded(skewed.limit(500), ["id"]) is None
-    assert skewed.where(~crowded(skewed, ["key"]) & (F.col("key").isNull() | (F.col("key") == -1))).isEmpty()
+def test_hot_keys_are_found_only_where_there_are_some(skewed):
+    assert find_hot_keys(skewed.limit(500), ["id"]) is None
+    assert skewed.where(~find_hot_keys(skewed, ["key"]).test & (F.col("key").isNull() | (F.col("key") == -1))).isEmpty()
 
 
 def test_sliced_groups_give_what_plain_windows_give(skewed):
