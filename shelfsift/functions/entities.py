@@ -1,5 +1,6 @@
 """Decoding of HTML entities such as ``&pound;`` and ``&#8221;``."""
 
+from functools import cache
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -10,36 +11,34 @@ from shelfsift.functions.binding import let
 # The oldest names may be written without their semicolon.
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
 
-_SEPARATOR = " "
-
-# All named entities as one text, which is far lighter in a plan than a map of 2,000 entries.
-# It is searched from its end, so low code points, which are the common ones, come last.
-_NAMED = "".join(f"{_SEPARATOR}&{name}={html5[name]}" for name in sorted(html5, key=html5.get, reverse=True))
+# All named entities as one text, " &lt;=< &amp;=&", which is far lighter in a plan than a map of 2,000
+# entries. It is searched from its end, so low code points, which are the common ones, come last.
+_NAMED = "".join(f" &{name}={html5[name]}" for name in sorted(html5, key=html5.get, reverse=True))
 
 # Browsers read the numbers 128 to 159 as Windows-1252 rather than as control characters.
-_WINDOWS = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS = "".join(control.encode("latin-1").decode("cp1252", "ignore") or control for control in _CONTROLS)
 
 
-def _character(code: Column) -> Column:
-    exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return (
-        F.when(code == 0xFEFF, "\ufeff")
-        .when(exists, F.translate(character, "".join(_WINDOWS), "".join(_WINDOWS.values())))
-        .otherwise("\ufffd")
-    )
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _decode_piece(piece: Column) -> Column:
-    hexadecimal = F.conv(F.regexp_extract(piece, r"(?i)x0*([0-9a-f]{1,6});?\z", 1), 16, 10)
-    code = F.coalesce(hexadecimal, F.regexp_extract(piece, "#([0-9]+)", 1)).try_cast("int")
-    from_its_entry = F.call_function("substring_index", F.lit(_NAMED), F.concat(piece, F.lit("=")), F.lit(-1))
-    listed = F.substring_index(from_its_entry, _SEPARATOR, 1)
-    return (
-        F.when(~piece.startswith("&") | (piece == "&"), piece)
-        .when(piece.startswith("&#"), let(code, _character))
-        .otherwise(let(listed, lambda found: F.when(found == "", piece).otherwise(found)))
-    )
+@cache
+def _piece_decoder() -> Column:
+    """A function of one entity, or of plain text. In SQL, since that can be built once for all fields."""
+    hexadecimal = "conv(regexp_extract(piece, '(?i)x0*([0-9a-f]{1,6});?$', 1), 16, 10)"
+    code = f"try_cast(coalesce({hexadecimal}, regexp_extract(piece, '#([0-9]+)', 1)) AS INT)"
+    character = f"""
+        CASE WHEN code = {0xFEFF} THEN '﻿'
+             WHEN code > 0 AND code < {0xD800} OR code > {0xDFFF} AND code <= {0x10FFFF}
+             THEN translate(decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32'), '{_CONTROLS}', '{_WINDOWS}')
+             ELSE '�' END"""
+    listed = f"substring_index(substring_index({_quoted(_NAMED)}, piece || '=', -1), ' ', 1)"
+    return F.expr(f"""
+        piece -> CASE WHEN NOT startswith(piece, '&') OR piece = '&' THEN piece
+                      WHEN startswith(piece, '&#') THEN transform(array({code}), code -> {character})[0]
+                      ELSE transform(array({listed}), found -> if(found = '', piece, found))[0] END""")
 
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:
@@ -51,7 +50,7 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     piece = f"[^&]++|&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;|{bare})?"
 
     def decode(text: Column) -> Column:
-        decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(piece), 0), _decode_piece), "")
-        return F.when(text.contains("&"), decoded).otherwise(text)
+        decoded = F.call_function("transform", F.regexp_extract_all(text, F.lit(piece), 0), _piece_decoder())
+        return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
 
     return let(text, decode)

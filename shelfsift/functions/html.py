@@ -29,6 +29,9 @@ _WRAPPERS = ("article", "aside", "div", "footer", "form", "header", "main", "nav
 _NESTING_LEVELS = 24
 
 _TEXT = "(?>[^<]*)"
+_REST = "(?s:.*+)"
+_ANY_NAME = r"[A-Za-z][^\s/>]*+"
+_SAME_NAME = r"\1"
 _QUOTED = r""""[^"]*+"?|'[^']*+'?"""
 _ANY_TAG = rf"</?[A-Za-z](?:[^>=]++|=\s*+(?:{_QUOTED}|[^\s>]*+))*+"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<(?:[!?]|/(?=[^A-Za-z]))[^>]*+>?"
@@ -73,7 +76,7 @@ def _until(names: str) -> str:
 
 def _balanced(names: str, levels: int = _NESTING_LEVELS) -> str:
     """Matches up to the first end tag with one of the names that closes nothing opened on the way."""
-    pattern = "(?s:.*+)"
+    pattern = _REST
     for _ in range(levels):
         pattern = f"{_TEXT}(?:<(?:(?!/?+{_named(names)})|(?!/){pattern}<?+){_TEXT})*+"
     return pattern
@@ -147,29 +150,35 @@ def descendants(markup: Column, *path: Element) -> Column:
     )
 
 
-def first_child_tag(markup: Column, parent: Element, child: Element) -> Column:
-    """The start tag of the first direct child, like the selector ``h3 > a``, or null."""
-    closable = rf"(?!{_named(_VOID)})[a-z][^\s/>]*+"
-    sibling = f"<(?!/|{_named(f'{child.name}|{parent.name}')}){_balanced(closable)}<"
-    pattern = f"{parent.start_tag}(?:[^<]++|<{_named(_VOID)}|{sibling})*+({child.start_tag})"
-    return F.get(_matches(markup, parent, pattern, 1), 0)
+def _earliest(rests: Column) -> Column:
+    """Of several remainders of one text, the one that starts first; null if there is none."""
+    return F.aggregate(
+        rests, F.lit(None).cast("string"), lambda best, rest: F.when(best.endswith(rest), best).otherwise(rest)
+    )
+
+
+def from_first_child(markup: Column, parent: Element, child: Element) -> Column:
+    """The markup from the first direct child on, like the selector ``h3 > a``, or null."""
+    sibling = f"<(?!{_named(f'{child.name}|{parent.name}')})({_ANY_NAME}){_balanced(_SAME_NAME)}<"
+    before_child = f"(?:[^<]++|<{_named(_VOID)}|{sibling})*+"
+    return _earliest(_matches(markup, parent, f"{parent.start_tag}(?={before_child}({child.start_tag}{_REST}))", 2))
 
 
 def has_id(markup: Column, element_id: str) -> Column:
     """Whether any element has the id."""
-    return markup.contains(element_id) & markup.rlike(Element(r"[a-z][^\s/>]*+", element_id=element_id).start_tag)
+    return markup.contains(element_id) & markup.rlike(Element(_ANY_NAME, element_id=element_id).start_tag)
 
 
 def first_after_id(markup: Column, element_id: str, sibling: Element) -> Column:
     """The first such element that directly follows one with the id, like ``#intro + p``, or null."""
-    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", r"([a-z][^\s/>]*+)"))
-    same_name = _balanced(r"\1")
+    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", f"({_ANY_NAME})"))
     marked = (
         f"{void.start_tag}"
         f"|{paragraph.start_tag}{paragraph.content}(?:</{_named('p')})?+"
-        f"|{other.start_tag}{same_name}</"
+        f"|{other.start_tag}{_balanced(_SAME_NAME)}</"
     )
-    return F.get(_matches(markup, other, f"(?>{marked})[^<]*+({sibling.start_tag}{sibling.content})", 2), 0)
+    followers = _matches(markup, other, f"(?=<)(?=(?>{marked}){_TEXT}({sibling.start_tag}{_REST}))", 2)
+    return first(_earliest(followers), sibling)
 
 
 def start_tags(markup: Column, element: Element) -> Column:

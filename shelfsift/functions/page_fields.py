@@ -44,15 +44,17 @@ def _hrefs(markup: Column) -> Column:
 
 
 def _book(block: Column) -> Column:
-    link = html.first_child_tag(block, BOOK_HEADING, LINK)
-    classes = html.attribute(html.first(block, BOOK_RATING), "class")
-    return F.struct(
-        html.attribute(link, "title").alias("title"),
-        _target(link).alias("source_url"),
-        html.text(html.first(block, BOOK_PRICE)).alias("price_raw"),
-        F.trim(F.regexp_replace(classes, r"\s+", " ")).alias("rating_raw"),
-        html.text(html.first(block, BOOK_AVAILABILITY)).alias("availability_raw"),
-    )
+    def fields(link: Column) -> Column:
+        classes = html.attribute(F.get(html.start_tags(block, BOOK_RATING), 0), "class")
+        return F.struct(
+            html.attribute(link, "title").alias("title"),
+            _target(link).alias("source_url"),
+            html.text(html.first(block, BOOK_PRICE)).alias("price_raw"),
+            F.trim(F.regexp_replace(classes, r"\s+", " ")).alias("rating_raw"),
+            html.text(html.first(block, BOOK_AVAILABILITY)).alias("availability_raw"),
+        )
+
+    return let(html.from_first_child(block, BOOK_HEADING, LINK), fields)
 
 
 def _quote(block: Column) -> Column:
@@ -76,7 +78,7 @@ def books() -> Column:
 def book_urls() -> Column:
     """Only the detail addresses of the page's books; null for a book without one."""
     blocks = html.contents(F.col("markup"), BOOK)
-    return F.transform(blocks, lambda block: _target(html.first_child_tag(block, BOOK_HEADING, LINK)))
+    return F.transform(blocks, lambda block: _target(html.from_first_child(block, BOOK_HEADING, LINK)))
 
 
 @cache
@@ -93,7 +95,7 @@ def count_of(element: Element) -> Column:
 @cache
 def next_url() -> Column:
     """Where the page's pager leads, or null on a last page."""
-    return _target(html.first_child_tag(F.col("markup"), NEXT_ITEM, LINK))
+    return _target(html.from_first_child(F.col("markup"), NEXT_ITEM, LINK))
 
 
 @cache
