@@ -28,8 +28,8 @@ from shelfsift.session import build_session
 from shelfsift.settings import BOTH_SOURCES, RunOptions
 from shelfsift.sources.versions import publish
 from shelfsift.sources.web import WebClient
-from shelfsift.sources.workspace import write_table
 from shelfsift.streaming import ingest, monitors
+from shelfsift.workspace import write_table
 
 _BATCH = (
     datasets, crawls, extraction, records, audits, profiles, changes, store, fetch_log, estimates, enrichment, outside
@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     option("input-dir", "folder of the input tables")
     option("output-dir", "folder to publish into; by default a new one under spark.checkpoint.dir")
-    option("state-dir", "state, checkpoints or summaries that an earlier call published")
+    option("state-dir", "state, checkpoints, summaries or model that an earlier call published")
     option("sources", "sources to take", choices=[*SOURCE_NAMES, BOTH_SOURCES])
     option("max-pages", "page cap per site; it marks the run as incomplete", type=int)
     option("with-details", "attach descriptions (yes or no)", nargs="?", const=True, type=_yes_or_no)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shelfsift.functions.binding import let
 
 _END = "end of the document"
+_MARK = "s"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def parse_document(body: Column) -> Column:
@@ -55,6 +57,25 @@ def is_true_at(document: Column, path: str) -> Column:
     return _typed(document, path, "BOOLEAN", "boolean").eqNullSafe(True)
 
 
-def text_or_integer(value: Column) -> Column:
-    """A string as it is and an integer as its digits; null for anything else."""
-    return _typed(value, "$", r"STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\)", "string")
+def _parse_as(body: Column, kind: str) -> Column:
+    """The one JSON value in a text, if it is valid and of that Spark type; else null."""
+    framed = F.concat(F.lit('{"pair": ['), body, F.lit(', null], "ended": true}'))
+    parsed = F.from_json(framed, f"pair array<{kind}>, ended boolean, fault string", _STRICT)
+    return let(
+        parsed,
+        lambda read: F.when(read["ended"] & read["fault"].isNull() & (F.size(read["pair"]) == 2), read["pair"][0]),
+    )
+
+
+def listed_texts(body: Column, member: str) -> Column:
+    """The strings and integers of a JSON list, which is the whole document or one member of it; else null.
+
+    Such lists outgrow the 128 MB of a variant, so this uses ``from_json``. That reads any value as
+    text; a mark put into each string beforehand tells the true strings from the rest.
+    """
+    marked = F.regexp_replace(body, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_MARK}$1')
+    values = F.when(body.rlike(r"^\s*\["), _parse_as(marked, "array<string>")).otherwise(
+        _parse_as(marked, f"struct<{_MARK}{member}: array<string>>")[_MARK + member]
+    )
+    wanted = F.filter(values, lambda value: value.startswith(_MARK) | value.rlike(r"^-?[0-9]+\z"))
+    return F.transform(wanted, lambda value: F.regexp_replace(value, f"^(?:{_MARK}|-(?=0))", ""))

@@ -52,10 +52,8 @@ def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataF
     runs = tallies.groupBy("run_id").agg(F.collect_list(F.struct("source", "reasons", *COUNTS)).alias("tallies"))
     if all_runs is not None:
         runs = all_runs.join(runs, "run_id", "left").withColumn("tallies", F.coalesce("tallies", F.array()))
-    sections = {
-        "per_source": F.struct(*map(_source_section, SOURCE_NAMES)), "totals": F.expr(f"struct({_counts('tallies')})")
-    }
-    return runs.withColumns(sections).drop("tallies")
+    per_source, totals = F.struct(*map(_source_section, SOURCE_NAMES)), F.expr(f"struct({_counts('tallies')})")
+    return runs.withColumns({"per_source": per_source, "totals": totals}).drop("tallies")
 
 
 def account_rows(accounts: DataFrame) -> DataFrame:
@@ -96,6 +94,7 @@ def delivery_drift(checked: DataFrame) -> DataFrame:
     by_run = Window.partitionBy("site_id").orderBy("run_id")
     share = F.col("rejected") / F.col("collected")
     previous_collected, previous_share = F.lag("collected").over(by_run), F.lag(share).over(by_run)
+    jumped = (share >= REJECT_ALERT_SHARE) & (previous_share < REJECT_ALERT_SHARE)
     return crawls.select(
         *CRAWL,
         "collected",
@@ -104,9 +103,7 @@ def delivery_drift(checked: DataFrame) -> DataFrame:
         "top_reason",
         previous_collected.alias("previous_collected"),
         previous_share.alias("previous_share"),
-        ((share >= REJECT_ALERT_SHARE) & (previous_share < REJECT_ALERT_SHARE))
-        .eqNullSafe(True)
-        .alias("rejects_jumped"),
+        jumped.eqNullSafe(True).alias("rejects_jumped"),
         (2 * F.col("collected") < previous_collected).eqNullSafe(True).alias("volume_dropped"),
     )
 

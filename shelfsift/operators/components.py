@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators.skew import salted_join
 from shelfsift.settings import max_group_rows
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 
 def with_component(rows: DataFrame, member: str, link: str) -> DataFrame:

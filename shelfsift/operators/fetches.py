@@ -114,13 +114,12 @@ def failures_per_crawl(requests: DataFrame, runs: DataFrame) -> DataFrame:
 
 def apply_breaker(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Each listing request with its ``streak`` of failures, and whether the breaker would have let it happen."""
-    listings = request_outcomes(log, runs).where(is_listing_page()).withColumn("failed", has_failed())
+    requests = request_outcomes(log, runs).where(is_listing_page())
+    listings = requests.select(*CRAWL_URL, "page_num", has_failed().alias("failed"))
     streak = F.col("place") - F.col("last_ok")
     completes_triple = streak == BREAKER_FAILURES
     in_page_order = (
-        OrderedGroups.of(
-            listings.select(*CRAWL_URL, "page_num", "failed"), CRAWL, ["page_num", "url"], log.where(is_listing_page())
-        )
+        OrderedGroups.of(listings, CRAWL, ["page_num", "url"], sized_by=log.where(is_listing_page()))
         .numbered("place")
         .running_max("last_ok", F.when(F.col("failed"), 0).otherwise(F.col("place")))
         .running_sum("triples", completes_triple.cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfsift.functions.text import key_form
 from shelfsift.operators.components import with_component
 from shelfsift.operators.skew import salted_join
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 
 def book_groups(valid_books: DataFrame) -> DataFrame:

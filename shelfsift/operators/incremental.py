@@ -16,7 +16,7 @@ from shelfsift.operators.skew import salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
 from shelfsift.schemas import CANONICAL, CRAWL, CRAWL_ORDER
 from shelfsift.settings import is_capped
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 CHANGE_COUNTS = ["new_records", "unchanged_records", "no_longer_present"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsift.functions.text import key_form
 from shelfsift.operators.ordering import first_per_group, top_per_group
 from shelfsift.schemas import CRAWL_ORDER
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 # A word speaks for a label only if this share of its examples have it, so for at most 50 of one kind.
 _LEAST_CONFIDENCE = 0.02

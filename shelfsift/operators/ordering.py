@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators.skew import PIECES_PER_TASK, find_hot_keys
 from shelfsift.settings import max_group_rows, shuffle_tasks
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 _SLICE = "_slice"
 _UNSLICED = -1

@@ -8,7 +8,7 @@ from shelfsift.operators.ordering import OrderedGroups
 from shelfsift.operators.robots import apply_rules
 from shelfsift.operators.statistics import median, with_middle_values
 from shelfsift.operators.walks import ROBOTS
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 DEFAULT_DELAY_MS = 500
 
@@ -17,10 +17,8 @@ _MINUTE_US = 60_000_000
 
 
 def _with_delay(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    delay_ms = F.greatest(F.coalesce("delay_ms", F.lit(DEFAULT_DELAY_MS)), F.lit(0))
-    return rows.join(runs.select("run_id", "delay_ms"), "run_id", "left").withColumn(
-        "delay_us", delay_ms.cast("bigint") * 1000
-    )
+    delay_us = F.greatest(F.coalesce("delay_ms", F.lit(DEFAULT_DELAY_MS)), F.lit(0)).cast("bigint") * 1000
+    return rows.join(runs.select("run_id", "delay_ms"), "run_id", "left").withColumn("delay_us", delay_us)
 
 
 def polite_slots(log: DataFrame, runs: DataFrame) -> DataFrame:

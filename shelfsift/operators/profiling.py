@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions.numbers import is_finite, round_binary
-from shelfsift.functions.text import split_tags, strip
-from shelfsift.operators.ordering import OrderedGroups, top_per_group
-from shelfsift.operators.skew import salted_join
+from shelfsift.functions.text import null_if_empty, split_tags, strip
+from shelfsift.operators.ordering import top_per_group
 from shelfsift.operators.statistics import exact_summary
 from shelfsift.schemas import BOOKS, CANONICAL, CANONICAL_TYPES, QUOTES, RATINGS
-from shelfsift.sources.workspace import materialize
-
-_LONG_TAG_LIST = 10
 
 TOP_VALUES = 10
 PRICE_FIGURES = ("min", "max", "mean", "median")
@@ -33,8 +29,8 @@ def for_profiling(records: DataFrame) -> DataFrame:
 
 
 def _empty_count(column: str) -> Column:
-    is_text = CANONICAL_TYPES[column] == "string"
-    return F.count_if(F.col(column).isNull() | (F.col(column) == "") if is_text else F.col(column).isNull())
+    value = null_if_empty(F.col(column)) if CANONICAL_TYPES[column] == "string" else F.col(column)
+    return F.count_if(value.isNull())
 
 
 def _empty_counts() -> Column:
@@ -181,79 +177,3 @@ def quality_figures(documents: DataFrame) -> DataFrame:
         *map(ranking, COUNTED_FIELDS),
     )
     return documents.select("run_id", "data_quality.*").select("run_id", F.inline(figures)).dropna(subset="value")
-
-
-def category_figures(final_books: DataFrame) -> DataFrame:
-    """Per run and category: size, share and rank, and how dear and how well rated its books are."""
-    category = ["run_id", "category"]
-    books = materialize(final_books.select(*category, "price", "rating"))
-    ratings = books.groupBy(category).agg(F.count("*").alias("books"), F.avg("rating").alias("mean_rating"))
-    ranked = (
-        OrderedGroups.of(
-            ratings.withColumn("largest_first", -F.col("books")), ["run_id"], ["largest_first", "category"]
-        )
-        .numbered("rank")
-        .overall("all_books", F.sum, F.col("books"))
-    )
-    return ranked.rows.join(exact_summary(books, category, F.col("price")), category).select(
-        *category,
-        "books",
-        (F.col("books") / F.col("all_books")).alias("share"),
-        F.col("rank").cast("int"),
-        *(F.col(name).alias(f"{name}_price") for name in PRICE_FIGURES),
-        "mean_rating",
-    )
-
-
-def author_figures(final_quotes: DataFrame) -> DataFrame:
-    """Per run and author: the numbers of quotes, untagged quotes and different tags, and the most used tag."""
-    author = ["run_id", "author"]
-    uses = final_quotes.select(
-        *author, F.posexplode_outer(F.array_distinct(split_tags(F.col("tags")))).alias("index", "tag")
-    )
-    # A quote is counted with its first tag only, or under the null tag if it has none.
-    per_tag = uses.groupBy(*author, "tag").agg(
-        F.count("tag").alias("uses"), F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("quotes")
-    )
-    return per_tag.groupBy(author).agg(
-        F.sum("quotes").alias("quotes"),
-        F.sum(F.when(F.col("tag").isNull(), F.col("quotes")).otherwise(0)).alias("untagged"),
-        F.count("tag").alias("distinct_tags"),
-        F.min_by("tag", F.struct(-F.col("uses"), "tag")).alias("top_tag"),
-        F.max("uses").alias("top_tag_quotes"),
-    )
-
-
-def related_tags(quotes: DataFrame, least_together: int = 2) -> DataFrame:
-    """Pairs of tags that stand together on at least ``least_together`` quotes, with their Jaccard similarity.
-
-    Pairs are formed only within one quote's own list, once for all quotes with the same list, and
-    without the tags that are too rare to qualify. A long list is dealt out tag by tag.
-    """
-    tags = F.sort_array(F.array_distinct(split_tags(F.col("tags"))))
-    lists = quotes.groupBy(tags.alias("tags")).agg(F.count("*").alias("quotes"))
-    uses = materialize(
-        lists.select(F.sha2(F.to_json("tags"), 256).alias("list_id"), "quotes", F.explode("tags").alias("tag"))
-    )
-    common = uses.groupBy("tag").agg(F.sum("quotes").alias("total")).where(F.col("total") >= least_together)
-    shortened = (
-        salted_join(uses, common, ["tag"])
-        .groupBy("list_id", "quotes")
-        .agg(F.sort_array(F.collect_list(F.struct("tag", "total"))).alias("tags"))
-    )
-    leads = shortened.select("*", F.posexplode("tags").alias("index", "a")).select(
-        "list_id", "quotes", "a", F.slice("tags", F.col("index") + 2, F.size("tags")).alias("later")
-    )
-    is_long = F.size("later") > _LONG_TAG_LIST
-    pair = {"tag_a": "a.tag", "tag_b": "b.tag", "quotes_a": "a.total", "quotes_b": "b.total"}
-    pairs = (
-        leads.where(~is_long)
-        .unionByName(leads.where(is_long).repartition("list_id", "a"))
-        .select("quotes", "a", F.explode("later").alias("b"))
-        .groupBy(*(F.col(path).alias(name) for name, path in pair.items()))
-        .agg(F.sum("quotes").alias("together"))
-    )
-    together = F.col("together")
-    return pairs.where(together >= least_together).withColumn(
-        "jaccard", together / (F.col("quotes_a") + F.col("quotes_b") - together)
-    )

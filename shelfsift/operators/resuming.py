@@ -10,7 +10,7 @@ from shelfsift.operators.ordering import OrderedGroups
 from shelfsift.operators.walks import BREAKER_FAILURES, linked_pages, walk
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, QUOTES
 from shelfsift.settings import max_group_rows
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 CHECKPOINT_VERSION = 1
 FILE_SUFFIX = ".pages.json"

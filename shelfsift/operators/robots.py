@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfsift.functions.binding import with_computed
 from shelfsift.functions.text import strip
 from shelfsift.functions.urls import percent_decode, request_target
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 AGENT_NAME = "listingbot"
 
@@ -50,11 +50,6 @@ def binding_rules(files: DataFrame, agent: str = AGENT_NAME) -> DataFrame:
     )
 
 
-def rule_prefixes(rules: DataFrame) -> DataFrame:
-    """Add ``prefix``, the decoded text that a request's target must start with to match the rule."""
-    return rules.withColumn("prefix", F.when(F.col("path") == "*", "").otherwise(percent_decode(F.col("path"))))
-
-
 def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``allowed`` and the deciding ``rule_no`` to rows that are unique in ``site_id`` and ``url``.
 
@@ -62,9 +57,8 @@ def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     have, and the pieces are looked up by equality. Both lookups are materialized, so that adaptive
     execution can broadcast them if they are small and split a large site's addresses if not.
     """
-    prefixes = materialize(
-        rule_prefixes(rules).groupBy("site_id", "prefix").agg(F.min(F.struct("rule_no", "allows")).alias("rule"))
-    )
+    prefix = F.when(F.col("path") == "*", "").otherwise(percent_decode(F.col("path"))).alias("prefix")
+    prefixes = materialize(rules.groupBy("site_id", prefix).agg(F.min(F.struct("rule_no", "allows")).alias("rule")))
     lengths = materialize(prefixes.groupBy("site_id").agg(F.collect_set(F.length("prefix")).alias("lengths")))
     target = F.col("target")
     fitting = F.filter(F.coalesce("lengths", F.array()), lambda length: length <= F.length(target))
@@ -73,7 +67,6 @@ def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .join(lengths, "site_id", "left")
         .withColumn("prefix", F.explode_outer(F.transform(fitting, lambda length: F.substring(target, 1, length))))
     )
-    decided = (
-        pieces.join(prefixes, ["site_id", "prefix"], "left").groupBy(addresses.columns).agg(F.min("rule").alias("rule"))
-    )
+    matched = pieces.join(prefixes, ["site_id", "prefix"], "left")
+    decided = matched.groupBy(addresses.columns).agg(F.min("rule").alias("rule"))
     return decided.select(*addresses.columns, F.coalesce("rule.allows", F.lit(True)).alias("allowed"), "rule.rule_no")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsift.functions.numbers import is_finite
 from shelfsift.operators.ordering import OrderedGroups
 
 
@@ -48,14 +49,14 @@ def _rounded_once(sums: Column, count: Column) -> Column:
 def exact_summary(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
     """Per group: ``rows``, ``values`` (those not null), ``min``, ``max``, ``mean`` and ``median``.
 
-    ``number`` must be finite or null. Mean and median are the doubles nearest to the true ones,
-    whatever the order of rows: a double is an integer times a power of two, so the integers are
-    summed per power, of which there are about 2,000.
+    Mean and median are the doubles nearest to the true ones, whatever the order of rows: a double is
+    an integer times a power of two, so the integers are summed per power, of which there are about 2,000.
     """
     histogram = rows.groupBy(*keys, number.alias("value")).count()
     value, count = F.col("value"), F.col("count")
-    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - 53, F.lit(-1074))
-    mantissa = (value / F.pow(F.lit(2.0), exponent)).cast("bigint").cast("decimal(18,0)")
+    finite = F.when(is_finite(value), value)
+    exponent = F.greatest(F.floor(F.log2(F.abs(finite))) - 53, F.lit(-1074))
+    mantissa = (finite / F.pow(F.lit(2.0), exponent)).cast("bigint").cast("decimal(18,0)")
     per_power = (
         with_middle_values(histogram, keys, sized_by=rows)
         .groupBy(*keys, exponent.alias("exponent"), "middle")
@@ -67,11 +68,14 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], number: Column) -> DataF
             F.sum(mantissa * count.cast("decimal(19,0)")).alias("mantissa"),
         )
     )
+    exact_mean = _rounded_once(F.collect_list(F.struct("mantissa", "exponent")), F.sum("values"))
+    # With an infinity or NaN among the values, their mean is that of the two extremes.
+    midrange = F.min("min") / 2 + F.max("max") / 2
     return per_power.groupBy(*keys).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum("values"), F.lit(0)).alias("values"),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
-        _rounded_once(F.collect_list(F.struct("mantissa", "exponent")), F.sum("values")).alias("mean"),
+        F.when(is_finite(midrange), exact_mean).otherwise(midrange).alias("mean"),
         median().alias("median"),
     )

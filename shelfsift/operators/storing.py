@@ -7,9 +7,8 @@ from shelfsift.functions.text import fingerprint
 from shelfsift.functions.timestamps import parse_iso
 from shelfsift.operators.skew import salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
-from shelfsift.schemas import BOOKS, CANONICAL, CRAWL_ORDER, STORED, STORED_TYPES
-from shelfsift.sources.versions import VERSION
-from shelfsift.sources.workspace import materialize
+from shelfsift.schemas import BOOKS, CANONICAL, CRAWL_ORDER, STORED, STORED_TYPES, VERSION
+from shelfsift.workspace import materialize
 
 _NARROWED = ("price", "rating")
 _PRECEDENCE = "struct<latest_run_first:bigint,source:string,site_id:bigint,page_num:int,pos:int,record_id:bigint>"

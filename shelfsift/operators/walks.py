@@ -14,7 +14,7 @@ from shelfsift.operators.pages import latest_pages, unpack
 from shelfsift.operators.skew import salted_join
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, SOURCE_NAMES
 from shelfsift.settings import run_takes, within_page_cap
-from shelfsift.sources.workspace import materialize, run_together
+from shelfsift.workspace import materialize, run_together
 
 # A listing is given up at this many failed pages in succession; a category at its first.
 BREAKER_FAILURES = 3

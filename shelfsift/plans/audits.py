@@ -15,7 +15,7 @@ from shelfsift.sources.exports import write_json_per_run
 from shelfsift.sources.state import read_state
 from shelfsift.sources.tables import read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import materialize, run_together, write_table
+from shelfsift.workspace import materialize, run_together, write_table
 
 
 def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:

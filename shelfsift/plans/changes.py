@@ -19,7 +19,7 @@ from shelfsift.sources.exports import add_empty_runs, write_csv_per_run
 from shelfsift.sources.state import listed_fingerprints, read_state, write_state
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import materialize, write_table
+from shelfsift.workspace import materialize, write_table
 
 
 def _runs(spark: SparkSession, input_dir: str) -> DataFrame:

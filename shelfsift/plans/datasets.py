@@ -28,7 +28,7 @@ from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.state import read_state
 from shelfsift.sources.tables import read_for_parsing, read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import create_file, job_folder, materialize, run_together, write_table
+from shelfsift.workspace import create_file, job_folder, materialize, run_together, write_table
 
 STATUS_FILE = "status.json"
 

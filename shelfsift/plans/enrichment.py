@@ -10,7 +10,7 @@ from shelfsift.operators.kinds import BOOK_SOURCE, QUOTE_SOURCE
 from shelfsift.plans.inputs import checked_records, valid_records
 from shelfsift.sources.exports import write_json
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import materialize, write_table
+from shelfsift.workspace import materialize, write_table
 
 SUGGESTED_TAGS = 3
 
@@ -25,35 +25,44 @@ def author_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return author_groups(valid_records(spark, input_dir, [QUOTE_SOURCE]))
 
 
-def _learn_and_suggest(examples: DataFrame, suggestions: int, folder: str) -> DataFrame:
+def _learn_and_suggest(examples: DataFrame, suggestions: int, folder: str, state_dir: str | None) -> DataFrame:
     examples = materialize(examples)
-    model = write_table(labelling.train(examples, suggestions), f"{folder}/model")
+    if state_dir is None:
+        model = write_table(labelling.train(examples, suggestions), f"{folder}/model")
+    else:
+        model = write_table(examples.sparkSession.read.parquet(f"{state_dir}/model"), f"{folder}/model")
     suggested = materialize(labelling.suggest(examples, model, suggestions))
     write_json(labelling.evaluate(suggested, model), f"{folder}/evaluation")
     return suggested
 
 
-def predict_missing_category(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_missing_category(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Learn categories from titles and descriptions, to propose one for books that would be rejected for lacking it.
 
     Publishes the ``model`` and its ``evaluation``: held-out accuracy beside that of the most common category.
+    Pass that folder as ``state_dir`` to use the model again without training.
     """
     books = checked_records(spark, input_dir, [BOOK_SOURCE])
     examples = labelling.labelled_examples(
         books, F.concat_ws(" ", "name_or_title", "description"), F.array("category"), "category"
     )
     with publish(spark, output_dir, "predict_missing_category") as folder:
-        suggested = _learn_and_suggest(examples, 1, folder)
+        suggested = _learn_and_suggest(examples, 1, folder, state_dir)
     return suggested.select("fingerprint", "category", "held_out", F.get("suggested", 0).alias("predicted_category"))
 
 
-def suggest_quote_tags(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def suggest_quote_tags(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Learn tags from quote texts, to propose three for quotes that have none.
 
     Publishes the ``model`` and its ``evaluation``: the held-out hit rate beside that of the most common tags.
+    Pass that folder as ``state_dir`` to use the model again without training.
     """
     quotes = checked_records(spark, input_dir, [QUOTE_SOURCE])
     examples = labelling.labelled_examples(quotes, F.col("name_or_title"), split_tags(F.col("tags")), "tags")
     with publish(spark, output_dir, "suggest_quote_tags") as folder:
-        suggested = _learn_and_suggest(examples, SUGGESTED_TAGS, folder)
+        suggested = _learn_and_suggest(examples, SUGGESTED_TAGS, folder, state_dir)
     return suggested.select("fingerprint", "tags", "held_out", F.col("suggested").alias("suggested_tags"))

@@ -10,7 +10,7 @@ from shelfsift.operators.kinds import BOOK_SOURCE
 from shelfsift.plans.inputs import valid_records
 from shelfsift.sources.state import read_state
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import write_table
+from shelfsift.workspace import write_table
 
 
 def _summaries(

@@ -9,7 +9,7 @@ from shelfsift.operators.robots import apply_rules, binding_rules
 from shelfsift.plans.inputs import delivered_rows, logged_requests
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import write_table
+from shelfsift.workspace import write_table
 
 
 def _log_and_runs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

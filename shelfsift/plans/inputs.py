@@ -15,7 +15,7 @@ from shelfsift.operators.ordering import number_within_runs
 from shelfsift.operators.validation import is_valid
 from shelfsift.schemas import CRAWL_ORDER, LISTED_RECORD, TABLES
 from shelfsift.sources.tables import empty_frame, read_for_parsing, read_table
-from shelfsift.sources.workspace import materialize, run_together
+from shelfsift.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from shelfsift.sources.database import load_into_database
 from shelfsift.sources.tables import empty_frame, read_table
 from shelfsift.sources.versions import ChangeTable, publish
 from shelfsift.sources.web import ATTEMPT_TYPES, WebClient, fetch_politely
-from shelfsift.sources.workspace import job_folder, materialize, write_table
+from shelfsift.workspace import job_folder, materialize, write_table
 
 # An attempt's id is its number within the run, with the run's id above these bits.
 _ID_BITS = 40
@@ -28,6 +28,20 @@ def _robots_files(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("purpose") == ROBOTS).groupBy("site_id").agg(last).select("site_id", "last.*")
 
 
+def _as_input_tables(attempts: DataFrame, sites: DataFrame, runs: DataFrame, ended: float) -> dict[str, DataFrame]:
+    row_id = F.shiftleft("run_id", _ID_BITS) + F.col("ordinal")
+    attempts = number_within_runs(attempts, ["requested_at", "site_id", "url", "purpose", "attempt_no"]).withColumns(
+        {"attempt_id": row_id, "capture_id": row_id, "fetched_at": F.col("requested_at")}
+    )
+    return {
+        "fetch_log": attempts,
+        "page_captures": attempts.where(F.col("purpose") != ROBOTS),
+        "robots_files": _robots_files(attempts),
+        "sites": sites,
+        "crawl_runs": runs.withColumn("ended_at", F.timestamp_seconds(F.lit(ended))),
+    }
+
+
 def live_site_crawl(
     spark: SparkSession,
     input_dir: str,
@@ -49,10 +63,9 @@ def live_site_crawl(
     wanted = SOURCE_NAMES if run["sources"] == BOTH_SOURCES else [run["sources"]]
     crawls = sites.where(F.col("source").isin(*wanted)).withColumn("run_id", F.lit(run["run_id"]).cast("bigint"))
     folder = job_folder(spark, output_dir, "live_site_crawl")
-    due = ChangeTable(spark, f"{folder}/run-{run['run_id']}/due", FRONTIER_SCHEMA)
-    made = ChangeTable(
-        spark, f"{folder}/run-{run['run_id']}/attempts", f"{FRONTIER_SCHEMA}, host string, {ddl(ATTEMPT_TYPES)}"
-    )
+    waves = f"{folder}/run-{run['run_id']}"
+    due = ChangeTable(spark, f"{waves}/due", FRONTIER_SCHEMA)
+    made = ChangeTable(spark, f"{waves}/attempts", f"{FRONTIER_SCHEMA}, host string, {ddl(ATTEMPT_TYPES)}")
 
     def fetch(addresses: DataFrame, label: str) -> DataFrame:
         return made.commit(fetch_politely(addresses, client, run["delay_ms"], run["retries"]), label)
@@ -68,17 +81,7 @@ def live_site_crawl(
         attempts = fetch(apply_rules(frontier, rules).where("allowed").select(frontier.columns), f"wave-{wave}")
         frontier = next_frontier(frontier, attempts, run["with_details"])
 
-    row_id = F.shiftleft("run_id", _ID_BITS) + F.col("ordinal")
-    attempts = number_within_runs(made.read(), ["requested_at", "site_id", "url", "purpose", "attempt_no"]).withColumns(
-        {"attempt_id": row_id, "capture_id": row_id, "fetched_at": F.col("requested_at")}
-    )
-    tables = {
-        "fetch_log": attempts,
-        "page_captures": attempts.where(F.col("purpose") != ROBOTS),
-        "robots_files": _robots_files(attempts),
-        "sites": sites,
-        "crawl_runs": runs.withColumn("ended_at", F.timestamp_seconds(F.lit(client.now()))),
-    }
+    tables = _as_input_tables(made.read(), sites, runs, ended=client.now())
     with publish(spark, folder, "tables") as published:
         for name, rows in tables.items():
             write_table(rows.select(empty_frame(spark, TABLES[name]).columns), f"{published}/{name}.parquet")

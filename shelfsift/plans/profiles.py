@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.operators import profiling
+from shelfsift.operators import breakdowns, profiling
 from shelfsift.operators.duplicates import keep_first
 from shelfsift.operators.kinds import BOOK_SOURCE, QUOTE_SOURCE
 from shelfsift.operators.ordering import first_per_group
@@ -13,7 +13,7 @@ from shelfsift.schemas import CANONICAL, CRAWL_ORDER
 from shelfsift.sources.exports import write_json_per_run
 from shelfsift.sources.tables import read_as_stored, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import materialize
+from shelfsift.workspace import materialize
 
 
 def _imported(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,16 +61,15 @@ def quality_report(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def category_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile each run's books by category: how many, how dear and how well rated."""
-    return profiling.category_figures(final_records(spark, input_dir, [BOOK_SOURCE]))
+    return breakdowns.category_figures(final_records(spark, input_dir, [BOOK_SOURCE]))
 
 
 def author_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile each run's quote authors: number of quotes, breadth of tags and most used tag."""
-    return profiling.author_figures(final_records(spark, input_dir, [QUOTE_SOURCE]))
+    return breakdowns.author_figures(final_records(spark, input_dir, [QUOTE_SOURCE]))
 
 
 def tag_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find tags that are used together, as a guide to merging them. Each quote counts once, as last seen."""
     valid = valid_records(spark, input_dir, [QUOTE_SOURCE])
-    pairs = profiling.related_tags(first_per_group(valid, ["fingerprint"], [F.desc("run_id"), *CRAWL_ORDER]))
-    return pairs.select("tag_a", "tag_b", "together", "quotes_a", "quotes_b", "jaccard")
+    return breakdowns.related_tags(first_per_group(valid, ["fingerprint"], [F.desc("run_id"), *CRAWL_ORDER]))

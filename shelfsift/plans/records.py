@@ -14,7 +14,7 @@ from shelfsift.schemas import CANONICAL
 from shelfsift.sources.exports import read_csv, write_csv
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import materialize, run_together
+from shelfsift.workspace import materialize, run_together
 
 _PLACE = ["record_id", "run_id", "site_id", "page_num", "pos"]
 

@@ -17,7 +17,7 @@ from shelfsift.sources.exports import write_csv_per_run, write_json, write_json_
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.tables import read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.sources.workspace import job_folder, materialize, run_together, write_table
+from shelfsift.workspace import job_folder, materialize, run_together, write_table
 
 # The moment of an import for which the caller names none, so that repeating it gives the same table.
 DEFAULT_IMPORT_TIME = datetime(2025, 4, 14, tzinfo=timezone.utc)

@@ -35,6 +35,9 @@ STORED_TYPES = {
 }
 STORED = list(STORED_TYPES)
 
+# The column that tells which write to a table a row came from.
+VERSION = "table_version"
+
 RATINGS = (1, 2, 3, 4, 5)
 
 # A crawl is one site in one run; a page or request is one address in a crawl.

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import CANONICAL, CANONICAL_TYPES, ddl
-from shelfsift.sources.workspace import create_file, exists
+from shelfsift.workspace import create_file, exists
 
 # Quotes are doubled, a backslash is ordinary, and white space and line breaks in a field are kept.
 _CSV_DIALECT = {

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.storing import as_stored, merge_upserts, misfits
-from shelfsift.schemas import STORED, TABLES
+from shelfsift.schemas import STORED, TABLES, VERSION
 from shelfsift.sources.tables import local_frame
-from shelfsift.sources.versions import VERSION, ChangeTable
+from shelfsift.sources.versions import ChangeTable
 
 log = logging.getLogger(__name__)
 

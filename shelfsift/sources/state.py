@@ -1,37 +1,37 @@
 """Fingerprint state as JSON: ``{"version": 1, "fingerprints": [...]}``, or a bare list."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.functions.binding import with_computed
-from shelfsift.functions.documents import list_at, parse_document, text_or_integer
+from shelfsift.functions.documents import listed_texts
 from shelfsift.operators.ordering import OrderedGroups
 from shelfsift.settings import max_group_rows
-from shelfsift.sources.tables import read_if_present
-from shelfsift.sources.workspace import materialize
+from shelfsift.sources.tables import empty_frame, read_if_present
+from shelfsift.workspace import exists, materialize
+
+log = logging.getLogger(__name__)
 
 STATE_VERSION = 1
 
 
 def listed_fingerprints(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by a row per ``fingerprint`` in it. A damaged file gives no rows."""
-    document = F.col("document")
-    entries = F.coalesce(list_at(document, "$.fingerprints"), list_at(document, "$"))
-    return (
-        with_computed(files, document=parse_document(F.col("body")))
-        .withColumn("fingerprint", F.explode(F.array_distinct(F.transform(entries, text_or_integer))))
-        .where(F.col("fingerprint").isNotNull())
-        .drop("body", "document")
-    )
+    entries = F.array_distinct(listed_texts(F.col("body"), "fingerprints"))
+    return files.withColumn("fingerprint", F.explode(entries)).drop("body")
 
 
 def read_state(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
     """``site_id`` and ``fingerprint`` from the ``state_files`` table, or from a folder of ``write_state``."""
     if state_dir is None:
         files = read_if_present(spark, input_dir, "state_files").select("site_id", "body")
-    else:
+    elif exists(spark, state_dir):
         lines = spark.read.text(state_dir).toDF("body")
         files = lines.withColumn("site_id", F.get_json_object("body", "$.site_id").try_cast("bigint"))
+    else:
+        log.warning("There is no state in %s, so every record counts as new", state_dir)
+        files = empty_frame(spark, "site_id bigint, body string")
     return listed_fingerprints(files)
 
 

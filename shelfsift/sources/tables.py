@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelfsift.schemas import TABLES
 from shelfsift.settings import max_files_per_batch
-from shelfsift.sources.workspace import exists, file_size
+from shelfsift.workspace import exists, file_size
 
 # Spark gives a file up to this size to very few tasks, though parsing or cleaning it keeps many busy.
 _UNSPLIT_BYTES = 32 << 20

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsift.schemas import VERSION
 from shelfsift.sources.tables import empty_frame
-from shelfsift.sources.workspace import create_file, job_folder, matching_paths
+from shelfsift.workspace import create_file, job_folder, matching_paths
 
 log = logging.getLogger(__name__)
 
 COMMIT_MARK = "_COMMITTED"
-VERSION = "table_version"
 
 _MERGED = "merged"
 _VERSION_FOLDERS = "v[0-9][0-9]*"

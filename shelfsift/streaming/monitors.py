@@ -11,8 +11,8 @@ from shelfsift.operators.progress import ALERT_SCHEMA, PROGRESS_SCHEMA, breaker_
 from shelfsift.operators.skew import salted_join
 from shelfsift.schemas import CRAWL, CRAWL_PAGE
 from shelfsift.sources.tables import empty_frame, stream_table
-from shelfsift.sources.workspace import job_folder, materialize
 from shelfsift.streaming.sinks import first_arrivals, for_each_batch, table_like
+from shelfsift.workspace import job_folder, materialize
 
 # A host's window raises an alert from this many failures, if they are this share of its attempts.
 ALERT_FAILURES = 3

@@ -7,7 +7,7 @@ import pytest
 
 from shelfsift import cli
 from shelfsift.settings import RunOptions
-from shelfsift.sources.workspace import shared_folder
+from shelfsift.workspace import shared_folder
 from tests.awkward import write_tables
 from tests.model.world import column
 from tests.reading import csv_lines, parquet_rows

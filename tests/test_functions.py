@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfsift.functions import numbers, text, timestamps, urls
+from shelfsift.functions import documents, numbers, text, timestamps, urls
 from tests.model import values
 from tests.reading import assert_gives, evaluate
 
@@ -154,3 +154,18 @@ def test_guesses_count_on_from_any_page_number(spark, source, guess):
     counters = ["0", "1", "9", "009", "199", "1090", "9" * 50]
     addresses = [re.sub("N", counter, f"https://s.test{form}") for form in forms for counter in counters]
     assert_gives(spark, guess, {address: values.guess_next(source, address) for address in addresses})
+
+
+def test_json_lists_give_their_strings_and_integers_or_nothing_at_all(spark):
+    sound = {
+        ' ["a", "", "true", "1.5", "q\\"\\u00e9\\\\", 7, -0, -12, 1.0, 1e3, true, null, ["x"], {"k": "y"}]\n': [
+            *["a", "", "true", "1.5", 'q"é\\'],
+            *["7", "0", "-12"],
+        ],
+        f"[{10**50}]": [str(10**50)],
+        '{"other": {"k": ["x"]}, "k": ["old"], "k": ["new"]}': ["new"],
+        "[]": [],
+    }
+    damaged = ['["a"', '["a', '["a",]', "['a']", '["a"] x', '["a"],["b"]', '["a", nope, "b"]', '["a" "b"]', "[01]"]
+    damaged += ['{"k": ["a"], "z": }', '{"k": ["a"]', '{"k": "[]"}', '{"k": {}}', '{"K": ["a"]}', '"a"', "7", "", None]
+    assert_gives(spark, lambda body: documents.listed_texts(body, "k"), sound | dict.fromkeys(damaged))

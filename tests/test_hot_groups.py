@@ -94,6 +94,11 @@ def test_mean_and_median_are_exact(splitting_spark):
     assert found == {n: (float(statistics.mean(xs)), float(statistics.median(xs))) for n, xs in exact.items()}
 
 
+def test_an_infinite_value_makes_the_mean_infinite(spark):
+    frame = spark.createDataFrame([(1.0,), (2.0,), (float("inf"),)], "x double")
+    assert tuple(exact_summary(frame, [], F.col("x")).select("mean", "median").first()) == (float("inf"), 2.0)
+
+
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_a_long_chain_is_followed_until_it_meets_itself(request, session):
     spark = request.getfixturevalue(session)

@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfsift.cli import JOBS
-from shelfsift.plans import changes, crawls, datasets, estimates, profiles, records, store
+from shelfsift.plans import changes, crawls, datasets, enrichment, estimates, profiles, records, store
 from shelfsift.sources.exports import read_csv
+from shelfsift.sources.state import read_state
 from shelfsift.sources.versions import ChangeTable, current_output, publish
 from tests.awkward import arrow_schema, run, write_tables
 from tests.model.compare import assert_job_is_right, assert_same_rows
@@ -97,6 +98,18 @@ def test_saved_summaries_answer_for_runs_that_are_no_longer_there(spark, awkward
     assert 20 in column(rows, "run_id")
 
 
+def test_a_saved_model_labels_books_that_it_could_not_learn_from(spark, awkward, awkward_tables, tmp_path):
+    state_dir = str(awkward.files("predict_missing_category"))
+    unlabelled = write_tables(tmp_path, raw_books=[row | {"category_raw": None} for row in awkward_tables["raw_books"]])
+    rows = rows_of(enrichment.predict_missing_category(spark, unlabelled, state_dir=state_dir))
+    assert_same_rows(rows, [row | {"category": None} for row in awkward.rows("predict_missing_category")])
+
+
+def test_a_missing_state_counts_as_empty(spark, tmp_path):
+    assert read_state(spark, str(tmp_path)).isEmpty()
+    assert read_state(spark, str(tmp_path), f"{tmp_path}/state").isEmpty()
+
+
 def test_new_checkpoints_can_be_resumed_from(spark, sample):
     state_dir = str(sample.files("resume_crawl"))
     states = {
