@@ -51,6 +51,8 @@ def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    """Label the nodes of a graph of checked size with their component's least node, so that a retry agrees."""
+
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
@@ -62,7 +64,8 @@ def _union_find(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for edge in batch.to_pylist():
-                parent[root(edge["neighbor"])] = root(edge["node"])
+                lesser, greater = sorted(map(root, edge.values()))
+                parent[greater] = lesser
         if parent:
             yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
 

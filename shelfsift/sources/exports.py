@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsift.schemas import CANONICAL, CANONICAL_TYPES, ddl
 from shelfsift.workspace import create_file, exists
@@ -53,4 +54,6 @@ def write_json(documents: DataFrame, path: str) -> None:
 
 def write_json_per_run(documents: DataFrame, path: str) -> None:
     """Write each run's row as a JSON document in the folder ``run_id=N``, with null fields kept."""
-    documents.write.partitionBy("run_id").json(path, ignoreNullFields=False)
+    # The partition column is left out of the file, so the document names its run a second time.
+    named = documents.select(F.col("run_id").alias("run"), "*")
+    named.write.partitionBy("run_id").json(path, ignoreNullFields=False)

@@ -27,6 +27,7 @@ def ids(rows):
 
 def report_of(folder, run_id):
     (document,) = json_lines(folder / f"run_id={run_id}")
+    assert document.pop("run") == run_id
     return document
 
 
