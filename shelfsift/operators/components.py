@@ -25,11 +25,11 @@ def with_component(rows: DataFrame, member: str, link: str) -> DataFrame:
     passes = []
     while edges.count() > max_group_rows(rows.sparkSession):
         passes.append(materialize(_representatives(edges, seed=len(passes))))
-        edges = _distinct_edges(_relabel(_relabel(edges, "node", passes[-1]), "neighbor", passes[-1]))
+        edges = _distinct_edges(_relabel(edges, ["node", "neighbor"], passes[-1]))
     labels = _union_find(edges)
     for representatives in reversed(passes):
-        labels = materialize(_relabel(representatives, "label", labels))
-    return _relabel(rows.withColumn("component", F.col(member)), "component", labels)
+        labels = materialize(_relabel(representatives, ["label"], labels))
+    return _relabel(rows.withColumn("component", F.col(member)), ["component"], labels)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -44,10 +44,14 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels; nodes without one stay."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    return frame.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _relabel(frame: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their labels; nodes without one stay."""
+    result = frame
+    for column in columns:
+        lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
+        joined = salted_join(result, lookup, [column], "left", sized_by=frame)
+        result = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return result
 
 
 def _union_find(edges: DataFrame) -> DataFrame:

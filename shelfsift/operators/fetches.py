@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators.kinds import union_all
 from shelfsift.operators.ordering import OrderedGroups
+from shelfsift.operators.skew import join_runs
 from shelfsift.operators.walks import BREAKER_FAILURES, LISTING, ROBOTS
 from shelfsift.schemas import CRAWL, CRAWL_PAGE, CRAWL_URL
 from shelfsift.settings import is_capped
@@ -45,7 +46,7 @@ def _attempts(log: DataFrame, *columns: str) -> OrderedGroups:
 
 def _with_attempt_limit(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     retries = F.when(F.col("retries") >= 0, F.col("retries").cast("bigint")).otherwise(DEFAULT_RETRIES)
-    return attempts.join(runs.select("run_id", "retries"), "run_id", "left").withColumn("attempt_limit", retries + 1)
+    return join_runs(attempts, runs.select("run_id", "retries"), "left").withColumn("attempt_limit", retries + 1)
 
 
 def request_outcomes(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def failures_per_crawl(requests: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(failed).alias("failed_count"),
         F.sort_array(F.collect_list(failed))["url"].alias("failed_urls"),
     )
-    with_caps = crawls.join(runs.select("run_id", "max_pages"), "run_id", "left")
+    with_caps = join_runs(crawls, runs, "left")
     return with_caps.select(*crawls.columns, ((F.col("failed_count") > 0) | is_capped()).alias("had_failures"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.numbers import parse_stock
 from shelfsift.operators.ordering import first_per_group
+from shelfsift.operators.skew import join_runs
 from shelfsift.schemas import CRAWL_ORDER
 
 OFFER = ["site_id", "fingerprint", "run_id"]
@@ -60,7 +61,7 @@ def versions(final: DataFrame, runs: DataFrame) -> DataFrame:
     values = F.struct(*VERSIONED)
     continues = (F.lag("run_no").over(by_run) == F.col("run_no") - 1) & (F.lag(values).over(by_run) == values)
     return (
-        final.join(_calendar(runs), "run_id")
+        join_runs(final, _calendar(runs))
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("version", F.sum("opens").over(by_run).cast("int"))
         .groupBy("fingerprint", "version", *VERSIONED)
@@ -78,9 +79,7 @@ def cohort_presence(valid: DataFrame, runs: DataFrame) -> DataFrame:
     calendar = _calendar(runs)
     by_run = Window.partitionBy("fingerprint").orderBy("run_no")
     sightings = (
-        valid.select("source", "fingerprint", "run_id")
-        .distinct()
-        .join(calendar, "run_id")
+        join_runs(valid.select("source", "fingerprint", "run_id").distinct(), calendar)
         .withColumn("first_run_id", F.first("run_id").over(by_run))
         .withColumn("is_back", F.lag("run_no").over(by_run) < F.col("run_no") - 1)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first
 from shelfsift.operators.fetches import is_failed_page
 from shelfsift.operators.kinds import union_all
-from shelfsift.operators.skew import salted_join
+from shelfsift.operators.skew import broadcast_if_small, join_runs, salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
 from shelfsift.schemas import CANONICAL, CRAWL, CRAWL_ORDER
 from shelfsift.settings import is_capped
@@ -27,17 +27,16 @@ def _with_baselines(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
     return runs.withColumn("baseline_run_id", F.max(F.when(F.col("published"), F.col("run_id"))).over(earlier))
 
 
-def run_schedule(runs: DataFrame, publishes: Column | None = None) -> DataFrame:
-    """The schedule of one state for all sites. By default a run replaces it if it ended and had no page cap."""
-    if publishes is None:
-        publishes = F.col("ended_at").isNotNull() & ~is_capped()
+def run_schedule(runs: DataFrame, held_back: Sequence[int] = ()) -> DataFrame:
+    """The schedule of one state for all sites. A run replaces it if it ended, had no page cap and is not held back."""
+    publishes = F.col("ended_at").isNotNull() & ~is_capped() & ~F.col("run_id").isin(list(held_back))
     return _with_baselines(runs.select("run_id", publishes.alias("published")), scope=())
 
 
 def site_schedule(crawls: DataFrame, requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The schedule of a state per site, which a crawl replaces if no page failed and its run had no page cap."""
     troubled = requests.where(is_failed_page()).select(CRAWL).distinct().withColumn("failed", F.lit(True))
-    marked = crawls.join(troubled, CRAWL, "left").join(runs.select("run_id", "max_pages"), "run_id", "left")
+    marked = join_runs(crawls.join(troubled, CRAWL, "left"), runs, "left")
     publishes = F.col("failed").isNull() & ~is_capped()
     return _with_baselines(marked.select(*CRAWL, publishes.alias("published")), scope=["site_id"])
 
@@ -52,7 +51,9 @@ def _in_roles(members: DataFrame, schedule: DataFrame, scope: Sequence[str] = ()
     both_roles = F.array(role("run_id", is_current=True), role("baseline_run_id", is_current=False))
     roles = schedule.select(*scope, "run_id", "baseline_run_id", F.inline(both_roles))
     held = members.withColumn("holder", F.struct("run_id")).drop("run_id")
-    return held.join(roles, [*scope, "holder"]).drop("holder")
+    if scope:
+        return salted_join(held, roles, [*scope, "holder"]).drop("holder")
+    return held.join(broadcast_if_small(roles), "holder").drop("holder")
 
 
 def change_counts(current: DataFrame, state: DataFrame, schedule: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +76,7 @@ def new_records(final: DataFrame, state: DataFrame, schedule: DataFrame) -> Data
     """The final records of scheduled runs whose fingerprint their baseline lacks."""
     members = union_all([final.select(RUN_RECORD), state.select("fingerprint")])
     known = _in_roles(members, schedule).where(~F.col("is_current"))
-    return final.join(schedule, "run_id", "left_semi").join(known, RUN_RECORD, "left_anti")
+    return join_runs(final, schedule, "left_semi").join(known, RUN_RECORD, "left_anti")
 
 
 def gone_records(checked: DataFrame, state: DataFrame, schedule: DataFrame) -> DataFrame:

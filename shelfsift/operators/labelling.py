@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.text import key_form
 from shelfsift.operators.ordering import first_per_group, top_per_group
+from shelfsift.operators.skew import salted_join
 from shelfsift.schemas import CRAWL_ORDER
 from shelfsift.workspace import materialize
 
@@ -75,8 +76,7 @@ def train(examples: DataFrame, suggestions: int) -> DataFrame:
 def suggest(examples: DataFrame, model: DataFrame, suggestions: int) -> DataFrame:
     """Replace ``words`` by ``suggested``, the best labels for them, best first."""
     scores = (
-        examples.select("fingerprint", F.explode("words").alias("word"))
-        .join(model, "word")
+        salted_join(examples.select("fingerprint", F.explode("words").alias("word")), model, ["word"])
         .groupBy("fingerprint", "label")
         .agg((F.sum(F.col("weight").cast("decimal(8,7)")) + F.max("prior")).alias("score"))
     )

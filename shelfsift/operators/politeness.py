@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.operators.fetches import ATTEMPT_ORDER, TOO_MANY_REQUESTS, has_failed
+from shelfsift.operators.fetches import ATTEMPT_ORDER, TOO_MANY_REQUESTS, has_failed, request_outcomes
 from shelfsift.operators.ordering import OrderedGroups
 from shelfsift.operators.robots import apply_rules
+from shelfsift.operators.skew import join_runs
 from shelfsift.operators.statistics import median, with_middle_values
 from shelfsift.operators.walks import ROBOTS
 from shelfsift.workspace import materialize
@@ -18,7 +19,7 @@ _MINUTE_US = 60_000_000
 
 def _with_delay(rows: DataFrame, runs: DataFrame) -> DataFrame:
     delay_us = F.greatest(F.coalesce("delay_ms", F.lit(DEFAULT_DELAY_MS)), F.lit(0)).cast("bigint") * 1000
-    return rows.join(runs.select("run_id", "delay_ms"), "run_id", "left").withColumn("delay_us", delay_us)
+    return join_runs(rows, runs.select("run_id", "delay_ms"), "left").withColumn("delay_us", delay_us)
 
 
 def polite_slots(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -69,9 +70,9 @@ def host_load(log: DataFrame, runs: DataFrame) -> DataFrame:
     return load.join(medians, RUN_HOST)
 
 
-def repair_requests(requests: DataFrame, rules: DataFrame) -> DataFrame:
+def repair_requests(log: DataFrame, runs: DataFrame, rules: DataFrame) -> DataFrame:
     """The allowed addresses whose latest request failed for a passing reason, each with its start on its host."""
-    latest = requests.groupBy("site_id", "url").agg(
+    latest = request_outcomes(log, runs).groupBy("site_id", "url").agg(
         F.max_by(F.struct("run_id", "host", "final_status", "purpose", "outcome"), "run_id").alias("latest"),
         F.count_if(has_failed()).alias("failed_runs"),
     )
@@ -79,6 +80,6 @@ def repair_requests(requests: DataFrame, rules: DataFrame) -> DataFrame:
     candidates = latest.where(worth_a_try).select(
         "site_id", "url", "latest.run_id", "latest.host", "latest.final_status", "failed_runs"
     )
-    allowed = materialize(apply_rules(candidates, rules).where("allowed").select(candidates.columns))
+    allowed = materialize(apply_rules(candidates, rules, sized_by=log).where("allowed").select(candidates.columns))
     queued = OrderedGroups.of(allowed, ["host"], ["site_id", "url"]).numbered("place").rows
     return queued.select(*candidates.columns, ((F.col("place") - 1) * DEFAULT_DELAY_MS).alias("start_offset_ms"))

@@ -1,11 +1,12 @@
 """Robots files: which rules bind the crawler, and what they say about an address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsift.functions.binding import with_computed
+from shelfsift.functions.binding import let, with_computed
 from shelfsift.functions.text import strip
 from shelfsift.functions.urls import percent_decode, request_target
+from shelfsift.operators.skew import find_hot_keys, spread_join
 from shelfsift.workspace import materialize
 
 AGENT_NAME = "listingbot"
@@ -50,23 +51,25 @@ def binding_rules(files: DataFrame, agent: str = AGENT_NAME) -> DataFrame:
     )
 
 
-def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rules(addresses: DataFrame, rules: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``allowed`` and the deciding ``rule_no`` to rows that are unique in ``site_id`` and ``url``.
 
     An address is not paired with every rule of its site. It is cut at the lengths that those rules
-    have, and the pieces are looked up by equality. Both lookups are materialized, so that adaptive
-    execution can broadcast them if they are small and split a large site's addresses if not.
+    have, and the pieces are looked up by equality. Both lookups are salted for the sites that are
+    large in ``addresses``, or in ``sized_by`` if that is cheaper to count.
     """
+    large_sites = find_hot_keys(addresses if sized_by is None else sized_by, ["site_id"])
     prefix = F.when(F.col("path") == "*", "").otherwise(percent_decode(F.col("path"))).alias("prefix")
     prefixes = materialize(rules.groupBy("site_id", prefix).agg(F.min(F.struct("rule_no", "allows")).alias("rule")))
-    lengths = materialize(prefixes.groupBy("site_id").agg(F.collect_set(F.length("prefix")).alias("lengths")))
-    target = F.col("target")
-    fitting = F.filter(F.coalesce("lengths", F.array()), lambda length: length <= F.length(target))
-    pieces = (
-        with_computed(addresses, target=percent_decode(request_target(F.col("url"))))
-        .join(lengths, "site_id", "left")
-        .withColumn("prefix", F.explode_outer(F.transform(fitting, lambda length: F.substring(target, 1, length))))
+    lengths = prefixes.groupBy("site_id").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    def cuts(target: Column) -> Column:
+        return F.array_distinct(F.transform("lengths", lambda length: F.substring(target, 1, length)))
+
+    pieces = F.explode_outer(let(percent_decode(request_target(F.col("url"))), cuts))
+    candidates = spread_join(addresses, lengths, ["site_id"], "left", large_sites).select(
+        *addresses.columns, pieces.alias("prefix")
     )
-    matched = pieces.join(prefixes, ["site_id", "prefix"], "left")
+    matched = spread_join(candidates, prefixes, ["site_id", "prefix"], "left", large_sites)
     decided = matched.groupBy(addresses.columns).agg(F.min("rule").alias("rule"))
     return decided.select(*addresses.columns, F.coalesce("rule.allows", F.lit(True)).alias("allowed"), "rule.rule_no")

@@ -13,6 +13,7 @@ from shelfsift.settings import max_group_rows, shuffle_tasks
 PIECES_PER_TASK = 4
 
 _LEAST_BUCKETS = 1024
+_BROADCAST_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,31 @@ def salted_join(
     Here only the right rows of hot keys are copied. Hot keys are looked for in an extra pass over
     ``left``, or over ``sized_by`` if that is a cheaper frame with at least as many rows of each key.
     """
-    hot = find_hot_keys(left if sized_by is None else sized_by, keys)
+    return spread_join(left, right, keys, how, find_hot_keys(left if sized_by is None else sized_by, keys))
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+    """Like ``salted_join``, for hot keys that were already found among some or all of the join's columns."""
     if hot is None:
         return left.join(right, list(keys), how)
     rows_per_salt = hot.rows / (PIECES_PER_TASK * shuffle_tasks(left.sparkSession))
     counts = [ceil(size / rows_per_salt) for size in hot.sizes.values()]
-    salts = F.when(hot.test, F.map_from_arrays(F.lit(list(hot.sizes)), F.lit(counts))[hot.bucket]).otherwise(1)
-    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = F.map_from_arrays(F.lit(list(hot.sizes)), F.lit(counts))[hot.bucket]
+    own_salt = F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts)
+    left = left.withColumn("_salt", F.when(hot.test, own_salt).otherwise(0))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.test, salts - 1).otherwise(0))))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Ask for a broadcast join if the frame is small by the size of its files; else leave the choice to Spark.
+
+    This is for tables with a row per run: a shuffle by run would leave the other side to a handful of tasks.
+    """
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(frame) if int(size) <= _BROADCAST_BYTES else frame
+
+
+def join_runs(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a frame that has one row per ``run_id``."""
+    return rows.join(broadcast_if_small(runs), "run_id", how)

@@ -11,7 +11,7 @@ from shelfsift.functions.binding import let
 from shelfsift.operators.chains import follow_chains
 from shelfsift.operators.kinds import BOOK_SOURCE, Source, by_source, union_all
 from shelfsift.operators.pages import latest_pages, unpack
-from shelfsift.operators.skew import salted_join
+from shelfsift.operators.skew import join_runs, salted_join
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, SOURCE_NAMES
 from shelfsift.settings import run_takes, within_page_cap
 from shelfsift.workspace import materialize, run_together
@@ -26,7 +26,7 @@ def captured_crawls(captures: DataFrame, sites: DataFrame, runs: DataFrame) -> D
     """The crawls of known runs and sources that have captures, with their site's and run's settings."""
     known_sites = sites.where(F.col("source").isin(*SOURCE_NAMES)).select("site_id", "source", "start_url")
     options = runs.select("run_id", "sources", "max_pages", "with_details")
-    return materialize(captures.select(CRAWL).distinct().join(known_sites, "site_id").join(options, "run_id"))
+    return materialize(join_runs(captures.select(CRAWL).distinct().join(known_sites, "site_id"), options))
 
 
 def linked_pages(captures: DataFrame, **fields: Column) -> DataFrame:
@@ -148,7 +148,8 @@ class Scrape:
         """One row per record on a walked listing page. Books get their category and, on request, description."""
         records = self._listed(source)
         if source is BOOK_SOURCE:
-            records = records.join(self._book_facts(), [*CRAWL, "source_url"], "left")
+            on_any_page = unpack(self._pages, BOOKS)
+            records = salted_join(records, self._book_facts(), [*CRAWL, "source_url"], "left", sized_by=on_any_page)
         return records.select(*CRAWL, "page_num", "pos", "fetched_at", *source.fields.values())
 
     def missing_pages(self) -> DataFrame:
@@ -157,11 +158,8 @@ class Scrape:
         missing = failed_steps.select(*CRAWL_URL, "source", "purpose").distinct()
         if BOOK_SOURCE not in self._sources:
             return missing
-        wanted = (
-            self._listed(BOOK_SOURCE)
-            .join(self._runs_with_details, "run_id")
-            .select(*CRAWL, F.col("source_url").alias("url"))
-        )
+        books = join_runs(self._listed(BOOK_SOURCE), self._runs_with_details)
+        wanted = books.select(*CRAWL, F.col("source_url").alias("url"))
         details = wanted.dropna().distinct().join(self._pages, CRAWL_URL, "left_anti")
         return missing.unionByName(details.withColumns({"source": F.lit(BOOKS), "purpose": F.lit(DETAIL)}))
 
@@ -171,14 +169,10 @@ class Scrape:
         return unpack(steps.join(pages, CRAWL_URL).drop("url"), source.name)
 
     def _book_facts(self) -> DataFrame:
-        """Category and description by address; materialized, so that adaptive execution may split a hot address."""
+        """Per crawl and book address, its category and description."""
         categories = book_categories(self._steps, self._pages.withColumn("book_urls", F.col(f"{BOOKS}.source_url")))
-        described = self._pages.where(F.col("description").isNotNull()).join(self._runs_with_details, "run_id")
-        facts = union_all(
-            [categories.withColumnRenamed("book_url", "url"), described.select(*CRAWL_URL, "description")]
-        )
-        return materialize(
-            facts.groupBy(*CRAWL, F.col("url").alias("source_url")).agg(
-                F.max("category").alias("category_raw"), F.max("description").alias("description_raw")
-            )
+        described = join_runs(self._pages.where(F.col("description").isNotNull()), self._runs_with_details)
+        facts = [categories.withColumnRenamed("book_url", "url"), described.select(*CRAWL_URL, "description")]
+        return union_all(facts).groupBy(*CRAWL, F.col("url").alias("source_url")).agg(
+            F.max("category").alias("category_raw"), F.max("description").alias("description_raw")
         )

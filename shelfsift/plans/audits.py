@@ -19,36 +19,52 @@ from shelfsift.workspace import materialize, run_together, write_table
 
 
 def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Account for every raw row per run and source: collected less rejected and duplicates is the final count."""
+    """Balance each run's books, quotes and their total: every collected row is rejected, a duplicate or final."""
     return accounting.account_rows(accounting.run_accounts(checked_records(spark, input_dir)))
 
 
 def rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count per run and source how often each rule rejects a record."""
+    """Show which validation rules cost each run and source the most rows.
+
+    A row counts under each of its reasons; ``only_reason`` counts those that mending this one rule would
+    save.
+    """
     return accounting.reason_counts(checked_records(spark, input_dir))
 
 
 def cleaning_impact(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show per run and field how many values arrive missing, are lost in cleaning, or are rewritten by it."""
+    """Measure what cleaning does to each field, per run, to spot a cleaner that destroys data.
+
+    A value is ``missing`` if it came as null, ``lost`` if cleaning made it null, and otherwise ``kept``.
+    """
     return union_all(
         accounting.field_changes(source.clean(raw_records(spark, input_dir, source)), source) for source in SOURCES
     )
 
 
 def site_quality_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score each site's delivery per run, and flag sites whose rejects jump or whose volume collapses."""
+    """Compare what each site delivered in a run with its delivery before, to catch a broken collector.
+
+    A site is flagged when its share of rejects rises to a quarter, or when less than half as many rows
+    arrive.
+    """
     return accounting.delivery_drift(checked_records(spark, input_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Audit what duplicate removal merged: records of another spelling, address or price may be other things."""
+    """Describe each group of duplicates, to find different things that share a fingerprint.
+
+    Many spellings or addresses, or a wide span of prices, make a group suspect.
+    """
     return merged_groups(valid_records(spark, input_dir))
 
 
 def run_summary_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """The audit report of each run: times, counts that reconcile, failed pages, changes since the last state, success.
+    """Report on every run in ``crawl_runs``, from its delivered records, its fetch log and the saved state.
+
+    A run ``had_failures`` if a page failed or it had a page cap, and ``succeeded`` if any record remains.
 
     Publishes ``report/run_id=N``, a nested JSON document that also holds the settings, the counts and
     failed URLs per source and the quality profile, and the table ``failed_pages``.

@@ -27,12 +27,15 @@ def _runs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_state_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load saved fingerprint state in both of its JSON forms, treating damaged files as empty."""
+    """List the different fingerprints in each state file. A file that is not sound JSON has none."""
     return listed_fingerprints(read_table(spark, input_dir, "state_files")).select("file_id", "fingerprint", "site_id")
 
 
 def incremental_counts(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Count per run the records that are new, unchanged and no longer present against the state before it."""
+    """Say how each run's set of fingerprints differs from the last published state, in three counts.
+
+    A run publishes its set if it ended and had no page cap. Changed values do not make a record new.
+    """
     schedule = incremental.run_schedule(_runs(spark, input_dir))
     return incremental.change_counts(valid_records(spark, input_dir), read_state(spark, input_dir, state_dir), schedule)
 
@@ -53,9 +56,12 @@ def export_new_records(final: DataFrame, state: DataFrame, schedule: DataFrame,
 def new_records_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Export only each run's new records, then save the state. Runs that were stopped or capped leave it alone.
+    """Hand on the final records that the state before their run did not know, and move the state on.
+
+    A run that was stopped or capped leaves the state alone, so that what it missed does not look new later.
 
-    Publishes ``new_records/run_id=N`` as CSV together with ``state``, which so never gets ahead of the export.
+    Publishes ``new_records/run_id=N`` as CSV together with ``state``, which so never gets ahead of the
+    export.
     """
     final, state = numbered_records(spark, input_dir), read_state(spark, input_dir, state_dir)
     with publish(spark, output_dir, "new_records_export") as folder:
@@ -63,7 +69,7 @@ def new_records_export(
 
 
 def vanished_records(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
-    """List the records that each run no longer has, and tell those that were only rejected from those that are gone."""
+    """Name the records of the last published state that a run lacks, with the ``cause``: 'rejected' or 'absent'."""
     schedule = incremental.run_schedule(_runs(spark, input_dir))
     return incremental.gone_records(
         checked_records(spark, input_dir), read_state(spark, input_dir, state_dir), schedule
@@ -73,7 +79,7 @@ def vanished_records(spark: SparkSession, input_dir: str, state_dir: str | None
 def gated_state_publish(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Keep a state per site that only complete crawls may replace, so that failed pages never make records look new.
+    """Track each site's fingerprints on its own, and move them on only after a crawl without failure or page cap.
 
     Returns each crawl's change counts, and publishes the last ``state`` of every site.
     """
@@ -90,7 +96,7 @@ def gated_state_publish(
 
 
 def new_records_by_key(spark: SparkSession, input_dir: str, key: Column | None = None) -> DataFrame:
-    """Find new records under another identity, so that a retitled book or a reattributed quote need not count as new.
+    """List the valid records whose key their source's previous run did not have, for a key other than the fingerprint.
 
     ``key`` is an expression over the canonical columns; by default a book's address and a quote's wording.
     """
@@ -100,22 +106,26 @@ def new_records_by_key(spark: SparkSession, input_dir: str, key: Column | None =
 
 
 def compare_runs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Regression check between successive datasets: which records were added, removed, or changed in which columns."""
+    """List what was added, removed or changed from each run's dataset to the next, naming the changed columns."""
     return incremental.dataset_differences(final_records(spark, input_dir), _runs(spark, input_dir))
 
 
 def price_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Track how each shop changes the price of each book from crawl to crawl."""
+    """List each change of a shop's price for a book, against the last run in which that shop had it."""
     return history.price_moves(history.offers(valid_records(spark, input_dir, [BOOK_SOURCE])))
 
 
 def stock_movements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Track inventory from the availability text: books that sell out, come back, or change in stock."""
+    """List each change in the number of copies that a shop states: 'up', 'down', 'sold_out' or 'back_in_stock'."""
     return history.stock_moves(history.offers(valid_records(spark, input_dir, [BOOK_SOURCE])))
 
 
 def record_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every version of each record with the runs it was valid for, and publish them as the table ``history``."""
+    """Turn the runs' datasets into versions of each record, and publish them as the table ``history``.
+
+    A version ends when category, price, rating, tags or availability change, or when a run lacks the
+    record.
+    """
     with publish(spark, output_dir, "record_history") as folder:
         return write_table(
             history.versions(final_records(spark, input_dir), _runs(spark, input_dir)), f"{folder}/history"
@@ -123,5 +133,5 @@ def record_history(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def record_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how long records stay listed: of those first seen in a run, how many each later run has or gets back."""
+    """Follow the records that first appeared in one run through all later runs, to see how fast listings turn over."""
     return history.cohort_presence(valid_records(spark, input_dir), _runs(spark, input_dir))

@@ -16,6 +16,7 @@ from shelfsift.operators.accounting import run_accounts
 from shelfsift.operators.duplicates import RUN_RECORD, split_off_duplicates
 from shelfsift.operators.kinds import SOURCES, Source
 from shelfsift.operators.profiling import quality_documents
+from shelfsift.operators.skew import join_runs
 from shelfsift.operators.validation import is_valid, with_evidence
 from shelfsift.operators.walks import Scrape
 from shelfsift.plans.changes import export_new_records
@@ -71,7 +72,11 @@ class _Harvest:
 
 
 def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean both raw sources into one schema, validate, keep the first of all duplicates, and write each dataset."""
+    """Build each run's dataset from the records that collectors delivered.
+
+    Books and quotes are cleaned and validated. Of the valid records with one fingerprint, on whatever site,
+    the first in crawl order stays; ``ordinal`` numbers those within the run. Run options play no part.
+    """
     harvest = _Harvest(*check_each_source(spark, lambda source: raw_records(spark, input_dir, source), with_evidence))
     with publish(spark, output_dir, "final_dataset") as folder:
         final = harvest.write_with_reports(run_accounts(harvest.checked), folder)
@@ -81,12 +86,16 @@ def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None =
 def partial_run_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """Build each run's dataset under its own options: chosen sources, page cap, and descriptions only on request."""
+    """Build the datasets from only those delivered records that each run asked for.
+
+    Rows of other sources or beyond the page cap are dropped before duplicates are looked for, so they
+    displace nothing. Descriptions need ``with_details``. Any page cap marks the result as ``incomplete``.
+    """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs")).withColumn("incomplete", is_capped())
 
     def taken(source: Source) -> DataFrame:
         raw = raw_records(spark, input_dir, source)
-        rows = raw.join(runs.where(run_takes(F.lit(source.name))), "run_id").where(within_page_cap(F.col("page_num")))
+        rows = join_runs(raw, runs.where(run_takes(F.lit(source.name)))).where(within_page_cap(F.col("page_num")))
         if description := source.fields.get("description"):
             rows = rows.withColumn(description, F.when(F.col("with_details"), F.col(description)))
         return rows.select(raw.columns)
@@ -94,7 +103,7 @@ def partial_run_dataset(
     harvest = _Harvest(*check_each_source(spark, taken, with_evidence))
     with publish(spark, output_dir, "partial_run_dataset") as folder:
         final = harvest.write_with_reports(reports.with_times_and_settings(run_accounts(harvest.checked, runs)), folder)
-    return final.join(runs, "run_id").select(*RUN_RECORD, "site_id", "page_num", "record_id", *CANONICAL, "incomplete")
+    return join_runs(final, runs).select(*RUN_RECORD, "site_id", "page_num", "record_id", *CANONICAL, "incomplete")
 
 
 def _harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame, folder: str) -> tuple[_Harvest, DataFrame]:
@@ -118,7 +127,10 @@ def _harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame, fold
 def crawl_to_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """From captured HTML to each run's dataset and report: walk, extract, clean, validate and remove duplicates.
+    """Build each run's dataset and report from its captured HTML.
+
+    The records are those of the two scrape jobs, treated as in ``final_dataset``. A book that is on no
+    category page therefore ends among the rejects.
 
     The output also has the table ``failed_pages``, with every address that a walk found no page for.
     """
@@ -141,8 +153,8 @@ def complete_run(
 
     Adds ``new_records`` and ``state`` to the output of ``crawl_to_dataset``. Only a run without any
     failure or page cap replaces the state. The records are loaded into the database at
-    ``database_url`` or else into the record table ``records``; a failed load shows in the report and
-    stops nothing. Returns one summary row per run.
+    ``database_url`` or else, once per run, into the record table ``records``; a failed load shows in the
+    report and stops nothing. Returns one summary row per run.
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
     state = read_state(spark, input_dir, state_dir)
@@ -157,13 +169,12 @@ def complete_run(
     with publish(spark, output_dir, "complete_run") as folder:
         harvest, run_reports = _harvest_captures(spark, input_dir, runs, folder)
         final, run_reports = harvest.write_records(run_reports, folder)
-        schedule = incremental.run_schedule(run_reports, F.col("end_time").isNotNull() & ~F.col("had_failures"))
-        changes = incremental.change_counts(final, state, schedule)
+        troubled = run_reports.where("had_failures").select("run_id").collect()
+        schedule = incremental.run_schedule(runs, held_back=[run["run_id"] for run in troubled])
+        compared = reports.with_changes(run_reports, incremental.change_counts(final, state, schedule))
         profiled, loads, _ = run_together(
             spark,
-            lambda: materialize(
-                reports.with_changes(run_reports, changes).join(quality_documents(final, runs), "run_id")
-            ),
+            lambda: materialize(compared.join(quality_documents(final, runs), "run_id")),
             lambda: load(final),
             lambda: export_new_records(final, state, schedule, folder),
         )

@@ -16,12 +16,12 @@ SUGGESTED_TAGS = 3
 
 
 def book_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recognise one book across changes of title and address, which look like a vanished and a new record."""
+    """Group the book fingerprints that ever shared a detail page, directly or through others: one book, renamed."""
     return book_groups(valid_records(spark, input_dir, [BOOK_SOURCE]))
 
 
 def author_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell which spellings name one author, by the biography addresses that quotes link to."""
+    """Group the author names that ever shared a biography page, directly or through others, under the usual one."""
     return author_groups(valid_records(spark, input_dir, [QUOTE_SOURCE]))
 
 
@@ -39,10 +39,10 @@ def _learn_and_suggest(examples: DataFrame, suggestions: int, folder: str, state
 def predict_missing_category(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Learn categories from titles and descriptions, to propose one for books that would be rejected for lacking it.
+    """Guess every book's category from the words of its title and description, to fill in missing ones.
 
-    Publishes the ``model`` and its ``evaluation``: held-out accuracy beside that of the most common category.
-    Pass that folder as ``state_dir`` to use the model again without training.
+    Publishes the ``model`` and its ``evaluation``: held-out accuracy beside that of the most common
+    category. Pass that folder as ``state_dir`` to use the model again without training.
     """
     books = checked_records(spark, input_dir, [BOOK_SOURCE])
     examples = labelling.labelled_examples(
@@ -56,10 +56,10 @@ def predict_missing_category(
 def suggest_quote_tags(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Learn tags from quote texts, to propose three for quotes that have none.
+    """Offer three tags for every quote from the words of its text, to fill in missing ones.
 
-    Publishes the ``model`` and its ``evaluation``: the held-out hit rate beside that of the most common tags.
-    Pass that folder as ``state_dir`` to use the model again without training.
+    Publishes the ``model`` and its ``evaluation``: the held-out hit rate beside that of the most common
+    tags. Pass that folder as ``state_dir`` to use the model again without training.
     """
     quotes = checked_records(spark, input_dir, [QUOTE_SOURCE])
     examples = labelling.labelled_examples(quotes, F.col("name_or_title"), split_tags(F.col("tags")), "tags")

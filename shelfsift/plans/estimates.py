@@ -28,9 +28,10 @@ def _summaries(
 def approx_distinct_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the different records, addresses, categories, authors and tags per run and over all runs so far.
+    """Count roughly how many fingerprints, addresses, categories, authors and tags each run has, and all up to it.
 
-    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these again.
+    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these
+    again.
     """
 
     def summarize(valid: DataFrame) -> DataFrame:
@@ -43,28 +44,32 @@ def approx_distinct_counts(
 def approx_incremental_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Estimate new, unchanged and vanished records between any two runs, without comparing their fingerprints.
+    """Count roughly what came, stayed and went between every two runs, from one sketch per run.
 
-    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these again.
+    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these
+    again.
     """
     with publish(spark, output_dir, "approx_incremental_counts") as folder:
         return sketches.overlap_estimates(_summaries(spark, input_dir, folder, state_dir, sketches.set_summaries))
 
 
 def approx_price_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the median and spread of book prices per category over all crawls."""
+    """Give each category's prices at about 5, 25, 50, 75 and 95 percent, over the valid books of all runs."""
     return sketches.price_quantiles(valid_records(spark, input_dir, [BOOK_SOURCE]))
 
 
 def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the records, authors and tags that dominate all crawls, without counting every rare value."""
+    """List the fingerprints, authors and tags that make up about one in 200 of their kind or more."""
     return sketches.frequent_values(sketches.values_of(valid_records(spark, input_dir), "fingerprint", "author"))
 
 
 def approx_seen_filter(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Condense the saved state into a compact ``filter`` that tells surely new records from probably known ones."""
+    """Publish the saved state as a Bloom ``filter``, and ask it about every valid fingerprint.
+
+    ``maybe_seen`` is true for all known fingerprints and very few others.
+    """
     with publish(spark, output_dir, "approx_seen_filter") as folder:
         sketches.SeenFilter.of(read_state(spark, input_dir, state_dir)).save(f"{folder}/filter")
     records = valid_records(spark, input_dir).select("fingerprint", "source").distinct()

@@ -17,49 +17,59 @@ def _log_and_runs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataF
 
 
 def fetch_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reduce logged attempts to one outcome per request: 'ok', 'refused', 'exhausted' or 'abandoned'."""
+    """Say how each request in the log ended: 'ok', 'refused', 'exhausted' or 'abandoned'.
+
+    A request is all attempts at one address in one crawl. It is refused by an answer not worth retrying,
+    exhausted if the run's retries were used up, and abandoned if the crawler gave up sooner.
+    """
     return logged_requests(spark, input_dir).drop(*fetches.ATTEMPT_ORDER)
 
 
 def retry_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every repeated attempt against the retry policy: called for, within the limit, and after the backoff?"""
+    """Flag the retries that came too soon, followed a final answer, or went beyond the run's limit.
+
+    The first retry may come at once; then the wait is 2 seconds and doubles, up to 120.
+    """
     return fetches.audit_retries(*_log_and_runs(spark, input_dir))
 
 
 def failed_pages_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the failed pages of each crawl, and say whether the crawl counts as incomplete."""
+    """Give each logged crawl its failed addresses, robots files aside, in the order in which they were first tried."""
     return fetches.failures_per_crawl(logged_requests(spark, input_dir), read_table(spark, input_dir, "crawl_runs"))
 
 
 def circuit_breaker_cut(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each crawl's third failed listing page in succession, and mark all that was requested past it."""
+    """Show where each logged crawl should have stopped, at three failed listing pages in succession.
+
+    Requests after the one that ``tripped`` the breaker are not ``kept``.
+    """
     return fetches.apply_breaker(*_log_and_runs(spark, input_dir))
 
 
 def request_slot_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each logged attempt the earliest start that keeps the polite delay between requests to one host."""
+    """Work out when each logged attempt could have started, had the run's delay been kept on its host."""
     return politeness.polite_slots(*_log_and_runs(spark, input_dir))
 
 
 def politeness_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show per run and host how hard the crawlers hit it, how it answered, and how often the delay was broken."""
+    """Measure the load that each run put on each host, and how often it came closer than its delay allows."""
     return politeness.host_load(*_log_and_runs(spark, input_dir))
 
 
 def robots_rules(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Parse each site's robots file into the ordered rules that bind the crawler."""
+    """List, in file order, the allow and disallow rules that each site's robots file has for this crawler."""
     return binding_rules(read_table(spark, input_dir, "robots_files"))
 
 
 def robots_filter(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Decide for every requested address whether its site's robots rules allow it; the first matching rule decides."""
+    """Hold each logged address against its site's robots rules. The first rule that matches decides."""
     log = read_table(spark, input_dir, "fetch_log")
     addresses = log.groupBy("site_id", "url").agg(F.count_distinct("attempt_id").alias("attempts"))
-    return apply_rules(addresses, robots_rules(spark, input_dir))
+    return apply_rules(addresses, robots_rules(spark, input_dir), sized_by=log)
 
 
 def mask_credentials(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hide the passwords in logged addresses, and publish a ``fetch_log.parquet`` that can be shared."""
+    """Publish a ``fetch_log.parquet`` that is safe to pass on, with ``***`` for each password in an address."""
     url = F.col("url")
     log = read_table(spark, input_dir, "fetch_log").withColumns(
         {"url": mask_password(url), "had_password": has_password(url)}
@@ -70,15 +80,20 @@ def mask_credentials(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def page_delivery_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reconcile the log with the delivered records: pages that gave nothing, were never fetched, or were read twice."""
+    """List the listing pages on which the fetch log and the delivered records disagree.
+
+    The ``problem`` is 'no_records', 'not_logged', 'not_fetched' or 'read_twice'.
+    """
     return fetches.delivery_gaps(logged_requests(spark, input_dir), delivered_rows(spark, input_dir))
 
 
 def refetch_plan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Plan a polite repair crawl for the addresses whose latest request failed for a passing reason.
+    """Queue the addresses that may work on another try, half a second apart on each host.
+
+    These are the ones that robots rules allow and whose latest request was exhausted or abandoned.
 
     Publishes the ``work_list``, sorted by host and start.
     """
-    plan = politeness.repair_requests(logged_requests(spark, input_dir), robots_rules(spark, input_dir))
+    plan = politeness.repair_requests(*_log_and_runs(spark, input_dir), robots_rules(spark, input_dir))
     with publish(spark, output_dir, "refetch_plan") as folder:
         return write_table(plan.orderBy("host", "start_offset_ms"), f"{folder}/work_list")

@@ -49,12 +49,12 @@ def live_site_crawl(
     options: RunOptions = RunOptions(),
     client: WebClient = WebClient(),
 ) -> DataFrame:
-    """Fetch the sites over the network for the latest run, with robots checks, spaced requests, retries and a breaker.
+    """Crawl the sites over the network for the latest run, politely and within their robots rules.
 
     All sites advance together, one page per wave. Each wave is committed, so a call with the same
-    ``output_dir`` goes on after the last one. The published folder holds ``page_captures``,
-    ``fetch_log``, ``robots_files``, ``sites`` and ``crawl_runs``, and is the ``input_dir`` of the other
-    jobs. Returns the fetch log.
+    ``output_dir`` goes on after the last one. The published folder holds ``page_captures``, ``fetch_log``,
+    ``robots_files``, ``sites`` and ``crawl_runs``, and is the ``input_dir`` of the other jobs. Returns the
+    fetch log.
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs")).orderBy(F.desc("run_id")).limit(1)
     sites, run = read_table(spark, input_dir, "sites"), runs.first()
@@ -89,6 +89,9 @@ def live_site_crawl(
 
 
 def external_database_upsert(spark: SparkSession, input_dir: str, database_url: str) -> DataFrame:
-    """Upsert each run's dataset into a relational database in one transaction, creating table and index if missing."""
+    """Apply the runs' datasets to the table ``records`` of a JDBC database, one transaction per run.
+
+    The table and its index are created if they are missing. Returns what each load did.
+    """
     final = materialize(final_records(spark, input_dir).select(*RUN_RECORD, *CANONICAL))
     return load_into_database(final, read_table(spark, input_dir, "crawl_runs"), database_url)

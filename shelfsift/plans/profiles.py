@@ -21,32 +21,41 @@ def _imported(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the null and empty values in each canonical column of the imported records."""
+    """Show how many imported records leave each canonical column null or empty, and what percentage that is."""
     return profiling.empty_values(_imported(spark, input_dir))
 
 
 def price_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the lowest, highest, mean and exact median price of the imported books."""
+    """Summarise the finite prices of the imported books in one row; mean and median are exact before rounding."""
     return profiling.price_figures(_imported(spark, input_dir))
 
 
 def rating_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the imported books by star rating, with unused ratings shown as zero."""
+    """Show how many imported books have one, two, three, four and five stars."""
     return profiling.books_per_rating(_imported(spark, input_dir))
 
 
 def top_values(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the ten most frequent categories, authors and tags of the imported records, and how many there are."""
+    """Rank the book categories, quote authors and quote tags of the imported records, ten of each.
+
+    Ties go to the first value by code point. ``distinct_values`` is the field's exact number of values.
+    """
     return profiling.most_frequent(_imported(spark, input_dir))
 
 
 def dataset_verification(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check the imported records before release: layout, prices, ratings, missing fields, encoding and time stamps."""
+    """Run the release checks on the imported records, and name the first row that fails each.
+
+    Raises ValueError if the table does not have the canonical columns.
+    """
     return release_checks(read_as_stored(spark, input_dir, "imported_records"), "row_id")
 
 
 def quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile each run's dataset: empty values, prices, ratings, distinct counts and the most frequent values.
+    """Describe the quality of each run's dataset, as rows of metric, item and value.
+
+    It covers what ``null_profile``, ``price_statistics``, ``rating_distribution`` and ``top_values`` show
+    for imports.
 
     Publishes each profile as one nested JSON document under ``quality/run_id=N``.
     """
@@ -60,16 +69,19 @@ def quality_report(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def category_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile each run's books by category: how many, how dear and how well rated."""
+    """Rank the categories of each run's dataset by size, with their prices and mean rating."""
     return breakdowns.category_figures(final_records(spark, input_dir, [BOOK_SOURCE]))
 
 
 def author_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile each run's quote authors: number of quotes, breadth of tags and most used tag."""
+    """Show for each author in a run's dataset how many quotes there are and how they are tagged."""
     return breakdowns.author_figures(final_records(spark, input_dir, [QUOTE_SOURCE]))
 
 
 def tag_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find tags that are used together, as a guide to merging them. Each quote counts once, as last seen."""
+    """List the tags that share at least two quotes; a ``jaccard`` near 1 suggests that they mean the same.
+
+    A quote counts once, with the tags that it had in its latest run.
+    """
     valid = valid_records(spark, input_dir, [QUOTE_SOURCE])
     return breakdowns.related_tags(first_per_group(valid, ["fingerprint"], [F.desc("run_id"), *CRAWL_ORDER]))

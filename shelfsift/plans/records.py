@@ -24,12 +24,18 @@ def _as_delivered(cleaned: DataFrame) -> list[str]:
 
 
 def clean_books(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Clean raw book records into the twelve canonical columns: text, price, rating and address."""
+    """Give every delivered book its canonical columns; a value that cannot be read becomes null.
+
+    Texts are tidied, the price is the first amount in its text, and the rating the first number word.
+    """
     return BOOK_SOURCE.clean(raw_records(spark, input_dir, BOOK_SOURCE)).select("record_id", *CANONICAL)
 
 
 def clean_quotes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean raw quote records into the twelve canonical columns: bare text, author, sorted tags and absolute addresses.
+    """Give the delivered quotes their canonical columns; a value that cannot be read becomes null.
+
+    The text loses its quotation marks, the tags become one sorted text, and the author link becomes
+    absolute.
 
     Rows whose addresses cannot be read are left out, and published as the table ``unreadable``.
     """
@@ -40,18 +46,22 @@ def clean_quotes(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def normalize_urls(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Resolve relative addresses and keep only well-formed web addresses, marking records with unreadable ones."""
+    """Show the clean addresses of all delivered records; anything but a sound web address becomes null.
+
+    ``cleaning_error`` marks a quote whose author link cannot be resolved, because it or its page has a
+    broken host.
+    """
     cleaned = clean_addresses(delivered_rows(spark, input_dir))
     return cleaned.select("source", "record_id", "source_url", "author_url", "cleaning_error")
 
 
 def reclean_imported_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Bring records that arrive already typed to the same clean form as crawled ones."""
+    """Apply the cleaning rules to imported records, so that they compare with crawled ones. No row is dropped."""
     return reclean_rows(read_table(spark, input_dir, "imported_records")).select("row_id", *CANONICAL, "cleaning_error")
 
 
 def validate_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check imported records against the rules of their source, and give every reason for which one fails.
+    """List for each imported record, as it is, the validation rules that it breaks.
 
     Publishes them with their reasons under ``records/verdict=valid`` and ``records/verdict=rejected``.
     """
@@ -63,7 +73,7 @@ def validate_records(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def quarantine_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set aside every raw record that fails cleaning or validation, with its reasons and the place it came from.
+    """Collect the delivered rows that no dataset takes, with why and where they were listed, for later repair.
 
     Publishes the table ``quarantine``, partitioned by run and source, with all scraped fields.
     """
@@ -78,13 +88,13 @@ def quarantine_rejects(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def fingerprint_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each imported record the identity that duplicates, state and the record table all rely on."""
+    """Show each imported record's match key and the fingerprint made from it."""
     records = read_table(spark, input_dir, "imported_records")
     return records.select("row_id", match_key().alias("match_key"), fingerprint().alias("fingerprint"))
 
 
 def dedupe_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split imported records into first occurrences and later duplicates, and point each at the one that is kept.
+    """Number the imported records within each fingerprint by ``row_id``; all but the first are duplicates.
 
     Publishes the tables ``unique`` and ``duplicates``, each in ``row_id`` order.
     """
@@ -100,7 +110,10 @@ def dedupe_records(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export imported records as the twelve-column CSV and read it back, to prove that awkward values survive."""
+    """Write the imported records as CSV and return what a reader gets from those files.
+
+    Only ``row_id`` and the difference between null and the empty text are lost.
+    """
     with publish(spark, output_dir, "csv_round_trip") as folder:
         write_csv(read_table(spark, input_dir, "imported_records"), f"{folder}/dataset")
     return read_csv(spark, f"{folder}/dataset")

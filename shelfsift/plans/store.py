@@ -28,7 +28,10 @@ def _open_store(spark: SparkSession, input_dir: str, folder: str) -> RecordStore
 
 
 def upsert_record_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each run's dataset into the record table, keeping when each record was first and last seen.
+    """Apply the runs' datasets to the record table in order, and return the table.
+
+    A known record takes all new values but keeps ``first_seen_at``. A run with a price that the table
+    cannot hold is refused whole, and later runs still apply.
 
     The table lives in ``records`` and starts from ``stored_records``. A later call with the same
     ``output_dir`` goes on with the runs not yet applied. ``loads`` tells which runs failed, and why.
@@ -43,7 +46,7 @@ def upsert_record_store(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def store_load_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each run into the record table as a best-effort step, and report inserted and updated counts or the failure.
+    """Apply the runs' datasets to the record table, and say for each run what that did or why it failed.
 
     The CSV ``datasets`` are published before any load, so that they stay valid whatever happens to it.
     """
@@ -61,9 +64,13 @@ def store_load_report(spark: SparkSession, input_dir: str, output_dir: str | Non
 def import_into_store(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, imported_at: datetime = DEFAULT_IMPORT_TIME
 ) -> DataFrame:
-    """Take the imported records into the record table: validate, fingerprint, remove duplicates, convert and upsert.
+    """Upsert the imported records into the record table, and say what happened to each of its rows.
+
+    Only valid records that fit the table's types are taken, uncleaned, and of each fingerprint the one with
+    the least ``row_id``.
 
-    Publishes the merged ``stored_records.parquet``, the ``rejected`` rows with their reasons, and a ``report``.
+    Publishes the merged ``stored_records.parquet``, the ``rejected`` rows with their reasons, and a
+    ``report``.
     """
     imported = read_table(spark, input_dir, "imported_records").withColumn("fingerprint", fingerprint())
     checked = storing.with_misfit_reasons(with_computed(imported, reasons=reasons()))
@@ -83,7 +90,10 @@ def import_into_store(
 
 
 def stale_stored_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find rows of the record table that no run has seen again, since upserts never delete them."""
+    """List the stored records that no run delivered, with their age in days, as candidates for removal.
+
+    ``url_still_listed`` hints that a book was only renamed.
+    """
     latest_start_us = read_table(spark, input_dir, "crawl_runs").agg(F.max(F.unix_micros("started_at"))).first()[0]
     return storing.unseen_rows(
         read_table(spark, input_dir, "stored_records"), valid_records(spark, input_dir), latest_start_us
@@ -91,7 +101,7 @@ def stale_stored_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rekey_record_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair keys made by older rules: recompute the fingerprints and merge rows that turn out to be one record.
+    """Move stored records whose key is outdated to today's fingerprint; of rows that meet, the last seen wins.
 
     Returns the repaired rows, and publishes the whole table as ``stored_records.parquet``.
     """

@@ -21,7 +21,7 @@ WINDOW = "10 minutes"
 
 
 def stream_failure_rates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the failure rate of each host in ten-minute ``windows``, and raise an alert when it is high."""
+    """Maintain each host's attempts and failures in ten-minute ``windows``, with an ``alert`` for the bad ones."""
     folder = job_folder(spark, output_dir, "stream_failure_rates")
     log = stream_table(spark, input_dir, "fetch_log")
     failures = F.count_if(~is_success(F.col("status")))
@@ -58,7 +58,7 @@ def _keep_per_crawl(
 
 
 def stream_breaker_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert when three listing pages in succession are down, and withdraw it if a late success arrives.
+    """Maintain the crawls in which three successive listing pages have been tried and none has answered.
 
     In the table ``alerts``, a newer row without ``tripped_page`` withdraws a crawl's alert.
     """
@@ -70,7 +70,7 @@ def stream_breaker_alerts(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def stream_crawl_progress(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match fetched pages with delivered records, to keep each crawl's ``progress`` and the page to resume at."""
+    """Maintain each crawl's ``progress``; its ``resume_page`` is the first one not both fetched and delivered."""
     folder = job_folder(spark, output_dir, "stream_crawl_progress")
     fetches = stream_table(spark, input_dir, "fetch_log").where(is_listing_page() & is_success(F.col("status")))
     deliveries = [stream_table(spark, input_dir, source.raw_table) for source in SOURCES]

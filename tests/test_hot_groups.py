@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfsift.operators.chains import follow_chains
 from shelfsift.operators.components import with_component
 from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_within_runs
-from shelfsift.operators.skew import find_hot_keys, salted_join
+from shelfsift.operators.skew import broadcast_if_small, find_hot_keys, salted_join
 from shelfsift.operators.statistics import exact_summary
 from tests.model.compare import assert_same_rows
 from tests.reading import rows_of
@@ -84,6 +84,12 @@ def test_a_salted_join_spreads_the_hot_key(skewed):
     assert largest_task(salted_join(hot, hot.groupBy("key").count().hint("merge"), ["key"])) < 2000
 
 
+def test_only_a_small_frame_is_broadcast(spark):
+    small, large = spark.range(10), spark.range(10**9)
+    assert broadcast_if_small(small) is not small
+    assert broadcast_if_small(large) is large
+
+
 def test_mean_and_median_are_exact(splitting_spark):
     chance = random.Random(3)
     groups = {n: [round(chance.uniform(-5, 90), 2) for _ in range(n)] for n in range(1, 60)}
