@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions.numbers import is_finite, round_binary
-from shelfsift.functions.text import null_if_empty, split_tags, strip
+from shelfsift.functions.text import split_tags, strip
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.operators.statistics import exact_summary
 from shelfsift.schemas import BOOKS, CANONICAL, CANONICAL_TYPES, QUOTES, RATINGS
@@ -28,20 +28,17 @@ def for_profiling(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.when(F.col(name) != "", "+") for name in unread})
 
 
-def _empty_count(column: str) -> Column:
-    value = null_if_empty(F.col(column)) if CANONICAL_TYPES[column] == "string" else F.col(column)
-    return F.count_if(value.isNull())
-
-
 def _empty_counts() -> Column:
     """The aggregate that maps each canonical column to its number of null or empty values."""
-    return F.map_from_arrays(F.lit(CANONICAL), F.array(*map(_empty_count, CANONICAL)))
+    filled = {name: f"nullif({name}, '')" if kind == "string" else name for name, kind in CANONICAL_TYPES.items()}
+    entries = ", ".join(f"'{name}', count(*) - count({value})" for name, value in filled.items())
+    return F.expr(f"map({entries})")
 
 
 def _rating_counts() -> Column:
     """The aggregate that maps each rating to its number of books."""
-    counts = [F.count_if((F.col("source") == BOOKS) & (F.col("rating") == stars)) for stars in RATINGS]
-    return F.map_from_arrays(F.lit(list(RATINGS)), F.array(*counts))
+    entries = ", ".join(f"{stars}, count_if(source = '{BOOKS}' AND rating = {stars})" for stars in RATINGS)
+    return F.expr(f"map({entries})")
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -143,37 +140,24 @@ def quality_documents(final: DataFrame, all_runs: DataFrame | None = None) -> Da
     return figures.fillna(0, ["total", "books", "quotes"]).select("run_id", document.alias("data_quality"))
 
 
-def _figure(metric: str, item: Column, value: Column, rank: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(metric).alias("metric"),
-        item.cast("string").alias("item"),
-        value.cast("double").alias("value"),
-        F.lit(rank).cast("int").alias("rank"),
-    )
-
-
 def quality_figures(documents: DataFrame) -> DataFrame:
-    """The quality documents as a long table of ``metric``, ``item``, ``value`` and ``rank``."""
-
-    def named(metric: str, paths: dict[str, str]) -> Column:
-        return F.array(*(_figure(metric, F.lit(item), F.col(path)) for item, path in paths.items()))
-
-    def entries(metric: str, values: Column) -> Column:
-        return F.transform(F.map_entries(values), lambda entry: _figure(metric, entry["key"], entry["value"]))
-
-    def ranking(field: str) -> Column:
-        section, _, list_name = COUNTED_FIELDS[field]
-        return F.transform(
-            f"{section}.{list_name}", lambda top, index: _figure(f"top_{field}", top[field], top["count"], index + 1)
-        )
-
-    figures = F.concat(
-        named("records", {"total": "total_records", BOOKS: f"{BOOKS}.count", QUOTES: f"{QUOTES}.count"}),
-        entries("null_count", F.transform_values("null_counts", lambda _, empty: empty["null"])),
-        entries("null_pct", F.transform_values("null_counts", lambda _, empty: empty["null_pct"])),
-        named("price", {name: f"{BOOKS}.price.{name}" for name in PRICE_FIGURES}),
-        entries("rating", F.col(f"{BOOKS}.rating_distribution")),
-        named("distinct", {field: f"{section}.{name}" for field, (section, name, _) in COUNTED_FIELDS.items()}),
-        *map(ranking, COUNTED_FIELDS),
+    """The quality documents as a long table of ``metric``, ``item``, ``value`` and, for the top values, ``rank``."""
+    distinct = ", ".join(f"'{field}', {section}.{count}" for field, (section, count, _) in COUNTED_FIELDS.items())
+    metrics = {
+        "records": "map('total', total_records, 'books', books.count, 'quotes', quotes.count)",
+        "null_count": "transform_values(null_counts, (name, empty) -> empty.`null`)",
+        "null_pct": "transform_values(null_counts, (name, empty) -> empty.null_pct)",
+        "price": f"map_from_arrays(array{PRICE_FIGURES}, array(books.price.*))",
+        "rating": "books.rating_distribution",
+        "distinct": f"map({distinct})",
+        **{f"top_{field}": f"map_from_entries({section}.{top})" for field, (section, _, top) in COUNTED_FIELDS.items()},
+    }
+    as_maps = [F.expr(items).cast("map<string,double>").alias(metric) for metric, items in metrics.items()]
+    rank = F.when(F.col("metric").startswith("top_"), F.col("index") + 1)
+    return (
+        documents.select("run_id", "data_quality.*")
+        .unpivot("run_id", as_maps, "metric", "items")
+        .select("run_id", "metric", F.posexplode("items").alias("index", "item", "value"))
+        .where(F.col("value").isNotNull())
+        .select("run_id", "metric", "item", "value", rank.alias("rank"))
     )
-    return documents.select("run_id", "data_quality.*").select("run_id", F.inline(figures)).dropna(subset="value")

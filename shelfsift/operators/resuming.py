@@ -7,6 +7,7 @@ from shelfsift.functions import documents as doc
 from shelfsift.functions.binding import with_computed
 from shelfsift.operators.kinds import SOURCES, Source, by_source, union_all
 from shelfsift.operators.ordering import OrderedGroups
+from shelfsift.operators.skew import having_keys
 from shelfsift.operators.walks import BREAKER_FAILURES, linked_pages, walk
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, QUOTES
 from shelfsift.settings import max_group_rows
@@ -77,9 +78,8 @@ def resume(checkpoints: DataFrame, captures: DataFrame) -> DataFrame:
         first_page.alias("first_page"),
         F.lit(BREAKER_FAILURES).alias("patience"),
     )
-    pages = linked_pages(
-        captures.join(unfinished, CRAWL, "left_semi"), **{source.name: _as_saved(source) for source in SOURCES}
-    )
+    needed = having_keys(captures, unfinished, CRAWL)
+    pages = linked_pages(needed, **{source.name: _as_saved(source) for source in SOURCES})
     page_num = F.try_add("first_page", F.col("step") - 1)
     walked = (
         walk(pages, starts)

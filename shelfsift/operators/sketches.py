@@ -50,7 +50,10 @@ def set_summaries(valid: DataFrame) -> DataFrame:
 
 
 def overlap_estimates(summaries: DataFrame) -> DataFrame:
-    """From summaries alone: new, unchanged and vanished records between each run and every earlier one."""
+    """From summaries alone: new, unchanged and vanished records between each run and every earlier one.
+
+    There is one summary per run, so the pairs do not grow with the records.
+    """
     earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     older = summaries.select(F.col("run_id").alias("old_run_id"), F.col("sketch").alias("old"))
     newer = summaries.select(
@@ -83,17 +86,16 @@ def frequent_values(values: DataFrame) -> DataFrame:
     leaders = F.call_function("approx_top_k", F.col("value"), F.lit(int(2 / FREQUENT_SHARE)), F.lit(_TRACKED_VALUES))
     fields = values.groupBy("field").agg(F.count("*").alias("total"), leaders.alias("leaders"))
     candidates = fields.select("field", "total", F.inline("leaders").alias("value", "estimate"))
-    return candidates.where(F.col("estimate") >= 0.75 * FREQUENT_SHARE * F.col("total")).select(
-        "field", "value", "total", "estimate"
-    )
+    frequent = candidates.where(F.col("estimate") >= 0.75 * FREQUENT_SHARE * F.col("total"))
+    return frequent.select("field", "value", "total", "estimate")
 
 
 @dataclass(frozen=True)
 class SeenFilter:
     """A blocked Bloom filter, kept as a table so that it may outgrow any one machine.
 
-    A fingerprint sets a few bits in one 64-bit word, so a lookup is one equality join. With 32 bits per
-    fingerprint, a sixteenth of its text, about one unknown fingerprint in 1,500 passes for known.
+    A fingerprint sets a few bits in one 64-bit word, so a lookup is one equality join. With two
+    fingerprints per word, fewer than one unknown fingerprint in 1,000 passes for known.
     """
 
     words: DataFrame
@@ -117,15 +119,13 @@ class SeenFilter:
 
     def save(self, path: str) -> None:
         """Write the words that have a bit set."""
-        self.words.withColumn(
-            "size", F.lit(self.size).cast("bigint")
-        ).sortWithinPartitions("word_no").write.parquet(path)
+        sized = self.words.withColumn("size", F.lit(self.size).cast("bigint"))
+        sized.sortWithinPartitions("word_no").write.parquet(path)
 
     def check(self, records: DataFrame) -> DataFrame:
         """Add ``maybe_seen``, which is false only for a fingerprint that is surely unknown."""
-        looked_up = records.withColumns(
-            {"word_no": self._word_no(self.size), "mask": self._mask()}
-        ).join(self.words, "word_no", "left")
+        hashed = records.withColumns({"word_no": self._word_no(self.size), "mask": self._mask()})
+        looked_up = hashed.join(self.words, "word_no", "left")
         all_bits_set = F.col("word").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         return looked_up.select(*records.columns, all_bits_set.alias("maybe_seen"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.settings import max_group_rows, shuffle_tasks
+from shelfsift.workspace import materialize
 
 # Pieces are dealt to tasks by hash, so it takes several per task to even out the load.
 PIECES_PER_TASK = 4
@@ -76,6 +77,14 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that leaves ``rows`` where they are if the wanted keys count few enough, and is salted if not."""
+    wanted = materialize(wanted.select(*keys).distinct())
+    if wanted.count() <= max_group_rows(rows.sparkSession):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return salted_join(rows, wanted, keys, "left_semi")
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Ask for a broadcast join if the frame is small by the size of its files; else leave the choice to Spark.
 

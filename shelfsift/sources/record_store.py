@@ -35,10 +35,10 @@ class RecordStore:
         loads = (version for version in self._table.versions if version.label.startswith(_RUN))
         return {int(version.label.removeprefix(_RUN)): version.number for version in loads}
 
-    def pending(self, runs: DataFrame) -> DataFrame:
-        """The runs after the last applied one. An earlier one would overwrite newer values."""
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """The rows of the runs after the last applied one. An earlier one would overwrite newer values."""
         loaded = self.loaded_runs()
-        return runs.where(F.col("run_id") > max(loaded)) if loaded else runs
+        return rows.where(F.col("run_id") > max(loaded)) if loaded else rows
 
     def load(self, final: DataFrame, runs: DataFrame) -> DataFrame:
         """Upsert the materialized ``final`` records of each pending run, in order and all or nothing.
@@ -48,9 +48,8 @@ class RecordStore:
         sizes = final.groupBy("run_id").agg(
             F.count("*").alias("offered"), F.count_if(F.size(misfits()) > 0).alias("misfits")
         )
-        offers = (
-            runs.select("run_id", F.unix_micros("started_at").alias("now_us")).join(sizes, "run_id", "left").fillna(0)
-        )
+        starts = runs.select("run_id", F.unix_micros("started_at").alias("now_us"))
+        offers = starts.join(sizes, "run_id", "left").fillna(0)
         outcomes = []
         for run_id, now_us, offered, misfit_count in sorted(offers.collect()):
             error = self._obstacle(run_id, misfit_count) or self._commit(final, run_id, now_us)
@@ -61,25 +60,24 @@ class RecordStore:
 
     def with_load_counts(self, outcomes: DataFrame) -> DataFrame:
         """Add to ``load``'s result how many rows each run inserted and updated, and the table's size after it."""
-        loaded = self.loaded_runs()
-        initial = self._table.labelled(_INITIAL)
-        loads = [version for version in self._table.versions if version.number in loaded.values()]
-        run_of = F.create_map(
-            *(F.lit(value) for run, number in loaded.items() for value in (number, run))
-        ).cast("map<int,bigint>")
-        arrivals = self._table.rows_of(initial + loads).groupBy("fingerprint").agg(F.min(VERSION).alias(VERSION))
-        added = arrivals.groupBy(F.try_element_at(run_of, VERSION).alias("run_id")).count()
+        run_of_version = {number: run_id for run_id, number in self.loaded_runs().items()}
+        loads = [version for version in self._table.versions if version.number in run_of_version]
+        written = self._table.rows_of(self._table.labelled(_INITIAL) + loads)
+        first_writes = written.groupBy("fingerprint").agg(F.min(VERSION).alias(VERSION)).groupBy(VERSION).count()
+        writers = local_frame(outcomes.sparkSession, f"{VERSION} int, run_id bigint", list(run_of_version.items()))
+        # The initial rows belong to no run, and that null sorts first. The window holds one row per run.
+        growth = first_writes.join(writers, VERSION, "left").join(outcomes, "run_id", "full").fillna(0, "count")
         inserted = F.when(F.col("status") == "success", F.col("count"))
-        size = self._table.rows_of(initial).count() + F.sum("count").over(Window.orderBy("run_id"))
-        return outcomes.join(added, "run_id", "left").fillna(0, "count").select(
+        counted = growth.select(
             "run_id",
             "status",
             "offered",
             inserted.alias("inserted"),
             (F.col("offered") - inserted).alias("updated"),
-            size.alias("stored_rows"),
+            F.sum("count").over(Window.orderBy("run_id")).alias("stored_rows"),
             "error",
         )
+        return counted.where(F.col("status").isNotNull())
 
     def _commit(self, final: DataFrame, run_id: int, now_us: int) -> str | None:
         rows = as_stored(final.where(F.col("run_id") == run_id), F.timestamp_micros(F.lit(now_us)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsift.operators.fetches import TOO_MANY_REQUESTS, is_listing_page, is_success
 from shelfsift.operators.kinds import SOURCES, union_all
 from shelfsift.operators.progress import ALERT_SCHEMA, PROGRESS_SCHEMA, breaker_alerts, crawl_progress
-from shelfsift.operators.skew import salted_join
+from shelfsift.operators.skew import having_keys
 from shelfsift.schemas import CRAWL, CRAWL_PAGE
 from shelfsift.sources.tables import empty_frame, stream_table
 from shelfsift.streaming.sinks import first_arrivals, for_each_batch, table_like
@@ -49,8 +49,7 @@ def _keep_per_crawl(
 
     def update(changed: DataFrame, label: str) -> None:
         pages.commit(changed, label)
-        touched = changed.select(CRAWL).distinct()
-        their_pages = pages.read(lambda rows: salted_join(rows, touched, CRAWL, "left_semi"))
+        their_pages = pages.read(lambda rows: having_keys(rows, changed, CRAWL))
         summaries.commit(summarize(materialize(their_pages)), label)
 
     for_each_batch(page_facts, folder, update)

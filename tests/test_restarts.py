@@ -77,6 +77,14 @@ def test_the_record_table_goes_on_with_the_runs_not_yet_applied(spark, awkward,
     assert len(list(tmp_path.glob("upsert_record_store/records/*-run-1"))) == 1
 
 
+def test_load_reports_count_the_rows_of_earlier_calls(spark, awkward, awkward_tables, tmp_path_factory):
+    output_dir, reported = str(tmp_path_factory.mktemp("store")), []
+    for runs in (awkward_tables["crawl_runs"][:2], awkward_tables["crawl_runs"][2:]):
+        input_dir = write_tables(tmp_path_factory.mktemp("runs"), **awkward_tables | {"crawl_runs": runs})
+        reported += rows_of(store.store_load_report(spark, input_dir, output_dir))
+    assert_job_is_right("store_load_report", awkward.world, reported)
+
+
 def test_repairing_the_repaired_table_finds_nothing(awkward):
     assert store.rekey_record_store(awkward.spark, str(awkward.files("rekey_record_store"))).isEmpty()
 
