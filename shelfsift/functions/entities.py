@@ -30,10 +30,10 @@ def _piece_decoder() -> Column:
     hexadecimal = "conv(regexp_extract(piece, '(?i)x0*([0-9a-f]{1,6});?$', 1), 16, 10)"
     code = f"try_cast(coalesce({hexadecimal}, regexp_extract(piece, '#([0-9]+)', 1)) AS INT)"
     character = f"""
-        CASE WHEN code = {0xFEFF} THEN '﻿'
+        CASE WHEN code = {0xFEFF} THEN '\ufeff'
              WHEN code > 0 AND code < {0xD800} OR code > {0xDFFF} AND code <= {0x10FFFF}
              THEN translate(decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32'), '{_CONTROLS}', '{_WINDOWS}')
-             ELSE '�' END"""
+             ELSE '\ufffd' END"""
     listed = f"substring_index(substring_index({_quoted(_NAMED)}, piece || '=', -1), ' ', 1)"
     return F.expr(f"""
         piece -> CASE WHEN NOT startswith(piece, '&') OR piece = '&' THEN piece

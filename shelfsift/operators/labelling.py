@@ -13,9 +13,9 @@ from shelfsift.operators.skew import salted_join
 from shelfsift.schemas import CRAWL_ORDER
 from shelfsift.workspace import materialize
 
-# A word speaks for a label only if this share of its examples have it, so for at most 50 of one kind.
+# A word speaks for a label only if this share of its examples have it; weaker ties are noise.
 _LEAST_CONFIDENCE = 0.02
-_STANDARD_ERRORS = 2
+_STANDARD_ERRORS = 3
 
 # Every example has this word. It leads to the most common labels, which fill in where words say nothing.
 _ANY_WORD = ""
@@ -55,22 +55,17 @@ def train(examples: DataFrame, suggestions: int) -> DataFrame:
         "label", (F.col("count") / max(training.count(), 1)).alias("prior")
     )
     word_totals = counts.where(is_total & ~is_any_word).select("word", F.col("count").alias("examples"))
+    weight = _cautious_share(F.col("count"), F.col("examples")) - F.col("prior")
     weights = (
         counts.where(~is_total)
         .join(word_totals, "word")
         .where(F.col("count") >= _LEAST_CONFIDENCE * F.col("examples"))
         .join(priors, "label")
-        .select(
-            "word",
-            "label",
-            (_cautious_share(F.col("count"), F.col("examples")) - F.col("prior")).alias("weight"),
-            "prior",
-        )
+        .where(weight > 0)
+        .select("word", "label", weight.alias("weight"), "prior")
     )
     common = priors.orderBy(F.desc("prior"), "label").limit(suggestions)
-    return weights.where(F.col("weight") > 0).unionByName(
-        common.withColumns({"word": F.lit(_ANY_WORD), "weight": F.lit(0.0)})
-    )
+    return weights.unionByName(common.withColumns({"word": F.lit(_ANY_WORD), "weight": F.lit(0.0)}))
 
 
 def suggest(examples: DataFrame, model: DataFrame, suggestions: int) -> DataFrame:

@@ -76,9 +76,8 @@ def with_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_outcome(reports: DataFrame, failed_sources: Mapping[str, str]) -> DataFrame:
     """Add the sources that could not be read, with their errors, and ``succeeded``: did any record remain?"""
-    errors = F.create_map(
-        *(F.lit(text) for failure in failed_sources.items() for text in failure)
-    ).cast("map<string,string>")
+    entries = [F.lit(text) for failure in failed_sources.items() for text in failure]
+    errors = F.create_map(*entries).cast("map<string,string>")
     outcome = {"failed_sources": errors, "succeeded": F.col("totals.final_count") > 0}
     return reports.withColumns({**outcome, "had_failures": F.lit(True)} if failed_sources else outcome)
 

@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 TABLE = "records"
 
 _REQUIRED = ("fingerprint", "source", "name_or_title", "source_url", "first_seen_at", "last_seen_at")
-_STANDARD_TYPES = {"string": "VARCHAR(32000)", "timestamp": "TIMESTAMP"}
+_LONGEST_VARCHAR = 32_000
+_STANDARD_TYPES = {"string": f"VARCHAR({_LONGEST_VARCHAR})", "timestamp": "TIMESTAMP"}
 _POSTGRESQL_TYPES = {"string": "TEXT", "timestamp": "TIMESTAMPTZ"}
 _KEY_TYPE = "VARCHAR(64)"
 _PASSWORDS = re.compile(r"://[^/:@]*:([^/]+)@|password=([^;&]+)", re.IGNORECASE)
@@ -54,6 +55,7 @@ class Database:
         """Upsert rows of the record table by fingerprint, and return how many were inserted and updated."""
         staging = f"{TABLE}_staging_{uuid.uuid4().hex}"
         try:
+            self._refuse_overlong_texts(rows)
             writer = rows.select(STORED).write.option("numPartitions", self._connections)
             writer.option("createTableColumnTypes", f"fingerprint {_KEY_TYPE}").jdbc(self._url, staging)
             try:
@@ -89,13 +91,17 @@ class Database:
             insert,
         ]
 
+    def _refuse_overlong_texts(self, rows: DataFrame) -> None:
+        """Outside PostgreSQL a text column has a length, and a cast to it would silently cut a longer text."""
+        longest = F.greatest(*(F.octet_length(name) for name, kind in STORED_TYPES.items() if kind == "string"))
+        if not self._is_postgresql and not rows.where(longest > _LONGEST_VARCHAR).isEmpty():
+            raise DatabaseError(f"A record has a text of more than {_LONGEST_VARCHAR} bytes")
+
     def _move_into_place(self, staging: str) -> tuple[int, int]:
         with self._transaction() as statement:
-            catalog = statement.getConnection().getMetaData()
-            if not any(
-                catalog.getTables(None, statement.getConnection().getSchema(), name, None).next()
-                for name in (TABLE, TABLE.upper())
-            ):
+            connection = statement.getConnection()
+            catalog, schema = connection.getMetaData(), connection.getSchema()
+            if not any(catalog.getTables(None, schema, name, None).next() for name in (TABLE, TABLE.upper())):
                 for sql in self.creating_statements():
                     statement.execute(sql)
             counts = statement.executeQuery(

@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -97,3 +98,10 @@ def awkward(splitting_spark, pool, awkward_tables, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(spark, pool, tmp_path_factory):
     return JobRuns(spark, pool, f"{os.environ['TEST_DATA_DIR']}/sf0.01", tmp_path_factory.mktemp("output"))
+
+
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """A new database in the memory of Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

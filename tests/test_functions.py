@@ -35,7 +35,9 @@ def test_unquote_stops_at_the_first_other_character(spark):
 
 
 def test_key_form_ignores_case_punctuation_and_combining_marks(spark):
-    cases = {"Hello, World!": "hello world", " Don't  - panic…": "dont panic", "éé ²_": "eé ²_", "?!": "", None: ""}
+    cases = {
+        "Hello, World!": "hello world", " Don't  - panic…": "dont panic", "e\u0301é ²_": "eé ²_", "?!": "", None: ""
+    }
     assert_gives(spark, text.key_form, cases)
 
 
@@ -53,7 +55,7 @@ def test_key_form_ignores_case_punctuation_and_combining_marks(spark):
 )
 def test_text_rules_hold_for_random_texts(spark, function, rule):
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    pieces = [*spaces, *" " * 15, *"aZ9_;;-'\"“»Σİß½́᠎​﻿\x00\U0001f4da\U00010400" * 2]
+    pieces = [*spaces, *" " * 15, *"aZ9_;;-'\"“»Σİß½\u0301\u180e\u200b\ufeff\x00\U0001f4da\U00010400" * 2]
     assert_gives(spark, function, {value: rule(value) for value in random_texts(pieces)})
 
 

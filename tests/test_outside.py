@@ -3,7 +3,6 @@
 The sites and the password are made up for the tests.
 """
 
-import uuid
 from collections import Counter
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -89,15 +88,22 @@ def test_a_repeated_crawl_requests_nothing_again(spark, crawled):
     assert_same_rows(rows_of(outside.live_site_crawl(spark, folder, folder, client=NoWeb())), log)
 
 
-def test_runs_are_upserted_into_a_database_all_or_nothing(spark, awkward_tables, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+def test_runs_are_upserted_into_a_database_all_or_nothing(spark, awkward_tables, database_url, tmp_path):
     input_dir = write_tables(tmp_path, **awkward_tables | {"crawl_runs": [run(1), run(2), run(4)]})
-    outcomes = ordered(rows_of(outside.external_database_upsert(spark, input_dir, url)), "run_id")
+    outcomes = ordered(rows_of(outside.external_database_upsert(spark, input_dir, database_url)), "run_id")
     table = {}
     shown = "run_id status inserted updated"
     assert [pick(row, shown) for row in outcomes] == [pick(row, shown) for row in runs.loads(World(input_dir), table)]
-    assert_same_rows(rows_of(spark.read.jdbc(url, "records")), table.values())
+    assert_same_rows(rows_of(spark.read.jdbc(database_url, "records")), table.values())
+
+
+def test_a_text_too_long_for_the_database_fails_the_load_instead_of_being_cut(spark, database_url, tmp_path):
+    quote = {
+        "run_id": 1, "collected_at": START, "quote_raw": "x" * 40_000, "author_raw": "Bo", "source_url": "http://s"
+    }
+    input_dir = write_tables(tmp_path, crawl_runs=[run(1)], raw_quotes=[quote])
+    (outcome,) = rows_of(outside.external_database_upsert(spark, input_dir, database_url))
+    assert "more than 32000 bytes" in outcome["error"]
 
 
 def test_the_postgresql_statements_overwrite_all_but_the_first_sighting(spark):

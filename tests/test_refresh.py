@@ -1,5 +1,7 @@
 """Four weekly runs over one small site, from its pages to the state and the record table."""
 
+import pytest
+
 from shelfsift.plans.datasets import complete_run
 from tests.awkward import START, pager, quote_markup, run, site, write_tables
 from tests.reading import csv_lines
@@ -16,9 +18,13 @@ def captures():
             yield place | {"capture_id": 2 * run_id + number, "fetched_at": START, "status": 200, "html": html}
 
 
-def test_a_run_with_a_failed_page_does_not_make_its_missing_records_new(spark, tmp_path):
+@pytest.mark.parametrize("into_database", [False, True])
+def test_a_failed_page_does_not_make_its_records_look_new_later(spark, database_url, into_database, tmp_path):
     tables = {"crawl_runs": list(map(run, PAGES)), "sites": [site(1, "quotes")], "page_captures": list(captures())}
-    summaries = complete_run(spark, write_tables(tmp_path, **tables), str(tmp_path)).orderBy("run_id")
+    folder = write_tables(tmp_path, **tables)
+    summaries = complete_run(
+        spark, folder, folder, database_url=database_url if into_database else None
+    ).orderBy("run_id")
     figures = summaries.select("had_failures", "new_records", "no_longer_present", "inserted", "updated").collect()
     assert figures == [(False, 3, 0, 3, 0), (True, 1, 2, 1, 1), (False, 1, 1, 0, 3), (False, 1, 1, 0, 3)]
     exported = [csv_lines(tmp_path / f"complete_run/v000001/new_records/run_id={run_id}")[1] for run_id in PAGES]
