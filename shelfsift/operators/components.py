@@ -1,6 +1,6 @@
 """Grouping things that are connected through shared links, by chains of any length."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,21 +15,32 @@ def with_component(rows: DataFrame, member: str, link: str) -> DataFrame:
     """Add ``component``, equal for exactly those members that are connected through non-null links.
 
     The members of a link are tied to its least member only, so a popular link makes a star and not
-    all pairs. The graph is then shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020),
-    which removes a constant share of its nodes per pass, until the rest is small enough for one task.
-    ``rows`` is read several times and should be materialized.
+    all pairs. ``rows`` is read several times and should be materialized.
     """
     linked = rows.select(F.col(member).alias("node"), link).where(F.col(link).isNotNull())
     hubs = linked.groupBy(link).agg(F.min("node").alias("neighbor"))
-    edges = _distinct_edges(salted_join(linked, hubs, [link]))
+    labels = least_connected(salted_join(linked, hubs, [link]))
+    return _relabel(rows.withColumn("component", F.col(member)), ["component"], labels)
+
+
+def least_connected(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that has a ``neighbor`` other than itself, the least node it can reach, as ``label``.
+
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), which removes a
+    constant share of its nodes per pass, until the rest is small enough for one task.
+    """
+    edges = _distinct_edges(edges)
     passes = []
-    while edges.count() > max_group_rows(rows.sparkSession):
+    while edges.count() > max_group_rows(edges.sparkSession):
         passes.append(materialize(_representatives(edges, seed=len(passes))))
         edges = _distinct_edges(_relabel(edges, ["node", "neighbor"], passes[-1]))
     labels = _union_find(edges)
+    if not passes:
+        return labels
     for representatives in reversed(passes):
         labels = materialize(_relabel(representatives, ["label"], labels))
-    return _relabel(rows.withColumn("component", F.col(member)), ["component"], labels)
+    least = labels.groupBy("label").agg(F.min("node").alias("least"))
+    return salted_join(labels, least, ["label"]).select("node", F.col("least").alias("label"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -60,7 +71,7 @@ def _union_find(edges: DataFrame) -> DataFrame:
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
@@ -73,4 +84,5 @@ def _union_find(edges: DataFrame) -> DataFrame:
         if parent:
             yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
 
-    return edges.repartition(1).mapInArrow(label_nodes, "node string, label string")
+    kind = dict(edges.dtypes)["node"]
+    return edges.repartition(1).mapInArrow(label_nodes, f"node {kind}, label {kind}")

@@ -77,12 +77,17 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that leaves ``rows`` where they are if the narrow ``lookup`` counts few enough, and is salted if not."""
+    lookup = materialize(lookup)
+    if lookup.count() <= max_group_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A semi join that leaves ``rows`` where they are if the wanted keys count few enough, and is salted if not."""
-    wanted = materialize(wanted.select(*keys).distinct())
-    if wanted.count() <= max_group_rows(rows.sparkSession):
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
-    return salted_join(rows, wanted, keys, "left_semi")
+    """The rows whose keys are among the wanted ones."""
+    return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """The cluster's shared working folder, and the few file system calls that jobs need."""
 
+import atexit
+import io
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+import zipfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +20,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _choosing_folder = threading.Lock()
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
+
+def _single_machine_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="shelfsift-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfsift-"))
+            context.setCheckpointDir(configured or _single_machine_folder())
     return configured or context.getCheckpointDir()
 
 
@@ -40,10 +53,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return its rows as read from there."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
+
+
+def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each reader scans only the columns and folders it needs."""
+    return write_table(frame, f"{shared_folder(frame.sparkSession)}/staged-{uuid.uuid4().hex}", *partition_by)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for name, source in _modules(files(__package__), __package__):
+                bundle.writestr(name, source)
+        path = f"{shared_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
+        create_file(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext.applicationId)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
@@ -76,11 +117,11 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file that must not exist yet."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file, text as UTF-8, that must not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
