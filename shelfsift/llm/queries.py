@@ -3,22 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.llm.corpus import read_corpus_table
+from shelfsift.llm.corpus import join_ids, read_corpus_table
+from shelfsift.llm.decontamination import find_contamination
 from shelfsift.llm.jaccard_join import jaccard_join
+from shelfsift.llm.language_id import identify_languages, train_language_model
+from shelfsift.llm.licenses import scan_licenses, train_license_model
 from shelfsift.llm.line_dedup import dedup_lines
+from shelfsift.llm.main_text import extract_main_text
+from shelfsift.llm.mixing import Recipe, mix
+from shelfsift.llm.quality import score_quality
 from shelfsift.llm.token_store import read_token_store, write_token_store
 from shelfsift.workspace import job_folder
 
+# A mixture as large as the corpus, in which scarce domains and languages may be seen twice.
+STANDARD_RECIPE = Recipe(
+    domains={f"src{number}": "web" if number < 12 else "books" if number < 17 else "papers" for number in range(20)},
+    domain_weights={"web": 0.5, "books": 0.3, "papers": 0.2},
+    language_weights={"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15},
+    other_weight=0.05,
+    max_epochs=2,
+)
+
+
+def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_corpus_table(spark, input_dir, "documents")
+
 
 def line_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its lines, how many it loses as repeats across documents, and a digest of what stays."""
-    deduped = dedup_lines(read_corpus_table(spark, input_dir, "documents"), min_chars=20, min_docs=3)
+    deduped = dedup_lines(_documents(spark, input_dir), min_chars=20, min_docs=3)
     return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "keep_bitmap")
 
 
+def mixture_draws(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row for each time that the standard recipe draws a document."""
+    return mix(_documents(spark, input_dir), STANDARD_RECIPE).draws
+
+
 def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its number of four-word shingles, and its component under a Jaccard similarity of 0.85."""
-    return jaccard_join(read_corpus_table(spark, input_dir, "documents"), width=4, threshold=0.85)
+    return jaccard_join(_documents(spark, input_dir), width=4, threshold=0.85)
+
+
+def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its words in ten-word windows of the benchmark, and a digest of the items they come from."""
+    found = find_contamination(_documents(spark, input_dir), read_corpus_table(spark, input_dir, "benchmark"), 10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "hit_bounds",
+    )
+
+
+def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the ``held_out`` quarter of them."""
+    docs = _documents(spark, input_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's counts and verdict. Trusted are those labelled as good and not as toxic."""
+    docs, labels = _documents(spark, input_dir), read_corpus_table(spark, input_dir, "labels")
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
+    return score_quality(docs, join_ids(docs.select("doc_id", "text"), good, "left_semi"))
 
 
 def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -31,4 +84,15 @@ def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
 
 def token_store_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """``stored_tokens`` for all documents."""
-    return stored_tokens(read_corpus_table(spark, input_dir, "documents"), output_dir)
+    return stored_tokens(_documents(spark, input_dir), output_dir)
+
+
+def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licence that each document declares, if any."""
+    docs = _documents(spark, input_dir)
+    return scan_licenses(docs, train_license_model(docs))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_corpus_table(spark, input_dir, "pages"))
