@@ -31,19 +31,24 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return top_per_group(frame, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_within_runs(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort by run and ``order`` across partitions, and add ``ordinal``, from 1 in each run.
+def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Sort by ``within`` and ``order`` across partitions, and add ``ordinal``, from 1 in each of the few groups.
 
-    Each task numbers its own range, and a table with at most one row per task and one per run shifts
+    Each task numbers its own range, and a table with at most one row per task and one per group shifts
     the numbers. The result is materialized and stays sorted, ready to be written in order.
     """
-    ranges = records.repartitionByRange("run_id", *order).sortWithinPartitions("run_id", *order)
+    ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     placed = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
-    sizes = placed.groupBy("run_id", _SLICE).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    last_ordinal = F.sum("size").over(Window.partitionBy("run_id").orderBy(_SLICE))
-    shifts = materialize(sizes.select("run_id", _SLICE, (last_ordinal - F.col("last_row")).alias("_shift")))
-    shifted = placed.join(F.broadcast(shifts), ["run_id", _SLICE], "left")
-    return shifted.select(*records.columns, (F.col("_row") + F.col("_shift")).alias("ordinal"))
+    sizes = placed.groupBy(*within, _SLICE).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+    last_ordinal = F.sum("size").over(Window.partitionBy(*within).orderBy(_SLICE))
+    shifts = materialize(sizes.select(*within, _SLICE, (last_ordinal - F.col("last_row")).alias("_shift")))
+    shifted = placed.join(F.broadcast(shifts), [*within, _SLICE], "left")
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("ordinal"))
+
+
+def number_within_runs(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``number_rows`` for each run."""
+    return number_rows(records, order, ["run_id"])
 
 
 @dataclass(frozen=True)

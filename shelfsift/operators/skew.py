@@ -1,6 +1,6 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -16,6 +16,9 @@ PIECES_PER_TASK = 4
 _LEAST_BUCKETS = 1024
 _BROADCAST_BYTES = 1 << 20
 
+# By default, a lookup table is broadcast up to 64 MB, measured as JSON.
+_LOOKUP_BYTES_PER_GROUP_ROW = 640
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -78,11 +81,16 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join that leaves ``rows`` where they are if the narrow ``lookup`` counts few enough, and is salted if not."""
-    lookup = materialize(lookup)
-    if lookup.count() <= max_group_rows(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    """A join that leaves ``rows`` where they are if ``lookup`` measures small enough, and is salted if not."""
+    return joiner(materialize(lookup), keys)(rows, how)
+
+
+def joiner(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """Measure a materialized ``lookup`` once, and return its ``lookup_join`` as a function of rows and join type."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= _LOOKUP_BYTES_PER_GROUP_ROW * max_group_rows(lookup.sparkSession):
+        return lambda rows, how: rows.join(F.broadcast(lookup), list(keys), how)
+    return lambda rows, how: salted_join(rows, lookup, keys, how)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

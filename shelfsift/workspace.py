@@ -20,6 +20,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _choosing_folder = threading.Lock()
+_scratch_folders: dict[tuple[str, str], str] = {}
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -42,6 +43,18 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    """A new folder of this application inside the shared one. It is removed when the application's process ends."""
+    parent, application = shared_folder(spark), spark.sparkContext.applicationId
+    with _choosing_folder:
+        if (parent, application) not in _scratch_folders:
+            path = _scratch_folders[parent, application] = f"{parent}/scratch-{uuid.uuid4().hex}"
+            system, location = _locate(spark, path)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+    return _scratch_folders[parent, application]
+
+
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """A job's own folder inside ``output_dir``, or inside a new shared folder if none is given."""
     return f"{output_dir or f'{shared_folder(spark)}/output-{uuid.uuid4().hex}'}/{job}"
@@ -61,7 +74,7 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that each reader scans only the columns and folders it needs."""
-    return write_table(frame, f"{shared_folder(frame.sparkSession)}/staged-{uuid.uuid4().hex}", *partition_by)
+    return write_table(frame, f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}", *partition_by)
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -81,7 +94,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as bundle:
             for name, source in _modules(files(__package__), __package__):
                 bundle.writestr(name, source)
-        path = f"{shared_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
+        path = f"{_scratch_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
         create_file(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext.applicationId)
@@ -125,3 +138,13 @@ def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> No
         stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

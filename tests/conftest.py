@@ -96,8 +96,15 @@ def awkward(splitting_spark, pool, awkward_tables, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample(spark, pool, tmp_path_factory):
-    return JobRuns(spark, pool, f"{os.environ['TEST_DATA_DIR']}/sf0.01", tmp_path_factory.mktemp("output"))
+def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def sample(spark, pool, sample_dir, tmp_path_factory):
+    return JobRuns(spark, pool, sample_dir, tmp_path_factory.mktemp("output"))
 
 
 @pytest.fixture
