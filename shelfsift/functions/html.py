@@ -1,198 +1,149 @@
-"""Finding elements, attributes and text in HTML with Spark's regular expressions.
-
-``plain_markup`` first brings a page to a form in which every ``<`` starts a tag and the next ``>``
-ends it. The other functions expect that form, and pass elements around as pieces of it.
-Repetitions are possessive (``*+``), so a page of any size is read without backtracking or a deep stack.
-"""
+"""Cutting snippets out of pages: one Arrow step finds element bounds, and Spark expressions do the rest."""
 
 import re
-from dataclasses import dataclass
-
-from pyspark.sql import Column
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import compress
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from shelfsift.functions.entities import decode_entities
-
-# Elements without content, elements whose content is not markup, and elements that end a paragraph.
-_VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
-_RAW_TEXT = "script|style|textarea|title"
-_BLOCKS = (
-    "address|article|aside|blockquote|center|dd|details|div|dl|dt|fieldset|figcaption|figure|footer|form"
-    "|h[1-6]|header|hr|li|main|menu|nav|ol|p|pre|section|summary|table|td|th|tr|ul"
-)
-
-# Elements that always have an end tag, which also closes whatever was left open inside them.
-_WRAPPERS = ("article", "aside", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "ul")
-
-# Tags are matched up to this many levels below the element that is looked for, however deep that
-# lies in the page. Beyond it, the element is read as if it were left open.
-_NESTING_LEVELS = 24
-
-_TEXT = "(?>[^<]*)"
-_REST = "(?s:.*+)"
-_ANY_NAME = r"[A-Za-z][^\s/>]*+"
-_SAME_NAME = r"\1"
-_QUOTED = r""""[^"]*+"?|'[^']*+'?"""
-_ANY_TAG = rf"</?[A-Za-z](?:[^>=]++|=\s*+(?:{_QUOTED}|[^\s>]*+))*+"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<(?:[!?]|/(?=[^A-Za-z]))[^>]*+>?"
-
-# The rest of an everyday tag: quotes stand only around values, and no angle bracket is inside.
-_SIMPLE_TAG_END = r"""[^<>"']*+(?:(?<==)(?:"[^"<>]*+"|'[^'<>]*+')[^<>"']*+)*+>"""
-
-
-def _named(names: str) -> str:
-    return rf"(?i:{names})(?=[\s/>])"
-
-
-def plain_markup(html: Column) -> Column:
-    """Drop comments and a cut-off last tag, empty scripts and styles, and escape stray angle brackets."""
-    raw_start = f"<({_named(_RAW_TEXT)})"
-    everyday_tag = f"<(?:/|(?!{_named(_RAW_TEXT)}))[A-Za-z]{_SIMPLE_TAG_END}"
-    raw_element = rf"{raw_start}.*?(?:</(?i:\1)(?=[\s/>])[^>]*+>?|\z)"
-    pieces = f"(?s)(?:{everyday_tag}{_TEXT})++|[^<]++|{_COMMENT}|{raw_element}|{_ANY_TAG}>?|<"
-
-    def rewrite(piece: Column) -> Column:
-        escaped = F.regexp_replace(F.regexp_replace(piece, r"(?<!\A)<|<\z", "&lt;"), r">(?!\z)", "&gt;")
-        return (
-            F.when(piece.rlike(f"^(?:[^<]|{everyday_tag})"), piece)
-            .when(piece.rlike(f"^{raw_start}"), F.regexp_replace(piece, f"(?s)^{raw_start}.*", "<$1></$1>"))
-            .when(piece.rlike(rf"^(?:{_ANY_TAG}>|<\z)"), escaped)
-        )
-
-    return F.array_join(F.transform(F.regexp_extract_all(html, F.lit(pieces), 0), rewrite), "")
-
-
-def _up_to_attribute(name: str) -> str:
-    """Matches the attributes of a start tag up to and including the first mention of ``name``."""
-    wanted = rf"(?i:{name})(?=[\s/>=])"
-    other = rf"(?!{wanted})[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?"
-    return rf"(?:[\s/]++|{other})*+{wanted}"
-
-
-def _until(names: str) -> str:
-    """Matches up to the next start or end tag with one of the names."""
-    return f"{_TEXT}(?:<(?!/?+{_named(names)}){_TEXT})*+"
-
-
-def _balanced(names: str, levels: int = _NESTING_LEVELS) -> str:
-    """Matches up to the first end tag with one of the names that closes nothing opened on the way."""
-    pattern = _REST
-    for _ in range(levels):
-        pattern = f"{_TEXT}(?:<(?:(?!/?+{_named(names)})|(?!/){pattern}<?+){_TEXT})*+"
-    return pattern
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from shelfsift.functions.binding import with_computed
+from shelfsift.functions.markup import outline
+from shelfsift.workspace import ship_library
+
+_CLASS = re.compile(r"\S+", re.ASCII)
+
+
+class Markup:
+    """A page's elements, addressed by their numbers in document order. A selector is ``name`` or ``name.class``."""
+
+    def __init__(self, html: str) -> None:
+        self._elements, self._texts = outline(html)
+
+    @cached_property
+    def _by_name(self) -> dict[str, list[int]]:
+        numbers = {}
+        for number, element in enumerate(self._elements):
+            numbers.setdefault(element.name, []).append(number)
+        return numbers
+
+    def find(self, selector: str) -> list[int]:
+        """All matching elements."""
+        name, _, wanted = selector.partition(".")
+        named = self._by_name.get(name, [])
+        if not wanted:
+            return named
+        likely = (number for number in named if wanted in self._elements[number].attributes)
+        return [number for number in likely if wanted in _CLASS.findall(self.attribute(number, "class") or "")]
+
+    def with_id(self, element_id: str) -> list[int]:
+        """All elements with an id."""
+        likely = (number for number, element in enumerate(self._elements) if element_id in element.attributes)
+        return [number for number in likely if self.attribute(number, "id") == element_id]
+
+    def children(self, parent: str, child: str) -> list[int]:
+        """Like the selector ``parent > child``."""
+        parents = set(self.find(parent))
+        return [number for number in self.find(child) if self._elements[number].parent in parents]
+
+    def descendants(self, ancestors: list[int], selector: str) -> dict[int, int]:
+        """The matching elements inside any of the ``ancestors``, each with the innermost of those."""
+        found, enclosing, waiting = {}, [], ancestors[::-1]
+        for number in self.find(selector):
+            while waiting and waiting[-1] < number:
+                enclosing.append(waiting.pop())
+            while enclosing and self._elements[enclosing[-1]].stop <= number:
+                enclosing.pop()
+            if enclosing:
+                found[number] = enclosing[-1]
+        return found
+
+    def next_siblings(self, numbers: list[int], name: str) -> list[int]:
+        """Like the selector ``x + name``."""
+        places = {(self._elements[number].stop, self._elements[number].parent) for number in numbers}
+        return [number for number in self.find(name) if (number, self._elements[number].parent) in places]
+
+    def inside(self, block: int, matches: list[int]) -> list[int]:
+        """Those of the matches that lie inside an element."""
+        return matches[bisect_right(matches, block) : bisect_left(matches, self._elements[block].stop)]
+
+    def first(self, matches: list[int], block: int = 0) -> int | None:
+        """The first of the matches inside an element, or on the page."""
+        place = bisect_right(matches, block)
+        return matches[place] if place < len(matches) and matches[place] < self._elements[block].stop else None
+
+    def attribute(self, number: int | None, name: str) -> str | None:
+        """An attribute's undecoded value: None if it or the element is missing, empty if it has no value."""
+        return None if number is None else self._elements[number].attribute(name)
+
+    def text(self, number: int | None) -> str | None:
+        """All text inside an element, undecoded and untrimmed."""
+        if number is None:
+            return None
+        return "".join(self._texts[self._elements[number].text_start : self._elements[number].text_stop])
 
 
 @dataclass(frozen=True)
-class Element:
-    """Elements with a tag name and, optionally, a class or an id."""
+class Snippets:
+    """What ``cut`` takes from a page, as the Spark type ``kind``. A page without the ``hint`` in it counts as empty."""
 
-    name: str
-    css_class: str | None = None
-    element_id: str | None = None
+    cut: Callable[[Markup], object]
+    kind: str
+    hint: str
 
     @property
-    def start_tag(self) -> str:
-        """Pattern of the start tag."""
-        condition = ""
-        if self.css_class:
-            word = re.escape(self.css_class)
-            value = rf""""(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>]"""
-            condition = rf"(?={_up_to_attribute('class')}\s*+=\s*+(?:{value}))"
-        elif self.element_id:
-            word = re.escape(self.element_id)
-            condition = rf"""(?={_up_to_attribute("id")}\s*+=\s*+(?:"{word}"|'{word}'|{word}[\s>]))"""
-        return f"<{_named(self.name)}{condition}[^>]*+>"
+    def name(self) -> str:
+        """The name of the struct field that holds the snippets."""
+        return self.cut.__name__
 
     @property
-    def content(self) -> str:
-        """Pattern of what lies between the start tag and the written or implied end tag."""
-        if self.name == "p":
-            return _until(_BLOCKS)
-        if self.name == "li":
-            inner_list = f"<{_named('ol|ul')}{_balanced('ol|ul')}<?+"
-            return f"(?:[^<]++|<(?!/?{_named('li|ol|ul')})|{inner_list})*+"
-        if self.name == "a":
-            return f"(?>{_until('a')}(?=</)|{_until(f'a|{_BLOCKS}')})"
-        wrappers = "|".join(name for name in _WRAPPERS if name != self.name)
-        return f"(?>{_balanced(self.name)}(?=</)|{_balanced(wrappers, 4)})"
-
-
-def _matches(markup: Column, element: Element, pattern: str, group: int) -> Column:
-    """All matches of a pattern. A byte search first rules out pages that never mention the element."""
-    hint = element.css_class or element.element_id
-    found = F.regexp_extract_all(markup, F.lit(pattern), group)
-    return F.when(markup.contains(hint), found).otherwise(F.array()) if hint else found
-
-
-def first(markup: Column, element: Element) -> Column:
-    """The first such element, or null."""
-    return F.get(outermost(markup, element), 0)
-
-
-def outermost(markup: Column, element: Element) -> Column:
-    """All such elements that do not lie inside another one, in document order."""
-    return _matches(markup, element, element.start_tag + element.content, 0)
-
-
-def contents(markup: Column, element: Element) -> Column:
-    """The inside of every such element in document order, nested ones included."""
-    return _matches(markup, element, f"{element.start_tag}(?=({element.content}))", 1)
-
-
-def descendants(markup: Column, *path: Element) -> Column:
-    """The elements at the end of a path of ancestors, like the selector ``div.tags a.tag``."""
-    *ancestors, element = path
-    if not ancestors:
-        return outermost(markup, element)
-    inside = f"(?!^){element.start_tag}{element.content}"
-    return F.flatten(
-        F.transform(descendants(markup, *ancestors), lambda outer: F.regexp_extract_all(outer, F.lit(inside), 0))
-    )
-
-
-def _earliest(rests: Column) -> Column:
-    """Of several remainders of one text, the one that starts first; null if there is none."""
-    return F.aggregate(
-        rests, F.lit(None).cast("string"), lambda best, rest: F.when(best.endswith(rest), best).otherwise(rest)
-    )
-
-
-def from_first_child(markup: Column, parent: Element, child: Element) -> Column:
-    """The markup from the first direct child on, like the selector ``h3 > a``, or null."""
-    sibling = f"<(?!{_named(f'{child.name}|{parent.name}')})({_ANY_NAME}){_balanced(_SAME_NAME)}<"
-    before_child = f"(?:[^<]++|<{_named(_VOID)}|{sibling})*+"
-    return _earliest(_matches(markup, parent, f"{parent.start_tag}(?={before_child}({child.start_tag}{_REST}))", 2))
-
-
-def has_id(markup: Column, element_id: str) -> Column:
-    """Whether any element has the id."""
-    return markup.contains(element_id) & markup.rlike(Element(_ANY_NAME, element_id=element_id).start_tag)
-
-
-def first_after_id(markup: Column, element_id: str, sibling: Element) -> Column:
-    """The first such element that directly follows one with the id, like ``#intro + p``, or null."""
-    void, paragraph, other = (Element(name, element_id=element_id) for name in (_VOID, "p", f"({_ANY_NAME})"))
-    marked = (
-        f"{void.start_tag}"
-        f"|{paragraph.start_tag}{paragraph.content}(?:</{_named('p')})?+"
-        f"|{other.start_tag}{_balanced(_SAME_NAME)}</"
-    )
-    followers = _matches(markup, other, f"(?=<)(?=(?>{marked}){_TEXT}({sibling.start_tag}{_REST}))", 2)
-    return first(_earliest(followers), sibling)
-
-
-def start_tags(markup: Column, element: Element) -> Column:
-    """The start tags of all such elements, in document order."""
-    return _matches(markup, element, element.start_tag, 0)
-
-
-def attribute(element: Column, name: str) -> Column:
-    """The decoded value of an element's attribute: null if absent, empty if it has no value."""
-    value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
-    written = F.regexp_extract_all(element, F.lit(rf"^<[^\s/>]++{_up_to_attribute(name)}{value}"), 1)
-    return decode_entities(F.get(written, 0), in_attribute=True)
-
-
-def text(element: Column) -> Column:
-    """All text inside an element, decoded and untrimmed."""
-    return decode_entities(F.regexp_replace(element, "<[^>]*+>", ""))
+    def column(self) -> Column:
+        """The snippets, for the expression of a ``PageField``."""
+        return F.col("snippets")[self.name]
+
+
+@dataclass(frozen=True, eq=False)
+class PageField:
+    """A ``value`` computed from ``snippets`` and a page's other columns."""
+
+    snippets: Snippets
+    value: Column
+    condition: Column | None = None
+
+    def then(self, function: Callable[[Column], Column]) -> "PageField":
+        """The field with a further step applied to its value."""
+        return replace(self, value=function(self.value))
+
+    def only_if(self, condition: Column) -> "PageField":
+        """The field as of an empty page wherever the condition does not hold, which spares reading the page."""
+        return replace(self, condition=condition)
+
+
+def with_page_fields(pages: DataFrame, **fields: PageField) -> DataFrame:
+    """Replace ``html`` by the fields. A page is read once, and only if some field may be on it."""
+    wanted = {}
+    for field in fields.values():
+        condition = F.contains("html", F.lit(field.snippets.hint))
+        condition = condition if field.condition is None else field.condition & condition
+        wanted[field.snippets] = wanted[field.snippets] | condition if field.snippets in wanted else condition
+    parts = list(wanted)
+    schema = StructType.fromDDL(", ".join(f"{part.name} {part.kind}" for part in parts))
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def cut(documents: pa.Array, conditions: pa.Array) -> pa.Array:
+        nothing, rows = {part.name: part.cut(Markup("")) for part in parts}, []
+        for document, flags in zip(documents, conditions.to_pylist(), strict=True):
+            markup = Markup(document.as_py()) if any(flags) else None
+            rows.append(nothing | {part.name: part.cut(markup) for part in compress(parts, flags)})
+        return pa.array(rows, arrow_type)
+
+    ship_library(pages.sparkSession)
+    read = pages.withColumn("snippets", cut("html", F.array(*wanted.values()))).drop("html")
+    return with_computed(read, **{name: field.value for name, field in fields.items()}).drop("snippets")

@@ -1,7 +1,7 @@
 """What the two kinds of site show on their pages, and where.
 
-Every function reads the columns ``markup`` (see ``html.plain_markup``) and ``url`` of a page.
-The expressions are large, so each is built once and reused.
+Each field is for ``html.with_page_fields`` and reads the page's ``url``. The expressions are large, so each is built
+once and reused.
 """
 
 from functools import cache
@@ -9,120 +9,193 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfsift.functions import html, urls
+from shelfsift.functions import urls
 from shelfsift.functions.binding import let
-from shelfsift.functions.html import Element
+from shelfsift.functions.entities import decode_entities
+from shelfsift.functions.html import Markup, PageField, Snippets
 from shelfsift.functions.text import squeeze, strip
 
-LINK = Element("a")
-NEXT_ITEM = Element("li", "next")
+NEXT_LINK = ("li.next", "a")
 
 # The markup of a book catalogue.
-BOOK = Element("article", "product_pod")
-BOOK_HEADING = Element("h3")
-BOOK_PRICE = Element("p", "price_color")
-BOOK_RATING = Element("p", "star-rating")
-BOOK_AVAILABILITY = Element("p", "availability")
-CATEGORY_LINK = (Element("div", "side_categories"), Element("ul"), Element("li"), Element("ul"), Element("li"), LINK)
+BOOK = "article.product_pod"
+BOOK_LINK = ("h3", "a")
+BOOK_PRICE = "p.price_color"
+BOOK_RATING = "p.star-rating"
+BOOK_AVAILABILITY = "p.availability"
+CATEGORY_LINK = ("div.side_categories", "ul", "li", "ul", "li", "a")
 DESCRIPTION_ID = "product_description"
 
 # The markup of a quote list.
-QUOTE = Element("div", "quote")
-QUOTE_TEXT = Element("span", "text")
-QUOTE_AUTHOR = Element("small", "author")
-QUOTE_TAG = (Element("div", "tags"), Element("a", "tag"))
+QUOTE = "div.quote"
+QUOTE_TEXT = "span.text"
+QUOTE_AUTHOR = "small.author"
+QUOTE_TAGS, QUOTE_TAG = "div.tags", "a.tag"
 AUTHOR_PATH = "/author/"
 
 
-def _target(link: Column) -> Column:
-    """Where a link leads; null if its href is missing or empty."""
-    return let(html.attribute(link, "href"), lambda href: F.when(href != "", urls.resolve(F.col("url"), href)))
+def _cut_books(page: Markup) -> list[tuple]:
+    matches = [page.children(*BOOK_LINK), *map(page.find, (BOOK_PRICE, BOOK_RATING, BOOK_AVAILABILITY))]
+    found = ([page.first(candidates, block) for candidates in matches] for block in page.find(BOOK))
+    return [
+        (
+            page.attribute(link, "title"),
+            page.attribute(link, "href"),
+            page.text(price),
+            page.attribute(rating, "class"),
+            page.text(availability),
+        )
+        for link, price, rating, availability in found
+    ]
+
+
+def _cut_quotes(page: Markup) -> list[tuple]:
+    texts, authors = page.find(QUOTE_TEXT), page.find(QUOTE_AUTHOR)
+    list_of = page.descendants(page.find(QUOTE_TAGS), QUOTE_TAG)
+    tags = list(list_of)
+    # Entities are decoded later, and may still turn an address into that of an author.
+    starts = {link: (page.attribute(link, "href") or "")[: len(AUTHOR_PATH)] for link in page.find("a")}
+    plain = [link for link, start in starts.items() if start == AUTHOR_PATH]
+    encoded = [link for link, start in starts.items() if "&" in start]
+
+    def hrefs(block: int) -> list[str]:
+        links = filter(None, [page.first(plain, block), *page.inside(block, encoded)])
+        return [page.attribute(link, "href") for link in sorted(links)]
+
+    return [
+        (
+            page.text(page.first(texts, block)),
+            page.text(page.first(authors, block)),
+            [page.text(tag) for tag in page.inside(block, tags) if list_of[tag] > block],
+            hrefs(block),
+        )
+        for block in page.find(QUOTE)
+    ]
 
 
-def _hrefs(markup: Column) -> Column:
-    return F.transform(html.start_tags(markup, LINK), lambda link: html.attribute(link, "href"))
+def _cut_next_link(page: Markup) -> str | None:
+    return page.attribute(page.first(page.children(*NEXT_LINK)), "href")
 
 
-def _book(block: Column) -> Column:
-    def fields(link: Column) -> Column:
-        classes = html.attribute(F.get(html.start_tags(block, BOOK_RATING), 0), "class")
-        return F.struct(
-            html.attribute(link, "title").alias("title"),
-            _target(link).alias("source_url"),
-            html.text(html.first(block, BOOK_PRICE)).alias("price_raw"),
-            F.trim(F.regexp_replace(classes, r"\s+", " ")).alias("rating_raw"),
-            html.text(html.first(block, BOOK_AVAILABILITY)).alias("availability_raw"),
-        )
+def _cut_category_links(page: Markup) -> list[tuple]:
+    found = [0]
+    for selector in CATEGORY_LINK:
+        found = list(page.descendants(found, selector))
+    return [(page.text(link), page.attribute(link, "href")) for link in found]
+
+
+def _cut_description(page: Markup) -> tuple:
+    headings = page.with_id(DESCRIPTION_ID)
+    return bool(headings), page.text(page.first(page.next_siblings(headings, "p")))
+
+
+def _cut_links(page: Markup) -> list[str | None]:
+    return [page.attribute(link, "href") for link in page.find("a")]
+
+
+def _class_of(selector: str) -> str:
+    return selector.partition(".")[2]
+
+
+_BOOKS = Snippets(
+    _cut_books, "array<struct<title string, href string, price string, rating string, stock string>>", _class_of(BOOK)
+)
+_QUOTES = Snippets(
+    _cut_quotes, "array<struct<text string, author string, tags array<string>, hrefs array<string>>>", _class_of(QUOTE)
+)
+_NEXT_LINK = Snippets(_cut_next_link, "string", _class_of(NEXT_LINK[0]))
+_CATEGORY_LINKS = Snippets(_cut_category_links, "array<struct<text string, href string>>", _class_of(CATEGORY_LINK[0]))
+_DESCRIPTION = Snippets(_cut_description, "struct<has_heading boolean, text string>", DESCRIPTION_ID)
+_LINKS = Snippets(_cut_links, "array<string>", "<")
+
 
-    return let(html.from_first_child(block, BOOK_HEADING, LINK), fields)
+def _value(attribute: Column) -> Column:
+    return decode_entities(attribute, in_attribute=True)
 
 
-def _quote(block: Column) -> Column:
-    biography = F.get(F.filter(_hrefs(block), lambda href: href.startswith(AUTHOR_PATH)), 0)
+def _target(href: Column) -> Column:
+    """Where a link leads; null if its href is missing or empty."""
+    return let(_value(href), lambda value: F.when(value != "", urls.resolve(F.col("url"), value)))
+
+
+def _book(cut: Column) -> Column:
+    return F.struct(
+        _value(cut["title"]).alias("title"),
+        _target(cut["href"]).alias("source_url"),
+        decode_entities(cut["price"]).alias("price_raw"),
+        F.trim(F.regexp_replace(_value(cut["rating"]), r"\s+", " ")).alias("rating_raw"),
+        decode_entities(cut["stock"]).alias("availability_raw"),
+    )
+
+
+def _quote(cut: Column) -> Column:
+    biography = F.get(F.filter(F.transform(cut["hrefs"], _value), lambda href: href.startswith(AUTHOR_PATH)), 0)
     return F.struct(
-        html.text(html.first(block, QUOTE_TEXT)).alias("quote_raw"),
-        html.text(html.first(block, QUOTE_AUTHOR)).alias("author_raw"),
-        F.transform(html.descendants(block, *QUOTE_TAG), html.text).alias("tags_raw"),
+        decode_entities(cut["text"]).alias("quote_raw"),
+        decode_entities(cut["author"]).alias("author_raw"),
+        F.transform(cut["tags"], lambda tag: decode_entities(tag)).alias("tags_raw"),
         urls.resolve(F.col("url"), biography).alias("author_url"),
         F.col("url").alias("source_url"),
     )
 
 
 @cache
-def books() -> Column:
+def books() -> PageField:
     """The raw book records of the page, in document order."""
-    return F.transform(html.contents(F.col("markup"), BOOK), _book)
+    return PageField(_BOOKS, F.transform(_BOOKS.column, _book))
 
 
 @cache
-def book_urls() -> Column:
+def book_urls() -> PageField:
     """Only the detail addresses of the page's books; null for a book without one."""
-    blocks = html.contents(F.col("markup"), BOOK)
-    return F.transform(blocks, lambda block: _target(html.from_first_child(block, BOOK_HEADING, LINK)))
+    return PageField(_BOOKS, F.transform(_BOOKS.column["href"], _target))
 
 
 @cache
-def quotes() -> Column:
+def quotes() -> PageField:
     """The raw quote records of the page, in document order."""
-    return F.transform(html.contents(F.col("markup"), QUOTE), _quote)
+    return PageField(_QUOTES, F.transform(_QUOTES.column, _quote))
 
 
-def count_of(element: Element) -> Column:
-    """How many such elements the page has."""
-    return F.size(html.start_tags(F.col("markup"), element))
+def count_of(records: PageField) -> PageField:
+    """How many such records the page has."""
+    return PageField(records.snippets, F.size(records.snippets.column))
 
 
 @cache
-def next_url() -> Column:
+def next_url() -> PageField:
     """Where the page's pager leads, or null on a last page."""
-    return _target(html.from_first_child(F.col("markup"), NEXT_ITEM, LINK))
+    return PageField(_NEXT_LINK, _target(_NEXT_LINK.column))
 
 
 @cache
-def category_links() -> Column:
+def category_links() -> PageField:
     """Name and address of each category in the side bar; the outer "all books" entry is none."""
-    links = F.transform(
-        html.descendants(F.col("markup"), *CATEGORY_LINK),
-        lambda link: F.struct(squeeze(html.text(link)).alias("category"), _target(link).alias("category_url")),
-    )
-    return F.filter(links, lambda link: link["category_url"].isNotNull())
+
+    def category(cut: Column) -> Column:
+        name = squeeze(decode_entities(cut["text"]))
+        return F.struct(name.alias("category"), _target(cut["href"]).alias("category_url"))
+
+    links = F.transform(_CATEGORY_LINKS.column, category)
+    return PageField(_CATEGORY_LINKS, F.filter(links, lambda link: link["category_url"].isNotNull()))
 
 
-def has_description_heading() -> Column:
+def has_description_heading() -> PageField:
     """Whether the page is the detail page of a book with a description section."""
-    return html.has_id(F.col("markup"), DESCRIPTION_ID)
+    return PageField(_DESCRIPTION, _DESCRIPTION.column["has_heading"])
 
 
 @cache
-def description() -> Column:
+def description() -> PageField:
     """The text of the paragraph right after the description heading, or null."""
-    return html.text(html.first_after_id(F.col("markup"), DESCRIPTION_ID, Element("p")))
+    return PageField(_DESCRIPTION, decode_entities(_DESCRIPTION.column["text"]))
 
 
 @cache
-def link_targets() -> Column:
+def link_targets() -> PageField:
     """The absolute address, without fragment, of every link that has an href."""
-    return F.transform(
-        F.array_compact(_hrefs(F.col("markup"))),
-        lambda href: F.substring_index(urls.resolve(F.col("url"), strip(href)), "#", 1),
-    )
+
+    def target(href: Column) -> Column:
+        return F.substring_index(urls.resolve(F.col("url"), strip(href)), "#", 1)
+
+    return PageField(_LINKS, F.transform(F.transform(F.array_compact(_LINKS.column), _value), target))

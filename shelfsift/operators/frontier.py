@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.functions import html, page_fields, urls
-from shelfsift.functions.binding import with_computed
+from shelfsift.functions import page_fields, urls
+from shelfsift.functions.html import with_page_fields
 from shelfsift.operators.fetches import is_success
 from shelfsift.operators.kinds import by_source, union_all
 from shelfsift.operators.walks import BREAKER_FAILURES, CATEGORY, DETAIL, LISTING, ROBOTS
@@ -39,14 +39,13 @@ def first_frontier(crawls: DataFrame) -> DataFrame:
 
 def next_frontier(frontier: DataFrame, attempts: DataFrame, with_details: bool) -> DataFrame:
     """Where the attempts made for a frontier lead: next pages, guesses past failed listings, categories and details."""
-    answered = with_computed(attempts.where(is_success(F.col("status"))), markup=html.plain_markup(F.col("html")))
-    leads = answered.select(
-        *REQUEST,
-        F.lit(True).alias("ok"),
-        page_fields.next_url().alias("next_url"),
-        page_fields.category_links()["category_url"].alias("category_urls"),
-        page_fields.book_urls().alias("book_urls"),
-    )
+    fields = {
+        "next_url": page_fields.next_url(),
+        "category_urls": page_fields.category_links().then(lambda links: links["category_url"]),
+        "book_urls": page_fields.book_urls(),
+    }
+    answered = with_page_fields(attempts.where(is_success(F.col("status"))), **fields)
+    leads = answered.select(*REQUEST, F.lit(True).alias("ok"), *fields)
     visits = frontier.join(leads, REQUEST, "left").fillna({"ok": False})
     listings, ok = visits.where(F.col("purpose") == LISTING), F.col("ok")
     catalogues = listings.where(F.col("source") == BOOKS)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions import page_fields, urls
-from shelfsift.functions.html import Element
+from shelfsift.functions.html import PageField
 from shelfsift.operators.cleaning import BOOK_FIELDS, QUOTE_FIELDS, clean_book_rows, clean_quote_rows
 from shelfsift.operators.validation import check_cleaned
 from shelfsift.schemas import BOOKS, QUOTES
@@ -21,8 +21,7 @@ class Source:
     name: str
     raw_table: str
     fields: Mapping[str, str]
-    record_element: Element
-    extract: Callable[[], Column]
+    extract: Callable[[], PageField]
     guess_next: Callable[[Column], Column]
     clean: Callable[[DataFrame], DataFrame]
 
@@ -35,7 +34,6 @@ BOOK_SOURCE = Source(
     name=BOOKS,
     raw_table="raw_books",
     fields=BOOK_FIELDS,
-    record_element=page_fields.BOOK,
     extract=page_fields.books,
     guess_next=urls.guess_next_book_page,
     clean=clean_book_rows,
@@ -44,7 +42,6 @@ QUOTE_SOURCE = Source(
     name=QUOTES,
     raw_table="raw_quotes",
     fields=QUOTE_FIELDS,
-    record_element=page_fields.QUOTE,
     extract=page_fields.quotes,
     guess_next=urls.guess_next_quote_page,
     clean=clean_quote_rows,

@@ -1,10 +1,10 @@
 """From captures to pages and the records on them. HTML is parsed first, so only its fields are shuffled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsift.functions import html, page_fields, urls
-from shelfsift.functions.binding import with_computed
+from shelfsift.functions import page_fields, urls
+from shelfsift.functions.html import PageField, with_page_fields
 from shelfsift.operators.kinds import SOURCES
 from shelfsift.operators.ordering import first_per_group
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, QUOTES
@@ -17,14 +17,13 @@ WATCHED_FIELDS = {
 DRIFT_SHARE = 0.25
 
 
-def read_captures(captures: DataFrame, **fields: Column) -> DataFrame:
-    """The usable captures, with the given ``page_fields`` expressions in place of their HTML."""
+def read_captures(captures: DataFrame, **fields: PageField) -> DataFrame:
+    """The usable captures, with the given ``page_fields`` in place of their HTML."""
     usable = captures.where((F.col("status") < 400) & F.col("html").isNotNull())
-    marked_up = with_computed(usable, markup=html.plain_markup(F.col("html")))
-    return with_computed(marked_up, **fields).select("capture_id", *CRAWL_URL, "fetched_at", *fields)
+    return with_page_fields(usable, **fields).select("capture_id", *CRAWL_URL, "fetched_at", *fields)
 
 
-def latest_pages(captures: DataFrame, **fields: Column) -> DataFrame:
+def latest_pages(captures: DataFrame, **fields: PageField) -> DataFrame:
     """Like ``read_captures``, with one row per crawl and URL: its latest usable capture."""
     return first_per_group(read_captures(captures, **fields), CRAWL_URL, [F.desc("fetched_at"), F.desc("capture_id")])
 
@@ -36,7 +35,7 @@ def unpack(pages: DataFrame, items: str, position: str = "pos") -> DataFrame:
     return exploded.select(*others, (F.col("_index") + 1).alias(position), "_item.*")
 
 
-def items_per_capture(captures: DataFrame, items: Column, position: str = "pos") -> DataFrame:
+def items_per_capture(captures: DataFrame, items: PageField, position: str = "pos") -> DataFrame:
     """One row per usable capture and item on it; a capture that was delivered again counts once."""
     found = read_captures(captures, items=items).select("capture_id", "items").where(F.size("items") > 0)
     return unpack(found.distinct(), "items", position)

@@ -6,11 +6,14 @@ from tests.model.values import resolve, tidy
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CLOSE_PARAGRAPH = {"article", "aside", "div", "footer", "h1", "h2", "h3", "header", "hr", "li", "p", "section", "ul"}
+BLOCKS = CLOSE_PARAGRAPH | {"ol"}
+FORMATTING = {"a", "b", "em", "i", "small", "strong"}
 
 
 class Node:
     def __init__(self, name, attributes, parent):
         self.name, self.attributes, self.parent, self.children = name, attributes, parent, []
+        self.has_ended = False
 
     @property
     def text(self):
@@ -21,9 +24,10 @@ class Node:
         return [child for child in self.children if isinstance(child, Node)]
 
     def inside(self):
-        for child in self.elements:
-            yield child
-            yield from child.inside()
+        pending = self.elements[::-1]
+        while pending:
+            yield (node := pending.pop())
+            pending += node.elements[::-1]
 
     def matches(self, selector):
         name, _, css_class = selector.partition(".")
@@ -49,18 +53,24 @@ class TreeBuilder(HTMLParser):
         super().__init__()
         self.root = self.current = Node("", {}, None)
 
-    def close_element(self, name, not_past=()):
+    def open_element(self, name, not_past=()):
         node = self.current
         while node.parent and node.name != name and node.name not in not_past:
             node = node.parent
-        if node.name == name:
+        return node if node.name == name else None
+
+    def close_element(self, name, not_past=()):
+        if node := self.open_element(name, not_past):
             self.current = node.parent
+            while self.current.has_ended:
+                self.current = self.current.parent
+        return node
 
     def handle_starttag(self, tag, attrs):
+        if tag in ("li", "a", "h3"):
+            self.close_element(tag, not_past=BLOCKS - {"div", "p"} if tag == "li" else BLOCKS)
         if tag in CLOSE_PARAGRAPH:
             self.close_element("p")
-        if tag in ("li", "a"):
-            self.close_element(tag, not_past=("ul", "ol"))
         node = Node(tag, {name: value or "" for name, value in reversed(attrs)}, self.current)
         self.current.children.append(node)
         if tag not in VOID:
@@ -69,8 +79,14 @@ class TreeBuilder(HTMLParser):
     handle_startendtag = handle_starttag
 
     def handle_endtag(self, tag):
-        if tag not in ("body", "html"):
-            self.close_element(tag)
+        """The end of an inline element closes no block. A formatting element then ends once that block does."""
+        not_past = ("ul", "ol") if tag == "li" else BLOCKS if tag in FORMATTING | {"span"} else ()
+        if tag in ("body", "html") or self.close_element(tag, not_past):
+            return
+        if tag == "p":
+            self.current.children.append(Node("p", {}, self.current))
+        elif tag in FORMATTING and (node := self.open_element(tag)):
+            node.has_ended = True
 
     def handle_data(self, data):
         if self.current.name not in ("script", "style"):
