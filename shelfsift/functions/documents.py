@@ -1,81 +1,100 @@
-"""Strict, typed reading of JSON documents that may be damaged."""
+"""Strict, typed reading of JSON documents that may be damaged or very large.
+
+``from_json`` has no size limit, but reads any value as text. A mark put into each string beforehand tells the true
+strings from the rest, so a *value* here is a marked string, or the marked JSON text of anything else.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfsift.functions.binding import let
 
-_END = "end of the document"
 _MARK = "s"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
-def parse_document(body: Column) -> Column:
-    """The one JSON value in a text, as a variant; null if it is invalid, cut off or followed by more."""
-    # Spark stops after the first value, so a mark behind the text shows whether all of it was read.
-    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
-    return let(framed, lambda pair: F.when(text_at(pair, "$[1]") == _END, value_at(pair, "$[0]")))
+def _marked(body: Column) -> Column:
+    return F.regexp_replace(body, f'"{_STRING_REST}', f'"{_MARK}$1')
 
 
-def value_at(document: Column, path: str) -> Column:
-    """The value at a JSON path. An absent one is null; a JSON null is not."""
-    return F.try_variant_get(document, path, "variant")
+def _parse_as(marked: Column, kind: str) -> Column:
+    """The one JSON value in a text, if it is valid and of that Spark type; else null.
 
+    Spark stops after the first value, so a frame around the text shows whether all of it was read. The frame's
+    names have no mark, so the text cannot imitate them.
+    """
+    framed = F.concat(F.lit('{"pair": ['), marked, F.lit(', null], "ended": true}'))
+    parsed = F.from_json(framed, f"pair array<{kind}>, ended boolean, fault string", _STRICT)
+    return let(
+        parsed,
+        lambda read: F.when(read["ended"] & read["fault"].isNull() & (F.size(read["pair"]) == 2), read["pair"][0]),
+    )
 
-def is_object(document: Column) -> Column:
-    """Whether a value is a JSON object."""
-    return F.try_variant_get(document, "$", "map<string,variant>").isNotNull()
 
+def members_of(body: Column) -> Column:
+    """The members of the one JSON object in a text; null if it is no object, invalid, cut off or followed by more."""
+    return F.map_entries(_parse_as(_marked(body), "map<string,string>"))
 
-def list_at(document: Column, path: str) -> Column:
-    """The elements of the list at a path; null for anything else."""
-    return F.try_variant_get(document, path, "array<variant>")
 
+def has_member(members: Column, name: str) -> Column:
+    """Whether an object has a member, even a null one."""
+    return F.array_contains(members["key"], _MARK + name)
 
-def _typed(document: Column, path: str, json_types: str, spark_type: str) -> Column:
-    is_of_type = F.schema_of_variant(value_at(document, path)).rlike(f"^(?:{json_types})")
-    return F.when(is_of_type, F.try_variant_get(document, path, spark_type))
 
+def member(members: Column, name: str) -> Column:
+    """The value of a member; of several with one name, the last."""
+    return F.try_element_at(F.filter(members, lambda entry: entry["key"] == _MARK + name), F.lit(-1))["value"]
 
-def text_at(document: Column, path: str) -> Column:
-    """The string at a path; null for anything else."""
-    return _typed(document, path, "STRING", "string")
 
+def as_text(value: Column) -> Column:
+    """The value if it is a string; else null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
-def number_at(document: Column, path: str) -> Column:
-    """The number at a path; null for anything else."""
-    return _typed(document, path, "BIGINT|DECIMAL|DOUBLE", "double")
 
+def as_number(value: Column) -> Column:
+    """The value if it is a number; else null."""
+    return value.try_cast("double")
 
-def int_at(document: Column, path: str) -> Column:
-    """The 32-bit integer at a path; null for anything else."""
-    return _typed(document, path, "BIGINT", "int")
 
+def as_int(value: Column) -> Column:
+    """The value if it is a 32-bit integer; else null."""
+    return value.try_cast("int")
 
-def is_true_at(document: Column, path: str) -> Column:
-    """Whether the value at a path is ``true``."""
-    return _typed(document, path, "BOOLEAN", "boolean").eqNullSafe(True)
 
+def is_true(value: Column) -> Column:
+    """Whether the value is ``true``."""
+    return value.eqNullSafe("true")
 
-def _parse_as(body: Column, kind: str) -> Column:
-    """The one JSON value in a text, if it is valid and of that Spark type; else null."""
-    framed = F.concat(F.lit('{"pair": ['), body, F.lit(', null], "ended": true}'))
-    parsed = F.from_json(framed, f"pair array<{kind}>, ended boolean, fault string", _STRICT)
-    return let(
-        parsed,
-        lambda read: F.when(read["ended"] & read["fault"].isNull() & (F.size(read["pair"]) == 2), read["pair"][0]),
-    )
 
+def as_list(value: Column) -> Column:
+    """The values in it if it is a list; else null."""
+    return F.when(value.startswith("["), _parse_as(value, "array<string>"))
 
-def listed_texts(body: Column, member: str) -> Column:
-    """The strings and integers of a JSON list, which is the whole document or one member of it; else null.
 
-    Such lists outgrow the 128 MB of a variant, so this uses ``from_json``. That reads any value as
-    text; a mark put into each string beforehand tells the true strings from the rest.
-    """
-    marked = F.regexp_replace(body, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_MARK}$1')
-    values = F.when(body.rlike(r"^\s*\["), _parse_as(marked, "array<string>")).otherwise(
-        _parse_as(marked, f"struct<{_MARK}{member}: array<string>>")[_MARK + member]
+def as_texts(value: Column) -> Column:
+    """The value if it is a list of nothing but strings and nulls; else null."""
+
+    def texts(items: Column) -> Column:
+        return F.when(F.forall(items, lambda item: item.isNull() | item.startswith(_MARK)), F.transform(items, as_text))
+
+    return let(as_list(value), texts)
+
+
+def as_object(value: Column) -> Column:
+    """The plain JSON text of the value if it is an object; else that of an empty object."""
+    return F.when(value.startswith("{"), F.regexp_replace(value, f'"{_MARK}{_STRING_REST}', '"$1')).otherwise("{}")
+
+
+def listed_texts(body: Column, name: str) -> Column:
+    """The strings and integers of a JSON list, which is the whole document or one member of it; else null."""
+    values = F.when(body.rlike(r"^\s*\["), _parse_as(_marked(body), "array<string>")).otherwise(
+        _parse_as(_marked(body), f"struct<{_MARK}{name}: array<string>>")[_MARK + name]
     )
     wanted = F.filter(values, lambda value: value.startswith(_MARK) | value.rlike(r"^-?[0-9]+\z"))
     return F.transform(wanted, lambda value: F.regexp_replace(value, f"^(?:{_MARK}|-(?=0))", ""))

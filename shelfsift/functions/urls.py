@@ -59,6 +59,11 @@ def has_scheme(url: Column) -> Column:
     return url.rlike(f"^{_SCHEME}")
 
 
+def has_authority(url: Column) -> Column:
+    """Whether an address has ``//`` before its path."""
+    return url.rlike(f"^(?:{_SCHEME})?+//")
+
+
 def is_web_address(url: Column) -> Column:
     """Whether an address is http or https, in any case, with an authority."""
     return url.rlike(_WEB)

@@ -1,4 +1,11 @@
-"""Page checkpoints: checking them, going on from them, and writing new ones."""
+"""Page checkpoints: checking them, going on from them, and writing new ones.
+
+A checkpoint is a JSON document in ``checkpoint_files``. One that this library writes holds its first records
+itself and all further ones as rows of ``checkpoint_records``; its ``count`` is that of both together.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,20 +13,24 @@ from pyspark.sql import functions as F
 from shelfsift.functions import documents as doc
 from shelfsift.functions.binding import with_computed
 from shelfsift.operators.kinds import SOURCES, Source, by_source, union_all
-from shelfsift.operators.ordering import OrderedGroups
-from shelfsift.operators.skew import having_keys
-from shelfsift.operators.walks import BREAKER_FAILURES, linked_pages, walk
+from shelfsift.operators.ordering import OrderedGroups, first_per_group
+from shelfsift.operators.pages import unpack
+from shelfsift.operators.skew import lookup_join, salted_join
+from shelfsift.operators.walks import Scrape, linked_pages, listing_starts, listing_steps, walk
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, QUOTES
-from shelfsift.settings import max_group_rows
-from shelfsift.workspace import materialize
+from shelfsift.workspace import materialize, stage
 
 CHECKPOINT_VERSION = 1
 FILE_SUFFIX = ".pages.json"
 SITE_NAMES = ("slug", "scraper_name", "start_url")
+RECORDS_IN_DOCUMENT = 1000
 
 # The scraped field that is shown beside the name of a resumed record.
 DETAIL_FIELDS = {BOOKS: "price_raw", QUOTES: "author_raw"}
 
+_CHECKPOINT = ["checkpoint_id", *CRAWL]
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 def site_slug() -> Column:
     """A name for a site that is safe in a path and differs between start addresses."""
@@ -27,129 +38,191 @@ def site_slug() -> Column:
     return F.concat_ws("-", readable, F.substring(F.sha2("start_url", 256), 1, 12))
 
 
-def read_checkpoints(files: DataFrame, sites: DataFrame) -> DataFrame:
+def read_checkpoints(files: DataFrame, further_records: DataFrame, sites: DataFrame) -> DataFrame:
     """Each checkpoint of a known site with its ``state``; only 'open' and 'complete' ones keep their content."""
-    body, saved = F.col("document"), F.col("saved")
-    parsed = with_computed(files.join(sites, "site_id"), slug=site_slug(), document=doc.parse_document(F.col("body")))
-    parsed = with_computed(parsed, saved=doc.list_at(body, "$.records"))
-    fits = (doc.number_at(body, "$.version") == CHECKPOINT_VERSION) & saved.isNotNull()
-    fits &= doc.value_at(body, "$.count").isNull() | (doc.number_at(body, "$.count") == F.size(saved))
+    members = F.col("members")
+
+    def member(name: str) -> Column:
+        return doc.member(members, name)
+
+    known = files.join(sites, "site_id").join(further_records.groupBy(_CHECKPOINT).count(), _CHECKPOINT, "left")
+    parsed = with_computed(known, slug=site_slug(), members=doc.members_of(F.col("body")))
+    parsed = with_computed(parsed, saved=doc.as_list(member("records")))
+    size = F.size("saved") + F.coalesce("count", F.lit(0))
+    fits = (doc.as_number(member("version")) == CHECKPOINT_VERSION) & F.col("saved").isNotNull()
+    fits &= ~doc.has_member(members, "count") | (doc.as_number(member("count")) == size)
     for name in SITE_NAMES:
-        fits &= doc.text_at(body, f"$.{name}") == F.col(name)
+        fits &= doc.as_text(member(name)) == F.col(name)
     state = (
-        F.when(~doc.is_object(body), "unreadable")
-        .when(fits, F.when(doc.is_true_at(body, "$.complete"), "complete").otherwise("open"))
+        F.when(members.isNull(), "unreadable")
+        .when(fits, F.when(doc.is_true(member("complete")), "complete").otherwise("open"))
         .otherwise("mismatch")
     )
     usable = F.col("state").isin("open", "complete")
     return with_computed(parsed, state=state).select(
-        "checkpoint_id",
-        *CRAWL,
+        *_CHECKPOINT,
         "source",
         *SITE_NAMES,
         F.concat("slug", F.lit(FILE_SUFFIX)).alias("file_name"),
         "state",
-        F.when(usable, F.transform(saved, lambda record: F.to_json(record))).alias("saved"),
-        F.when(usable, F.size(saved).cast("bigint")).alias("saved_records"),
-        F.when(usable, doc.text_at(body, "$.next_url")).alias("next_url"),
-        F.when(usable, doc.int_at(body, "$.next_page")).alias("next_page"),
-        (usable & doc.is_true_at(body, "$.had_failures")).alias("had_failures"),
+        F.when(usable, F.transform("saved", doc.as_object)).alias("saved"),
+        F.when(usable, size).alias("saved_records"),
+        F.when(usable, doc.as_text(member("next_url"))).alias("next_url"),
+        F.when(usable, doc.as_int(member("next_page"))).alias("next_page"),
+        (usable & doc.is_true(member("had_failures"))).alias("had_failures"),
     )
 
 
-def _as_saved(source: Source) -> Column:
-    return F.transform(source.extract(), lambda record: F.to_json(record, {"ignoreNullFields": "false"}))
-
+def latest_files(crawls: DataFrame, files: DataFrame) -> DataFrame:
+    """For each crawl its checkpoint with the greatest id, or one without a body if it has none."""
+    latest = crawls.select(CRAWL).join(first_per_group(files, CRAWL, [F.desc("checkpoint_id")]), CRAWL, "left")
+    return latest.withColumn("checkpoint_id", F.coalesce("checkpoint_id", F.xxhash64(*CRAWL)))
 
-def resume(checkpoints: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each checkpoint's progress, in pieces: ``step`` 0 holds what was saved, the others one walked page each.
 
-    A piece has its ``records`` as JSON texts, the number ``collected`` so far, whether it was ``ok``,
-    and the ``next_url`` and ``next_page`` after it. No page of a complete crawl is parsed.
+@dataclass(frozen=True)
+class Checkpoints:
+    """``heads`` says for each checkpoint at which ``first_url`` and ``first_page`` to go on; a complete one has no
+    such address. ``saved`` has a row per saved ``record``, a JSON text, with its ``ordinal``.
     """
-    unfinished = checkpoints.where(F.col("state") != "complete")
-    first_url = F.coalesce(F.nullif("next_url", F.lit("")), "start_url")
-    first_page = F.coalesce("next_page", F.lit(1))
-    starts = unfinished.select(
-        *CRAWL,
-        "checkpoint_id",
-        "source",
-        first_url.alias("url"),
-        first_page.alias("first_page"),
-        F.lit(BREAKER_FAILURES).alias("patience"),
-    )
-    needed = having_keys(captures, unfinished, CRAWL)
-    pages = linked_pages(needed, **{source.name: _as_saved(source) for source in SOURCES})
-    page_num = F.try_add("first_page", F.col("step") - 1)
-    walked = (
-        walk(pages, starts)
-        .join(pages.drop("next_url"), CRAWL_URL, "left")
-        .select(
-            "checkpoint_id",
+
+    heads: DataFrame
+    saved: DataFrame
+
+    @classmethod
+    def of(cls, files: DataFrame, further_records: DataFrame, sites: DataFrame) -> "Checkpoints":
+        """Parse the documents once. A checkpoint that cannot be used starts at its site's first page."""
+        parsed = stage(read_checkpoints(files, further_records, sites))
+        first_url = F.when(F.col("state") != "complete", F.coalesce(F.nullif("next_url", F.lit("")), "start_url"))
+        heads = parsed.select(
+            *_CHECKPOINT,
             "source",
-            "step",
-            page_num.alias("page_num"),
-            F.coalesce(by_source(lambda source: F.col(source.name)), F.array()).alias("records"),
-            "ok",
-            F.when(F.col("ok"), F.col("next_url")).otherwise(F.col("url")).alias("next_url"),
-            F.try_add(page_num, (F.col("ok") & F.col("next_url").isNotNull()).cast("int")).alias("next_page"),
+            *SITE_NAMES,
+            "state",
+            "had_failures",
+            F.coalesce("saved_records", F.lit(0)).alias("saved_records"),
+            first_url.alias("first_url"),
+            F.coalesce("next_page", F.lit(1)).alias("first_page"),
         )
+        inside = parsed.select(*_CHECKPOINT, "source", F.posexplode("saved").alias("ordinal", "record"))
+        usable = parsed.where(F.col("saved_records").isNotNull()).select(*_CHECKPOINT, "source")
+        further = salted_join(further_records, usable, _CHECKPOINT)
+        return cls(heads, inside.withColumn("ordinal", F.col("ordinal").cast("bigint") + 1).unionByName(further))
+
+    def starts(self, crawls: DataFrame | None = None) -> DataFrame:
+        """The listing walks that remain, under the page caps of ``crawls`` if those are given."""
+        columns = [*_CHECKPOINT, "source", "saved_records", "first_page", F.col("first_url").alias("start_url")]
+        unfinished = self.heads.where(F.col("first_url").isNotNull()).select(columns)
+        if crawls is None:
+            return listing_starts(unfinished.withColumn("max_pages", F.lit(None).cast("int")))
+        return listing_starts(unfinished.join(crawls.select(*CRAWL, "max_pages"), CRAWL))
+
+    def renewed(self, steps: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows for ``checkpoint_files`` and ``checkpoint_records`` after these listing steps, with all ``records``."""
+        ok, goes_on = F.col("ok"), F.col("ok") & F.col("next_url").isNotNull()
+        after_step = F.struct(
+            F.when(ok, F.col("next_url")).otherwise(F.col("url")).alias("next_url"),
+            F.try_add("page_num", goes_on.cast("int")).alias("next_page"),
+        )
+        walked = steps.groupBy(_CHECKPOINT).agg(
+            F.max_by(after_step, "step").alias("last"), F.bool_or(~ok).alias("failed")
+        )
+        is_inside = F.col("ordinal") <= RECORDS_IN_DOCUMENT
+        held = records.groupBy(_CHECKPOINT).agg(
+            F.count("*").alias("count"),
+            F.sort_array(F.collect_list(F.when(is_inside, F.struct("ordinal", "record"))))["record"].alias("records"),
+        )
+        unmoved = F.struct(F.col("first_url").alias("next_url"), F.col("first_page").alias("next_page"))
+        had_failures = F.col("failed").eqNullSafe(True) | F.col("had_failures") & (F.col("state") != "complete")
+        head = F.struct(
+            F.lit(CHECKPOINT_VERSION).alias("version"),
+            *SITE_NAMES,
+            "last.next_url",
+            "last.next_page",
+            (F.col("last.next_url").isNull() & ~had_failures).alias("complete"),
+            had_failures.alias("had_failures"),
+            F.coalesce("count", F.lit(0)).alias("count"),
+        )
+        still_open = F.regexp_replace(F.to_json(head, _KEEP_NULLS), r"\}\z", ',"records":[')
+        files = (
+            self.heads.join(walked, _CHECKPOINT, "left")
+            .join(held, _CHECKPOINT, "left")
+            .withColumn("last", F.coalesce("last", unmoved))
+            .select(*_CHECKPOINT, F.concat(still_open, F.concat_ws(",", "records"), F.lit("]}")).alias("body"))
+        )
+        return files, records.where(~is_inside).select(*_CHECKPOINT, "ordinal", "record")
+
+
+def _walked_records(steps: DataFrame, pages: DataFrame, items: str) -> DataFrame:
+    """A row per item on the pages of these listing steps, with an ``ordinal`` that follows the saved records."""
+    walked = steps.select(*_CHECKPOINT, "url", "source", "step", "page_num", "saved_records").join(
+        pages.where(F.size(items) > 0).select(*CRAWL_URL, "fetched_at", items), CRAWL_URL
     )
-    saved = checkpoints.select(
-        "checkpoint_id",
-        "source",
-        F.lit(0).alias("step"),
-        F.coalesce("saved", F.array()).alias("records"),
-        ((F.col("state") == "complete") | ~F.col("had_failures")).alias("ok"),
-        F.when(F.col("state") != "complete", first_url).alias("next_url"),
-        first_page.alias("next_page"),
-    )
-    pieces = OrderedGroups.of(materialize(union_all([walked, saved])), ["checkpoint_id"], ["step"])
-    return pieces.running_sum("collected", F.size("records")).rows
+    counted = OrderedGroups.of(walked, _CHECKPOINT, ["step"], sized_by=steps).running_sum("before", F.size(items)).rows
+    placed = counted.withColumn("before", F.col("saved_records") + F.col("before") - F.size(items))
+    return unpack(placed, items).withColumn("ordinal", F.col("before") + F.col("pos"))
 
 
-def resumed_records(pieces: DataFrame) -> DataFrame:
-    """One row per record, numbered within its checkpoint, with the whole ``record`` and three of its fields."""
-    before = F.col("collected") - F.size("records")
-    records = pieces.select("*", before.alias("before")).select("*", F.posexplode("records").alias("index", "record"))
+def resume(checkpoints: Checkpoints, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listing steps that finish each checkpoint, and all its records. No page of a complete crawl is parsed.
 
-    def field(name: str) -> Column:
-        return F.try_variant_get("fields", f"$.{name}", "string")
+    A record has its ``ordinal`` in the checkpoint, the whole ``record`` as JSON, and three of its fields.
+    """
 
-    return records.withColumn("fields", F.try_parse_json("record")).select(
-        "checkpoint_id",
-        (F.col("before") + F.col("index") + 1).alias("ordinal"),
+    def as_saved(records: Column) -> Column:
+        return F.transform(records, lambda record: F.struct(F.to_json(record, _KEEP_NULLS).alias("record")))
+
+    starts = checkpoints.starts()
+    needed = lookup_join(captures, starts.select(*CRAWL, "source").distinct(), CRAWL)
+    fields = {kind.name: kind.extract().then(as_saved).only_if(F.col("source") == kind.name) for kind in SOURCES}
+    pages = linked_pages(needed, **fields)
+    steps = materialize(listing_steps(walk(pages, starts)))
+    walked = _walked_records(steps, pages.withColumn("records", F.concat(*fields)), "records")
+    shown = {"source_url", *DETAIL_FIELDS.values(), *(source.fields["name_or_title"] for source in SOURCES)}
+    parsed = F.from_json("record", ", ".join(f"{name} string" for name in sorted(shown)))
+    records = with_computed(union_all([checkpoints.saved, walked]), fields=parsed).select(
+        *_CHECKPOINT,
+        "ordinal",
         "page_num",
-        by_source(lambda source: field(source.fields["name_or_title"])).alias("name_raw"),
-        by_source(lambda source: field(DETAIL_FIELDS[source.name])).alias("detail_raw"),
-        field("source_url").alias("source_url"),
+        by_source(lambda source: F.col("fields")[source.fields["name_or_title"]]).alias("name_raw"),
+        by_source(lambda source: F.col("fields")[DETAIL_FIELDS[source.name]]).alias("detail_raw"),
+        "fields.source_url",
         "record",
     )
+    return steps, records
 
 
-def new_checkpoints(checkpoints: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Rows for ``checkpoint_files`` from which each crawl can be resumed again.
+class ResumedScrape(Scrape):
+    """A scrape in which each crawl first gives the records of its checkpoint, and walks only the pages after them.
 
-    A checkpoint is one document. For a crawl too large for that, it ends at an earlier page and stays
-    open, so that resuming from it walks the remaining pages again and loses nothing.
+    ``record_id`` numbers a crawl's records. Saved ones have no ``page_num``, and count as fetched when the run began.
     """
-    limit = max_group_rows(pieces.sparkSession)
-    fitting = pieces.where((F.col("step") == 0) | ((F.col("collected") <= limit) & (F.col("step") <= limit)))
-    progress = fitting.groupBy("checkpoint_id").agg(
-        F.max_by("next_url", "step").alias("next_url"),
-        F.max_by("next_page", "step").alias("next_page"),
-        F.bool_or(~F.col("ok")).alias("had_failures"),
-        F.flatten(F.sort_array(F.collect_list(F.struct("step", "records")))["records"]).alias("records"),
-    )
-    document = F.struct(
-        F.lit(CHECKPOINT_VERSION).alias("version"),
-        *SITE_NAMES,
-        "next_url",
-        "next_page",
-        (F.col("next_url").isNull() & ~F.col("had_failures")).alias("complete"),
-        "had_failures",
-        F.size("records").alias("count"),
-        F.transform("records", lambda record: F.try_parse_json(record)).alias("records"),
-    )
-    named = checkpoints.select("checkpoint_id", *CRAWL, *SITE_NAMES).join(progress, "checkpoint_id")
-    return named.select("checkpoint_id", *CRAWL, F.to_json(document, {"ignoreNullFields": "false"}).alias("body"))
+
+    def __init__(self, captures: DataFrame, crawls: DataFrame, source: Source, checkpoints: Checkpoints) -> None:
+        """``checkpoints`` has exactly one for each of the ``crawls``."""
+        of_source = F.col("source") == source.name
+        self._checkpoints = Checkpoints(checkpoints.heads.where(of_source), checkpoints.saved.where(of_source))
+        super().__init__(captures, crawls, source, self._checkpoints.starts(crawls))
+
+    def new_checkpoints(self) -> tuple[DataFrame, DataFrame]:
+        """Rows for ``checkpoint_files`` and ``checkpoint_records`` from which each crawl can be resumed again."""
+        record = F.to_json(F.struct(*self._source.fields.values()), _KEEP_NULLS)
+        records = self._listed.withColumns({"ordinal": F.col("record_id"), "record": record})
+        return self._checkpoints.renewed(listing_steps(self._steps), records)
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        def field(name: str) -> Column:
+            return (doc.as_texts if name == "tags_raw" else doc.as_text)(doc.member(F.col("members"), name)).alias(name)
+
+        names = self._source.fields.values()
+        timed = salted_join(self._checkpoints.saved, self._crawls.select(*CRAWL, "started_at"), CRAWL)
+        saved = with_computed(timed, members=doc.members_of(F.col("record"))).select(
+            *_CHECKPOINT, "ordinal", F.col("started_at").alias("fetched_at"), *map(field, names)
+        )
+        records = union_all([saved, _walked_records(listing_steps(self._steps), self._pages, self._source.name)])
+        place = ["page_num", "pos", F.col("ordinal").alias("record_id")]
+        return stage(records.select(*_CHECKPOINT, *place, "fetched_at", *names))
+
+    @property
+    def _listed_at_most(self) -> DataFrame:
+        return self._listed

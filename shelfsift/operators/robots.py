@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.binding import let, with_computed
 from shelfsift.functions.text import strip
-from shelfsift.functions.urls import percent_decode, request_target
-from shelfsift.operators.skew import find_hot_keys, spread_join
+from shelfsift.functions.urls import has_authority, percent_decode, request_target
+from shelfsift.operators.skew import find_hot_keys, lookup_join, spread_join
 from shelfsift.workspace import materialize
 
 AGENT_NAME = "listingbot"
+DISALLOWED = "disallowed"
 
 # The fields of a robots file that belong to a group.
 _RULE_FIELDS = ("allow", "disallow")
@@ -73,3 +74,21 @@ def apply_rules(addresses: DataFrame, rules: DataFrame, sized_by: DataFrame | No
     matched = spread_join(candidates, prefixes, ["site_id", "prefix"], "left", large_sites)
     decided = matched.groupBy(addresses.columns).agg(F.min("rule").alias("rule"))
     return decided.select(*addresses.columns, F.coalesce("rule.allows", F.lit(True)).alias("allowed"), "rule.rule_no")
+
+
+def refusals(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """The different ``site_id`` and ``url``, with an authority, that the rules forbid, and the ``rule_no``."""
+    addresses = visits.where(has_authority(F.col("url"))).select("site_id", "url").distinct()
+    return apply_rules(addresses, rules, sized_by=visits).where(~F.col("allowed")).drop("allowed")
+
+
+def allowed_captures(captures: DataFrame, rules: DataFrame) -> DataFrame:
+    """The captures that a crawler which obeys the rules would have."""
+    return lookup_join(captures, refusals(captures, rules), ["site_id", "url"], "left_anti")
+
+
+def with_outcome(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Turn ``ok`` into ``outcome``: 'disallowed', with the ``rule_no``, or else 'ok' or 'no_page'."""
+    visits = materialize(visits)
+    outcome = F.when(F.col("rule_no").isNotNull(), DISALLOWED).when(F.col("ok"), "ok").otherwise("no_page")
+    return visits.join(refusals(visits, rules), ["site_id", "url"], "left").withColumn("outcome", outcome).drop("ok")

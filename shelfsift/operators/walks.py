@@ -1,20 +1,20 @@
 """Walking captured sites as a crawler would: listings past failed pages, and each category's pages."""
 
-from collections.abc import Sequence
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions import page_fields
 from shelfsift.functions.binding import let
+from shelfsift.functions.html import PageField
 from shelfsift.operators.chains import follow_chains
 from shelfsift.operators.kinds import BOOK_SOURCE, Source, by_source, union_all
 from shelfsift.operators.pages import latest_pages, unpack
-from shelfsift.operators.skew import join_runs, salted_join
+from shelfsift.operators.skew import join_runs, joiner, salted_join
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, SOURCE_NAMES
-from shelfsift.settings import run_takes, within_page_cap
-from shelfsift.workspace import materialize, run_together
+from shelfsift.settings import within_page_cap
+from shelfsift.workspace import materialize
 
 # A listing is given up at this many failed pages in succession; a category at its first.
 BREAKER_FAILURES = 3
@@ -22,22 +22,24 @@ BREAKER_FAILURES = 3
 LISTING, CATEGORY, DETAIL, ROBOTS = "listing", "category", "detail", "robots"
 
 
-def captured_crawls(captures: DataFrame, sites: DataFrame, runs: DataFrame) -> DataFrame:
-    """The crawls of known runs and sources that have captures, with their site's and run's settings."""
+def captured_crawls(found: DataFrame, sites: DataFrame, runs: DataFrame) -> DataFrame:
+    """The crawls of known runs and sources that ``found`` has rows of, with their site's and run's settings."""
     known_sites = sites.where(F.col("source").isin(*SOURCE_NAMES)).select("site_id", "source", "start_url")
-    options = runs.select("run_id", "sources", "max_pages", "with_details")
-    return materialize(join_runs(captures.select(CRAWL).distinct().join(known_sites, "site_id"), options))
+    options = runs.select("run_id", "started_at", "sources", "max_pages", "with_details")
+    return materialize(join_runs(found.select(CRAWL).distinct().join(known_sites, "site_id"), options))
 
 
-def linked_pages(captures: DataFrame, **fields: Column) -> DataFrame:
+def linked_pages(captures: DataFrame, **fields: PageField) -> DataFrame:
     """The pages with their ``next_url`` and further fields, parsed once and materialized."""
     return materialize(latest_pages(captures, next_url=page_fields.next_url(), **fields))
 
 
 def listing_starts(crawls: DataFrame) -> DataFrame:
-    """One walk per crawl, from the site's first listing page."""
+    """One walk per row, from its ``start_url``. That is page 1 unless the row has a ``first_page``."""
     walk = {"purpose": F.lit(LISTING), "patience": F.lit(BREAKER_FAILURES)}
-    return crawls.withColumnRenamed("start_url", "url").withColumns(walk)
+    if "first_page" not in crawls.columns:
+        walk["first_page"] = F.lit(1)
+    return crawls.drop("started_at", "sources", "with_details").withColumnRenamed("start_url", "url").withColumns(walk)
 
 
 def category_starts(crawls: DataFrame, pages: DataFrame) -> DataFrame:
@@ -75,16 +77,16 @@ def walk(pages: DataFrame, listings: DataFrame | None = None, categories: DataFr
     if listings is None:
         return follow_chains(pages, categories)
     links = pages.where(F.col("next_url").isNotNull()).select(*CRAWL, F.col("next_url").alias("url"))
-    walked_sites = listings.select("site_id", "source").distinct()
-    may_fail = salted_join(links, walked_sites, ["site_id"]).unionByName(listings.select(*CRAWL_URL, "source"))
+    missed = links.union(listings.select(CRAWL_URL)).distinct().join(pages, CRAWL_URL, "left_anti")
+    failures = salted_join(missed, listings.select("site_id", "source").distinct(), ["site_id"], sized_by=pages)
     starts = listings if categories is None else union_all([listings, categories])
-    return follow_chains(pages, starts, may_fail.select(*CRAWL, F.inline(_guessed_trail())))
+    return follow_chains(pages, starts, failures.select(*CRAWL, F.inline(_guessed_trail())))
 
 
 def listing_steps(steps: DataFrame) -> DataFrame:
     """The steps of listing walks that the run's page cap allows, numbered by ``page_num``."""
-    allowed = (F.col("purpose") == LISTING) & within_page_cap(F.col("step"))
-    return steps.where(allowed).withColumnRenamed("step", "page_num")
+    numbered = steps.withColumn("page_num", F.try_add("first_page", F.col("step") - 1))
+    return numbered.where((F.col("purpose") == LISTING) & within_page_cap(F.col("page_num")))
 
 
 def book_categories(steps: DataFrame, pages: DataFrame) -> DataFrame:
@@ -127,52 +129,91 @@ def walk_outcomes(crawls: DataFrame, steps: DataFrame, pages: DataFrame) -> Data
 
 
 class Scrape:
-    """The raw records of captured crawls under their run's options. All sources share one parse and one walk."""
-
-    def __init__(self, captures: DataFrame, sites: DataFrame, runs: DataFrame, sources: Sequence[Source]) -> None:
-        fields = {source.name: source.extract() for source in sources}
-        if BOOK_SOURCE in sources:
-            fields |= {"category_links": page_fields.category_links(), "description": page_fields.description()}
-        self._pages, crawls = run_together(
-            captures.sparkSession,
-            lambda: linked_pages(captures, **fields),
-            lambda: captured_crawls(captures, sites, runs),
-        )
-        crawls = crawls.where(F.col("source").isin(*(source.name for source in sources)) & run_takes(F.col("source")))
-        categories = category_starts(crawls, self._pages) if BOOK_SOURCE in sources else None
-        self._steps = materialize(walk(self._pages, listing_starts(crawls), categories))
-        self._runs_with_details = runs.where("with_details").select("run_id")
-        self._sources = sources
+    """The raw records of one source in the given materialized crawls, under their runs' options.
 
-    def records(self, source: Source) -> DataFrame:
-        """One row per record on a walked listing page. Books get their category and, on request, description."""
-        records = self._listed(source)
+    Only those crawls' captures are parsed: side bars on start pages only, and descriptions only where they are wanted.
+    """
+
+    def __init__(
+        self, captures: DataFrame, crawls: DataFrame, source: Source, listings: DataFrame | None = None
+    ) -> None:
+        self._source, self._crawls = source, crawls.where(F.col("source") == source.name)
+        fields = {source.name: source.extract()}
         if source is BOOK_SOURCE:
-            on_any_page = unpack(self._pages, BOOKS)
-            records = salted_join(records, self._book_facts(), [*CRAWL, "source_url"], "left", sized_by=on_any_page)
-        return records.select(*CRAWL, "page_num", "pos", "fetched_at", *source.fields.values())
+            fields["category_links"] = page_fields.category_links().only_if(F.hash("url") == F.col("start_hash"))
+            fields["description"] = page_fields.description().only_if(F.col("with_details"))
+        wanted = self._crawls.select(*CRAWL, "with_details", F.hash("start_url").alias("start_hash"))
+        self._pages = linked_pages(joiner(wanted, CRAWL)(captures, "inner"), **fields)
+        categories = category_starts(self._crawls, self._pages) if source is BOOK_SOURCE else None
+        listings = listing_starts(self._crawls) if listings is None else listings
+        self._steps = materialize(walk(self._pages, listings, categories))
+
+    def records(self) -> DataFrame:
+        """One row per record on a walked listing page. Books get their category and, on request, description."""
+        records = self._listed
+        if self._source is BOOK_SOURCE:
+            records = salted_join(records, self._book_facts(), [*CRAWL, "source_url"], "left", self._listed_at_most)
+            with_details = F.col("run_id").isin(self._runs_with_details)
+            records = records.withColumns(
+                {
+                    "category_raw": F.coalesce("category", "category_raw"),
+                    "description_raw": F.when(with_details, F.col("description")).otherwise(F.col("description_raw")),
+                }
+            )
+        return records.select(*CRAWL, "page_num", "pos", "record_id", "fetched_at", *self._source.fields.values())
+
+    def visits(self) -> DataFrame:
+        """Per crawl, each listing, category and wanted detail address, and whether it had a page (``ok``).
+
+        Listing pages have their ``page_num`` and, if they are there, their number of ``records``.
+        """
+        sizes = self._pages.select(*CRAWL_URL, F.size(self._source.name).cast("bigint").alias("records"))
+        return self._addresses(self._steps).join(sizes, CRAWL_URL, "left").select(
+            *CRAWL_URL,
+            "source",
+            "purpose",
+            "page_num",
+            F.col("records").isNotNull().alias("ok"),
+            F.when(F.col("purpose") == LISTING, F.col("records")).alias("records"),
+        )
 
     def missing_pages(self) -> DataFrame:
-        """Per crawl, the listing, category and wanted detail addresses that had no page."""
-        failed_steps = self._steps.where(~F.col("ok") & within_page_cap(F.col("step")))
-        missing = failed_steps.select(*CRAWL_URL, "source", "purpose").distinct()
-        if BOOK_SOURCE not in self._sources:
-            return missing
-        books = join_runs(self._listed(BOOK_SOURCE), self._runs_with_details)
-        wanted = books.select(*CRAWL, F.col("source_url").alias("url"))
-        details = wanted.dropna().distinct().join(self._pages, CRAWL_URL, "left_anti")
-        return missing.unionByName(details.withColumns({"source": F.lit(BOOKS), "purpose": F.lit(DETAIL)}))
-
-    def _listed(self, source: Source) -> DataFrame:
-        steps = listing_steps(self._steps).where(F.col("source") == source.name).select(*CRAWL_URL, "page_num")
-        pages = self._pages.where(F.size(source.name) > 0).select(*CRAWL_URL, "fetched_at", source.name)
-        return unpack(steps.join(pages, CRAWL_URL).drop("url"), source.name)
+        """Those of the ``visits`` that had no page."""
+        addresses = self._addresses(self._steps.where(~F.col("ok"))).drop("page_num")
+        return addresses.join(self._pages, CRAWL_URL, "left_anti") if self._source is BOOK_SOURCE else addresses
+
+    def _addresses(self, steps: DataFrame) -> DataFrame:
+        addresses = listing_steps(steps).select(*CRAWL_URL, "purpose", "page_num")
+        if self._source is BOOK_SOURCE:
+            books = self._listed.where(F.col("run_id").isin(self._runs_with_details) & F.col("source_url").isNotNull())
+            details = books.select(*CRAWL, "source_url", F.lit(DETAIL))
+            categories = steps.where(F.col("purpose") == CATEGORY).select(*CRAWL_URL, "purpose")
+            addresses = union_all([addresses, categories.union(details).distinct()])
+        return addresses.withColumn("source", F.lit(self._source.name))
+
+    @cached_property
+    def _runs_with_details(self) -> list[int]:
+        return [row["run_id"] for row in self._crawls.where("with_details").select("run_id").distinct().collect()]
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        name = self._source.name
+        pages = self._pages.where(F.size(name) > 0).select(*CRAWL_URL, "fetched_at", name)
+        records = unpack(listing_steps(self._steps).select(*CRAWL_URL, "page_num").join(pages, CRAWL_URL), name)
+        unlisted = set(self._source.fields.values()) - set(records.columns)
+        kinds = {"record_id": "bigint", **dict.fromkeys(unlisted, "string")}
+        return records.withColumns({field: F.lit(None).cast(kind) for field, kind in kinds.items()})
+
+    @property
+    def _listed_at_most(self) -> DataFrame:
+        """A frame that is cheap to count and has every listed record."""
+        return unpack(self._pages, self._source.name)
 
     def _book_facts(self) -> DataFrame:
         """Per crawl and book address, its category and description."""
         categories = book_categories(self._steps, self._pages.withColumn("book_urls", F.col(f"{BOOKS}.source_url")))
-        described = join_runs(self._pages.where(F.col("description").isNotNull()), self._runs_with_details)
-        facts = [categories.withColumnRenamed("book_url", "url"), described.select(*CRAWL_URL, "description")]
-        return union_all(facts).groupBy(*CRAWL, F.col("url").alias("source_url")).agg(
-            F.max("category").alias("category_raw"), F.max("description").alias("description_raw")
+        described = self._pages.where(F.col("description").isNotNull()).select(*CRAWL_URL, "description")
+        facts = union_all([categories.withColumnRenamed("book_url", "url"), described])
+        return facts.groupBy(*CRAWL, F.col("url").alias("source_url")).agg(
+            F.max("category").alias("category"), F.max("description").alias("description")
         )

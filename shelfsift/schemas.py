@@ -88,6 +88,7 @@ TABLES = {
     ),
     "robots_files": "site_id bigint, status int, body string",
     "checkpoint_files": "checkpoint_id bigint, run_id bigint, site_id bigint, body string",
+    "checkpoint_records": "checkpoint_id bigint, run_id bigint, site_id bigint, ordinal bigint, record string",
     "state_files": "file_id bigint, site_id bigint, body string",
     "imported_records": f"row_id bigint, {ddl(CANONICAL_TYPES)}",
     "stored_records": ddl(STORED_TYPES),

@@ -13,6 +13,7 @@ from shelfsift.operators.components import with_component
 from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_within_runs
 from shelfsift.operators.skew import broadcast_if_small, find_hot_keys, salted_join
 from shelfsift.operators.statistics import exact_summary
+from shelfsift.settings import MAX_GROUP_ROWS
 from tests.model.compare import assert_same_rows
 from tests.reading import rows_of
 
@@ -117,6 +118,17 @@ def test_a_long_chain_is_followed_until_it_meets_itself(request, session):
     assert [int(step["url"]) for step in steps] == [*range(1, 151), 149, 150, *range(40, 149)]
 
 
+def test_many_starts_that_merge_into_one_chain_are_not_walked_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "500")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crawl = "1L AS run_id", "1L AS site_id", "string(id) AS url"
+    pages = session.range(-100, 100).selectExpr(*crawl, "if(id < 99, string(greatest(id + 1, 0)), NULL) AS next_url")
+    steps = follow_chains(pages, session.range(-100, 0).selectExpr(*crawl, "1 AS patience", "id AS link_no"))
+    assert steps.count() == 100 * 101
+    assert largest_task(steps) < 5000
+
+
 def test_components_span_long_chains_and_large_stars(splitting_spark):
     chain = [(f"chain {n // 2}", f"link {(n + 1) // 2}") for n in range(200)]
     star = [(f"star {n}", "hub") for n in range(100)]
