@@ -7,7 +7,7 @@ from shelfsift.functions.text import fingerprint
 from shelfsift.functions.timestamps import parse_iso
 from shelfsift.operators.skew import salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
-from shelfsift.schemas import BOOKS, CANONICAL, CRAWL_ORDER, STORED, STORED_TYPES, VERSION
+from shelfsift.schemas import BOOKS, CANONICAL, CRAWL_ORDER, STORED, STORED_TYPES
 from shelfsift.workspace import materialize
 
 _NARROWED = ("price", "rating")
@@ -42,22 +42,38 @@ def as_stored(records: DataFrame, seen_at: Column) -> DataFrame:
     )
 
 
-def merge_upserts(changes: DataFrame, *extras: Column) -> DataFrame:
-    """Per fingerprint, the values of the newest ``VERSION``, nulls included, and the oldest ``first_seen_at``."""
-    merged = changes.groupBy("fingerprint").agg(
-        F.max_by(F.struct(*CANONICAL), VERSION).alias("newest"),
-        F.min_by("first_seen_at", VERSION).alias("first_seen_at"),
-        F.max_by("last_seen_at", VERSION).alias("last_seen_at"),
-        *extras,
+def merge_loads(rows: DataFrame) -> DataFrame:
+    """Per fingerprint, the values of the ``last_run``, nulls included, and ``first_seen_at`` of the ``first_run``.
+
+    A null run comes before all others. Order, grouping and repeats do not change the result.
+    """
+    merged = rows.groupBy("fingerprint").agg(
+        F.max_by(F.struct(*CANONICAL, "last_seen_at", "last_run"), F.struct("last_run")).alias("last"),
+        F.min(F.struct("first_run", "first_seen_at")).alias("first"),
     )
-    return merged.select("fingerprint", "newest.*", *merged.columns[2:])
+    return merged.select("fingerprint", "last.*", "first.*").select(*STORED, "first_run", "last_run")
 
 
 def upsert(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The table after an upsert, with ``action`` telling whether a row was 'inserted', 'updated' or 'kept'."""
-    both = stored.withColumn(VERSION, F.lit(0)).unionByName(arriving.select(STORED).withColumn(VERSION, F.lit(1)))
-    action = F.when(F.max(VERSION) == 0, "kept").when(F.min(VERSION) == 1, "inserted").otherwise("updated")
-    return merge_upserts(both, action.alias("action"))
+    old, new = (
+        rows.select(*STORED, F.lit(turn).alias("first_run"), F.lit(turn).alias("last_run"))
+        for turn, rows in enumerate((stored, arriving))
+    )
+    action = F.when(F.col("last_run") == 0, "kept").when(F.col("first_run") == 1, "inserted").otherwise("updated")
+    return merge_loads(old.union(new)).select(*STORED, action.alias("action"))
+
+
+def repairs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that differ from before: 'inserted', 'updated', or 'backdated' if only ``first_seen_at`` does."""
+    values = F.struct(*CANONICAL, "last_seen_at")
+    old = before.select("fingerprint", values.alias("old_values"), F.col("first_seen_at").alias("old_first_seen_at"))
+    action = (
+        F.when(F.col("old_values").isNull(), "inserted")
+        .when(values != F.col("old_values"), "updated")
+        .when(F.col("first_seen_at") != F.col("old_first_seen_at"), "backdated")
+    )
+    return after.join(old, "fingerprint", "left").select(*STORED, action.alias("action")).dropna(subset="action")
 
 
 def as_sightings(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that fill and maintain the lasting record table."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from shelfsift.functions.text import fingerprint
 from shelfsift.operators import storing
 from shelfsift.operators.duplicates import RUN_RECORD
 from shelfsift.operators.ordering import first_per_group
+from shelfsift.operators.skew import join_runs
 from shelfsift.operators.validation import is_valid, reasons
 from shelfsift.plans.inputs import final_records, numbered_records, valid_records
 from shelfsift.schemas import CANONICAL, STORED
@@ -17,7 +19,7 @@ from shelfsift.sources.exports import write_csv_per_run, write_json, write_json_
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.tables import read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import job_folder, materialize, run_together, write_table
+from shelfsift.workspace import exists, job_folder, materialize, run_together, stage, write_table
 
 # The moment of an import for which the caller names none, so that repeating it gives the same table.
 DEFAULT_IMPORT_TIME = datetime(2025, 4, 14, tzinfo=timezone.utc)
@@ -31,15 +33,14 @@ def upsert_record_store(spark: SparkSession, input_dir: str, output_dir: str | N
     """Apply the runs' datasets to the record table in order, and return the table.
 
     A known record takes all new values but keeps ``first_seen_at``. A run with a price that the table
-    cannot hold is refused whole, and later runs still apply.
+    cannot hold is refused whole, and later runs still apply. After any other error, they wait for the next call.
 
     The table lives in ``records`` and starts from ``stored_records``. A later call with the same
     ``output_dir`` goes on with the runs not yet applied. ``loads`` tells which runs failed, and why.
     """
     folder = job_folder(spark, output_dir, "upsert_record_store")
     store = _open_store(spark, input_dir, folder)
-    final = materialize(store.pending(final_records(spark, input_dir)).select(*RUN_RECORD, *CANONICAL))
-    outcomes = store.load(final, store.pending(read_table(spark, input_dir, "crawl_runs")))
+    outcomes = store.load(final_records(spark, input_dir), store.pending(read_table(spark, input_dir, "crawl_runs")))
     with publish(spark, folder, "loads") as loads:
         write_json(outcomes, f"{loads}/report")
     return store.read()
@@ -55,12 +56,43 @@ def store_load_report(spark: SparkSession, input_dir: str, output_dir: str | Non
     with publish(spark, folder, "datasets") as datasets:
         write_csv_per_run(final, f"{datasets}/dataset")
     store = _open_store(spark, input_dir, folder)
-    outcomes = materialize(store.with_load_counts(store.load(final, read_table(spark, input_dir, "crawl_runs"))))
+    outcomes = store.load(final, read_table(spark, input_dir, "crawl_runs"))
     with publish(spark, folder, "loads") as loads:
         write_json_per_run(outcomes, f"{loads}/report")
     return outcomes
 
 
+def backfill_failed_loads(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    failed_runs: Sequence[int] | None = None,
+) -> DataFrame:
+    """Load the fitting records of runs whose load failed, as if in their turn, and list the rows that this changes.
+
+    What later runs loaded stays; ``action`` is 'inserted', 'updated' or 'backdated'. Repairing again changes nothing.
+
+    ``store_dir`` is the ``records`` folder of an existing table; without it, one is built as in
+    ``upsert_record_store``. ``failed_runs`` defaults to all runs that the table lacks. The records that it cannot
+    hold are published as ``set_aside``, with their reasons.
+    """
+    folder, runs = job_folder(spark, output_dir, "backfill_failed_loads"), read_table(spark, input_dir, "crawl_runs")
+    final = final_records(spark, input_dir).select(*RUN_RECORD, *CANONICAL)
+    if store_dir is None:
+        store, final = _open_store(spark, input_dir, folder), stage(final)
+        store.load(final, runs)
+    elif exists(spark, store_dir):
+        store = RecordStore(spark, store_dir)
+    else:
+        raise ValueError(f"There is no record table at {store_dir}")
+    failed = store.pending(runs) if failed_runs is None else runs.where(F.col("run_id").isin(list(failed_runs)))
+    late = stage(join_runs(final, failed, "left_semi").withColumn("reasons", storing.misfits()))
+    with publish(spark, folder, "repairs") as repairs:
+        write_table(late.where(~is_valid()), f"{repairs}/set_aside")
+    return store.backfill(late.where(is_valid()), runs)
+
+
 def import_into_store(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, imported_at: datetime = DEFAULT_IMPORT_TIME
 ) -> DataFrame:

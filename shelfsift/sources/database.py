@@ -3,7 +3,7 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,7 @@ log = logging.getLogger(__name__)
 TABLE = "records"
 
 _REQUIRED = ("fingerprint", "source", "name_or_title", "source_url", "first_seen_at", "last_seen_at")
-_LONGEST_VARCHAR = 32_000
-_STANDARD_TYPES = {"string": f"VARCHAR({_LONGEST_VARCHAR})", "timestamp": "TIMESTAMP"}
+_STANDARD_TYPES = {"string": "CLOB", "timestamp": "TIMESTAMP"}
 _POSTGRESQL_TYPES = {"string": "TEXT", "timestamp": "TIMESTAMPTZ"}
 _KEY_TYPE = "VARCHAR(64)"
 _PASSWORDS = re.compile(r"://[^/:@]*:([^/]+)@|password=([^;&]+)", re.IGNORECASE)
@@ -55,7 +54,6 @@ class Database:
         """Upsert rows of the record table by fingerprint, and return how many were inserted and updated."""
         staging = f"{TABLE}_staging_{uuid.uuid4().hex}"
         try:
-            self._refuse_overlong_texts(rows)
             writer = rows.select(STORED).write.option("numPartitions", self._connections)
             writer.option("createTableColumnTypes", f"fingerprint {_KEY_TYPE}").jdbc(self._url, staging)
             try:
@@ -79,24 +77,21 @@ class Database:
         """The SQL that upserts a staging table, keeping ``first_seen_at`` of known records."""
         names = ", ".join(f'"{name}"' for name in self._types)
         values = ", ".join(f'CAST("{name}" AS {kind})' for name, kind in self._types.items())
-        insert = f"INSERT INTO {TABLE} ({names}) SELECT DISTINCT {values} FROM {staging}"
         if self._is_postgresql:
+            insert = f"INSERT INTO {TABLE} ({names}) SELECT DISTINCT {values} FROM {staging}"
             overwritten = (name for name in STORED if name not in ("fingerprint", "first_seen_at"))
             assignments = ", ".join(f'"{name}" = excluded."{name}"' for name in overwritten)
             return [f'{insert} ON CONFLICT ("fingerprint") DO UPDATE SET {assignments}']
         known = f'SELECT known."first_seen_at" FROM {TABLE} known WHERE known."fingerprint" = {staging}."fingerprint"'
+        # Long texts cannot be compared, so a retried task's repeats are told apart by a number.
+        firsts = f'SELECT MIN(arrival) FROM {staging} GROUP BY "fingerprint"'
         return [
+            f"ALTER TABLE {staging} ADD COLUMN arrival BIGINT GENERATED ALWAYS AS IDENTITY",
             f'UPDATE {staging} SET "first_seen_at" = COALESCE(({known}), "first_seen_at")',
             f'DELETE FROM {TABLE} WHERE "fingerprint" IN (SELECT "fingerprint" FROM {staging})',
-            insert,
+            f"INSERT INTO {TABLE} ({names}) SELECT {values} FROM {staging} WHERE arrival IN ({firsts})",
         ]
 
-    def _refuse_overlong_texts(self, rows: DataFrame) -> None:
-        """Outside PostgreSQL a text column has a length, and a cast to it would silently cut a longer text."""
-        longest = F.greatest(*(F.octet_length(name) for name, kind in STORED_TYPES.items() if kind == "string"))
-        if not self._is_postgresql and not rows.where(longest > _LONGEST_VARCHAR).isEmpty():
-            raise DatabaseError(f"A record has a text of more than {_LONGEST_VARCHAR} bytes")
-
     def _move_into_place(self, staging: str) -> tuple[int, int]:
         with self._transaction() as statement:
             connection = statement.getConnection()
@@ -127,10 +122,15 @@ class Database:
             connection.commit()
 
 
-def load_into_database(final: DataFrame, runs: DataFrame, database_url: str) -> DataFrame:
+def load_into_database(
+    final: DataFrame, runs: DataFrame, database_url: str, disabled: Collection[int] = ()
+) -> DataFrame:
     """Upsert the materialized ``final`` records run by run. A failed load is reported and stops nothing."""
     database, outcomes = Database(final.sparkSession, database_url), []
     for run_id, now_us in sorted(runs.select("run_id", F.unix_micros("started_at")).collect()):
+        if run_id in disabled:
+            outcomes.append((run_id, "disabled", None, None, None))
+            continue
         records = final.where(F.col("run_id") == run_id)
         try:
             if not records.where(F.size(misfits()) > 0).isEmpty():

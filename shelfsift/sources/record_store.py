@@ -1,98 +1,117 @@
 """The lasting record table, into which each run's dataset is upserted by fingerprint."""
 
+import json
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.errors import SPARK_ERRORS, headline
-from shelfsift.operators.storing import as_stored, merge_upserts, misfits
-from shelfsift.schemas import STORED, TABLES, VERSION
+from shelfsift.operators.skew import having_keys, join_runs
+from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs
+from shelfsift.schemas import STORED, TABLES
 from shelfsift.sources.tables import local_frame
 from shelfsift.sources.versions import ChangeTable
+from shelfsift.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
 
+LOAD_SCHEMA = (
+    "run_id bigint, status string, offered bigint, inserted bigint, updated bigint, stored_rows bigint, error string"
+)
+
 _INITIAL = "initial"
 _RUN = "run-"
+_COLUMNS = [*STORED, "first_run", "last_run"]
 
 
 class RecordStore:
-    """Each run is one commit that writes only its own records; readers merge the commits."""
+    """Each run is one commit that writes only its own records, with its counts; readers merge the commits.
+
+    A row remembers the runs that saw it first and last, so the table is the same in whatever order runs arrive.
+    """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
         """Open the table at ``path``. If it is missing, it is created with the ``initial`` rows."""
-        self._table = ChangeTable(spark, path, TABLES["stored_records"], merge_upserts)
+        schema = f"{TABLES['stored_records']}, first_run bigint, last_run bigint"
+        self._table = ChangeTable(spark, path, schema, merge_loads)
         if initial is not None and not self._table.versions:
-            self._table.commit(initial, _INITIAL)
+            no_run = F.lit(None).cast("bigint")
+            self._table.commit(initial.withColumns({"first_run": no_run, "last_run": no_run}), _INITIAL)
 
     def read(self) -> DataFrame:
-        """One row per fingerprint, as of the last committed run."""
-        return self._table.read()
-
-    def loaded_runs(self) -> dict[int, int]:
-        """The version number of each run that has been applied."""
-        loads = (version for version in self._table.versions if version.label.startswith(_RUN))
-        return {int(version.label.removeprefix(_RUN)): version.number for version in loads}
+        """One row per fingerprint, as of the last commit."""
+        return self._table.read().select(STORED)
 
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of the runs after the last applied one. An earlier one would overwrite newer values."""
-        loaded = self.loaded_runs()
-        return rows.where(F.col("run_id") > max(loaded)) if loaded else rows
+        """The rows of the runs that have not been applied."""
+        return rows.where(~F.col("run_id").isin(list(self._saved_counts())))
 
-    def load(self, final: DataFrame, runs: DataFrame) -> DataFrame:
-        """Upsert the materialized ``final`` records of each pending run, in order and all or nothing.
+    def load(self, final: DataFrame, runs: DataFrame, disabled: Collection[int] = ()) -> DataFrame:
+        """Upsert the ``final`` records of each run not yet applied, in order and all or nothing, and say how it went.
 
-        Returns each run's ``status``, the number of records ``offered``, and the ``error`` of a failed one.
+        A run with a price that does not fit has 'failed' and is passed over. Any other error fails the run and
+        leaves the later ones 'pending', so the next call goes on there. The runs in ``disabled`` are only listed.
         """
-        sizes = final.groupBy("run_id").agg(
-            F.count("*").alias("offered"), F.count_if(F.size(misfits()) > 0).alias("misfits")
-        )
-        starts = runs.select("run_id", F.unix_micros("started_at").alias("now_us"))
-        offers = starts.join(sizes, "run_id", "left").fillna(0)
-        outcomes = []
-        for run_id, now_us, offered, misfit_count in sorted(offers.collect()):
-            error = self._obstacle(run_id, misfit_count) or self._commit(final, run_id, now_us)
-            if error:
-                log.error("Run %s was not loaded: %s", run_id, error)
-            outcomes.append((run_id, "failed" if error else "success", offered, error))
-        return local_frame(final.sparkSession, "run_id bigint, status string, offered bigint, error string", outcomes)
-
-    def with_load_counts(self, outcomes: DataFrame) -> DataFrame:
-        """Add to ``load``'s result how many rows each run inserted and updated, and the table's size after it."""
-        run_of_version = {number: run_id for run_id, number in self.loaded_runs().items()}
-        loads = [version for version in self._table.versions if version.number in run_of_version]
-        written = self._table.rows_of(self._table.labelled(_INITIAL) + loads)
-        first_writes = written.groupBy("fingerprint").agg(F.min(VERSION).alias(VERSION)).groupBy(VERSION).count()
-        writers = local_frame(outcomes.sparkSession, f"{VERSION} int, run_id bigint", list(run_of_version.items()))
-        # The initial rows belong to no run, and that null sorts first. The window holds one row per run.
-        growth = first_writes.join(writers, VERSION, "left").join(outcomes, "run_id", "full").fillna(0, "count")
-        inserted = F.when(F.col("status") == "success", F.col("count"))
-        counted = growth.select(
-            "run_id",
-            "status",
-            "offered",
-            inserted.alias("inserted"),
-            (F.col("offered") - inserted).alias("updated"),
-            F.sum("count").over(Window.orderBy("run_id")).alias("stored_rows"),
-            "error",
-        )
-        return counted.where(F.col("status").isNotNull())
-
-    def _commit(self, final: DataFrame, run_id: int, now_us: int) -> str | None:
-        rows = as_stored(final.where(F.col("run_id") == run_id), F.timestamp_micros(F.lit(now_us)))
-        try:
-            self._table.commit(rows.select(STORED), f"{_RUN}{run_id}")
-        except SPARK_ERRORS as error:
-            return headline(error)
-        return None
-
-    def _obstacle(self, run_id: int, misfit_count: int) -> str | None:
-        loaded = self.loaded_runs()
-        if run_id in loaded:
-            return None
-        if misfit_count:
-            return f"{misfit_count} of its records have a price that the record table cannot hold"
-        if loaded and run_id < max(loaded):
-            return f"the later run {max(loaded)} is already in the record table"
-        return None
+        counts, run_ids = self._saved_counts(), sorted(row["run_id"] for row in runs.select("run_id").collect())
+        due = [run_id for run_id in run_ids if run_id not in counts and run_id not in disabled]
+        offers = stage(_as_rows(final.where(F.col("run_id").isin(due)), runs), "run_id")
+        sizes = offers.groupBy("run_id").agg(F.count("*"), F.count_if("is_misfit")).collect()
+        offered = {run_id: size for run_id, size, _ in sizes}
+        errors = {
+            run_id: f"{too_dear} of its records have a price that the record table cannot hold"
+            for run_id, _, too_dear in sizes
+            if too_dear
+        }
+        loadable = [run_id for run_id in due if run_id not in errors]
+        growth = self._first_holders(offers.where(F.col("run_id").isin(loadable)))
+        size = growth.get(None, 0)
+        for run_id in loadable:
+            own = [offered.get(run_id, 0), growth.get(run_id, 0), size]
+            try:
+                rows = offers.where(F.col("run_id") == run_id).select(_COLUMNS)
+                self._table.commit(rows, f"{_RUN}{run_id}", json.dumps(own))
+            except SPARK_ERRORS as error:
+                errors[run_id] = headline(error)
+                break
+            counts[run_id], size = own, size + growth.get(run_id, 0)
+
+        def outcome(run_id: int) -> tuple:
+            if run_id in counts:
+                records, inserted, size_before = counts[run_id]
+                return run_id, "success", records, inserted, records - inserted, size_before + inserted, None
+            if run_id in errors:
+                log.error("Run %s was not loaded: %s", run_id, errors[run_id])
+            status = "failed" if run_id in errors else "disabled" if run_id in disabled else "pending"
+            stored_rows = min((before for later, (*_, before) in counts.items() if later > run_id), default=size)
+            return run_id, status, offered.get(run_id, 0), None, None, stored_rows, errors.get(run_id)
+
+        return local_frame(final.sparkSession, LOAD_SCHEMA, list(map(outcome, run_ids)))
+
+    def backfill(self, final: DataFrame, runs: DataFrame) -> DataFrame:
+        """Add, in one commit, fitting records that their runs should have loaded. Returns the changed rows."""
+        late = materialize(merge_loads(_as_rows(final, runs)))
+        before = materialize(self._table.read(lambda rows: having_keys(rows, late, ["fingerprint"])))
+        changed = materialize(repairs(before, merge_loads(before.unionByName(late))))
+        if not changed.isEmpty():
+            self._table.commit(late, f"repair-{len(self._table.versions)}")
+        return changed
+
+    def _saved_counts(self) -> dict[int, list[int]]:
+        """For each applied run: the records offered, those inserted, and the table's size before it."""
+        loads = (version for version in self._table.versions if version.label.startswith(_RUN))
+        return {int(version.label.removeprefix(_RUN)): json.loads(self._table.note_of(version)) for version in loads}
+
+    def _first_holders(self, offers: DataFrame) -> dict[int | None, int]:
+        """How many fingerprints each run is the first to bring; under None, how many the table has."""
+        known = self._table.changes().select("fingerprint", F.lit(None).cast("bigint").alias("run_id"))
+        first_run = F.min(F.struct("run_id"))["run_id"].alias("run_id")
+        firsts = known.union(offers.select(known.columns)).groupBy("fingerprint").agg(first_run)
+        return dict(firsts.groupBy("run_id").count().collect())
+
+
+def _as_rows(final: DataFrame, runs: DataFrame) -> DataFrame:
+    timed = join_runs(final, runs.select("run_id", "started_at")).withColumn("is_misfit", F.size(misfits()) > 0)
+    loaded_by = {"first_run": F.col("run_id"), "last_run": F.col("run_id")}
+    return as_stored(timed, F.col("started_at")).withColumns(loaded_by).select(*_COLUMNS, "is_misfit", "run_id")

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from shelfsift.schemas import VERSION
 from shelfsift.sources.tables import empty_frame
-from shelfsift.workspace import create_file, job_folder, matching_paths
+from shelfsift.workspace import create_file, job_folder, matching_paths, read_file
 
 log = logging.getLogger(__name__)
 
 COMMIT_MARK = "_COMMITTED"
 
 _MERGED = "merged"
+_NOTE = "_NOTE"
 _VERSION_FOLDERS = "v[0-9][0-9]*"
 
 
@@ -98,15 +99,16 @@ class ChangeTable(VersionedFolder):
         self._merge = merge
         self._merge_every = merge_every
 
-    def commit(self, changes: DataFrame, label: str) -> DataFrame:
+    def commit(self, changes: DataFrame, label: str, note: str = "") -> DataFrame:
         """Add changes, which need no merging among themselves, as a whole. Returns them as written.
 
         Repeating a label, as a replayed run or batch does, changes nothing and returns the first changes.
+        A ``note`` is committed with them.
         """
         if not self.labelled(label):
             if self._merge and len(self._since_merge()) > self._merge_every:
                 self._write(self.read(), _MERGED)
-            self._write(changes, label)
+            self._write(changes, label, note)
         return self.rows_of(self.labelled(label)).drop(VERSION)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -115,6 +117,14 @@ class ChangeTable(VersionedFolder):
         rows = narrow(self.rows_of(versions))
         return (self._merge(rows) if self._merge and len(versions) > 1 else rows).drop(VERSION)
 
+    def changes(self) -> DataFrame:
+        """The rows that ``read`` would merge."""
+        return self.rows_of(self._since_merge())
+
+    def note_of(self, version: Version) -> str:
+        """The note that was committed with a version."""
+        return read_file(self.spark, f"{version.path}/{_NOTE}")
+
     def rows_of(self, versions: list[Version]) -> DataFrame:
         """The rows that these versions wrote, unmerged."""
         if not versions:
@@ -125,6 +135,8 @@ class ChangeTable(VersionedFolder):
         start = max((version.number for version in self.versions if version.label == _MERGED), default=0)
         return [version for version in self.versions if version.number >= start]
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, note: str = "") -> None:
         with self.new_version(label) as version:
             rows.withColumn(VERSION, F.lit(version.number)).write.parquet(version.path)
+            if note:
+                create_file(self.spark, f"{version.path}/{_NOTE}", note)

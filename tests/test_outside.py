@@ -14,6 +14,7 @@ from shelfsift.plans import crawls, outside
 from shelfsift.sources.database import Database, hide_passwords
 from shelfsift.sources.versions import current_output
 from shelfsift.sources.web import WebClient
+from shelfsift.workspace import materialize
 from tests.awkward import START, book_markup, pager, quote_markup, run, side_bar, site, write_tables
 from tests.model import runs
 from tests.model.compare import assert_same_rows
@@ -97,13 +98,16 @@ def test_runs_are_upserted_into_a_database_all_or_nothing(spark, awkward_tables,
     assert_same_rows(rows_of(spark.read.jdbc(database_url, "records")), table.values())
 
 
-def test_a_text_too_long_for_the_database_fails_the_load_instead_of_being_cut(spark, database_url, tmp_path):
+def test_a_long_text_reaches_the_database_whole(spark, database_url, tmp_path):
     quote = {
         "run_id": 1, "collected_at": START, "quote_raw": "x" * 40_000, "author_raw": "Bo", "source_url": "http://s"
     }
     input_dir = write_tables(tmp_path, crawl_runs=[run(1)], raw_quotes=[quote])
     (outcome,) = rows_of(outside.external_database_upsert(spark, input_dir, database_url))
-    assert "more than 32000 bytes" in outcome["error"]
+    assert outcome["status"] == "success"
+    stored = materialize(spark.read.jdbc(database_url, "records"))
+    assert Database(spark, database_url).upsert(stored.union(stored)) == (0, 1)
+    assert column(rows_of(spark.read.jdbc(database_url, "records")), "name_or_title") == [quote["quote_raw"]]
 
 
 def test_the_postgresql_statements_overwrite_all_but_the_first_sighting(spark):
