@@ -10,8 +10,8 @@ from shelfsift.operators.skew import salted_join
 from shelfsift.operators.statistics import exact_summary
 from shelfsift.workspace import materialize
 
-# A tag with more partners than this on one quote is paired with them in another task.
-_MANY_PARTNERS = 10
+# The tags of a longer list are paired with their partners in blocks of this size, each in another task.
+_TAGS_PER_BLOCK = 10
 
 
 def _distinct_tags() -> Column:
@@ -74,18 +74,17 @@ def related_tags(quotes: DataFrame, least_together: int = 2) -> DataFrame:
     """Pairs of tags that stand together on at least ``least_together`` quotes, with their Jaccard similarity.
 
     Pairs are formed only within one quote's own list, once for all quotes with the same list, and
-    without the tags that are too rare to qualify. A long list is dealt out tag by tag.
+    without the tags that are too rare to qualify. A long list is dealt out in blocks of leading tags first.
     """
-    leads = (
-        _lists_of_common_tags(quotes, least_together)
-        .select("*", F.posexplode("tags").alias("index", "a"))
-        .select("list_id", "quotes", "a", F.slice("tags", F.col("index") + 2, F.size("tags")).alias("partners"))
-    )
-    has_many, together = F.size("partners") > _MANY_PARTNERS, F.col("together")
+    lists, together = _lists_of_common_tags(quotes, least_together), F.col("together")
+    blocks = lists.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("tags") - 1, F.lit(_TAGS_PER_BLOCK))))
+    is_long = F.size("tags") > _TAGS_PER_BLOCK
+    partners = F.slice("tags", F.col("first") + F.col("index") + 2, F.size("tags"))
     return (
-        leads.where(~has_many)
-        .unionByName(leads.where(has_many).repartition("list_id", "a"))
-        .select("quotes", "a", F.explode("partners").alias("b"))
+        blocks.where(~is_long)
+        .unionByName(blocks.where(is_long).repartition("list_id", "first"))
+        .select("*", F.posexplode(F.slice("tags", F.col("first") + 1, _TAGS_PER_BLOCK)).alias("index", "a"))
+        .select("quotes", "a", F.explode(partners).alias("b"))
         .groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"))
         .agg(F.sum("quotes").alias("together"), F.max("a.total").alias("quotes_a"), F.max("b.total").alias("quotes_b"))
         .where(together >= least_together)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.text import key_form
 from shelfsift.operators.ordering import first_per_group, top_per_group
-from shelfsift.operators.skew import salted_join
+from shelfsift.operators.skew import lookup_join, salted_join
 from shelfsift.schemas import CRAWL_ORDER
 from shelfsift.workspace import materialize
 
@@ -56,14 +56,10 @@ def train(examples: DataFrame, suggestions: int) -> DataFrame:
     )
     word_totals = counts.where(is_total & ~is_any_word).select("word", F.col("count").alias("examples"))
     weight = _cautious_share(F.col("count"), F.col("examples")) - F.col("prior")
-    weights = (
-        counts.where(~is_total)
-        .join(word_totals, "word")
-        .where(F.col("count") >= _LEAST_CONFIDENCE * F.col("examples"))
-        .join(priors, "label")
-        .where(weight > 0)
-        .select("word", "label", weight.alias("weight"), "prior")
-    )
+    confident = counts.where(~is_total).join(word_totals, "word")
+    confident = confident.where(F.col("count") >= _LEAST_CONFIDENCE * F.col("examples"))
+    weighed = lookup_join(confident, priors, ["label"]).where(weight > 0)
+    weights = weighed.select("word", "label", weight.alias("weight"), "prior")
     common = priors.orderBy(F.desc("prior"), "label").limit(suggestions)
     return weights.unionByName(common.withColumns({"word": F.lit(_ANY_WORD), "weight": F.lit(0.0)}))
 

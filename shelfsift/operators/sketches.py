@@ -1,5 +1,6 @@
 """Small, mergeable summaries of valid records, and the estimates that they give."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,15 +20,18 @@ PERCENTS = [5, 25, 50, 75, 95]
 FREQUENT_SHARE = 1 / 200
 _TRACKED_VALUES = 10_000
 
+# What one summary covers: a run's rows in one version of one file.
+PIECE = ("run_id", "file", "stamp")
 
-def values_of(valid: DataFrame, *fields: str) -> DataFrame:
-    """One row per ``run_id``, ``field`` and non-empty ``value`` of these columns and of the tags."""
-    return field_values(valid, ["run_id"], F.col("tags"), **{field: F.col(field) for field in fields})
+
+def values_of(valid: DataFrame, *fields: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row, with the ``keys``, per ``field`` and non-empty ``value`` of these columns and of the tags."""
+    return field_values(valid, keys, F.col("tags"), **{field: F.col(field) for field in fields})
 
 
 def distinct_summaries(values: DataFrame) -> DataFrame:
-    """Per run and field, the number of values and a HyperLogLog sketch of them."""
-    return values.groupBy("run_id", "field").agg(
+    """Per piece and field, the number of values and a HyperLogLog sketch of them."""
+    return values.groupBy(*PIECE, "field").agg(
         F.count("*").alias("occurrences"), F.hll_sketch_agg("value", _DISTINCT_LOG_BUCKETS).alias("sketch")
     )
 
@@ -35,7 +39,10 @@ def distinct_summaries(values: DataFrame) -> DataFrame:
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
     """From summaries alone: the different values in each run, and in all runs up to it."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("field").orderBy("run_id"))
-    return summaries.select(
+    per_run = summaries.groupBy("run_id", "field").agg(
+        F.sum("occurrences").alias("occurrences"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    return per_run.select(
         "run_id",
         "field",
         "occurrences",
@@ -45,15 +52,16 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def set_summaries(valid: DataFrame) -> DataFrame:
-    """Per run, a Theta sketch of its fingerprints."""
-    return valid.groupBy("run_id").agg(F.theta_sketch_agg("fingerprint", _SET_LOG_ENTRIES).alias("sketch"))
+    """Per piece, a Theta sketch of its fingerprints."""
+    return valid.groupBy(*PIECE).agg(F.theta_sketch_agg("fingerprint", _SET_LOG_ENTRIES).alias("sketch"))
 
 
 def overlap_estimates(summaries: DataFrame) -> DataFrame:
     """From summaries alone: new, unchanged and vanished records between each run and every earlier one.
 
-    There is one summary per run, so the pairs do not grow with the records.
+    They are merged to one per run, so the pairs do not grow with the records.
     """
+    summaries = summaries.groupBy("run_id").agg(F.theta_union_agg("sketch", _SET_LOG_ENTRIES).alias("sketch"))
     earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     older = summaries.select(F.col("run_id").alias("old_run_id"), F.col("sketch").alias("old"))
     newer = summaries.select(

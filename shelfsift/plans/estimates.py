@@ -3,26 +3,32 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsift.operators import sketches
-from shelfsift.operators.kinds import BOOK_SOURCE
+from shelfsift.operators.kinds import BOOK_SOURCE, SOURCES, union_all
+from shelfsift.operators.validation import is_valid
 from shelfsift.plans.inputs import valid_records
 from shelfsift.sources.state import read_state
+from shelfsift.sources.tables import read_unseen_files
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import write_table
+from shelfsift.workspace import materialize, write_table
 
 
 def _summaries(
     spark: SparkSession, input_dir: str, folder: str, state_dir: str | None, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Save a summary per run. Runs that ``state_dir`` already has one for are not read again."""
-    valid = valid_records(spark, input_dir)
-    if state_dir is None:
-        return write_table(summarize(valid), f"{folder}/summaries")
-    saved = spark.read.parquet(f"{state_dir}/summaries")
-    done = [row["run_id"] for row in saved.select("run_id").distinct().collect()]
-    return write_table(saved.unionByName(summarize(valid.where(~F.col("run_id").isin(done)))), f"{folder}/summaries")
+    """Save a summary per input file and run. Files that ``state_dir`` has summarised are not read again.
+
+    So late rows count, whether they come in a new file or in a new version of one, which replaces the summaries
+    of the runs in it. Rows that are moved to a file of another name are counted again as occurrences.
+    """
+    saved = None if state_dir is None else spark.read.parquet(f"{state_dir}/summaries")
+    arrived = union_all(kind.check(read_unseen_files(spark, input_dir, kind.raw_table, saved)) for kind in SOURCES)
+    summaries = summarize(arrived.where(is_valid()))
+    if saved is not None:
+        summaries = materialize(summaries)
+        summaries = summaries.unionByName(saved.join(summaries, ["file", "run_id"], "left_anti"))
+    return write_table(summaries, f"{folder}/summaries")
 
 
 def approx_distinct_counts(
@@ -30,12 +36,13 @@ def approx_distinct_counts(
 ) -> DataFrame:
     """Count roughly how many fingerprints, addresses, categories, authors and tags each run has, and all up to it.
 
-    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these
-    again.
+    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs and late rows
+    without reading these files again.
     """
 
     def summarize(valid: DataFrame) -> DataFrame:
-        return sketches.distinct_summaries(sketches.values_of(valid, "fingerprint", "source_url", "category", "author"))
+        fields = "fingerprint", "source_url", "category", "author"
+        return sketches.distinct_summaries(sketches.values_of(valid, *fields, keys=sketches.PIECE))
 
     with publish(spark, output_dir, "approx_distinct_counts") as folder:
         return sketches.distinct_estimates(_summaries(spark, input_dir, folder, state_dir, summarize))
@@ -46,8 +53,8 @@ def approx_incremental_counts(
 ) -> DataFrame:
     """Count roughly what came, stayed and went between every two runs, from one sketch per run.
 
-    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs without reading these
-    again.
+    Publishes the ``summaries``. Pass that folder as ``state_dir`` to add later runs and late rows
+    without reading these files again.
     """
     with publish(spark, output_dir, "approx_incremental_counts") as folder:
         return sketches.overlap_estimates(_summaries(spark, input_dir, folder, state_dir, sketches.set_summaries))

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,3 +70,20 @@ def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def stream_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Stream a table whose rows are costly to process."""
     return _spread(stream_table(spark, input_dir, name), input_dir, name)
+
+
+def file_identity(name: str) -> list[Column]:
+    """For rows read straight from a table: their ``file`` within the input folder, and a ``stamp`` of its version."""
+    file = F.concat(F.lit(name), F.substring_index("_metadata.file_path", f"/{name}.parquet", -1))
+    stamp = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time")
+    return [file.alias("file"), stamp.alias("stamp")]
+
+
+def read_unseen_files(spark: SparkSession, input_dir: str, name: str, seen: DataFrame | None) -> DataFrame:
+    """The rows, with their ``file_identity``, of the files that ``seen`` does not list. The others are not opened."""
+    table = read_table(spark, input_dir, name)
+    if seen is not None:
+        listing = spark.read.format("binaryFile").load(f"{input_dir}/{name}.parquet")
+        unseen = listing.select("_metadata.file_path", *file_identity(name)).join(seen, ["file", "stamp"], "left_anti")
+        table = table.where(F.col("_metadata.file_path").isin([row["file_path"] for row in unseen.collect()]))
+    return _spread(table.select("*", *file_identity(name)), input_dir, name)

@@ -11,7 +11,7 @@ from shelfsift.operators.progress import ALERT_SCHEMA, PROGRESS_SCHEMA, breaker_
 from shelfsift.operators.skew import having_keys
 from shelfsift.schemas import CRAWL, CRAWL_PAGE
 from shelfsift.sources.tables import empty_frame, stream_table
-from shelfsift.streaming.sinks import first_arrivals, for_each_batch, table_like
+from shelfsift.streaming.sinks import for_each_batch, table_like
 from shelfsift.workspace import job_folder, materialize
 
 # A host's window raises an alert from this many failures, if they are this share of its attempts.
@@ -26,7 +26,7 @@ def stream_failure_rates(spark: SparkSession, input_dir: str, output_dir: str |
     log = stream_table(spark, input_dir, "fetch_log")
     failures = F.count_if(~is_success(F.col("status")))
     share = failures / F.count("*")
-    attempts = first_arrivals(log.select("attempt_id", "host", "requested_at", "status", "elapsed_ms"), ["attempt_id"])
+    attempts = log.select("attempt_id", "host", "requested_at", "status", "elapsed_ms").dropDuplicates(["attempt_id"])
     figures = attempts.groupBy("host", F.window("requested_at", WINDOW)["start"].alias("window_start")).agg(
         F.count("*").alias("attempts"),
         failures.alias("failures"),
@@ -48,8 +48,10 @@ def _keep_per_crawl(
     summaries = table_like(empty_frame(page_facts.sparkSession, schema), f"{folder}/{table}", CRAWL)
 
     def update(changed: DataFrame, label: str) -> None:
-        pages.commit(changed, label)
-        their_pages = pages.read(lambda rows: having_keys(rows, changed, CRAWL))
+        # The files are sorted by run, so that their statistics let the scan skip the runs that are not touched.
+        pages.commit(changed.sortWithinPartitions(CRAWL), label)
+        is_touched = F.col("run_id").isin([row["run_id"] for row in changed.select("run_id").distinct().collect()])
+        their_pages = pages.read(lambda rows: having_keys(rows.where(is_touched), changed, CRAWL))
         summaries.commit(summarize(materialize(their_pages)), label)
 
     for_each_batch(page_facts, folder, update)
