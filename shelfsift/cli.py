@@ -22,6 +22,7 @@ from shelfsift.plans import (
     profiles,
     records,
     store,
+    whole_runs,
 )
 from shelfsift.schemas import SOURCE_NAMES
 from shelfsift.session import build_session
@@ -31,20 +32,19 @@ from shelfsift.sources.web import WebClient
 from shelfsift.streaming import ingest, monitors
 from shelfsift.workspace import write_table
 
-_BATCH = (
-    datasets, crawls, extraction, records, audits, profiles, changes, store, fetch_log, estimates, enrichment, outside
-)
+_RUNS = (whole_runs, datasets, crawls)
+_STEPS = (extraction, records, audits, profiles, changes, store, fetch_log, estimates, enrichment, outside)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_BATCH, ingest, monitors)
+    for module in (*_RUNS, *_STEPS, ingest, monitors)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     if "input_dir" in inspect.signature(function).parameters
 }
 
 # These jobs fail unless a record remains.
-_DATASET_JOBS = ("final_dataset", "partial_run_dataset", "crawl_to_dataset")
+_DATASET_JOBS = ("final_dataset", "partial_run_dataset", "crawl_to_dataset", "resumed_run")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,13 +61,24 @@ def build_parser() -> argparse.ArgumentParser:
         preset = os.environ.get(f"SHELFSIFT_{name.upper().replace('-', '_')}") or default
         parser.add_argument(f"--{name}", default=preset, help=help_text, **details)
 
+    def switch(name: str, help_text: str) -> None:
+        option(name, f"{help_text} (yes or no)", nargs="?", const=True, type=_yes_or_no)
+
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     option("input-dir", "folder of the input tables")
     option("output-dir", "folder to publish into; by default a new one under spark.checkpoint.dir")
     option("state-dir", "state, checkpoints, summaries or model that an earlier call published")
     option("sources", "sources to take", choices=[*SOURCE_NAMES, BOTH_SOURCES])
     option("max-pages", "page cap per site; it marks the run as incomplete", type=int)
-    option("with-details", "attach descriptions (yes or no)", nargs="?", const=True, type=_yes_or_no)
+    switch("with-details", "attach descriptions")
+    switch("use-state", "compare with the saved state and move it on; by default unless the run has a page cap")
+    switch("use-store", "load the record table; by default unless the run has a page cap")
+    switch("obey-robots", "treat pages that robots rules forbid as failed")
+    switch("resume", "go on from page checkpoints")
+    switch("save-checkpoints", "publish new page checkpoints")
+    option("checkpoints-dir", "folder in which an earlier call published page checkpoints")
+    option("store-dir", "record table to repair")
+    option("failed-runs", "runs to repair, separated by commas", type=lambda ids: list(map(int, ids.split(","))))
     option("delay-ms", "gap between live requests to one host", type=int)
     option("retries", "retries of a live request", type=int)
     option("timeout", "seconds to wait for a live answer", WebClient.timeout_seconds, type=float)
@@ -94,7 +105,7 @@ def job_arguments(args: argparse.Namespace) -> dict[str, object]:
     for name in offered.keys() & parameters.keys():
         if offered[name] is None and parameters[name].default is inspect.Parameter.empty:
             raise ValueError(f"{args.job} needs --{name.replace('_', '-')}")
-    return {name: offered[name] for name in parameters if name in offered}
+    return {name: offered[name] for name in parameters if offered.get(name) is not None}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_within_runs
+from shelfsift.operators.ordering import OrderedGroups, first_per_group
 from shelfsift.schemas import CRAWL_ORDER
 
 RUN_RECORD = ["run_id", "fingerprint"]
@@ -16,14 +16,10 @@ def keep_first(valid: DataFrame, order: Sequence[str] = CRAWL_ORDER) -> DataFram
     return first_per_group(valid, RUN_RECORD, order)
 
 
-def split_off_duplicates(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of materialized valid records: the final ones with their ``ordinal``, and the duplicates they displace."""
-    # Rows that were delivered again are equal in every column; their place in the frame tells them apart.
-    rows = valid.withColumn("_copy", F.monotonically_increasing_id())
-    numbered = OrderedGroups.of(rows, RUN_RECORD, [*CRAWL_ORDER, "_copy"], sized_by=valid).numbered("_occurrence").rows
-    marked = numbered.select(*valid.columns, (F.col("_occurrence") > 1).alias("is_duplicate"))
-    placed = number_within_runs(marked, ["is_duplicate", *CRAWL_ORDER])
-    return placed.where(~F.col("is_duplicate")).drop("is_duplicate"), placed.where("is_duplicate").select(valid.columns)
+def displaced(valid: DataFrame) -> DataFrame:
+    """The duplicates: all valid records that ``keep_first`` does not keep. ``valid`` is read twice."""
+    numbered = OrderedGroups.of(valid, RUN_RECORD, CRAWL_ORDER).numbered("_occurrence").rows
+    return numbered.where(F.col("_occurrence") > 1).select(valid.columns)
 
 
 def mark_duplicates(records: DataFrame, id_column: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first
-from shelfsift.operators.fetches import is_failed_page
 from shelfsift.operators.kinds import union_all
 from shelfsift.operators.skew import broadcast_if_small, join_runs, salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
@@ -27,16 +26,16 @@ def _with_baselines(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
     return runs.withColumn("baseline_run_id", F.max(F.when(F.col("published"), F.col("run_id"))).over(earlier))
 
 
-def run_schedule(runs: DataFrame, held_back: Sequence[int] = ()) -> DataFrame:
-    """The schedule of one state for all sites. A run replaces it if it ended, had no page cap and is not held back."""
-    publishes = F.col("ended_at").isNotNull() & ~is_capped() & ~F.col("run_id").isin(list(held_back))
+def run_schedule(runs: DataFrame) -> DataFrame:
+    """The schedule of one state for all sites. A run replaces it if it ended and had no page cap."""
+    publishes = F.col("ended_at").isNotNull() & ~is_capped()
     return _with_baselines(runs.select("run_id", publishes.alias("published")), scope=())
 
 
-def site_schedule(crawls: DataFrame, requests: DataFrame, runs: DataFrame) -> DataFrame:
+def site_schedule(crawls: DataFrame, failed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The schedule of a state per site, which a crawl replaces if no page failed and its run had no page cap."""
-    troubled = requests.where(is_failed_page()).select(CRAWL).distinct().withColumn("failed", F.lit(True))
-    marked = join_runs(crawls.join(troubled, CRAWL, "left"), runs, "left")
+    troubled = failed_pages.select(CRAWL).distinct().withColumn("failed", F.lit(True))
+    marked = join_runs(crawls.select(CRAWL).join(troubled, CRAWL, "left"), runs, "left")
     publishes = F.col("failed").isNull() & ~is_capped()
     return _with_baselines(marked.select(*CRAWL, publishes.alias("published")), scope=["site_id"])
 
@@ -103,6 +102,35 @@ def last_site_states(current: DataFrame, state: DataFrame, schedule: DataFrame)
     return union_all([replaced, untouched, holders]).select("site_id", "fingerprint")
 
 
+def known_to_any_site(current: DataFrame, state: DataFrame, schedule: DataFrame, run_ids: Sequence[int]) -> DataFrame:
+    """For each of the runs, the fingerprints that some site's state holds when it begins.
+
+    A site's set holds from after the run that published it up to and including the next one that does.
+    """
+    published = schedule.where("published").select(CRAWL)
+    terms = published.withColumn("until", F.lead("run_id").over(Window.partitionBy("site_id").orderBy("run_id")))
+    first_terms = published.groupBy("site_id").agg(F.min("run_id").alias("until"))
+    held = union_all([salted_join(current, terms, CRAWL), salted_join(state, first_terms, ["site_id"], "left")])
+
+    def is_in_term(run_id: Column) -> Column:
+        return F.coalesce(run_id > F.col("run_id"), F.lit(True)) & F.coalesce(run_id <= F.col("until"), F.lit(True))
+
+    runs = F.filter(F.lit(list(run_ids)).cast("array<bigint>"), is_in_term)
+    return held.select(F.explode(runs).alias("run_id"), "fingerprint").distinct()
+
+
+def changes_against(known: DataFrame, final: DataFrame, schedule: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, how many sites published, and the change counts of its final records against ``known_to_any_site``."""
+    now, before = (rows.select(*RUN_RECORD, F.lit(1).alias(name)) for name, rows in (("now", final), ("before", known)))
+    counts = now.join(before, RUN_RECORD, "full").groupBy("run_id").agg(
+        F.count_if(F.col("before").isNull()).alias("new_records"),
+        F.count(F.col("now") + F.col("before")).alias("unchanged_records"),
+        F.count_if(F.col("now").isNull()).alias("no_longer_present"),
+    )
+    sites = schedule.groupBy("run_id").agg(F.count_if("published").alias("sites_published"))
+    return runs.select("run_id").join(sites, "run_id", "left").join(counts, "run_id", "left").fillna(0)
+
+
 def dataset_differences(final: DataFrame, runs: DataFrame) -> DataFrame:
     """Records added, removed or changed from each run to the next. The time of scraping is no change."""
     compared = [name for name in CANONICAL if name != "scraped_at"]

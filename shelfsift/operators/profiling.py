@@ -1,6 +1,7 @@
 """Data quality figures of canonical records, over a whole record set or per ``keys``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from shelfsift.functions.text import split_tags, strip
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.operators.statistics import exact_summary
 from shelfsift.schemas import BOOKS, CANONICAL, CANONICAL_TYPES, QUOTES, RATINGS
+from shelfsift.workspace import materialize, run_together
 
 TOP_VALUES = 10
 PRICE_FIGURES = ("min", "max", "mean", "median")
@@ -117,7 +119,13 @@ def quality_documents(final: DataFrame, all_runs: DataFrame | None = None) -> Da
     rankings = (
         most_frequent(final, ["run_id"]).groupBy("run_id").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
     )
-    figures = counts.join(price_figures(final, ["run_id"]), "run_id", "left").join(rankings, "run_id", "left")
+    counts, priced, rankings = run_together(
+        final.sparkSession,
+        partial(materialize, counts),
+        lambda: materialize(price_figures(final, ["run_id"])),
+        partial(materialize, rankings),
+    )
+    figures = counts.join(priced, "run_id", "left").join(rankings, "run_id", "left")
 
     def or_zeros(counts_by_name: str, names: Sequence) -> Column:
         return F.coalesce(counts_by_name, F.map_from_arrays(F.lit(list(names)), F.array_repeat(F.lit(0), len(names))))

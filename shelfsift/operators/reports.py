@@ -2,20 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions.numbers import round_binary
 from shelfsift.functions.timestamps import iso_text
 from shelfsift.operators.incremental import CHANGE_COUNTS
-from shelfsift.operators.ordering import top_per_group
 from shelfsift.schemas import SOURCE_NAMES
 from shelfsift.settings import is_capped
 
 SETTINGS = ["sources", "max_pages", "with_details", "delay_ms", "retries"]
 
-# A report is one document, so it names this many failed URLs per source. Its table of failed pages has all.
-URLS_IN_REPORT = 1000
+# Lists that grow with the data are sections of their own in a run's report folder, with a JSON line per entry.
+FAILED_URLS = "failed_urls"
+RESUMED_CRAWLS = "resumed_crawls"
 
 _NO_SOURCE = "unknown"
 
@@ -34,35 +34,27 @@ def with_times_and_settings(reports: DataFrame) -> DataFrame:
 
 
 def with_failed_pages(reports: DataFrame, failed: DataFrame) -> DataFrame:
-    """Add the number of ``failed`` pages (run, site, source and URL), their URLs per source, and ``had_failures``."""
-    failed = failed.withColumn(
-        "source", F.when(F.col("source").isin(*SOURCE_NAMES), F.col("source")).otherwise(_NO_SOURCE)
-    )
-    run_source = ["run_id", "source"]
-    named = top_per_group(failed, run_source, ["site_id", "url"], URLS_IN_REPORT).select(
-        *run_source, F.struct("rank", "url").alias("page")
-    )
-    named_and_counted = named.unionByName(failed.groupBy(run_source).count(), allowMissingColumns=True)
-    per_source = named_and_counted.groupBy(run_source).agg(
-        F.sum("count").alias("count"), F.sort_array(F.collect_list("page"))["url"].alias("urls")
-    )
-    section = F.struct("count", (F.col("count") == F.size("urls")).alias("all_listed"), "urls")
-    per_run = per_source.groupBy("run_id").agg(
-        F.sum("count").alias("failed_pages"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("source", section)))).alias("failed_urls"),
-    )
-    return (
-        reports.join(per_run, "run_id", "left")
-        .withColumns(
-            {
-                "failed_pages": F.coalesce("failed_pages", F.lit(0)),
-                "failed_urls": F.coalesce("failed_urls", F.create_map()),
-            }
-        )
-        .withColumn("had_failures", (F.col("failed_pages") > 0) | is_capped())
+    """Add the number of ``failed`` pages, in all and per source, and ``had_failures``."""
+    source = F.when(F.col("source").isin(*SOURCE_NAMES), F.col("source")).otherwise(_NO_SOURCE)
+    counts = {name: F.count_if(source == name).alias(f"failed_{name}") for name in (*SOURCE_NAMES, _NO_SOURCE)}
+    per_source = {name: F.coalesce(f"failed_{name}", F.lit(0)) for name in counts}
+    total = sum(per_source.values())
+    return reports.join(failed.groupBy("run_id").agg(*counts.values()), "run_id", "left").select(
+        *reports.columns,
+        total.alias("failed_pages"),
+        F.struct(*(count.alias(name) for name, count in per_source.items())).alias("failed_pages_per_source"),
+        ((total > 0) | is_capped()).alias("had_failures"),
     )
 
 
+def with_checkpoint(reports: DataFrame, resumed: DataFrame, enabled: bool) -> DataFrame:
+    """Add the section ``checkpoint``: whether new ones are saved, and how many crawls and records were ``resumed``."""
+    counts = resumed.groupBy("run_id").agg(F.count("*").alias(RESUMED_CRAWLS), F.sum("saved_records").alias("records"))
+    section = F.struct(F.lit(enabled).alias("enabled"), RESUMED_CRAWLS, F.col("records").alias("resumed_records"))
+    counted = reports.join(counts, "run_id", "left").fillna(0, [RESUMED_CRAWLS, "records"])
+    return counted.select(*reports.columns, section.alias("checkpoint"))
+
+
 def with_section(reports: DataFrame, name: str, rows: DataFrame) -> DataFrame:
     """Add each run's row of another frame as a nested section."""
     return reports.join(rows.select("run_id", F.struct(*rows.drop("run_id").columns).alias(name)), "run_id")
@@ -82,8 +74,8 @@ def with_outcome(reports: DataFrame, failed_sources: Mapping[str, str]) -> DataF
     return reports.withColumns({**outcome, "had_failures": F.lit(True)} if failed_sources else outcome)
 
 
-def summary_rows(reports: DataFrame, *further: Column | str) -> DataFrame:
+def summary_rows(reports: DataFrame) -> DataFrame:
     """The main figures of full reports, as one flat row per run."""
     times = ["start_time", "end_time", "duration_seconds"]
     changes = [f"incremental.{name}" for name in CHANGE_COUNTS]
-    return reports.select("run_id", *times, "totals.*", "failed_pages", "had_failures", *changes, "succeeded", *further)
+    return reports.select("run_id", *times, "totals.*", "failed_pages", "had_failures", *changes, "succeeded")

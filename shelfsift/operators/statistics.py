@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.numbers import is_finite
 from shelfsift.operators.ordering import OrderedGroups
+from shelfsift.workspace import materialize
 
 
 def with_middle_values(histogram: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
@@ -52,13 +53,13 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], number: Column) -> DataF
     Mean and median are the doubles nearest to the true ones, whatever the order of rows: a double is
     an integer times a power of two, so the integers are summed per power, of which there are about 2,000.
     """
-    histogram = rows.groupBy(*keys, number.alias("value")).count()
+    histogram = materialize(rows.groupBy(*keys, number.alias("value")).count())
     value, count = F.col("value"), F.col("count")
     finite = F.when(is_finite(value), value)
     exponent = F.greatest(F.floor(F.log2(F.abs(finite))) - 53, F.lit(-1074))
     mantissa = (finite / F.pow(F.lit(2.0), exponent)).cast("bigint").cast("decimal(18,0)")
     per_power = (
-        with_middle_values(histogram, keys, sized_by=rows)
+        with_middle_values(histogram, keys)
         .groupBy(*keys, exponent.alias("exponent"), "middle")
         .agg(
             F.sum(count).alias("rows"),

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators import accounting, reports
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first, merged_groups
-from shelfsift.operators.fetches import is_failed_page
 from shelfsift.operators.incremental import change_counts, run_schedule
 from shelfsift.operators.kinds import SOURCES, union_all
 from shelfsift.operators.profiling import for_profiling, quality_documents
 from shelfsift.operators.validation import is_valid
-from shelfsift.plans.inputs import check_each_source, checked_records, logged_requests, raw_records, valid_records
-from shelfsift.schemas import CANONICAL, CRAWL_URL, LISTED_RECORD
-from shelfsift.sources.exports import write_json_per_run
+from shelfsift.plans.inputs import check_each_source, checked_records, logged_failures, raw_records, valid_records
+from shelfsift.schemas import CANONICAL, LISTED_RECORD
+from shelfsift.sources.exports import write_report
 from shelfsift.sources.state import read_state
-from shelfsift.sources.tables import read_if_present, read_table
+from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import materialize, run_together, write_table
+from shelfsift.workspace import materialize, run_together, stage, write_table
 
 
 def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,27 +65,22 @@ def run_summary_report(
 
     A run ``had_failures`` if a page failed or it had a page cap, and ``succeeded`` if any record remains.
 
-    Publishes ``report/run_id=N``, a nested JSON document that also holds the settings, the counts and
-    failed URLs per source and the quality profile, and the table ``failed_pages``.
+    Publishes ``report/run_id=N``: a nested JSON document that also holds the settings, the counts per source and
+    the quality profile, and a JSON line for every failed URL. Those are in the table ``failed_pages`` too.
     """
     runs, state = read_table(spark, input_dir, "crawl_runs"), read_state(spark, input_dir, state_dir)
 
-    def failed_pages() -> DataFrame:
-        failed = logged_requests(spark, input_dir).where(is_failed_page())
-        with_source = failed.join(read_if_present(spark, input_dir, "sites"), "site_id", "left")
-        return with_source.select(*CRAWL_URL, "source", "purpose", "outcome", "final_status")
-
     def checked_and_final() -> tuple[DataFrame, DataFrame, dict[str, str]]:
         checked, failures = check_each_source(
             spark,
             lambda source: raw_records(spark, input_dir, source),
             lambda rows: for_profiling(rows).select(*LISTED_RECORD, "reasons"),
         )
-        return checked, materialize(keep_first(checked.where(is_valid())).select(*RUN_RECORD, *CANONICAL)), failures
+        return checked, stage(keep_first(checked.where(is_valid())).select(*RUN_RECORD, *CANONICAL)), failures
 
     with publish(spark, output_dir, "run_summary_report") as folder:
         (checked, final, failed_sources), failed = run_together(
-            spark, checked_and_final, lambda: write_table(failed_pages(), f"{folder}/failed_pages")
+            spark, checked_and_final, lambda: write_table(logged_failures(spark, input_dir), f"{folder}/failed_pages")
         )
         documents = materialize(
             accounting.run_accounts(checked, runs)
@@ -96,5 +90,5 @@ def run_summary_report(
             .join(quality_documents(final, runs), "run_id")
             .transform(reports.with_outcome, failed_sources)
         )
-        write_json_per_run(documents, f"{folder}/report")
+        write_report(documents, f"{folder}/report", **{reports.FAILED_URLS: failed})
     return reports.summary_rows(documents)

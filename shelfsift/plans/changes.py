@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.text import key_form
 from shelfsift.operators import history, incremental
-from shelfsift.operators.duplicates import RUN_RECORD
+from shelfsift.operators.fetches import is_failed_page
 from shelfsift.operators.kinds import BOOK_SOURCE
 from shelfsift.operators.validation import is_valid
 from shelfsift.plans.inputs import checked_records, final_records, logged_requests, numbered_records, valid_records
-from shelfsift.schemas import BOOKS, CANONICAL, CRAWL
-from shelfsift.sources.exports import add_empty_runs, write_csv_per_run
+from shelfsift.schemas import BOOKS, CRAWL
+from shelfsift.sources.exports import write_new_records
 from shelfsift.sources.state import listed_fingerprints, read_state, write_state
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
@@ -40,19 +40,6 @@ def incremental_counts(spark: SparkSession, input_dir: str, state_dir: str | Non
     return incremental.change_counts(valid_records(spark, input_dir), read_state(spark, input_dir, state_dir), schedule)
 
 
-def export_new_records(final: DataFrame, state: DataFrame, schedule: DataFrame, folder: str) -> DataFrame:
-    """Write each run's ``new_records`` as CSV and then the last published ``state``. Returns the new records."""
-    new = incremental.new_records(final, state, schedule).select(*RUN_RECORD, "ordinal", *CANONICAL)
-    new = materialize(new.orderBy("run_id", "ordinal"))
-    runs = schedule.collect()
-    write_csv_per_run(new, f"{folder}/new_records")
-    add_empty_runs(final.sparkSession, f"{folder}/new_records", (run["run_id"] for run in runs))
-    if publishers := [run["run_id"] for run in runs if run["published"]]:
-        state = final.where(F.col("run_id") == max(publishers)).select(state.columns)
-    write_state(state, f"{folder}/state")
-    return new
-
-
 def new_records_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
@@ -64,8 +51,14 @@ def new_records_export(
     export.
     """
     final, state = numbered_records(spark, input_dir), read_state(spark, input_dir, state_dir)
+    schedule = incremental.run_schedule(_runs(spark, input_dir))
+    publishes = dict(schedule.select("run_id", "published").collect())
     with publish(spark, output_dir, "new_records_export") as folder:
-        return export_new_records(final, state, incremental.run_schedule(_runs(spark, input_dir)), folder)
+        new = write_new_records(incremental.new_records(final, state, schedule), f"{folder}/new_records", publishes)
+        if any(publishes.values()):
+            state = final.where(F.col("run_id") == max(filter(publishes.get, publishes))).select(state.columns)
+        write_state(state, f"{folder}/state")
+    return new
 
 
 def vanished_records(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -87,9 +80,8 @@ def gated_state_publish(
     valid_fingerprint = F.when(is_valid(), F.col("fingerprint")).alias("fingerprint")
     listed = materialize(checked_records(spark, input_dir).select(*CRAWL, valid_fingerprint).distinct())
     crawls, current = listed.select(CRAWL).distinct(), listed.dropna()
-    schedule = materialize(
-        incremental.site_schedule(crawls, logged_requests(spark, input_dir), _runs(spark, input_dir))
-    )
+    failed_pages = logged_requests(spark, input_dir).where(is_failed_page())
+    schedule = materialize(incremental.site_schedule(crawls, failed_pages, _runs(spark, input_dir)))
     with publish(spark, output_dir, "gated_state_publish") as folder:
         write_state(incremental.last_site_states(current, state, schedule), f"{folder}/state")
     return incremental.change_counts(current, state, schedule, scope=["site_id"])

@@ -1,74 +1,20 @@
 """The main jobs: from delivered records or captured HTML to each run's dataset and report.
 
 Each publishes, all or nothing: ``dataset/run_id=N`` (CSV in crawl order), ``rejected`` and
-``duplicates`` (Parquet), ``report/run_id=N`` (JSON) and ``status.json``.
+``duplicates`` (Parquet), ``report/run_id=N`` (JSON) and ``status.json``. A source that fails gives no rows,
+is named in the report and the status, and does not stop the other.
 """
 
-import json
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.operators import incremental, reports
-from shelfsift.operators.accounting import run_accounts
-from shelfsift.operators.duplicates import RUN_RECORD, split_off_duplicates
-from shelfsift.operators.kinds import SOURCES, Source
-from shelfsift.operators.profiling import quality_documents
+from shelfsift.operators.duplicates import RUN_RECORD
 from shelfsift.operators.skew import join_runs
-from shelfsift.operators.validation import is_valid, with_evidence
-from shelfsift.operators.walks import Scrape
-from shelfsift.plans.changes import export_new_records
-from shelfsift.plans.inputs import check_each_source, raw_records
-from shelfsift.schemas import CANONICAL, LISTED_RECORD
-from shelfsift.settings import RunOptions, is_capped, run_takes, within_page_cap
-from shelfsift.sources.database import load_into_database
-from shelfsift.sources.exports import add_empty_runs, write_csv_per_run, write_json_per_run
-from shelfsift.sources.record_store import RecordStore
-from shelfsift.sources.state import read_state
-from shelfsift.sources.tables import read_for_parsing, read_if_present, read_table
+from shelfsift.plans.harvest import harvest_captures, harvest_deliveries
+from shelfsift.schemas import CANONICAL
+from shelfsift.settings import RunOptions, is_capped
+from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import create_file, job_folder, materialize, run_together, write_table
-
-STATUS_FILE = "status.json"
-
-
-@dataclass(frozen=True)
-class _Harvest:
-    """The checked rows of all sources, and the errors of the sources that gave none."""
-
-    checked: DataFrame
-    failed_sources: dict[str, str]
-
-    def write_records(self, run_reports: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-        """Write every row to where it belongs, and the status.
-
-        Returns the final records with their ``ordinal``, and the reports with each run's outcome added.
-        """
-        spark = self.checked.sparkSession
-        (final, duplicates), run_reports, _ = run_together(
-            spark,
-            lambda: split_off_duplicates(self.checked.where(is_valid()).select(LISTED_RECORD)),
-            partial(materialize, reports.with_outcome(run_reports, self.failed_sources)),
-            lambda: write_table(self.checked.where(~is_valid()).hint("rebalance"), f"{folder}/rejected"),
-        )
-        succeeded, *_ = run_together(
-            spark,
-            lambda: dict(run_reports.select("run_id", "succeeded").collect()),
-            lambda: write_csv_per_run(final, f"{folder}/dataset"),
-            lambda: write_table(duplicates, f"{folder}/duplicates"),
-        )
-        add_empty_runs(spark, f"{folder}/dataset", succeeded)
-        status = {"succeeded": any(succeeded.values()), "failed_sources": self.failed_sources}
-        create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
-        return final, run_reports
-
-    def write_with_reports(self, run_reports: DataFrame, folder: str) -> DataFrame:
-        """Write the records and the reports, and return the final records."""
-        final, run_reports = self.write_records(run_reports, folder)
-        write_json_per_run(run_reports, f"{folder}/report")
-        return final
 
 
 def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,9 +23,9 @@ def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None =
     Books and quotes are cleaned and validated. Of the valid records with one fingerprint, on whatever site,
     the first in crawl order stays; ``ordinal`` numbers those within the run. Run options play no part.
     """
-    harvest = _Harvest(*check_each_source(spark, lambda source: raw_records(spark, input_dir, source), with_evidence))
+    harvest = harvest_deliveries(spark, input_dir)
     with publish(spark, output_dir, "final_dataset") as folder:
-        final = harvest.write_with_reports(run_accounts(harvest.checked), folder)
+        final = harvest.write_with_reports(folder)
     return final.select(*RUN_RECORD, "site_id", "record_id", "ordinal", *CANONICAL)
 
 
@@ -92,38 +38,12 @@ def partial_run_dataset(
     displace nothing. Descriptions need ``with_details``. Any page cap marks the result as ``incomplete``.
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs")).withColumn("incomplete", is_capped())
-
-    def taken(source: Source) -> DataFrame:
-        raw = raw_records(spark, input_dir, source)
-        rows = join_runs(raw, runs.where(run_takes(F.lit(source.name)))).where(within_page_cap(F.col("page_num")))
-        if description := source.fields.get("description"):
-            rows = rows.withColumn(description, F.when(F.col("with_details"), F.col(description)))
-        return rows.select(raw.columns)
-
-    harvest = _Harvest(*check_each_source(spark, taken, with_evidence))
+    harvest = harvest_deliveries(spark, input_dir, runs)
     with publish(spark, output_dir, "partial_run_dataset") as folder:
-        final = harvest.write_with_reports(reports.with_times_and_settings(run_accounts(harvest.checked, runs)), folder)
+        final = harvest.write_with_reports(folder, runs)
     return join_runs(final, runs).select(*RUN_RECORD, "site_id", "page_num", "record_id", *CANONICAL, "incomplete")
 
 
-def _harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame, folder: str) -> tuple[_Harvest, DataFrame]:
-    """Scrape and check the captured crawls and write ``failed_pages``. Also returns the runs' reports so far."""
-    captures = read_for_parsing(spark, input_dir, "page_captures")
-    scrape = Scrape(captures, read_table(spark, input_dir, "sites"), runs, SOURCES)
-
-    def scraped(source: Source) -> DataFrame:
-        records = scrape.records(source).withColumnRenamed("fetched_at", "collected_at")
-        return records.withColumn("record_id", F.lit(None).cast("bigint"))
-
-    harvest, missing = run_together(
-        spark,
-        lambda: _Harvest(*check_each_source(spark, scraped, with_evidence)),
-        lambda: write_table(scrape.missing_pages(), f"{folder}/failed_pages"),
-    )
-    accounts = reports.with_failed_pages(run_accounts(harvest.checked, runs), missing)
-    return harvest, reports.with_times_and_settings(accounts)
-
-
 def crawl_to_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
@@ -132,52 +52,35 @@ def crawl_to_dataset(
     The records are those of the two scrape jobs, treated as in ``final_dataset``. A book that is on no
     category page therefore ends among the rejects.
 
-    The output also has the table ``failed_pages``, with every address that a walk found no page for.
+    The report and the table ``failed_pages`` name every address that a walk found no page for.
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
+    harvest = harvest_captures(spark, input_dir, runs)
     with publish(spark, output_dir, "crawl_to_dataset") as folder:
-        harvest, run_reports = _harvest_captures(spark, input_dir, runs, folder)
-        final = harvest.write_with_reports(run_reports, folder)
+        final = harvest.write_with_reports(folder, runs)
     return final.select(*RUN_RECORD, "site_id", "page_num", "pos", *CANONICAL)
 
 
-def complete_run(
+def resumed_run(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
-    state_dir: str | None = None,
-    database_url: str | None = None,
+    resume: bool = True,
+    save_checkpoints: bool = True,
+    checkpoints_dir: str | None = None,
 ) -> DataFrame:
-    """Everything that follows a crawl, in one job: dataset, new records, state, record table and the full report.
+    """Like ``crawl_to_dataset`` after a stop: each crawl keeps its latest checkpoint's records and walks on from it.
+
+    Saved records are never cut by the page cap, and keep a saved category or description where the pages give
+    none or none is asked for. ``ordinal`` is a record's place in its crawl, saved ones first.
 
-    Adds ``new_records`` and ``state`` to the output of ``crawl_to_dataset``. Only a run without any
-    failure or page cap replaces the state. The records are loaded into the database at
-    ``database_url`` or else, once per run, into the record table ``records``; a failed load shows in the
-    report and stops nothing. Returns one summary row per run.
+    The report also lists the resumed crawls. With ``save_checkpoints``, the output has new checkpoints; pass the
+    published folder as ``checkpoints_dir`` to go on from those instead of the input's.
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
-    state = read_state(spark, input_dir, state_dir)
-
-    def load(final: DataFrame) -> DataFrame:
-        if database_url:
-            return load_into_database(final, runs, database_url)
-        path = f"{job_folder(spark, output_dir, 'complete_run')}/records"
-        store = RecordStore(spark, path, initial=read_if_present(spark, input_dir, "stored_records"))
-        return store.with_load_counts(store.load(final, runs))
-
-    with publish(spark, output_dir, "complete_run") as folder:
-        harvest, run_reports = _harvest_captures(spark, input_dir, runs, folder)
-        final, run_reports = harvest.write_records(run_reports, folder)
-        troubled = run_reports.where("had_failures").select("run_id").collect()
-        schedule = incremental.run_schedule(runs, held_back=[run["run_id"] for run in troubled])
-        compared = reports.with_changes(run_reports, incremental.change_counts(final, state, schedule))
-        profiled, loads, _ = run_together(
-            spark,
-            lambda: materialize(compared.join(quality_documents(final, runs), "run_id")),
-            lambda: load(final),
-            lambda: export_new_records(final, state, schedule, folder),
-        )
-        documents = materialize(reports.with_section(profiled, "load", loads))
-        write_json_per_run(documents, f"{folder}/report")
-    return reports.summary_rows(documents, F.col("load.status").alias("load_status"), "load.inserted", "load.updated")
+    resume_from = (checkpoints_dir or input_dir) if resume else None
+    harvest = harvest_captures(spark, input_dir, runs, resume_from=resume_from, save_checkpoints=save_checkpoints)
+    with publish(spark, output_dir, "resumed_run") as folder:
+        final = harvest.write_with_reports(folder, runs)
+    return final.select(*RUN_RECORD, "site_id", F.col("record_id").alias("ordinal"), "page_num", *CANONICAL)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.duplicates import keep_first
-from shelfsift.operators.fetches import request_outcomes
+from shelfsift.operators.fetches import is_failed_page, request_outcomes
 from shelfsift.operators.kinds import SOURCES, Source, union_all
 from shelfsift.operators.ordering import number_within_runs
+from shelfsift.operators.skew import salted_join
 from shelfsift.operators.validation import is_valid
-from shelfsift.schemas import CRAWL_ORDER, LISTED_RECORD, TABLES
-from shelfsift.sources.tables import empty_frame, read_for_parsing, read_table
-from shelfsift.workspace import materialize, run_together
+from shelfsift.schemas import CRAWL_ORDER, CRAWL_URL, LISTED_RECORD, TABLES
+from shelfsift.sources.tables import empty_frame, read_for_parsing, read_if_present, read_table
+from shelfsift.workspace import run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +57,18 @@ def logged_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return request_outcomes(read_table(spark, input_dir, "fetch_log"), read_table(spark, input_dir, "crawl_runs"))
 
 
+def logged_failures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The pages that failed by the fetch log, each with its site's ``source``."""
+    failed = logged_requests(spark, input_dir).where(is_failed_page())
+    sources = read_if_present(spark, input_dir, "sites").select("site_id", "source")
+    named = salted_join(failed, sources, ["site_id"], "left", sized_by=read_table(spark, input_dir, "fetch_log"))
+    return named.select(*CRAWL_URL, "source", "purpose", "outcome", "final_status")
+
+
 def check_each_source(
     spark: SparkSession, read: Callable[[Source], DataFrame], narrow: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Check and materialize the sources apart, so that one that fails gives no rows and stops no other.
+    """Check and stage the sources apart, so that one that fails gives no rows and stops no other.
 
     ``read`` gives a source's raw rows, and ``narrow`` picks what to keep of the checked ones. Returns
     these rows of all sources, and the error of each source that failed.
@@ -68,7 +77,7 @@ def check_each_source(
 
     def check(source: Source) -> DataFrame:
         try:
-            return materialize(narrow(source.check(read(source))))
+            return stage(narrow(source.check(read(source))))
         except SPARK_ERRORS as error:
             log.exception("The source %s failed and gives no rows", source.name)
             failures[source.name] = headline(error)

@@ -13,7 +13,7 @@ from shelfsift.schemas import CANONICAL, CRAWL_ORDER
 from shelfsift.sources.exports import write_json_per_run
 from shelfsift.sources.tables import read_as_stored, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import materialize
+from shelfsift.workspace import materialize, stage
 
 
 def _imported(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,9 +59,7 @@ def quality_report(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Publishes each profile as one nested JSON document under ``quality/run_id=N``.
     """
-    final = materialize(
-        keep_first(profiling.for_profiling(valid_records(spark, input_dir))).select("run_id", *CANONICAL)
-    )
+    final = stage(keep_first(profiling.for_profiling(valid_records(spark, input_dir))).select("run_id", *CANONICAL))
     documents = materialize(profiling.quality_documents(final))
     with publish(spark, output_dir, "quality_report") as folder:
         write_json_per_run(documents.select("run_id", "data_quality.*"), f"{folder}/quality")

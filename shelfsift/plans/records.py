@@ -14,7 +14,7 @@ from shelfsift.schemas import CANONICAL
 from shelfsift.sources.exports import read_csv, write_csv
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import materialize, run_together
+from shelfsift.workspace import materialize, run_together, stage, write_table
 
 _PLACE = ["record_id", "run_id", "site_id", "page_num", "pos"]
 
@@ -40,9 +40,11 @@ def clean_quotes(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Rows whose addresses cannot be read are left out, and published as the table ``unreadable``.
     """
     cleaned = QUOTE_SOURCE.clean(raw_records(spark, input_dir, QUOTE_SOURCE))
+    as_delivered = F.when(F.col("cleaning_error"), F.struct(_as_delivered(cleaned))).alias("unreadable")
+    staged = stage(cleaned.select("record_id", *CANONICAL, "cleaning_error", as_delivered))
     with publish(spark, output_dir, "clean_quotes") as folder:
-        cleaned.where("cleaning_error").select(_as_delivered(cleaned)).write.parquet(f"{folder}/unreadable")
-    return cleaned.where(~F.col("cleaning_error")).select("record_id", *CANONICAL)
+        staged.where("cleaning_error").select("unreadable.*").write.parquet(f"{folder}/unreadable")
+    return staged.where(~F.col("cleaning_error")).select("record_id", *CANONICAL)
 
 
 def normalize_urls(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,8 +70,8 @@ def validate_records(spark: SparkSession, input_dir: str, output_dir: str | None
     checked = read_table(spark, input_dir, "imported_records").withColumn("reasons", reasons())
     verdict = F.when(is_valid(), "valid").otherwise("rejected")
     with publish(spark, output_dir, "validate_records") as folder:
-        checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{folder}/records")
-    return checked.select("row_id", is_valid().alias("valid"), "reasons")
+        written = write_table(checked.withColumn("verdict", verdict), f"{folder}/records", "verdict")
+    return written.select("row_id", is_valid().alias("valid"), "reasons")
 
 
 def quarantine_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,13 +79,10 @@ def quarantine_rejects(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Publishes the table ``quarantine``, partitioned by run and source, with all scraped fields.
     """
-    checked = checked_records(spark, input_dir)
+    checked, folders = checked_records(spark, input_dir), ("run_id", "source")
     rejected = checked.where(~is_valid()).select("source", *_as_delivered(checked), "reasons")
     with publish(spark, output_dir, "quarantine_rejects") as folder:
-        rejected.hint("rebalance", "run_id", "source").write.partitionBy("run_id", "source").parquet(
-            f"{folder}/quarantine"
-        )
-    written = spark.read.schema(rejected.schema).parquet(f"{folder}/quarantine")
+        written = write_table(rejected.hint("rebalance", *folders), f"{folder}/quarantine", *folders)
     return written.select("source", *_PLACE, scraped("name_or_title").alias("name_raw"), "reasons")
 
 

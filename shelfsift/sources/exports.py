@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.schemas import CANONICAL, CANONICAL_TYPES, ddl
-from shelfsift.workspace import create_file, exists
+from shelfsift.workspace import create_file, exists, materialize
 
 # Quotes are doubled, a backslash is ordinary, and white space and line breaks in a field are kept.
 _CSV_DIALECT = {
@@ -40,6 +40,14 @@ def add_empty_runs(spark: SparkSession, path: str, run_ids: Iterable[int]) -> No
             create_file(spark, f"{path}/run_id={run_id}/part-00000.csv", ",".join(CANONICAL) + "\n")
 
 
+def write_new_records(new: DataFrame, path: str, run_ids: Iterable[int]) -> DataFrame:
+    """Write some of the final records like a dataset, with a file for each of the runs. Returns those records."""
+    new = materialize(new.select("run_id", "fingerprint", "ordinal", *CANONICAL).orderBy("run_id", "ordinal"))
+    write_csv_per_run(new, path)
+    add_empty_runs(new.sparkSession, path, run_ids)
+    return new
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back. A file whose header is not the canonical one fails the read."""
     return spark.read.csv(
@@ -57,3 +65,13 @@ def write_json_per_run(documents: DataFrame, path: str) -> None:
     # The partition column is left out of the file, so the document names its run a second time.
     named = documents.select(F.col("run_id").alias("run"), "*")
     named.write.partitionBy("run_id").json(path, ignoreNullFields=False)
+
+
+def write_report(documents: DataFrame, path: str, **listings: DataFrame) -> None:
+    """Write each run's report into a new folder, as ``run_id=N/section=summary`` and a section per listing.
+
+    The summary is one JSON document. A listing has a JSON line per row, so it is complete however long it is.
+    """
+    for section, rows in {"summary": documents, **listings}.items():
+        named = rows.select(F.col("run_id").alias("run"), "*", F.lit(section).alias("section"))
+        named.write.partitionBy("run_id", "section").json(path, mode="append", ignoreNullFields=False)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.documents import listed_texts
 from shelfsift.operators.ordering import OrderedGroups
-from shelfsift.settings import max_group_rows
 from shelfsift.sources.tables import empty_frame, read_if_present
 from shelfsift.workspace import exists, materialize
 
 log = logging.getLogger(__name__)
 
 STATE_VERSION = 1
+FINGERPRINTS_PER_PART = 100_000
 
 
 def listed_fingerprints(files: DataFrame) -> DataFrame:
@@ -35,15 +35,17 @@ def read_state(spark: SparkSession, input_dir: str, state_dir: str | None = None
     return listed_fingerprints(files)
 
 
-def write_state(state: DataFrame, path: str) -> None:
+def write_state(state: DataFrame, path: str, part_size: int = FINGERPRINTS_PER_PART) -> None:
     """Write one JSON line per ``site_id``, with its sorted fingerprints.
 
-    A very large state goes on over several lines, numbered by ``part``. A row whose fingerprint is
-    null only makes sure that its site gets a line.
+    A state of more than ``part_size`` goes on over several lines; each says which ``part`` of how many ``parts``
+    it is. A row whose fingerprint is null only makes sure that its site gets a line.
     """
-    numbered = OrderedGroups.of(materialize(state.distinct()), ["site_id"], ["fingerprint"]).numbered("place").rows
-    part = F.floor((F.col("place") - 1) / max_group_rows(state.sparkSession)).alias("part")
-    documents = numbered.groupBy("site_id", part).agg(
+    is_listed = F.col("fingerprint").isNotNull().cast("bigint")
+    groups = OrderedGroups.of(materialize(state.distinct()), ["site_id"], ["fingerprint"])
+    numbered = groups.running_sum("place", is_listed).overall("size", F.sum, is_listed).rows
+    part, parts = (F.greatest(F.ceil(F.col(name) / part_size), F.lit(1)) for name in ("place", "size"))
+    documents = numbered.groupBy("site_id", (part - 1).alias("part"), parts.alias("parts")).agg(
         F.lit(STATE_VERSION).alias("version"), F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
     )
     documents.write.json(path)

@@ -3,12 +3,16 @@
 import re
 from collections import Counter
 
+from tests.model.requests import deciding_rule, robots_rules
 from tests.model.values import CANONICAL, guess_next, sha256
-from tests.model.world import cells, check, column, dataset, firsts, grouped, ordered, parsed, pick
+from tests.model.world import World, cells, check, column, dataset, firsts, grouped, ordered, parsed, pick
 
 WATCHED = {
     "books": "title source_url price_raw rating_raw availability_raw", "quotes": "quote_raw author_raw author_url"
 }
+SCRAPED = {
+    "books": f"{WATCHED['books']} category_raw description_raw", "quotes": f"{WATCHED['quotes']} tags_raw source_url"
+}
 
 
 def _items(world, name, position):
@@ -71,8 +75,8 @@ def selector_drift(world):
         yield {"run_id": run_id, "site_id": site_id, "field": field, "drifted": drifted, **counts}
 
 
-def _crawls(world):
-    for crawl in firsts(world.table("page_captures"), "run_id site_id"):
+def _crawls(world, further=()):
+    for crawl in firsts([*world.table("page_captures"), *further], "run_id site_id"):
         run, site = world.runs.get(crawl["run_id"]), world.sites.get(crawl["site_id"])
         if run and site and site["source"] in WATCHED:
             yield {**run, **site}
@@ -82,7 +86,7 @@ def _page(world, crawl, url):
     return world.pages.get((crawl["run_id"], crawl["site_id"], url))
 
 
-def _walk(world, crawl, url):
+def _walk(world, crawl, url, first_page=1):
     """The steps of a listing walk, and why it stopped."""
     steps = []
     while True:
@@ -90,12 +94,12 @@ def _walk(world, crawl, url):
             return steps, "end"
         if column(steps[-3:], "ok") == [False] * 3:
             return steps, "breaker"
-        if crawl.get("max_pages") is not None and len(steps) >= crawl["max_pages"]:
+        if crawl.get("max_pages") is not None and first_page + len(steps) > crawl["max_pages"]:
             return steps, "page_cap"
         if url in column(steps, "url"):
             return steps, "cycle"
         page = _page(world, crawl, url)
-        steps.append(pick(crawl, "run_id site_id", page_num=len(steps) + 1, url=url, ok=bool(page), page=page))
+        steps.append(pick(crawl, "run_id site_id", page_num=first_page + len(steps), url=url, ok=bool(page), page=page))
         url = page["next_url"] if page else guess_next(crawl["source"], url)
 
 
@@ -230,6 +234,79 @@ def resume_crawl(world):
             yield pick(crawl, "checkpoint_id", ordinal=ordinal, page_num=page_num, **fields)
 
 
+def _typed(record, name):
+    value = record.get(name) if isinstance(record, dict) else None
+    if name == "tags_raw":
+        return value if isinstance(value, list) and all(isinstance(tag, str | None) for tag in value) else None
+    return value if isinstance(value, str) else None
+
+
+def whole_crawls(world, resume):
+    """Each wanted crawl with its raw records and the addresses that it comes to."""
+    files = world.table("checkpoint_files") if resume else []
+    oldest_first = ordered(_checkpoints(world) if resume else [], "checkpoint_id")
+    saved = {cells(row, "run_id site_id"): row for row in oldest_first}
+    categories = {cells(row, "run_id site_id book_url"): row["category"] for row in category_map(world)}
+    for crawl in _crawls(world, files):
+        source, start = crawl["source"], saved.get(cells(crawl, "run_id site_id"), {})
+        if crawl["sources"] not in (source, "both"):
+            continue
+        first_page = 1 if start.get("next_page") is None else start["next_page"]
+        first_url = None if start.get("state") == "complete" else start.get("next_url") or crawl["start_url"]
+        steps = _walk(world, crawl, first_url, first_page)[0]
+        records = [
+            {name: _typed(record, name) for name in SCRAPED[source].split()} | {"collected_at": crawl["started_at"]}
+            for record in start.get("records") or []
+        ]
+        for step in filter(lambda step: step["ok"], steps):
+            on_page = {"shown_page": step["page_num"], "collected_at": step["page"]["fetched_at"]}
+            records += [record | on_page for record in step["page"][source]]
+        visits = {("listing", step["url"]): step["page_num"] for step in steps}
+        for _, walked, end in _category_walks(world, crawl):
+            visits |= {("category", url): None for url in [*column(walked, "url"), end] if url}
+        for number, record in enumerate(records, 1):
+            record.update(pick(crawl, "run_id site_id"), record_id=number, page_num=0, pos=0)
+            key = cells(record, "run_id site_id source_url")
+            record["category_raw"] = categories.get(key, record.get("category_raw"))
+            if source == "books" and crawl["with_details"]:
+                record["description_raw"] = world.pages.get(key, {}).get("description_raw")
+                visits |= {} if record["source_url"] is None else {("detail", record["source_url"]): None}
+        reached = [
+            pick(crawl, "run_id site_id", purpose=purpose, url=url, page_num=number, page=_page(world, crawl, url))
+            for (purpose, url), number in visits.items()
+        ]
+        yield crawl, [check(source, record) for record in records], reached
+
+
+def resumed_run(world):
+    final = dataset([row for _, checked, _ in whole_crawls(world, resume=True) for row in checked])
+    shown = f"run_id fingerprint site_id {CANONICAL}"
+    return [pick(row, shown, ordinal=row["record_id"], page_num=row.get("shown_page")) for row in final]
+
+
+def obedient(world):
+    """The world without the forbidden pages, and the function that gives the rule which forbids an address."""
+    rules = grouped(robots_rules(world), "site_id")
+
+    def refusal(row):
+        rule = deciding_rule(rules[row["site_id"],], row["url"])
+        return rule["rule_no"] if re.match("([A-Za-z][A-Za-z0-9+.-]*:)?//", row["url"]) and not rule["allows"] else None
+
+    bound = World(world.folder)
+    bound.pages = {key: page for key, page in world.pages.items() if not refusal(page)}
+    return bound, refusal
+
+
+def robots_bound_crawl(world):
+    bound, refusal = obedient(world)
+    for crawl, _, visits in whole_crawls(bound, resume=False):
+        for visit in visits:
+            outcome = "disallowed" if refusal(visit) else "ok" if visit["page"] else "no_page"
+            records = len(visit["page"][crawl["source"]]) if visit["page"] and visit["purpose"] == "listing" else None
+            found = {"outcome": outcome, "rule_no": refusal(visit), "records": records}
+            yield pick(visit, "run_id site_id purpose url page_num", **found)
+
+
 def stream_page_ingest(world):
     shown = "source fingerprint name_or_title price rating author tags source_url scraped_at availability author_url"
     for capture in ordered(world.captures, "capture_id"):

@@ -100,12 +100,16 @@ def robots_rules(world):
             yield pick(file, "site_id", rule_no=number, path=path, allows=field == "allow" or not path)
 
 
+def deciding_rule(rules, url):
+    target = unquote(url[values.URL_PARTS.fullmatch(url).start(3) :] or "/")
+    matching = (rule for rule in rules if rule["path"] == "*" or target.startswith(unquote(rule["path"])))
+    return next(matching, {"allows": True, "rule_no": None})
+
+
 def robots_filter(world):
     rules = grouped(robots_rules(world), "site_id")
     for (site_id, url), rows in grouped(world.attempts, "site_id url").items():
-        target = unquote(url[values.URL_PARTS.fullmatch(url).start(3) :] or "/")
-        matching = (rule for rule in rules[site_id,] if rule["path"] == "*" or target.startswith(unquote(rule["path"])))
-        rule = next(matching, {"allows": True, "rule_no": None})
+        rule = deciding_rule(rules[site_id,], url)
         yield pick(rule, "rule_no", site_id=site_id, url=url, attempts=len(rows), allowed=rule["allows"])
 
 

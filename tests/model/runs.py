@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby, pairwise
 
 from tests.model import values
-from tests.model.pages import checked_from_captures, missing_pages
+from tests.model.pages import obedient, whole_crawls
 from tests.model.records import account
 from tests.model.requests import failed_pages_report
 from tests.model.values import CANONICAL
@@ -25,10 +25,10 @@ def _changes(current, previous):
     }
 
 
-def _states(world, held_back=()):
+def _states(world):
     baseline, previous = None, {row["fingerprint"]: defaultdict(lambda: None) for row in world.state}
     for run_id, run in world.runs.items():
-        published = run["ended_at"] is not None and run["max_pages"] is None and run_id not in held_back
+        published = run["ended_at"] is not None and run["max_pages"] is None
         current = world.final_of(run_id)
         yield {"run_id": run_id, "baseline_run_id": baseline, "published": published}, current, previous
         if published:
@@ -78,12 +78,43 @@ def run_summary_report(world):
     return _summaries(world, failed_pages, _states(world))
 
 
+def _whole_run(world, crawls, failed):
+    """``crawls`` and ``failed`` list run and site of each crawl and of each failed page."""
+    states = {site_id: set(column(rows, "fingerprint")) for (site_id,), rows in grouped(world.state, "site_id").items()}
+    listed, checked = grouped(world.valid, "run_id site_id"), grouped(world.checked, "run_id")
+    for load in loads(world, _store(world), disabled=world.is_capped):
+        run_id = load["run_id"]
+        final, is_on = world.final_of(run_id), not world.is_capped(run_id)
+        changes = _changes(final, set().union(*states.values())) if is_on else _changes((), ())
+        publishing = [crawl for crawl in set(crawls) - set(failed) if is_on and crawl[0] == run_id]
+        states.update({crawl[1]: set(column(listed[crawl], "fingerprint")) for crawl in publishing})
+        failures = sum(crawl[0] == run_id for crawl in failed)
+        outcome = {"failed_pages": failures, "had_failures": failures > 0 or not is_on, "succeeded": bool(final)}
+        loaded = pick(load, "run_id status inserted updated stored_rows", sites_published=len(publishing))
+        yield account(checked[run_id,]) | changes | outcome | loaded
+
+
+def delivered_run(world):
+    def is_taken(row):
+        run = world.runs.get(row["run_id"], {"sources": None})
+        return run["sources"] in (row["source"], "both") and (
+            run["max_pages"] is None or row["page_num"] <= run["max_pages"]
+        )
+
+    taken = World(world.folder)
+    taken.checked = list(filter(is_taken, world.checked))
+    failed = [cells(crawl, "run_id site_id") for crawl in failed_pages_report(world) for _ in crawl["failed_urls"]]
+    return _whole_run(taken, grouped(taken.checked, "run_id site_id"), failed)
+
+
 def complete_run(world):
-    captured, failed_pages = World(world.folder), column(missing_pages(world), "run_id")
-    captured.checked = checked_from_captures(world)
-    summaries = _summaries(captured, failed_pages, _states(captured, held_back=failed_pages))
-    for summary, load in zip(summaries, store_load_report(captured), strict=True):
-        yield summary | pick(load, "inserted updated", load_status=load["status"])
+    bound, _ = obedient(world)
+    crawls = list(whole_crawls(bound, resume=True))
+    bound.checked = [row for _, checked, _ in crawls for row in checked]
+    failed = [cells(visit, "run_id site_id") for *_, visits in crawls for visit in visits if not visit["page"]]
+    summaries = _whole_run(bound, [cells(crawl, "run_id site_id") for crawl, *_ in crawls], failed)
+    for summary, timed in zip(summaries, run_summary_report(world), strict=True):
+        yield summary | pick(timed, "start_time end_time duration_seconds")
 
 
 def site_states(world):
@@ -207,19 +238,19 @@ def _put(store, row, first_seen, last_seen):
     store[key] = pick(row, CANONICAL, fingerprint=key, **typed, **seen)
 
 
-def loads(world, store):
+def loads(world, store, disabled=lambda run_id: False):
     """Apply every run to the store, and return the report of each."""
     report = []
     for run_id, run in world.runs.items():
         rows, size = world.final_of(run_id).values(), len(store)
-        fits = all((row["price"] or 0) < TOO_DEAR for row in rows)
+        fits = not disabled(run_id) and all((row["price"] or 0) < TOO_DEAR for row in rows)
         for row in rows if fits else []:
             _put(store, row, run["started_at"], run["started_at"])
         inserted = len(store) - size
         counts = (
             {"inserted": inserted, "updated": len(rows) - inserted} if fits else {"inserted": None, "updated": None}
         )
-        status = "success" if fits else "failed"
+        status = "success" if fits else "disabled" if disabled(run_id) else "failed"
         report.append({"run_id": run_id, "status": status, "offered": len(rows), "stored_rows": len(store), **counts})
     return report
 
@@ -234,6 +265,18 @@ def store_load_report(world):
     return loads(world, _store(world))
 
 
+def backfill_failed_loads(world):
+    before, after, fitting = _store(world), _store(world), World(world.folder)
+    fitting.final = [row for row in world.final if (row["price"] or 0) < TOO_DEAR]
+    loads(world, before)
+    loads(fitting, after)
+    for key, row in after.items():
+        if key not in before:
+            yield row | {"action": "inserted"}
+        elif differing := {name for name in row if row[name] != before[key][name]}:
+            yield row | {"action": "backdated" if differing == {"first_seen_at"} else "updated"}
+
+
 def import_into_store(world):
     def fits(row):
         price = row["price"] or 0

@@ -4,14 +4,15 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from shelfsift.functions.text import fingerprint
 from shelfsift.operators import fetches, incremental, politeness, profiling, reports
 from shelfsift.operators.duplicates import mark_duplicates
 from shelfsift.operators.kinds import QUOTE_SOURCE
 from shelfsift.operators.validation import reasons
+from shelfsift.sources.exports import write_report
 from tests.awkward import START, arrow_schema, run
+from tests.reading import json_lines
 
 SOUND = {"name_or_title": "Salt", "source_url": "https://s.test/1", "scraped_at": "any text will do"}
 BOOK = SOUND | {"source": "books", "category": "Poetry", "price": 0.0, "rating": 5}
@@ -118,9 +119,10 @@ def test_stopped_and_capped_runs_leave_the_state_alone(table):
     assert tuples(incremental.run_schedule(runs), "baseline_run_id") == [(None,), (1,), (1,), (1,), (4,)]
 
 
-def test_a_report_says_when_it_cannot_name_every_failed_page(spark, table):
-    failed = spark.range(reports.URLS_IN_REPORT + 5).selectExpr(
-        "1L AS run_id", "id AS site_id", "if(id < 2, 'quotes', 'books') AS source", "string(id) AS url"
-    )
-    sections = reports.with_failed_pages(table("crawl_runs", [run(1)]), failed).select(F.explode("failed_urls"))
-    assert tuples(sections, "key", "value.count", "value.all_listed") == [("books", 1003, False), ("quotes", 2, True)]
+def test_a_report_names_every_failed_page_on_a_line_of_its_own(spark, table, tmp_path):
+    columns = "1L AS run_id", "if(id < 2, 'quotes', 'books') AS source", "string(id) AS url"
+    failed = spark.range(5000).selectExpr(*columns)
+    write_report(reports.with_failed_pages(table("crawl_runs", [run(1)]), failed), str(tmp_path), failed_urls=failed)
+    (summary,) = json_lines(tmp_path / "run_id=1/section=summary")
+    assert summary["failed_pages_per_source"] == {"books": 4998, "quotes": 2, "unknown": 0}
+    assert sorted(int(page["url"]) for page in json_lines(tmp_path / "run_id=1/section=failed_urls")) == [*range(5000)]

@@ -1,11 +1,11 @@
 """Every job against its brute-force version, on the awkward tables and on the sample tables, and against its SQL."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from shelfsift.schemas import TABLES
 from shelfsift.statements import statements
 from tests.conftest import SELF_CONTAINED_JOBS
 from tests.model.compare import assert_job_is_right, assert_same_rows
@@ -29,8 +29,8 @@ def test_job_agrees_with_brute_force(runs, job):
 @pytest.mark.parametrize("job", statements())
 def test_job_agrees_with_its_sql(sample, job):
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.read_parquet(f"{sample.input_dir}/{table}.parquet").create_view(table)
+    for table in Path(sample.input_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     result = connection.sql(statements()[job])
 
     def in_utc(value):

@@ -7,6 +7,7 @@ import pytest
 
 from shelfsift.operators.sketches import SeenFilter
 from shelfsift.schemas import CANONICAL
+from shelfsift.sources.state import write_state
 from tests.model import pages, records, runs, values
 from tests.model.compare import assert_same_rows
 from tests.model.world import column, grouped, ordered, pick
@@ -25,8 +26,12 @@ def ids(rows):
     return Counter((row["source"], row["record_id"]) for row in rows)
 
 
+def listing(folder, run_id, section):
+    return json_lines(folder / f"run_id={run_id}" / f"section={section}")
+
+
 def report_of(folder, run_id):
-    (document,) = json_lines(folder / f"run_id={run_id}")
+    (document,) = json_lines(folder / f"run_id={run_id}") or listing(folder, run_id, "summary")
     assert document.pop("run") == run_id
     return document
 
@@ -36,6 +41,7 @@ def report_of(folder, run_id):
     [
         ("final_dataset", "dataset", "ordinal"),
         ("crawl_to_dataset", "dataset", "source site_id page_num pos"),
+        ("resumed_run", "dataset", "source site_id ordinal"),
         ("new_records_export", "new_records", "ordinal"),
     ],
 )
@@ -76,7 +82,8 @@ def test_the_summary_document_holds_sources_failures_changes_and_quality(awkward
         by_reason = Counter(reason for row in rows for reason in row["reasons"])
         assert section == records.account(rows) | {"rejected_by_reason": by_reason}
     failed = [url for row in awkward.rows("failed_pages_report") if row["run_id"] == 5 for url in row["failed_urls"]]
-    assert sorted(url for section in report["failed_urls"].values() for url in section["urls"]) == sorted(failed)
+    assert sorted(column(listing(folder / "report", 5, "failed_urls"), "url")) == sorted(failed)
+    assert sum(report["failed_pages_per_source"].values()) == len(failed)
     assert column(parquet_rows(folder / "failed_pages"), "run_id").count(5) == len(failed)
     assert report["incremental"]["baseline_run_id"] == 4
     assert report["data_quality"] == report_of(awkward.files("quality_report") / "quality", 5)
@@ -95,12 +102,53 @@ def test_a_run_without_records_is_reported_with_zeros(awkward):
     }
 
 
-def test_a_complete_run_publishes_all_its_parts(awkward):
-    folder = awkward.files("complete_run")
-    parts = {"dataset", "rejected", "duplicates", "failed_pages", "new_records", "state", "report", "status.json"}
+@pytest.mark.parametrize("job", ["complete_run", "delivered_run"])
+def test_a_whole_run_publishes_all_its_parts(awkward, job):
+    folder = awkward.files(job, "datasets")
+    parts = {"dataset", "rejected", "duplicates", "failed_pages", "new_records", "status.json"}
     assert parts <= {path.name for path in folder.iterdir()}
-    sections = {"per_source", "totals", "failed_urls", "settings", "incremental", "data_quality", "load"}
-    assert sections <= report_of(folder / "report", 1).keys()
+    sections = {"per_source", "totals", "settings", "use_state", "use_store", "incremental", "data_quality", "load"}
+    for summary in awkward.rows(job):
+        reports, run_id = awkward.files(job, "reports") / "report", summary["run_id"]
+        assert sections <= report_of(reports, run_id).keys()
+        assert len(listing(reports, run_id, "failed_urls")) == summary["failed_pages"]
+        assert len(csv_lines(folder / "new_records" / f"run_id={run_id}")[1]) == summary["new_records"]
+    assert json_lines(awkward.files(job, "states") / "state")
+
+
+def test_a_complete_run_moves_the_state_and_reports_what_was_resumed_or_refused(sample):
+    assert sum(column(sample.rows("complete_run"), "sites_published")) > 0
+    folder = sample.files("complete_run", "reports") / "report"
+    failed = [page for run_id in sample.world.runs for page in listing(folder, run_id, "failed_urls")]
+    assert {(page["outcome"], page["rule_no"] is None) for page in failed} == {("disallowed", False), ("no_page", True)}
+    resumed = {run_id: listing(folder, run_id, "resumed_crawls") for run_id in sample.world.runs}
+    assert any(resumed.values())
+    for run_id, crawls in resumed.items():
+        counts = {"resumed_crawls": len(crawls), "resumed_records": sum(column(crawls, "saved_records"))}
+        assert report_of(folder, run_id)["checkpoint"] == {"enabled": True, **counts}
+
+
+def test_a_crawl_under_robots_rules_publishes_its_records_and_failures(awkward):
+    folder, visits = awkward.files("robots_bound_crawl"), awkward.rows("robots_bound_crawl")
+    records = parquet_rows(folder / "books") + parquet_rows(folder / "quotes")
+    assert len(records) == sum(visit["records"] or 0 for visit in visits)
+    failed = [visit for visit in visits if visit["run_id"] == 1 and visit["outcome"] != "ok"]
+    listed = listing(folder / "report", 1, "failed_urls")
+    assert_same_rows(*([pick(row, "site_id purpose url outcome rule_no") for row in rows] for rows in (listed, failed)))
+    troubled = [crawl for crawl in listing(folder / "report", 1, "crawls") if crawl["had_failures"]]
+    assert set(column(troubled, "site_id")) == set(column(failed, "site_id"))
+
+
+def test_a_backfill_keeps_what_it_set_aside(awkward):
+    set_aside = parquet_rows(awkward.files("backfill_failed_loads", "repairs") / "set_aside")
+    assert [(row["name_or_title"], row["reasons"]) for row in set_aside] == [("Dear", ["price_does_not_fit"])]
+
+
+def test_a_large_state_says_in_how_many_parts_it_is(spark, tmp_path):
+    write_state(spark.range(25).selectExpr("1L AS site_id", "string(id) AS fingerprint"), f"{tmp_path}/s", part_size=10)
+    documents = ordered(json_lines(tmp_path / "s"), "part")
+    parts = [(row["part"], row["parts"], len(row["fingerprints"])) for row in documents]
+    assert parts == [(0, 3, 10), (1, 3, 10), (2, 3, 5)]
 
 
 def test_scrapes_list_the_addresses_without_a_page(awkward):

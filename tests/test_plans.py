@@ -5,6 +5,8 @@ import re
 import pytest
 
 from shelfsift.cli import JOBS
+from shelfsift.operators.accounting import run_accounts
+from shelfsift.plans.harvest import harvest_deliveries
 
 # The JVM leaves a longer method to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -22,10 +24,18 @@ def plan(sample, capsys):
 
 
 @pytest.mark.parametrize(
-    "job", ["extract_books", "extract_quotes", "resolve_page_links", "compare_runs", "checkpoint_audit"]
+    ("job", "arrow_steps"),
+    {"extract_books": 1, "selector_drift": 1, "resolve_page_links": 1, "compare_runs": 0, "checkpoint_audit": 0}.items()
 )
-def test_rows_stay_in_the_jvm_and_joins_are_by_key(plan, job):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join(re.findall(r"(?m)^\(\d+\) \w+", plan(job))))
+def test_only_pages_leave_the_jvm_once_and_joins_are_by_key(plan, job, arrow_steps):
+    nodes = re.findall(r"(?m)^\(\d+\) (\w*(?:Python|Arrow|Cartesian|NestedLoop)\w*)", plan(job))
+    assert nodes == ["ArrowEvalPython"] * arrow_steps
+
+
+def test_accounting_reads_only_four_columns_of_the_staged_records(sample, capsys):
+    run_accounts(harvest_deliveries(sample.spark, sample.input_dir).checked).explain("formatted")
+    read = "".join(re.findall("ReadSchema: (.*)", capsys.readouterr().out))
+    assert set(re.findall(r"(\w+):", read)) == {"run_id", "source", "reasons", "fingerprint"}
 
 
 def test_a_job_reads_no_column_that_it_does_not_need(plan):

@@ -2,7 +2,9 @@
 
 import pytest
 
-from shelfsift.plans.datasets import complete_run
+from shelfsift.plans.whole_runs import complete_run
+from shelfsift.settings import RunOptions
+from shelfsift.sources.record_store import RecordStore
 from tests.awkward import START, pager, quote_markup, run, site, write_tables
 from tests.reading import csv_lines
 
@@ -18,14 +20,37 @@ def captures():
             yield place | {"capture_id": 2 * run_id + number, "fetched_at": START, "status": 200, "html": html}
 
 
-@pytest.mark.parametrize("into_database", [False, True])
-def test_a_failed_page_does_not_make_its_records_look_new_later(spark, database_url, into_database, tmp_path):
+@pytest.fixture
+def folder(tmp_path):
     tables = {"crawl_runs": list(map(run, PAGES)), "sites": [site(1, "quotes")], "page_captures": list(captures())}
-    folder = write_tables(tmp_path, **tables)
+    return write_tables(tmp_path, **tables)
+
+
+@pytest.mark.parametrize("into_database", [False, True])
+def test_a_failed_page_does_not_make_its_records_look_new_later(spark, database_url, into_database, folder, tmp_path):
     summaries = complete_run(
         spark, folder, folder, database_url=database_url if into_database else None
     ).orderBy("run_id")
     figures = summaries.select("had_failures", "new_records", "no_longer_present", "inserted", "updated").collect()
     assert figures == [(False, 3, 0, 3, 0), (True, 1, 2, 1, 1), (False, 1, 1, 0, 3), (False, 1, 1, 0, 3)]
-    exported = [csv_lines(tmp_path / f"complete_run/v000001/new_records/run_id={run_id}")[1] for run_id in PAGES]
+    new_records = tmp_path / "complete_run/datasets/v000001/new_records"
+    exported = [csv_lines(new_records / f"run_id={run_id}")[1] for run_id in PAGES]
     assert ["".join(line[1] for line in lines) for lines in exported] == ["ABC", "D", "D", "B"]
+
+
+def test_a_trial_run_leaves_state_and_record_table_alone(spark, folder, tmp_path):
+    summaries = complete_run(spark, folder, folder, RunOptions(max_pages=1), resume=False, save_checkpoints=False)
+    figures = summaries.select("final_count", "new_records", "status", "stored_rows").collect()
+    assert set(figures) == {(2, 0, "disabled", 0)}
+    assert not (tmp_path / "complete_run/states").exists()
+
+
+def test_a_stop_during_the_load_leaves_the_datasets_and_the_old_state(spark, folder, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(RecordStore, "load", stop)
+    with pytest.raises(InterruptedError):
+        complete_run(spark, folder, folder, obey_robots=False, resume=False, save_checkpoints=False)
+    assert (tmp_path / "complete_run/datasets/v000001/_COMMITTED").exists()
+    assert not (tmp_path / "complete_run/states").exists()

@@ -10,13 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfsift.cli import JOBS
+from shelfsift.functions.html import with_page_fields
 from shelfsift.plans import changes, crawls, datasets, enrichment, estimates, profiles, records, store
+from shelfsift.schemas import STORED
 from shelfsift.sources.exports import read_csv
+from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.state import read_state
 from shelfsift.sources.versions import ChangeTable, current_output, publish
-from tests.awkward import arrow_schema, run, write_tables
+from tests.awkward import START, arrow_schema, pager, quote_markup, run, site, write_tables
 from tests.model.compare import assert_job_is_right, assert_same_rows
-from tests.model.world import column, of_source
+from tests.model.values import sha256
+from tests.model.world import column, of_source, pick
 from tests.reading import json_lines, rows_of
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -68,6 +72,59 @@ def test_an_unreadable_source_is_reported_and_does_not_stop_the_other(spark, awk
     assert list(status["failed_sources"]) == ["books"]
 
 
+@pytest.fixture
+def poisoned(monkeypatch):
+    """Makes a scrape fail if it parses a capture for which a condition holds."""
+
+    def poison(condition):
+        def failing(pages, **fields):
+            html = F.when(condition, F.raise_error("made-up failure")).otherwise(F.col("html"))
+            return with_page_fields(pages.withColumn("html", html), **fields)
+
+        monkeypatch.setattr("shelfsift.operators.pages.with_page_fields", failing)
+
+    return poison
+
+
+def test_a_source_whose_pages_cannot_be_parsed_does_not_stop_the_other(spark, awkward, poisoned, tmp_path):
+    expected = of_source(awkward.rows("crawl_to_dataset"), "books")
+    poisoned(F.col("site_id").isin(2, 4, 6))
+    assert_same_rows(rows_of(datasets.crawl_to_dataset(spark, awkward.input_dir, str(tmp_path))), expected)
+    status = json.loads((published(spark, tmp_path, "crawl_to_dataset") / "status.json").read_text())
+    assert list(status["failed_sources"]) == ["quotes"]
+
+
+def test_unwanted_crawls_are_not_parsed(spark, awkward, poisoned):
+    poisoned(~F.col("site_id").isin(2, 4, 6) | F.col("run_id").isin(4, 5, 9))
+    rows = rows_of(crawls.scrape_quotes_source(spark, awkward.input_dir))
+    assert_job_is_right("scrape_quotes_source", awkward.world, rows)
+
+
+def test_a_write_error_holds_back_the_later_runs_until_the_next_call(spark, awkward, tmp_path, monkeypatch):
+    commit = ChangeTable.commit
+
+    def failing(table, changes, label, note=""):
+        broken = changes.withColumn("author", F.raise_error("made-up write error").cast("string"))
+        return commit(table, broken if label == "run-2" else changes, label, note)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ChangeTable, "commit", failing)
+        report = store.store_load_report(spark, awkward.input_dir, str(tmp_path)).orderBy("run_id")
+    assert column(rows_of(report), "status") == ["success", "failed", "pending", "failed", *["pending"] * 3]
+    report = store.store_load_report(spark, awkward.input_dir, str(tmp_path))
+    assert_job_is_right("store_load_report", awkward.world, rows_of(report))
+    table = RecordStore(spark, f"{tmp_path}/store_load_report/records")
+    assert_job_is_right("upsert_record_store", awkward.world, rows_of(table.read()))
+
+
+def test_a_backfill_changes_only_its_rows_and_only_once(spark, awkward):
+    repaired = {row["fingerprint"]: pick(row, " ".join(STORED)) for row in awkward.rows("backfill_failed_loads")}
+    store_dir = f"{awkward.output_dir}/backfill_failed_loads/records"
+    assert store.backfill_failed_loads(spark, awkward.input_dir, store_dir=store_dir, failed_runs=[4]).isEmpty()
+    expected = {row["fingerprint"]: row for row in awkward.rows("upsert_record_store")} | repaired
+    assert_same_rows(rows_of(RecordStore(spark, store_dir).read()), expected.values())
+
+
 def test_the_record_table_goes_on_with_the_runs_not_yet_applied(spark, awkward, awkward_tables, tmp_path):
     early = write_tables(tmp_path, **awkward_tables | {"crawl_runs": awkward_tables["crawl_runs"][:2]})
     store.upsert_record_store(spark, early, str(tmp_path))
@@ -106,6 +163,22 @@ def test_saved_summaries_answer_for_runs_that_are_no_longer_there(spark, awkward
     assert 20 in column(rows, "run_id")
 
 
+@pytest.mark.parametrize("job", ["approx_distinct_counts", "approx_incremental_counts"])
+def test_saved_summaries_take_in_late_rows(spark, awkward, awkward_tables, job, tmp_path):
+    def deliver(name, file, rows):
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        table = pa.Table.from_pylist(awkward_tables[name][rows], arrow_schema(name))
+        pq.write_table(table, tmp_path / f"{name}.parquet" / file)
+
+    deliver("raw_books", "early.parquet", slice(300))
+    deliver("raw_quotes", "growing.parquet", slice(200))
+    JOBS[job](spark, str(tmp_path), str(tmp_path))
+    deliver("raw_books", "late.parquet", slice(300, None))
+    deliver("raw_quotes", "growing.parquet", slice(None))
+    rows = rows_of(JOBS[job](spark, str(tmp_path), state_dir=str(published(spark, tmp_path, job))))
+    assert_job_is_right(job, awkward.world, rows)
+
+
 def test_a_saved_model_labels_books_that_it_could_not_learn_from(spark, awkward, awkward_tables, tmp_path):
     state_dir = str(awkward.files("predict_missing_category"))
     unlabelled = write_tables(tmp_path, raw_books=[row | {"category_raw": None} for row in awkward_tables["raw_books"]])
@@ -131,6 +204,43 @@ def test_new_checkpoints_can_be_resumed_from(spark, sample):
     assert all(row["page_num"] is None for row in again if states[row["checkpoint_id"]] == "complete")
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_long_crawl_saves_a_complete_checkpoint_that_needs_no_page(request, session, tmp_path):
+    def capture(page):
+        html = "".join(quote_markup(f"{page}.{n}", "Bo") for n in range(60)) + pager(page < 20 and f"/page/{page + 1}/")
+        place = {"run_id": 1, "site_id": 1, "url": f"https://s1.test/page/{page}/"}
+        return place | {"capture_id": page, "fetched_at": START, "status": 200, "html": html}
+
+    spark, stopped = request.getfixturevalue(session), {"checkpoint_id": 1, "run_id": 1, "site_id": 1, "body": None}
+    tables = {"sites": [site(1, "quotes", "/page/1/")], "checkpoint_files": [stopped]}
+    folder = write_tables(tmp_path, **tables, page_captures=list(map(capture, range(1, 21))))
+    first = rows_of(crawls.resume_crawl(spark, folder, folder))
+    state_dir = str(published(spark, tmp_path, "resume_crawl"))
+    assert crawls.checkpoint_audit(spark, folder, state_dir).first()[2:4] == ("complete", 1200)
+    again = rows_of(crawls.resume_crawl(spark, write_tables(tmp_path, **tables), state_dir=state_dir))
+    assert_same_rows(again, [row | {"page_num": None} for row in first])
+
+
+def test_a_resumed_run_can_be_resumed_again(spark, sample):
+    again = datasets.resumed_run(spark, sample.input_dir, checkpoints_dir=str(sample.files("resumed_run")))
+    first = {(row["run_id"], row["fingerprint"]) for row in sample.rows("resumed_run")}
+    assert first <= set(map(tuple, again.select("run_id", "fingerprint").collect()))
+
+
+def test_large_checkpoints_and_repeated_members_are_readable(spark, tmp_path):
+    owner = site(1, "quotes")
+    head = pick(owner, "scraper_name start_url", version=1, slug=f"_l-ser-v2-{sha256(owner['start_url'])[:12]}")
+    bodies = {
+        json.dumps(head | {"records": [{"quote_raw": "x" * 1_000_000}] * 140}): "open",
+        json.dumps(head)[:-1] + ', "records": 7, "records": [{"a": 1, "a": 2}]}': "open",
+        json.dumps(head | {"records": []}) + ',"end of the document"': "unreadable",
+        json.dumps(head | {"records": []}) + ', null], "ended": true}': "unreadable",
+    }
+    files = [{"checkpoint_id": n, "run_id": 1, "site_id": 1, "body": body} for n, body in enumerate(bodies)]
+    audit = crawls.checkpoint_audit(spark, write_tables(tmp_path, sites=[owner], checkpoint_files=files))
+    assert [row["state"] for row in sorted(audit.collect())] == list(bodies.values())
+
+
 def test_a_dataset_with_other_columns_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/imported_records.parquet")
     with pytest.raises(ValueError, match="Expected the columns"):
