@@ -17,10 +17,10 @@ from urllib.parse import unquote_plus
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.llm.arrays import portions
+from shelfsift.llm.arrays import portions, slices
 from shelfsift.llm.corpus import arrow_schema
 from shelfsift.llm.tokenizing import encoder_for, share_vocabulary
 from shelfsift.operators.ordering import OrderedGroups
@@ -58,7 +58,7 @@ class Budget:
             raise ValueError("tokens must be positive, and history_turns from 0 to below segment_turns")
 
 
-def format_chats(conversations: DataFrame, budget: Budget | None = None, tokenizer_path: str | None = None) -> DataFrame:
+def format_chats(conversations: DataFrame, budget: Budget = Budget(), tokenizer_path: str | None = None) -> DataFrame:
     """Cut each conversation into windows of whole turns. Every turn is new in exactly one window.
 
     A window's ``text`` begins with ``n_repeated`` turns of context: the conversation's opening system turn, if it
@@ -71,7 +71,7 @@ def format_chats(conversations: DataFrame, budget: Budget | None = None, tokeniz
     role or text is empty, and rows with a null ``conv_id`` are one conversation. Other columns are ignored; an
     empty table gives no rows.
     """
-    spark, budget = conversations.sparkSession, budget or Budget()
+    spark = conversations.sparkSession
     turns = conversations.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         F.col("turn").isNull().alias("is_unnumbered"),
@@ -88,14 +88,15 @@ def format_chats(conversations: DataFrame, budget: Budget | None = None, tokeniz
             F.sum(F.octet_length("text")).alias("bytes"),
         )
     )
-    bodies = F.transform(
-        "turns",
-        lambda turn: F.concat(F.url_encode(turn["role"]), F.lit("\n"), F.regexp_replace(turn["text"], r"<(?=[|\\])", r"<\\")),
-    )
     ship_library(spark)
     cut = partial(_format, share_vocabulary(spark, tokenizer_path), budget, arrow_schema(_WINDOWS))
-    prepared = segments.select("conversation.conv_id", "segment", "n_context", "has_opening", "bytes", bodies.alias("bodies"))
-    return prepared.mapInArrow(cut, _WINDOWS)
+    prepared = segments.withColumns({"conv_id": F.col("conversation.conv_id"), "bodies": F.transform("turns", _body)})
+    return prepared.drop("conversation", "turns").mapInArrow(cut, _WINDOWS)
+
+
+def _body(turn: Column) -> Column:
+    """What stands between a turn's markers."""
+    return F.concat(F.url_encode(turn["role"]), F.lit("\n"), F.regexp_replace(turn["text"], r"<(?=[|\\])", r"<\\"))
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -183,7 +184,7 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     schema = arrow_schema(_DIGESTS)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch.slice(first, 256).to_pylist())
+        rows = (row for piece in slices(batches, "text", _SLICE_BYTES) for row in piece.to_pylist())
         digests = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
         return (pa.RecordBatch.from_pylist(part, schema) for part in batched(digests, 1024))
 

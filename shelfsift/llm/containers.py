@@ -12,7 +12,9 @@ from shelfsift.functions.markup import BLOCKS, HEADINGS, Element, outline
 _CONTAINERS = {"", "article", "div", "main", "section", "td"}
 
 # Tags, ARIA roles and words in classes or ids that mark what surrounds an article.
-_FURNITURE_TAGS = set("aside audio button canvas dialog footer header menu nav noscript object select svg video".split())
+_FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer header menu nav noscript object select svg video".split()
+)
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -127,8 +129,9 @@ class Page:
         element = self._elements[container]
         if any(inner.name == "h1" for inner in self._elements[container : element.stop]):
             return []
-        siblings = (number for number in range(element.parent + 1, container) if number in self._paths)
-        return [n for n in siblings if self._elements[n].name == "h1" and self._elements[n].parent == element.parent][-1:]
+        earlier = (number for number in range(element.parent + 1, container) if number in self._paths)
+        headlines = (number for number in earlier if self._elements[number].name == "h1")
+        return [number for number in headlines if self._elements[number].parent == element.parent][-1:]
 
     def _text(self, containers: list[int]) -> str:
         pieces = []

@@ -26,7 +26,8 @@ _SPLITTER = Splitter(bytes(byte for byte in range(128) if not chr(byte).isalnum(
 _SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 1 << 17
 _PAST_THE_END, _UNKNOWN = -1, -2
-_MATCHES = "doc_id long, n_words long, hit_words array<long>, item_ids array<string>"
+_MATCHES = "doc_id long, n_words long, hits array<long>, item_ids array<string>"
+_LISTS = ("hits", "item_ids")
 
 
 def find_contamination(
@@ -62,10 +63,8 @@ def find_contamination(
         _join_block(texts, items.where(F.col("text").isNotNull() & (block == number)), window_words, containment)
         for number in range(blocks)
     ]
-    united = [F.array_distinct(F.flatten(F.collect_list(name))) for name in ("hit_words", "item_ids")]
-    merged = reduce(DataFrame.union, matches).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.sort_array(united[0]).alias("hits"), F.sort_array(united[1]).alias("item_ids")
-    )
+    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in _LISTS]
+    merged = reduce(DataFrame.union, matches).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *united)
     return merged.select(
         "doc_id",
         "n_words",
@@ -114,7 +113,8 @@ class _Windows:
         distinct, shingles = tally(hashes)[0], np.full(words.shape, -1, np.int32)
         shingles[row, offset] = locate(distinct, hashes)
         by_window = items[np.argsort(window, kind="stable")], bounds_of(np.bincount(window))
-        return cls(split.vocabulary, block["item_id"].combine_chunks(), words, lengths, widths, shingles, distinct, *by_window)
+        item_ids = block["item_id"].combine_chunks()
+        return cls(split.vocabulary, item_ids, words, lengths, widths, shingles, distinct, *by_window)
 
     def occurrences(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The texts in the block's word codes, and the first word and the number of each shingle of it in them."""
@@ -139,8 +139,8 @@ def _hash_shingles(codes: np.ndarray, starts: np.ndarray, widths: np.ndarray | i
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """How many shingles each window ``requires``. Shingle ``i`` is in the prefix of ``windows[bounds[i]:bounds[i + 1]]``,
-    at their ``offsets``.
+    """How many shingles each window ``requires``. Shingle ``i`` is in the prefix of the windows
+    ``windows[bounds[i]:bounds[i + 1]]``, at their ``offsets``.
     """
 
     requires: np.ndarray
@@ -157,7 +157,8 @@ class _Prefixes:
         offsets = rarest_first[windows, rank]
         shingles = block.shingles[windows, offsets]
         order = np.argsort(shingles, kind="stable")
-        return cls(requires, bounds_of(np.bincount(shingles, minlength=len(frequencies))), windows[order], offsets[order])
+        bounds = bounds_of(np.bincount(shingles, minlength=len(frequencies)))
+        return cls(requires, bounds, windows[order], offsets[order])
 
 
 def _join_block(texts: DataFrame, items: DataFrame, window_words: int, containment: float) -> DataFrame:
@@ -201,7 +202,7 @@ def _match(shared_block: Broadcast, shared_prefixes: Broadcast, docs: pa.RecordB
     return {
         "doc_id": docs["doc_id"],
         "n_words": words.counts,
-        "hit_words": as_lists(hits - words.bounds[owners(hit_bounds)], hit_bounds),
+        "hits": as_lists(hits - words.bounds[owners(hit_bounds)], hit_bounds),
         "item_ids": as_lists(block.item_ids.take(item), np.searchsorted(doc, np.arange(len(docs) + 1))),
     }
 

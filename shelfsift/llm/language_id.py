@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.llm.arrays import as_lists, bounds_of, owners, ranges, sums, tally, utf8
+from shelfsift.llm.arrays import as_lists, owners, ranges, sums, tally, utf8
 from shelfsift.llm.corpus import ids_and_texts, map_texts
 from shelfsift.llm.words import Splitter
 from shelfsift.operators.ordering import top_per_group

@@ -8,7 +8,10 @@ UNKNOWN = "unknown"
 # Family: SPDX identifier: the names under which the licence is cited. A name without a version has no versioned id.
 _NAMES = {
     "mit": {"MIT": ["MIT License", "Expat License"]},
-    "apache": {"Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"], "Apache": ["Apache License"]},
+    "apache": {
+        "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+        "Apache": ["Apache License"],
+    },
     "bsd": {
         "BSD-2-Clause": ["BSD 2-Clause", "2-clause BSD", "Simplified BSD License"],
         "BSD-3-Clause": ["BSD 3-Clause", "3-clause BSD", "New BSD License"],
@@ -37,7 +40,11 @@ _PASSAGES = [
     ("apache", "Apache-2.0", "You may not use this file except in compliance with the License"),
     ("apache", "Apache-2.0", "www.apache.org/licenses/LICENSE-2.0"),
     ("bsd", "BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("isc", "ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    (
+        "isc",
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+    ),
     ("public-domain", "Unlicense", "This is free and unencumbered software released into the public domain"),
     ("public-domain", "Public-Domain", "dedicated to the public domain"),
     ("proprietary", "All-Rights-Reserved", "All rights reserved"),
@@ -61,7 +68,13 @@ _DECLARATIONS = [
 _SURROUNDINGS = ["{}.", "Copyright (c) the authors. {}.", "{}; see the LICENSE file for details.", "Legal terms: {}."]
 
 # What fills a declaration without naming a known licence, and sentences that only sound like one.
-_OTHER_NAMES = ["usual terms", "company's own license", "site license, version 2.0", "public license", "same conditions"]
+_OTHER_NAMES = [
+    "usual terms",
+    "company's own license",
+    "site license, version 2.0",
+    "public license",
+    "same conditions",
+]
 _LOOK_ALIKES = [
     "She studied at MIT before she got her driving license.",
     "The Apache web server, version 2.0, was released long ago.",
@@ -83,8 +96,8 @@ def _named_licenses() -> Iterator[tuple[str, str, str]]:
         yield from ((short.lower(), short, name) for name in (full, f"GNU {short}"))
         for version in versions:
             identifier = f"{short}-{float(version)}"
-            names = f"{full}, version {version}", f"{full} v{version}", f"{short}v{version}", f"{short} v{version}", identifier
-            yield from ((short.lower(), identifier, name) for name in names)
+            names = f"{full}, version {version}", f"{full} v{version}", f"{short}v{version}", f"{short} v{version}"
+            yield from ((short.lower(), identifier, name) for name in (*names, identifier))
     for kind in _CC_KINDS:
         family, spelled = f"cc-{kind.lower()}", "-".join(map(_CC_ELEMENTS.get, kind.split("-")))
         for name in (f"CC {kind}", f"Creative Commons {spelled}", f"creativecommons.org/licenses/{kind}"):
@@ -94,7 +107,7 @@ def _named_licenses() -> Iterator[tuple[str, str, str]]:
 
 def _passages() -> list[tuple[str, str, str]]:
     identifiers = dict.fromkeys((family, identifier) for family, identifier, _ in _named_licenses())
-    return _PASSAGES + [(family, identifier, f"SPDX-License-Identifier: {identifier}") for family, identifier in identifiers]
+    return _PASSAGES + [(family, spdx, f"SPDX-License-Identifier: {spdx}") for family, spdx in identifiers]
 
 
 def templates() -> list[tuple[str, str, str]]:

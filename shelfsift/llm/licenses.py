@@ -58,7 +58,8 @@ def _word_pairs(texts: DataFrame) -> DataFrame:
     paragraphs = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
     spelled = F.replace(F.lower("line"), F.lit("licenc"), F.lit("licens"))
     split = with_computed(paragraphs, word=F.split(spelled, _NOT_A_WORD))
-    return split.select(*_PARAGRAPH, F.inline(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("following"))))
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    return split.select(*_PARAGRAPH, F.inline(F.arrays_zip("word", following)))
 
 
 def _grams(texts: DataFrame) -> DataFrame:
@@ -186,7 +187,8 @@ def scan_licenses(
         .withColumn("family", F.lit(model.families)[F.col("label")])
     )
     closest = F.max(F.struct(_similarity().alias("similarity"), F.size("wording"), "license_id")).alias("closest")
-    compared = proposed.join(F.broadcast(model.templates), "family").groupBy(*_PARAGRAPH, "family", "probability").agg(closest)
+    paired = proposed.join(F.broadcast(model.templates), "family")
+    compared = paired.groupBy(*_PARAGRAPH, "family", "probability").agg(closest)
     confirmed = F.col("closest.similarity") >= min_similarity
     finding = F.struct(
         "paragraph", "family", "closest.license_id", "probability", "closest.similarity", confirmed.alias("confirmed")

@@ -32,7 +32,8 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 8)
     votes = map_texts(hosted, _votes, "host string, paths array<string>", text="html")
     tallies = votes.select("host", F.posexplode("paths").alias("form", "path")).groupBy("host", "form", "path").count()
     support = F.col("count") * F.lit(list(_EXACT_AND_GENERAL_WEIGHT))[F.col("form")]
-    winners = top_per_group(tallies.where(F.col("count") >= min_votes), ["host"], [support.desc(), "path"], paths_per_host)
+    contenders = tallies.where(F.col("count") >= min_votes)
+    winners = top_per_group(contenders, ["host"], [support.desc(), "path"], paths_per_host)
     return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
 
 

@@ -47,7 +47,8 @@ class Recipe:
     def leaf(self) -> list[Column]:
         """A document's domain, language and source. A null language or source is the empty name."""
         lang, source = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("lang", "source"))
-        return [_looked_up(self.domains, source, OTHER_DOMAIN).alias("domain"), lang.alias("lang"), source.alias("source")]
+        domain = _looked_up(self.domains, source, OTHER_DOMAIN)
+        return [domain.alias("domain"), lang.alias("lang"), source.alias("source")]
 
     def shuffle_key(self, epoch: str) -> Column:
         """A document's place in the order of an epoch."""

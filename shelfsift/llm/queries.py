@@ -1,5 +1,7 @@
 """Each operator applied to a folder of corpus tables, with digests in place of long texts."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ STANDARD_RECIPE = Recipe(
     max_epochs=2,
 )
 
+# What two of the queries return, restated in DuckDB's SQL to check a result on a single machine.
+KEPT_LINES_SQL = (files(__package__) / "sql" / "kept_lines.sql").read_text(encoding="utf-8")
+BENCHMARK_HITS_SQL = (files(__package__) / "sql" / "benchmark_hits.sql").read_text(encoding="utf-8")
+
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_corpus_table(spark, input_dir, "documents")
@@ -32,7 +38,7 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
 def line_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its lines, how many it loses as repeats across documents, and a digest of what stays."""
     deduped = dedup_lines(_documents(spark, input_dir), min_chars=20, min_docs=3)
-    return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "keep_bitmap")
+    return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def mixture_draws(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,7 +61,6 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "hit_bounds",
     )
 
 

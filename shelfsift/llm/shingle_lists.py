@@ -62,10 +62,11 @@ class ShingleLists:
 
 def _survey(width: int, docs: pa.RecordBatch) -> dict:
     shingles, bounds = shingle_sets(_SPLITTER.split(docs["text"]), width)
-    digests = [xxh3_128_digest(own) if len(own) else None for own in np.split(shingles, bounds[1:-1])]
+    sets = np.split(shingles, bounds[1:-1])
+    digests = pa.array([xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
     distinct, holders = tally(shingles.view(np.int64))
     columns = {
-        "documents": {"doc_id": docs["doc_id"], "n_shingles": np.diff(bounds), "digest": pa.array(digests, pa.binary())},
+        "documents": {"doc_id": docs["doc_id"], "n_shingles": np.diff(bounds), "digest": digests},
         "repeats": {"shingle": distinct[holders > 1], "holders": holders[holders > 1]},
     }
     structs = {name: pa.record_batch(fields).to_struct_array() for name, fields in columns.items()}
