@@ -19,6 +19,7 @@ from shelfsift.llm.corpus import ids_and_texts, one_row_per_id, without_ids
 from shelfsift.llm.divide_skip import InvertedIndex
 from shelfsift.llm.shingle_lists import ShingleLists
 from shelfsift.operators.components import least_connected
+from shelfsift.operators.ordering import number_rows
 from shelfsift.operators.skew import salted_join
 from shelfsift.workspace import materialize, stage
 
@@ -140,13 +141,10 @@ def _merge_labels(records: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _shard(records: DataFrame, shard_records: int) -> DataFrame:
-    """Cut the sorted records into shards. Range bounds are sampled, so the outcome is fixed on disk."""
-    order = ["home", "label", "record"]
-    numbered = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Cut the sorted records into full shards, however many partitions hold them."""
     bulk = F.pow(2, F.ceil(F.log2(F.ceil(F.size("lists") / _ENTRIES_PER_RECORD))))
-    per_shard = F.ceil(shard_records / bulk)
-    numbered = numbered.withColumn("row", F.monotonically_increasing_id())
-    return materialize(numbered.withColumn("shard", F.col("row") - F.col("row") % per_shard).drop("row"))
+    row, per_shard = F.col("ordinal") - 1, F.ceil(shard_records / bulk)
+    return number_rows(records, ["home", "label", "record"]).withColumn("shard", row - row % per_shard).drop("ordinal")
 
 
 def _prefixes(shards: DataFrame, share: Fraction) -> DataFrame:
@@ -170,19 +168,21 @@ def _routes_to_all_partners(shards: DataFrame, similarity: Fraction) -> DataFram
 
     All records order their lists alike, so the shortest list that two partners share is short for both.
     """
+    share = _overlap_share(similarity)
+    largest_partner = F.floor(F.col("rest") * share.denominator / share.numerator) - F.col("size")
     directory = (
         _prefixes(shards, similarity)
         .groupBy("list_id", F.col("shard").alias("target"))
         .agg(
             F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
+            F.max(F.least("size", largest_partner)).alias("largest_query"),
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
         )
     )
-    share = _overlap_share(similarity)
     met = salted_join(_prefixes(shards, 2 * share), directory, ["list_id"])
-    fits = (F.col("largest") >= F.col("size")) & _reaches(F.col("rest"), F.col("size") + F.col("smallest"), share)
-    return met.where(fits & ~F.col("only_label").eqNullSafe(F.col("label"))).select("record", "load", "target").distinct()
+    fits = (F.col("size") <= F.col("largest_query")) & (F.col("smallest") <= largest_partner)
+    has_others = ~F.col("only_label").eqNullSafe(F.col("label"))
+    return met.where(fits & has_others).select("record", "load", "target").distinct()
 
 
 def _search(shards: DataFrame, routes: DataFrame, similarity: Fraction, count_links: bool) -> DataFrame:
