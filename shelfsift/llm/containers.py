@@ -10,6 +10,7 @@ from xxhash import xxh3_64_intdigest
 from shelfsift.functions.markup import BLOCKS, HEADINGS, Element, outline
 
 _CONTAINERS = {"", "article", "div", "main", "section", "td"}
+_EXACT, _GENERAL = 0, 1
 
 # Tags, ARIA roles and words in classes or ids that mark what surrounds an article.
 _FURNITURE_TAGS = set(
@@ -17,12 +18,15 @@ _FURNITURE_TAGS = set(
 )
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disclaimer disqus foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond responses share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Furniture that may well have a headline or articles of its own.
+_HAS_OWN_ARTICLES = re.compile(rb"banner|comment|head|promo|related|repl|respon|widget", re.IGNORECASE)
+
 # Classes that describe one page or its state, not its place in the layout.
 _INCIDENTAL = re.compile(r"(?:author|category|has|is|lang|no|tag|with)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -33,7 +37,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # A container passes this share of its score to the one around it, so that a mere wrapper does not win.
 _PASSED_ON = 0.55
 _ARTICLE_BONUS = 3
-_LEAST_MENU_LINKS = 3
+
+# A block with so many links, which hold this share of its text, is a menu.
+_MENU_LINKS = 3
+_MENU_SHARE = 0.8
 
 # Of several containers on a path that does not name them precisely, one below this share of the best is no part.
 _LEAST_SHARE = 0.25
@@ -72,19 +79,23 @@ class Page:
                 in_article[number] = in_article[element.parent] or self._elements[element.parent].name == "article"
         self._scores = self._score_containers(in_article)
 
-    def vote(self) -> tuple[int, int] | None:
-        """The exact and general path of the best container; None if the page has no prose."""
+    def ballot(self) -> tuple[list[int], list[int]]:
+        """The two paths of the best container, and all other paths. A page without prose abstains."""
         best = self._best(self._scores)
-        return self._paths[best] if self._scores[best] > 0 else None
-
-    def main_text(self, winning_paths: list[int]) -> tuple[str, bool]:
-        """The text on the first of the paths that the page has, else of its best container; and which it was."""
-        for path in winning_paths:
-            if chosen := [number for number in self._scores if path in self._paths[number]]:
-                best = self._best(chosen)
-                if path != self._paths[best][0] or self._traits[best][0].isalpha():
-                    chosen = [number for number in chosen if self._scores[number] >= _LEAST_SHARE * self._scores[best]]
-                return self._text([*self._headline_before(chosen[0]), *chosen]), True
+        if self._scores[best] <= 0:
+            return [], []
+        offered = {path for number in self._scores for path in self._paths[number]}
+        return list(self._paths[best]), list(offered.difference(self._paths[best]))
+
+    def main_text(self, winning_paths: set[int]) -> tuple[str, bool]:
+        """The text on the best winning path that the page has, else of its best container; and which it was."""
+        for form in (_EXACT, _GENERAL):
+            if elected := [number for number in self._scores if self._paths[number][form] in winning_paths]:
+                best = self._best(elected)
+                parts = [number for number in elected if self._paths[number][form] == self._paths[best][form]]
+                if form == _GENERAL or self._traits[best][_EXACT].isalpha():
+                    parts = [number for number in parts if self._scores[number] >= _LEAST_SHARE * self._scores[best]]
+                return self._text([*self._headline_before(parts[0]), *parts]), True
         best = self._best(self._scores)
         return self._text([*self._headline_before(best), best] if self._scores[best] > 0 else []), False
 
@@ -95,20 +106,23 @@ class Page:
         return self._chars_before[element.text_stop] - self._chars_before[element.text_start]
 
     def _find_furniture(self) -> list[bool]:
-        """A name alone does not condemn what holds the headline. A list of nothing but links is a menu."""
-        count = len(self._elements)
-        is_furniture, holds_main, links, linked_chars = [False] * count, [False] * count, [0] * count, [0] * count
+        """A name or many links do not condemn a wrapper that holds the headline or the article."""
+        count, chars = len(self._elements), list(map(self._chars, self._elements))
+        is_furniture, holds_main, links, linked = [False] * count, [False] * count, [0] * count, [0] * count
         for number in range(count - 1, 0, -1):
             element, (step, _, is_sure, is_named_so) = self._elements[number], self._traits[number]
             if element.name == "a":
-                links[number], linked_chars[number] = 1, self._chars(element)
-            only_links = links[number] >= _LEAST_MENU_LINKS and linked_chars[number] == self._chars(element)
+                links[number], linked[number] = 1, chars[number]
+            is_menu = links[number] >= _MENU_LINKS and linked[number] >= _MENU_SHARE * chars[number]
+            is_suspect = is_named_so or is_menu and element.name in BLOCKS
             is_main = holds_main[number] or element.name in ("h1", "main")
-            is_excused = is_main and b"head" not in step and b"banner" not in step
-            is_furniture[number] = is_sure or is_named_so and not is_excused or only_links and element.name != "p"
-            holds_main[element.parent] |= is_main and not is_furniture[number]
-            links[element.parent] += links[number]
-            linked_chars[element.parent] += linked_chars[number]
+            if is_sure or is_suspect and (not is_main or _HAS_OWN_ARTICLES.search(step)):
+                is_furniture[number], chars[number] = True, 0
+            else:
+                holds_main[element.parent] |= is_main or element.name == "article"
+                links[element.parent] += links[number]
+                linked[element.parent] += linked[number]
+            chars[element.parent] -= self._chars(element) - chars[number]
         return is_furniture
 
     def _score_containers(self, in_article: dict[int, bool]) -> dict[int, float]:

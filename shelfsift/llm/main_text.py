@@ -13,33 +13,37 @@ from shelfsift.llm.corpus import map_texts
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.operators.skew import lookup_join
 
-# A vote for a path as written counts more than one for its general form, which may cover other containers too.
-_EXACT_AND_GENERAL_WEIGHT = (2, 1)
-
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#]*@)?([^/?#]*)", 1)), F.lit(""))
 
 
-def _votes(pages: pa.RecordBatch) -> dict:
-    votes = (Page(html).vote() for html in pages["html"].to_pylist())
-    return {"host": pages["host"], "paths": [[f"{path:x}" for path in vote or ()] for vote in votes]}
+def _signed(paths: list[int]) -> list[int]:
+    return [path - (1 << 63) for path in paths]
+
+
+def _ballots(pages: pa.RecordBatch) -> dict:
+    chosen, passed_over = zip(*(map(_signed, Page(html).ballot()) for html in pages["html"].to_pylist()), strict=True)
+    return {"host": pages["host"], "chosen": chosen, "passed_over": passed_over}
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 8) -> DataFrame:
-    """Per ``host``, the ``paths`` that at least ``min_votes`` of its pages chose, the most popular first."""
+def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 32) -> DataFrame:
+    """Per ``host``, the most popular ``paths`` that at least ``min_votes`` pages chose, and most that have them."""
     hosted = pages.select(_host().alias("host"), "html").where(F.col("host").isNotNull())
-    votes = map_texts(hosted, _votes, "host string, paths array<string>", text="html")
-    tallies = votes.select("host", F.posexplode("paths").alias("form", "path")).groupBy("host", "form", "path").count()
-    support = F.col("count") * F.lit(list(_EXACT_AND_GENERAL_WEIGHT))[F.col("form")]
-    contenders = tallies.where(F.col("count") >= min_votes)
-    winners = top_per_group(contenders, ["host"], [support.desc(), "path"], paths_per_host)
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
+    ballots = map_texts(hosted, _ballots, "host string, chosen array<long>, passed_over array<long>", text="html")
+    tallies = (
+        ballots.select("host", "chosen", F.explode(F.concat("chosen", "passed_over")).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.count_if(F.array_contains("chosen", F.col("path"))).alias("votes"), F.count("*").alias("voters"))
+    )
+    elected = tallies.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("voters")))
+    winners = top_per_group(elected, ["host"], [F.desc("votes"), "path"], paths_per_host)
+    return winners.groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
 def _extract(pages: pa.RecordBatch) -> dict:
     found = [
-        Page(html).main_text([int(path, 16) for path in paths or ()])
+        Page(html).main_text({path + (1 << 63) for path in paths or ()})
         for html, paths in zip(pages["html"].to_pylist(), pages["paths"].to_pylist(), strict=True)
     ]
     texts, by_consensus = zip(*found, strict=True)
@@ -53,8 +57,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
     Character references are decoded, and all white space and block boundaries become single spaces. A page that
     has none of its host's winning paths, or no host in its ``url``, is read by its own best container.
 
-    Null or empty ``html`` gives an empty text. Repeated rows each vote and each get a result. Of containers or
-    paths that tie, the first wins. Other columns are ignored; an empty table gives no rows.
+    Null or empty ``html`` gives an empty text. Repeated rows each vote and each get a result. Of containers
+    that tie, the first wins. Other columns are ignored; an empty table gives no rows.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     winners = winning_paths(pages, min_votes, paths_per_host)

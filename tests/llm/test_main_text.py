@@ -33,6 +33,7 @@ STORY = "A story that is long enough to win."
             f"T {STORY}",
         ),
         (f"<form><div id=cookieNotice>We use cookies</div><div><h1>T</h1><p>{STORY}</div></form>", f"T {STORY}"),
+        (f"<div class=content-sidebar><article>{STORY}<p>{'<a href=/>Share</a> | ' * 3}</article></div>", STORY),
         (f"<nav>{STORY}</nav><article></article><aside>{STORY}</aside>", ""),
         (f"{'<div>' * 5000}{STORY}</span>", STORY),
         (f"plain &#{'9' * 5000}; &#0000000000065; <unfinished", "plain � A"),
@@ -40,7 +41,7 @@ STORY = "A story that is long enough to win."
     ids=lambda value: value[:24],
 )
 def test_a_single_page(markup, expected):
-    assert Page(markup).main_text([]) == (expected, False)
+    assert Page(markup).main_text(set()) == (expected, False)
 
 
 def test_the_host_outvotes_a_page_whose_unmarked_side_column_is_longer(table):
@@ -54,6 +55,12 @@ def test_the_host_outvotes_a_page_whose_unmarked_side_column_is_longer(table):
     assert [found[n] for n in (0, 4, 5, 6)] == [(f"{STORY} {STORY} 0", True), ("Brief.", True), *[(STORY, False)] * 2]
 
 
+def test_a_path_that_wins_in_one_layout_does_not_mislead_in_another(table):
+    layouts = [f"<div>{STORY}</div>"] * 3 + [f"<div>Teaser</div><main>{STORY}</main>"] * 2
+    found = extract_main_text(table(PAGES, [(n, "https://news.test/", page) for n, page in enumerate(layouts)]))
+    assert found.select("text", "by_consensus").collect() == [(STORY, True)] * 5
+
+
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_odd_rows(request, table, session):
     rows = [(1, None, "<p>📚"), (2, "nonsense", None), (None, "http://a.test", ""), *[(3, "http://a.test", "<p>a")] * 30]
