@@ -32,7 +32,7 @@ _INCIDENTAL = re.compile(r"(?:author|category|has|is|lang|no|tag|with)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A container passes this share of its score to the one around it, so that a mere wrapper does not win.
 _PASSED_ON = 0.55
@@ -162,7 +162,7 @@ class Page:
                     start = element.text_stop
                 number = element.stop if self._is_furniture[number] else number + 1
             for place in (*shown, *range(start, outer.text_stop)):
-                text = unescape(_LONG_REFERENCE.sub(r"&#\1", self._texts[place]))
+                text = unescape(_LONG_ENTITY.sub(r"&#\1", self._texts[place]))
                 pieces.append(f" {text}" if place in breaks else text)
                 if place + 1 in breaks:
                     pieces.append(" ")

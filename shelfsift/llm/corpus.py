@@ -72,7 +72,7 @@ def run_bounds(positions: Column) -> Column:
 
 
 def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a DDL schema. Call it on the driver."""
+    """The Arrow form of a DDL schema. It needs a session, so tasks cannot call it."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

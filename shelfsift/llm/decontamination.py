@@ -16,16 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.llm.arrays import as_lists, bounds_of, locate, owners, portions, ranges, scramble, tally
+from shelfsift.llm.arrays import as_lists, bounds_of, locate, owners, portions, ranges, runs, scramble, tally
 from shelfsift.llm.corpus import ids_and_texts, map_texts, one_row_per_id, run_bounds, without_ids
 from shelfsift.llm.words import Splitter, Words
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 16 << 20
 
 _SPLITTER = Splitter(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_ascii=True)
 _SHINGLE_WORDS = 3
-_CANDIDATES_AT_ONCE = 1 << 17
-_PAST_THE_END, _UNKNOWN = -1, -2
+_WINDOWS_AT_ONCE = 1 << 17
+_UNKNOWN = -1
 _MATCHES = "doc_id long, n_words long, hits array<long>, item_ids array<string>"
 _LISTS = ("hits", "item_ids")
 
@@ -83,38 +83,39 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct windows of a block. ``words`` has a row of word codes for each, and ``shingles`` the numbers of
-    the shingles that start at its words, or -1. Window ``i`` belongs to ``items[item_bounds[i]:item_bounds[i + 1]]``.
+    """The distinct windows of a block, as ``starts`` and ``lengths`` in the ``codes`` of all its words.
+
+    ``shingle_at`` numbers the shingle that starts at each word. Window ``i`` belongs to the items
+    ``items[item_bounds[i]:item_bounds[i + 1]]``.
     """
 
     vocabulary: pa.Array
     item_ids: pa.Array
-    words: np.ndarray
-    lengths: np.ndarray
-    widths: np.ndarray
-    shingles: np.ndarray
     shingle_hashes: np.ndarray
+    shingle_widths: frozenset[int]
+    codes: np.ndarray
+    shingle_at: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     items: np.ndarray
     item_bounds: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table, window_words: int) -> "_Windows":
-        split = _SPLITTER.split(block["text"].combine_chunks())
-        per_item = np.where(split.counts > 0, np.maximum(split.counts - window_words + 1, 1), 0)
-        items = owners(bounds_of(per_item))
-        places = ranges(split.bounds[:-1], per_item)[:, None] + np.arange(window_words)
-        cut = np.where(places < split.bounds[items + 1, None], split.codes.take(places, mode="clip"), _PAST_THE_END)
-        words, window = np.unique(cut.astype(np.int32), axis=0, return_inverse=True)
-        lengths = (words != _PAST_THE_END).sum(axis=1)
-        widths = np.minimum(lengths, _SHINGLE_WORDS)
-
-        row, offset = np.nonzero(np.arange(window_words) <= (lengths - widths)[:, None])
-        hashes = _hash_shingles(words.ravel(), row * window_words + offset, widths[row])
-        distinct, shingles = tally(hashes)[0], np.full(words.shape, -1, np.int32)
-        shingles[row, offset] = locate(distinct, hashes)
-        by_window = items[np.argsort(window, kind="stable")], bounds_of(np.bincount(window))
-        item_ids = block["item_id"].combine_chunks()
-        return cls(split.vocabulary, item_ids, words, lengths, widths, shingles, distinct, *by_window)
+        words = _SPLITTER.split(block["text"].combine_chunks())
+        _, starts, widths = _stretches(words, min(window_words, _SHINGLE_WORDS))
+        hashes, shingle_at = _hash_stretches(words.codes, starts, widths), np.full(len(words.codes), -1)
+        distinct = tally(hashes)[0]
+        shingle_at[starts] = locate(distinct, hashes)
+
+        windows = _stretches(words, window_words)
+        items, starts, lengths = windows[:, np.argsort(_hash_stretches(words.codes, *windows[1:]))]
+        is_new = np.diff(lengths, prepend=0) != 0
+        for offset in range(lengths.max(initial=0)):
+            is_new |= np.diff(_word_at(words.codes, starts, lengths, offset), prepend=0) != 0
+        arrays = words.codes, shingle_at, starts[is_new], lengths[is_new], items, runs(np.cumsum(is_new))
+        item_ids, shingle_widths = block["item_id"].combine_chunks(), frozenset(tally(widths)[0].tolist())
+        return cls(words.vocabulary, item_ids, distinct, shingle_widths, *(array.astype(np.int32) for array in arrays))
 
     def occurrences(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The texts in the block's word codes, and the first word and the number of each shingle of it in them."""
@@ -124,16 +125,29 @@ class _Windows:
         starts, found = np.flatnonzero(is_known), [np.empty((2, 0), np.intp)]
         for width in range(1, _SHINGLE_WORDS + 1):
             starts = starts[is_known[starts + width - 1]]
-            if width in self.widths:
-                shingles = locate(self.shingle_hashes, _hash_shingles(codes, starts, width))
+            if width in self.shingle_widths:
+                shingles = locate(self.shingle_hashes, _hash_stretches(codes, starts, width))
                 found.append(np.stack((starts, shingles))[:, shingles >= 0])
         return Words(self.vocabulary, codes, own.bounds), *np.concatenate(found, axis=1)
 
 
-def _hash_shingles(codes: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+def _stretches(words: Words, length: int) -> np.ndarray:
+    """Text, start and length of every ``length`` consecutive words, and of every shorter text that has a word."""
+    per_text = np.where(words.counts > 0, np.maximum(words.counts - length + 1, 1), 0)
+    texts = owners(bounds_of(per_text))
+    return np.stack((texts, ranges(words.bounds[:-1], per_text), np.minimum(words.counts, length)[texts]))
+
+
+def _word_at(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, offset: int) -> np.ndarray:
+    """One more than the code of a word in each stretch; 0 past its end."""
+    return (codes.take(starts + offset, mode="clip") + 1) * (offset < lengths)
+
+
+def _hash_stretches(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
-    for step in range(_SHINGLE_WORDS):
-        hashes = scramble(hashes + ((codes.take(starts + step, mode="clip") + 1) * (step < widths)).astype(np.uint64))
+    for offset in range(np.max(lengths, initial=0)):
+        longer = scramble(hashes + _word_at(codes, starts, lengths, offset).astype(np.uint64))
+        hashes = np.where(offset < lengths, longer, hashes)
     return hashes
 
 
@@ -150,12 +164,16 @@ class _Prefixes:
 
     @classmethod
     def of(cls, block: _Windows, frequencies: np.ndarray, containment: float) -> "_Prefixes":
-        sizes = block.lengths - block.widths + 1
-        requires = np.ceil(np.round(containment * sizes, 9)).astype(np.int64)
-        rarest_first = np.argsort(np.append(frequencies, np.inf)[block.shingles], axis=1, kind="stable")
-        windows, rank = np.nonzero(np.arange(block.words.shape[1]) <= (sizes - requires)[:, None])
-        offsets = rarest_first[windows, rank]
-        shingles = block.shingles[windows, offsets]
+        sizes = np.maximum(block.lengths - _SHINGLE_WORDS + 1, 1)
+        requires = np.ceil(np.round(containment * sizes, 9)).astype(np.int32)
+        steps, entries = np.arange(sizes.max(initial=0)), [np.empty((2, 0), np.int32)]
+        for part in portions(sizes, _WINDOWS_AT_ONCE):
+            uses = frequencies[block.shingle_at.take(block.starts[part, None] + steps, mode="clip")]
+            rarest_first = np.argsort(np.where(steps < sizes[part, None], uses, np.inf), axis=1, kind="stable")
+            rows, ranks = np.nonzero(steps <= sizes[part, None] - requires[part, None])
+            entries.append(np.stack((part.start + rows, rarest_first[rows, ranks])).astype(np.int32))
+        windows, offsets = np.concatenate(entries, axis=1)
+        shingles = block.shingle_at[block.starts[windows] + offsets]
         order = np.argsort(shingles, kind="stable")
         bounds = bounds_of(np.bincount(shingles, minlength=len(frequencies)))
         return cls(requires, bounds, windows[order], offsets[order])
@@ -183,7 +201,7 @@ def _match(shared_block: Broadcast, shared_prefixes: Broadcast, docs: pa.RecordB
     words, places, shingles = block.occurrences(docs["text"])
     partners = prefixes.bounds[shingles + 1] - prefixes.bounds[shingles]
     is_hit, doc_windows = np.zeros(len(words.codes), bool), [np.empty(0, np.int64)]
-    for portion in portions(partners, _CANDIDATES_AT_ONCE):
+    for portion in portions(partners, _WINDOWS_AT_ONCE):
         entries = ranges(prefixes.bounds[shingles[portion]], partners[portion])
         place, window = np.repeat(places[portion], partners[portion]), prefixes.windows[entries]
         doc, start = np.searchsorted(words.bounds, place, side="right") - 1, place - prefixes.offsets[entries]
@@ -210,7 +228,9 @@ def _match(shared_block: Broadcast, shared_prefixes: Broadcast, docs: pa.RecordB
 def _shingles_in_place(block: _Windows, window: np.ndarray, codes: np.ndarray, start: np.ndarray) -> np.ndarray:
     """How many of each window's shingles equal the words of the passage at ``start``."""
     run, found = np.zeros(len(window), np.int64), np.zeros(len(window), np.int64)
-    for offset, expected in enumerate(block.words[window].T):
-        run = (run + 1) * (codes.take(start + offset, mode="clip") == expected)
-        found += run >= block.widths[window]
+    first, lengths = block.starts[window], block.lengths[window]
+    for offset in range(lengths.max(initial=0)):
+        is_equal = codes.take(start + offset, mode="clip") == block.codes.take(first + offset, mode="clip")
+        run = (run + 1) * (is_equal & (offset < lengths))
+        found += run >= np.minimum(lengths, _SHINGLE_WORDS)
     return found

@@ -31,7 +31,7 @@ _MOST_HOT_SHINGLES = 1 << 20
 # Added to the estimated length of a hot list, so that it sorts after every list of known length.
 _HOT_LENGTH = 1 << 60
 
-_SURVEY = """documents array<struct<doc_id long, n_shingles long, digest binary>>,
+_CENSUS = """documents array<struct<doc_id long, n_shingles long, digest binary>>,
              repeats array<struct<shingle long, holders long>>"""
 _ENTRIES = "doc_id long, list_id long, length long, weight long"
 
@@ -49,10 +49,10 @@ class ShingleLists:
     @classmethod
     def of(cls, texts: DataFrame, width: int) -> "ShingleLists":
         """Read the texts twice: to measure the sets and find hot shingles, and to deal out the postings."""
-        survey = stage(map_texts(texts, partial(_survey, width), _SURVEY, size=_SLICE_BYTES))
-        documents = survey.select(F.inline("documents"))
+        census = stage(map_texts(texts, partial(_census, width), _CENSUS, size=_SLICE_BYTES))
+        documents = census.select(F.inline("documents"))
         postings = documents.agg(F.sum("n_shingles")).first()[0] or 0
-        hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(survey, postings))
+        hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(census, postings))
         buckets = max(_LEAST_BUCKETS, postings // _POSTINGS_PER_BUCKET)
         parcels = map_texts(
             texts, partial(_deal, width, buckets, hot), "bucket int, shingles binary, doc_ids binary", size=_SLICE_BYTES
@@ -60,7 +60,7 @@ class ShingleLists:
         return cls(documents, parcels.groupBy("bucket").applyInArrow(lambda bucket: _invert(hot, bucket), _ENTRIES))
 
 
-def _survey(width: int, docs: pa.RecordBatch) -> dict:
+def _census(width: int, docs: pa.RecordBatch) -> dict:
     shingles, bounds = shingle_sets(_SPLITTER.split(docs["text"]), width)
     sets = np.split(shingles, bounds[1:-1])
     digests = pa.array([xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
@@ -73,13 +73,13 @@ def _survey(width: int, docs: pa.RecordBatch) -> dict:
     return {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in structs.items()}
 
 
-def _hot_shingles(survey: DataFrame, postings: int) -> tuple[np.ndarray, np.ndarray]:
+def _hot_shingles(census: DataFrame, postings: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles whose lists are too long for one task, ascending, with an estimate of their lengths.
 
     Only repeats within a slice were counted. That finds every frequent shingle, and no result depends on it.
     """
-    longest = max(postings // _MOST_HOT_SHINGLES, max_group_rows(survey.sparkSession))
-    counts = survey.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    longest = max(postings // _MOST_HOT_SHINGLES, max_group_rows(census.sparkSession))
+    counts = census.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
     hot = counts.where(F.col("holders") > longest).toArrow().sort_by("shingle")
     return hot["shingle"].to_numpy(), hot["holders"].to_numpy()
 

@@ -20,8 +20,8 @@ def results(frame):
     return {row.doc_id: (row.n_words, positions(row.hit_bounds), row.item_ids) for row in rows}
 
 
-@pytest.mark.parametrize("block_bytes", [400, 1 << 20])
-def test_random_and_odd_texts_in_one_block_or_several(corpus, table, odd_texts, block_bytes):
+@pytest.mark.parametrize(("width", "block_bytes"), [(10, 400), (10, 1 << 20), (2, 1 << 20)])
+def test_random_and_odd_texts_in_one_block_or_several(corpus, table, odd_texts, width, block_bytes):
     chance = random.Random(2)
 
     def prose(length):
@@ -32,8 +32,8 @@ def test_random_and_odd_texts_in_one_block_or_several(corpus, table, odd_texts,
     items += [(100, items[3][1]), (5, prose(12)), items[6], (None, "w77"), (31, None), (32, "?!"), (33, "a " * 30)]
     texts = {n: prose(n % 7) + chance.choice(items[:30])[1][n % 11 :] + prose(n % 5) for n in range(10, 150)}
     texts |= odd_texts | {5: "a " * 2000}
-    found = find_contamination(corpus(texts.items()), table(ITEMS, items), block_bytes=block_bytes)
-    assert results(found) == brute_force.contamination(texts, items)
+    found = find_contamination(corpus(texts.items()), table(ITEMS, items), width, block_bytes=block_bytes)
+    assert results(found) == brute_force.contamination(texts, items, width)
 
 
 def test_a_window_does_not_run_from_one_document_into_the_next(corpus, table):
