@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators.duplicates import RUN_RECORD
 from shelfsift.operators.skew import join_runs
-from shelfsift.plans.harvest import harvest_captures, harvest_deliveries
+from shelfsift.plans.harvest import Checkpointing, harvest_captures, harvest_deliveries, harvest_resumed
 from shelfsift.schemas import CANONICAL
 from shelfsift.settings import RunOptions, is_capped
 from shelfsift.sources.tables import read_table
@@ -80,7 +80,7 @@ def resumed_run(
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
     resume_from = (checkpoints_dir or input_dir) if resume else None
-    harvest = harvest_captures(spark, input_dir, runs, resume_from=resume_from, save_checkpoints=save_checkpoints)
+    harvest = harvest_resumed(spark, input_dir, runs, Checkpointing(resume_from, save_checkpoints))
     with publish(spark, output_dir, "resumed_run") as folder:
         final = harvest.write_with_reports(folder, runs)
     return final.select(*RUN_RECORD, "site_id", F.col("record_id").alias("ordinal"), "page_num", *CANONICAL)

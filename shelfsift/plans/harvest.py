@@ -1,7 +1,8 @@
 """The first half of every dataset job: gathering and checking each source, and writing the records and reports."""
 
 import json
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from shelfsift.operators.duplicates import displaced, keep_first
 from shelfsift.operators.kinds import Source, union_all
 from shelfsift.operators.ordering import number_within_runs
 from shelfsift.operators.resuming import Checkpoints, ResumedScrape, latest_files
-from shelfsift.operators.skew import join_runs
+from shelfsift.operators.skew import join_runs, salted_join
 from shelfsift.operators.validation import is_valid, with_evidence
 from shelfsift.operators.walks import Scrape, captured_crawls
 from shelfsift.plans.inputs import check_each_source, raw_records
@@ -116,49 +117,63 @@ def wanted_crawls(spark: SparkSession, input_dir: str, runs: DataFrame, *further
     return captured_crawls(found, read_table(spark, input_dir, "sites"), runs).where(run_takes(F.col("source")))
 
 
-def harvest_captures(
-    spark: SparkSession,
-    input_dir: str,
-    runs: DataFrame,
-    obey_robots: bool = False,
-    resume_from: str | None = None,
-    save_checkpoints: bool = False,
+@dataclass(frozen=True)
+class Checkpointing:
+    """The folder with the checkpoints to go on from, if any, and whether to ``save`` new ones."""
+
+    resume_from: str | None
+    save: bool
+
+    def tables(self, spark: SparkSession) -> list[DataFrame]:
+        """The ``CHECKPOINT_TABLES`` to go on from."""
+        if self.resume_from is None:
+            return [empty_frame(spark, TABLES[name]) for name in CHECKPOINT_TABLES]
+        return [read_if_present(spark, self.resume_from, name) for name in CHECKPOINT_TABLES]
+
+
+def harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame) -> Harvest:
+    """Scrape and check the captured crawls, each from its first page."""
+    return _scrape_each_source(input_dir, wanted_crawls(spark, input_dir, runs), Scrape, obey_robots=False)[0]
+
+
+def harvest_resumed(
+    spark: SparkSession, input_dir: str, runs: DataFrame, checkpointing: Checkpointing, obey_robots: bool = False
 ) -> Harvest:
-    """Scrape and check the captured crawls, each source on its own. ``resume_from`` is a folder with checkpoints."""
-    captures, scrapes, checkpoints = read_for_parsing(spark, input_dir, "page_captures"), {}, None
+    """Scrape and check the crawls that have captures or a checkpoint, each from where it stopped."""
+    files, further_records = checkpointing.tables(spark)
+    crawls = wanted_crawls(spark, input_dir, runs, files)
+    checkpoints = Checkpoints.of(latest_files(crawls, files), further_records, read_table(spark, input_dir, "sites"))
+    resume = partial(ResumedScrape, checkpoints=checkpoints)
+    harvest, scrapes = _scrape_each_source(input_dir, crawls, resume, obey_robots)
+    was_resumed = F.col("state").isin("open", "complete") & ~F.col("source").isin(*harvest.failed_sources)
+    shown = [*CRAWL, "source", "checkpoint_id", "state", "saved_records", "first_url", "first_page"]
+    harvest = replace(harvest, resumed=checkpoints.heads.where(was_resumed).select(shown))
+    if not checkpointing.save:
+        return harvest
+    # The checkpoints of crawls that were not walked, such as those of a failed source, are carried over.
+    untouched = files.join(harvest.crawls, CRAWL, "left_anti").select(files.columns)
+    carried = untouched, salted_join(further_records, untouched.select("checkpoint_id"), ["checkpoint_id"], "left_semi")
+    parts = zip(carried, *(scrape.new_checkpoints() for scrape in scrapes), strict=True)
+    return replace(harvest, new_checkpoints=dict(zip(CHECKPOINT_TABLES, map(union_all, parts), strict=True)))
+
+
+def _scrape_each_source(
+    input_dir: str, crawls: DataFrame, scrape: Callable[[DataFrame, DataFrame, Source], Scrape], obey_robots: bool
+) -> tuple[Harvest, list[Scrape]]:
+    """Parse and walk each source inside its failure guard. Also returns the scrapes that went well."""
+    spark = crawls.sparkSession
+    captures, scrapes = read_for_parsing(spark, input_dir, "page_captures"), {}
     if obey_robots:
         rules = materialize(robots.binding_rules(read_if_present(spark, input_dir, "robots_files")))
         captures = robots.allowed_captures(captures, rules)
-    files, further_records = (
-        read_if_present(spark, resume_from, name) if resume_from else empty_frame(spark, TABLES[name])
-        for name in CHECKPOINT_TABLES
-    )
-    crawls = wanted_crawls(spark, input_dir, runs, files)
-    if resume_from or save_checkpoints:
-        sites = read_table(spark, input_dir, "sites")
-        checkpoints = Checkpoints.of(latest_files(crawls, files), further_records, sites)
 
     def scraped(source: Source) -> DataFrame:
-        scrape = partial(ResumedScrape, checkpoints=checkpoints) if checkpoints else Scrape
         scrapes[source.name] = scrape(captures, crawls, source)
         return scrapes[source.name].records().withColumnRenamed("fetched_at", "collected_at")
 
-    def failed_pages(scrape: Scrape) -> DataFrame:
-        missing = scrape.missing_pages()
-        return robots.with_outcome(missing.withColumn("ok", F.lit(False)), rules) if obey_robots else missing
-
     checked, failures = check_each_source(spark, scraped, with_evidence)
-    sound, is_sound = [scrapes[name] for name in scrapes if name not in failures], ~F.col("source").isin(*failures)
-    failed = union_all([empty_frame(spark, _FAILED_PAGES), *map(failed_pages, sound)])
-    if checkpoints is None:
-        return Harvest(checked, failures, crawls.where(is_sound), failed)
-    resumed = checkpoints.heads.where(is_sound & F.col("state").isin("open", "complete"))
-    tables = {}
-    if save_checkpoints:
-        # The checkpoints of crawls that were not walked, such as those of a failed source, are carried over.
-        untouched = files.join(crawls.where(is_sound), CRAWL, "left_anti").select(files.columns)
-        carried = untouched, further_records.join(untouched, "checkpoint_id", "left_semi")
-        parts = zip(carried, *(scrape.new_checkpoints() for scrape in sound), strict=True)
-        tables = dict(zip(CHECKPOINT_TABLES, map(union_all, parts), strict=True))
-    listed = resumed.select(*CRAWL, "source", "checkpoint_id", "state", "saved_records", "first_url", "first_page")
-    return Harvest(checked, failures, crawls.where(is_sound), failed, listed, tables)
+    sound = [scrapes[name] for name in scrapes if name not in failures]
+    failed = union_all([empty_frame(spark, _FAILED_PAGES), *(done.missing_pages() for done in sound)])
+    if obey_robots:
+        failed = robots.with_outcome(failed.withColumn("ok", F.lit(False)), rules)
+    return Harvest(checked, failures, crawls.where(~F.col("source").isin(*failures)), failed), sound

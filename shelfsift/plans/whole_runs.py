@@ -19,7 +19,7 @@ from shelfsift.operators.duplicates import RUN_RECORD
 from shelfsift.operators.incremental import CHANGE_COUNTS
 from shelfsift.operators.profiling import quality_documents
 from shelfsift.operators.validation import is_valid
-from shelfsift.plans.harvest import Harvest, harvest_captures, harvest_deliveries
+from shelfsift.plans.harvest import Checkpointing, Harvest, harvest_deliveries, harvest_resumed
 from shelfsift.plans.inputs import logged_failures
 from shelfsift.schemas import CRAWL
 from shelfsift.settings import RunOptions, is_capped
@@ -139,6 +139,6 @@ def complete_run(
     """
     runs = _switched_runs(spark, input_dir, options, use_state=use_state, use_store=use_store)
     resume_from = (checkpoints_dir or input_dir) if resume else None
-    harvest = harvest_captures(spark, input_dir, runs, obey_robots, resume_from, save_checkpoints)
+    harvest = harvest_resumed(spark, input_dir, runs, Checkpointing(resume_from, save_checkpoints), obey_robots)
     whole_run = _WholeRun(runs, input_dir, job_folder(spark, output_dir, "complete_run"), state_dir, database_url)
     return _summary(whole_run.finish(harvest), "start_time", "end_time", "duration_seconds")

@@ -11,7 +11,7 @@ from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.skew import having_keys, join_runs
 from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs
 from shelfsift.schemas import STORED, TABLES
-from shelfsift.sources.tables import local_frame
+from shelfsift.sources.tables import empty_frame, local_frame
 from shelfsift.sources.versions import ChangeTable
 from shelfsift.workspace import materialize, stage
 
@@ -33,16 +33,16 @@ class RecordStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-        """Open the table at ``path``. If it is missing, it is created with the ``initial`` rows."""
+        """Open the table at ``path``. If it is missing, the first write or ``read`` creates it from ``initial``."""
         schema = f"{TABLES['stored_records']}, first_run bigint, last_run bigint"
         self._table = ChangeTable(spark, path, schema, merge_loads)
-        if initial is not None and not self._table.versions:
-            no_run = F.lit(None).cast("bigint")
-            self._table.commit(initial.withColumns({"first_run": no_run, "last_run": no_run}), _INITIAL)
+        self._initial = empty_frame(spark, schema)
+        if initial is not None:
+            self._initial = self._initial.unionByName(initial, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         """One row per fingerprint, as of the last commit."""
-        return self._table.read().select(STORED)
+        return self._created().read().select(STORED)
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows of the runs that have not been applied."""
@@ -71,7 +71,7 @@ class RecordStore:
             own = [offered.get(run_id, 0), growth.get(run_id, 0), size]
             try:
                 rows = offers.where(F.col("run_id") == run_id).select(_COLUMNS)
-                self._table.commit(rows, f"{_RUN}{run_id}", json.dumps(own))
+                self._created().commit(rows, f"{_RUN}{run_id}", json.dumps(own))
             except SPARK_ERRORS as error:
                 errors[run_id] = headline(error)
                 break
@@ -92,12 +92,17 @@ class RecordStore:
     def backfill(self, final: DataFrame, runs: DataFrame) -> DataFrame:
         """Add, in one commit, fitting records that their runs should have loaded. Returns the changed rows."""
         late = materialize(merge_loads(_as_rows(final, runs)))
-        before = materialize(self._table.read(lambda rows: having_keys(rows, late, ["fingerprint"])))
+        before = materialize(self._created().read(lambda rows: having_keys(rows, late, ["fingerprint"])))
         changed = materialize(repairs(before, merge_loads(before.unionByName(late))))
         if not changed.isEmpty():
             self._table.commit(late, f"repair-{len(self._table.versions)}")
         return changed
 
+    def _created(self) -> ChangeTable:
+        if not self._table.versions:
+            self._table.commit(self._initial, _INITIAL)
+        return self._table
+
     def _saved_counts(self) -> dict[int, list[int]]:
         """For each applied run: the records offered, those inserted, and the table's size before it."""
         loads = (version for version in self._table.versions if version.label.startswith(_RUN))
@@ -105,7 +110,8 @@ class RecordStore:
 
     def _first_holders(self, offers: DataFrame) -> dict[int | None, int]:
         """How many fingerprints each run is the first to bring; under None, how many the table has."""
-        known = self._table.changes().select("fingerprint", F.lit(None).cast("bigint").alias("run_id"))
+        stored = self._table.changes() if self._table.versions else self._initial
+        known = stored.select("fingerprint", F.lit(None).cast("bigint").alias("run_id"))
         first_run = F.min(F.struct("run_id"))["run_id"].alias("run_id")
         firsts = known.union(offers.select(known.columns)).groupBy("fingerprint").agg(first_run)
         return dict(firsts.groupBy("run_id").count().collect())

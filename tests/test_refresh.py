@@ -42,7 +42,7 @@ def test_a_trial_run_leaves_state_and_record_table_alone(spark, folder, tmp_path
     summaries = complete_run(spark, folder, folder, RunOptions(max_pages=1), resume=False, save_checkpoints=False)
     figures = summaries.select("final_count", "new_records", "status", "stored_rows").collect()
     assert set(figures) == {(2, 0, "disabled", 0)}
-    assert not (tmp_path / "complete_run/states").exists()
+    assert {path.name for path in (tmp_path / "complete_run").iterdir()} == {"datasets", "reports"}
 
 
 def test_a_stop_during_the_load_leaves_the_datasets_and_the_old_state(spark, folder, tmp_path, monkeypatch):
