@@ -86,7 +86,10 @@ def _replace_frequent_pairs(symbols: np.ndarray, next_rule: int, room: int) -> t
 
     places = np.flatnonzero(_without_overlaps(ranks))
     ranks = ranks.take(places)
-    is_used = np.bincount(ranks, minlength=len(by_rank)) > 0
+    # A pair may have lost so many of its places to its neighbours that its rule no longer pays.
+    is_used = np.bincount(ranks, minlength=len(by_rank)) >= _LEAST_USES
+    if not (pays := is_used.take(ranks)).all():
+        places, ranks = places[pays], ranks[pays]
     shorter, stays = symbols.copy(), np.ones(len(symbols), bool)
     shorter[places] = (next_rule - 1 + np.cumsum(is_used)).astype(symbols.dtype).take(ranks)
     stays[places + 1] = False

@@ -65,7 +65,9 @@ def _sure_boundaries(data: bytes) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (values[:-1] == ord(" ")) & starts_word[1:]
     cuts[1:-1] |= is_letter[:-1] & ends_word[1:]
-    cuts[2:-1] |= starts_word[:-2] & (values[1:-1] == ord("\n")) & starts_word[2:]
+    # Of the characters from À to ÿ, only × and ÷ are no letters.
+    cuts[2:-1] |= (values[:-2] == 0xC3) & (values[1:-1] | 0x20 != 0xB7) & ends_word[2:]
+    cuts[2:-1] |= (starts_word[:-2] | cuts[1:-2]) & (values[1:-1] == ord("\n")) & starts_word[2:]
     return cuts
 
 
