@@ -20,7 +20,6 @@ from shelfsift.llm.corpus import ids_and_texts, map_texts
 from shelfsift.llm.words import Splitter
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.sources.tables import local_frame
-from shelfsift.workspace import ship_library
 
 UNDETERMINED = "und"
 
@@ -46,6 +45,14 @@ _EXCERPT_WORDS = (1, 2, 3, 5, 8, 16)
 _PENALTY = 30.0
 _EPOCHS = 8
 
+# A task fits a machine on at most so many documents of one language, and of one side of the contest.
+_PART_DOCS = 250
+_SIDE_DOCS = 2000
+_MACHINE = "contest int, examples long, weights binary"
+
+# The positive and the negative languages of a machine.
+Contest = tuple[tuple[str, ...], tuple[str, ...]]
+
 
 @cache
 def _letters() -> np.ndarray:
@@ -99,10 +106,10 @@ class _Grams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``families`` lists the learned languages. A machine's key is its positive and its negative languages."""
+    """The learned languages by family, and the weights of the machine for each contest."""
 
     families: list[tuple[str, ...]]
-    machines: dict[tuple[tuple[str, ...], tuple[str, ...]], np.ndarray]
+    machines: dict[Contest, np.ndarray]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language of each text, and a score from 0 to 1."""
@@ -139,7 +146,7 @@ def _confidence(margins: np.ndarray) -> np.ndarray:
     return (np.clip(margins, -1, 1) + 1) / 2
 
 
-def _family_contests(families: list[tuple[str, ...]]) -> list[tuple[tuple[str, ...], tuple[str, ...]]]:
+def _family_contests(families: list[tuple[str, ...]]) -> list[Contest]:
     contests = [(own, tuple(lang for other in families if other != own for lang in other)) for own in families]
     return contests if len(families) > 1 else []
 
@@ -152,8 +159,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``docs_per_language`` documents each, chosen by a hash of the id.
 
-    Each machine is fitted in a task of its own. Rows with a null ``lang`` or no letter teach nothing, and without
-    any other the model knows no language. It learns the ``max_languages`` most frequent ones, which bounds its size.
+    A machine is the mean of several, each fitted by one task on a part of those documents. Rows with a null ``lang``
+    teach nothing, and without any other the model knows no language. It learns the ``max_languages`` most frequent
+    ones, which bounds its size.
     """
     spark = docs.sparkSession
     labelled = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).dropna(subset="lang")
@@ -175,21 +183,24 @@ def train_language_model(
     examples = map_texts(
         sample.select("lang", "rank", "text").repartition("lang", "rank"),
         _examples,
-        "lang string, example long, buckets array<int>, shares array<float>",
+        "lang string, rank int, excerpt long, buckets array<int>, shares array<float>",
         size=1 << 18,
     )
+    return LanguageModel(learned, dict(zip(contests, _fit_machines(examples, contests), strict=True)))
+
+
+def _fit_machines(examples: DataFrame, contests: list[Contest]) -> list[np.ndarray]:
     sides = [
-        (number, lang, sign)
+        (number, lang, sign, _SIDE_DOCS / len(members))
         for number, contest in enumerate(contests)
         for members, sign in zip(contest, (1, -1), strict=True)
         for lang in members
     ]
-    entrants = examples.join(F.broadcast(local_frame(spark, "contest int, lang string, sign int", sides)), "lang")
-    ship_library(spark)
-    fitted = dict(entrants.groupBy("contest").applyInArrow(_fit, "contest int, weights binary").collect())
-    untrained = bytes(4 << _BUCKET_BITS)
-    machines = {contest: np.frombuffer(fitted.get(number, untrained), "<f4") for number, contest in enumerate(contests)}
-    return LanguageModel(learned, machines)
+    sides = local_frame(examples.sparkSession, "contest int, lang string, sign int, quota double", sides)
+    entrants = examples.join(F.broadcast(sides), "lang").where((F.col("rank") - 1) % _PART_DOCS < F.col("quota"))
+    parts = entrants.groupBy("contest", F.ceil(F.col("rank") / _PART_DOCS)).applyInArrow(_fit, _MACHINE)
+    fitted = dict(parts.groupBy("contest").applyInArrow(_average, _MACHINE).drop("examples").collect())
+    return [np.frombuffer(fitted.get(number, bytes(4 << _BUCKET_BITS)), "<f4") for number in range(len(contests))]
 
 
 def _examples(docs: pa.RecordBatch) -> dict:
@@ -199,13 +210,13 @@ def _examples(docs: pa.RecordBatch) -> dict:
         starts = [chance.randrange(max(len(words) - size, 0) + 1) for size in _EXCERPT_WORDS]
         texts += [text, *(" ".join(words[at : at + size]) for at, size in zip(starts, _EXCERPT_WORDS, strict=True))]
     doc, excerpt = np.divmod(np.arange(len(texts)), len(_EXCERPT_WORDS) + 1)
-    numbers = docs["rank"].to_numpy()[doc].astype(np.int64) << 8 | excerpt
-    return {"lang": docs["lang"].take(doc), "example": numbers, **_Grams(pa.array(texts, pa.string())).vectors()}
+    vectors = _Grams(pa.array(texts, pa.string())).vectors()
+    return {"lang": docs["lang"].take(doc), "rank": docs["rank"].take(doc), "excerpt": excerpt, **vectors}
 
 
 def _fit(examples: pa.Table) -> pa.Table:
     """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    order = pc.sort_indices(examples, [("lang", "ascending"), ("example", "ascending")]).to_numpy().copy()
+    order = pc.sort_indices(examples, [(name, "ascending") for name in ("lang", "rank", "excerpt")]).to_numpy().copy()
     buckets, shares = ([row.values.to_numpy() for row in examples[name]] for name in ("buckets", "shares"))
     signs, slack = examples["sign"].to_pylist(), 1 / (2 * _PENALTY)
     curvatures = [float(values @ values) + slack for values in shares]
@@ -217,7 +228,15 @@ def _fit(examples: pa.Table) -> pa.Table:
             if step := max(-gradient / curvatures[row], -duals[row]):
                 duals[row] += step
                 weights[buckets[row]] += step * signs[row] * shares[row]
-    return pa.table({"contest": examples["contest"][:1], "weights": [weights.tobytes()]})
+    return pa.table({"contest": examples["contest"][:1], "examples": [len(signs)], "weights": [weights.tobytes()]})
+
+
+def _average(machines: pa.Table) -> pa.Table:
+    machines = machines.sort_by("weights")
+    sizes = machines["examples"].to_numpy()
+    mean = np.average([np.frombuffer(row, "<f4") for row in utf8(machines["weights"])], axis=0, weights=sizes)
+    weights = mean.astype("<f4").tobytes()
+    return pa.table({"contest": machines["contest"][:1], "examples": [sizes.sum()], "weights": [weights]})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
