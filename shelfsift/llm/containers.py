@@ -1,6 +1,8 @@
 """One page's candidates for its main text: their scores, their tag-class paths and their text."""
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate
@@ -24,6 +26,13 @@ _FURNITURE_WORDS = set(
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Captions with which unmarked furniture begins.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|responses|replies)(?: \(\d+\))?:?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 # Furniture that may well have a headline or articles of its own.
 _HAS_OWN_ARTICLES = re.compile(rb"banner|comment|head|promo|related|repl|respon|widget", re.IGNORECASE)
 
@@ -35,6 +44,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A container passes this share of its score to the one around it, so that a mere wrapper does not win.
+# The parts of one text pass on all: those in an article, and several alike under one headline.
 _PASSED_ON = 0.55
 _ARTICLE_BONUS = 3
 
@@ -109,12 +119,13 @@ class Page:
         """A name or many links do not condemn a wrapper that holds the headline or the article."""
         count, chars = len(self._elements), list(map(self._chars, self._elements))
         is_furniture, holds_main, links, linked = [False] * count, [False] * count, [0] * count, [0] * count
+        captions = {place for place, text in enumerate(self._texts) if _FURNITURE_CAPTION.fullmatch(text.strip())}
         for number in range(count - 1, 0, -1):
             element, (step, _, is_sure, is_named_so) = self._elements[number], self._traits[number]
             if element.name == "a":
                 links[number], linked[number] = 1, chars[number]
             is_menu = links[number] >= _MENU_LINKS and linked[number] >= _MENU_SHARE * chars[number]
-            is_suspect = is_named_so or is_menu and element.name in BLOCKS
+            is_suspect = self._takes_caption(element, captions) or is_named_so or is_menu and element.name in BLOCKS
             is_main = holds_main[number] or element.name in ("h1", "main")
             if is_sure or is_suspect and (not is_main or _HAS_OWN_ARTICLES.search(step)):
                 is_furniture[number], chars[number] = True, 0
@@ -125,27 +136,39 @@ class Page:
             chars[element.parent] -= self._chars(element) - chars[number]
         return is_furniture
 
+    def _takes_caption(self, element: Element, captions: set[int]) -> bool:
+        """Whether a container begins with one of the captions, which then applies to no container around it."""
+        if not captions or element.name not in _CONTAINERS | _FURNITURE_TAGS or not self._chars(element):
+            return False
+        first_text = bisect_right(self._chars_before, self._chars_before[element.text_start]) - 1
+        is_captioned = first_text in captions
+        captions.discard(first_text)
+        return is_captioned
+
     def _score_containers(self, in_article: dict[int, bool]) -> dict[int, float]:
         own, inherited, scores = list(map(self._chars, self._elements)), [0.0] * len(self._elements), {}
+        headed = {element.parent for element in self._elements if element.name in ("h1", "h2")}
+        alike = Counter(self._paths.values())
         for number in range(len(self._elements) - 1, -1, -1):
             element, score = self._elements[number], own[number] + inherited[number]
             if number not in self._paths or element.name == "a":
                 score = 0
             elif element.name in _CONTAINERS:
                 scores[number] = score * _ARTICLE_BONUS if element.name == "article" else score
-                score *= 1 if in_article[number] else _PASSED_ON
+                is_part = in_article[number] or element.parent in headed and alike[self._paths[number]] > 1
+                score *= 1 if is_part else _PASSED_ON
             own[element.parent] -= self._chars(element)
             inherited[element.parent] += score
         return dict(reversed(scores.items()))
 
     def _headline_before(self, container: int) -> list[int]:
-        """The ``h1`` among the container's earlier siblings, unless it has one of its own."""
+        """The last ``h1`` before the container in its parent, unless it has its own or that one may name the site."""
         element = self._elements[container]
         if any(inner.name == "h1" for inner in self._elements[container : element.stop]):
             return []
         earlier = (number for number in range(element.parent + 1, container) if number in self._paths)
         headlines = (number for number in earlier if self._elements[number].name == "h1")
-        return [number for number in headlines if self._elements[number].parent == element.parent][-1:]
+        return [number for number in headlines if element.parent or not self._elements[number].parent][-1:]
 
     def _text(self, containers: list[int]) -> str:
         pieces = []

@@ -34,6 +34,9 @@ STORY = "A story that is long enough to win."
         ),
         (f"<form><div id=cookieNotice>We use cookies</div><div><h1>T</h1><p>{STORY}</div></form>", f"T {STORY}"),
         (f"<div class=content-sidebar><article>{STORY}<p>{'<a href=/>Share</a> | ' * 3}</article></div>", STORY),
+        (f"<div><h2>T</h2><section>{STORY}</section><section>End.</section></div>", f"T {STORY} End."),
+        (f"<div><div class=a><h1>T</h1></div><div class=b>{STORY}</div></div>", f"T {STORY}"),
+        (f"<main><p>{STORY}<div class=x><h3>2 Comments</h3><p>First!</div></main>", STORY),
         (f"<nav>{STORY}</nav><article></article><aside>{STORY}</aside>", ""),
         (f"{'<div>' * 5000}{STORY}</span>", STORY),
         (f"plain &#{'9' * 5000}; &#0000000000065; <unfinished", "plain � A"),
