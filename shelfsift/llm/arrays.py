@@ -75,6 +75,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
     for batch in batches:
         for portion in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
             yield batch[portion]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. A reused worker would otherwise keep the peak of every earlier task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.llm.arrays import portions, slices
-from shelfsift.llm.corpus import arrow_schema
+from shelfsift.llm.corpus import arrow_schema, prepare_workers
 from shelfsift.llm.tokenizing import encoder_for, share_vocabulary
 from shelfsift.operators.ordering import OrderedGroups
 from shelfsift.operators.skew import lookup_join
-from shelfsift.workspace import materialize, ship_library
+from shelfsift.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -88,7 +88,7 @@ def format_chats(conversations: DataFrame, budget: Budget = Budget(), tokenizer_
             F.sum(F.octet_length("text")).alias("bytes"),
         )
     )
-    ship_library(spark)
+    prepare_workers(spark)
     cut = partial(_format, share_vocabulary(spark, tokenizer_path), budget, arrow_schema(_WINDOWS))
     prepared = segments.withColumns({"conv_id": F.col("conversation.conv_id"), "bodies": F.transform("turns", _body)})
     return prepared.drop("conversation", "turns").mapInArrow(cut, _WINDOWS)
@@ -180,7 +180,7 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of every new turn; ``loss_sha256`` and ``loss_chars``
     the unescaped text under the loss mask. A digest is sequential, so a conversation's windows are streamed in order.
     """
-    ship_library(windows.sparkSession)
+    prepare_workers(windows.sparkSession)
     schema = arrow_schema(_DIGESTS)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

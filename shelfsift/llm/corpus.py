@@ -18,6 +18,8 @@ from shelfsift.workspace import ship_library, stage
 MAX_BROADCAST_IDS = "spark.shelfsift.maxBroadcastIds"
 _DEFAULT_BROADCAST_IDS = "2000000"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` with the schema that its files have."""
@@ -76,11 +78,18 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session sets a size itself, have texts sent to Python 8 MB at a time."""
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(8 << 20))
+
+
 def map_texts(
     rows: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text", size: int = 1 << 20
 ) -> DataFrame:
     """Apply ``step``, which returns columns by name, to slices of whole rows with about ``size`` bytes of text."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     output = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

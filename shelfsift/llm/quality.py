@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.llm.arrays import locate, owners, scramble, slices, sums, tally, utf8
-from shelfsift.llm.corpus import ids_and_texts, map_texts
+from shelfsift.llm.corpus import ids_and_texts, map_texts, prepare_workers
 from shelfsift.llm.words import ASCII_SPACE, Splitter, Words, window_hashes
-from shelfsift.workspace import run_together, ship_library
+from shelfsift.workspace import run_together
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -79,7 +79,7 @@ def _gram_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
                 counts += np.bincount(buckets, minlength=len(counts))
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial_counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, uses long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["uses"].to_numpy(), 1 << bucket_bits)

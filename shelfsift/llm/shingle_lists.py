@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfsift.llm.arrays import as_binary, bounds_of, locate, owners, ranges, runs, scramble, tally, utf8
+from shelfsift.llm.arrays import as_binary, locate, ranges, release_memory, runs, scramble, tally
 from shelfsift.llm.corpus import map_texts
 from shelfsift.llm.words import ASCII_SPACE, Splitter, shingle_sets
 from shelfsift.settings import max_group_rows
@@ -57,7 +57,13 @@ class ShingleLists:
         parcels = map_texts(
             texts, partial(_deal, width, buckets, hot), "bucket int, shingles binary, doc_ids binary", size=_SLICE_BYTES
         )
-        return cls(documents, parcels.groupBy("bucket").applyInArrow(lambda bucket: _invert(hot, bucket), _ENTRIES))
+
+        def invert(bucket: pa.Table) -> pa.Table:
+            entries = _entries(*hot.value, *_shared_postings(hot.value[0], bucket))
+            release_memory()
+            return entries
+
+        return cls(documents, parcels.groupBy("bucket").applyInArrow(invert, _ENTRIES))
 
 
 def _census(width: int, docs: pa.RecordBatch) -> dict:
@@ -100,30 +106,35 @@ def _deal(width: int, buckets: int, hot: Broadcast, docs: pa.RecordBatch) -> dic
     }
 
 
-def _invert(hot: Broadcast, parcels: pa.Table) -> pa.Table:
-    """The list entries of one bucket. A list's id is a hash of its documents, or a hot shingle's own hash."""
-    shingles, doc_ids = (np.frombuffer(b"".join(utf8(parcels[name])), np.int64) for name in ("shingles", "doc_ids"))
+def _shared_postings(hot_shingles: np.ndarray, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of one bucket that several documents have, sorted, and those documents."""
+
+    def unpacked(name: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(parcel.as_buffer(), np.int64) for parcel in parcels[name]])
+
+    shingles = unpacked("shingles")
     order = np.argsort(shingles)
-    shingles, doc_ids = shingles[order], doc_ids[order]
+    shingles = shingles[order]
+    repeats = np.concatenate(([False], shingles[1:] == shingles[:-1], [False]))
+    is_shared = repeats[:-1] | repeats[1:]
+    hot_places = locate(shingles, hot_shingles)
+    is_shared[hot_places[hot_places >= 0]] = True
+    return shingles[is_shared], unpacked("doc_ids")[order[is_shared]]
+
+
+def _entries(hot_shingles: np.ndarray, hot_lengths: np.ndarray, shingles: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
+    """The list entries of sorted postings. A list's id is a hash of its documents, or a hot shingle's own hash."""
     bounds = runs(shingles)
     starts, sizes = bounds[:-1], np.diff(bounds)
     list_ids = np.add.reduceat(scramble(~scramble(doc_ids)), starts).view(np.int64)
-    hot_shingles, hot_lengths = hot.value
     hot_place = locate(hot_shingles, shingles[starts])
     is_hot, lengths = hot_place >= 0, sizes.copy()
     list_ids[is_hot] = shingles[starts[is_hot]]
     lengths[is_hot] = _HOT_LENGTH + hot_lengths[hot_place[is_hot]]
 
-    shared = np.flatnonzero(lengths > 1)
-    shared = shared[np.argsort(list_ids[shared])]
-    equal_lists = runs(list_ids[shared])
-    lists, weights = shared[equal_lists[:-1]], np.diff(equal_lists)
-    of_entry = owners(bounds_of(sizes[lists]))
-    return pa.table(
-        {
-            "doc_id": doc_ids[ranges(starts[lists], sizes[lists])],
-            "list_id": list_ids[lists][of_entry],
-            "length": lengths[lists][of_entry],
-            "weight": weights[of_entry],
-        }
-    )
+    order = np.argsort(list_ids)
+    equal_lists = runs(list_ids[order])
+    lists = order[equal_lists[:-1]]
+    per_list = {"list_id": list_ids[lists], "length": lengths[lists], "weight": np.diff(equal_lists)}
+    per_entry = {name: np.repeat(values, sizes[lists]) for name, values in per_list.items()}
+    return pa.table({"doc_id": doc_ids[ranges(starts[lists], sizes[lists])], **per_entry})

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsift.llm.arrays import as_binary, bounds_of, slices
-from shelfsift.llm.corpus import arrow_schema, ids_and_texts
+from shelfsift.llm.corpus import arrow_schema, ids_and_texts, prepare_workers
 from shelfsift.llm.re_pair import Grammar
 from shelfsift.llm.tokenizing import encoder_for, share_vocabulary
-from shelfsift.workspace import ship_library
 
 SHARD_TEXT_BYTES = 2 << 20
 
@@ -49,7 +48,7 @@ def write_token_store(
     empty store.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     compress = partial(_compress, share_vocabulary(spark, tokenizer_path), end_id, shard_bytes, arrow_schema(_SHARDS))
     ordered.mapInArrow(compress, _SHARDS).write.options(**_FILE_OPTIONS).parquet(f"{path}/shards")
@@ -64,7 +63,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] |
 
     With ``doc_ids``, only the shards that may hold them are read, and only those documents are expanded.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shards = _shards(spark, path)
     wanted = None if doc_ids is None else sorted(doc_ids)
     if wanted is not None:

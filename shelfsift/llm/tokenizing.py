@@ -3,12 +3,14 @@
 import json
 import os
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,14 +19,15 @@ from shelfsift.llm.arrays import as_binary, bounds_of, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_BYTES = 32 << 20
+_NO_PIECES = pa.table({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
 # The letters below this code point (Latin, Greek, Cyrillic) are letters in every Unicode version in use.
 _SETTLED_LETTERS = "Ԁ"
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as the code points from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SPELLING = {byte: byte for byte in range(256)} | {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+_BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # Bytes that start a character which is neither white space nor the start of a control token such as <|end|>.
 _STARTS_WORD = bytes(32 < byte < 127 and byte != ord("<") or 0xC3 <= byte <= 0xE0 or byte > 0xE3 for byte in range(256))
@@ -71,49 +74,58 @@ def _sure_boundaries(data: bytes) -> np.ndarray:
     return cuts
 
 
-class Encoder(dict):
+class Encoder:
     """Gives the ids that the library gives, without added special tokens, but tokenises a frequent word only once.
 
-    Byte-level BPE never merges across words. So texts are cut where a word surely starts, and this mapping
-    remembers the packed ids of a bounded number of pieces. Other kinds of tokenizer get whole texts.
+    Byte-level BPE never merges across words. So texts are cut where a word surely starts, and a table of bounded
+    size remembers the packed ids of the pieces. Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
+        self._cuts_words = _splits_like_gpt2(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._cuts_words = _splits_like_gpt2(json.loads(definition))
+        self._remembered = _NO_PIECES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's ids. Null has none."""
         parts = utf8(texts)
         if not self._cuts_words:
-            packed = [self._pack(part.decode()) for part in parts]
+            packed = [self._pack_text(part.decode()) for part in parts]
             return np.frombuffer(b"".join(packed), np.uint32), bounds_of([len(ids) // 4 for ids in packed])
-        if len(self) > _REMEMBERED_PIECES:
-            self.clear()
         data, text_bounds = b"".join(parts), bounds_of([len(part) for part in parts])
         is_cut = _sure_boundaries(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = as_binary(data, cuts).dictionary_encode()
-        packed = pa.array(list(map(self.__getitem__, utf8(pieces.dictionary))), pa.large_binary()).take(pieces.indices)
-        _, offsets, ids = packed.buffers()
+        _, offsets, ids = self._pack_distinct(pieces.dictionary.cast(pa.binary())).take(pieces.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_bounds)] // 4
         return np.frombuffer(ids, np.uint32, bounds[-1]), bounds
 
-    def __missing__(self, piece: bytes) -> bytes:
+    def _pack_distinct(self, pieces: pa.Array) -> pa.Array:
+        if self._remembered.nbytes > _REMEMBERED_BYTES:
+            self._remembered = _NO_PIECES
+        places = pc.index_in(self._remembered["piece"], pieces)
+        known_ids, known = self._remembered["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        sources = np.full(len(pieces), -1)
+        sources[known] = np.arange(len(known))
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(known) + np.arange(len(new))
+        new_ids = pa.array(list(map(self._pack_piece, utf8(pieces.take(new)))), pa.binary())
+        if len(new):
+            learned = pa.table({"piece": pieces.take(new), "ids": new_ids})
+            self._remembered = pa.concat_tables([self._remembered, learned])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(sources).cast(pa.large_binary())
+
+    def _pack_piece(self, piece: bytes) -> bytes:
+        """A single word goes straight to the merges; anything else through the whole tokenizer."""
         text = piece.decode()
         if text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _SETTLED_LETTERS):
-            spelled = piece.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = array("I", [token.id for token in self._merge(spelled)]).tobytes()
-        else:
-            ids = self._pack(text)
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
-
-    def _pack(self, text: str) -> bytes:
+            spelled, _ = charmap_decode(piece, "strict", _BYTE_SPELLING)
+            return array("I", [token.id for token in self._merge(spelled)]).tobytes()
+        return self._pack_text(text)
+
+    def _pack_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
