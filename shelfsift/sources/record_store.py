@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs
 from shelfsift.schemas import STORED, TABLES
 from shelfsift.sources.tables import empty_frame, local_frame
 from shelfsift.sources.versions import ChangeTable
-from shelfsift.workspace import materialize, stage
+from shelfsift.workspace import materialize, run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,8 @@ class RecordStore:
         """
         counts, run_ids = self._saved_counts(), sorted(row["run_id"] for row in runs.select("run_id").collect())
         due = [run_id for run_id in run_ids if run_id not in counts and run_id not in disabled]
-        offers = stage(_as_rows(final.where(F.col("run_id").isin(due)), runs), "run_id")
+        stage_offers = partial(stage, _as_rows(final.where(F.col("run_id").isin(due)), runs), "run_id")
+        offers, *_ = run_together(final.sparkSession, stage_offers, *([self._created] if due else []))
         sizes = offers.groupBy("run_id").agg(F.count("*"), F.count_if("is_misfit")).collect()
         offered = {run_id: size for run_id, size, _ in sizes}
         errors = {
@@ -71,7 +73,7 @@ class RecordStore:
             own = [offered.get(run_id, 0), growth.get(run_id, 0), size]
             try:
                 rows = offers.where(F.col("run_id") == run_id).select(_COLUMNS)
-                self._created().commit(rows, f"{_RUN}{run_id}", json.dumps(own))
+                self._table.commit(rows, f"{_RUN}{run_id}", json.dumps(own))
             except SPARK_ERRORS as error:
                 errors[run_id] = headline(error)
                 break
