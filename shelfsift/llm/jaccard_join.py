@@ -26,6 +26,7 @@ from shelfsift.workspace import materialize, stage
 # A shard holds at most so many records, and fewer of those that are on many lists.
 SHARD_RECORDS = 512
 _ENTRIES_PER_RECORD = 2048
+_RECORDS_PER_DIRECTORY_PAGE = 1 << 17
 
 _FINDINGS = ("node", "neighbor", "links")
 
@@ -179,10 +180,18 @@ def _routes_to_all_partners(shards: DataFrame, similarity: Fraction) -> DataFram
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
         )
     )
-    met = salted_join(_prefixes(shards, 2 * share), directory, ["list_id"])
-    fits = (F.col("size") <= F.col("largest_query")) & (F.col("smallest") <= largest_partner)
-    has_others = ~F.col("only_label").eqNullSafe(F.col("label"))
-    return met.where(fits & has_others).select("record", "load", "target").distinct()
+
+    def may_hold_partner(entry: Column) -> Column:
+        fits = (F.col("size") <= entry["largest_query"]) & (entry["smallest"] <= largest_partner)
+        return fits & ~entry["only_label"].eqNullSafe(F.col("label"))
+
+    # A record's short lists mostly lead to the same shards, so those are united before they become rows.
+    page = F.floor(F.col("target") / _RECORDS_PER_DIRECTORY_PAGE).alias("page")
+    entries = F.collect_list(F.struct("target", "smallest", "largest_query", "only_label")).alias("entries")
+    met = salted_join(_prefixes(shards, 2 * share), directory.groupBy("list_id", page).agg(entries), ["list_id"])
+    targets = F.array_distinct(F.flatten(F.collect_set(F.filter("entries", may_hold_partner)["target"])))
+    united = met.groupBy("record", "load", "page").agg(targets.alias("targets"))
+    return united.select("record", "load", F.explode("targets").alias("target"))
 
 
 def _search(shards: DataFrame, routes: DataFrame, similarity: Fraction, count_links: bool) -> DataFrame:
