@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from shelfsift.llm.containers import Page
 from shelfsift.llm.corpus import map_texts
 from shelfsift.operators.ordering import top_per_group
-from shelfsift.operators.skew import lookup_join
+from shelfsift.operators.skew import having_keys, lookup_join
+from shelfsift.workspace import materialize
+
+_BALLOTS = "host string, digest long, chosen array<long>, passed_over array<long>"
 
 
 def _host() -> Column:
@@ -24,21 +27,39 @@ def _signed(paths: list[int]) -> list[int]:
 
 def _ballots(pages: pa.RecordBatch) -> dict:
     chosen, passed_over = zip(*(map(_signed, Page(html).ballot()) for html in pages["html"].to_pylist()), strict=True)
-    return {"host": pages["host"], "chosen": chosen, "passed_over": passed_over}
+    return {"host": pages["host"], "digest": pages["digest"], "chosen": chosen, "passed_over": passed_over}
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 32) -> DataFrame:
-    """Per ``host``, the most popular ``paths`` that at least ``min_votes`` pages chose, and most that have them."""
-    hosted = pages.select(_host().alias("host"), "html").where(F.col("host").isNotNull())
-    ballots = map_texts(hosted, _ballots, "host string, chosen array<long>, passed_over array<long>", text="html")
-    tallies = (
-        ballots.select("host", "chosen", F.explode(F.concat("chosen", "passed_over")).alias("path"))
-        .groupBy("host", "path")
-        .agg(F.count_if(F.array_contains("chosen", F.col("path"))).alias("votes"), F.count("*").alias("voters"))
-    )
-    elected = tallies.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("voters")))
-    winners = top_per_group(elected, ["host"], [F.desc("votes"), "path"], paths_per_host)
-    return winners.groupBy("host").agg(F.collect_list("path").alias("paths"))
+def _votes(pages: DataFrame) -> DataFrame:
+    """Each ``path`` of each page that has a ``host``, and whether it ``is_chosen`` there."""
+    hosted = pages.select("host", "digest", "html").where(F.col("host").isNotNull())
+    ballots = map_texts(hosted, _ballots, _BALLOTS, text="html")
+    offered = ballots.select("host", "digest", "chosen", F.explode(F.concat("chosen", "passed_over")).alias("path"))
+    return offered.select("host", "digest", "path", F.array_contains("chosen", F.col("path")).alias("is_chosen"))
+
+
+def _elect(pages: DataFrame, min_votes: int) -> DataFrame:
+    """Every ``path`` of a ``host`` that at least ``min_votes`` pages chose, and most of those that have it."""
+    counts = F.count_if("is_chosen").alias("votes"), F.count("*").alias("voters")
+    tallies = _votes(pages).groupBy("host", "path").agg(*counts)
+    return materialize(tallies.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("voters"))))
+
+
+def _with_winning_paths(pages: DataFrame, winners: DataFrame, paths_per_host: int) -> DataFrame:
+    """Add ``paths``, which holds every winner that the page has.
+
+    A host's most popular winners go to all its pages. A blog platform may have any number of further ones, so
+    the pages of such hosts are read once more, and each of those winners goes only to the pages that have it.
+    """
+    popular = top_per_group(winners, ["host"], [F.desc("votes"), "path"], paths_per_host)
+    guided = lookup_join(pages, popular.groupBy("host").agg(F.collect_list("path").alias("paths")), ["host"], "left")
+    further = materialize(winners.join(popular, ["host", "path"], "left_anti"))
+    if further.isEmpty():
+        return guided
+    held = having_keys(materialize(_votes(having_keys(pages, further, ["host"]))), further, ["host", "path"])
+    per_page = held.groupBy("host", "digest").agg(F.collect_set("path").alias("further"))
+    all_paths = F.flatten(F.array_compact(F.array("paths", "further")))
+    return lookup_join(guided, per_page, ["host", "digest"], "left").withColumn("paths", all_paths)
 
 
 def _extract(pages: pa.RecordBatch) -> dict:
@@ -56,12 +77,18 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
     Menus, headers, footers, side bars, notices, adverts, forms, scripts, styles and comments are left out.
     Character references are decoded, and all white space and block boundaries become single spaces. A page that
     has none of its host's winning paths, or no host in its ``url``, is read by its own best container.
+    A host may have any number of winning paths: ``paths_per_host`` only says how many go to all of its pages.
 
     Null or empty ``html`` gives an empty text. Repeated rows each vote and each get a result. Of containers
     that tie, the first wins. Other columns are ignored; an empty table gives no rows.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    winners = winning_paths(pages, min_votes, paths_per_host)
-    guided = lookup_join(pages.withColumn("host", _host()), winners, ["host"], "left")
-    found = map_texts(guided, _extract, "page_id long, url string, text string, by_consensus boolean", text="html")
+    pages = pages.withColumns({"host": _host(), "digest": F.xxhash64("html")})
+    guided = _with_winning_paths(pages, _elect(pages, min_votes), paths_per_host)
+    found = map_texts(
+        guided.select("page_id", "url", "html", "paths"),
+        _extract,
+        "page_id long, url string, text string, by_consensus boolean",
+        text="html",
+    )
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "by_consensus")

@@ -64,6 +64,19 @@ def test_a_path_that_wins_in_one_layout_does_not_mislead_in_another(table):
     assert found.select("text", "by_consensus").collect() == [(STORY, True)] * 5
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_every_layout_of_a_host_gets_its_consensus_however_many_there_are(request, table, session):
+    articles = [f"{STORY} {STORY}"] * 3 + ["Brief."]
+    pages = [
+        (f"<div class={'t' * theme}><div class=k>{article}</div><div class=z>{STORY}</div></div>", article)
+        for theme in range(1, 101)
+        for article in articles
+    ]
+    rows = [(n, f"https://blogs.test/{n}", page) for n, (page, _) in enumerate(pages)]
+    found = extract_main_text(table(PAGES, rows, request.getfixturevalue(session))).orderBy("page_id")
+    assert found.select("text", "by_consensus").collect() == [(article, True) for _, article in pages]
+
+
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_odd_rows(request, table, session):
     rows = [(1, None, "<p>📚"), (2, "nonsense", None), (None, "http://a.test", ""), *[(3, "http://a.test", "<p>a")] * 30]
