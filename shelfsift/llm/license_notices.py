@@ -19,6 +19,13 @@ _NAMES = {
     },
     "isc": {"ISC": ["ISC License"]},
     "mpl": {"MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"]},
+    "epl": {
+        "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+        "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    },
+    "boost": {"BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License"]},
+    "gfdl": {"GFDL": ["GNU Free Documentation License", "GNU FDL"]},
+    "odbl": {"ODbL-1.0": ["Open Database License", "ODbL 1.0"]},
     "public-domain": {"CC0-1.0": ["CC0 1.0", "Creative Commons Zero"], "Unlicense": ["Unlicense"]},
 }
 
@@ -97,7 +104,8 @@ def _named_licenses() -> Iterator[tuple[str, str, str]]:
         for version in versions:
             identifier = f"{short}-{float(version)}"
             names = f"{full}, version {version}", f"{full} v{version}", f"{short}v{version}", f"{short} v{version}"
-            yield from ((short.lower(), identifier, name) for name in (*names, identifier))
+            as_in_headers = f"{full} as published by the Free Software Foundation, either version {version}"
+            yield from ((short.lower(), identifier, name) for name in (*names, as_in_headers, identifier))
     for kind in _CC_KINDS:
         family, spelled = f"cc-{kind.lower()}", "-".join(map(_CC_ELEMENTS.get, kind.split("-")))
         for name in (f"CC {kind}", f"Creative Commons {spelled}", f"creativecommons.org/licenses/{kind}"):

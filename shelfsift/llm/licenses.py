@@ -25,6 +25,9 @@ _FUNCTION_WORDS = "a an and any are as at by can for in into is it may no not of
 _NOT_A_WORD = r"[\x00-/:-`{-\x7f]+"
 _PARAGRAPH = ["doc_id", "paragraph"]
 
+# A line of at least 40 characters that ends no sentence was wrapped. Every other line feed ends a paragraph.
+_PARAGRAPH_END = r"\n(?<![^\n]{39}[^\n\r.!?]\r?\n)"
+
 # Weights are whole millionths, so that their sums do not depend on the order of rows.
 _UNIT = 1_000_000
 _CALIBRATION_FOLDS = 5
@@ -55,8 +58,8 @@ def _literal_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -
 
 def _word_pairs(texts: DataFrame) -> DataFrame:
     """Each ``word`` of each paragraph, with the ``following`` one."""
-    paragraphs = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    spelled = F.replace(F.lower("line"), F.lit("licenc"), F.lit("licens"))
+    paragraphs = texts.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "lines"))
+    spelled = F.replace(F.lower("lines"), F.lit("licenc"), F.lit("licens"))
     split = with_computed(paragraphs, word=F.split(spelled, _NOT_A_WORD))
     following = F.slice("word", 2, F.size("word")).alias("following")
     return split.select(*_PARAGRAPH, F.inline(F.arrays_zip("word", following)))
@@ -170,8 +173,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document: ``doc_id``, its surest confirmed licence, and the ``findings`` of all its paragraphs.
 
-    A paragraph is a line. Each family with at least ``min_probability`` is a finding, with the ``license_id`` of its
-    closest template. It is ``confirmed`` if the paragraph has at least ``min_similarity`` of that template's n-grams.
+    A paragraph is a line, or several if they were wrapped in the middle of a sentence, as in a source file's header.
+    Each family with at least ``min_probability`` there is a finding, with the ``license_id`` of its closest
+    template. It is ``confirmed`` if the paragraph has at least ``min_similarity`` of that template's n-grams.
     Ties go to the longer template and the earlier paragraph. Without a confirmed finding, as for null or empty
     text, ``license_family`` is ``unknown`` and ``license_id``, ``probability`` and ``similarity`` are null.
 

@@ -23,6 +23,24 @@ NOTICES = {
     "His license was taken away in general.": None,
 }
 
+# File headers whose telling words are broken across lines.
+WRAPPED = {
+    " * This Source Code Form is subject to the terms of the Mozilla Public\n"
+    " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+    " * file, you can obtain one from the authors.": {"MPL-2.0"},
+    "# Copyright 2031 A. Person. Permission is hereby granted, free\r\n"
+    "# of charge, to any person obtaining a copy of this software and\r\n"
+    "# associated documentation files.": {"MIT"},
+    "// You can redistribute it and/or modify it under the terms of the GNU Lesser\n"
+    "// General Public License as published by the Free Software Foundation; either\n"
+    "// version 2.1 of the License, or (at your option) any later version.": {"LGPL-2.1"},
+    "Unless noted otherwise, these pictures are shared as Creative Commons\n"
+    "Attribution-ShareAlike 4.0 International.": {"CC-BY-SA-4.0"},
+    "This program and the accompanying materials are made available under the Eclipse\n"
+    "Public License 2.0, which accompanies this distribution.": {"EPL-2.0"},
+    "parser: MIT License\nserver: Apache License 2.0\nfonts: CC BY 4.0": {"MIT", "Apache-2.0", "CC-BY-4.0"},
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
@@ -34,6 +52,12 @@ def test_unseen_wordings_are_identified_and_look_alikes_are_not(corpus, model):
     assert {text: found[n] for n, text in enumerate(NOTICES)} == NOTICES
 
 
+def test_wrapped_lines_are_one_paragraph_and_a_list_of_short_lines_is_not(corpus, model):
+    rows = scan_licenses(corpus(enumerate(WRAPPED)), model).orderBy("doc_id").collect()
+    confirmed = [{finding.license_id for finding in row.findings if finding.confirmed} for row in rows]
+    assert confirmed == list(WRAPPED.values())
+
+
 def test_the_sample_has_a_licence_exactly_where_it_names_one(spark, sample_dir, sample_rows, model, capsys):
     scanned = scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet"), model)
     mention = re.compile("(?i)license|rights reserved")
