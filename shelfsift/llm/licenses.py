@@ -102,6 +102,12 @@ def _probabilities(temperature: Column, unknown_shift: Column) -> Column:
     return let(F.transform("logits", odds), normalized)
 
 
+def _best_odds(model: LicenseModel) -> Column:
+    """The odds of the leading family against ``unknown`` alone. No family's probability exceeds them."""
+    lead = F.array_max(F.slice("logits", 2, len(model.families))) - F.col("logits")[0]
+    return F.exp(lead / model.temperature - model.unknown_shift)
+
+
 def train_license_model(docs: DataFrame, background_paragraphs: int = 2000) -> LicenseModel:
     """Fit the classifier on the built-in notices and on at most ``background_paragraphs`` ordinary ones of ``docs``.
 
@@ -186,6 +192,7 @@ def scan_licenses(
     probabilities = _probabilities(F.lit(model.temperature), F.lit(model.unknown_shift))
     proposed = (
         _with_logits(_grams(texts), model)
+        .where(_best_odds(model) >= min_probability)
         .select(*_PARAGRAPH, "grams", F.posexplode(probabilities).alias("label", "probability"))
         .where((F.col("label") > 0) & (F.col("probability") >= min_probability))
         .withColumn("family", F.lit(model.families)[F.col("label")])
