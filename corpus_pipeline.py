@@ -1,5 +1,8 @@
 """From raw documents to a token store: language, near duplicates, benchmark text, mixture, token ids."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,15 @@ from shelfsift.llm.jaccard_join import drop_near_duplicates
 from shelfsift.llm.language_id import identify_languages, train_language_model
 from shelfsift.llm.mixing import mix
 from shelfsift.llm.queries import STANDARD_RECIPE, stored_tokens
-from shelfsift.workspace import stage
+from shelfsift.session import build_session
+from shelfsift.sources.versions import current_output, publish
+from shelfsift.workspace import create_file, read_file, stage
 
 MIN_LANGUAGE_SCORE = 0.4
 
+# The file in a stage's published folder that names the folder of its input.
+MADE_FROM = "_MADE_FROM"
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those whose language is in doubt at both steps of the classifier."""
@@ -56,3 +64,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, input_dir: str, output_dir: str, resume: bool = True) -> dict[str, str]:
+    """Like ``run``, but publish each stage's result under ``output_dir``. Returns the folder of each stage.
+
+    A folder holds the stage's rows as ``documents.parquet``, and the last one also the ``token_store``. With
+    ``resume``, a stage is passed over if it was already published from the same input folder, so a stopped build
+    loses only the stage that it was in. Switch it off when the tables in ``input_dir`` have changed.
+    """
+    folders, source = {}, input_dir
+    for name, apply in STAGES:
+        latest = current_output(spark, output_dir, name)
+        if not (resume and latest and read_file(spark, f"{latest}/{MADE_FROM}") == source):
+            docs = read_corpus_table(spark, source, "documents")
+            with publish(spark, output_dir, name) as folder:
+                rows = stored_tokens(docs, folder) if apply is store_tokens else apply(spark, docs, input_dir)
+                rows.write.parquet(f"{folder}/documents.parquet")
+                create_file(spark, f"{folder}/{MADE_FROM}", source)
+        source = folders[name] = current_output(spark, output_dir, name)
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line, and print each stage's number of rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input-dir", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output-dir", required=True, help="where each stage publishes its result")
+    parser.add_argument("--no-resume", dest="resume", action="store_false", help="also repeat finished stages")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    for name, folder in build(spark, **vars(options)).items():
+        print(name, read_corpus_table(spark, folder, "documents").count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
