@@ -12,8 +12,11 @@ from shelfsift.llm.language_id import identify_languages, train_language_model
 from shelfsift.llm.licenses import scan_licenses, train_license_model
 from shelfsift.llm.line_dedup import dedup_lines
 from shelfsift.llm.main_text import extract_main_text
+from shelfsift.llm.manifest import proof_digest, verify_documents, write_manifest
 from shelfsift.llm.mixing import Recipe, mix
 from shelfsift.llm.quality import score_quality
+from shelfsift.llm.source_divergence import source_divergences
+from shelfsift.llm.substring_dedup import dedup_substrings
 from shelfsift.llm.token_store import read_token_store, write_token_store
 from shelfsift.workspace import job_folder
 
@@ -26,9 +29,11 @@ STANDARD_RECIPE = Recipe(
     max_epochs=2,
 )
 
-# What two of the queries return, restated in DuckDB's SQL to check a result on a single machine.
+# What some of the queries return, restated in DuckDB's SQL to check a result on a single machine.
 KEPT_LINES_SQL = (files(__package__) / "sql" / "kept_lines.sql").read_text(encoding="utf-8")
 BENCHMARK_HITS_SQL = (files(__package__) / "sql" / "benchmark_hits.sql").read_text(encoding="utf-8")
+SOURCE_DIVERGENCES_SQL = (files(__package__) / "sql" / "source_divergences.sql").read_text(encoding="utf-8")
+KEPT_WORDS_SQL = (files(__package__) / "sql" / "kept_words.sql").read_text(encoding="utf-8")
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -101,3 +106,21 @@ def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_corpus_table(spark, input_dir, "pages"))
+
+
+def source_divergence_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per language and source: its distance to each other source, and the fifty terms that it overuses most."""
+    return source_divergences(_documents(spark, input_dir), min_docs=30, smoothing=5, top_terms=50)
+
+
+def verification_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs`` and verify each row of a ``copy`` against it, with a digest of its proof."""
+    verified = verify_documents(copy, write_manifest(docs))
+    return verified.withColumn("proof", proof_digest(F.col("proof"))).withColumnRenamed("proof", "proof_sha256")
+
+
+def substring_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in fifty-word windows of an earlier one, and a digest of the others."""
+    deduped = dedup_substrings(_documents(spark, input_dir), width=50)
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    return deduped.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

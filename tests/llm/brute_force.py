@@ -117,3 +117,71 @@ def token_index(rows):
         index.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
     return index
+
+
+def divergences(rows, min_docs=30, smoothing=5, top_terms=50):
+    """For rows of (lang, source, text): the sorted rows of (lang, source, part, item, value, rank)."""
+    counts, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for lang, source, text in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text))
+        counts[lang or ""][source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+
+    def probabilities(own, kept):
+        mass = sum(own[term] + smoothing for term in kept) or 1
+        return {term: 1 + 10**9 * (own[term] + smoothing) // mass for term in kept}
+
+    result = []
+    for lang, sources in counts.items():
+        kept = [term for term, documents in holders[lang].items() if documents >= min_docs]
+        overall = probabilities(sum(sources.values(), Counter()), kept)
+        shares = {source: probabilities(own, kept) for source, own in sources.items()}
+        for source, own in shares.items():
+            pairs = {other: sum(abs(own[t] - shares[other][t]) for t in kept) for other in shares if other != source}
+            terms = {t: own[t] - overall[t] for t in kept if sources[source][t] and own[t] > overall[t]}
+            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))[:limit]
+                result += [(lang, source, part, *entry, rank) for rank, entry in enumerate(ranked, 1)]
+    return sorted(result)
+
+
+def leaf(row):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes, arity):
+    """The root, and for each node the digests left and right of it on every level."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        for position, proof in enumerate(proofs):
+            own = position // span
+            first = own - own % arity
+            proof.append(("".join(nodes[first:own]), "".join(nodes[own + 1 : first + arity])))
+        nodes, span = [sha256("".join(nodes[n : n + arity])) for n in range(0, len(nodes), arity)], span * arity
+    return nodes[0], proofs
+
+
+def merkle_proofs(rows, arity=2):
+    """For rows of (doc_id, source, lang, n_chars, text): a list of (doc_id, leaf, subroot, root, proof)."""
+    langs = sorted({row[2] for row in rows}, key=lambda lang: (lang is not None, (lang or "").encode()))
+    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf(row)))
+    members = [[row for row in in_order if row[2] == lang] for lang in langs]
+    trees = [merkle_tree(list(map(leaf, own)), arity) for own in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row[0], leaf(row), subroot, root, proof + upper)
+        for own, (subroot, proofs), upper in zip(members, trees, upper_proofs, strict=True)
+        for row, proof in zip(own, proofs, strict=True)
+    ]
+
+
+def kept_words(texts, width=50):
+    """doc_id: (words, positions of removed words, kept words)."""
+    first, result = {}, {}
+    for doc_id in sorted(texts):
+        own, removed = words(texts[doc_id]), set()
+        for start, window in enumerate(windows(own, width)):
+            if first.setdefault(window, doc_id) < doc_id:
+                removed.update(range(start, start + width))
+        result[doc_id] = (len(own), sorted(removed), [word for n, word in enumerate(own) if n not in removed])
+    return result

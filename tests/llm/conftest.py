@@ -10,7 +10,8 @@ from shelfsift.sources.tables import local_frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "line position key lane words word row count rank n_tokens epoch domain budget place bin digest label size score "
-    "gram paragraph host paths segment conversation n_words kept start part"
+    "gram paragraph host paths segment conversation n_words kept start part term counts block tree leaf proof bucket "
+    "spans shared"
 ).split()
 
 

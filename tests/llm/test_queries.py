@@ -16,8 +16,13 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.line_dedup_report, queries.KEPT_LINES_SQL), (queries.contamination_report, queries.BENCHMARK_HITS_SQL)],
-    ids=["kept lines", "benchmark hits"],
+    [
+        (queries.line_dedup_report, queries.KEPT_LINES_SQL),
+        (queries.contamination_report, queries.BENCHMARK_HITS_SQL),
+        (queries.source_divergence_report, queries.SOURCE_DIVERGENCES_SQL),
+        (queries.substring_dedup_report, queries.KEPT_WORDS_SQL),
+    ],
+    ids=["kept lines", "benchmark hits", "source divergences", "kept words"],
 )
 def test_a_query_agrees_with_its_sql(spark, sample_dir, query, statement):
     connection = duckdb.connect()
