@@ -1,11 +1,13 @@
 """Finding keys that hold too many rows for one task, and joining on them."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from shelfsift.settings import max_group_rows, shuffle_tasks
 from shelfsift.workspace import materialize
@@ -74,12 +76,25 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     rows_per_salt = hot.rows / (PIECES_PER_TASK * shuffle_tasks(left.sparkSession))
     counts = [ceil(size / rows_per_salt) for size in hot.sizes.values()]
     salts = F.map_from_arrays(F.lit(list(hot.sizes)), F.lit(counts))[hot.bucket]
-    own_salt = F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts)
+    own_salt = F.pmod(F.hash(*_hashable_parts(F.struct("*"), left.schema), F.spark_partition_id()), salts)
     left = left.withColumn("_salt", F.when(hot.test, own_salt).otherwise(0))
+    # Equal keys of different types have different hashes.
+    retyped = (key for key in keys if right.schema[key].dataType.typeName() != left.schema[key].dataType.typeName())
+    for key in list(retyped):
+        right = right.withColumn(key, F.col(key).try_cast(left.schema[key].dataType))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.test, salts - 1).otherwise(0))))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable_parts(value: Column, kind: DataType) -> Iterator[Column]:
+    """As much of a value as Spark can hash, which is all but maps and variants."""
+    if not re.search(r"(?:^|[<:])(?:map<|variant\b)", kind.simpleString()):
+        yield value
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _hashable_parts(value[field.name], field.dataType)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join that leaves ``rows`` where they are if ``lookup`` measures small enough, and is salted if not."""
     return joiner(materialize(lookup), keys)(rows, how)

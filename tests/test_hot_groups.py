@@ -137,3 +137,8 @@ def test_components_span_long_chains_and_large_stars(splitting_spark):
     )
     found = {(row["member"].split()[0], row["component"]) for row in with_component(rows, "member", "link").collect()}
     assert len(found) == len({component for _, component in found}) == 4
+
+
+def test_rows_with_maps_and_narrower_keys_can_be_salted(splitting_spark):
+    rows = splitting_spark.range(100).selectExpr("0 AS key", "map(1, id) AS notes", "(id, array(map(id, 1))) AS nested")
+    assert salted_join(rows, splitting_spark.range(1).toDF("key"), ["key"]).count() == 100
