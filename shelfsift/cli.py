@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.plans import (
     audits,
+    catalogue,
     changes,
     crawls,
     datasets,
@@ -29,22 +30,22 @@ from shelfsift.session import build_session
 from shelfsift.settings import BOTH_SOURCES, RunOptions
 from shelfsift.sources.versions import publish
 from shelfsift.sources.web import WebClient
-from shelfsift.streaming import ingest, monitors
+from shelfsift.streaming import ingest, ledgers, monitors
 from shelfsift.workspace import write_table
 
-_RUNS = (whole_runs, datasets, crawls)
+_RUNS = (whole_runs, datasets, catalogue, crawls)
 _STEPS = (extraction, records, audits, profiles, changes, store, fetch_log, estimates, enrichment, outside)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_RUNS, *_STEPS, ingest, monitors)
+    for module in (*_RUNS, *_STEPS, ingest, ledgers, monitors)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     if "input_dir" in inspect.signature(function).parameters
 }
 
 # These jobs fail unless a record remains.
-_DATASET_JOBS = ("final_dataset", "partial_run_dataset", "crawl_to_dataset", "resumed_run")
+_DATASET_JOBS = ("final_dataset", "custom_source_dataset", "partial_run_dataset", "crawl_to_dataset", "resumed_run")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -77,6 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     switch("resume", "go on from page checkpoints")
     switch("save-checkpoints", "publish new page checkpoints")
     option("checkpoints-dir", "folder in which an earlier call published page checkpoints")
+    option("max-runs", "most runs that one call of a whole run handles", type=int)
+    option("redo-from", "finished run from which a whole run starts again", type=int)
+    option("audited-dir", "published folder of a dataset to audit")
     option("store-dir", "record table to repair")
     option("failed-runs", "runs to repair, separated by commas", type=lambda ids: list(map(int, ids.split(","))))
     option("delay-ms", "gap between live requests to one host", type=int)

@@ -9,4 +9,4 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 def headline(error: Exception) -> str:
     """The first line of an error's message, without the stack trace."""
-    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0] or type(error).__name__

@@ -2,10 +2,10 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import compress
+from typing import Tuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,17 +14,30 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfsift.functions.binding import with_computed
-from shelfsift.functions.markup import outline
+from shelfsift.functions.markup import Element, outline
 from shelfsift.workspace import ship_library
 
 _CLASS = re.compile(r"\S+", re.ASCII)
 
+# The column in which ``with_page_fields`` can say which snippets could not be cut, and why.
+PARSE_ERRORS = "parse_errors"
+
+_BATCH_BYTES = 8 << 20
+
 
 class Markup:
     """A page's elements, addressed by their numbers in document order. A selector is ``name`` or ``name.class``."""
 
-    def __init__(self, html: str) -> None:
-        self._elements, self._texts = outline(html)
+    def __init__(self, html: str, url: str | None = None) -> None:
+        self.html, self.url = html, url
+
+    @cached_property
+    def _outline(self) -> tuple[list[Element], list[str]]:
+        return outline(self.html)
+
+    @cached_property
+    def _elements(self) -> list[Element]:
+        return self._outline[0]
 
     @cached_property
     def _by_name(self) -> dict[str, list[int]]:
@@ -86,22 +99,18 @@ class Markup:
         """All text inside an element, undecoded and untrimmed."""
         if number is None:
             return None
-        return "".join(self._texts[self._elements[number].text_start : self._elements[number].text_stop])
+        return "".join(self._outline[1][self._elements[number].text_start : self._elements[number].text_stop])
 
 
 @dataclass(frozen=True)
 class Snippets:
     """What ``cut`` takes from a page, as the Spark type ``kind``. A page without the ``hint`` in it counts as empty."""
 
+    name: str
     cut: Callable[[Markup], object]
     kind: str
     hint: str
 
-    @property
-    def name(self) -> str:
-        """The name of the struct field that holds the snippets."""
-        return self.cut.__name__
-
     @property
     def column(self) -> Column:
         """The snippets, for the expression of a ``PageField``."""
@@ -125,25 +134,62 @@ class PageField:
         return replace(self, condition=condition)
 
 
-def with_page_fields(pages: DataFrame, **fields: PageField) -> DataFrame:
-    """Replace ``html`` by the fields. A page is read once, and only if some field may be on it."""
+def cut_pages(
+    pages: Iterator[tuple[Markup, list[bool]]], parts: list[Snippets], arrow_type: pa.StructType, guarded: bool
+) -> Iterator[pa.StructArray]:
+    """For each page, the snippets of the parts that its flags ask for, and the errors. Batches are bounded in bytes."""
+    *types, errors_type = (field.type for field in arrow_type)
+    nothing = [pa.array([part.cut(Markup(""))], kind) for part, kind in zip(parts, types, strict=True)]
+    no_errors = pa.array([[]], errors_type)
+
+    def cut_page(page: Markup, flags: list[bool]) -> list[pa.Array]:
+        cells, errors = list(nothing), []
+        for place in (place for place, flag in enumerate(flags) if flag):
+            try:
+                cells[place] = pa.array([parts[place].cut(page)], types[place])
+            except (Exception, SystemExit) as error:
+                if not guarded:
+                    raise
+                errors.append((parts[place].name, f"{type(error).__name__}: {error}".encode(errors="replace").decode()))
+        return [*cells, pa.array([errors], errors_type) if errors else no_errors]
+
+    def as_batch(rows: list[list[pa.Array]]) -> pa.StructArray:
+        return pa.StructArray.from_arrays(list(map(pa.concat_arrays, zip(*rows, strict=True))), fields=list(arrow_type))
+
+    rows, size = [], 0
+    for page, flags in pages:
+        rows.append(cut_page(page, flags))
+        size += sum(cell.get_total_buffer_size() for cell in rows[-1])
+        if size >= _BATCH_BYTES:
+            yield as_batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield as_batch(rows)
+
+
+def with_page_fields(pages: DataFrame, guarded: bool = False, **fields: PageField) -> DataFrame:
+    """Replace ``html`` by the fields. A page is read once, and only if some field may be on it.
+
+    An error in cutting a page's snippets, or snippets of the wrong type, fail the job unless it is ``guarded``. Then
+    those snippets are the ones of an empty page, the others are unharmed, and the map ``PARSE_ERRORS`` has the message.
+    """
     wanted = {}
     for field in fields.values():
         condition = F.contains("html", F.lit(field.snippets.hint))
         condition = condition if field.condition is None else field.condition & condition
         wanted[field.snippets] = wanted[field.snippets] | condition if field.snippets in wanted else condition
     parts = list(wanted)
-    schema = StructType.fromDDL(", ".join(f"{part.name} {part.kind}" for part in parts))
+    kinds = {**{part.name: part.kind for part in parts}, PARSE_ERRORS: "map<string, string>"}
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def cut(documents: pa.Array, conditions: pa.Array) -> pa.Array:
-        nothing, rows = {part.name: part.cut(Markup("")) for part in parts}, []
-        for document, flags in zip(documents, conditions.to_pylist(), strict=True):
-            markup = Markup(document.as_py()) if any(flags) else None
-            rows.append(nothing | {part.name: part.cut(markup) for part in compress(parts, flags)})
-        return pa.array(rows, arrow_type)
+    def cut(batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for documents, urls, conditions in batches:
+            markups = (Markup(html.as_py(), url) for html, url in zip(documents, urls.to_pylist(), strict=True))
+            yield from cut_pages(zip(markups, conditions.to_pylist(), strict=True), parts, arrow_type, guarded)
 
     ship_library(pages.sparkSession)
-    read = pages.withColumn("snippets", cut("html", F.array(*wanted.values()))).drop("html")
+    read = pages.withColumn("snippets", cut("html", "url", F.array(*wanted.values()))).drop("html")
+    read = read.withColumn(PARSE_ERRORS, F.col("snippets")[PARSE_ERRORS]) if guarded else read
     return with_computed(read, **{name: field.value for name, field in fields.items()}).drop("snippets")

@@ -97,16 +97,16 @@ def _class_of(selector: str) -> str:
     return selector.partition(".")[2]
 
 
-_BOOKS = Snippets(
-    _cut_books, "array<struct<title string, href string, price string, rating string, stock string>>", _class_of(BOOK)
-)
-_QUOTES = Snippets(
-    _cut_quotes, "array<struct<text string, author string, tags array<string>, hrefs array<string>>>", _class_of(QUOTE)
-)
-_NEXT_LINK = Snippets(_cut_next_link, "string", _class_of(NEXT_LINK[0]))
-_CATEGORY_LINKS = Snippets(_cut_category_links, "array<struct<text string, href string>>", _class_of(CATEGORY_LINK[0]))
-_DESCRIPTION = Snippets(_cut_description, "struct<has_heading boolean, text string>", DESCRIPTION_ID)
-_LINKS = Snippets(_cut_links, "array<string>", "<")
+_BOOK_SNIPPETS = "array<struct<title string, href string, price string, rating string, stock string>>"
+_QUOTE_SNIPPETS = "array<struct<text string, author string, tags array<string>, hrefs array<string>>>"
+_LINK_SNIPPETS = "array<struct<text string, href string>>"
+
+_BOOKS = Snippets("books", _cut_books, _BOOK_SNIPPETS, _class_of(BOOK))
+_QUOTES = Snippets("quotes", _cut_quotes, _QUOTE_SNIPPETS, _class_of(QUOTE))
+_NEXT_LINK = Snippets("next_link", _cut_next_link, "string", _class_of(NEXT_LINK[0]))
+_CATEGORY_LINKS = Snippets("category_links", _cut_category_links, _LINK_SNIPPETS, _class_of(CATEGORY_LINK[0]))
+_DESCRIPTION = Snippets("description", _cut_description, "struct<has_heading boolean, text string>", DESCRIPTION_ID)
+_LINKS = Snippets("links", _cut_links, "array<string>", "<")
 
 
 def _value(attribute: Column) -> Column:

@@ -88,3 +88,10 @@ def fingerprint() -> Column:
     """The SHA-256 of the match key, as 64 hex digits."""
     # Declared never null, or each join on it would compute it a second time for a null check.
     return F.coalesce(F.sha2(match_key(), 256), F.lit(""))
+
+
+@cache
+def fingerprint_of(*columns: str) -> Column:
+    """A fingerprint like ``fingerprint`` whose match key is made of the given columns."""
+    key = F.concat_ws("|", *(key_form(F.col(name).cast("string")) for name in columns))
+    return F.coalesce(F.sha2(key, 256), F.lit(""))

@@ -1,14 +1,17 @@
 """Accounting for every raw row: what was collected, lost in cleaning, rejected, merged and kept."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfsift.operators.cleaning import scraped
-from shelfsift.operators.kinds import Source
+from shelfsift.operators.kinds import Source, union_all
 from shelfsift.operators.validation import CLEANING_ERROR, is_valid
 from shelfsift.schemas import CRAWL, SOURCE_NAMES
 
 COUNTS = ("collected", "cleaned", "rejected", "duplicates_removed", "final_count")
+TALLY = f"run_id bigint, source string, reasons array<string>, {', '.join(f'{name} bigint' for name in COUNTS)}"
 
 # A site is flagged when its share of rejected records reaches this.
 REJECT_ALERT_SHARE = 0.25
@@ -27,11 +30,26 @@ def _counts(tallies: str) -> str:
     return ", ".join([*(f"{count[name]} AS {name}" for name in COUNTS), f"{balance} AS reconciles"])
 
 
-def _source_section(source: str) -> Column:
-    own = f"filter(tallies, tally -> tally.source = '{source}')"
-    rejected = _total(f"filter({own}, tally -> array_contains(tally.reasons, code)).rejected")
+def _source_section(own: str) -> Column:
+    rejected = _total(f"filter({own}, tally -> array_contains(tally.reasons, code)).collected")
     by_reason = f"transform(sort_array(array_distinct(flatten({own}.reasons))), code -> (code, {rejected}))"
-    return F.expr(f"struct({_counts(own)}, map_from_entries({by_reason}) AS rejected_by_reason)").alias(source)
+    return F.expr(f"struct({_counts(own)}, map_from_entries({by_reason}) AS rejected_by_reason)")
+
+
+def accounts_of(tallies: DataFrame, sources: Sequence[str], all_runs: DataFrame | None = None) -> DataFrame:
+    """Add up rows of ``TALLY`` into each run's structs ``per_source`` and ``totals``, as in ``run_accounts``."""
+    # One tally per source and combination of reasons: a few hundred at the very most.
+    runs = tallies.groupBy("run_id").agg(F.collect_list(F.struct("source", "reasons", *COUNTS)).alias("tallies"))
+    if all_runs is not None:
+        runs = all_runs.join(runs, "run_id", "left").withColumn("tallies", F.coalesce("tallies", F.array()))
+
+    def tallies_of(source: str) -> Column:
+        return F.filter("tallies", lambda tally: tally["source"] == source)
+
+    parted = runs.withColumn("parts", F.array(*map(tallies_of, sources)))
+    per_source = F.struct(*(_source_section(f"parts[{place}]").alias(source) for place, source in enumerate(sources)))
+    sections = {"per_source": per_source, "totals": F.expr(f"struct({_counts('tallies')})")}
+    return parted.withColumns(sections).drop("tallies", "parts")
 
 
 def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataFrame:
@@ -48,12 +66,50 @@ def run_accounts(checked: DataFrame, all_runs: DataFrame | None = None) -> DataF
         F.sum(F.when(is_valid(), rows - 1).otherwise(0)).alias("duplicates_removed"),
         F.count_if(is_valid()).alias("final_count"),
     )
-    # One tally per source and combination of reasons: a few hundred at the very most.
-    runs = tallies.groupBy("run_id").agg(F.collect_list(F.struct("source", "reasons", *COUNTS)).alias("tallies"))
-    if all_runs is not None:
-        runs = all_runs.join(runs, "run_id", "left").withColumn("tallies", F.coalesce("tallies", F.array()))
-    per_source, totals = F.struct(*map(_source_section, SOURCE_NAMES)), F.expr(f"struct({_counts('tallies')})")
-    return runs.withColumns({"per_source": per_source, "totals": totals}).drop("tallies")
+    return accounts_of(tallies, SOURCE_NAMES, all_runs)
+
+
+def intake_tallies(checked: DataFrame) -> list[tuple]:
+    """Rows of ``TALLY`` for what was collected and cleaned. Where it went is left to the tallies of the writes."""
+    return [
+        (run_id, source, reasons, rows, 0 if CLEANING_ERROR in reasons else rows, 0, 0, 0)
+        for run_id, source, reasons, rows in checked.groupBy("run_id", "source", "reasons").count().collect()
+    ]
+
+
+def written_tallies(
+    rows: DataFrame, write: Callable[[DataFrame], object], count: str, groups: Sequence[tuple[int, str]]
+) -> list[tuple]:
+    """Write rows, and return rows of ``TALLY`` whose ``count`` is what the writer got of each run and source.
+
+    The writing tasks do the counting, so it takes no further pass and cannot count a row that was lost before them.
+    """
+    if not groups:
+        write(rows)
+        return []
+    observation = Observation()
+    tests = ((F.col("run_id") == run_id) & (F.col("source") == source) for run_id, source in groups)
+    write(rows.observe(observation, *(F.count_if(test).alias(str(place)) for place, test in enumerate(tests))))
+    return [
+        (*group, [], *(written if name == count else 0 for name in COUNTS))
+        for group, written in zip(groups, observation.get.values(), strict=True)
+    ]
+
+
+def written_balance(collected: DataFrame, sources: Sequence[str], **outputs: DataFrame) -> DataFrame:
+    """Per run, for each of the sources and their 'total': the rows ``collected``, and those in each of the outputs.
+
+    All frames have ``run_id`` and ``source``. ``unaccounted`` is what the outputs lack, or less than 0 for what they
+    have too much. A written row of no known source counts in the total only.
+    """
+    frames = {"collected": collected, **outputs}
+    rows = union_all(frame.select("run_id", "source", F.lit(name).alias("place")) for name, frame in frames.items())
+    lines = rows.groupBy(rows.columns).count().withColumn("line", F.explode(F.lit([*sources, "total"])))
+    own = F.when((F.col("line") == "total") | (F.col("line") == F.col("source")), F.col("count"))
+    counts = [F.coalesce(F.sum(F.when(F.col("place") == name, own)), F.lit(0)).alias(name) for name in frames]
+    unaccounted = F.col("collected") - sum(map(F.col, outputs))
+    balance = lines.groupBy("run_id", "line").agg(*counts).withColumnRenamed("line", "source")
+    return balance.withColumns({"unaccounted": unaccounted, "reconciles": unaccounted == 0})
 
 
 def account_rows(accounts: DataFrame) -> DataFrame:

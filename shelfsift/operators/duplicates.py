@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsift.operators.ordering import OrderedGroups, first_per_group
-from shelfsift.schemas import CRAWL_ORDER
+from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_sorted
+from shelfsift.schemas import CRAWL_ORDER, DATASET_ORDER, LISTED_RECORD
+from shelfsift.workspace import materialize
 
 RUN_RECORD = ["run_id", "fingerprint"]
 
@@ -16,10 +17,24 @@ def keep_first(valid: DataFrame, order: Sequence[str] = CRAWL_ORDER) -> DataFram
     return first_per_group(valid, RUN_RECORD, order)
 
 
-def displaced(valid: DataFrame) -> DataFrame:
-    """The duplicates: all valid records that ``keep_first`` does not keep. ``valid`` is read twice."""
-    numbered = OrderedGroups.of(valid, RUN_RECORD, CRAWL_ORDER).numbered("_occurrence").rows
-    return numbered.where(F.col("_occurrence") > 1).select(valid.columns)
+def in_dataset_order(valid: DataFrame) -> DataFrame:
+    """Sort valid records by run and ``DATASET_ORDER``, and say of each whether it ``is_duplicate``.
+
+    Only keys are shuffled by fingerprint. Each fingerprint's first key comes back as a mark, which the sort puts
+    beside its record, so whole records cross one shuffle in all. ``valid`` is read twice.
+    """
+    place = ["run_id", *DATASET_ORDER]
+    marks = keep_first(valid.select("fingerprint", *place), DATASET_ORDER).select(*place, F.lit(True).alias("_mark"))
+    ranges = valid.unionByName(marks, allowMissingColumns=True).repartitionByRange(*place)
+    judged = ranges.withColumn("is_duplicate", F.count("_mark").over(Window.partitionBy(place)) == 0)
+    return judged.where(F.col("_mark").isNull()).drop("_mark").sortWithinPartitions(place)
+
+
+def split_duplicates(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The final records, sorted and with their ``ordinal`` in the run, and the duplicates. Both are materialized."""
+    judged = materialize(in_dataset_order(valid).select(*LISTED_RECORD, "is_duplicate"))
+    final, duplicates = (judged.where(F.col("is_duplicate") == side).select(LISTED_RECORD) for side in (False, True))
+    return number_sorted(final, ["run_id"]), duplicates
 
 
 def mark_duplicates(records: DataFrame, id_column: str) -> DataFrame:

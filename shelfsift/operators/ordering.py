@@ -38,12 +38,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     the numbers. The result is materialized and stays sorted, ready to be written in order.
     """
     ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    placed = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    return _shifted(materialize(_numbered_in_tasks(ranges)), within)
+
+
+def number_sorted(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like ``number_rows``, for some or all rows of a frame that is already sorted and materialized."""
+    return _shifted(_numbered_in_tasks(rows), within)
+
+
+def _numbered_in_tasks(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+
+
+def _shifted(placed: DataFrame, within: Sequence[str]) -> DataFrame:
     sizes = placed.groupBy(*within, _SLICE).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
     last_ordinal = F.sum("size").over(Window.partitionBy(*within).orderBy(_SLICE))
     shifts = materialize(sizes.select(*within, _SLICE, (last_ordinal - F.col("last_row")).alias("_shift")))
     shifted = placed.join(F.broadcast(shifts), [*within, _SLICE], "left")
-    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("ordinal"))
+    return shifted.select(*placed.drop(_SLICE, "_row").columns, (F.col("_row") + F.col("_shift")).alias("ordinal"))
 
 
 def number_within_runs(records: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -85,6 +97,12 @@ class OrderedGroups:
         ordinary = frame.where(~hot.test).withColumn(_SLICE, F.lit(_UNSLICED))
         return cls(ordinary.unionByName(slices), keys, order, is_sliced=True)
 
+    @classmethod
+    def in_ranges(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Like ``of``, for groups so few that each is best cut into slices, without a look at its size."""
+        ranges = frame.repartitionByRange(*keys, *order)
+        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order, is_sliced=True)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsift.functions import page_fields, urls
-from shelfsift.functions.html import PageField, with_page_fields
+from shelfsift.functions.html import PARSE_ERRORS, PageField, with_page_fields
 from shelfsift.operators.kinds import SOURCES
 from shelfsift.operators.ordering import first_per_group
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, QUOTES
@@ -17,15 +17,17 @@ WATCHED_FIELDS = {
 DRIFT_SHARE = 0.25
 
 
-def read_captures(captures: DataFrame, **fields: PageField) -> DataFrame:
-    """The usable captures, with the given ``page_fields`` in place of their HTML."""
+def read_captures(captures: DataFrame, guarded: bool = False, **fields: PageField) -> DataFrame:
+    """The usable captures, with the given ``page_fields`` in place of their HTML, as in ``with_page_fields``."""
     usable = captures.where((F.col("status") < 400) & F.col("html").isNotNull())
-    return with_page_fields(usable, **fields).select("capture_id", *CRAWL_URL, "fetched_at", *fields)
+    found = [*fields, PARSE_ERRORS] if guarded else fields
+    return with_page_fields(usable, guarded=guarded, **fields).select("capture_id", *CRAWL_URL, "fetched_at", *found)
 
 
-def latest_pages(captures: DataFrame, **fields: PageField) -> DataFrame:
+def latest_pages(captures: DataFrame, guarded: bool = False, **fields: PageField) -> DataFrame:
     """Like ``read_captures``, with one row per crawl and URL: its latest usable capture."""
-    return first_per_group(read_captures(captures, **fields), CRAWL_URL, [F.desc("fetched_at"), F.desc("capture_id")])
+    latest_first = [F.desc("fetched_at"), F.desc("capture_id")]
+    return first_per_group(read_captures(captures, guarded, **fields), CRAWL_URL, latest_first)
 
 
 def unpack(pages: DataFrame, items: str, position: str = "pos") -> DataFrame:

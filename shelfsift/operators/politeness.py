@@ -14,6 +14,7 @@ from shelfsift.workspace import materialize
 DEFAULT_DELAY_MS = 500
 
 RUN_HOST = ["run_id", "host"]
+RESERVATION = "attempt_id bigint, run_id bigint, host string, slot_no bigint, slot_at timestamp, wait_us bigint"
 _MINUTE_US = 60_000_000
 
 
@@ -37,6 +38,27 @@ def polite_slots(log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def reserve_slots(waiting: DataFrame, served: DataFrame, runs: DataFrame) -> DataFrame:
+    """A ``RESERVATION`` for each waiting attempt, in the order of their ids and after the ``last_reservations``.
+
+    The rule is that of ``polite_slots``. A host's last reservation heads its queue and stands for all earlier ones.
+    """
+    heads = served.select(*RUN_HOST, F.col("slot_at").alias("requested_at"), F.col("slot_no").alias("places"))
+    queued = waiting.withColumn("places", F.lit(1)).unionByName(heads, allowMissingColumns=True)
+    queues = OrderedGroups.of(_with_delay(queued, runs), RUN_HOST, ["attempt_id"], sized_by=waiting)
+    asked_us, queue_us = F.unix_micros("requested_at"), F.col("slot_no") * F.col("delay_us")
+    timed = queues.running_sum("slot_no", F.col("places")).running_max("origin_us", asked_us - queue_us).rows
+    slot_us = F.when(F.col("delay_us") > 0, F.col("origin_us") + queue_us).otherwise(asked_us)
+    slot = F.timestamp_micros(slot_us).alias("slot_at"), (slot_us - asked_us).alias("wait_us")
+    return timed.where(F.col("attempt_id").isNotNull()).select("attempt_id", *RUN_HOST, "slot_no", *slot)
+
+
+def last_reservations(reservations: DataFrame) -> DataFrame:
+    """Per run and host, the ``slot_no`` and ``slot_at`` that were reserved last."""
+    last = F.max("slot_no").alias("slot_no"), F.max_by("slot_at", "slot_no").alias("slot_at")
+    return reservations.groupBy(RUN_HOST).agg(*last)
+
+
 def host_load(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and host: attempts, throttled answers, broken delays, the busiest minute and the median answer time."""
     attempts = materialize(log.select(*RUN_HOST, *ATTEMPT_ORDER, "status", "elapsed_ms").distinct())

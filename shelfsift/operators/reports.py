@@ -16,6 +16,7 @@ SETTINGS = ["sources", "max_pages", "with_details", "delay_ms", "retries"]
 # Lists that grow with the data are sections of their own in a run's report folder, with a JSON line per entry.
 FAILED_URLS = "failed_urls"
 RESUMED_CRAWLS = "resumed_crawls"
+UNPARSED_PAGES = "unparsed_pages"
 
 _NO_SOURCE = "unknown"
 
@@ -47,6 +48,13 @@ def with_failed_pages(reports: DataFrame, failed: DataFrame) -> DataFrame:
     )
 
 
+def with_unparsed_pages(reports: DataFrame, unparsed: DataFrame) -> DataFrame:
+    """To reports that have ``had_failures``, add the number of pages on which a parser failed, which count as such."""
+    counts = unparsed.groupBy("run_id").agg(F.count("*").alias(UNPARSED_PAGES))
+    counted = reports.join(counts, "run_id", "left").fillna(0, [UNPARSED_PAGES])
+    return counted.withColumn("had_failures", F.col("had_failures") | (F.col(UNPARSED_PAGES) > 0))
+
+
 def with_checkpoint(reports: DataFrame, resumed: DataFrame, enabled: bool) -> DataFrame:
     """Add the section ``checkpoint``: whether new ones are saved, and how many crawls and records were ``resumed``."""
     counts = resumed.groupBy("run_id").agg(F.count("*").alias(RESUMED_CRAWLS), F.sum("saved_records").alias("records"))

@@ -16,7 +16,7 @@ from shelfsift.operators.kinds import SOURCES, Source, by_source, union_all
 from shelfsift.operators.ordering import OrderedGroups, first_per_group
 from shelfsift.operators.pages import unpack
 from shelfsift.operators.skew import lookup_join, salted_join
-from shelfsift.operators.walks import Scrape, linked_pages, listing_starts, listing_steps, walk
+from shelfsift.operators.walks import LISTING, Scrape, linked_pages, listing_starts, listing_steps, walk
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, QUOTES
 from shelfsift.workspace import materialize, stage
 
@@ -207,7 +207,10 @@ class ResumedScrape(Scrape):
         """Rows for ``checkpoint_files`` and ``checkpoint_records`` from which each crawl can be resumed again."""
         record = F.to_json(F.struct(*self._source.fields.values()), _KEEP_NULLS)
         records = self._listed.withColumns({"ordinal": F.col("record_id"), "record": record})
-        return self._checkpoints.renewed(listing_steps(self._steps), records)
+        unparsed = self.unparsed_pages().where(F.col("purpose") == LISTING).groupBy(CRAWL).count()
+        heads = self._checkpoints.heads.join(unparsed, CRAWL, "left")
+        troubled = heads.withColumn("had_failures", F.col("had_failures") | F.col("count").isNotNull()).drop("count")
+        return Checkpoints(troubled, self._checkpoints.saved).renewed(listing_steps(self._steps), records)
 
     @cached_property
     def _listed(self) -> DataFrame:

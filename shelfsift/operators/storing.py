@@ -42,16 +42,17 @@ def as_stored(records: DataFrame, seen_at: Column) -> DataFrame:
     )
 
 
-def merge_loads(rows: DataFrame) -> DataFrame:
+def merge_loads(rows: DataFrame, *apart: str) -> DataFrame:
     """Per fingerprint, the values of the ``last_run``, nulls included, and ``first_seen_at`` of the ``first_run``.
 
-    A null run comes before all others. Order, grouping and repeats do not change the result.
+    A null run comes before all others. Order, grouping and repeats do not change the result. Rows that differ in a
+    column of ``apart`` are not merged.
     """
-    merged = rows.groupBy("fingerprint").agg(
+    merged = rows.groupBy("fingerprint", *apart).agg(
         F.max_by(F.struct(*CANONICAL, "last_seen_at", "last_run"), F.struct("last_run")).alias("last"),
         F.min(F.struct("first_run", "first_seen_at")).alias("first"),
     )
-    return merged.select("fingerprint", "last.*", "first.*").select(*STORED, "first_run", "last_run")
+    return merged.select("*", "last.*", "first.*").select(*STORED, "first_run", "last_run", *apart)
 
 
 def upsert(stored: DataFrame, arriving: DataFrame) -> DataFrame:

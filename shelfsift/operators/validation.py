@@ -41,7 +41,7 @@ def rules() -> dict[str, Column]:
 
 def names_that_apply(tests: Mapping[str, Column]) -> Column:
     """The names of the tests that are true for a row, in the given order."""
-    return F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in tests.items())), "")
+    return F.array_remove(F.array(F.lit(""), *(F.when(test, name).otherwise("") for name, test in tests.items())), "")
 
 
 @cache
@@ -55,21 +55,37 @@ def is_valid() -> Column:
     return F.size("reasons") == 0
 
 
+def common_rules() -> dict[str, Column]:
+    """Those of the ``rules`` that hold for a record of any source."""
+    return {name: rules()[name] for name in ("missing_name_or_title", "invalid_source_url", "invalid_scraped_at")}
+
+
+def cleaned_row_rules() -> dict[str, Column]:
+    """The ``rules`` for a cleaned book or quote, which still has its ``collected_at``."""
+    # Asking the instant itself spares jobs that do not show scraped_at the work of writing it.
+    return rules() | {"invalid_scraped_at": F.col("collected_at").isNull()}
+
+
+def reasons_after_cleaning(tests: Mapping[str, Column]) -> Column:
+    """The tests that a cleaner's row fails. A cleaning error is a row's only reason."""
+    return F.when(F.col("cleaning_error"), F.array(F.lit(CLEANING_ERROR))).otherwise(names_that_apply(tests))
+
+
 @cache
 def _reasons_after_cleaning() -> Column:
-    # Asking the instant itself spares jobs that do not show scraped_at the work of writing it.
-    found = names_that_apply(rules() | {"invalid_scraped_at": F.col("collected_at").isNull()})
-    return F.when(F.col("cleaning_error"), F.array(F.lit(CLEANING_ERROR))).otherwise(found)
+    return reasons_after_cleaning(cleaned_row_rules())
 
 
 def check_cleaned(cleaned: DataFrame) -> DataFrame:
-    """Add ``reasons`` and ``fingerprint`` to a cleaner's rows. A cleaning error is a row's only reason."""
+    """Add ``reasons`` and ``fingerprint`` to cleaned books or quotes."""
     return cleaned.withColumns({"reasons": _reasons_after_cleaning(), "fingerprint": fingerprint()})
 
 
 def with_evidence(checked: DataFrame) -> DataFrame:
     """Replace the scraped fields by the struct ``scraped``, which is filled only for a row that was rejected."""
     scraped = [name for name in checked.columns if name.startswith("raw_")]
+    if not scraped:
+        return checked
     return checked.withColumn("scraped", F.when(~is_valid(), F.struct(*scraped))).drop(*scraped)
 
 

@@ -1,26 +1,32 @@
 """Walking captured sites as a crawler would: listings past failed pages, and each category's pages."""
 
+from collections.abc import Callable
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfsift.functions import page_fields
 from shelfsift.functions.binding import let
-from shelfsift.functions.html import PageField
+from shelfsift.functions.html import PARSE_ERRORS, PageField
 from shelfsift.operators.chains import follow_chains
+from shelfsift.operators.confluences import count_links, with_link_ranges
 from shelfsift.operators.kinds import BOOK_SOURCE, Source, by_source, union_all
 from shelfsift.operators.pages import latest_pages, unpack
 from shelfsift.operators.skew import join_runs, joiner, salted_join
 from shelfsift.schemas import BOOKS, CRAWL, CRAWL_URL, SOURCE_NAMES
 from shelfsift.settings import within_page_cap
-from shelfsift.workspace import materialize
+from shelfsift.workspace import materialize, stage
 
 # A listing is given up at this many failed pages in succession; a category at its first.
 BREAKER_FAILURES = 3
 
 LISTING, CATEGORY, DETAIL, ROBOTS = "listing", "category", "detail", "robots"
 
+UNPARSED_PAGE = (
+    "run_id bigint, site_id bigint, url string, source string, purpose string, capture_id bigint, error string"
+)
+
 
 def captured_crawls(found: DataFrame, sites: DataFrame, runs: DataFrame) -> DataFrame:
     """The crawls of known runs and sources that ``found`` has rows of, with their site's and run's settings."""
@@ -30,8 +36,20 @@ def captured_crawls(found: DataFrame, sites: DataFrame, runs: DataFrame) -> Data
 
 
 def linked_pages(captures: DataFrame, **fields: PageField) -> DataFrame:
-    """The pages with their ``next_url`` and further fields, parsed once and materialized."""
-    return materialize(latest_pages(captures, next_url=page_fields.next_url(), **fields))
+    """The pages with their ``next_url`` and further fields, parsed once. A walk reads only the links of them."""
+    return stage(latest_pages(captures, next_url=page_fields.next_url(), **fields))
+
+
+def guarded_pages(captures: DataFrame, guess_next: Callable[[Column], Column], **fields: PageField) -> DataFrame:
+    """Like ``linked_pages``, but a field whose parser fails is as of an empty page, and the page has an ``error``.
+
+    If even its next link cannot be read, the walk goes on by ``guess_next``.
+    """
+    link, errors = page_fields.next_url(), F.col(PARSE_ERRORS)
+    is_lost = F.map_contains_key(errors, link.snippets.name)
+    next_url = link.then(lambda url: F.when(is_lost, guess_next(F.col("url"))).otherwise(url))
+    pages = latest_pages(captures, guarded=True, next_url=next_url, **fields)
+    return stage(pages.withColumn("error", F.get(F.map_values(errors), 0)).drop(PARSE_ERRORS))
 
 
 def listing_starts(crawls: DataFrame) -> DataFrame:
@@ -43,7 +61,10 @@ def listing_starts(crawls: DataFrame) -> DataFrame:
 
 
 def category_starts(crawls: DataFrame, pages: DataFrame) -> DataFrame:
-    """One walk per address in the side bar of a catalogue's start page, named by the last link to it."""
+    """One walk per address in the side bar of a catalogue's start page, named by the last link to it.
+
+    Where their chains merge, only the walk of the last link goes on.
+    """
     homes = crawls.where(F.col("source") == BOOKS).select(*CRAWL, "source", F.col("start_url").alias("url"))
     side_bars = pages.where(F.size("category_links") > 0).select(*CRAWL_URL, "category_links")
     links = unpack(homes.join(side_bars, CRAWL_URL), "category_links", "link_no")
@@ -52,18 +73,20 @@ def category_starts(crawls: DataFrame, pages: DataFrame) -> DataFrame:
         F.max_by("category", "link_no").alias("category"),
         F.count("*").alias("link_count"),
     )
-    return starts.withColumns({"purpose": F.lit(CATEGORY), "patience": F.lit(1)})
+    return starts.withColumns({"purpose": F.lit(CATEGORY), "patience": F.lit(1), "precedence": F.col("link_no")})
+
+
+def guess_by_source(url: Column) -> Column:
+    """The address that would follow ``url`` on a site of the row's ``source``."""
+    return by_source(lambda source: source.guess_next(url))
 
 
 @cache
 def _guessed_trail() -> Column:
     """The links by which a walk would go on if ``url`` failed, and those after it too, up to the breaker."""
 
-    def guess(url: Column) -> Column:
-        return by_source(lambda source: source.guess_next(url))
-
     def extend(trail: Column, _: Column) -> Column:
-        return F.array_append(trail, let(F.element_at(trail, -1), guess))
+        return F.array_append(trail, let(F.element_at(trail, -1), guess_by_source))
 
     def as_links(trail: Column) -> Column:
         return F.transform(failures, lambda n: F.struct(trail[n - 1].alias("url"), trail[n].alias("next_url")))
@@ -90,14 +113,23 @@ def listing_steps(steps: DataFrame) -> DataFrame:
 
 
 def book_categories(steps: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per crawl and ``book_url``, the last category that lists it. ``pages`` needs the list ``book_urls``."""
+    """Per crawl and ``book_url``, the last category that lists it, and the number of links that lead to it.
+
+    ``steps`` is materialized, and ``pages`` needs the list ``book_urls``.
+    """
+    books = _category_books(with_link_ranges(steps.where(F.col("purpose") == CATEGORY)), pages)
+    # A crawl has at most two different ranges for each link.
+    return books.agg(_last_category(), count_links(F.collect_set("links")).alias("link_count"))
+
+
+def _category_books(visits: DataFrame, pages: DataFrame) -> GroupedData:
     listed = pages.where(F.size("book_urls") > 0).select(*CRAWL_URL, "book_urls")
-    visited = steps.where(F.col("purpose") == CATEGORY).join(listed, CRAWL_URL)
-    books = visited.select(*CRAWL, "link_no", "category", "link_count", F.explode("book_urls").alias("book_url"))
-    once_per_walk = books.where(F.col("book_url").isNotNull()).distinct()
-    return once_per_walk.groupBy(*CRAWL, "book_url").agg(
-        F.max_by("category", "link_no").alias("category"), F.sum("link_count").alias("link_count")
-    )
+    books = visits.join(listed, CRAWL_URL).withColumn("book_url", F.explode("book_urls"))
+    return books.where(F.col("book_url").isNotNull()).groupBy(*CRAWL, "book_url")
+
+
+def _last_category() -> Column:
+    return F.max_by("category", "link_no").alias("category")
 
 
 def walk_outcomes(crawls: DataFrame, steps: DataFrame, pages: DataFrame) -> DataFrame:
@@ -132,6 +164,7 @@ class Scrape:
     """The raw records of one source in the given materialized crawls, under their runs' options.
 
     Only those crawls' captures are parsed: side bars on start pages only, and descriptions only where they are wanted.
+    A page on which a parser fails gives nothing of that parser's, and is one of the ``unparsed_pages``.
     """
 
     def __init__(
@@ -143,7 +176,7 @@ class Scrape:
             fields["category_links"] = page_fields.category_links().only_if(F.hash("url") == F.col("start_hash"))
             fields["description"] = page_fields.description().only_if(F.col("with_details"))
         wanted = self._crawls.select(*CRAWL, "with_details", F.hash("start_url").alias("start_hash"))
-        self._pages = linked_pages(joiner(wanted, CRAWL)(captures, "inner"), **fields)
+        self._pages = guarded_pages(joiner(wanted, CRAWL)(captures, "inner"), source.guess_next, **fields)
         categories = category_starts(self._crawls, self._pages) if source is BOOK_SOURCE else None
         listings = listing_starts(self._crawls) if listings is None else listings
         self._steps = materialize(walk(self._pages, listings, categories))
@@ -182,6 +215,13 @@ class Scrape:
         addresses = self._addresses(self._steps.where(~F.col("ok"))).drop("page_num")
         return addresses.join(self._pages, CRAWL_URL, "left_anti") if self._source is BOOK_SOURCE else addresses
 
+    def unparsed_pages(self) -> DataFrame:
+        """Those of the ``visits`` on whose page a parser failed, with the columns of ``UNPARSED_PAGE``."""
+        failed = self._pages.where(F.col("error").isNotNull()).select(*CRAWL_URL, "capture_id", "error")
+        if failed.isEmpty():
+            return failed.sparkSession.createDataFrame([], UNPARSED_PAGE).limit(0)
+        return self._addresses(self._steps).select(*CRAWL_URL, "source", "purpose").join(failed, CRAWL_URL)
+
     def _addresses(self, steps: DataFrame) -> DataFrame:
         addresses = listing_steps(steps).select(*CRAWL_URL, "purpose", "page_num")
         if self._source is BOOK_SOURCE:
@@ -211,7 +251,9 @@ class Scrape:
 
     def _book_facts(self) -> DataFrame:
         """Per crawl and book address, its category and description."""
-        categories = book_categories(self._steps, self._pages.withColumn("book_urls", F.col(f"{BOOKS}.source_url")))
+        visits = self._steps.where((F.col("purpose") == CATEGORY) & F.isnull("joins"))
+        pages = self._pages.withColumn("book_urls", F.col(f"{BOOKS}.source_url"))
+        categories = _category_books(visits, pages).agg(_last_category())
         described = self._pages.where(F.col("description").isNotNull()).select(*CRAWL_URL, "description")
         facts = union_all([categories.withColumnRenamed("book_url", "url"), described])
         return facts.groupBy(*CRAWL, F.col("url").alias("source_url")).agg(

@@ -1,6 +1,7 @@
 """Jobs that account for what happened to the raw rows of each run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsift.operators import accounting, reports
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first, merged_groups
@@ -8,9 +9,16 @@ from shelfsift.operators.incremental import change_counts, run_schedule
 from shelfsift.operators.kinds import SOURCES, union_all
 from shelfsift.operators.profiling import for_profiling, quality_documents
 from shelfsift.operators.validation import is_valid
-from shelfsift.plans.inputs import check_each_source, checked_records, logged_failures, raw_records, valid_records
-from shelfsift.schemas import CANONICAL, LISTED_RECORD
-from shelfsift.sources.exports import write_report
+from shelfsift.plans.inputs import (
+    check_each_source,
+    checked_records,
+    delivered_rows,
+    logged_failures,
+    raw_records,
+    valid_records,
+)
+from shelfsift.schemas import CANONICAL, LISTED_RECORD, SOURCE_NAMES
+from shelfsift.sources.exports import write_json_per_run, write_report, written_rows
 from shelfsift.sources.state import read_state
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
@@ -22,6 +30,32 @@ def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return accounting.account_rows(accounting.run_accounts(checked_records(spark, input_dir)))
 
 
+def audit_output_folder(
+    spark: SparkSession, input_dir: str, audited_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the records that a folder published by ``final_dataset`` really holds, and balance them with the raw rows.
+
+    Per run, for each source and their 'total': the rows ``collected``, those written as rejected, duplicate and final,
+    and how many are ``unaccounted`` for. The audit needs no word of the folder's own report, and changes none of its
+    files. It publishes a ``report`` per run, which ``reconciles`` only if every line of the run does.
+    """
+    written = {
+        "rejected_written": written_rows(spark, f"{audited_dir}/rejected", is_csv=False),
+        "duplicates_written": written_rows(spark, f"{audited_dir}/duplicates", is_csv=False),
+        "final_written": written_rows(spark, f"{audited_dir}/dataset", is_csv=True),
+    }
+    balance = materialize(accounting.written_balance(delivered_rows(spark, input_dir), SOURCE_NAMES, **written))
+    line = F.struct("source", F.struct(*balance.drop("run_id", "source").columns))
+    documents = balance.groupBy("run_id").agg(
+        F.lit(audited_dir).alias("folder"),
+        F.map_from_entries(F.sort_array(F.collect_list(line))).alias("counts"),
+        F.bool_and("reconciles").alias("reconciles"),
+    )
+    with publish(spark, output_dir, "audit_output_folder") as folder:
+        write_json_per_run(documents, f"{folder}/report")
+    return balance
+
+
 def rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which validation rules cost each run and source the most rows.
 

@@ -5,30 +5,66 @@ Each publishes, all or nothing: ``dataset/run_id=N`` (CSV in crawl order), ``rej
 is named in the report and the status, and does not stop the other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.operators.duplicates import RUN_RECORD
+from shelfsift.operators.parsers import PageParser, parsed_by
 from shelfsift.operators.skew import join_runs
-from shelfsift.plans.harvest import Checkpointing, harvest_captures, harvest_deliveries, harvest_resumed
+from shelfsift.plans.harvest import (
+    Checkpointing,
+    harvest_captures,
+    harvest_deliveries,
+    harvest_resumed,
+    harvest_sources,
+)
 from shelfsift.schemas import CANONICAL
 from shelfsift.settings import RunOptions, is_capped
+from shelfsift.sources.partner import partner_source
+from shelfsift.sources.registry import DELIVERED_SOURCES, RecordSource
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
 
+SOURCES_WITH_PARTNER = (*DELIVERED_SOURCES, partner_source())
+
 
-def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build each run's dataset from the records that collectors delivered.
+def final_dataset(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[RecordSource] = DELIVERED_SOURCES,
+) -> DataFrame:
+    """Build each run's dataset from the records that collectors delivered, or from any other ``sources``.
 
     Books and quotes are cleaned and validated. Of the valid records with one fingerprint, on whatever site,
     the first in crawl order stays; ``ordinal`` numbers those within the run. Run options play no part.
     """
-    harvest = harvest_deliveries(spark, input_dir)
+    harvest = harvest_sources(spark, input_dir, sources)
     with publish(spark, output_dir, "final_dataset") as folder:
         final = harvest.write_with_reports(folder)
     return final.select(*RUN_RECORD, "site_id", "record_id", "ordinal", *CANONICAL)
 
 
+def custom_source_dataset(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[RecordSource] = SOURCES_WITH_PARTNER,
+) -> DataFrame:
+    """Build each run's dataset from a list of sources that need not be sites; by default, with the partners' records.
+
+    Each source is read, cleaned, validated and identified in its own way. A run's records go by their source's place
+    in the list and then in that source's order, so appending a source changes no row of the earlier ones. The report
+    has the counts of every listed source.
+    """
+    harvest = harvest_sources(spark, input_dir, sources)
+    with publish(spark, output_dir, "custom_source_dataset") as folder:
+        final = harvest.write_with_reports(folder)
+    return final.select(*RUN_RECORD, "record_id", "ordinal", *CANONICAL)
+
+
 def partial_run_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
@@ -45,17 +81,22 @@ def partial_run_dataset(
 
 
 def crawl_to_dataset(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: RunOptions = RunOptions(),
+    parser: PageParser | None = None,
 ) -> DataFrame:
     """Build each run's dataset and report from its captured HTML.
 
     The records are those of the two scrape jobs, treated as in ``final_dataset``. A book that is on no
     category page therefore ends among the rejects.
 
-    The report and the table ``failed_pages`` name every address that a walk found no page for.
+    The report and the table ``failed_pages`` name every address that a walk found no page for, and
+    ``unparsed_pages`` every page on which parsing failed. ``parser`` replaces the built-in reading of records.
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
-    harvest = harvest_captures(spark, input_dir, runs)
+    harvest = harvest_captures(spark, input_dir, runs, parsed_by(parser))
     with publish(spark, output_dir, "crawl_to_dataset") as folder:
         final = harvest.write_with_reports(folder, runs)
     return final.select(*RUN_RECORD, "site_id", "page_num", "pos", *CANONICAL)
@@ -69,6 +110,7 @@ def resumed_run(
     resume: bool = True,
     save_checkpoints: bool = True,
     checkpoints_dir: str | None = None,
+    parser: PageParser | None = None,
 ) -> DataFrame:
     """Like ``crawl_to_dataset`` after a stop: each crawl keeps its latest checkpoint's records and walks on from it.
 
@@ -80,7 +122,7 @@ def resumed_run(
     """
     runs = options.apply(read_table(spark, input_dir, "crawl_runs"))
     resume_from = (checkpoints_dir or input_dir) if resume else None
-    harvest = harvest_resumed(spark, input_dir, runs, Checkpointing(resume_from, save_checkpoints))
+    harvest = harvest_resumed(spark, input_dir, runs, parsed_by(parser), Checkpointing(resume_from, save_checkpoints))
     with publish(spark, output_dir, "resumed_run") as folder:
         final = harvest.write_with_reports(folder, runs)
     return final.select(*RUN_RECORD, "site_id", F.col("record_id").alias("ordinal"), "page_num", *CANONICAL)

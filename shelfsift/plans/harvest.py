@@ -1,27 +1,26 @@
 """The first half of every dataset job: gathering and checking each source, and writing the records and reports."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.operators import reports, robots
-from shelfsift.operators.accounting import run_accounts
-from shelfsift.operators.duplicates import displaced, keep_first
+from shelfsift.operators import accounting, reports, robots
+from shelfsift.operators.duplicates import split_duplicates
 from shelfsift.operators.kinds import Source, union_all
-from shelfsift.operators.ordering import number_within_runs
 from shelfsift.operators.resuming import Checkpoints, ResumedScrape, latest_files
-from shelfsift.operators.skew import join_runs, salted_join
-from shelfsift.operators.validation import is_valid, with_evidence
-from shelfsift.operators.walks import Scrape, captured_crawls
-from shelfsift.plans.inputs import check_each_source, raw_records
-from shelfsift.schemas import CRAWL, CRAWL_ORDER, LISTED_RECORD, TABLES
-from shelfsift.settings import run_takes, within_page_cap
+from shelfsift.operators.skew import salted_join
+from shelfsift.operators.validation import is_valid
+from shelfsift.operators.walks import UNPARSED_PAGE, Scrape, captured_crawls
+from shelfsift.plans.inputs import check_each_source, raw_records, taken_records
+from shelfsift.schemas import CRAWL, LISTED_RECORD, SOURCE_NAMES, TABLES
+from shelfsift.settings import run_takes, sources_taken
 from shelfsift.sources.exports import add_empty_runs, write_csv_per_run, write_report
-from shelfsift.sources.tables import empty_frame, read_for_parsing, read_if_present, read_table
+from shelfsift.sources.registry import RecordSource, source_names
+from shelfsift.sources.tables import empty_frame, local_frame, of_runs, read_for_parsing, read_if_present, read_table
 from shelfsift.workspace import create_file, materialize, run_together, write_table
 
 STATUS_FILE = "status.json"
@@ -43,37 +42,49 @@ class Written:
 class Harvest:
     """The ``checked`` rows of all sources, the errors of those that gave none, and the ``crawls`` of the others.
 
-    ``resumed`` lists the crawls that went on from a checkpoint, and ``new_checkpoints`` the tables to save.
+    ``failed_pages`` had no page, and on ``unparsed_pages`` a parser failed. ``resumed`` lists the crawls that went on
+    from a checkpoint, and ``new_checkpoints`` the tables to save.
     """
 
     checked: DataFrame
     failed_sources: dict[str, str]
     crawls: DataFrame
     failed_pages: DataFrame | None = None
+    unparsed_pages: DataFrame | None = None
     resumed: DataFrame | None = None
     new_checkpoints: dict[str, DataFrame] = field(default_factory=dict)
+    sources: Sequence[str] = SOURCE_NAMES
 
     def write_records(self, folder: str, runs: DataFrame | None = None) -> Written:
-        """Write every row to where it belongs, and the status. With ``runs``, exactly those get a report."""
-        spark, valid = self.checked.sparkSession, self.checked.where(is_valid()).select(LISTED_RECORD)
+        """Write every row to where it belongs, and the status. With ``runs``, exactly those get a report.
 
-        def write_dataset() -> DataFrame:
-            final = number_within_runs(keep_first(valid), CRAWL_ORDER)
-            write_csv_per_run(final, f"{folder}/dataset")
-            return final
-
-        final, (run_reports, listings, succeeded), *_ = run_together(
+        A report's rejected, duplicate and final rows are those that reached the writers, so it does not reconcile if
+        a collected row was lost on the way.
+        """
+        spark, valid = self.checked.sparkSession, self.checked.where(is_valid())
+        (final, duplicates), tallies, listings, *_ = run_together(
             spark,
-            write_dataset,
-            lambda: self._report(folder, runs),
-            lambda: write_table(displaced(valid), f"{folder}/duplicates"),
-            lambda: write_table(self.checked.where(~is_valid()).hint("rebalance"), f"{folder}/rejected"),
+            lambda: split_duplicates(valid.select(*LISTED_RECORD, "source_no", "row_no")),
+            lambda: accounting.intake_tallies(self.checked),
+            lambda: self._write_listings(folder),
             *(partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in self.new_checkpoints.items()),
         )
-        add_empty_runs(spark, f"{folder}/dataset", succeeded)
-        status = {"succeeded": any(succeeded.values()), "failed_sources": self.failed_sources}
+        rejected = self.checked.where(~is_valid()).drop("source_no", "row_no").hint("rebalance")
+        write = partial(accounting.written_tallies, groups=sorted({tally[:2] for tally in tallies}))
+        kept, merged, refused = run_together(
+            spark,
+            partial(write, final, lambda rows: write_csv_per_run(rows, f"{folder}/dataset"), "final_count"),
+            partial(write, duplicates, lambda rows: rows.write.parquet(f"{folder}/duplicates"), "duplicates_removed"),
+            partial(write, rejected, lambda rows: rows.write.parquet(f"{folder}/rejected"), "rejected"),
+        )
+        with_records = {run_id for run_id, *_, final_count in kept if final_count}
+        run_ids = {row[0] for row in (tallies if runs is None else runs.select("run_id").collect())}
+        add_empty_runs(spark, f"{folder}/dataset", run_ids - with_records)
+        status = {"succeeded": bool(with_records), "failed_sources": self.failed_sources}
         create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
-        return Written(final, run_reports, listings)
+        counts = local_frame(spark, accounting.TALLY, [*tallies, *kept, *merged, *refused])
+        accounts = accounting.accounts_of(counts, self.sources, runs)
+        return Written(final, self._reports(accounts, listings, has_options=runs is not None), listings)
 
     def write_with_reports(self, folder: str, runs: DataFrame | None = None) -> DataFrame:
         """Write the records and the reports, and return the final records."""
@@ -81,70 +92,98 @@ class Harvest:
         write_report(written.reports, f"{folder}/report", **written.listings)
         return written.final
 
-    def _report(self, folder: str, runs: DataFrame | None) -> tuple[DataFrame, dict[str, DataFrame], dict[int, bool]]:
-        run_reports, listings = run_accounts(self.checked, runs), {}
+    def _write_listings(self, folder: str) -> dict[str, DataFrame]:
+        listings = {}
         if self.failed_pages is not None:
             listings[reports.FAILED_URLS] = write_table(self.failed_pages, f"{folder}/failed_pages")
-            run_reports = reports.with_failed_pages(run_reports, listings[reports.FAILED_URLS])
+        if self.unparsed_pages is not None:
+            listings[reports.UNPARSED_PAGES] = write_table(self.unparsed_pages, f"{folder}/unparsed_pages")
         if self.resumed is not None:
             listings[reports.RESUMED_CRAWLS] = self.resumed
-            run_reports = reports.with_checkpoint(run_reports, self.resumed, enabled=bool(self.new_checkpoints))
-        if runs is not None:
-            run_reports = reports.with_times_and_settings(run_reports)
-        run_reports = materialize(reports.with_outcome(run_reports, self.failed_sources))
-        return run_reports, listings, dict(run_reports.select("run_id", "succeeded").collect())
+        return listings
+
+    def _reports(self, documents: DataFrame, listings: dict[str, DataFrame], has_options: bool) -> DataFrame:
+        if self.failed_pages is not None:
+            documents = reports.with_failed_pages(documents, listings[reports.FAILED_URLS])
+        if self.unparsed_pages is not None:
+            documents = reports.with_unparsed_pages(documents, listings[reports.UNPARSED_PAGES])
+        if self.resumed is not None:
+            documents = reports.with_checkpoint(documents, self.resumed, enabled=bool(self.new_checkpoints))
+        if has_options:
+            documents = reports.with_times_and_settings(documents)
+        return reports.with_outcome(documents, self.failed_sources)
+
 
+def harvest_sources(spark: SparkSession, input_dir: str, sources: Sequence[RecordSource]) -> Harvest:
+    """Check all rows of the given sources."""
+    checked, failures = check_each_source(spark, lambda source: source.read(spark, input_dir), sources=sources)
+    return Harvest(checked, failures, checked.select(CRAWL).distinct(), sources=source_names(sources))
 
-def harvest_deliveries(spark: SparkSession, input_dir: str, runs: DataFrame | None = None) -> Harvest:
-    """Check the delivered records; with ``runs``, only those that a run's options ask for."""
+
+def harvest_deliveries(
+    spark: SparkSession, input_dir: str, runs: DataFrame, wanted: Mapping[int, Sequence[str]] | None = None
+) -> Harvest:
+    """Check the delivered records that the runs' options ask for, or only each run's ``wanted`` sources.
+
+    The rows of other runs are not read, nor is the table of a source that no run wants.
+    """
+    wanted = sources_taken(runs) if wanted is None else wanted
 
     def taken(source: Source) -> DataFrame:
-        raw = raw_records(spark, input_dir, source)
-        if runs is None:
-            return raw
-        rows = join_runs(raw, runs.where(run_takes(F.lit(source.name)))).where(within_page_cap(F.col("page_num")))
-        if description := source.fields.get("description"):
-            rows = rows.withColumn(description, F.when(F.col("with_details"), F.col(description)))
-        return rows.select(raw.columns)
-
-    checked, failures = check_each_source(spark, taken, with_evidence)
+        if run_ids := [run_id for run_id, names in wanted.items() if source.name in names]:
+            return taken_records(raw_records(spark, input_dir, source), source, runs, run_ids)
+        return empty_frame(spark, TABLES[source.raw_table])
+
+    checked, failures = check_each_source(spark, taken)
     return Harvest(checked, failures, checked.select(CRAWL).distinct())
 
 
 def wanted_crawls(spark: SparkSession, input_dir: str, runs: DataFrame, *further: DataFrame) -> DataFrame:
     """The crawls that their run asks for and that have captures, or rows in a ``further`` table."""
-    found = union_all(rows.select(CRAWL) for rows in (read_table(spark, input_dir, "page_captures"), *further))
+    captures = of_runs(read_table(spark, input_dir, "page_captures"), list(sources_taken(runs)))
+    found = union_all(rows.select(CRAWL) for rows in (captures, *further))
     return captured_crawls(found, read_table(spark, input_dir, "sites"), runs).where(run_takes(F.col("source")))
 
 
 @dataclass(frozen=True)
 class Checkpointing:
-    """The folder with the checkpoints to go on from, if any, and whether to ``save`` new ones."""
+    """The folder with the checkpoints to go on from, if any, and whether to ``save`` new ones.
+
+    With ``still_needed``, the checkpoints of all other runs are neither read nor carried over.
+    """
 
     resume_from: str | None
     save: bool
+    still_needed: Column | None = None
 
     def tables(self, spark: SparkSession) -> list[DataFrame]:
         """The ``CHECKPOINT_TABLES`` to go on from."""
         if self.resume_from is None:
             return [empty_frame(spark, TABLES[name]) for name in CHECKPOINT_TABLES]
-        return [read_if_present(spark, self.resume_from, name) for name in CHECKPOINT_TABLES]
+        tables = [read_if_present(spark, self.resume_from, name) for name in CHECKPOINT_TABLES]
+        return tables if self.still_needed is None else [table.where(self.still_needed) for table in tables]
 
 
-def harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame) -> Harvest:
+def harvest_captures(spark: SparkSession, input_dir: str, runs: DataFrame, kinds: Sequence[Source]) -> Harvest:
     """Scrape and check the captured crawls, each from its first page."""
-    return _scrape_each_source(input_dir, wanted_crawls(spark, input_dir, runs), Scrape, obey_robots=False)[0]
+    crawls = wanted_crawls(spark, input_dir, runs)
+    return _scrape_each_source(input_dir, runs, crawls, kinds, Scrape, obey_robots=False)[0]
 
 
 def harvest_resumed(
-    spark: SparkSession, input_dir: str, runs: DataFrame, checkpointing: Checkpointing, obey_robots: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    runs: DataFrame,
+    kinds: Sequence[Source],
+    checkpointing: Checkpointing,
+    obey_robots: bool = False,
 ) -> Harvest:
     """Scrape and check the crawls that have captures or a checkpoint, each from where it stopped."""
     files, further_records = checkpointing.tables(spark)
     crawls = wanted_crawls(spark, input_dir, runs, files)
     checkpoints = Checkpoints.of(latest_files(crawls, files), further_records, read_table(spark, input_dir, "sites"))
     resume = partial(ResumedScrape, checkpoints=checkpoints)
-    harvest, scrapes = _scrape_each_source(input_dir, crawls, resume, obey_robots)
+    harvest, scrapes = _scrape_each_source(input_dir, runs, crawls, kinds, resume, obey_robots)
     was_resumed = F.col("state").isin("open", "complete") & ~F.col("source").isin(*harvest.failed_sources)
     shown = [*CRAWL, "source", "checkpoint_id", "state", "saved_records", "first_url", "first_page"]
     harvest = replace(harvest, resumed=checkpoints.heads.where(was_resumed).select(shown))
@@ -158,11 +197,16 @@ def harvest_resumed(
 
 
 def _scrape_each_source(
-    input_dir: str, crawls: DataFrame, scrape: Callable[[DataFrame, DataFrame, Source], Scrape], obey_robots: bool
+    input_dir: str,
+    runs: DataFrame,
+    crawls: DataFrame,
+    kinds: Sequence[Source],
+    scrape: Callable[[DataFrame, DataFrame, Source], Scrape],
+    obey_robots: bool,
 ) -> tuple[Harvest, list[Scrape]]:
     """Parse and walk each source inside its failure guard. Also returns the scrapes that went well."""
     spark = crawls.sparkSession
-    captures, scrapes = read_for_parsing(spark, input_dir, "page_captures"), {}
+    captures, scrapes = of_runs(read_for_parsing(spark, input_dir, "page_captures"), list(sources_taken(runs))), {}
     if obey_robots:
         rules = materialize(robots.binding_rules(read_if_present(spark, input_dir, "robots_files")))
         captures = robots.allowed_captures(captures, rules)
@@ -171,9 +215,10 @@ def _scrape_each_source(
         scrapes[source.name] = scrape(captures, crawls, source)
         return scrapes[source.name].records().withColumnRenamed("fetched_at", "collected_at")
 
-    checked, failures = check_each_source(spark, scraped, with_evidence)
+    checked, failures = check_each_source(spark, scraped, sources=kinds)
     sound = [scrapes[name] for name in scrapes if name not in failures]
     failed = union_all([empty_frame(spark, _FAILED_PAGES), *(done.missing_pages() for done in sound)])
     if obey_robots:
         failed = robots.with_outcome(failed.withColumn("ok", F.lit(False)), rules)
-    return Harvest(checked, failures, crawls.where(~F.col("source").isin(*failures)), failed), sound
+    unparsed = union_all([empty_frame(spark, UNPARSED_PAGE), *(done.unparsed_pages() for done in sound)])
+    return Harvest(checked, failures, crawls.where(~F.col("source").isin(*failures)), failed, unparsed), sound

@@ -1,25 +1,40 @@
 """The delivered records, cleaned and validated, as most jobs start from them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.errors import SPARK_ERRORS, headline
+from shelfsift.errors import headline
 from shelfsift.operators.duplicates import keep_first
 from shelfsift.operators.fetches import is_failed_page, request_outcomes
 from shelfsift.operators.kinds import SOURCES, Source, union_all
 from shelfsift.operators.ordering import number_within_runs
-from shelfsift.operators.skew import salted_join
-from shelfsift.operators.validation import is_valid
-from shelfsift.schemas import CRAWL_ORDER, CRAWL_URL, LISTED_RECORD, TABLES
-from shelfsift.sources.tables import empty_frame, read_for_parsing, read_if_present, read_table
+from shelfsift.operators.skew import join_runs, salted_join
+from shelfsift.operators.validation import is_valid, with_evidence
+from shelfsift.schemas import CRAWL_ORDER, CRAWL_URL, LISTED_RECORD, LISTED_TYPES, ddl
+from shelfsift.settings import within_page_cap
+from shelfsift.sources.registry import RecordSource, source_names
+from shelfsift.sources.tables import (
+    empty_frame,
+    of_runs,
+    read_for_parsing,
+    read_if_present,
+    read_table,
+    stream_for_parsing,
+)
 from shelfsift.workspace import run_together, stage
 
 log = logging.getLogger(__name__)
 
+AnySource = TypeVar("AnySource", Source, RecordSource)
+
+_CHECKED_TYPES = {**LISTED_TYPES, "collected_at": "timestamp", "cleaning_error": "boolean", "reasons": "array<string>"}
+
 
 def raw_records(spark: SparkSession, input_dir: str, source: Source) -> DataFrame:
     """The rows that the collectors delivered for a source."""
@@ -37,6 +52,11 @@ def checked_records(spark: SparkSession, input_dir: str, sources: Sequence[Sourc
     return union_all(source.check(raw_records(spark, input_dir, source)) for source in sources)
 
 
+def checked_stream(spark: SparkSession, input_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """``checked_records`` as a stream."""
+    return union_all(source.check(stream_for_parsing(spark, input_dir, source.raw_table)) for source in sources)
+
+
 def valid_records(spark: SparkSession, input_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """The rows that pass cleaning and validation, duplicates included."""
     return checked_records(spark, input_dir, sources).where(is_valid())
@@ -57,30 +77,58 @@ def logged_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return request_outcomes(read_table(spark, input_dir, "fetch_log"), read_table(spark, input_dir, "crawl_runs"))
 
 
-def logged_failures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The pages that failed by the fetch log, each with its site's ``source``."""
-    failed = logged_requests(spark, input_dir).where(is_failed_page())
+def logged_failures(spark: SparkSession, input_dir: str, run_ids: Sequence[int] | None = None) -> DataFrame:
+    """The pages that failed by the fetch log, of all runs or the given ones, each with its site's ``source``."""
+    log_rows = of_runs(read_table(spark, input_dir, "fetch_log"), run_ids)
+    failed = request_outcomes(log_rows, read_table(spark, input_dir, "crawl_runs")).where(is_failed_page())
     sources = read_if_present(spark, input_dir, "sites").select("site_id", "source")
-    named = salted_join(failed, sources, ["site_id"], "left", sized_by=read_table(spark, input_dir, "fetch_log"))
+    named = salted_join(failed, sources, ["site_id"], "left", sized_by=log_rows)
     return named.select(*CRAWL_URL, "source", "purpose", "outcome", "final_status")
 
 
+def taken_records(raw: DataFrame, source: Source, runs: DataFrame, run_ids: Sequence[int]) -> DataFrame:
+    """A source's raw rows in the given runs, as far as their options ask for pages and descriptions."""
+    rows = join_runs(of_runs(raw, run_ids), runs).where(within_page_cap(F.col("page_num")))
+    if description := source.fields.get("description"):
+        rows = rows.withColumn(description, F.when(F.col("with_details"), F.col(description)))
+    return rows.select(raw.columns)
+
+
 def check_each_source(
-    spark: SparkSession, read: Callable[[Source], DataFrame], narrow: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    read: Callable[[AnySource], DataFrame],
+    narrow: Callable[[DataFrame], DataFrame] = with_evidence,
+    sources: Sequence[AnySource] = SOURCES,
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Check and stage the sources apart, so that one that fails gives no rows and stops no other.
+    """Check and stage the sources apart, so that one that fails, in whatever way, gives no rows and stops no other.
 
     ``read`` gives a source's raw rows, and ``narrow`` picks what to keep of the checked ones. Returns
-    these rows of all sources, and the error of each source that failed.
+    these rows of all sources, with the columns of ``DATASET_ORDER``, and the error of each source that failed.
     """
-    failures = {}
+    names, failures = source_names(sources), {}
+
+    def placed(checked: DataFrame, source: AnySource) -> DataFrame:
+        kept = [name for name in checked.columns if name in _CHECKED_TYPES or name.startswith("raw_")]
+        place = {"source_no": F.lit(names.index(source.name)), "row_no": F.monotonically_increasing_id()}
+        return narrow(checked.select(kept)).withColumns(place)
 
-    def check(source: Source) -> DataFrame:
+    def check(source: AnySource) -> DataFrame:
         try:
-            return stage(narrow(source.check(read(source))))
-        except SPARK_ERRORS as error:
+            return stage(placed(source.check(read(source)), source))
+        except Exception as error:
             log.exception("The source %s failed and gives no rows", source.name)
             failures[source.name] = headline(error)
-            return narrow(source.check(empty_frame(spark, TABLES[source.raw_table])))
+            return placed(empty_frame(spark, ddl(_CHECKED_TYPES)), source)
+
+    staged = run_together(spark, *(partial(check, source) for source in sources))
+    return union_all(_with_agreeing_evidence(staged)), {name: failures[name] for name in names if name in failures}
+
 
-    return union_all(run_together(spark, *(partial(check, source) for source in SOURCES))), failures
+def _with_agreeing_evidence(frames: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """Turn a scraped field into text where the sources give it different types."""
+    fields = [list(frame.schema["scraped"].dataType) if "scraped" in frame.columns else [] for frame in frames]
+    typings = Counter(name for name, _ in {(field.name, field.dataType) for own in fields for field in own})
+    for frame, own in zip(frames, fields, strict=True):
+        for name in (field.name for field in own if typings[field.name] > 1):
+            frame = frame.withColumn("scraped", F.col("scraped").withField(name, F.col("scraped")[name].cast("string")))
+        yield frame

@@ -94,4 +94,4 @@ def external_database_upsert(spark: SparkSession, input_dir: str, database_url:
     The table and its index are created if they are missing. Returns what each load did.
     """
     final = materialize(final_records(spark, input_dir).select(*RUN_RECORD, *CANONICAL))
-    return load_into_database(final, read_table(spark, input_dir, "crawl_runs"), database_url)
+    return load_into_database(final, read_table(spark, input_dir, "crawl_runs"), database_url).drop("is_settled")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from shelfsift.functions.binding import with_computed
 from shelfsift.functions.text import fingerprint
 from shelfsift.operators import storing
-from shelfsift.operators.duplicates import RUN_RECORD
+from shelfsift.operators.duplicates import RUN_RECORD, keep_first
 from shelfsift.operators.ordering import first_per_group
 from shelfsift.operators.skew import join_runs
 from shelfsift.operators.validation import is_valid, reasons
+from shelfsift.plans.harvest import harvest_deliveries
 from shelfsift.plans.inputs import final_records, numbered_records, valid_records
 from shelfsift.schemas import CANONICAL, STORED
+from shelfsift.settings import RunOptions, sources_taken
 from shelfsift.sources.exports import write_csv_per_run, write_json, write_json_per_run
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.tables import read_if_present, read_table
@@ -59,7 +61,32 @@ def store_load_report(spark: SparkSession, input_dir: str, output_dir: str | Non
     outcomes = store.load(final, read_table(spark, input_dir, "crawl_runs"))
     with publish(spark, folder, "loads") as loads:
         write_json_per_run(outcomes, f"{loads}/report")
-    return outcomes
+    return outcomes.drop("is_settled")
+
+
+def load_lacking_sources(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Load into the record table those sources of each run that it lacks, and that can be read now.
+
+    Call it as often as needed with one ``output_dir``: while a source is down the other is loaded, and once it is
+    back the runs are completed. The records are those of ``partial_run_dataset``. Rows of a run and source that is
+    loaded are not read again. What one call loads of a run is all or nothing; if it fails, earlier loads stay and the
+    next call tries again.
+
+    Returns a row per run and source, as in ``RecordStore.load_sources``. The report in ``loads`` adds each ``error``.
+    """
+    folder = job_folder(spark, output_dir, "load_lacking_sources")
+    store, runs = _open_store(spark, input_dir, folder), options.apply(read_table(spark, input_dir, "crawl_runs"))
+    wanted = sources_taken(runs)
+    harvest = harvest_deliveries(spark, input_dir, runs, store.lacking(wanted))
+    outcomes = store.load_sources(keep_first(harvest.checked.where(is_valid())), runs, wanted, harvest.failed_sources)
+    for source, error in harvest.failed_sources.items():
+        is_down = (F.col("source") == source) & (F.col("status") == "unreadable")
+        outcomes = outcomes.withColumn("error", F.when(is_down, error).otherwise(F.col("error")))
+    with publish(spark, folder, "loads") as loads:
+        write_json_per_run(outcomes, f"{loads}/report")
+    return outcomes.drop("error")
 
 
 def backfill_failed_loads(

@@ -5,83 +5,140 @@ Each step is committed before the next begins, under the job's folder: ``dataset
 files, and the state never ahead of the new records. A failed load shows in the report and stops nothing.
 
 Each site has its own state, which only a crawl without failed page or page cap replaces. A record is new if no
-site's state had it before its run. Pass the published ``state`` folder as ``state_dir`` to go on from it.
-``use_state`` and ``use_store`` switch the two steps; by default they are off for runs with a page cap.
+site's state had it before its run. ``use_state`` and ``use_store`` switch the two steps; by default they are off for
+runs with a page cap.
+
+A call handles only the runs after the last finished one, which ``progress`` remembers with its state. It reads no row
+of an earlier run and leaves their files alone; ``sources.versions.current_runs`` finds each run's files. If a source
+could not be read, or a load failed for a reason that may pass, the call publishes what it has but does not count its
+runs as finished. The next call does them again, and ends as if nothing had happened.
+
+- ``max_runs`` limits the runs of one call.
+- ``redo_from`` goes back to the call that handled that run, say for rows that came late. Loads that were made stay;
+  ``backfill_failed_loads`` adds such rows to the record table.
+- ``state_dir`` names a published ``state`` folder to go on from instead, such as that of another output folder.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.operators import incremental, reports
 from shelfsift.operators.duplicates import RUN_RECORD
 from shelfsift.operators.incremental import CHANGE_COUNTS
+from shelfsift.operators.kinds import union_all
+from shelfsift.operators.parsers import PageParser, parsed_by
 from shelfsift.operators.profiling import quality_documents
 from shelfsift.operators.validation import is_valid
 from shelfsift.plans.harvest import Checkpointing, Harvest, harvest_deliveries, harvest_resumed
 from shelfsift.plans.inputs import logged_failures
 from shelfsift.schemas import CRAWL
-from shelfsift.settings import RunOptions, is_capped
+from shelfsift.settings import RunOptions, is_capped, sources_taken
+from shelfsift.sources.cursor import Cursor, Progress
 from shelfsift.sources.database import load_into_database
 from shelfsift.sources.exports import write_new_records, write_report
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.state import read_state, write_state
-from shelfsift.sources.tables import read_if_present, read_table
+from shelfsift.sources.tables import of_runs, read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import job_folder, materialize, run_together, stage
+from shelfsift.workspace import job_folder, materialize, qualified, run_together, stage
 
 
 @dataclass(frozen=True)
-class _WholeRun:
-    """Where a whole run reads and writes. ``runs`` has the switches as the columns ``use_state`` and ``use_store``."""
+class _Due:
+    """The ``runs`` of one call, with the switches as columns, their ids, and the cursor that they come after."""
 
     runs: DataFrame
+    run_ids: list[int]
+    after: Cursor
+
+
+@dataclass(frozen=True)
+class _WholeRun:
+    """Where a whole run reads and writes, and which of the reports' columns come first in its summary."""
+
+    spark: SparkSession
     input_dir: str
     folder: str
-    state_dir: str | None
     database_url: str | None
-
-    def finish(self, harvest: Harvest) -> DataFrame:
-        """Do all steps, and return the runs' reports."""
-        spark, switches = self.runs.sparkSession, self.runs.select("run_id", "use_state", "use_store").collect()
+    shown_first: tuple[str, ...] = ()
+
+    def go_on(
+        self,
+        runs: DataFrame,
+        gather: Callable[[_Due], Harvest],
+        state_dir: str | None,
+        max_runs: int | None,
+        redo_from: int | None,
+    ) -> DataFrame:
+        """Handle the runs that are due, and return the summaries of all runs so far."""
+        if max_runs is not None and max_runs < 1:
+            raise ValueError(f"max_runs must be at least 1, not {max_runs}")
+        progress = _progress(self.spark, self.folder)
+        cursor = progress.cursor(state_dir and qualified(self.spark, state_dir), redo_from)
+        run_ids = sorted(filter(cursor.is_before, sources_taken(runs)))[:max_runs]
+        if not run_ids and (summaries := progress.summaries()) is not None:
+            return summaries
+        due = _Due(of_runs(runs, run_ids), run_ids, cursor)
+        documents, cursor = self._finish(due, gather(due))
+        changes = [f"incremental.{name}" for name in ("sites_published", *CHANGE_COUNTS)]
+        load = [f"load.{name}" for name in ("status", "inserted", "updated", "stored_rows")]
+        shown = ["run_id", *self.shown_first, "totals.*", "failed_pages", "had_failures", *changes, *load, "succeeded"]
+        return progress.record(cursor, documents.select(shown))
+
+    def _finish(self, due: _Due, harvest: Harvest) -> tuple[DataFrame, Cursor]:
+        """Do all steps. Returns the runs' reports, and the cursor for the next call."""
+        spark, runs = self.spark, due.runs
+        switches = runs.select("run_id", "use_state", "use_store").collect()
         compared = [run["run_id"] for run in switches if run["use_state"]]
         is_compared = F.col("run_id").isin(compared)
         with publish(spark, self.folder, "datasets") as folder:
             written, state, current = run_together(
                 spark,
-                lambda: harvest.write_records(folder, self.runs),
-                lambda: stage(read_state(spark, self.input_dir, self.state_dir).where(F.lit(bool(compared)))),
+                lambda: harvest.write_records(folder, runs),
+                lambda: stage(read_state(spark, self.input_dir, due.after.state_dir).where(F.lit(bool(compared)))),
                 lambda: stage(harvest.checked.where(is_valid() & is_compared).select(*CRAWL, "fingerprint").distinct()),
             )
-            failed_pages, final = written.listings[reports.FAILED_URLS], written.final.where(is_compared)
-            crawls = harvest.crawls.where(is_compared)
-            schedule = materialize(incremental.site_schedule(crawls, failed_pages, self.runs))
+            troubles = (written.listings.get(name) for name in (reports.FAILED_URLS, reports.UNPARSED_PAGES))
+            troubled = union_all(pages.select(CRAWL) for pages in troubles if pages is not None)
+            final = written.final.where(is_compared)
+            schedule = materialize(incremental.site_schedule(harvest.crawls.where(is_compared), troubled, runs))
             known = stage(incremental.known_to_any_site(current, state, schedule, compared))
             write_new_records(final.join(known, RUN_RECORD, "left_anti"), f"{folder}/new_records", compared)
-        changes = incremental.changes_against(known, final, schedule, self.runs)
+        changes = incremental.changes_against(known, final, schedule, runs)
         described = reports.with_section(written.reports, "incremental", changes)
+        disabled = [run["run_id"] for run in switches if not run["use_store"]]
         loads, profiled = run_together(
             spark,
-            lambda: self._load(written.final, [run["run_id"] for run in switches if not run["use_store"]]),
-            lambda: materialize(described.join(quality_documents(written.final, self.runs), "run_id")),
+            lambda: self._load(written.final, runs, disabled, list(harvest.failed_sources)),
+            lambda: materialize(described.join(quality_documents(written.final, runs), "run_id")),
         )
         documents = materialize(reports.with_section(profiled, "load", loads))
         with publish(spark, self.folder, "reports") as folder:
             write_report(documents, f"{folder}/report", **written.listings)
+        is_settled = bool(due.run_ids) and not harvest.failed_sources and loads.where(~F.col("is_settled")).isEmpty()
+        cursor = replace(due.after, last_run=due.run_ids[-1]) if is_settled else due.after
         if compared:
             with publish(spark, self.folder, "states") as folder:
-                write_state(incremental.last_site_states(current, state, schedule), f"{folder}/state")
-        return documents
+                state_dir = qualified(spark, f"{folder}/state")
+                write_state(incremental.last_site_states(current, state, schedule), state_dir)
+                cursor = replace(cursor, state_dir=state_dir) if is_settled else cursor
+                cursor.save(spark, state_dir)
+        return documents, cursor
 
-    def _load(self, final: DataFrame, disabled: list[int]) -> DataFrame:
-        spark = final.sparkSession
+    def _load(self, final: DataFrame, runs: DataFrame, disabled: list[int], unreadable: list[str]) -> DataFrame:
         if self.database_url:
-            return load_into_database(final, self.runs, self.database_url, disabled).withColumn(
-                "stored_rows", F.lit(None).cast("bigint")
-            )
-        initial = read_if_present(spark, self.input_dir, "stored_records")
-        return RecordStore(spark, f"{self.folder}/records", initial).load(final, self.runs, disabled)
+            loads = load_into_database(final, runs, self.database_url, disabled)
+            return loads.withColumn("stored_rows", F.lit(None).cast("bigint"))
+        initial = read_if_present(self.spark, self.input_dir, "stored_records")
+        store = RecordStore(self.spark, f"{self.folder}/records", initial)
+        return store.load(final, runs, disabled, sources_taken(runs), unreadable)
+
+
+def _progress(spark: SparkSession, folder: str) -> Progress:
+    return Progress(spark, f"{folder}/progress")
 
 
 def _switched_runs(spark: SparkSession, input_dir: str, options: RunOptions, **switches: bool | None) -> DataFrame:
@@ -89,12 +146,6 @@ def _switched_runs(spark: SparkSession, input_dir: str, options: RunOptions, **s
     return options.apply(read_table(spark, input_dir, "crawl_runs")).withColumns(settings)
 
 
-def _summary(documents: DataFrame, *first: Column | str) -> DataFrame:
-    changes = [f"incremental.{name}" for name in ("sites_published", *CHANGE_COUNTS)]
-    load = [f"load.{name}" for name in ("status", "inserted", "updated", "stored_rows")]
-    return documents.select("run_id", *first, "totals.*", "failed_pages", "had_failures", *changes, *load, "succeeded")
-
-
 def delivered_run(
     spark: SparkSession,
     input_dir: str,
@@ -104,17 +155,47 @@ def delivered_run(
     use_store: bool | None = None,
     state_dir: str | None = None,
     database_url: str | None = None,
+    max_runs: int | None = None,
+    redo_from: int | None = None,
 ) -> DataFrame:
-    """The whole run over the delivered records that each run asked for, with failed pages from the fetch log.
+    """The whole run over the delivered records that each new run asked for, with failed pages from the fetch log.
 
-    With ``database_url``, the records go there instead of into ``records``. Returns one summary row per run.
+    With ``database_url``, the records go there instead of into ``records``. Returns one summary row per run, for
+    those of earlier calls too.
     """
+
+    def gather(due: _Due) -> Harvest:
+        harvest, failed = run_together(
+            spark,
+            lambda: harvest_deliveries(spark, input_dir, due.runs),
+            lambda: logged_failures(spark, input_dir, due.run_ids),
+        )
+        return replace(harvest, failed_pages=failed)
+
     runs = _switched_runs(spark, input_dir, options, use_state=use_state, use_store=use_store)
-    harvest, failed = run_together(
-        spark, lambda: harvest_deliveries(spark, input_dir, runs), lambda: logged_failures(spark, input_dir)
-    )
-    whole_run = _WholeRun(runs, input_dir, job_folder(spark, output_dir, "delivered_run"), state_dir, database_url)
-    return _summary(whole_run.finish(replace(harvest, failed_pages=failed)))
+    whole_run = _WholeRun(spark, input_dir, job_folder(spark, output_dir, "delivered_run"), database_url)
+    return whole_run.go_on(runs, gather, state_dir, max_runs, redo_from)
+
+
+def delivered_backlog(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: RunOptions = RunOptions(),
+    max_runs: int = 4,
+) -> DataFrame:
+    """Work off all runs that wait for ``delivered_run``, ``max_runs`` at a time, into that job's folder.
+
+    The outputs are those of one call. But a stop loses only one portion, and the state is copied only once per run of
+    a portion. The work ends early at a portion that does not finish, as when a source is down.
+    """
+    output_dir = output_dir or job_folder(spark, None, "delivered_backlog")
+    folder = job_folder(spark, output_dir, "delivered_run")
+    while True:
+        before = _progress(spark, folder).cursor()
+        summaries = delivered_run(spark, input_dir, output_dir, options, max_runs=max_runs)
+        if _progress(spark, folder).cursor() == before:
+            return summaries
 
 
 def complete_run(
@@ -130,15 +211,24 @@ def complete_run(
     resume: bool = True,
     save_checkpoints: bool = True,
     checkpoints_dir: str | None = None,
+    parser: PageParser | None = None,
+    max_runs: int | None = None,
+    redo_from: int | None = None,
 ) -> DataFrame:
-    """The whole run over captured HTML, going on from page checkpoints and under the sites' robots rules.
+    """The whole run over each new run's captured HTML, going on from page checkpoints and under robots rules.
 
     The records are those of ``resumed_run``, less the pages that ``robots_bound_crawl`` finds disallowed. The report
-    lists the resumed crawls, and each failed page with the rule that refused it, if one did. With ``database_url``,
-    the records go there instead of into ``records``. Returns one summary row per run.
+    lists the resumed crawls, the unparsed pages, and each failed page with the rule that refused it, if one did. With
+    ``database_url``, the records go there instead of into ``records``. Returns one summary row per run, for those of
+    earlier calls too.
     """
+
+    def gather(due: _Due) -> Harvest:
+        resume_from = (checkpoints_dir or input_dir) if resume else None
+        checkpointing = Checkpointing(resume_from, save_checkpoints, due.after.later_runs())
+        return harvest_resumed(spark, input_dir, due.runs, parsed_by(parser), checkpointing, obey_robots)
+
     runs = _switched_runs(spark, input_dir, options, use_state=use_state, use_store=use_store)
-    resume_from = (checkpoints_dir or input_dir) if resume else None
-    harvest = harvest_resumed(spark, input_dir, runs, Checkpointing(resume_from, save_checkpoints), obey_robots)
-    whole_run = _WholeRun(runs, input_dir, job_folder(spark, output_dir, "complete_run"), state_dir, database_url)
-    return _summary(whole_run.finish(harvest), "start_time", "end_time", "duration_seconds")
+    times = ("start_time", "end_time", "duration_seconds")
+    whole_run = _WholeRun(spark, input_dir, job_folder(spark, output_dir, "complete_run"), database_url, times)
+    return whole_run.go_on(runs, gather, state_dir, max_runs, redo_from)

@@ -49,7 +49,19 @@ CRAWL_PAGE = [*CRAWL, "page_num"]
 CRAWL_ORDER = ["source", "site_id", "page_num", "pos", "record_id"]
 
 # A canonical record with its identity and the place where it was listed.
-LISTED_RECORD = ["run_id", "fingerprint", "site_id", "page_num", "pos", "record_id", *CANONICAL]
+LISTED_TYPES = {
+    "run_id": "bigint",
+    "fingerprint": "string",
+    "site_id": "bigint",
+    "page_num": "int",
+    "pos": "int",
+    "record_id": "bigint",
+    **CANONICAL_TYPES,
+}
+LISTED_RECORD = list(LISTED_TYPES)
+
+# A dataset's order: crawl order, with the sources as they were listed. ``row_no`` tells a row's copies apart.
+DATASET_ORDER = ["source_no", *CRAWL_ORDER[1:], "row_no"]
 
 
 def ddl(types: dict[str, str]) -> str:

@@ -56,6 +56,12 @@ def run_takes(source: Column) -> Column:
     return (F.col("sources") == source) | (F.col("sources") == BOTH_SOURCES)
 
 
+def sources_taken(runs: DataFrame) -> dict[int, list[str]]:
+    """For each run, the sources that its options ask for."""
+    options = runs.select("run_id", "sources").collect()
+    return {run_id: [name for name in SOURCE_NAMES if sources in (name, BOTH_SOURCES)] for run_id, sources in options}
+
+
 def within_page_cap(page_num: Column) -> Column:
     """Whether the run's ``max_pages`` option, if it has one, allows a page."""
     return F.col("max_pages").isNull() | (page_num <= F.col("max_pages"))

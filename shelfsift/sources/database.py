@@ -125,20 +125,24 @@ class Database:
 def load_into_database(
     final: DataFrame, runs: DataFrame, database_url: str, disabled: Collection[int] = ()
 ) -> DataFrame:
-    """Upsert the materialized ``final`` records run by run. A failed load is reported and stops nothing."""
+    """Upsert the materialized ``final`` records run by run. A failed load is reported and stops nothing.
+
+    A run ``is_settled`` unless its load failed for a reason that may pass.
+    """
     database, outcomes = Database(final.sparkSession, database_url), []
     for run_id, now_us in sorted(runs.select("run_id", F.unix_micros("started_at")).collect()):
         if run_id in disabled:
-            outcomes.append((run_id, "disabled", None, None, None))
+            outcomes.append((run_id, "disabled", None, None, None, True))
             continue
         records = final.where(F.col("run_id") == run_id)
+        is_refused = not records.where(F.size(misfits()) > 0).isEmpty()
         try:
-            if not records.where(F.size(misfits()) > 0).isEmpty():
+            if is_refused:
                 raise DatabaseError("A record has a price that the table cannot hold")
             counts = database.upsert(as_stored(records, F.timestamp_micros(F.lit(now_us))))
-            outcomes.append((run_id, "success", *counts, None))
+            outcomes.append((run_id, "success", *counts, None, True))
         except DatabaseError as error:
             log.error("Run %s was not loaded: %s", run_id, error)
-            outcomes.append((run_id, "failed", None, None, str(error)))
-    schema = "run_id bigint, status string, inserted bigint, updated bigint, error string"
+            outcomes.append((run_id, "failed", None, None, str(error), is_refused))
+    schema = "run_id bigint, status string, inserted bigint, updated bigint, error string, is_settled boolean"
     return local_frame(final.sparkSession, schema, outcomes)

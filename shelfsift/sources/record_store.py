@@ -1,122 +1,282 @@
-"""The lasting record table, into which each run's dataset is upserted by fingerprint."""
+"""The lasting record table, into which each run's dataset is upserted by fingerprint.
+
+Each load is one commit, which writes only its own records and notes the run and the sources that it holds. So when a
+source was down, a later call knows what is missing. There are two ways to go on meanwhile:
+
+- ``load`` keeps each run all or nothing. What it loads during the outage is a *draft*: readers see it, and when the
+  source is back the whole run takes its place, or is refused and takes it away. No trace of the outage remains.
+- ``load_sources`` loads what it can for good, and later adds the rest. Nothing is processed twice.
+"""
 
 import json
 import logging
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.skew import having_keys, join_runs
 from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs
-from shelfsift.schemas import STORED, TABLES
+from shelfsift.schemas import SOURCE_NAMES, STORED, TABLES
+from shelfsift.sources.buckets import BucketedTable
 from shelfsift.sources.tables import empty_frame, local_frame
-from shelfsift.sources.versions import ChangeTable
 from shelfsift.workspace import materialize, run_together, stage
 
 log = logging.getLogger(__name__)
 
 LOAD_SCHEMA = (
-    "run_id bigint, status string, offered bigint, inserted bigint, updated bigint, stored_rows bigint, error string"
+    "run_id bigint, status string, offered bigint, inserted bigint, updated bigint, stored_rows bigint, error string, "
+    "is_settled boolean"
+)
+SOURCE_LOAD_SCHEMA = (
+    "run_id bigint, source string, status string, inserted bigint, updated bigint, stored_rows bigint, error string"
 )
 
 _INITIAL = "initial"
 _RUN = "run-"
 _COLUMNS = [*STORED, "first_run", "last_run"]
+_SCHEMA = f"{TABLES['stored_records']}, first_run bigint, last_run bigint, draft string"
+
+
+@dataclass
+class Load:
+    """The note of one commit: some ``sources`` of a run, and the labels of the drafts that it ``replaces``.
+
+    ``missing`` are the run's sources that the table still lacks afterwards. The counts are per source.
+    """
+
+    run_id: int
+    sources: list[str]
+    missing: list[str]
+    is_draft: bool = False
+    replaces: list[str] = field(default_factory=list)
+    offered: dict[str, int] = field(default_factory=dict)
+    inserted: dict[str, int] = field(default_factory=dict)
+    rows_before: int = 0
+
+    @property
+    def rows_after(self) -> int:
+        """The table's size after the load."""
+        return self.rows_before + sum(self.inserted.values())
+
+
+@dataclass
+class _Turn:
+    """A run's turn in one call. A load that ``is_refused`` would fail again; another error may pass."""
+
+    load: Load
+    is_loaded: bool = False
+    is_refused: bool = False
+    error: str | None = None
 
 
 class RecordStore:
-    """Each run is one commit that writes only its own records, with its counts; readers merge the commits.
+    """A row remembers the runs that saw it first and last, so the table is the same in whatever order loads arrive.
 
-    A row remembers the runs that saw it first and last, so the table is the same in whatever order runs arrive.
+    The rows lie in buckets by fingerprint. A load shuffles its own records, and of the table only scans the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
         """Open the table at ``path``. If it is missing, the first write or ``read`` creates it from ``initial``."""
-        schema = f"{TABLES['stored_records']}, first_run bigint, last_run bigint"
-        self._table = ChangeTable(spark, path, schema, merge_loads)
-        self._initial = empty_frame(spark, schema)
-        if initial is not None:
-            self._initial = self._initial.unionByName(initial, allowMissingColumns=True)
+        self._table = BucketedTable(spark, path, _SCHEMA, "fingerprint", self._compacted)
+        self._nothing = empty_frame(spark, _SCHEMA)
+        self._initial = self._nothing if initial is None else self._nothing.unionByName(initial, True)
+        self._loads: dict[str, Load] = {}
+        for version in self._table.versions:
+            if version.label.startswith(_RUN):
+                self._remember(version.label, Load(**json.loads(self._table.note_of(version))))
 
     def read(self) -> DataFrame:
         """One row per fingerprint, as of the last commit."""
-        return self._created().read().select(STORED)
+        return merge_loads(self._in_force(self._created().changes())).select(STORED)
 
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of the runs that have not been applied."""
-        return rows.where(~F.col("run_id").isin(list(self._saved_counts())))
+        """The rows of the runs that have not been applied in full."""
+        applied = [load.run_id for load in self._loads.values() if not load.missing and not load.is_draft]
+        return rows.where(~F.col("run_id").isin(applied))
+
+    def lacking(self, wanted: Mapping[int, Sequence[str]]) -> dict[int, list[str]]:
+        """Of the sources ``wanted`` for each run, those that are not loaded for good."""
+        return {run_id: self._planned(run_id, sources, (), False).sources for run_id, sources in wanted.items()}
 
-    def load(self, final: DataFrame, runs: DataFrame, disabled: Collection[int] = ()) -> DataFrame:
+    def load(
+        self,
+        final: DataFrame,
+        runs: DataFrame,
+        disabled: Collection[int] = (),
+        wanted: Mapping[int, Sequence[str]] | None = None,
+        unreadable: Collection[str] = (),
+    ) -> DataFrame:
         """Upsert the ``final`` records of each run not yet applied, in order and all or nothing, and say how it went.
 
         A run with a price that does not fit has 'failed' and is passed over. Any other error fails the run and
         leaves the later ones 'pending', so the next call goes on there. The runs in ``disabled`` are only listed.
+
+        A run is 'partial' if one of its ``wanted`` sources, by default all, is ``unreadable``. It and all later runs
+        are loaded as drafts. A run ``is_settled`` if calling again could not change its outcome.
         """
-        counts, run_ids = self._saved_counts(), sorted(row["run_id"] for row in runs.select("run_id").collect())
-        due = [run_id for run_id in run_ids if run_id not in counts and run_id not in disabled]
-        stage_offers = partial(stage, _as_rows(final.where(F.col("run_id").isin(due)), runs), "run_id")
-        offers, *_ = run_together(final.sparkSession, stage_offers, *([self._created] if due else []))
-        sizes = offers.groupBy("run_id").agg(F.count("*"), F.count_if("is_misfit")).collect()
-        offered = {run_id: size for run_id, size, _ in sizes}
-        errors = {
-            run_id: f"{too_dear} of its records have a price that the record table cannot hold"
-            for run_id, _, too_dear in sizes
-            if too_dear
-        }
-        loadable = [run_id for run_id in due if run_id not in errors]
-        growth = self._first_holders(offers.where(F.col("run_id").isin(loadable)))
-        size = growth.get(None, 0)
-        for run_id in loadable:
-            own = [offered.get(run_id, 0), growth.get(run_id, 0), size]
-            try:
-                rows = offers.where(F.col("run_id") == run_id).select(_COLUMNS)
-                self._table.commit(rows, f"{_RUN}{run_id}", json.dumps(own))
-            except SPARK_ERRORS as error:
-                errors[run_id] = headline(error)
-                break
-            counts[run_id], size = own, size + growth.get(run_id, 0)
+        run_ids = sorted(row["run_id"] for row in runs.select("run_id").collect())
+        turns, is_draft = {}, False
+        for run_id in (run_id for run_id in run_ids if run_id not in disabled):
+            sources = SOURCE_NAMES if wanted is None else wanted[run_id]
+            is_draft = is_draft or bool(self._planned(run_id, sources, unreadable, False).missing)
+            turns[run_id] = _Turn(self._planned(run_id, sources, unreadable, is_draft))
+        size = self._take_turns(final, runs, list(turns.values()))
 
         def outcome(run_id: int) -> tuple:
-            if run_id in counts:
-                records, inserted, size_before = counts[run_id]
-                return run_id, "success", records, inserted, records - inserted, size_before + inserted, None
-            if run_id in errors:
-                log.error("Run %s was not loaded: %s", run_id, errors[run_id])
-            status = "failed" if run_id in errors else "disabled" if run_id in disabled else "pending"
-            stored_rows = min((before for later, (*_, before) in counts.items() if later > run_id), default=size)
-            return run_id, status, offered.get(run_id, 0), None, None, stored_rows, errors.get(run_id)
+            later = (load.rows_before for load in self._loads.values() if load.run_id > run_id)
+            turn, held, rows = turns.get(run_id), list(self._loads_of(run_id).values()), min(later, default=size)
+            if turn is None:
+                return run_id, "disabled", 0, None, None, rows, None, True
+            if turn.load.sources and not turn.is_loaded:
+                status, is_settled = "failed" if turn.error else "pending", turn.is_refused and not turn.load.is_draft
+                return run_id, status, sum(turn.load.offered.values()), None, None, rows, turn.error, is_settled
+            offered = sum(sum(load.offered.values()) for load in held)
+            inserted = sum(sum(load.inserted.values()) for load in held)
+            status, rows = "partial" if turn.load.missing else "success", held[-1].rows_after if held else rows
+            return run_id, status, offered, inserted, offered - inserted, rows, None, not turn.load.is_draft
 
         return local_frame(final.sparkSession, LOAD_SCHEMA, list(map(outcome, run_ids)))
 
+    def load_sources(
+        self, final: DataFrame, runs: DataFrame, wanted: Mapping[int, Sequence[str]], unreadable: Collection[str] = ()
+    ) -> DataFrame:
+        """Upsert, run by run, those ``wanted`` sources that are ``lacking`` and readable, together or not at all.
+
+        Returns a row per run and wanted source. Its status is 'already_loaded', 'unreadable', 'failed', 'loaded', or
+        'pending' behind a load that failed for a passing reason. ``stored_rows`` is the size after the run's turn.
+        """
+        turns = [_Turn(self._planned(run_id, wanted[run_id], unreadable, False)) for run_id in sorted(wanted)]
+        self._take_turns(final, runs, turns)
+
+        def outcome(turn: _Turn, source: str) -> tuple:
+            load = turn.load
+            rows = load.rows_after if turn.is_loaded else load.rows_before
+            if source not in load.sources:
+                return "unreadable" if source in load.missing else "already_loaded", None, None, rows, None
+            if not turn.is_loaded:
+                return "failed" if turn.error else "pending", None, None, rows, turn.error
+            return "loaded", load.inserted[source], load.offered[source] - load.inserted[source], rows, None
+
+        lines = [(turn.load.run_id, name, *outcome(turn, name)) for turn in turns for name in wanted[turn.load.run_id]]
+        return local_frame(final.sparkSession, SOURCE_LOAD_SCHEMA, lines)
+
     def backfill(self, final: DataFrame, runs: DataFrame) -> DataFrame:
         """Add, in one commit, fitting records that their runs should have loaded. Returns the changed rows."""
         late = materialize(merge_loads(_as_rows(final, runs)))
-        before = materialize(self._created().read(lambda rows: having_keys(rows, late, ["fingerprint"])))
+        before = materialize(merge_loads(having_keys(self._in_force(self._created().changes()), late, ["fingerprint"])))
         changed = materialize(repairs(before, merge_loads(before.unionByName(late))))
         if not changed.isEmpty():
-            self._table.commit(late, f"repair-{len(self._table.versions)}")
+            self._table.commit(_as_draft(late, None), f"repair-{len(self._table.versions)}")
         return changed
 
-    def _created(self) -> ChangeTable:
+    def first_holders(self, offers: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        """The ``count`` of fingerprints that each ``run_id`` and ``source`` of the offers is the first to bring.
+
+        Under nulls, the count of those that the table has, ``without`` some drafts.
+        """
+        offered = offers.select("fingerprint", F.struct("run_id", "source").alias("holder"))
+        stored = self._initial
+        if self._table.versions:
+            stored, offered = self._in_force(self._table.changes(), without), self._table.dealt_alike(offered)
+        known = stored.groupBy("fingerprint").agg(F.count("*").alias("versions"))
+        firsts = offered.groupBy("fingerprint").agg(F.min("holder").alias("holder"))
+        holders = known.join(firsts, "fingerprint", "full").select(F.when(F.isnull("versions"), F.col("holder")))
+        return holders.toDF("holder").groupBy("holder.run_id", "holder.source").count()
+
+    def _planned(self, run_id: int, wanted: Sequence[str], unreadable: Collection[str], is_draft: bool) -> Load:
+        """What a run's turn has to load. A draft adds to the run's drafts; any other load replaces them."""
+        held = self._loads_of(run_id)
+        replaces = [label for label, load in held.items() if load.is_draft and not is_draft]
+        present = {source for label, load in held.items() if label not in replaces for source in load.sources}
+        absent = [source for source in wanted if source not in present]
+        missing = [source for source in absent if source in unreadable]
+        return Load(run_id, [source for source in absent if source not in missing], missing, is_draft, replaces)
+
+    def _take_turns(self, final: DataFrame, runs: DataFrame, turns: list[_Turn]) -> int:
+        """Count all loads at once, commit them in order, and return the table's size at the end."""
+        due = {turn.load.run_id: turn for turn in turns if turn.load.sources}
+        is_due = of_runs_and_sources({run_id: turn.load.sources for run_id, turn in due.items()})
+        stage_offers = partial(stage, _as_rows(final.where(is_due), runs), "run_id")
+        offers, *_ = run_together(final.sparkSession, stage_offers, *([self._created] if due else []))
+        offered, too_dear = Counter(), Counter()
+        for row in offers.groupBy("run_id", "source").agg(F.count("*"), F.count_if("is_misfit")).collect():
+            offered[row[:2]] = row[2]
+            too_dear[row["run_id"]] += row[3]
+        for run_id, count in (+too_dear).items():
+            due[run_id].is_refused = True
+            due[run_id].error = f"{count} of its records have a price that the record table cannot hold"
+        loadable = offers.where(~F.col("run_id").isin(*+too_dear))
+        replaced = [label for turn in due.values() for label in turn.load.replaces]
+        growth = Counter({row[:2]: row["count"] for row in self.first_holders(loadable, replaced).collect()})
+        size, is_interrupted = growth[None, None], False
+        for turn in turns:
+            load = turn.load
+            load.rows_before = size
+            load.offered, load.inserted = (
+                {source: counts[load.run_id, source] for source in load.sources} for counts in (offered, growth)
+            )
+            if load.sources and not is_interrupted:
+                try:
+                    self._commit(turn, offers)
+                except SPARK_ERRORS as error:
+                    turn.error, turn.is_refused, is_interrupted = headline(error), False, True
+            if turn.error:
+                log.error("Run %s was not loaded: %s", load.run_id, turn.error)
+            size = load.rows_after if turn.is_loaded else size
+        return size
+
+    def _commit(self, turn: _Turn, offers: DataFrame) -> None:
+        """Commit a turn's load or, if that is refused, only the withdrawal of its run's drafts."""
+        load, rows = turn.load, offers.where(F.col("run_id") == turn.load.run_id)
+        if turn.is_refused:
+            if not load.replaces:
+                return
+            load, rows = replace(load, sources=[], offered={}, inserted={}), self._nothing
+        label = f"{_RUN}{load.run_id}"
+        if self._table.labelled(label):
+            label = f"{label}.{len(self._table.versions)}"
+        self._table.make_room(load.rows_after)
+        self._table.commit(_as_draft(rows, label if load.is_draft else None), label, json.dumps(asdict(load)))
+        self._remember(label, load)
+        turn.is_loaded = not turn.is_refused
+
+    def _remember(self, label: str, load: Load) -> None:
+        self._loads = {earlier: held for earlier, held in self._loads.items() if earlier not in load.replaces}
+        if load.sources:
+            self._loads[label] = load
+
+    def _loads_of(self, run_id: int) -> dict[str, Load]:
+        return {label: load for label, load in self._loads.items() if load.run_id == run_id}
+
+    def _in_force(self, changes: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        drafts = [label for label, load in self._loads.items() if load.is_draft and label not in without]
+        return changes.where(F.col("draft").isNull() | F.col("draft").isin(drafts))
+
+    def _compacted(self, changes: DataFrame) -> DataFrame:
+        # Each draft stays apart, so that it can still be taken away.
+        return merge_loads(self._in_force(changes), "draft")
+
+    def _created(self) -> BucketedTable:
         if not self._table.versions:
             self._table.commit(self._initial, _INITIAL)
         return self._table
 
-    def _saved_counts(self) -> dict[int, list[int]]:
-        """For each applied run: the records offered, those inserted, and the table's size before it."""
-        loads = (version for version in self._table.versions if version.label.startswith(_RUN))
-        return {int(version.label.removeprefix(_RUN)): json.loads(self._table.note_of(version)) for version in loads}
-
-    def _first_holders(self, offers: DataFrame) -> dict[int | None, int]:
-        """How many fingerprints each run is the first to bring; under None, how many the table has."""
-        stored = self._table.changes() if self._table.versions else self._initial
-        known = stored.select("fingerprint", F.lit(None).cast("bigint").alias("run_id"))
-        first_run = F.min(F.struct("run_id"))["run_id"].alias("run_id")
-        firsts = known.union(offers.select(known.columns)).groupBy("fingerprint").agg(first_run)
-        return dict(firsts.groupBy("run_id").count().collect())
+
+def of_runs_and_sources(sources: Mapping[int, Sequence[str]]) -> Column:
+    """Whether a record is of one of the sources that are listed for its run."""
+    test = F.lit(False)
+    for name in sorted({name for names in sources.values() for name in names}):
+        test |= (F.col("source") == name) & F.col("run_id").isin([run for run in sources if name in sources[run]])
+    return test
+
+
+def _as_draft(rows: DataFrame, label: str | None) -> DataFrame:
+    return rows.select(*_COLUMNS, F.lit(label).cast("string").alias("draft"))
 
 
 def _as_rows(final: DataFrame, runs: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFram
     return _spread(read_table(spark, input_dir, name), input_dir, name)
 
 
+def of_runs(table: DataFrame, run_ids: Sequence[int] | None) -> DataFrame:
+    """The rows of some runs, or of all for None. Unlike a join, this lets a scan skip the files of other runs."""
+    return table if run_ids is None else table.where(F.col("run_id").isin(list(run_ids)))
+
+
 def local_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A few rows, such as one per run, as a frame that lives in the plan and needs no Python worker."""
     spark_schema = StructType.fromDDL(schema)

@@ -78,6 +78,13 @@ def current_output(spark: SparkSession, output_dir: str, job: str) -> str | None
     return versions[-1].path if versions else None
 
 
+def current_runs(spark: SparkSession, output_dir: str, job: str, part: str) -> dict[int, str]:
+    """For a job that publishes only its new runs: each run's latest complete folder ``part/run_id=N``."""
+    versions = VersionedFolder(spark, job_folder(spark, output_dir, job)).versions
+    folders = (folder for version in versions for folder in matching_paths(spark, f"{version.path}/{part}/run_id=*"))
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 class ChangeTable(VersionedFolder):
     """A Parquet table kept as a series of changes, so that a commit costs as much as its own rows.
 
@@ -107,15 +114,18 @@ class ChangeTable(VersionedFolder):
         """
         if not self.labelled(label):
             if self._merge and len(self._since_merge()) > self._merge_every:
-                self._write(self.read(), _MERGED)
+                self.write_merged(self.read())
             self._write(changes, label, note)
         return self.rows_of(self.labelled(label)).drop(VERSION)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as of now. ``narrow`` may pick whole keys, before the work of merging is done."""
-        versions = self._since_merge()
-        rows = narrow(self.rows_of(versions))
-        return (self._merge(rows) if self._merge and len(versions) > 1 else rows).drop(VERSION)
+        rows = narrow(self.changes())
+        return (self._merge(rows) if self._merge and len(self._since_merge()) > 1 else rows).drop(VERSION)
+
+    def write_merged(self, rows: DataFrame) -> None:
+        """Commit the table's rows as ``read`` gave them, so that readers can start from there."""
+        self._write(rows, _MERGED)
 
     def changes(self) -> DataFrame:
         """The rows that ``read`` would merge."""
@@ -137,6 +147,9 @@ class ChangeTable(VersionedFolder):
 
     def _write(self, rows: DataFrame, label: str, note: str = "") -> None:
         with self.new_version(label) as version:
-            rows.withColumn(VERSION, F.lit(version.number)).write.parquet(version.path)
+            self._save(rows.withColumn(VERSION, F.lit(version.number)), version)
             if note:
                 create_file(self.spark, f"{version.path}/{_NOTE}", note)
+
+    def _save(self, rows: DataFrame, version: Version) -> None:
+        rows.write.parquet(version.path)

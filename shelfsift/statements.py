@@ -14,17 +14,22 @@ _SHARED = (
     "checked_rows",
     "valid_rows",
     "final_rows",
+    "taken_rows",
+    "source_loads",
     "offers",
     "state_entries",
     "run_baselines",
     "previous_sets",
     "numbered_attempts",
     "request_rows",
+    "rated_crawls",
     "imported_keys",
+    "run_summaries",
 )
 
 
-def _with_shared_steps(statement: str) -> str:
+def with_shared_steps(statement: str) -> str:
+    """A statement with those of the shared steps before it that it needs."""
     steps = []
     for name in reversed(_SHARED):
         if name in statement or any(name in step for step in steps):
@@ -36,7 +41,7 @@ def _with_shared_steps(statement: str) -> str:
 def statements() -> dict[str, str]:
     """One self-contained statement for each job that has one, by the job's name."""
     return {
-        path.name.removesuffix(".sql"): _with_shared_steps(path.read_text(encoding="utf-8"))
+        path.name.removesuffix(".sql"): with_shared_steps(path.read_text(encoding="utf-8"))
         for folder in _FOLDERS
         for path in sorted(folder.iterdir(), key=lambda entry: entry.name)
         if path.name.endswith(".sql")

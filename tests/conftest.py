@@ -16,7 +16,10 @@ from shelfsift.sources.versions import current_output
 from tests.awkward import Awkward, write_tables
 from tests.model.world import World
 
-SELF_CONTAINED_JOBS = [name for name, job in JOBS.items() if job.__module__ != outside.__name__]
+# The jobs that need nothing but the input tables.
+SELF_CONTAINED_JOBS = [
+    name for name, job in JOBS.items() if job.__module__ != outside.__name__ and name != "audit_output_folder"
+]
 
 # On tables this small a job mostly waits for planning, so several run side by side.
 JOBS_AT_ONCE = 6
@@ -31,6 +34,7 @@ def spark(tmp_path_factory):
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     }
     session = build_session("local[*]", settings)

@@ -91,6 +91,16 @@ def stream_new_fingerprints(world, rows):
     assert {cells(row, shown) for row in rows} <= {cells(row, shown) for row in world.valid}
 
 
+stream_first_sightings = stream_new_fingerprints
+
+
+def stream_run_dedup(world, rows):
+    shown = "run_id fingerprint source site_id record_id name_or_title"
+    expected = [(*key, len(copies) - 1) for key, copies in grouped(world.valid, "run_id fingerprint").items()]
+    assert sorted(cells(row, "run_id fingerprint duplicates") for row in rows) == sorted(expected)
+    assert {cells(row, shown) for row in rows} <= {cells(row, shown) for row in world.valid}
+
+
 def _check_examples(world, rows, source, label):
     named = [row for row in of_source(world.checked, source) if row["name_or_title"] and not row["cleaning_error"]]
     expected = {

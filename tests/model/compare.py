@@ -4,7 +4,7 @@ from collections import Counter
 
 from tests.model import bounds, pages, records, requests, runs
 
-# Free wording, which only has to be there exactly when a load failed.
+# Free wording, which only has to be there exactly when a load or a parser failed.
 FREE_TEXT = "error"
 
 
@@ -32,4 +32,5 @@ def assert_job_is_right(job, world, rows):
         return
     (model,) = {getattr(module, job) for module in (pages, records, requests, runs) if hasattr(module, job)}
     assert_same_rows(rows, model(world))
-    assert all(bool(row[FREE_TEXT]) == (row["status"] == "failed") for row in rows if FREE_TEXT in row)
+    for row in (row for row in rows if FREE_TEXT in row):
+        assert bool(row[FREE_TEXT]) == (row.get("status") == "failed" or row.get("outcome") == "parse_error")

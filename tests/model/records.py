@@ -96,6 +96,20 @@ def partial_run_dataset(world):
             )
 
 
+def custom_source_dataset(world):
+    def is_valid(row):
+        broken = {"missing_name_or_title", "invalid_source_url", "invalid_scraped_at"} & set(values.reasons(row))
+        return not broken and not row["cleaning_error"] and (row["price"] is None or 0 <= row["price"] < float("inf"))
+
+    def as_partner(row):
+        key = "|".join(map(values.key_form, ("partner", *cells(row, "category author name_or_title"))))
+        return row | {"source": "partner", "run_id": 1, "record_id": row["row_id"], "fingerprint": values.sha256(key)}
+
+    partners = firsts(map(as_partner, filter(is_valid, reclean_imported_records(world))), "fingerprint")
+    numbered = [row | {"ordinal": ordinal} for ordinal, row in enumerate(partners, len(world.final_of(1)) + 1)]
+    return [pick(row, f"run_id fingerprint record_id ordinal {CANONICAL}") for row in world.final + numbered]
+
+
 def account(rows):
     valid = [row["fingerprint"] for row in rows if not row["reasons"]]
     return {

@@ -57,6 +57,19 @@ def request_slot_schedule(world):
             yield pick(row, "attempt_id run_id host", slot_at=slot, wait_us=(slot - row["requested_at"]) // MICROSECOND)
 
 
+def reservations(world, arrivals):
+    for (run_id, _), rows in grouped(firsts(arrivals, "attempt_id"), "run_id host").items():
+        free = rows[0]["requested_at"]
+        for slot_no, row in enumerate(rows, 1):
+            slot = max(free, row["requested_at"]) if world.delay_us(run_id) > 0 else row["requested_at"]
+            free, wait_us = slot + world.delay_us(run_id) * MICROSECOND, (slot - row["requested_at"]) // MICROSECOND
+            yield pick(row, "attempt_id run_id host", slot_no=slot_no, slot_at=slot, wait_us=wait_us)
+
+
+def stream_slot_reservations(world):
+    return reservations(world, ordered(world.attempts, "attempt_id"))
+
+
 def politeness_audit(world):
     for (run_id, host), rows in grouped(world.attempts, "run_id host").items():
         times = column(rows, "requested_at")

@@ -94,7 +94,9 @@ def _whole_run(world, crawls, failed):
         yield account(checked[run_id,]) | changes | outcome | loaded
 
 
-def delivered_run(world):
+def as_asked(world, sources=("books", "quotes")):
+    """The world with only those delivered rows of some sources that their run's options ask for."""
+
     def is_taken(row):
         run = world.runs.get(row["run_id"], {"sources": None})
         return run["sources"] in (row["source"], "both") and (
@@ -102,11 +104,23 @@ def delivered_run(world):
         )
 
     taken = World(world.folder)
-    taken.checked = list(filter(is_taken, world.checked))
+    taken.checked = [
+        row if world.runs[row["run_id"]]["with_details"] else row | {"description": None}
+        for row in world.checked
+        if is_taken(row) and row["source"] in sources
+    ]
+    return taken
+
+
+def delivered_run(world):
+    taken = as_asked(world)
     failed = [cells(crawl, "run_id site_id") for crawl in failed_pages_report(world) for _ in crawl["failed_urls"]]
     return _whole_run(taken, grouped(taken.checked, "run_id site_id"), failed)
 
 
+delivered_backlog = delivered_run
+
+
 def complete_run(world):
     bound, _ = obedient(world)
     crawls = list(whole_crawls(bound, resume=True))
@@ -138,6 +152,14 @@ def gated_state_publish(world):
     return site_states(world)[0]
 
 
+def current_catalogue(world):
+    chosen = {crawl["site_id"]: crawl for crawl in ordered(site_states(world)[0], "published run_id")}
+    offered = [row for row in world.valid if chosen[row["site_id"]]["run_id"] == row["run_id"]]
+    for rows in grouped(ordered(offered, "source site_id page_num pos record_id"), "fingerprint").values():
+        facts = {"complete": chosen[rows[0]["site_id"]]["published"], "site_count": len(set(column(rows, "site_id")))}
+        yield pick(rows[0], f"fingerprint run_id site_id record_id {CANONICAL}", **facts)
+
+
 def new_records_by_key(world):
     previous = {}
     for (source, _), rows in grouped(firsts(world.valid, "source record_id"), "source run_id").items():
@@ -255,6 +277,40 @@ def loads(world, store, disabled=lambda run_id: False):
     return report
 
 
+def source_loads(world, store, loaded, down=()):
+    """One call that loads into the store each readable run and source that is not yet among the ``loaded``."""
+    taken, report = as_asked(world), []
+    for run_id, run in world.runs.items():
+        wanted = [source for source in ("books", "quotes") if run["sources"] in (source, "both")]
+        due = [source for source in wanted if (run_id, source) not in loaded and source not in down]
+        rows = [row for row in taken.final_of(run_id).values() if row["source"] in due]
+        lines = []
+        for source in wanted:
+            line = {"run_id": run_id, "source": source, "inserted": None, "updated": None}
+            if source not in due:
+                lines.append(line | {"status": "already_loaded" if (run_id, source) in loaded else "unreadable"})
+            elif any((row["price"] or 0) >= TOO_DEAR for row in rows):
+                lines.append(line | {"status": "failed"})
+            else:
+                known = [row["fingerprint"] in store for row in of_source(rows, source)]
+                lines.append(line | {"status": "loaded", "inserted": known.count(False), "updated": known.count(True)})
+                for row in of_source(rows, source):
+                    _put(store, row, run["started_at"], run["started_at"])
+                loaded.add((run_id, source))
+        report += [line | {"stored_rows": len(store)} for line in lines]
+    return report
+
+
+def load_lacking_sources(world):
+    return source_loads(world, _store(world), set())
+
+
+def table_after_whole_runs(world):
+    store = _store(world)
+    loads(world, store, disabled=world.is_capped)
+    return store.values()
+
+
 def upsert_record_store(world):
     store = _store(world)
     loads(world, store)

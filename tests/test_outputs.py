@@ -11,7 +11,7 @@ from shelfsift.sources.state import write_state
 from tests.model import pages, records, runs, values
 from tests.model.compare import assert_same_rows
 from tests.model.world import column, grouped, ordered, pick
-from tests.reading import csv_lines, json_lines, parquet_rows
+from tests.reading import csv_lines, json_lines, listing, parquet_rows, report_of
 
 
 def as_csv(rows):
@@ -26,16 +26,6 @@ def ids(rows):
     return Counter((row["source"], row["record_id"]) for row in rows)
 
 
-def listing(folder, run_id, section):
-    return json_lines(folder / f"run_id={run_id}" / f"section={section}")
-
-
-def report_of(folder, run_id):
-    (document,) = json_lines(folder / f"run_id={run_id}") or listing(folder, run_id, "summary")
-    assert document.pop("run") == run_id
-    return document
-
-
 @pytest.mark.parametrize(
     ("job", "part", "order"),
     [

@@ -5,8 +5,16 @@ import re
 import pytest
 
 from shelfsift.cli import JOBS
+from shelfsift.operators import walks
 from shelfsift.operators.accounting import run_accounts
-from shelfsift.plans.harvest import harvest_deliveries
+from shelfsift.operators.duplicates import in_dataset_order
+from shelfsift.operators.kinds import BOOK_SOURCE
+from shelfsift.operators.validation import is_valid
+from shelfsift.plans.harvest import harvest_sources
+from shelfsift.plans.inputs import logged_failures, raw_records, taken_records
+from shelfsift.sources.record_store import RecordStore
+from shelfsift.sources.registry import DELIVERED_SOURCES
+from shelfsift.sources.tables import read_table
 
 # The JVM leaves a longer method to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -32,12 +40,60 @@ def test_only_pages_leave_the_jvm_once_and_joins_are_by_key(plan, job, arrow_ste
     assert nodes == ["ArrowEvalPython"] * arrow_steps
 
 
-def test_accounting_reads_only_four_columns_of_the_staged_records(sample, capsys):
-    run_accounts(harvest_deliveries(sample.spark, sample.input_dir).checked).explain("formatted")
-    read = "".join(re.findall("ReadSchema: (.*)", capsys.readouterr().out))
+def explained(frame, capsys):
+    capsys.readouterr()
+    frame.explain("formatted")
+    return capsys.readouterr().out
+
+
+def shuffles(physical):
+    """For each shuffle in a formatted plan: how it deals its rows, and their columns."""
+    found = re.findall(r"(?m)^\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", physical)
+    return [(dealing, set(re.findall(r"(\w+)#", columns))) for columns, dealing in found]
+
+
+@pytest.fixture(scope="module")
+def checked(sample):
+    return harvest_sources(sample.spark, sample.input_dir, DELIVERED_SOURCES).checked
+
+
+def test_accounting_reads_only_four_columns_of_the_staged_records(checked, capsys):
+    read = "".join(re.findall("ReadSchema: (.*)", explained(run_accounts(checked), capsys)))
     assert set(re.findall(r"(\w+):", read)) == {"run_id", "source", "reasons", "fingerprint"}
 
 
+def test_whole_records_cross_one_shuffle_on_the_way_to_a_dataset(checked, capsys):
+    found = shuffles(explained(in_dataset_order(checked.where(is_valid())), capsys))
+    moves_records = {dealing.partition("(")[0]: "name_or_title" in columns for dealing, columns in found}
+    assert len(found) == 2
+    assert moves_records == {"hashpartitioning": False, "rangepartitioning": True}
+
+
+def test_the_record_table_is_neither_shuffled_for_a_load_nor_for_reading(sample, checked, capsys):
+    sample.rows("upsert_record_store")
+    store = RecordStore(sample.spark, f"{sample.output_dir}/upsert_record_store/records")
+    assert not shuffles(explained(store.read(), capsys))
+    physical = explained(store.first_holders(checked), capsys)
+    assert "Bucketed: true" in physical
+    assert [columns for _, columns in shuffles(physical) if "fingerprint" in columns] == [{"fingerprint", "holder"}]
+
+
+def test_the_runs_that_are_due_reach_the_scans(sample, capsys):
+    spark, input_dir = sample.spark, sample.input_dir
+    raw, runs = raw_records(spark, input_dir, BOOK_SOURCE), read_table(spark, input_dir, "crawl_runs")
+    for frame in (taken_records(raw, BOOK_SOURCE, runs, [5, 6]), logged_failures(spark, input_dir, [5, 6])):
+        scans = re.findall(r"(?:raw_books|fetch_log)\.parquet\]\n(.*)", explained(frame, capsys))
+        assert scans and all("In(run_id, [5,6])" in filters for filters in scans)
+
+
+def test_a_walk_reads_only_the_links_of_the_parsed_pages(sample, capsys):
+    tables = [read_table(sample.spark, sample.input_dir, name) for name in ("page_captures", "sites", "crawl_runs")]
+    pages = walks.linked_pages(tables[0], books=BOOK_SOURCE.extract())
+    steps = walks.walk(pages, walks.listing_starts(walks.captured_crawls(*tables)))
+    read = "".join(re.findall("ReadSchema: (.*)", explained(steps, capsys)))
+    assert set(re.findall(r"(\w+):", read)) == {"run_id", "site_id", "url", "next_url"}
+
+
 def test_a_job_reads_no_column_that_it_does_not_need(plan):
     read = "".join(re.findall("ReadSchema: .*", plan("rejection_reasons")))
     assert "price_raw" in read

@@ -1,7 +1,6 @@
 """Running again, going on after a stop, and carrying on when something fails."""
 
 import json
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,21 +15,18 @@ from shelfsift.schemas import STORED
 from shelfsift.sources.exports import read_csv
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.state import read_state
-from shelfsift.sources.versions import ChangeTable, current_output, publish
+from shelfsift.sources.versions import ChangeTable, publish
 from tests.awkward import START, arrow_schema, pager, quote_markup, run, site, write_tables
 from tests.model.compare import assert_job_is_right, assert_same_rows
 from tests.model.values import sha256
 from tests.model.world import column, of_source, pick
-from tests.reading import json_lines, rows_of
+from tests.reading import json_lines, published, rows_of
 
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+# The streams whose result does not depend on the order of arrival.
+STREAMS = [name for name in JOBS if name.startswith("stream_") and name != "stream_slot_reservations"]
 DELIVERED = ("raw_books", "raw_quotes", "fetch_log", "page_captures")
 
 
-def published(spark, output_dir, job):
-    return Path(current_output(spark, str(output_dir), job).removeprefix("file:"))
-
-
 def test_a_stopped_write_leaves_the_earlier_output_in_force(spark, tmp_path):
     with publish(spark, str(tmp_path), "job") as first:
         spark.range(1).write.json(f"{first}/rows")
