@@ -5,11 +5,12 @@ windows have the same one, and so mostly do neighbours. Consecutive windows with
 as one string of their words to that minimiser's bucket, where sorting finds the equal windows. Hashes only route
 strings; windows are compared by their words, so the result is exact.
 
-A first pass sends only the minimisers, and the strings of those that a single document has never travel.
+A first pass sends only the minimisers, and the strings of those that a single document has never travel. The texts
+are shuffled once, by id: the same shuffle serves to cut the strings and, in the end, the repeats.
 """
 
 from collections import OrderedDict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from shelfsift.functions.binding import let
 from shelfsift.llm.arrays import bounds_of, owners, ranges, runs, slices, utf8
 from shelfsift.llm.corpus import arrow_schema, ids_and_texts, map_texts, one_row_per_id
 from shelfsift.llm.words import ASCII_SPACE, Splitter, window_hashes
-from shelfsift.operators.skew import lookup_join, salted_join
+from shelfsift.operators.skew import joiner
 from shelfsift.workspace import stage
 
 _WORDS = Splitter(ASCII_SPACE)
@@ -73,13 +74,15 @@ def _thinned(strings: Iterable[_String], schema: pa.Schema) -> Iterator[pa.Recor
     """
     least, remembered, rows, size = OrderedDict(), 0, [], 0
     for bucket, doc_id, start, windows, crowded, packed in strings:
-        remembered += 0 if packed in least else len(packed) + _ROW_BYTES
-        least[packed] = first = min(least.pop(packed, doc_id), doc_id)
+        if packed is not None:
+            remembered += 0 if packed in least else len(packed) + _ROW_BYTES
+            least[packed] = min(least.pop(packed, doc_id), doc_id)
+            if least[packed] < doc_id:
+                bucket, packed = doc_id, None
         while remembered > _REMEMBERED_BYTES:
             remembered -= len(least.popitem(last=False)[0]) + _ROW_BYTES
-        is_repeat = first < doc_id
-        rows.append((doc_id if is_repeat else bucket, doc_id, start, windows, crowded, None if is_repeat else packed))
-        if (size := size + len(packed) + _ROW_BYTES) > _BATCH_BYTES:
+        rows.append((bucket, doc_id, start, windows, crowded, packed))
+        if (size := size + len(packed or b"") + _ROW_BYTES) > _BATCH_BYTES:
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=schema)
             rows, size = [], 0
     if rows:
@@ -98,12 +101,16 @@ def _packed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_String]:
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_String]:
+    """Take strings apart into their windows, each of which goes by its own hash. Known repeats pass."""
     for batch in batches:
-        for row in batch.to_pylist():
-            words = row["packed"].split()
-            for offset in range(row["windows"]):
+        for _, doc_id, start, windows, _, string in zip(*batch.to_pydict().values(), strict=True):
+            if string is None:
+                yield doc_id, doc_id, start, windows, False, None
+                continue
+            words = string.split()
+            for offset in range(windows):
                 packed = b" ".join(words[offset : offset + width])
-                yield _own_bucket(packed), row["doc_id"], row["start"] + offset, 1, False, packed
+                yield _own_bucket(packed), doc_id, start + offset, 1, False, packed
 
 
 def _window_ranks(strings: pa.RecordBatch, width: int) -> np.ndarray:
@@ -160,28 +167,29 @@ def _spans(texts: DataFrame, width: int, minimiser_width: int, max_bucket_string
         raise ValueError("width and minimiser_width must be at least 1")
     find_runs = partial(_minimiser_runs, width=width, minimiser_width=min(minimiser_width, width))
     heads, schema = stage(map_texts(texts, find_runs, _RUN)), arrow_schema(_STRING)
-    buckets = heads.groupBy("bucket").agg(
+    tallies = heads.groupBy("bucket").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("is_shared"), (F.count("*") > max_bucket_strings).alias("crowded")
     )
-    wanted = salted_join(heads, buckets.where("is_shared"), ["bucket"]).groupBy("doc_id").agg(
+    buckets = stage(tallies.where("is_shared").drop("is_shared"))
+    join_crowded = joiner(buckets.where("crowded"), ["bucket"])
+    ordinary = join_crowded(heads, "left_anti").join(buckets.hint("merge"), "bucket")
+    wanted = ordinary.union(join_crowded(heads, "inner")).groupBy("doc_id").agg(
         F.collect_list(F.struct("bucket", "start", "windows", "crowded")).alias("shared")
     )
 
-    def counted(rows: DataFrame, cut: partial) -> DataFrame:
-        strings = rows.mapInArrow(lambda batches: _thinned(cut(batches), schema), _STRING)
+    def counted(rows: DataFrame, cut: Callable[..., Iterator[_String]]) -> DataFrame:
+        strings = rows.mapInArrow(lambda batches: _thinned(cut(batches, width), schema), _STRING)
         in_buckets = strings.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
         return in_buckets.mapInArrow(partial(_count_windows, width=width), _STRING)
 
     # Of a crowded minimiser, the first count brings only equal strings together. One of each is then taken apart.
-    found = stage(counted(lookup_join(texts, wanted, ["doc_id"]), partial(_packed, width=width)))
-    is_open = F.col("packed").isNotNull()
-    repeats = found.where(~is_open).union(counted(found.where(is_open), partial(_single_windows, width=width)))
+    repeats = counted(counted(texts.join(wanted.hint("merge"), "doc_id"), _packed), _single_windows)
     covered = F.struct("start", (F.col("start") + F.col("windows") + width - 1).alias("stop"))
     return repeats.groupBy("doc_id").agg(let(F.sort_array(F.collect_list(covered)), _united).alias("spans"))
 
 
 def repeated_spans(
-    docs: DataFrame, width: int = 50, minimiser_width: int = 10, max_bucket_strings: int = 10_000
+    docs: DataFrame, width: int = 50, minimiser_width: int = 10, max_bucket_strings: int = 1000
 ) -> DataFrame:
     """``doc_id`` and ``spans`` of each document that has a window which also occurs in one with a smaller id.
 
@@ -221,14 +229,14 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A removed word takes the white space after it along. All other white space, and so each line break, stays.
     """
-    marked = lookup_join(ids_and_texts(docs), spans.select("doc_id", "spans"), ["doc_id"], "left")
+    marked = ids_and_texts(docs).join(spans.select("doc_id", "spans").hint("merge"), "doc_id", "left")
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start int, stop int>>, text binary"
     cut = map_texts(marked.withColumn("spans", F.coalesce("spans", F.array())), _cut, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def dedup_substrings(
-    docs: DataFrame, width: int = 50, minimiser_width: int = 10, max_bucket_strings: int = 10_000
+    docs: DataFrame, width: int = 50, minimiser_width: int = 10, max_bucket_strings: int = 1000
 ) -> DataFrame:
     """``repeated_spans``, removed: one row per document, with null text as empty, and none for an empty table."""
     texts = one_row_per_id(ids_and_texts(docs))

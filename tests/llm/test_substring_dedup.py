@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfsift.llm import substring_dedup
-from shelfsift.llm.corpus import arrow_schema
+from shelfsift.llm.corpus import arrow_schema, read_corpus_table
 from shelfsift.llm.substring_dedup import dedup_substrings, remove_spans, repeated_spans
 from tests.llm import brute_force
 
@@ -84,5 +84,14 @@ def test_a_task_sends_the_words_of_a_much_copied_string_once(spark):
     assert len(sent["bucket"].unique()) > 99_000
 
 
+def test_the_texts_cross_one_shuffle(spark, sample_dir, capsys):
+    deduped = dedup_substrings(read_corpus_table(spark, sample_dir, "documents"))
+    deduped.collect()
+    deduped.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("text:string") == 1
+    assert "ReusedExchange [doc_id" in plan
+
+
 def test_an_empty_table(corpus):
     assert dedup_substrings(corpus([])).isEmpty()
