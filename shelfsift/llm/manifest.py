@@ -148,8 +148,8 @@ def _grow(nodes: DataFrame, largest: int, layout: Layout, crown: Callable[[DataF
 
 
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each node's ``position``, from 0, and the ``size`` of its tree. A large tree is numbered in ranges."""
-    groups = OrderedGroups.of(nodes, ["tree"], order).numbered("position").overall("size", F.sum, F.lit(1))
+    """Add each node's ``position``, from 0, and the ``size`` of its tree. Trees are numbered in ranges."""
+    groups = OrderedGroups.in_ranges(nodes, ["tree"], order).numbered("position").overall("size", F.sum, F.lit(1))
     return groups.rows.withColumn("position", F.col("position") - 1)
 
 
