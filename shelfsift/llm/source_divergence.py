@@ -19,6 +19,7 @@ from shelfsift.llm.corpus import arrow_schema, prepare_workers
 from shelfsift.llm.words import Splitter
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.operators.skew import joiner
+from shelfsift.settings import shuffle_tasks
 from shelfsift.workspace import stage
 
 # Probabilities are whole numbers of this many parts, so that every sum is exact in any order.
@@ -31,8 +32,9 @@ _DIVERGENCES = "lang string, source string, part string, item string, value long
 
 _SLICE_BYTES = 4 << 20
 
-# A task compares this many probabilities, terms times sources, at a time.
+# A block has about this many probabilities, terms times sources, at most.
 _BLOCK_CELLS = 1 << 19
+_TERMS_WORTH_A_TASK = 256
 
 
 def _labelled_texts(docs: DataFrame) -> DataFrame:
@@ -169,7 +171,8 @@ def source_divergences(
     if smoothing < 0 or top_terms < 0:
         raise ValueError("smoothing and top_terms must not be negative")
     stripes = stage(term_stripes(docs, min_docs, capacity).drop("documents"))
-    blocks = F.greatest(F.ceil(F.col("terms") * F.size("counts") / _BLOCK_CELLS), F.lit(1))
+    busy_tasks = F.least(F.floor(F.col("terms") / _TERMS_WORTH_A_TASK) + 1, F.lit(shuffle_tasks(docs.sparkSession)))
+    blocks = F.greatest(F.ceil(F.col("terms") * F.size("counts") / _BLOCK_CELLS), busy_tasks)
     totals = stage(_totals(stripes, _labelled_texts(docs).drop("text")).withColumn("blocks", blocks))
     dealt = joiner(totals.select("lang", "blocks"), ["lang"])(stripes, "inner")
     in_blocks = dealt.withColumn("block", F.pmod(F.xxhash64("term"), "blocks")).unionByName(
