@@ -45,9 +45,9 @@ _EXCERPT_WORDS = (1, 2, 3, 5, 8, 16)
 _PENALTY = 30.0
 _EPOCHS = 8
 
-# A task fits a machine on at most so many documents of one language, and of one side of the contest.
+# A task fits a machine on at most so many documents of one language.
 _PART_DOCS = 250
-_SIDE_DOCS = 2000
+_MACHINE_BYTES = 4 << _BUCKET_BITS
 _MACHINE = "contest int, examples long, weights binary"
 
 # The positive and the negative languages of a machine.
@@ -154,18 +154,25 @@ def _family_contests(families: list[tuple[str, ...]]) -> list[Contest]:
 def train_language_model(
     docs: DataFrame,
     docs_per_language: int = 1000,
-    max_languages: int = 256,
+    docs_per_side: int = 2000,
     families: Mapping[str, list[str]] = FAMILIES,
+    max_model_bytes: int = 512 << 20,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``docs_per_language`` documents each, chosen by a hash of the id.
 
-    A machine is the mean of several, each fitted by one task on a part of those documents. Rows with a null ``lang``
-    teach nothing, and without any other the model knows no language. It learns the ``max_languages`` most frequent
-    ones, which bounds its size.
+    A machine is the mean of several, each fitted by one task on a part with 250 of those documents per language. If
+    that gives one side of its contest more than ``docs_per_side``, the side's languages share that number equally, and
+    each keeps at least one document.
+
+    Every language is learned. The model takes half a megabyte per family and per pair within a family, and goes to
+    every executor, so one that would exceed ``max_model_bytes`` raises ValueError. Rows with a null ``lang`` teach
+    nothing, and without any other the model knows no language.
     """
     spark = docs.sparkSession
     labelled = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).dropna(subset="lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    most_machines = max_model_bytes // _MACHINE_BYTES
+    # Two languages more than that are too many however they are related, so no further one needs to be fetched.
+    counts = labelled.groupBy("lang").count().head(most_machines + 2)
     family_of = {lang: (name,) for name, members in families.items() for lang in members}
     grouped = {}
     for lang, _ in sorted(counts):
@@ -173,6 +180,8 @@ def train_language_model(
     learned = [tuple(members) for members in grouped.values()]
     duels = [((one,), (other,)) for family in learned for one, other in combinations(family, 2)]
     contests = _family_contests(learned) + duels
+    if len(contests) > most_machines:
+        raise ValueError(f"A model of {len(counts)} or more languages needs more than max_model_bytes")
 
     # The frequency of a language says how few of its rows need to be ranked at all.
     rates = [(lang, (1.2 * docs_per_language + 50) / count) for lang, count in counts]
@@ -186,12 +195,12 @@ def train_language_model(
         "lang string, rank int, excerpt long, buckets array<int>, shares array<float>",
         size=1 << 18,
     )
-    return LanguageModel(learned, dict(zip(contests, _fit_machines(examples, contests), strict=True)))
+    return LanguageModel(learned, dict(zip(contests, _fit_machines(examples, contests, docs_per_side), strict=True)))
 
 
-def _fit_machines(examples: DataFrame, contests: list[Contest]) -> list[np.ndarray]:
+def _fit_machines(examples: DataFrame, contests: list[Contest], docs_per_side: int) -> list[np.ndarray]:
     sides = [
-        (number, lang, sign, _SIDE_DOCS / len(members))
+        (number, lang, sign, docs_per_side / len(members))
         for number, contest in enumerate(contests)
         for members, sign in zip(contest, (1, -1), strict=True)
         for lang in members
@@ -200,7 +209,7 @@ def _fit_machines(examples: DataFrame, contests: list[Contest]) -> list[np.ndarr
     entrants = examples.join(F.broadcast(sides), "lang").where((F.col("rank") - 1) % _PART_DOCS < F.col("quota"))
     parts = entrants.groupBy("contest", F.ceil(F.col("rank") / _PART_DOCS)).applyInArrow(_fit, _MACHINE)
     fitted = dict(parts.groupBy("contest").applyInArrow(_average, _MACHINE).drop("examples").collect())
-    return [np.frombuffer(fitted.get(number, bytes(4 << _BUCKET_BITS)), "<f4") for number in range(len(contests))]
+    return [np.frombuffer(fitted.get(number, bytes(_MACHINE_BYTES)), "<f4") for number in range(len(contests))]
 
 
 def _examples(docs: pa.RecordBatch) -> dict:
