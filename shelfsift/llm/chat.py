@@ -16,6 +16,7 @@ from urllib.parse import unquote_plus
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ from shelfsift.workspace import materialize
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 
-# The two markers and the line feed after the second.
-_MARKER_TOKENS = 3
 _SLICE_BYTES = 1 << 20
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 _ORDER = ["is_unnumbered", "turn", "role", "text"]
@@ -65,7 +64,7 @@ def format_chats(conversations: DataFrame, budget: Budget = Budget(), tokenizer_
     has one, and as much history as the budget allows. Then come ``n_turns`` new ones, from number ``first_turn``
     on; they end with an answer if one fits. ``loss_spans`` are the code point ranges of the new assistant texts,
     so a repeated answer is not learned twice. Nothing is cut off: a turn that does not fit beside the system turn
-    gets a window that is marked ``over_budget``.
+    gets a window that is marked ``over_budget``. A turn costs what the tokenizer makes of it, markers included.
 
     Rows are ordered by ``turn``, null last, then by role and text; repeated rows are turns like any other. Null
     role or text is empty, and rows with a null ``conv_id`` are one conversation. Other columns are ignored; an
@@ -119,8 +118,8 @@ def _format(
     vocabulary: Broadcast, budget: Budget, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for segments in (batch[part] for batch in batches for part in portions(batch["bytes"].to_numpy(), _SLICE_BYTES)):
-        _, bounds = encoder_for(vocabulary.value).encode(segments["bodies"].flatten())
-        costs = iter((np.diff(bounds) + _MARKER_TOKENS).tolist())
+        marked = pc.binary_join_element_wise(TURN_START, segments["bodies"].flatten().cast(pa.string()), TURN_END, "")
+        costs = iter(np.diff(encoder_for(vocabulary.value).encode(marked)[1]).tolist())
         windows = [
             window
             for segment in segments.to_pylist()
