@@ -3,10 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsift.llm.corpus import one_row_per_id
+from shelfsift.llm.corpus import map_texts, one_row_per_id
+from shelfsift.llm.tokenizing import encoder_for, share_vocabulary
 from shelfsift.operators.skew import lookup_join
 from shelfsift.workspace import materialize, stage
 
@@ -72,20 +75,21 @@ class Mixture:
     documents: DataFrame
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> Mixture:
+def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, tokenizer_path: str | None = None) -> Mixture:
     """Give every domain-language-source leaf a token budget, and draw documents until it is reached.
 
     A node passes its budget to its children by their weights. What a child cannot fill goes to its siblings, and
     only what they cannot fill either goes up to the parent's siblings. A leaf takes whole epochs, and then the
     shortest prefix of the next epoch's seeded order that reaches its budget; ties go by ``doc_id``.
 
-    ``tokens`` defaults to the words of ``text``; null or negative counts as none. A leaf without tokens or weight
-    gives nothing. Rows without ``doc_id`` are left out, and of rows that share one, the greatest text counts.
-    Other columns pass through to ``documents``, whatever their names. An empty table gives an empty mixture.
+    A document's tokens are the ids that a token store with this tokenizer would hold of its whole text, however long,
+    with the end id; null text is empty. ``tokens`` gives counts that are already known instead, where null or negative
+    is none. A leaf without tokens or weight gives nothing. Rows without ``doc_id`` are left out, and of rows that
+    share one, the greatest text counts. Other columns pass through to ``documents``, whatever their names. An empty
+    table gives an empty mixture.
     """
     docs = one_row_per_id(docs)
-    tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
-    sizes = stage(docs.select("doc_id", *recipe.leaf(), F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens")))
+    sizes = stage(_sizes(docs, recipe, tokens, tokenizer_path))
     leaves = materialize(sizes.groupBy(LEAF).agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")))
     budgets = materialize(leaves.join(_leaf_budgets(leaves, recipe), LEAF, "left").fillna(0, "budget"))
     epochs = budgets.where(F.col("budget") > 0).withColumns(
@@ -97,6 +101,21 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> Mixtur
     return Mixture(budgets, draws, rows.select("row.*"))
 
 
+def _sizes(docs: DataFrame, recipe: Recipe, tokens: Column | None, tokenizer_path: str | None) -> DataFrame:
+    """Each document's leaf and ``n_tokens``."""
+    placed = [F.col("doc_id").cast("long"), *recipe.leaf()]
+    if tokens is not None:
+        return docs.select(*placed, F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"))
+    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+
+    def count(piece: pa.RecordBatch) -> dict:
+        _, bounds = encoder_for(vocabulary.value).encode(piece["text"])
+        return {**{name: piece[name] for name in ("doc_id", *LEAF)}, "n_tokens": np.diff(bounds) + 1}
+
+    schema = "doc_id long, domain string, lang string, source string, n_tokens long"
+    return map_texts(docs.select(*placed, F.col("text").cast("string")), count, schema)
+
+
 def _leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Share the total out from the root down. A node's capacity is that of its leaves, so it is never given more."""
     is_wanted = F.least(*map(recipe.weight, LEAF)) > 0

@@ -35,10 +35,14 @@ _IS_LETTER = bytes(chr(byte) in ascii_letters for byte in range(256))
 _ENDS_WORD = bytes(chr(byte) in ".,;!?\n" for byte in range(256))
 
 
+def vocabulary_file(path: str | None = None) -> Path:
+    """A tokenizer file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+
+
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default the one in the folder that ``TOKENIZER_DIR`` names."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    """Send a ``vocabulary_file`` to the executors."""
+    return spark.sparkContext.broadcast(vocabulary_file(path).read_text(encoding="utf-8"))
 
 
 @lru_cache(maxsize=1)

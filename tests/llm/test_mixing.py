@@ -2,21 +2,28 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsift.llm.mixing import Recipe, mix
+from shelfsift.llm.mixing import LEAF, Recipe, mix
+from shelfsift.llm.queries import mixture_draws
+from tests.llm import brute_force
 
 DOCS = "doc_id long, text string, lang string, source string"
 
 
+def words():
+    return F.regexp_count("text", F.lit(r"\S+"))
+
+
 def test_a_shortage_goes_to_siblings_before_it_goes_up(table):
     leaves = [("en", "small", 10), ("en", "large", 900), ("de", "large", 40), ("en", "books", 900), ("en", "spam", 900)]
     docs = table(DOCS, [(n, "w " * size, lang, source) for n, (lang, source, size) in enumerate(leaves)])
     domains = {"small": "web", "large": "web", "spam": "web", "books": "print"}
     recipe = Recipe(domains, {"web": 3, "print": 1}, source_weights={"spam": 0}, total_tokens=400)
-    budgets = {(row.lang, row.source): row.budget for row in mix(docs, recipe).budgets.collect()}
+    budgets = {(row.lang, row.source): row.budget for row in mix(docs, recipe, words()).budgets.collect()}
     assert [budgets[leaf[:2]] for leaf in leaves] == [10, 250, 40, 100, 0]
 
 
@@ -27,7 +34,7 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(request, table, odd_t
     rows = [(n, text, chance.choice(["en", "de", None]), chance.choice([*"aaaabc", None])) for n, text in texts.items()]
     docs = table(DOCS, [*rows, rows[0], (None, "w", "en", "a")], request.getfixturevalue(session))
     recipe = Recipe({"a": "web", "b": "web"}, {"web": 1, "other": 2}, {"en": 3}, max_epochs=3, seed=7)
-    mixture = mix(docs, recipe)
+    mixture = mix(docs, recipe, words())
 
     sizes = {n: len((text or "").encode().split()) for n, text in texts.items()}
     epochs = table("doc_id long", [(n,) for n in texts]).withColumn("epoch", F.explode(F.lit([0, 1, 2])))
@@ -48,10 +55,47 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(request, table, odd_t
 
 def test_no_document_is_drawn_more_often_than_allowed(table):
     docs = table(DOCS, [(1, "w " * 200_000, "en", "a"), (2, None, "en", "empty")])
-    draws = mix(docs, Recipe(total_tokens=10**12, max_epochs=2)).draws
+    draws = mix(docs, Recipe(total_tokens=10**12, max_epochs=2), words()).draws
     assert sorted(draws.select("doc_id", "epoch", "n_tokens").collect()) == [(1, 0, 200_000), (1, 1, 200_000)]
 
 
+def shared_out(budget, capacities, weights, path=()):
+    """Each leaf's exact budget: children that cannot fill their share are served first, and the rest shared anew."""
+    if len(path) == len(LEAF):
+        return {path: budget}
+    room, given = Counter(), {}
+    for leaf, capacity in capacities.items():
+        if leaf[: len(path)] == path:
+            room[leaf[len(path)]] += capacity
+    while room:
+        shares = {child: Fraction(budget) * weights[child] / sum(map(weights.get, room)) for child in room}
+        for child in [child for child in room if room[child] <= shares[child]] or list(room):
+            given[child] = min(room.pop(child), shares[child])
+            budget -= given[child]
+    parts = (shared_out(own, capacities, weights, (*path, child)) for child, own in given.items())
+    return {leaf: own for part in parts for leaf, own in part.items()}
+
+
+def test_budgets_on_a_random_tree(table):
+    chance = random.Random(8)
+    domains = {f"s{n}": f"d{chance.randrange(4)}" for n in range(12)}
+    sizes = {(domains[s], f"l{chance.randrange(5)}", s): 4 ** chance.randrange(7) for s in list(domains) * 4}
+    weights = {name: chance.randrange(1, 9) for leaf in sizes for name in leaf}
+    docs = table(DOCS, [(n, "w " * size, *leaf[1:]) for n, (leaf, size) in enumerate(sizes.items())])
+    found = mix(docs, Recipe(domains, weights, weights, weights, max_epochs=2), words()).budgets.collect()
+    exact = shared_out(sum(sizes.values()), {leaf: 2 * size for leaf, size in sizes.items()}, weights)
+    assert len(found) == len(exact)
+    assert all(abs(row.budget - exact[row.domain, row.lang, row.source]) <= len(LEAF) for row in found)
+
+
+def test_shares_hold_in_the_tokens_of_the_token_store(spark, sample_dir, sample_rows):
+    index = brute_force.token_index((row["doc_id"], row["text"]) for row in sample_rows("documents"))
+    stored, draws = {doc_id: size for doc_id, _, size, _ in index}, mixture_draws(spark, sample_dir).collect()
+    assert all(row.n_tokens == stored[row.doc_id] for row in draws)
+    english = sum(row.n_tokens for row in draws if row.lang == "en") / sum(row.n_tokens for row in draws)
+    assert english == pytest.approx(0.5, abs=0.025)
+
+
 def test_an_empty_table(table):
     assert mix(table(DOCS, []), Recipe()).documents.isEmpty()
 
