@@ -1,6 +1,11 @@
-"""From raw documents to a token store: language, near duplicates, benchmark text, mixture, token ids."""
+"""From raw documents to a token store: language, near duplicates, benchmark text, mixture, token ids.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. The first four leave out rows
+without ``doc_id``, keep the greatest text of rows that share one, and pass all other columns on, whatever their names.
+"""
 
 import argparse
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,40 +17,64 @@ from shelfsift.llm.jaccard_join import drop_near_duplicates
 from shelfsift.llm.language_id import identify_languages, train_language_model
 from shelfsift.llm.mixing import mix
 from shelfsift.llm.queries import STANDARD_RECIPE, stored_tokens
+from shelfsift.llm.tokenizing import vocabulary_file
 from shelfsift.session import build_session
 from shelfsift.sources.versions import current_output, publish
 from shelfsift.workspace import create_file, read_file, stage
 
-MIN_LANGUAGE_SCORE = 0.4
-
-# The file in a stage's published folder that names the folder of its input.
+# What each stage's result depends on beside its documents: parameters, further input tables, and the tokenizer.
+PARAMETERS = {
+    "language_id": {"min_score": 0.4},
+    "near_duplicates": {"width": 5, "threshold": 0.8},
+    "decontamination": {"window_words": 10},
+    "mixing": {"recipe": STANDARD_RECIPE},
+}
+FURTHER_TABLES = {"decontamination": ["benchmark"]}
+TOKENIZING = ("mixing", "token_store")
+
+# The file in a stage's published folder that describes all of that, as it was when the stage began.
 MADE_FROM = "_MADE_FROM"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those whose language is in doubt at both steps of the classifier."""
+    """Drop the documents whose language is in doubt at both steps of the classifier.
+
+    So goes a text that is null, empty or without a letter. A null ``lang`` teaches nothing, and its text is judged.
+    """
     docs = one_row_per_id(docs)
     predictions = identify_languages(docs, train_language_model(docs))
-    return without_ids(docs, predictions.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    return without_ids(docs, predictions.where(F.col("score") < PARAMETERS["language_id"]["min_score"]))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are connected by a five-word Jaccard similarity of 0.8, keep the smallest id."""
-    return drop_near_duplicates(docs, width=5, threshold=0.8)
+    """Of documents that are connected by a five-word Jaccard similarity of 0.8, keep the smallest id.
+
+    Null and wordless texts resemble nothing, and stay.
+    """
+    return drop_near_duplicates(docs, **PARAMETERS["near_duplicates"])
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain ten consecutive words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and wordless texts stay, and such items hit nothing.
+    """
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), **PARAMETERS["decontamination"])
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard recipe draws it: not at all, once or twice."""
-    return mix(docs, STANDARD_RECIPE).documents
+    """Give each document as often as the standard recipe draws it: not at all, once or twice.
+
+    Shares are in the token store's ids. A null text, language or source is the empty one, and ties go by id.
+    """
+    return mix(docs, **PARAMETERS["mixing"]).documents
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and list each row's place, length and checksum as read back from it."""
+    """Write the token store, and list each row's place, length and checksum as read back from it.
+
+    A repeated row is stored again, and a null or empty text as the end id alone. Other columns are not stored.
+    """
     return stored_tokens(docs)
 
 
@@ -66,22 +95,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _stamp(spark: SparkSession, table: str) -> tuple:
+    """A table's path, the number of its files, and a digest of their names, sizes and times. No file is opened."""
+    files = spark.read.format("binaryFile").load(table)
+    return table, *files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+
+
+def _provenance(spark: SparkSession, name: str, source: str, input_dir: str) -> str:
+    tables = [f"{source}/documents", *(f"{input_dir}/{table}" for table in FURTHER_TABLES.get(name, ()))]
+    tokenizer = hashlib.sha256(vocabulary_file().read_bytes()).hexdigest() if name in TOKENIZING else None
+    return repr(([_stamp(spark, f"{table}.parquet") for table in tables], PARAMETERS.get(name), tokenizer))
+
+
 def build(spark: SparkSession, input_dir: str, output_dir: str, resume: bool = True) -> dict[str, str]:
     """Like ``run``, but publish each stage's result under ``output_dir``. Returns the folder of each stage.
 
     A folder holds the stage's rows as ``documents.parquet``, and the last one also the ``token_store``. With
-    ``resume``, a stage is passed over if it was already published from the same input folder, so a stopped build
-    loses only the stage that it was in. Switch it off when the tables in ``input_dir`` have changed.
+    ``resume``, a stage is passed over if it was already published from the same files, parameters and tokenizer. So a
+    stopped build loses only the stage that it was in, and a changed input repeats the stages from its reader on.
     """
     folders, source = {}, input_dir
     for name, apply in STAGES:
-        latest = current_output(spark, output_dir, name)
-        if not (resume and latest and read_file(spark, f"{latest}/{MADE_FROM}") == source):
+        latest, provenance = current_output(spark, output_dir, name), _provenance(spark, name, source, input_dir)
+        if not (resume and latest and read_file(spark, f"{latest}/{MADE_FROM}") == provenance):
             docs = read_corpus_table(spark, source, "documents")
             with publish(spark, output_dir, name) as folder:
                 rows = stored_tokens(docs, folder) if apply is store_tokens else apply(spark, docs, input_dir)
                 rows.write.parquet(f"{folder}/documents.parquet")
-                create_file(spark, f"{folder}/{MADE_FROM}", source)
+                create_file(spark, f"{folder}/{MADE_FROM}", provenance)
         source = folders[name] = current_output(spark, output_dir, name)
     return folders
 
