@@ -50,7 +50,8 @@ def find_contamination(
 
     Null text has no words, and such an item no window. A null ``item_id`` is the empty string; items that share an
     id count as one. Rows without ``doc_id`` are left out, and of rows that share one, the greatest text counts.
-    Other columns are ignored. An empty benchmark hits nothing; an empty corpus gives no rows.
+    Texts and items of any length are searched whole. Other columns are ignored. An empty benchmark hits nothing; an
+    empty corpus gives no rows.
     """
     if window_words < 1 or not 0 < containment <= 1:
         raise ValueError("window_words must be at least 1, and containment above 0 and at most 1")

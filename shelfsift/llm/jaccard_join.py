@@ -50,6 +50,7 @@ def jaccard_join(
 
     A null or wordless text has an empty set and links with nothing. Rows without ``doc_id`` are left out, and
     of rows that share one, the greatest text counts. Other columns are ignored; an empty table gives no rows.
+    A text of any length is shingled whole.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")

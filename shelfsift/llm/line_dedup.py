@@ -102,6 +102,6 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """``keep_bitmaps``, applied: one row per document, and none for an empty table."""
+    """``keep_bitmaps``, applied: one row per document, however long, and none for an empty table."""
     texts = one_row_per_id(ids_and_texts(docs))
     return apply_bitmaps(texts, _bitmaps(texts, min_chars, min_docs))

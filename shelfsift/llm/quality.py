@@ -49,7 +49,8 @@ def score_quality(
     if it does not fail and its ratio is at least ``threshold``.
 
     Null text has no words and ratio 0. Without trusted text every ratio is 0. Repeated rows and null ids each
-    count and each get a result. Other columns are ignored; an empty table gives no rows.
+    count and each get a result. A text of any length is judged whole. Other columns are ignored; an empty table gives
+    no rows.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     target, raw = run_together(spark, *(partial(_gram_counts, rows, bucket_bits) for rows in (trusted, texts)))

@@ -35,6 +35,17 @@ def test_a_build_repeats_only_the_stages_that_are_missing_or_outdated(spark, cor
     assert sorted(stored.select("doc_id", "start").collect()) == [(1, 0), (3, 2)]
     assert (build(), applied) == (folders, [])
 
+    monkeypatch.setitem(corpus_pipeline.FURTHER_TABLES, "second", ["benchmark"])
+    for item in enumerate("bc"):
+        corpus([item]).write.parquet(f"{tmp_path}/benchmark.parquet", mode="append")
+        folders = build()
+        assert applied == ["second"]
+    monkeypatch.setitem(corpus_pipeline.PARAMETERS, "second", {"width": 1})
+    assert (build() != folders, applied) == (True, ["second"])
+    corpus([(4, "e")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    folders = build()
+    assert applied == ["first", "second"]
+
     failing.add("second")
     with pytest.raises(RuntimeError, match="made-up stop"):
         build(resume=False)

@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from shelfsift.llm import queries
 from shelfsift.llm.corpus import MAX_BROADCAST_IDS, one_row_per_id
+from shelfsift.settings import MAX_GROUP_ROWS
 from shelfsift.workspace import stage
 from tests.llm import brute_force
 
@@ -33,17 +34,28 @@ def test_a_query_agrees_with_its_sql(spark, sample_dir, query, statement):
     assert sorted(found.collect()) == sorted(expected.fetchall())
 
 
+def test_components_and_quality_counts_of_the_sample(spark, sample_dir, sample_rows):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+    components = queries.near_duplicate_components(spark, sample_dir).collect()
+    assert sorted(components) == sorted((n, *own[:2]) for n, own in brute_force.components(texts, 4, 0.85).items())
+    verdicts = queries.quality_verdicts(spark, sample_dir).collect()
+    assert {row[0]: row[1:6] for row in verdicts} == {n: brute_force.base_measures(text) for n, text in texts.items()}
+
+
 def test_ids_too_many_to_broadcast_are_joined_alike(spark, corpus):
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_IDS, "0")
-    unique = one_row_per_id(corpus([(1, "a"), (1, "b"), (1, None), (2, None), (None, "c")], session))
+    session.conf.set(MAX_GROUP_ROWS, "2")
+    docs = corpus([(1, "a"), (1, "b"), (1, None), (2, None), (None, "c")], session)
+    unique = one_row_per_id(docs.selectExpr("*", "map(1, text) AS notes"))
     assert sorted(unique.select("doc_id", "text").collect()) == [(1, "b"), (2, None)]
 
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, table, sample_dir, sample_rows):
     odd = [(-1, None, "en", "src0", 0), (-2, "1 2 3", None, None, None), (None, "the", "en", "src0", 3)]
     rows = [tuple(row.values()) for row in sample_rows("documents")]
-    docs, kept = table(DOCUMENTS, [*rows, rows[0], *odd]), []
+    rows.append((10**6, " ".join(reversed(" ".join(row[1] for row in rows[:200]).split())), "en", "src0", None))
+    docs, kept = table(DOCUMENTS, [*rows, rows[0], *odd]).selectExpr("*", "map(1, doc_id) AS notes"), []
     columns = docs.columns
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, sample_dir))
