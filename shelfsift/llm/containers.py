@@ -1,77 +1,124 @@
-"""One page's candidates for its main text: their scores, their tag-class paths and their text."""
+"""One page's candidates for its main text: their scores, their tag-class paths and their text.
+
+Only what the markup itself declares to be no content, and lists of bare links, are *furniture* outright. A word in a
+class or id merely makes a block *suspect*. That lowers scores, but any container can still win or be elected.
+"""
 
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 from shelfsift.functions.markup import BLOCKS, HEADINGS, Element, outline
 
 _CONTAINERS = {"", "article", "div", "main", "section", "td"}
+_LANDMARKS = ("article", "main")
+_HEADLINES = ("h1", "h2")
 _EXACT, _GENERAL = 0, 1
 
-# Tags, ARIA roles and words in classes or ids that mark what surrounds an article.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer header menu nav noscript object select svg video".split()
-)
+# Tags and ARIA roles of what surrounds an article.
+_FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav noscript object select svg video".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer disqus foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond responses share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+
+# Words in classes or ids that name other people's text, which may far outweigh the article, and parts of a layout.
+_FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo related replies reply respond "
+    "responses sponsor sponsored".split()
 )
+_LAYOUT_WORDS = frozenset(
+    "aside banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer foot footer gdpr header masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup share sharing side sidebar signup "
+    "social subscribe toolbar topbar widget".split()
+)
+_SUSPECT_WORDS = _FOREIGN_WORDS | _LAYOUT_WORDS
 
-# Captions with which unmarked furniture begins.
-_FURNITURE_CAPTION = re.compile(
-    r"(?:\d+ |readers?'? )?(?:comments?|responses|replies)(?: \(\d+\))?:?|leave a (?:comment|reply)"
-    r"|related (?:articles|posts|stories)",
+# Captions with which unmarked foreign text begins.
+_FOREIGN_CAPTION = re.compile(
+    r"(?:\d+|readers?'?) (?:comments?|responses|replies):?|(?:comments|responses|replies) \(\d+\):?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|(?P<bare>comments:?)",
     re.IGNORECASE,
 )
 
-# Furniture that may well have a headline or articles of its own.
-_HAS_OWN_ARTICLES = re.compile(rb"banner|comment|head|promo|related|repl|respon|widget", re.IGNORECASE)
-
 # Classes that describe one page or its state, not its place in the layout.
 _INCIDENTAL = re.compile(r"(?:author|category|has|is|lang|no|tag|with)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NUMBER = re.compile(r"[0-9]+")
+_NUMBER = re.compile(r"(?<=[-_])(?=[a-f]*+[0-9])[0-9a-f]++\b|[0-9]+")
+_PROSE = re.compile(r"[^\W\d]|[.!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A container passes this share of its score to the one around it, so that a mere wrapper does not win.
 # The parts of one text pass on all: those in an article, and several alike under one headline.
 _PASSED_ON = 0.55
+_PASSED_ON_ALONE = 0.999
 _ARTICLE_BONUS = 3
 
+# What text counts for under each layout word, and under any foreign word.
+_LAYOUT_WEIGHT = 0.1
+_FOREIGN_WEIGHT = 0.001
+
 # A block with so many links, which hold this share of its text, is a menu.
 _MENU_LINKS = 3
 _MENU_SHARE = 0.8
 
-# Of several containers on a path that does not name them precisely, one below this share of the best is no part.
-_LEAST_SHARE = 0.25
+
+class _Traits(NamedTuple):
+    steps: tuple[bytes, bytes]
+    is_named: bool
+    is_furniture: bool
+    suspect_labels: frozenset[str]
 
 
 @lru_cache(maxsize=4096)
-def _traits(name: str, attributes: str) -> tuple[bytes, bytes, bool, bool]:
-    """An element's exact and general path step, whether it is surely furniture, and whether it is named so."""
+def _traits(name: str, attributes: str) -> _Traits:
     attribute = Element(name, attributes, 0, 0, 0, 0).attribute
     classes = sorted({word for word in (attribute("class") or "").split() if not _INCIDENTAL.match(word)})
     element_id = attribute("id") or ""
     step = f"{name}#{element_id}" if element_id and not classes else ".".join([name, *classes])
     is_hidden = attribute("hidden") is not None or _HIDING_STYLE.search(attribute("style") or "") is not None
     is_furniture = is_hidden or name in _FURNITURE_TAGS or attribute("role") in _FURNITURE_ROLES
-    words = {word.lower() for word in _WORD.findall(" ".join(classes if name in HEADINGS else [*classes, element_id]))}
-    is_named_so = name == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-    return step.encode(), _NUMBER.sub("0", step).encode(), is_furniture, is_named_so
+    suspect = {name} & {"form", "header"}
+    for label in [*classes, element_id] if name in BLOCKS and name not in HEADINGS else ():
+        # On a landmark, a word with a qualifier tells of a state, as in "comments-open".
+        words = _words(label)
+        if words and (words <= _SUSPECT_WORDS if name in _LANDMARKS else words & _SUSPECT_WORDS):
+            suspect.add(label)
+    return _Traits((step.encode(), _NUMBER.sub("0", step).encode()), step != name, is_furniture, frozenset(suspect))
+
+
+def _words(*labels: str) -> set[str]:
+    return {word.lower() for label in labels for word in _WORD.findall(label)}
+
+
+@lru_cache(maxsize=4096)
+def _weight(labels: frozenset[str]) -> float:
+    words = _words(*labels)
+    if not words.isdisjoint(_FOREIGN_WORDS):
+        return _FOREIGN_WEIGHT
+    return max(_LAYOUT_WEIGHT ** len(words & {"form", *_LAYOUT_WORDS}), 2 * _FOREIGN_WEIGHT)
+
+
+class Ballot(NamedTuple):
+    """The two paths of a page's best container, and all its other paths.
+
+    ``inserts`` has a hash of the text on each path of the lesser named blocks in that container, and ``headline`` one
+    of the page's headlines. Together they show which inserts a host puts into all its articles.
+    """
+
+    chosen: list[int]
+    passed_over: list[int]
+    inserts: dict[int, int]
+    headline: int
 
 
 class Page:
-    """A container's score is the number of its characters outside links and furniture, less those that lie deep.
+    """A container's score is the number of its characters outside links and furniture, less those deep or suspect.
 
     Each container has two paths, given as hashes: with its ancestors' classes as written, and with all their
     numbers made equal, so that ``div.post-17`` meets ``div.post-204``.
@@ -81,33 +128,40 @@ class Page:
         self._elements, self._texts = outline(html or "")
         self._traits = [_traits(element.name, element.attributes) for element in self._elements]
         self._chars_before = [0, *accumulate(len(text.strip()) for text in self._texts)]
-        self._is_furniture = self._find_furniture()
-        self._paths, in_article = {0: (0, 1)}, {0: False}
+        self._own_chars = list(map(self._chars, self._elements))
+        self._suspect_labels = [traits.suspect_labels for traits in self._traits]
+        self._holds_headline = [element.name in ("h1", "main") for element in self._elements]
+        is_furniture = self._find_furniture()
+        self._paths, self._landmarks = {0: (0, 1)}, {0: frozenset()}
         for number, element in enumerate(self._elements):
-            if element.parent in self._paths and not self._is_furniture[number]:
-                self._paths[number] = tuple(map(xxh3_64_intdigest, self._traits[number], self._paths[element.parent]))
-                in_article[number] = in_article[element.parent] or self._elements[element.parent].name == "article"
-        self._scores = self._score_containers(in_article)
+            if element.parent in self._paths and not is_furniture[number]:
+                steps, around = self._traits[number].steps, self._elements[element.parent].name
+                self._paths[number] = tuple(map(xxh3_64_intdigest, steps, self._paths[element.parent]))
+                self._landmarks[number] = self._landmarks[element.parent] | {around}.intersection(_LANDMARKS)
+        self._clear_anchors()
+        self._suspect_captioned()
+        self._scores = self._score_containers()
 
-    def ballot(self) -> tuple[list[int], list[int]]:
-        """The two paths of the best container, and all other paths. A page without prose abstains."""
+    def ballot(self) -> Ballot:
+        """The page's vote. A page without prose abstains."""
         best = self._best(self._scores)
         if self._scores[best] <= 0:
-            return [], []
+            return Ballot([], [], {}, 0)
         offered = {path for number in self._scores for path in self._paths[number]}
-        return list(self._paths[best]), list(offered.difference(self._paths[best]))
+        inserts = {path: self._digest(blocks) for path, blocks in self._inserts(best).items()}
+        headline = self._digest([number for number in self._paths if self._elements[number].name in _HEADLINES])
+        return Ballot(list(self._paths[best]), list(offered.difference(self._paths[best])), inserts, headline)
 
     def main_text(self, winning_paths: set[int]) -> tuple[str, bool]:
-        """The text on the best winning path that the page has, else of its best container; and which it was."""
+        """The text on the best winning path that the page has, else of its best container; and which it was.
+
+        An insert whose path is among the winning ones is the host's boilerplate, and is left out.
+        """
         for form in (_EXACT, _GENERAL):
             if elected := [number for number in self._scores if self._paths[number][form] in winning_paths]:
-                best = self._best(elected)
-                parts = [number for number in elected if self._paths[number][form] == self._paths[best][form]]
-                if form == _GENERAL or self._traits[best][_EXACT].isalpha():
-                    parts = [number for number in parts if self._scores[number] >= _LEAST_SHARE * self._scores[best]]
-                return self._text([*self._headline_before(parts[0]), *parts]), True
+                return self._text(self._parts(self._best(elected), form), winning_paths), True
         best = self._best(self._scores)
-        return self._text([*self._headline_before(best), best] if self._scores[best] > 0 else []), False
+        return self._text(self._parts(best, _EXACT), winning_paths) if self._scores[best] > 0 else "", False
 
     def _best(self, containers) -> int:
         return max(containers, key=self._scores.get)
@@ -115,85 +169,189 @@ class Page:
     def _chars(self, element: Element) -> int:
         return self._chars_before[element.text_stop] - self._chars_before[element.text_start]
 
+    def _inside(self, number: int) -> Iterator[int]:
+        """The descendants that are no furniture."""
+        return filter(self._paths.__contains__, range(number + 1, self._elements[number].stop))
+
+    def _digest(self, numbers: list[int]) -> int:
+        texts = (self._texts[self._elements[n].text_start : self._elements[n].text_stop] for n in numbers)
+        return xxh3_64_intdigest(" ".join(map("".join, texts)).encode(errors="replace"))
+
     def _find_furniture(self) -> list[bool]:
-        """A name or many links do not condemn a wrapper that holds the headline or the article."""
+        """Links that a sentence holds together make no menu, and neither does a wrapper of the headline."""
         count, chars = len(self._elements), list(map(self._chars, self._elements))
-        is_furniture, holds_main, links, linked = [False] * count, [False] * count, [0] * count, [0] * count
-        captions = {place for place, text in enumerate(self._texts) if _FURNITURE_CAPTION.fullmatch(text.strip())}
+        is_furniture, links, linked = [False] * count, [0] * count, [0] * count
         for number in range(count - 1, 0, -1):
-            element, (step, _, is_sure, is_named_so) = self._elements[number], self._traits[number]
+            element = self._elements[number]
             if element.name == "a":
                 links[number], linked[number] = 1, chars[number]
+            elif links[number] and element.name == "p" and self._has_prose_between_links(number):
+                links[number], linked[number] = 0, 0
             is_menu = links[number] >= _MENU_LINKS and linked[number] >= _MENU_SHARE * chars[number]
-            is_suspect = self._takes_caption(element, captions) or is_named_so or is_menu and element.name in BLOCKS
-            is_main = holds_main[number] or element.name in ("h1", "main")
-            if is_sure or is_suspect and (not is_main or _HAS_OWN_ARTICLES.search(step)):
+            is_menu = is_menu and element.name in BLOCKS and not self._holds_headline[number]
+            if self._traits[number].is_furniture or is_menu:
                 is_furniture[number], chars[number] = True, 0
             else:
-                holds_main[element.parent] |= is_main or element.name == "article"
+                self._holds_headline[element.parent] |= self._holds_headline[number]
                 links[element.parent] += links[number]
                 linked[element.parent] += linked[number]
             chars[element.parent] -= self._chars(element) - chars[number]
+            self._own_chars[element.parent] -= self._chars(element)
         return is_furniture
 
-    def _takes_caption(self, element: Element, captions: set[int]) -> bool:
-        """Whether a container begins with one of the captions, which then applies to no container around it."""
-        if not captions or element.name not in _CONTAINERS | _FURNITURE_TAGS or not self._chars(element):
-            return False
-        first_text = bisect_right(self._chars_before, self._chars_before[element.text_start]) - 1
-        is_captioned = first_text in captions
-        captions.discard(first_text)
-        return is_captioned
-
-    def _score_containers(self, in_article: dict[int, bool]) -> dict[int, float]:
-        own, inherited, scores = list(map(self._chars, self._elements)), [0.0] * len(self._elements), {}
-        headed = {element.parent for element in self._elements if element.name in ("h1", "h2")}
-        alike = Counter(self._paths.values())
-        for number in range(len(self._elements) - 1, -1, -1):
-            element, score = self._elements[number], own[number] + inherited[number]
-            if number not in self._paths or element.name == "a":
-                score = 0
-            elif element.name in _CONTAINERS:
+    def _has_prose_between_links(self, number: int) -> bool:
+        paragraph = self._elements[number]
+        places = set(range(paragraph.text_start, paragraph.text_stop))
+        for link in (inner for inner in self._elements[number : paragraph.stop] if inner.name == "a"):
+            places.difference_update(range(link.text_start, link.text_stop))
+        return any(_PROSE.search(self._decoded(place)) for place in places)
+
+    def _clear_anchors(self) -> None:
+        """A section's id that only repeats its heading names no part of the layout, unless that is a caption."""
+        for number, (section, heading) in enumerate(pairwise(self._elements)):
+            if self._suspect_labels[number] and section.name == "section" and heading.name in HEADINGS:
+                anchor = section.attribute("id") or ""
+                title = "".join(self._texts[heading.text_start : heading.text_stop])
+                if _words(anchor) == _words(title) and not _FOREIGN_CAPTION.fullmatch(title.strip()):
+                    self._suspect_labels[number] -= {anchor}
+
+    def _suspect_captioned(self) -> None:
+        """Suspect the innermost container that begins with a caption. In an article, a bare one heads a section."""
+        matches = ((place, _FOREIGN_CAPTION.fullmatch(text.strip())) for place, text in enumerate(self._texts))
+        captions = {place: match for place, match in matches if match}
+        for number in reversed(self._paths) if captions else ():
+            element = self._elements[number]
+            if number and element.name in _CONTAINERS and self._chars(element):
+                match = captions.pop(bisect_right(self._chars_before, self._chars_before[element.text_start]) - 1, None)
+                if match and not (match["bare"] and "article" in self._landmarks[number]):
+                    self._suspect_labels[number] |= {"comments"}
+
+    def _own_weight(self, number: int) -> float:
+        labels = self._suspect_labels[number]
+        return 1 if self._holds_headline[number] and self._elements[number].name != "header" else _weight(labels)
+
+    def _headed(self) -> set[int]:
+        """The elements that have a headline, bare or in wrappers of its own, beside their other children."""
+        headed = set()
+        for element in (element for element in self._elements if element.name in _HEADLINES):
+            around = element.parent
+            while around and around not in headed and self._chars(self._elements[around]) == self._chars(element):
+                headed.add(around)
+                around = self._elements[around].parent
+            headed.add(around)
+        return headed
+
+    def _score_containers(self) -> dict[int, float]:
+        weights, inherited, scores = {-1: 1}, Counter(), {}
+        for number in self._paths:
+            weights[number] = min(weights[self._elements[number].parent], self._own_weight(number))
+        headed, alike = self._headed(), Counter(paths[_GENERAL] for paths in self._paths.values())
+        for number in reversed(self._paths):
+            element = self._elements[number]
+            score = 0 if element.name == "a" else self._own_chars[number] * weights[number] + inherited[number]
+            if element.name in _CONTAINERS:
                 scores[number] = score * _ARTICLE_BONUS if element.name == "article" else score
-                is_part = in_article[number] or element.parent in headed and alike[self._paths[number]] > 1
-                score *= 1 if is_part else _PASSED_ON
-            own[element.parent] -= self._chars(element)
+                is_part = element.parent in headed and alike[self._paths[number][_GENERAL]] > 1
+                if not is_part and "article" not in self._landmarks[number]:
+                    around = self._elements[element.parent]
+                    is_alone = around.name in _CONTAINERS and self._chars(around) == self._chars(element)
+                    score *= _PASSED_ON_ALONE if is_alone else _PASSED_ON
             inherited[element.parent] += score
         return dict(reversed(scores.items()))
 
+    def _parts(self, best: int, form: int) -> list[int]:
+        """The headline and all containers on the best one's path. If that names none of them, those with paragraphs."""
+        traits, path = self._traits[best], self._paths[best][form]
+        parts = [n for n in self._scores if self._paths[n][form] == path and self._traits[n].steps == traits.steps]
+        if not traits.is_named and len(parts) > 1:
+            with_paragraphs = {element.parent for element in self._elements if element.name == "p"}
+            parts = [number for number in parts if number == best or number in with_paragraphs]
+        return [*self._headline_before(parts[0]), *parts]
+
     def _headline_before(self, container: int) -> list[int]:
-        """The last ``h1`` before the container in its parent, unless it has its own or that one may name the site."""
-        element = self._elements[container]
-        if any(inner.name == "h1" for inner in self._elements[container : element.stop]):
+        """The last ``h1`` beside and before the container, unless it has its own or that one may name the site."""
+        if any(self._elements[inner].name == "h1" for inner in self._inside(container)):
             return []
-        earlier = (number for number in range(element.parent + 1, container) if number in self._paths)
-        headlines = (number for number in earlier if self._elements[number].name == "h1")
-        return [number for number in headlines if element.parent or not self._elements[number].parent][-1:]
+        around = self._elements[container].parent
+        while around > 0 and self._chars(self._elements[around]) == self._chars(self._elements[container]):
+            around = self._elements[around].parent
+        earlier = (number for number in range(container - 1, around, -1) if number in self._paths)
+        headline = next((number for number in earlier if self._elements[number].name == "h1"), None)
+        return [] if headline is None or self._may_name_the_site(headline, around) else [headline]
+
+    def _may_name_the_site(self, headline: int, around: int) -> bool:
+        wrapper = self._elements[headline].parent
+        while wrapper > around:
+            if not around or self._suspect_labels[wrapper] and not self._landmarks[wrapper]:
+                return True
+            wrapper = self._elements[wrapper].parent
+        return False
+
+    def _inserts(self, container: int) -> dict[int, list[int]]:
+        """By path, the named containers within one that together hold less than half of its text."""
+        blocks = {}
+        for number in self._inside(container):
+            if number in self._scores and self._traits[number].is_named:
+                blocks.setdefault(xxh3_64_intdigest(b"insert", self._paths[number][_GENERAL]), []).append(number)
+        half = self._chars(self._elements[container]) / 2
+        return {path: own for path, own in blocks.items() if sum(self._chars(self._elements[n]) for n in own) < half}
+
+    def _left_out(self, container: int, winning_paths: set[int]) -> set[int]:
+        """Within a container: the host's boilerplate, and the suspects without a label that its body stands under."""
+        labels_over, prose = {container: frozenset()}, Counter({frozenset(): self._own_chars[container]})
+        for number in self._inside(container):
+            element = self._elements[number]
+            if element.parent in labels_over and element.name != "a" and element.name not in HEADINGS:
+                labels = labels_over[number] = labels_over[element.parent] | self._suspect_labels[number]
+                prose[labels] += self._own_chars[number] * _weight(labels)
+        harmless = max(prose, key=prose.get)
+        labelled = filter(self._suspect_labels.__getitem__, self._inside(container))
+        suspects = {number for number in labelled if harmless.isdisjoint(self._suspect_labels[number])}
+        return suspects.union(*(own for path, own in self._inserts(container).items() if path in winning_paths))
 
-    def _text(self, containers: list[int]) -> str:
+    def _text(self, containers: list[int], winning_paths: set[int]) -> str:
         pieces = []
         for container in containers:
-            outer, breaks, shown = self._elements[container], set(), []
-            number, start = container + 1, outer.text_start
-            while number < outer.stop:
-                element = self._elements[number]
-                if element.name in BLOCKS or element.name == "br":
-                    breaks.update((element.text_start, element.text_stop))
-                if self._is_furniture[number]:
-                    shown += range(start, element.text_start)
-                    shown += self._headline_within(number) if outer.name == "article" else ()
-                    start = element.text_stop
-                number = element.stop if self._is_furniture[number] else number + 1
-            for place in (*shown, *range(start, outer.text_stop)):
-                text = unescape(_LONG_ENTITY.sub(r"&#\1", self._texts[place]))
-                pieces.append(f" {text}" if place in breaks else text)
-                if place + 1 in breaks:
-                    pieces.append(" ")
+            inner = self._elements[container + 1 : self._elements[container].stop]
+            blocks = [element for element in inner if element.name in BLOCKS or element.name == "br"]
+            breaks = {place for element in blocks for place in (element.text_start, element.text_stop)}
+            left_out = self._left_out(container, winning_paths)
+            headers = self._own_headers(container, left_out)
+            shown = {place for part in (container, *headers) for place in self._shown(part, left_out)}
+            pieces += (" " * (at in breaks) + self._decoded(at) + " " * (at + 1 in breaks) for at in sorted(shown))
             pieces.append(" ")
         return " ".join("".join(pieces).split())
 
-    def _headline_within(self, number: int) -> range:
-        """The texts of the ``h1`` in an article's own header."""
-        header = self._elements[number]
-        inside = self._elements[number : header.stop] if b"header" in self._traits[number][0] else ()
-        return next((range(inner.text_start, inner.text_stop) for inner in inside if inner.name == "h1"), range(0))
+    def _shown(self, part: int, left_out: set[int]) -> Iterator[int]:
+        """The places of an element's texts, but those in furniture or in what is left out."""
+        outer = self._elements[part]
+        number, start = part + 1, outer.text_start
+        while number < outer.stop:
+            if number in left_out or number not in self._paths:
+                yield from range(start, self._elements[number].text_start)
+                number, start = self._elements[number].stop, self._elements[number].text_stop
+            else:
+                number += 1
+        yield from range(start, outer.text_stop)
+
+    def _decoded(self, place: int) -> str:
+        return unescape(_LONG_ENTITY.sub(r"&#\1", self._texts[place]))
+
+    def _own_headers(self, container: int, left_out: set[int]) -> Iterator[int]:
+        """The headings and paragraphs in the article's headers, whose bylines, dates and the like stay out.
+
+        A header is the article's if it lies in a landmark, or beside the paragraphs of a named container.
+        """
+        children = (self._elements[n].name for n in self._inside(container) if self._elements[n].parent == container)
+        is_body = bool(left_out) and self._traits[container].is_named and "p" in children
+        in_header = {container: False}
+        for number in self._inside(container) if left_out else ():
+            element = self._elements[number]
+            is_header = number in left_out and (is_body or bool(self._landmarks[number])) and (
+                self._holds_headline[number] or _words(*self._suspect_labels[number]) & _SUSPECT_WORDS == {"header"}
+            )
+            if element.parent in in_header and (is_header or number not in left_out):
+                if in_header[element.parent] and (element.name in HEADINGS or element.name == "p"):
+                    yield number
+                else:
+                    in_header[number] = in_header[element.parent] or is_header

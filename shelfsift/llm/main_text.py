@@ -1,48 +1,60 @@
 """Extracting the article from web pages, by the consensus of each host's pages on where it stands.
 
 On its own, a page with a short article and long comments misleads any score. But a host's pages share a few
-layouts, so each page votes for the path of its best container, and all are then read by the winning paths.
+layouts, so each page votes for the path of its best container, and all are then read by the winning paths. The
+same count shows which blocks have one text under all headlines; those are the host's boilerplate.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.llm.containers import Page
+from shelfsift.llm.containers import Ballot, Page
 from shelfsift.llm.corpus import map_texts
 from shelfsift.operators.ordering import top_per_group
 from shelfsift.operators.skew import having_keys, lookup_join
 from shelfsift.workspace import materialize
 
-_BALLOTS = "host string, digest long, chosen array<long>, passed_over array<long>"
+_BALLOTS = "host string, digest long, headline long, votes array<struct<path long, is_chosen boolean, text long>>"
+
+# An insert is boilerplate if at least so many pages have it, all with the same text.
+_MIN_REPEATS = 3
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#]*@)?([^/?#]*)", 1)), F.lit(""))
 
 
-def _signed(paths: list[int]) -> list[int]:
-    return [path - (1 << 63) for path in paths]
+def _signed(value: int) -> int:
+    return value - (1 << 63)
+
+
+def _listed(ballot: Ballot) -> list[tuple]:
+    offered = [(_signed(path), path in ballot.chosen, None) for path in (*ballot.chosen, *ballot.passed_over)]
+    return offered + [(_signed(path), False, _signed(text)) for path, text in ballot.inserts.items()]
 
 
 def _ballots(pages: pa.RecordBatch) -> dict:
-    chosen, passed_over = zip(*(map(_signed, Page(html).ballot()) for html in pages["html"].to_pylist()), strict=True)
-    return {"host": pages["host"], "digest": pages["digest"], "chosen": chosen, "passed_over": passed_over}
+    ballots = [Page(html).ballot() for html in pages["html"].to_pylist()]
+    cast = {"headline": [_signed(ballot.headline) for ballot in ballots], "votes": list(map(_listed, ballots))}
+    return {"host": pages["host"], "digest": pages["digest"], **cast}
 
 
 def _votes(pages: DataFrame) -> DataFrame:
-    """Each ``path`` of each page that has a ``host``, and whether it ``is_chosen`` there."""
+    """Each ``path`` of each page that has a ``host``: whether it ``is_chosen`` there or, of an insert, its ``text``."""
     hosted = pages.select("host", "digest", "html").where(F.col("host").isNotNull())
-    ballots = map_texts(hosted, _ballots, _BALLOTS, text="html")
-    offered = ballots.select("host", "digest", "chosen", F.explode(F.concat("chosen", "passed_over")).alias("path"))
-    return offered.select("host", "digest", "path", F.array_contains("chosen", F.col("path")).alias("is_chosen"))
+    return map_texts(hosted, _ballots, _BALLOTS, text="html").select("host", "digest", "headline", F.inline("votes"))
 
 
 def _elect(pages: DataFrame, min_votes: int) -> DataFrame:
-    """Every ``path`` of a ``host`` that at least ``min_votes`` pages chose, and most of those that have it."""
-    counts = F.count_if("is_chosen").alias("votes"), F.count("*").alias("voters")
-    tallies = _votes(pages).groupBy("host", "path").agg(*counts)
-    return materialize(tallies.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("voters"))))
+    """A host's boilerplate, and each ``path`` that at least ``min_votes`` pages chose, and most of those having it."""
+    tallies = _votes(pages).groupBy("host", "path").agg(
+        F.count_if("is_chosen").alias("votes"),
+        F.count("*").alias("voters"),
+        ((F.min("text") == F.max("text")) & (F.min("headline") < F.max("headline"))).alias("is_constant"),
+    )
+    is_elected = (F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("voters"))
+    return materialize(tallies.where(is_elected | F.col("is_constant") & (F.col("voters") >= _MIN_REPEATS)))
 
 
 def _with_winning_paths(pages: DataFrame, winners: DataFrame, paths_per_host: int) -> DataFrame:
@@ -80,7 +92,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
     A host may have any number of winning paths: ``paths_per_host`` only says how many go to all of its pages.
 
     Null or empty ``html`` gives an empty text. Repeated rows each vote and each get a result. Of containers
-    that tie, the first wins. Other columns are ignored; an empty table gives no rows.
+    that tie, the first wins. A page of any length is read whole. Other columns are ignored; an empty table gives no
+    rows.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     pages = pages.withColumns({"host": _host(), "digest": F.xxhash64("html")})

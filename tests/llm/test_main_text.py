@@ -1,7 +1,9 @@
 """Main-text extraction. The pages are made up for the tests, and some are broken on purpose."""
 
 import html
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -38,6 +40,8 @@ STORY = "A story that is long enough to win."
         (f"<div><div class=a><h1>T</h1></div><div class=b>{STORY}</div></div>", f"T {STORY}"),
         (f"<main><p>{STORY}<div class=x><h3>2 Comments</h3><p>First!</div></main>", STORY),
         (f"<nav>{STORY}</nav><article></article><aside>{STORY}</aside>", ""),
+        (f"<div class=a>{STORY}</div><div class=b>{STORY.upper()}</div>".replace("div", "article"), STORY),
+        (f"<div class=sidebar>{STORY}</div>", STORY),
         (f"{'<div>' * 5000}{STORY}</span>", STORY),
         (f"plain &#{'9' * 5000}; &#0000000000065; <unfinished", "plain � A"),
     ],
@@ -85,6 +89,93 @@ def test_odd_rows(request, table, session):
     assert found.orderBy("page_id").collect() == [(None, 0), (1, 1), (2, 0), *[(3, 1)] * 30, (4, 249_999)]
 
 
+LAYOUTS = [
+    "<article class='post comments-open'><h1>{title}</h1>{body}{end}<section id=comments>{talk}</section></article>",
+    "<article class='post comments-open'><h2>{title}</h2>{body}{end}</article><div class=comments>{talk}</div>",
+    "<div class='site sticky-header'><main><article><h1>{title}</h1>{body}{end}</article></main></div>",
+    "<main><div class='widget Blog'><article><h3>{title}</h3>{body}{end}</article></div></main>",
+    "<article><h1>{title}</h1><div class=elementor-widget-container>{body}{end}</div></article>",
+    "<div class=page><h1>{title}</h1><div class=elementor-widget-container>{body}{end}</div></div>",
+    "<div class=wrap>"
+    + "".join(
+        f"<div class='elementor-widget elementor-{code}'><div class=elementor-widget-container>{part}</div></div>"
+        for code, part in {"3fa{n}": "<h1>{title}</h1>", "b07{n}": "{body}", "c1d{n}": "{end}"}.items()
+    )
+    + "</div>",
+    "<div class=post-{n}><h1>{title}</h1><div class=text>{body}</div><div class=text>{end}</div></div>",
+    "<div class=post-{n}><div class=text><b>{title}</b> {body}</div><div class=text>{end}</div></div>",
+    "<article><header><h2>{title}</h2>{body}</header>{end}</article><div id=replies>{talk}</div>",
+    "<div class=story><header><h1>{title}</h1>Today</header>{body}{end}</div><div><h3>9 Replies</h3>{talk}</div>",
+    "<article><div class=hero-banner><h1>{title}</h1></div>{body}{end}</article>",
+    "<div><div class=header><h1>Site</h1>Motto</div><div class=post><h2>{title}</h2>{body}{end}</div></div>",
+    "<form><div class=content-sidebar-wrap><div class=entry><h1>{title}</h1>{body}{end}</div></div></form>",
+    "<article><h1>{title}</h1>{body}<div class=box>Support us today.</div>{end}</article>",
+]
+ARTICLE_BLOCKS = [
+    "<p>{}</p>",
+    "<p>See <a href=a>{0}</a>, <a href=b>{0}</a> and <a href=c>{0}</a>.</p>",
+    "<pre><code>x = 1 <span class=hljs-comment># {}</span></code></pre>",
+    "<section><h2>Responses</h2><p>{}</p></section>",
+    "<section id=social-responses><h3>Social responses</h3><p>{}</p></section>",
+    "<h2 id=related-work>Related work</h2><ul><li>{}</li></ul>",
+    "<blockquote><p>{} &amp; <em class=ad-lib>more</em></p></blockquote>",
+]
+STRAY_BLOCKS = ["<div class=ad-slot>{}</div>", "<aside>{}</aside>", "<p class=share>{}</p>", "<form>{}</form>", MENU]
+
+
+@pytest.fixture(scope="module")
+def generated():
+    """Six pages for each layout and host, as (page_id, url, html), and the article of each."""
+    chance, rows, articles = random.Random(10), [], []
+
+    def sentence():
+        return " ".join(f"w{chance.randrange(999)}" for _ in range(chance.randrange(8, 30))) + "."
+
+    for host, layout in enumerate(LAYOUTS * 3):
+        for n in range(6):
+            title, end = sentence()[:20], f"<p>The end {n}.</p>"
+            blocks = [block.format(sentence()) for block in (ARTICLE_BLOCKS[0], *chance.sample(ARTICLE_BLOCKS, 3))]
+            blocks = [block for block in blocks if block.startswith("<p>") or "{body}</header>" not in layout]
+            body = blocks[0] + chance.choice(STRAY_BLOCKS).format(sentence()) + "".join(blocks[1:])
+            talk = "".join(f"<article><p>{sentence()}</p></article>" for _ in range(chance.randrange(40)))
+            page = layout.format(title=title, body=body, end=end, talk=talk, n=n)
+            around = f"<header><h1>Site</h1>{MENU}</header>{page}<div class=sidebar>{sentence()}</div><footer>Legal"
+            rows.append((len(rows), f"https://host{host}.test/{n}", around))
+            inline = re.sub("</?(?:a|em|span|code)\\b[^>]*>", "", f"{title} {''.join(blocks)}{end}")
+            articles.append(" ".join(html.unescape(re.sub("<[^>]*>", " ", inline)).split()))
+    return rows, articles
+
+
+def by_a_plain_vote(rows):
+    ballots = defaultdict(list)
+    for _, url, page in rows:
+        ballots[url.split("/")[2]].append(Page(page).ballot())
+
+    def winners(cast):
+        for path in {path for ballot in cast for path in ballot.chosen}:
+            votes = sum(path in ballot.chosen for ballot in cast)
+            if votes >= 2 and votes > sum(path in ballot.passed_over for ballot in cast):
+                yield path
+        for path in {path for ballot in cast for path in ballot.inserts}:
+            holders = [ballot for ballot in cast if path in ballot.inserts]
+            texts, headlines = {ballot.inserts[path] for ballot in holders}, {ballot.headline for ballot in holders}
+            if len(holders) >= 3 and len(texts) == 1 < len(headlines):
+                yield path
+
+    return [Page(page).main_text(set(winners(ballots[url.split("/")[2]]))) for _, url, page in rows]
+
+
+def test_misleading_names_lose_nothing_of_an_article(generated):
+    rows, articles = generated
+    for (text, _), article, (*_, page) in zip(by_a_plain_vote(rows), articles, rows, strict=True):
+        assert text == article, page
+
+
+def test_the_election_equals_a_plain_vote(table, generated):
+    found = extract_main_text(table(PAGES, generated[0]), paths_per_host=2).orderBy("page_id")
+    assert found.select("text", "by_consensus").collect() == by_a_plain_vote(generated[0])
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir, sample_rows):
     def article(page):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL).group(1)
