@@ -41,8 +41,17 @@ _CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike",
 _CC_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _CC_VERSIONS = ["3.0", "4.0"]
 
+# Names that also stand for a university, a web server, an operating system or a consortium.
+AMBIGUOUS_NAMES = ["MIT", "Apache", "Apache 2.0", "BSD", "ISC"]
+
+# Phrases that are a declaration by themselves, with their family and identifier.
+SHORT_NOTICES = {
+    "dedicated to the public domain": ("public-domain", "Public-Domain"),
+    "All rights reserved": ("proprietary", "All-Rights-Reserved"),
+}
+
 # Family, identifier and a sentence by which the licence's own text is recognised.
-_PASSAGES = [
+PASSAGES = [
     ("mit", "MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("apache", "Apache-2.0", "You may not use this file except in compliance with the License"),
     ("apache", "Apache-2.0", "www.apache.org/licenses/LICENSE-2.0"),
@@ -53,8 +62,6 @@ _PASSAGES = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
     ),
     ("public-domain", "Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("public-domain", "Public-Domain", "dedicated to the public domain"),
-    ("proprietary", "All-Rights-Reserved", "All rights reserved"),
     ("proprietary", "All-Rights-Reserved", "No part of this publication may be reproduced without written permission"),
 ]
 
@@ -71,6 +78,24 @@ _DECLARATIONS = [
     "Use of this source code is governed by the {}.",
     "Copyright (c) the authors. Published under {}.",
     "License: {}",
+    "SPDX-License-Identifier: {}",
+    "{}",
+    "You may use it under the {}, at your option.",
+    "It is not for sale, and is provided under the {} without any warranty.",
+    "This is a {}-licensed library.",
+    "We offer the data and the documentation under {}.",
+]
+_LISTS = ["Licensed under {} or {} or {}.", "The code is under the {}, the text under {} and the rest under the {}."]
+
+# Sentences that name a licence without declaring it.
+_MENTIONS = [
+    "This file is not licensed under the {}.",
+    "It was never released under {}.",
+    "We no longer use the {}.",
+    "What is the difference between {} and the others?",
+    "Lawyers have long debated whether the {} holds in court.",
+    "He wrote an essay about the history of the {}.",
+    "We moved our machines to {} last week.",
 ]
 _SURROUNDINGS = ["{}.", "Copyright (c) the authors. {}.", "{}; see the LICENSE file for details.", "Legal terms: {}."]
 
@@ -113,24 +138,31 @@ def _named_licenses() -> Iterator[tuple[str, str, str]]:
             yield from ((family, f"CC-{kind}-{version}", f"{name} {version}") for version in _CC_VERSIONS)
 
 
-def _passages() -> list[tuple[str, str, str]]:
-    identifiers = dict.fromkeys((family, identifier) for family, identifier, _ in _named_licenses())
-    return _PASSAGES + [(family, spdx, f"SPDX-License-Identifier: {spdx}") for family, spdx in identifiers]
-
-
-def templates() -> list[tuple[str, str, str]]:
-    """Family, identifier and wording of everything that can confirm a licence."""
-    return [*_named_licenses(), *_passages()]
-
-
-def training_sentences() -> list[tuple[str, str]]:
-    """Family and text of the examples. A long passage also appears with words left out."""
-    chance = Random(0)
-    names = [(family, name) for family, _, name in _named_licenses()] + [(UNKNOWN, name) for name in _OTHER_NAMES]
-    sentences = [(family, frame.format(name)) for family, name in names for frame in _DECLARATIONS]
-    for family, _, passage in _passages():
+def names() -> list[tuple[str, str, str]]:
+    """Family, identifier and wording of every name, identifier and short notice by which a licence is cited."""
+    identifiers = dict.fromkeys((family, spdx, spdx) for family, spdx, _ in _named_licenses())
+    return [*_named_licenses(), *identifiers, *((*licence, notice) for notice, licence in SHORT_NOTICES.items())]
+
+
+def training_sentences() -> list[tuple[str, int, str]]:
+    """Family, number of the sentence's frame, and text of each example.
+
+    A sentence that lists several licences is an example of each. A long passage also appears with words left out.
+    """
+    chance, frames = Random(0), [*_DECLARATIONS, *_LISTS, *_MENTIONS, *_SURROUNDINGS, *_LOOK_ALIKES]
+    cited = [(family, name) for family, _, name in names() if name not in SHORT_NOTICES]
+    others = [(UNKNOWN, name) for name in _OTHER_NAMES]
+    # Only its neighbours show that an ambiguous name means the licence, so those pairs of words need more examples.
+    ambiguous = [(family, name) for family, name in cited if name in AMBIGUOUS_NAMES] * 6
+    examples = [(family, frame, [name]) for family, name in cited + ambiguous + others for frame in _DECLARATIONS]
+    for frame in _LISTS * 60:
+        listed = chance.sample(cited, 3)
+        examples += [(family, frame, [name for _, name in listed]) for family, _ in listed]
+    examples += [(UNKNOWN, frame, [name]) for frame in _MENTIONS for _, name in chance.sample(cited, 20)]
+    for family, _, passage in [*PASSAGES, *((*licence, notice) for notice, licence in SHORT_NOTICES.items())]:
         words = passage.split()
         for frame in _SURROUNDINGS * 3:
             kept = [word for word in words if len(words) < 8 or chance.random() < 0.9]
-            sentences.append((family, frame.format(" ".join(kept))))
-    return sentences + [(UNKNOWN, sentence) for sentence in _LOOK_ALIKES * 4]
+            examples.append((family, frame, [" ".join(kept)]))
+    examples += [(UNKNOWN, sentence, []) for sentence in _LOOK_ALIKES * 4]
+    return [(family, frames.index(frame), frame.format(*parts)) for family, frame, parts in examples]

@@ -1,12 +1,13 @@
 """Finding licence notices: a paragraph classifier proposes a family, and a template must confirm it.
 
-The classifier is a multinomial logistic regression on the word unigrams and bigrams of known notices. Scoring is a
-join with its weights and a sum, so the whole scan runs in Spark's own functions.
+The classifier is a multinomial logistic regression on the word unigrams and bigrams of known notices. Each family is
+held against ``unknown`` alone, so a paragraph may have several. Scoring is a join with the weights and a sum, so the
+whole scan runs in Spark's own functions.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -14,19 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfsift.functions.binding import let, with_computed
+from shelfsift.functions.binding import with_computed
 from shelfsift.llm.corpus import ids_and_texts, one_row_per_id
-from shelfsift.llm.license_notices import UNKNOWN, templates, training_sentences
-from shelfsift.workspace import materialize
+from shelfsift.llm.license_citations import NOT_A_WORD, citations, wording_of
+from shelfsift.llm.license_notices import PASSAGES, UNKNOWN, names, training_sentences
+from shelfsift.workspace import create_file, materialize, read_file, stage
 
 # An n-gram of nothing but such words and numbers says nothing, and would match nearly every paragraph.
 _FUNCTION_WORDS = "a an and any are as at by can for in into is it may no not of on or s the this to with you".split()
 
-_NOT_A_WORD = r"[\x00-/:-`{-\x7f]+"
 _PARAGRAPH = ["doc_id", "paragraph"]
 
-# A line of at least 40 characters that ends no sentence was wrapped. Every other line feed ends a paragraph.
-_PARAGRAPH_END = r"\n(?<![^\n]{39}[^\n\r.!?]\r?\n)"
+# A line that ends no sentence may have been wrapped. Every other line feed ends a paragraph.
+_PARAGRAPH_END = r"\n(?<![^\n\r.!?]\r?\n)"
+
+# A paragraph with this share of a passage's n-grams resembles it.
+_RESEMBLANCE = 0.5
 
 # Weights are whole millionths, so that their sums do not depend on the order of rows.
 _UNIT = 1_000_000
@@ -39,7 +43,8 @@ _UNKNOWN_SHIFTS = [-2.0, -1.0, 0.0, 1.0, 2.0]
 class LicenseModel:
     """``weights`` has a ``gram`` and its weight for each of the ``families``, of which the first is ``unknown``.
 
-    ``templates`` has ``family``, ``license_id`` and ``wording``. Both tables are as small as the list of notices.
+    ``templates`` has the ``family``, ``license_id`` and ``wording`` of each passage. Both tables are as small as the
+    built-in list of notices, whatever the corpus.
     """
 
     families: list[str]
@@ -49,6 +54,19 @@ class LicenseModel:
     temperature: float = 1.0
     unknown_shift: float = 0.0
 
+    def save(self, path: str) -> None:
+        """Write the model into a new folder."""
+        settings = dict(vars(self))
+        for name in ("weights", "templates"):
+            settings.pop(name).write.parquet(f"{path}/{name}")
+        create_file(self.weights.sparkSession, f"{path}/model.json", json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LicenseModel":
+        """Read a model that was saved."""
+        tables = {name: spark.read.parquet(f"{path}/{name}") for name in ("weights", "templates")}
+        return cls(**json.loads(read_file(spark, f"{path}/model.json")), **tables)
+
 
 def _literal_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
     fields = StructType.fromDDL(schema)
@@ -56,11 +74,15 @@ def _literal_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -
     return materialize(spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), ArrayType(fields)))))
 
 
-def _word_pairs(texts: DataFrame) -> DataFrame:
-    """Each ``word`` of each paragraph, with the ``following`` one."""
+def _paragraphs(texts: DataFrame) -> DataFrame:
     paragraphs = texts.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "lines"))
     spelled = F.replace(F.lower("lines"), F.lit("licenc"), F.lit("licens"))
-    split = with_computed(paragraphs, word=F.split(spelled, _NOT_A_WORD))
+    return with_computed(paragraphs, spelled=spelled).drop("lines")
+
+
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of each paragraph, with the ``following`` one."""
+    split = with_computed(_paragraphs(texts), word=F.split("spelled", NOT_A_WORD))
     following = F.slice("word", 2, F.size("word")).alias("following")
     return split.select(*_PARAGRAPH, F.inline(F.arrays_zip("word", following)))
 
@@ -91,31 +113,28 @@ def _with_logits(grams: DataFrame, model: LicenseModel) -> DataFrame:
     return known.groupBy(keys).agg(F.collect_list("gram").alias("grams"), F.array(*logits).alias("logits"))
 
 
-def _probabilities(temperature: Column, unknown_shift: Column) -> Column:
-    def odds(logit: Column, number: Column) -> Column:
-        return F.exp((logit - F.array_max("logits")) / temperature + F.when(number == 0, unknown_shift).otherwise(0))
-
-    def normalized(all_odds: Column) -> Column:
-        total = F.aggregate(all_odds, F.lit(0.0), lambda so_far, value: so_far + value)
-        return let(total, lambda divisor: F.transform(all_odds, lambda value: value / divisor))
-
-    return let(F.transform("logits", odds), normalized)
+def _probability(logit: Column, temperature: Column | float, unknown_shift: Column | float) -> Column:
+    """The probability of a family with this logit, if the choice is between it and ``unknown``."""
+    return 1 / (1 + F.exp((F.col("logits")[0] - logit) / temperature + unknown_shift))
 
 
-def _best_odds(model: LicenseModel) -> Column:
-    """The odds of the leading family against ``unknown`` alone. No family's probability exceeds them."""
-    lead = F.array_max(F.slice("logits", 2, len(model.families))) - F.col("logits")[0]
-    return F.exp(lead / model.temperature - model.unknown_shift)
+def _cited_licenses(texts: DataFrame) -> DataFrame:
+    """Per paragraph and name in it: the ``family``, the ``license_id``, and whether the licence ``is_declared``."""
+    known = {wording_of(name): (family, license_id) for family, license_id, name in names()}
+    meanings = F.from_json(F.lit(json.dumps(known)), "map<string, array<string>>")[F.col("wording")]
+    cited = citations(_paragraphs(texts), known)
+    return cited.select(*_PARAGRAPH, meanings[0].alias("family"), meanings[1].alias("license_id"), "is_declared")
 
 
 def train_license_model(docs: DataFrame, background_paragraphs: int = 2000) -> LicenseModel:
     """Fit the classifier on the built-in notices and on at most ``background_paragraphs`` ordinary ones of ``docs``.
 
-    Those, unless they resemble a template, and declarations of licences that are not listed make up the ``unknown``
-    class. A fifth of all examples is held out to choose a temperature and that class's bias by log loss.
+    Those, unless they declare a licence or resemble a passage, make up the ``unknown`` class, with denials and mere
+    mentions of licences and declarations of unlisted ones. A fifth of the ordinary paragraphs and of the sentence
+    frames is held out, to choose a temperature and that class's bias by log loss on wordings that were not learned.
     """
-    spark, known, sentences = docs.sparkSession, templates(), training_sentences()
-    families = [UNKNOWN, *sorted({family for family, _, _ in known})]
+    spark, known, sentences = docs.sparkSession, PASSAGES, training_sentences()
+    families = [UNKNOWN, *sorted({family for family, _, _ in sentences} - {UNKNOWN})]
     listed = _literal_table(
         spark, "doc_id long, family string, license_id string, text string", [(n, *row) for n, row in enumerate(known)]
     )
@@ -123,8 +142,8 @@ def train_license_model(docs: DataFrame, background_paragraphs: int = 2000) -> L
     wordings = materialize(listed.join(wordings, "doc_id").select("family", "license_id", "wording").coalesce(1))
     notices = _literal_table(
         spark,
-        "doc_id long, label int, text string",
-        [(number, families.index(family), text) for number, (family, text) in enumerate(sentences)],
+        "doc_id long, label int, frame long, text string",
+        [(number, families.index(family), *rest) for number, (family, *rest) in enumerate(sentences)],
     )
     vocabulary = F.broadcast(materialize(_telling_grams(notices).select("gram").distinct().coalesce(1)))
 
@@ -132,10 +151,12 @@ def train_license_model(docs: DataFrame, background_paragraphs: int = 2000) -> L
         grams = _grams(texts).join(vocabulary, "gram", "left_semi")
         return grams.groupBy(_PARAGRAPH).agg(F.sort_array(F.collect_set("gram")).alias("grams"))
 
-    background = _background(featured(_some_documents(docs, background_paragraphs)), wordings, background_paragraphs)
-    labelled = featured(notices).join(notices.select("doc_id", "label"), "doc_id").unionByName(background)
+    ordinary = materialize(_some_documents(docs, background_paragraphs))
+    undeclared = featured(ordinary).join(_cited_licenses(ordinary).where("is_declared"), _PARAGRAPH, "left_anti")
+    background = _background(undeclared, wordings, background_paragraphs)
+    labelled = featured(notices).join(notices.drop("text"), "doc_id").unionByName(background)
     examples = materialize(labelled.repartition(1).sortWithinPartitions("label", *_PARAGRAPH, "grams"))
-    is_held_out = F.pmod(F.xxhash64(*_PARAGRAPH), F.lit(_CALIBRATION_FOLDS)) == 0
+    is_held_out = F.pmod("frame", F.lit(_CALIBRATION_FOLDS)) == _CALIBRATION_FOLDS - 1
     model = LicenseModel(families, *_fit(examples.where(~is_held_out)), wordings)
     return _calibrated(model, examples.where(is_held_out))
 
@@ -148,8 +169,9 @@ def _some_documents(docs: DataFrame, expected: int) -> DataFrame:
 def _background(paragraphs: DataFrame, wordings: DataFrame, most: int) -> DataFrame:
     chosen = materialize(paragraphs.orderBy(F.xxhash64("paragraph", "doc_id")).limit(most))
     by_gram = F.broadcast(wordings.select("wording", F.explode("wording").alias("gram")))
-    notices = chosen.withColumn("gram", F.explode("grams")).join(by_gram, "gram").where(_similarity() > 0.5)
-    return chosen.join(notices, _PARAGRAPH, "left_anti").withColumn("label", F.lit(0))
+    notices = chosen.withColumn("gram", F.explode("grams")).join(by_gram, "gram").where(_similarity() > _RESEMBLANCE)
+    labels = {"label": F.lit(0), "frame": F.xxhash64(*_PARAGRAPH)}
+    return chosen.join(notices, _PARAGRAPH, "left_anti").withColumns(labels)
 
 
 def _fit(examples: DataFrame) -> tuple[DataFrame, list[float]]:
@@ -168,10 +190,13 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     tried = scored.withColumn("temperature", F.explode(F.lit(_TEMPERATURES))).withColumn(
         "shift", F.explode(F.lit(_UNKNOWN_SHIFTS))
     )
-    loss = -F.log(F.greatest(_probabilities(F.col("temperature"), F.col("shift"))[F.col("label")], F.lit(1e-12)))
+    is_notice, leader = F.col("label") > 0, F.array_max(F.slice("logits", 2, len(model.families)))
+    logit = F.when(is_notice, F.get("logits", "label")).otherwise(leader)
+    probability = _probability(logit, F.col("temperature"), F.col("shift"))
+    loss = -F.log(F.greatest(F.when(is_notice, probability).otherwise(1 - probability), F.lit(1e-12)))
     losses = tried.groupBy("temperature", "shift").agg(F.round(F.avg(loss), 9).alias("loss"))
     best = losses.orderBy("loss", "temperature", "shift").first()
-    return LicenseModel(model.families, model.weights, model.intercepts, model.templates, best.temperature, best.shift)
+    return replace(model, temperature=best.temperature, unknown_shift=best.shift)
 
 
 def scan_licenses(
@@ -179,33 +204,35 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document: ``doc_id``, its surest confirmed licence, and the ``findings`` of all its paragraphs.
 
-    A paragraph is a line, or several if they were wrapped in the middle of a sentence, as in a source file's header.
-    Each family with at least ``min_probability`` there is a finding, with the ``license_id`` of its closest
-    template. It is ``confirmed`` if the paragraph has at least ``min_similarity`` of that template's n-grams.
-    Ties go to the longer template and the earlier paragraph. Without a confirmed finding, as for null or empty
-    text, ``license_family`` is ``unknown`` and ``license_id``, ``probability`` and ``similarity`` are null.
+    A paragraph goes on up to a line that is empty or ends a sentence. A family with at least ``min_probability`` there
+    gives a finding for each of its licences that the paragraph names, or whose passage it resembles. A name has the
+    ``similarity`` 1, and is ``confirmed`` if the words around it declare the licence and do not deny or doubt it. A
+    passage is confirmed if the paragraph has at least ``min_similarity`` of its n-grams. Of equally sure findings, the
+    earlier paragraph wins, and then the later ``license_id`` in the alphabet. Without a confirmed finding, as for null
+    or empty text, ``license_family`` is ``unknown`` and ``license_id``, ``probability`` and ``similarity`` are null.
 
-    Rows without ``doc_id`` are left out, and of rows that share one, the greatest text counts. Other columns are
-    ignored; an empty table gives no rows.
+    A text of any length is scanned whole. Rows without ``doc_id`` are left out, and of rows that share one, the
+    greatest text counts. Other columns are ignored; an empty table gives no rows.
     """
-    texts = one_row_per_id(ids_and_texts(docs))
-    probabilities = _probabilities(F.lit(model.temperature), F.lit(model.unknown_shift))
-    proposed = (
+    texts, of_family = one_row_per_id(ids_and_texts(docs)), [*_PARAGRAPH, "family"]
+    proposed = stage(
         _with_logits(_grams(texts), model)
-        .where(_best_odds(model) >= min_probability)
-        .select(*_PARAGRAPH, "grams", F.posexplode(probabilities).alias("label", "probability"))
+        .select(*_PARAGRAPH, "grams", F.posexplode("logits").alias("label", "logit"), "logits")
+        .withColumn("probability", _probability(F.col("logit"), model.temperature, model.unknown_shift))
         .where((F.col("label") > 0) & (F.col("probability") >= min_probability))
-        .withColumn("family", F.lit(model.families)[F.col("label")])
+        .select(*_PARAGRAPH, F.lit(model.families)[F.col("label")].alias("family"), "probability", "grams")
     )
-    closest = F.max(F.struct(_similarity().alias("similarity"), F.size("wording"), "license_id")).alias("closest")
-    paired = proposed.join(F.broadcast(model.templates), "family")
-    compared = paired.groupBy(*_PARAGRAPH, "family", "probability").agg(closest)
-    confirmed = F.col("closest.similarity") >= min_similarity
-    finding = F.struct(
-        "paragraph", "family", "closest.license_id", "probability", "closest.similarity", confirmed.alias("confirmed")
+    passages = proposed.join(F.broadcast(model.templates), "family").withColumn("similarity", _similarity())
+    quoted = passages.where(F.col("similarity") >= min(_RESEMBLANCE, min_similarity))
+    named = proposed.join(_cited_licenses(texts), of_family).withColumn("similarity", F.lit(1.0))
+    confirmed = F.col("confirmed")
+    compared = quoted.unionByName(named, allowMissingColumns=True).groupBy(*of_family, "license_id", "probability").agg(
+        F.max("similarity").alias("similarity"),
+        F.bool_or(F.coalesce("is_declared", F.col("similarity") >= min_similarity)).alias("confirmed"),
     )
+    finding = F.struct(*compared.drop("doc_id").columns)
     per_document = compared.groupBy("doc_id").agg(
-        F.max_by(finding, F.when(confirmed, F.struct("probability", -F.col("paragraph"), "family"))).alias("best"),
+        F.max_by(finding, F.when(confirmed, F.struct("probability", -F.col("paragraph"), "license_id"))).alias("best"),
         F.sort_array(F.collect_list(finding)).alias("findings"),
     )
     return texts.select("doc_id").join(per_document, "doc_id", "left").select(

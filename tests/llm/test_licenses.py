@@ -1,10 +1,13 @@
 """The licence scan on notices, made up for the tests, that are worded unlike its training sentences."""
 
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfsift.llm.licenses import scan_licenses, train_license_model
+from shelfsift.llm.licenses import LicenseModel, scan_licenses, train_license_model
+from shelfsift.llm.queries import license_report
 
 NOTICES = {
     "Our library comes with an MIT licence, so enjoy.": "MIT",
@@ -23,6 +26,27 @@ NOTICES = {
     "His license was taken away in general.": None,
 }
 
+# What each text declares, beside the licences that it only names.
+DECLARED = {
+    "This project is not licensed under the MIT License.": set(),
+    "The fonts aren't available under CC BY 4.0 or the Apache License 2.0.": set(),
+    "We upgraded the web server to Apache 2.0 last night.": set(),
+    "Our shop runs under Apache 2.0 on BSD.": set(),
+    "The GNU General Public License is longer than the MIT License.": set(),
+    "Is this code released under the GPL v3?": set(),
+    "If it were published under the Mozilla Public License 2.0, we could link it.": set(),
+    "Well-known ones include the ISC License, MIT License, and GPLv2.": set(),
+    "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.": {"Apache-2.0", "MIT"},
+    "Parts are licensed under MIT, CC BY-NC 4.0 and AGPL v3.": {"MIT", "CC-BY-NC-4.0", "AGPL-3.0"},
+    "Our code is under the MIT License, our maps under CC BY-NC 4.0, and our server under AGPL v3.": {
+        "MIT", "CC-BY-NC-4.0", "AGPL-3.0"
+    },
+    "It is no longer under the GPL v2 but under the BSD 3-Clause license.": {"BSD-3-Clause"},
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+    "A small MIT-licensed parser.": {"MIT"},
+    "Creative Commons Attribution-\nNonCommercial 4.0": {"CC-BY-NC-4.0"},
+}
+
 # File headers whose telling words are broken across lines.
 WRAPPED = {
     " * This Source Code Form is subject to the terms of the Mozilla Public\n"
@@ -52,14 +76,37 @@ def test_unseen_wordings_are_identified_and_look_alikes_are_not(corpus, model):
     assert {text: found[n] for n, text in enumerate(NOTICES)} == NOTICES
 
 
-def test_wrapped_lines_are_one_paragraph_and_a_list_of_short_lines_is_not(corpus, model):
-    rows = scan_licenses(corpus(enumerate(WRAPPED)), model).orderBy("doc_id").collect()
+@pytest.mark.parametrize("texts", [WRAPPED, DECLARED], ids=["wrapped lines", "denials, mentions and lists"])
+def test_exactly_the_declared_licences_are_confirmed(corpus, model, texts):
+    rows = scan_licenses(corpus(enumerate(texts)), model).orderBy("doc_id").collect()
     confirmed = [{finding.license_id for finding in row.findings if finding.confirmed} for row in rows]
-    assert confirmed == list(WRAPPED.values())
-
-
-def test_the_sample_has_a_licence_exactly_where_it_names_one(spark, sample_dir, sample_rows, model, capsys):
-    scanned = scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet"), model)
+    assert dict(zip(texts, confirmed, strict=True)) == texts
+
+
+def test_a_saved_model_scores_as_a_plain_sum_of_its_weights_and_ties_go_to_the_first_paragraph(
+    spark, corpus, model, tmp_path
+):
+    model.save(f"{tmp_path}/model")
+    texts = [*DECLARED, "\n".join(["Released under GPL v2 or GPL v3."] * 2)]
+    rows = scan_licenses(corpus(enumerate(texts)), LicenseModel.load(spark, f"{tmp_path}/model"), 0.0).collect()
+    words = [re.split("[^a-z0-9]+", text.lower().split(".\n")[-1]) for text in texts]
+    pairs = [(n, *pair) for n, own in enumerate(words) for pair in zip(own, [*own[1:], None], strict=True)]
+    hashes = F.xxhash64("word"), F.xxhash64("word", "following")
+    grams = spark.createDataFrame(pairs, "n int, word string, following string").select("n", *hashes).collect()
+    weights = dict(model.weights.collect())
+    for row in rows:
+        own = {gram for n, *both in grams if n == row.doc_id for gram in both} & weights.keys()
+        logits = [base + sum(weights[gram][n] for gram in own) / 1e6 for n, base in enumerate(model.intercepts)]
+        assert row.findings
+        for finding in row.findings:
+            lead = (logits[model.families.index(finding.family)] - logits[0]) / model.temperature
+            assert finding.probability == pytest.approx(1 / (1 + math.exp(model.unknown_shift - lead)))
+        ranked = [(one.probability, -one.paragraph, one.license_id) for one in row.findings if one.confirmed]
+        assert row.license_id == max(ranked, default=[None])[-1]
+
+
+def test_the_sample_has_a_licence_exactly_where_it_names_one(spark, sample_dir, sample_rows, capsys):
+    scanned = license_report(spark, sample_dir)
     mention = re.compile("(?i)license|rights reserved")
     naming = {row["doc_id"] for row in sample_rows("documents") if mention.search(row["text"])}
     assert {row.doc_id for row in scanned.collect() if row.license_family != "unknown"} == naming
