@@ -11,7 +11,8 @@ runs with a page cap.
 A call handles only the runs after the last finished one, which ``progress`` remembers with its state. It reads no row
 of an earlier run and leaves their files alone; ``sources.versions.current_runs`` finds each run's files. If a source
 could not be read, or a load failed for a reason that may pass, the call publishes what it has but does not count its
-runs as finished. The next call does them again, and ends as if nothing had happened.
+runs as finished. The next call does them again, and ends as if nothing had happened. A trial, whose own
+arguments switch both steps off, finishes no run either.
 
 - ``max_runs`` limits the runs of one call.
 - ``redo_from`` goes back to the call that handled that run, say for rows that came late. Loads that were made stay;
@@ -57,36 +58,36 @@ class _Due:
 
 @dataclass(frozen=True)
 class _WholeRun:
-    """Where a whole run reads and writes, and which of the reports' columns come first in its summary."""
+    """One call's folders and arguments, and which of the reports' columns come first in its summary."""
 
     spark: SparkSession
     input_dir: str
     folder: str
+    options: RunOptions
+    switches: dict[str, bool | None]
     database_url: str | None
     shown_first: tuple[str, ...] = ()
 
     def go_on(
-        self,
-        runs: DataFrame,
-        gather: Callable[[_Due], Harvest],
-        state_dir: str | None,
-        max_runs: int | None,
-        redo_from: int | None,
+        self, gather: Callable[[_Due], Harvest], state_dir: str | None, max_runs: int | None, redo_from: int | None
     ) -> DataFrame:
-        """Handle the runs that are due, and return the summaries of all runs so far."""
+        """Handle the runs that are due, and return the summaries of all runs so far; a trial returns only its own."""
         if max_runs is not None and max_runs < 1:
             raise ValueError(f"max_runs must be at least 1, not {max_runs}")
+        settings = {name: ~is_capped() if value is None else F.lit(value) for name, value in self.switches.items()}
+        runs = self.options.apply(read_table(self.spark, self.input_dir, "crawl_runs")).withColumns(settings)
+        is_trial = not any(self.options.max_pages is None if on is None else on for on in self.switches.values())
         progress = _progress(self.spark, self.folder)
         cursor = progress.cursor(state_dir and qualified(self.spark, state_dir), redo_from)
         run_ids = sorted(filter(cursor.is_before, sources_taken(runs)))[:max_runs]
-        if not run_ids and (summaries := progress.summaries()) is not None:
+        if not run_ids and not is_trial and (summaries := progress.summaries()) is not None:
             return summaries
         due = _Due(of_runs(runs, run_ids), run_ids, cursor)
         documents, cursor = self._finish(due, gather(due))
         changes = [f"incremental.{name}" for name in ("sites_published", *CHANGE_COUNTS)]
         load = [f"load.{name}" for name in ("status", "inserted", "updated", "stored_rows")]
         shown = ["run_id", *self.shown_first, "totals.*", "failed_pages", "had_failures", *changes, *load, "succeeded"]
-        return progress.record(cursor, documents.select(shown))
+        return documents.select(shown) if is_trial else progress.record(cursor, documents.select(shown))
 
     def _finish(self, due: _Due, harvest: Harvest) -> tuple[DataFrame, Cursor]:
         """Do all steps. Returns the runs' reports, and the cursor for the next call."""
@@ -141,11 +142,6 @@ def _progress(spark: SparkSession, folder: str) -> Progress:
     return Progress(spark, f"{folder}/progress")
 
 
-def _switched_runs(spark: SparkSession, input_dir: str, options: RunOptions, **switches: bool | None) -> DataFrame:
-    settings = {name: ~is_capped() if value is None else F.lit(value) for name, value in switches.items()}
-    return options.apply(read_table(spark, input_dir, "crawl_runs")).withColumns(settings)
-
-
 def delivered_run(
     spark: SparkSession,
     input_dir: str,
@@ -172,9 +168,9 @@ def delivered_run(
         )
         return replace(harvest, failed_pages=failed)
 
-    runs = _switched_runs(spark, input_dir, options, use_state=use_state, use_store=use_store)
-    whole_run = _WholeRun(spark, input_dir, job_folder(spark, output_dir, "delivered_run"), database_url)
-    return whole_run.go_on(runs, gather, state_dir, max_runs, redo_from)
+    folder, switches = job_folder(spark, output_dir, "delivered_run"), {"use_state": use_state, "use_store": use_store}
+    whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url)
+    return whole_run.go_on(gather, state_dir, max_runs, redo_from)
 
 
 def delivered_backlog(
@@ -228,7 +224,7 @@ def complete_run(
         checkpointing = Checkpointing(resume_from, save_checkpoints, due.after.later_runs())
         return harvest_resumed(spark, input_dir, due.runs, parsed_by(parser), checkpointing, obey_robots)
 
-    runs = _switched_runs(spark, input_dir, options, use_state=use_state, use_store=use_store)
+    folder, switches = job_folder(spark, output_dir, "complete_run"), {"use_state": use_state, "use_store": use_store}
     times = ("start_time", "end_time", "duration_seconds")
-    whole_run = _WholeRun(spark, input_dir, job_folder(spark, output_dir, "complete_run"), database_url, times)
-    return whole_run.go_on(runs, gather, state_dir, max_runs, redo_from)
+    whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url, times)
+    return whole_run.go_on(gather, state_dir, max_runs, redo_from)
