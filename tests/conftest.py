@@ -86,7 +86,9 @@ class JobRuns:
 
     def _run(self, job):
         writes = "output_dir" in inspect.signature(JOBS[job]).parameters
-        result = JOBS[job](self.spark, self.input_dir, **({"output_dir": self.output_dir} if writes else {}))
+        # The backlog goes into the folder of ``delivered_run``, which may be running at the same time.
+        output_dir = f"{self.output_dir}/{job}" if job == "delivered_backlog" else self.output_dir
+        result = JOBS[job](self.spark, self.input_dir, **({"output_dir": output_dir} if writes else {}))
         return result.toArrow().to_pylist()
 
 
