@@ -130,12 +130,15 @@ class _WholeRun:
         return documents, cursor
 
     def _load(self, final: DataFrame, runs: DataFrame, disabled: list[int], unreadable: list[str]) -> DataFrame:
+        wanted = sources_taken(runs)
         if self.database_url:
+            is_short = F.col("run_id").isin([run_id for run_id in wanted if set(wanted[run_id]) & set(unreadable)])
+            status = F.when(is_short & (F.col("status") == "success"), "partial").otherwise(F.col("status"))
             loads = load_into_database(final, runs, self.database_url, disabled)
-            return loads.withColumn("stored_rows", F.lit(None).cast("bigint"))
+            return loads.withColumns({"status": status, "stored_rows": F.lit(None).cast("bigint")})
         initial = read_if_present(self.spark, self.input_dir, "stored_records")
         store = RecordStore(self.spark, f"{self.folder}/records", initial)
-        return store.load(final, runs, disabled, sources_taken(runs), unreadable)
+        return store.load(final, runs, disabled, wanted, unreadable)
 
 
 def _progress(spark: SparkSession, folder: str) -> Progress:
