@@ -62,27 +62,25 @@ class Harvest:
         a collected row was lost on the way.
         """
         spark, valid = self.checked.sparkSession, self.checked.where(is_valid())
-        (final, duplicates), tallies, listings, *_ = run_together(
+        (final, duplicates), (tallies, groups), listings, *_ = run_together(
             spark,
             lambda: split_duplicates(valid.select(*LISTED_RECORD, "source_no", "row_no")),
-            lambda: accounting.intake_tallies(self.checked),
+            lambda: self._write_rejected(f"{folder}/rejected"),
             lambda: self._write_listings(folder),
             *(partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in self.new_checkpoints.items()),
         )
-        rejected = self.checked.where(~is_valid()).drop("source_no", "row_no").hint("rebalance")
-        write = partial(accounting.written_tallies, groups=sorted({tally[:2] for tally in tallies}))
-        kept, merged, refused = run_together(
+        write = partial(accounting.written_tallies, groups=groups)
+        kept, merged = run_together(
             spark,
             partial(write, final, lambda rows: write_csv_per_run(rows, f"{folder}/dataset"), "final_count"),
             partial(write, duplicates, lambda rows: rows.write.parquet(f"{folder}/duplicates"), "duplicates_removed"),
-            partial(write, rejected, lambda rows: rows.write.parquet(f"{folder}/rejected"), "rejected"),
         )
         with_records = {run_id for run_id, *_, final_count in kept if final_count}
         run_ids = {row[0] for row in (tallies if runs is None else runs.select("run_id").collect())}
         add_empty_runs(spark, f"{folder}/dataset", run_ids - with_records)
         status = {"succeeded": bool(with_records), "failed_sources": self.failed_sources}
         create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
-        counts = local_frame(spark, accounting.TALLY, [*tallies, *kept, *merged, *refused])
+        counts = local_frame(spark, accounting.TALLY, [*tallies, *kept, *merged]).coalesce(1)
         accounts = accounting.accounts_of(counts, self.sources, runs)
         return Written(final, self._reports(accounts, listings, has_options=runs is not None), listings)
 
@@ -92,6 +90,14 @@ class Harvest:
         write_report(written.reports, f"{folder}/report", **written.listings)
         return written.final
 
+    def _write_rejected(self, path: str) -> tuple[list[tuple], list[tuple[int, str]]]:
+        """Returns the tallies of what was collected and of what was written here, and all runs and sources in them."""
+        collected = accounting.intake_tallies(self.checked)
+        groups = sorted({tally[:2] for tally in collected})
+        rejected = self.checked.where(~is_valid()).drop("source_no", "row_no").hint("rebalance")
+        written = accounting.written_tallies(rejected, lambda rows: rows.write.parquet(path), "rejected", groups)
+        return collected + written, groups
+
     def _write_listings(self, folder: str) -> dict[str, DataFrame]:
         listings = {}
         if self.failed_pages is not None:
