@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfsift.functions.binding import with_computed
-from shelfsift.llm.corpus import ids_and_texts, one_row_per_id
+from shelfsift.llm.corpus import ids_and_texts, join_ids, one_row_per_id
 from shelfsift.llm.license_citations import NOT_A_WORD, citations, wording_of
 from shelfsift.llm.license_notices import PASSAGES, UNKNOWN, names, training_sentences
 from shelfsift.workspace import create_file, materialize, read_file, stage
@@ -224,7 +224,8 @@ def scan_licenses(
     )
     passages = proposed.join(F.broadcast(model.templates), "family").withColumn("similarity", _similarity())
     quoted = passages.where(F.col("similarity") >= min(_RESEMBLANCE, min_similarity))
-    named = proposed.join(_cited_licenses(texts), of_family).withColumn("similarity", F.lit(1.0))
+    suspects = join_ids(texts, proposed.select("doc_id").distinct(), "left_semi")
+    named = proposed.join(_cited_licenses(suspects), of_family).withColumn("similarity", F.lit(1.0))
     confirmed = F.col("confirmed")
     compared = quoted.unionByName(named, allowMissingColumns=True).groupBy(*of_family, "license_id", "probability").agg(
         F.max("similarity").alias("similarity"),
