@@ -110,7 +110,11 @@ def _shared_postings(hot_shingles: np.ndarray, parcels: pa.Table) -> tuple[np.nd
     """The shingles of one bucket that several documents have, sorted, and those documents."""
 
     def unpacked(name: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(parcel.as_buffer(), np.int64) for parcel in parcels[name]])
+        """All parcels' numbers, which lie one after the other in the column's buffer."""
+        column = parcels[name].cast(pa.large_binary()).combine_chunks()
+        _, offsets, data = column.buffers()
+        start, stop = np.frombuffer(offsets, np.int64, column.offset + len(column) + 1)[[column.offset, -1]]
+        return np.frombuffer(data, np.int64, (stop - start) // 8, start)
 
     shingles = unpacked("shingles")
     order = np.argsort(shingles)
