@@ -76,5 +76,7 @@ def test_stripes_cross_one_shuffle(table, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
-def test_an_empty_table(table):
+def test_an_empty_table_and_one_without_any_term(table):
+    rows = [(None, "a", None), ("", "b", "1")]
+    assert results(source_divergences(table(LABELLED, rows))) == brute_force.divergences(rows)
     assert source_divergences(table(LABELLED, [])).isEmpty()

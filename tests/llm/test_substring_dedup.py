@@ -93,5 +93,6 @@ def test_the_texts_cross_one_shuffle(spark, sample_dir, capsys):
     assert "ReusedExchange [doc_id" in plan
 
 
-def test_an_empty_table(corpus):
+def test_an_empty_table_and_one_without_any_window(corpus):
+    assert results(dedup_substrings(corpus([(1, None), (2, "a b")]))) == {1: (0, [], []), 2: (2, [], ["a", "b"])}
     assert dedup_substrings(corpus([])).isEmpty()
