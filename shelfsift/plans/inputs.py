@@ -16,7 +16,7 @@ from shelfsift.operators.kinds import SOURCES, Source, union_all
 from shelfsift.operators.ordering import number_within_runs
 from shelfsift.operators.skew import join_runs, salted_join
 from shelfsift.operators.validation import is_valid, with_evidence
-from shelfsift.schemas import CRAWL_ORDER, CRAWL_URL, LISTED_RECORD, LISTED_TYPES, ddl
+from shelfsift.schemas import CLEANED_TYPES, CRAWL_ORDER, CRAWL_URL, LISTED_RECORD, ddl
 from shelfsift.settings import within_page_cap
 from shelfsift.sources.registry import RecordSource, source_names
 from shelfsift.sources.tables import (
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 AnySource = TypeVar("AnySource", Source, RecordSource)
 
-_CHECKED_TYPES = {**LISTED_TYPES, "collected_at": "timestamp", "cleaning_error": "boolean", "reasons": "array<string>"}
+_CHECKED_TYPES = {**CLEANED_TYPES, "reasons": "array<string>"}
 
 
 def raw_records(spark: SparkSession, input_dir: str, source: Source) -> DataFrame:

@@ -60,6 +60,9 @@ LISTED_TYPES = {
 }
 LISTED_RECORD = list(LISTED_TYPES)
 
+# What is kept of a cleaned row of any source, beside its scraped fields.
+CLEANED_TYPES = {**LISTED_TYPES, "collected_at": "timestamp", "cleaning_error": "boolean"}
+
 # A dataset's order: crawl order, with the sources as they were listed. ``row_no`` tells a row's copies apart.
 DATASET_ORDER = ["source_no", *CRAWL_ORDER[1:], "row_no"]
 

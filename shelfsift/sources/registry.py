@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfsift.functions.text import fingerprint_of
 from shelfsift.operators.kinds import BOOK_SOURCE, QUOTE_SOURCE, Source
 from shelfsift.operators.validation import cleaned_row_rules, common_rules, reasons_after_cleaning
-from shelfsift.schemas import LISTED_TYPES
+from shelfsift.schemas import CLEANED_TYPES
 from shelfsift.sources.tables import read_for_parsing
 
 
@@ -37,10 +37,10 @@ class RecordSource:
     def check(self, raw: DataFrame) -> DataFrame:
         """Clean, validate and fingerprint raw rows; none is dropped."""
         cleaned = self.clean(raw)
-        present, types = dict(cleaned.dtypes), {**LISTED_TYPES, "cleaning_error": "boolean"}
+        present = dict(cleaned.dtypes)
         typed = {
             name: (F.col(name) if name in present else F.lit(None)).cast(kind)
-            for name, kind in types.items()
+            for name, kind in CLEANED_TYPES.items()
             if present.get(name) != kind
         }
         run_id = F.coalesce("run_id", F.raise_error(f"A record of the source {self.name} has no run_id"))

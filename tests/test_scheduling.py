@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfsift.plans.store import load_lacking_sources
-from shelfsift.plans.whole_runs import complete_run, delivered_run
+from shelfsift.plans.whole_runs import complete_run, delivered_backlog, delivered_run
 from shelfsift.schemas import CANONICAL_TYPES, ddl
 from shelfsift.sources.cursor import Cursor, Progress
 from shelfsift.sources.record_store import RecordStore
@@ -168,3 +168,7 @@ def test_a_refused_run_takes_its_draft_away_even_after_the_table_was_rewritten(s
         assert load(quotes + books, []) == [("failed", None, 0, True), ("success", 5001, 5001, True)]
     keys = column(rows_of(RecordStore(spark, str(tmp_path)).read()), "fingerprint")
     assert sorted(keys) == sorted(key for run_id, key, *_ in quotes + books if run_id == 2)
+
+
+def test_a_backlog_without_any_run_ends_at_once(spark, tmp_path):
+    assert delivered_backlog(spark, write_tables(tmp_path)).isEmpty()

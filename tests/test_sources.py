@@ -77,6 +77,12 @@ def test_empty_tables_give_an_empty_dataset_that_can_be_audited(spark, tmp_path)
     assert audit_output_folder(spark, input_dir, str(folder)).isEmpty()
 
 
+def test_a_run_whose_rows_are_all_rejected_reconciles_and_does_not_succeed(spark, tmp_path):
+    assert final_dataset(spark, "unread", str(tmp_path), [RecordSource("films", read_films, clean_films)]).isEmpty()
+    report = report_of(published(spark, tmp_path, "final_dataset") / "report", 1)
+    assert (report["succeeded"], *cells(report["totals"], "rejected reconciles")) == (False, 5, True)
+
+
 def test_a_row_lost_before_a_writer_shows_in_the_report(spark, awkward, tmp_path, monkeypatch):
     def leaking(valid):
         final, duplicates = split_duplicates(valid)
