@@ -62,11 +62,11 @@ class Harvest:
         a collected row was lost on the way.
         """
         spark, valid = self.checked.sparkSession, self.checked.where(is_valid())
-        (final, duplicates), (tallies, groups), listings, *_ = run_together(
+        (final, duplicates), (tallies, groups), (listings, described), *_ = run_together(
             spark,
             lambda: split_duplicates(valid.select(*LISTED_RECORD, "source_no", "row_no")),
             lambda: self._write_rejected(f"{folder}/rejected"),
-            lambda: self._write_listings(folder),
+            lambda: self._write_listings(folder, runs),
             *(partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in self.new_checkpoints.items()),
         )
         write = partial(accounting.written_tallies, groups=groups)
@@ -81,8 +81,8 @@ class Harvest:
         status = {"succeeded": bool(with_records), "failed_sources": self.failed_sources}
         create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
         counts = local_frame(spark, accounting.TALLY, [*tallies, *kept, *merged]).coalesce(1)
-        accounts = accounting.accounts_of(counts, self.sources, runs)
-        return Written(final, self._reports(accounts, listings, has_options=runs is not None), listings)
+        accounts = accounting.accounts_of(counts, self.sources, described)
+        return Written(final, reports.with_outcome(accounts, self.failed_sources), listings)
 
     def write_with_reports(self, folder: str, runs: DataFrame | None = None) -> DataFrame:
         """Write the records and the reports, and return the final records."""
@@ -98,26 +98,21 @@ class Harvest:
         written = accounting.written_tallies(rejected, lambda rows: rows.write.parquet(path), "rejected", groups)
         return collected + written, groups
 
-    def _write_listings(self, folder: str) -> dict[str, DataFrame]:
+    def _write_listings(self, folder: str, runs: DataFrame | None) -> tuple[dict[str, DataFrame], DataFrame | None]:
+        """Returns the lists that go with the reports, and the runs with all of their reports but the records."""
         listings = {}
+        if runs is None:
+            return listings, None
         if self.failed_pages is not None:
             listings[reports.FAILED_URLS] = write_table(self.failed_pages, f"{folder}/failed_pages")
+            runs = reports.with_failed_pages(runs, listings[reports.FAILED_URLS])
         if self.unparsed_pages is not None:
             listings[reports.UNPARSED_PAGES] = write_table(self.unparsed_pages, f"{folder}/unparsed_pages")
+            runs = reports.with_unparsed_pages(runs, listings[reports.UNPARSED_PAGES])
         if self.resumed is not None:
             listings[reports.RESUMED_CRAWLS] = self.resumed
-        return listings
-
-    def _reports(self, documents: DataFrame, listings: dict[str, DataFrame], has_options: bool) -> DataFrame:
-        if self.failed_pages is not None:
-            documents = reports.with_failed_pages(documents, listings[reports.FAILED_URLS])
-        if self.unparsed_pages is not None:
-            documents = reports.with_unparsed_pages(documents, listings[reports.UNPARSED_PAGES])
-        if self.resumed is not None:
-            documents = reports.with_checkpoint(documents, self.resumed, enabled=bool(self.new_checkpoints))
-        if has_options:
-            documents = reports.with_times_and_settings(documents)
-        return reports.with_outcome(documents, self.failed_sources)
+            runs = reports.with_checkpoint(runs, self.resumed, enabled=bool(self.new_checkpoints))
+        return listings, materialize(reports.with_times_and_settings(runs))
 
 
 def harvest_sources(spark: SparkSession, input_dir: str, sources: Sequence[RecordSource]) -> Harvest:

@@ -17,8 +17,10 @@ from shelfsift.workspace import create_file, qualified, read_file
 
 _BUCKETS = "_BUCKETS"
 
-# By default, a new bucket is meant for two million rows, and all are split when they have four times as many.
+# By default, a new bucket has 100,000 rows until each core has a bucket, and from there on up to two million.
 _BUCKET_ROWS_PER_GROUP_ROW = 20
+
+# The table is written anew when it should have this many times its buckets.
 _GROWTH = 4
 
 
@@ -38,7 +40,7 @@ class BucketedTable(ChangeTable):
 
     def make_room(self, rows: int) -> None:
         """Write the table out into more buckets if those that it has are too few for this many rows."""
-        if rows > _GROWTH * self._bucket_rows * self.buckets:
+        if self._buckets_for(rows) >= _GROWTH * self.buckets:
             merged, fewer = self.read(), self.buckets
             self.buckets = self._buckets_for(rows)
             try:
@@ -61,13 +63,10 @@ class BucketedTable(ChangeTable):
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(parts)}")
         return self.spark.table(name).where(F.col("folder").isin(*folders)).drop("folder")
 
-    @property
-    def _bucket_rows(self) -> int:
-        return _BUCKET_ROWS_PER_GROUP_ROW * max_group_rows(self.spark)
-
     def _buckets_for(self, rows: int) -> int:
         cores = min(self.spark.sparkContext.defaultParallelism, shuffle_tasks(self.spark))
-        return max(cores, -(-rows // self._bucket_rows))
+        groups = rows // max_group_rows(self.spark) + 1
+        return max(min(cores, groups), -(-groups // _BUCKET_ROWS_PER_GROUP_ROW))
 
     def _save(self, rows: DataFrame, version: Version) -> None:
         self.buckets = self.buckets or self._buckets_for(rows.count())
