@@ -6,8 +6,7 @@ one possible place, which must fit into the document, and there the words themse
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +17,17 @@ from pyspark.sql import functions as F
 
 from shelfsift.llm.arrays import as_lists, bounds_of, locate, owners, portions, ranges, runs, scramble, tally
 from shelfsift.llm.corpus import ids_and_texts, map_texts, one_row_per_id, run_bounds, without_ids
+from shelfsift.llm.window_join import WindowJoin
 from shelfsift.llm.words import Splitter, Words
 
-BLOCK_BYTES = 16 << 20
+BROADCAST_BYTES = 16 << 20
+FILTER_BYTES = 64 << 20
 
 _SPLITTER = Splitter(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_ascii=True)
 _SHINGLE_WORDS = 3
 _WINDOWS_AT_ONCE = 1 << 17
 _UNKNOWN = -1
 _MATCHES = "doc_id long, n_words long, hits array<long>, item_ids array<string>"
-_LISTS = ("hits", "item_ids")
 
 
 def find_contamination(
@@ -35,7 +35,8 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     containment: float = 1.0,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``hit_bounds``, ``item_ids`` and ``contaminated``.
 
@@ -45,8 +46,9 @@ def find_contamination(
     occurrence are hit. ``hit_bounds`` lists the word numbers, from 0, at which runs of hit words start and stop.
     ``item_ids`` are those of the items that occur, as sorted strings.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, so it may have any size, and the corpus is
-    read twice per block but never shuffled.
+    The texts are read twice and never shuffled. A benchmark that measures up to ``broadcast_bytes`` is broadcast.
+    A larger one stays a table, as in ``WindowJoin``, and only two filters of at most ``filter_bytes`` are broadcast.
+    The result depends on neither size.
 
     Null text has no words, and such an item no window. A null ``item_id`` is the empty string; items that share an
     id count as one. Rows without ``doc_id`` are left out, and of rows that share one, the greatest text counts.
@@ -57,21 +59,17 @@ def find_contamination(
         raise ValueError("window_words must be at least 1, and containment above 0 and at most 1")
     texts = one_row_per_id(ids_and_texts(docs))
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    items = benchmark.select(item_id, F.col("text").cast("string")).distinct()
-    blocks = ceil((items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    matches = [
-        _join_block(texts, items.where(F.col("text").isNotNull() & (block == number)), window_words, containment)
-        for number in range(blocks)
-    ]
-    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in _LISTS]
-    merged = reduce(DataFrame.union, matches).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *united)
-    return merged.select(
+    items = benchmark.select(item_id, F.col("text").cast("string")).dropna().distinct()
+    if (items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 0) <= broadcast_bytes:
+        matches = _join_block(texts, items, window_words, containment)
+    else:
+        matches = WindowJoin(_SPLITTER, window_words, _SHINGLE_WORDS, containment, filter_bytes).matches(texts, items)
+    return matches.select(
         "doc_id",
         "n_words",
         F.size("hits").cast("long").alias("n_hit"),
         run_bounds(F.col("hits")).alias("hit_bounds"),
-        "item_ids",
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
         (F.size("hits") > 0).alias("contaminated"),
     )
 
@@ -84,7 +82,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct windows of a block, as ``starts`` and ``lengths`` in the ``codes`` of all its words.
+    """The distinct windows of a block of items, as ``starts`` and ``lengths`` in the ``codes`` of all its words.
 
     ``shingle_at`` numbers the shingle that starts at each word. Window ``i`` belongs to the items
     ``items[item_bounds[i]:item_bounds[i + 1]]``.
@@ -104,12 +102,12 @@ class _Windows:
     @classmethod
     def of(cls, block: pa.Table, window_words: int) -> "_Windows":
         words = _SPLITTER.split(block["text"].combine_chunks())
-        _, starts, widths = _stretches(words, min(window_words, _SHINGLE_WORDS))
+        _, starts, widths = words.stretches(min(window_words, _SHINGLE_WORDS))
         hashes, shingle_at = _hash_stretches(words.codes, starts, widths), np.full(len(words.codes), -1)
         distinct = tally(hashes)[0]
         shingle_at[starts] = locate(distinct, hashes)
 
-        windows = _stretches(words, window_words)
+        windows = words.stretches(window_words)
         items, starts, lengths = windows[:, np.argsort(_hash_stretches(words.codes, *windows[1:]))]
         is_new = np.diff(lengths, prepend=0) != 0
         for offset in range(lengths.max(initial=0)):
@@ -132,13 +130,6 @@ class _Windows:
         return Words(self.vocabulary, codes, own.bounds), *np.concatenate(found, axis=1)
 
 
-def _stretches(words: Words, length: int) -> np.ndarray:
-    """Text, start and length of every ``length`` consecutive words, and of every shorter text that has a word."""
-    per_text = np.where(words.counts > 0, np.maximum(words.counts - length + 1, 1), 0)
-    texts = owners(bounds_of(per_text))
-    return np.stack((texts, ranges(words.bounds[:-1], per_text), np.minimum(words.counts, length)[texts]))
-
-
 def _word_at(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, offset: int) -> np.ndarray:
     """One more than the code of a word in each stretch; 0 past its end."""
     return (codes.take(starts + offset, mode="clip") + 1) * (offset < lengths)

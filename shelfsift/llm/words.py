@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from shelfsift.llm.arrays import as_binary, bounds_of, ranges, scramble, utf8
+from shelfsift.llm.arrays import as_binary, bounds_of, owners, ranges, scramble, utf8
 
 ASCII_SPACE = b" \t\n\v\f\r"
 
@@ -33,6 +33,12 @@ class Words:
         sizes = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], sizes), bounds_of(sizes)
 
+    def stretches(self, length: int) -> np.ndarray:
+        """Text, start and length of every ``length`` consecutive words, and of every shorter text that has a word."""
+        per_text = np.where(self.counts > 0, np.maximum(self.counts - length + 1, 1), 0)
+        texts = owners(bounds_of(per_text))
+        return np.stack((texts, ranges(self.bounds[:-1], per_text), np.minimum(self.counts, length)[texts]))
+
 
 class Splitter:
     """Words are the runs between ``separators``. A run of ``marks`` is a word of its own. Both are ASCII."""

@@ -2,14 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsift.llm.decontamination import drop_contaminated, find_contamination
+from shelfsift.llm.hash_filter import HashFilter
 from tests.llm import brute_force
 
 ITEMS = "item_id long, text string"
 QUESTION = "one two three four five six seven eight nine ten"
 
+BROADCAST, JOINED, UNFILTERED = {}, {"broadcast_bytes": 0}, {"broadcast_bytes": 0, "filter_bytes": 8}
+
 
 def results(frame):
     def positions(bounds):
@@ -20,9 +25,11 @@ def results(frame):
     return {row.doc_id: (row.n_words, positions(row.hit_bounds), row.item_ids) for row in rows}
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(10, 400), (10, 1 << 20), (2, 1 << 20)])
-def test_random_and_odd_texts_in_one_block_or_several(corpus, table, odd_texts, width, block_bytes):
-    chance = random.Random(2)
+@pytest.mark.parametrize(("width", "sizes"), [(10, UNFILTERED), (10, BROADCAST), (2, BROADCAST), (2, JOINED)])
+def test_random_and_odd_texts_whether_the_benchmark_is_broadcast_or_joined(
+    spark, splitting_spark, corpus, table, odd_texts, width, sizes
+):
+    chance, session = random.Random(2), splitting_spark if sizes is UNFILTERED else spark
 
     def prose(length):
         words = chance.choices(["a", "B", "c7", "é", "É"], k=length)
@@ -32,7 +39,7 @@ def test_random_and_odd_texts_in_one_block_or_several(corpus, table, odd_texts,
     items += [(100, items[3][1]), (5, prose(12)), items[6], (None, "w77"), (31, None), (32, "?!"), (33, "a " * 30)]
     texts = {n: prose(n % 7) + chance.choice(items[:30])[1][n % 11 :] + prose(n % 5) for n in range(10, 150)}
     texts |= odd_texts | {5: "a " * 2000}
-    found = find_contamination(corpus(texts.items()), table(ITEMS, items), width, block_bytes=block_bytes)
+    found = find_contamination(corpus(texts.items(), session), table(ITEMS, items, session), width, **sizes)
     assert results(found) == brute_force.contamination(texts, items, width)
 
 
@@ -43,13 +50,32 @@ def test_a_window_does_not_run_from_one_document_into_the_next(corpus, table):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
-def test_a_lower_containment_tolerates_a_replaced_word_anywhere(corpus, table):
+@pytest.mark.parametrize("sizes", [BROADCAST, JOINED])
+def test_a_lower_containment_tolerates_a_replaced_word_anywhere(corpus, table, sizes):
     edited = [QUESTION.replace(word, "x") for word in QUESTION.split()]
     docs = corpus(enumerate([QUESTION.replace("three", "x").replace("eight", "x"), *edited]))
-    found = find_contamination(docs, table(ITEMS, [(1, QUESTION)]), containment=0.6)
+    found = find_contamination(docs, table(ITEMS, [(1, QUESTION)]), containment=0.6, **sizes)
     assert [row.doc_id for row in found.collect() if not row.contaminated] == [0]
 
 
+def test_a_joined_benchmark_has_the_texts_read_twice(spark, sample_dir, sample_rows):
+    reads, docs = spark.sparkContext.accumulator(0), spark.read.parquet(f"{sample_dir}/documents.parquet")
+    counted = docs.withColumn("text", F.udf(lambda text: reads.add(1) or text)("text"))
+    benchmark = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
+    assert results(find_contamination(counted, benchmark, **JOINED)) == results(find_contamination(docs, benchmark))
+    assert reads.value == 2 * len(sample_rows("documents"))
+
+
+def test_a_filter_admits_all_its_hashes_at_any_size_and_few_others_if_it_has_room(spark):
+    hashes = spark.range(40_000).select("id", F.xxhash64("id").alias("hash"))
+    own, others = np.split(hashes.toArrow()["hash"].to_numpy().view(np.uint64), 2)
+    roomy, cramped = (HashFilter.of(hashes.where("id < 20000").select("hash"), size) for size in (1 << 20, 800))
+    assert roomy.admits(own).all() and cramped.admits(own).all()
+    assert roomy.admits(others).mean() < 0.003 and cramped.slots.nbytes == 800
+
+
 def test_empty_tables(corpus, table):
+    assert results(find_contamination(corpus([(1, QUESTION)]), table(ITEMS, [(1, "?")]), **JOINED)) == {1: (10, [], [])}
+    assert find_contamination(corpus([]), table(ITEMS, [(1, QUESTION)]), **JOINED).isEmpty()
     assert results(find_contamination(corpus([(1, QUESTION)]), table(ITEMS, []))) == {1: (10, [], [])}
     assert find_contamination(corpus([]), table(ITEMS, [(1, QUESTION)])).isEmpty()
