@@ -1,5 +1,7 @@
 """Rows of the lasting record table: converting to them, merging them and looking after them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,14 @@ def as_stored(records: DataFrame, seen_at: Column) -> DataFrame:
     )
 
 
-def merge_loads(rows: DataFrame, *apart: str) -> DataFrame:
+def merge_loads(rows: DataFrame, *apart: str, ties: Sequence[str] = ()) -> DataFrame:
     """Per fingerprint, the values of the ``last_run``, nulls included, and ``first_seen_at`` of the ``first_run``.
 
     A null run comes before all others. Order, grouping and repeats do not change the result. Rows that differ in a
-    column of ``apart`` are not merged.
+    column of ``apart`` are not merged. Where a run was loaded with different values, the greatest ``ties`` win.
     """
     merged = rows.groupBy("fingerprint", *apart).agg(
-        F.max_by(F.struct(*CANONICAL, "last_seen_at", "last_run"), F.struct("last_run")).alias("last"),
+        F.max_by(F.struct(*CANONICAL, "last_seen_at", "last_run"), F.struct("last_run", *ties)).alias("last"),
         F.min(F.struct("first_run", "first_seen_at")).alias("first"),
     )
     return merged.select("*", "last.*", "first.*").select(*STORED, "first_run", "last_run", *apart)

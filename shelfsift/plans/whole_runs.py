@@ -15,8 +15,9 @@ runs as finished. The next call does them again, and ends as if nothing had happ
 arguments switch both steps off, finishes no run either.
 
 - ``max_runs`` limits the runs of one call.
-- ``redo_from`` goes back to the call that handled that run, say for rows that came late. Loads that were made stay;
-  ``backfill_failed_loads`` adds such rows to the record table.
+- ``redo_from`` goes back to the call that handled that run, and does all from there again. If rows were only added,
+  files, reports, state and record table end as if these had come in time. But no record leaves the table.
+- ``catch_up`` first finds the finished runs that rows have arrived for, as ``reopen_late_runs`` does, and redoes them.
 - ``state_dir`` names a published ``state`` folder to go on from instead, such as that of another output folder.
 """
 
@@ -37,6 +38,7 @@ from shelfsift.plans.harvest import Checkpointing, Harvest, harvest_deliveries,
 from shelfsift.plans.inputs import logged_failures
 from shelfsift.schemas import CRAWL
 from shelfsift.settings import RunOptions, is_capped, sources_taken
+from shelfsift.sources.arrivals import Arrivals
 from shelfsift.sources.cursor import Cursor, Progress
 from shelfsift.sources.database import load_into_database
 from shelfsift.sources.exports import write_new_records, write_report
@@ -46,6 +48,9 @@ from shelfsift.sources.tables import of_runs, read_if_present, read_table
 from shelfsift.sources.versions import publish
 from shelfsift.workspace import job_folder, materialize, qualified, run_together, stage
 
+# For each scheduled job, the tables whose rows may arrive after their run has ended.
+_ARRIVING_TABLES = {"delivered_run": ("raw_books", "raw_quotes", "fetch_log"), "complete_run": ("page_captures",)}
+
 
 @dataclass(frozen=True)
 class _Due:
@@ -69,15 +74,26 @@ class _WholeRun:
     shown_first: tuple[str, ...] = ()
 
     def go_on(
-        self, gather: Callable[[_Due], Harvest], state_dir: str | None, max_runs: int | None, redo_from: int | None
+        self,
+        gather: Callable[[_Due], Harvest],
+        state_dir: str | None,
+        max_runs: int | None,
+        redo_from: int | None,
+        catch_up: bool,
     ) -> DataFrame:
         """Handle the runs that are due, and return the summaries of all runs so far; a trial returns only its own."""
+        if catch_up and state_dir:
+            raise ValueError("catch_up goes back to the job's own states, so it cannot go on from a state_dir")
         if max_runs is not None and max_runs < 1:
             raise ValueError(f"max_runs must be at least 1, not {max_runs}")
         settings = {name: ~is_capped() if value is None else F.lit(value) for name, value in self.switches.items()}
         runs = self.options.apply(read_table(self.spark, self.input_dir, "crawl_runs")).withColumns(settings)
         is_trial = not any(self.options.max_pages is None if on is None else on for on in self.switches.values())
+        if catch_up and not is_trial:
+            _arrivals(self.spark, self.folder).reopen(self.input_dir)
         progress = _progress(self.spark, self.folder)
+        if redo_from is not None and not is_trial:
+            progress.rewind(redo_from)
         cursor = progress.cursor(state_dir and qualified(self.spark, state_dir), redo_from)
         run_ids = sorted(filter(cursor.is_before, sources_taken(runs)))[:max_runs]
         if not run_ids and not is_trial and (summaries := progress.summaries()) is not None:
@@ -138,13 +154,30 @@ class _WholeRun:
             return loads.withColumns({"status": status, "stored_rows": F.lit(None).cast("bigint")})
         initial = read_if_present(self.spark, self.input_dir, "stored_records")
         store = RecordStore(self.spark, f"{self.folder}/records", initial)
-        return store.load(final, runs, disabled, wanted, unreadable)
+        return store.load(final, runs, disabled, wanted, unreadable, again=True)
 
 
 def _progress(spark: SparkSession, folder: str) -> Progress:
     return Progress(spark, f"{folder}/progress")
 
 
+def _arrivals(spark: SparkSession, folder: str) -> Arrivals:
+    return Arrivals(spark, f"{folder}/arrivals", _ARRIVING_TABLES[folder.rpartition("/")[2]], _progress(spark, folder))
+
+
+def reopen_late_runs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scheduled_job: str = "delivered_run"
+) -> DataFrame:
+    """Find the finished runs that rows have arrived for, and make them due for the scheduled job's next call.
+
+    Only files that are new since the last look are opened. Returns, per run and delivered table, the ``status`` as in
+    ``Arrivals.reopen``, ``rows_handled``, ``rows_now``, and whether the run ``is_due``.
+    """
+    if scheduled_job not in _ARRIVING_TABLES:
+        raise ValueError(f"scheduled_job must be one of {list(_ARRIVING_TABLES)}, not {scheduled_job!r}")
+    return _arrivals(spark, job_folder(spark, output_dir, scheduled_job)).reopen(input_dir)
+
+
 def delivered_run(
     spark: SparkSession,
     input_dir: str,
@@ -156,6 +189,7 @@ def delivered_run(
     database_url: str | None = None,
     max_runs: int | None = None,
     redo_from: int | None = None,
+    catch_up: bool = False,
 ) -> DataFrame:
     """The whole run over the delivered records that each new run asked for, with failed pages from the fetch log.
 
@@ -173,7 +207,7 @@ def delivered_run(
 
     folder, switches = job_folder(spark, output_dir, "delivered_run"), {"use_state": use_state, "use_store": use_store}
     whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url)
-    return whole_run.go_on(gather, state_dir, max_runs, redo_from)
+    return whole_run.go_on(gather, state_dir, max_runs, redo_from, catch_up)
 
 
 def delivered_backlog(
@@ -182,6 +216,7 @@ def delivered_backlog(
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
     max_runs: int = 4,
+    catch_up: bool = False,
 ) -> DataFrame:
     """Work off all runs that wait for ``delivered_run``, ``max_runs`` at a time, into that job's folder.
 
@@ -190,6 +225,8 @@ def delivered_backlog(
     """
     output_dir = output_dir or job_folder(spark, None, "delivered_backlog")
     folder = job_folder(spark, output_dir, "delivered_run")
+    if catch_up:
+        reopen_late_runs(spark, input_dir, output_dir)
     while True:
         before = _progress(spark, folder).cursor()
         summaries = delivered_run(spark, input_dir, output_dir, options, max_runs=max_runs)
@@ -213,6 +250,7 @@ def complete_run(
     parser: PageParser | None = None,
     max_runs: int | None = None,
     redo_from: int | None = None,
+    catch_up: bool = False,
 ) -> DataFrame:
     """The whole run over each new run's captured HTML, going on from page checkpoints and under robots rules.
 
@@ -230,4 +268,4 @@ def complete_run(
     folder, switches = job_folder(spark, output_dir, "complete_run"), {"use_state": use_state, "use_store": use_store}
     times = ("start_time", "end_time", "duration_seconds")
     whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url, times)
-    return whole_run.go_on(gather, state_dir, max_runs, redo_from)
+    return whole_run.go_on(gather, state_dir, max_runs, redo_from, catch_up)

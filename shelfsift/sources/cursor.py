@@ -57,6 +57,17 @@ class Progress:
         given = Cursor.saved_in(self._spark, state_dir)
         return Cursor(max({own.last_run, given.last_run} - {None}, default=None), given.state_dir)
 
+    def rewind(self, run_id: int) -> Cursor:
+        """Make a finished run due again, with the others of its call and all later ones. Returns the cursor.
+
+        The step back is a commit of its own. So the runs stay due if the call that should repeat them is stopped, and
+        no later step back can end at a state that the repeat has overtaken.
+        """
+        cursor = self.cursor(redo_from=run_id)
+        if cursor != self.cursor():
+            self.record(cursor, self.summaries())
+        return cursor
+
     def summaries(self) -> DataFrame | None:
         """The latest summary of each run that any call has handled; None before the first call."""
         return self._summaries_of(self._calls.versions[-1]) if self._calls.versions else None

@@ -6,6 +6,9 @@ source was down, a later call knows what is missing. There are two ways to go on
 - ``load`` keeps each run all or nothing. What it loads during the outage is a *draft*: readers see it, and when the
   source is back the whole run takes its place, or is refused and takes it away. No trace of the outage remains.
 - ``load_sources`` loads what it can for good, and later adds the rest. Nothing is processed twice.
+
+A run whose dataset has grown since can be loaded ``again``. Its newer values then overrule its own older ones, but not
+those of a later run.
 """
 
 import json
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.skew import having_keys, join_runs
 from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs
-from shelfsift.schemas import SOURCE_NAMES, STORED, TABLES
+from shelfsift.schemas import SOURCE_NAMES, STORED, TABLES, VERSION
 from shelfsift.sources.buckets import BucketedTable
 from shelfsift.sources.tables import empty_frame, local_frame
 from shelfsift.workspace import materialize, run_together, stage
@@ -41,10 +44,13 @@ _RUN = "run-"
 _COLUMNS = [*STORED, "first_run", "last_run"]
 _SCHEMA = f"{TABLES['stored_records']}, first_run bigint, last_run bigint, draft string"
 
+# Of two loads of one run, the later commit counts. In a merged version that is the draft.
+_merge_commits = partial(merge_loads, ties=(VERSION, "draft"))
+
 
 @dataclass
 class Load:
-    """The note of one commit: some ``sources`` of a run, and the labels of the drafts that it ``replaces``.
+    """The note of one commit: some ``sources`` of a run, and the labels of the loads that it ``replaces``.
 
     ``missing`` are the run's sources that the table still lacks afterwards. The counts are per source.
     """
@@ -92,7 +98,7 @@ class RecordStore:
 
     def read(self) -> DataFrame:
         """One row per fingerprint, as of the last commit."""
-        return merge_loads(self._in_force(self._created().changes())).select(STORED)
+        return _merge_commits(self._in_force(self._created().changes())).select(STORED)
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows of the runs that have not been applied in full."""
@@ -110,6 +116,7 @@ class RecordStore:
         disabled: Collection[int] = (),
         wanted: Mapping[int, Sequence[str]] | None = None,
         unreadable: Collection[str] = (),
+        again: bool = False,
     ) -> DataFrame:
         """Upsert the ``final`` records of each run not yet applied, in order and all or nothing, and say how it went.
 
@@ -118,14 +125,17 @@ class RecordStore:
 
         A run is 'partial' if one of its ``wanted`` sources, by default all, is ``unreadable``. It and all later runs
         are loaded as drafts. A run ``is_settled`` if calling again could not change its outcome.
+
+        With ``again``, runs that were applied are loaded too, and counted as if for the first time. That removes no
+        record which they have loaded for good, even if they are refused now.
         """
         run_ids = sorted(row["run_id"] for row in runs.select("run_id").collect())
         turns, is_draft = {}, False
         for run_id in (run_id for run_id in run_ids if run_id not in disabled):
             sources = SOURCE_NAMES if wanted is None else wanted[run_id]
-            is_draft = is_draft or bool(self._planned(run_id, sources, unreadable, False).missing)
-            turns[run_id] = _Turn(self._planned(run_id, sources, unreadable, is_draft))
-        size = self._take_turns(final, runs, list(turns.values()))
+            is_draft = is_draft or bool(self._planned(run_id, sources, unreadable, False, again).missing)
+            turns[run_id] = _Turn(self._planned(run_id, sources, unreadable, is_draft, again))
+        size = self._take_turns(final, runs, list(turns.values()), again)
 
         def outcome(run_id: int) -> tuple:
             later = (load.rows_before for load in self._loads.values() if load.run_id > run_id)
@@ -168,36 +178,49 @@ class RecordStore:
     def backfill(self, final: DataFrame, runs: DataFrame) -> DataFrame:
         """Add, in one commit, fitting records that their runs should have loaded. Returns the changed rows."""
         late = materialize(merge_loads(_as_rows(final, runs)))
-        before = materialize(merge_loads(having_keys(self._in_force(self._created().changes()), late, ["fingerprint"])))
-        changed = materialize(repairs(before, merge_loads(before.unionByName(late))))
+        touched = having_keys(self._in_force(self._created().changes()), late, ["fingerprint"])
+        before = materialize(_merge_commits(touched))
+        both = before.withColumn("is_late", F.lit(False)).unionByName(late.withColumn("is_late", F.lit(True)))
+        changed = materialize(repairs(before, merge_loads(both, ties=["is_late"])))
         if not changed.isEmpty():
             self._table.commit(_as_draft(late, None), f"repair-{len(self._table.versions)}")
         return changed
 
-    def first_holders(self, offers: DataFrame, without: Collection[str] = ()) -> DataFrame:
+    def first_holders(self, offers: DataFrame, without: Collection[str] = (), anew: Collection[int] = ()) -> DataFrame:
         """The ``count`` of fingerprints that each ``run_id`` and ``source`` of the offers is the first to bring.
 
-        Under nulls, the count of those that the table has, ``without`` some drafts.
+        Under nulls, the count of those that the table has, ``without`` some drafts. A fingerprint that only came with
+        the runs in ``anew`` can be brought once more.
         """
         offered = offers.select("fingerprint", F.struct("run_id", "source").alias("holder"))
         stored = self._initial
         if self._table.versions:
             stored, offered = self._in_force(self._table.changes(), without), self._table.dealt_alike(offered)
-        known = stored.groupBy("fingerprint").agg(F.count("*").alias("versions"))
+        is_known = ~F.col("first_run").isin(*anew).eqNullSafe(True) if anew else F.lit(True)
+        known = stored.groupBy("fingerprint").agg(F.max(F.when(is_known, True)).alias("known"))
         firsts = offered.groupBy("fingerprint").agg(F.min("holder").alias("holder"))
-        holders = known.join(firsts, "fingerprint", "full").select(F.when(F.isnull("versions"), F.col("holder")))
+        holders = known.join(firsts, "fingerprint", "full").select(F.when(F.isnull("known"), F.col("holder")))
         return holders.toDF("holder").groupBy("holder.run_id", "holder.source").count()
 
-    def _planned(self, run_id: int, wanted: Sequence[str], unreadable: Collection[str], is_draft: bool) -> Load:
-        """What a run's turn has to load. A draft adds to the run's drafts; any other load replaces them."""
+    def _planned(
+        self, run_id: int, wanted: Sequence[str], unreadable: Collection[str], is_draft: bool, again: bool = False
+    ) -> Load:
+        """What a run's turn has to load. A draft adds to the run's drafts; any other load replaces them.
+
+        ``again`` also replaces each earlier load whose sources can all be read.
+        """
+
+        def is_replaced(load: Load) -> bool:
+            return (load.is_draft and not is_draft) or (again and set(load.sources).isdisjoint(unreadable))
+
         held = self._loads_of(run_id)
-        replaces = [label for label, load in held.items() if load.is_draft and not is_draft]
+        replaces = [label for label, load in held.items() if is_replaced(load)]
         present = {source for label, load in held.items() if label not in replaces for source in load.sources}
         absent = [source for source in wanted if source not in present]
         missing = [source for source in absent if source in unreadable]
         return Load(run_id, [source for source in absent if source not in missing], missing, is_draft, replaces)
 
-    def _take_turns(self, final: DataFrame, runs: DataFrame, turns: list[_Turn]) -> int:
+    def _take_turns(self, final: DataFrame, runs: DataFrame, turns: list[_Turn], again: bool = False) -> int:
         """Count all loads at once, commit them in order, and return the table's size at the end."""
         due = {turn.load.run_id: turn for turn in turns if turn.load.sources}
         is_due = of_runs_and_sources({run_id: turn.load.sources for run_id, turn in due.items()})
@@ -212,7 +235,8 @@ class RecordStore:
             due[run_id].error = f"{count} of its records have a price that the record table cannot hold"
         loadable = offers.where(~F.col("run_id").isin(*+too_dear))
         replaced = [label for turn in due.values() for label in turn.load.replaces]
-        growth = Counter({row[:2]: row["count"] for row in self.first_holders(loadable, replaced).collect()})
+        holders = self.first_holders(loadable, replaced, anew=due.keys() if again else ())
+        growth = Counter({row[:2]: row["count"] for row in holders.collect()})
         size, is_interrupted = growth[None, None], False
         for turn in turns:
             load = turn.load
@@ -259,7 +283,7 @@ class RecordStore:
 
     def _compacted(self, changes: DataFrame) -> DataFrame:
         # Each draft stays apart, so that it can still be taken away.
-        return merge_loads(self._in_force(changes), "draft")
+        return _merge_commits(self._in_force(changes), "draft")
 
     def _created(self) -> BucketedTable:
         if not self._table.versions:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfsift.operators.skew import joiner
 from shelfsift.schemas import TABLES
 from shelfsift.settings import max_files_per_batch
-from shelfsift.workspace import exists, file_size
+from shelfsift.workspace import exists, file_size, materialize
+
+FILE = ["file", "stamp"]
 
 # Spark gives a file up to this size to very few tasks, though parsing or cleaning it keeps many busy.
 _UNSPLIT_BYTES = 32 << 20
@@ -84,11 +87,26 @@ def file_identity(name: str) -> list[Column]:
     return [file.alias("file"), stamp.alias("stamp")]
 
 
+def list_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """The path, time and ``file_identity`` of each of a table's files. None is opened."""
+    listing = spark.read.format("binaryFile").load(f"{input_dir}/{name}.parquet")
+    return listing.select("_metadata.file_path", "_metadata.file_modification_time", *file_identity(name))
+
+
 def read_unseen_files(spark: SparkSession, input_dir: str, name: str, seen: DataFrame | None) -> DataFrame:
-    """The rows, with their ``file_identity``, of the files that ``seen`` does not list. The others are not opened."""
-    table = read_table(spark, input_dir, name)
-    if seen is not None:
-        listing = spark.read.format("binaryFile").load(f"{input_dir}/{name}.parquet")
-        unseen = listing.select("_metadata.file_path", *file_identity(name)).join(seen, ["file", "stamp"], "left_anti")
-        table = table.where(F.col("_metadata.file_path").isin([row["file_path"] for row in unseen.collect()]))
-    return _spread(table.select("*", *file_identity(name)), input_dir, name)
+    """The rows, with their ``file_identity``, of the files that ``seen`` does not list.
+
+    Up to a batch of new files are named to the scan, which opens no other. If there are more, it opens all from the
+    time of the oldest new one, and a join picks the rows.
+    """
+    table, columns = read_table(spark, input_dir, name), ["*", *file_identity(name)]
+    if seen is None:
+        return _spread(table.select(columns), input_dir, name)
+    unseen, most = list_files(spark, input_dir, name).join(seen, FILE, "left_anti"), max_files_per_batch(spark)
+    paths = [path for (path,) in unseen.select("file_path").take(most + 1)]
+    if len(paths) <= most:
+        return _spread(table.where(F.col("_metadata.file_path").isin(paths)).select(columns), input_dir, name)
+    unseen = materialize(unseen)
+    oldest = F.timestamp_micros(F.lit(unseen.agg(F.unix_micros(F.min("file_modification_time"))).first()[0]))
+    recent = table.where(F.col("_metadata.file_modification_time") >= oldest).select(columns)
+    return joiner(unseen.select(FILE), FILE)(recent, "left_semi").select(recent.columns)

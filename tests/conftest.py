@@ -21,6 +21,9 @@ SELF_CONTAINED_JOBS = [
     name for name, job in JOBS.items() if job.__module__ != outside.__name__ and name != "audit_output_folder"
 ]
 
+# These go into the folder of ``delivered_run``, which may be running at the same time.
+SHARING_A_FOLDER = ("delivered_backlog", "reopen_late_runs")
+
 # On tables this small a job mostly waits for planning, so several run side by side.
 JOBS_AT_ONCE = 6
 
@@ -86,8 +89,7 @@ class JobRuns:
 
     def _run(self, job):
         writes = "output_dir" in inspect.signature(JOBS[job]).parameters
-        # The backlog goes into the folder of ``delivered_run``, which may be running at the same time.
-        output_dir = f"{self.output_dir}/{job}" if job == "delivered_backlog" else self.output_dir
+        output_dir = f"{self.output_dir}/{job}" if job in SHARING_A_FOLDER else self.output_dir
         result = JOBS[job](self.spark, self.input_dir, **({"output_dir": output_dir} if writes else {}))
         return result.toArrow().to_pylist()
 

@@ -121,6 +121,15 @@ def delivered_run(world):
 delivered_backlog = delivered_run
 
 
+def reopen_late_runs(world):
+    waiting = {"status": "waiting", "rows_handled": None, "is_due": True}
+    return [
+        {"run_id": run_id, "table_name": name, "rows_now": column(world.table(name), "run_id").count(run_id), **waiting}
+        for run_id in column(world.table("crawl_runs"), "run_id")
+        for name in ("raw_books", "raw_quotes", "fetch_log")
+    ]
+
+
 def complete_run(world):
     bound, _ = obedient(world)
     crawls = list(whole_crawls(bound, resume=True))
