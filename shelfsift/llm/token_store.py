@@ -19,9 +19,13 @@ from shelfsift.llm.arrays import as_binary, bounds_of, slices
 from shelfsift.llm.corpus import arrow_schema, ids_and_texts, prepare_workers
 from shelfsift.llm.re_pair import Grammar
 from shelfsift.llm.tokenizing import encoder_for, share_vocabulary
+from shelfsift.operators.skew import find_hot_keys
 
 SHARD_TEXT_BYTES = 2 << 20
 
+# Range bounds are sampled into the driver, so they hold only this many characters of a text, and its digest.
+_SORTED_CHARS = 64
+
 _SHARDS = """part int, start_in_part long, n_tokens long, first_doc long, last_doc long,
              doc_ids array<long>, doc_lengths array<long>,
              symbol_bytes int, first_rule long, rules binary, rule_lengths binary, symbols binary"""
@@ -44,12 +48,12 @@ def write_token_store(
 
     A shard takes whole documents, about ``shard_bytes`` of text. Null or empty text is the end id alone. Every row
     is written, so a document that a mixture repeats is there as often. Rows that share a ``doc_id`` are in the
-    order of their texts, and rows without one come first. Other columns are ignored; an empty table gives an
-    empty store.
+    order of their texts' first 64 characters and then of their SHA-256, and rows without one come first. Other
+    columns are ignored; an empty table gives an empty store.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_stream_order(ids_and_texts(docs))
     compress = partial(_compress, share_vocabulary(spark, tokenizer_path), end_id, shard_bytes, arrow_schema(_SHARDS))
     ordered.mapInArrow(compress, _SHARDS).write.options(**_FILE_OPTIONS).parquet(f"{path}/shards")
 
@@ -74,6 +78,16 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] |
     return placed.mapInArrow(partial(_expand, wanted, arrow_schema(_DOCUMENTS)), _DOCUMENTS)
 
 
+def _in_stream_order(texts: DataFrame) -> DataFrame:
+    """Sort across partitions. Only if an id, or the lack of one, is hot are ranges also cut between its rows."""
+    order = [F.col("doc_id"), F.substring("text", 1, _SORTED_CHARS), F.sha2("text", 256)]
+    if find_hot_keys(texts, ["doc_id"]) is None:
+        return texts.repartitionByRange("doc_id").sortWithinPartitions(order)
+    # Equal rows are told apart by the task that read them, which stays the same when that task is retried.
+    ranges = texts.withColumn("task", F.spark_partition_id()).repartitionByRange(*order, "task")
+    return ranges.sortWithinPartitions(order).select(texts.columns)
+
+
 def _shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{path}/shards")
 

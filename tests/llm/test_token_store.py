@@ -1,5 +1,7 @@
 """Tokenising, grammar compression and the stored files, each as an exact round trip."""
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -51,6 +53,18 @@ def test_odd_and_repeated_rows_are_stored_in_order(corpus, odd_texts):
     assert found == brute_force.token_index(rows)
 
 
+def test_a_hot_id_is_written_by_several_tasks_in_the_same_order(spark, splitting_spark, corpus, tmp_path):
+    rows = [(7, "the same opening " * 5 + str(n % 90)) for n in range(180)] + [(7, "a copy")] * 400 + [(9, "last")]
+    rows.sort(key=lambda row: (row[0], row[1][:64], sha256(row[1].encode()).digest()))
+    index = brute_force.token_index(rows)
+    for name, session in (("plain", spark), ("split", splitting_spark)):
+        write_token_store(corpus(rows, session).repartition(16), f"{tmp_path}/{name}")
+        found = read_token_store(session, f"{tmp_path}/{name}").selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")
+        assert sorted(found.collect()) == index
+    shards = spark.read.parquet(f"{tmp_path}/split/shards").selectExpr("part", "size(doc_ids) AS documents")
+    assert max(documents for _, documents in shards.groupBy("part").sum("documents").collect()) < len(rows) / 2
+
+
 def test_single_documents_are_read_from_many_shards(splitting_spark, sample_dir, sample_rows, tmp_path):
     docs, path = splitting_spark.read.parquet(f"{sample_dir}/documents.parquet"), f"{tmp_path}/store"
     write_token_store(docs, path, shard_bytes=200_000)
