@@ -82,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("redo-from", "finished run from which a whole run starts again", type=int)
     switch("catch-up", "redo the finished runs that rows have arrived for")
     option("scheduled-job", "job whose runs to reopen", choices=["delivered_run", "complete_run"])
+    option("run-id", "run that the partners' hand-over belongs to", type=int)
     option("audited-dir", "published folder of a dataset to audit")
     option("store-dir", "record table to repair")
     option("failed-runs", "runs to repair, separated by commas", type=lambda ids: list(map(int, ids.split(","))))

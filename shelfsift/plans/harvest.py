@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators import accounting, reports, robots
 from shelfsift.operators.duplicates import split_duplicates
-from shelfsift.operators.kinds import Source, union_all
+from shelfsift.operators.kinds import SOURCES, Source, union_all
 from shelfsift.operators.resuming import Checkpoints, ResumedScrape, latest_files
 from shelfsift.operators.skew import salted_join
 from shelfsift.operators.validation import is_valid
@@ -122,21 +122,34 @@ def harvest_sources(spark: SparkSession, input_dir: str, sources: Sequence[Recor
 
 
 def harvest_deliveries(
-    spark: SparkSession, input_dir: str, runs: DataFrame, wanted: Mapping[int, Sequence[str]] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    runs: DataFrame,
+    wanted: Mapping[int, Sequence[str]] | None = None,
+    extra_sources: Sequence[RecordSource] = (),
 ) -> Harvest:
     """Check the delivered records that the runs' options ask for, or only each run's ``wanted`` sources.
 
-    The rows of other runs are not read, nor is the table of a source that no run wants.
+    The rows of other runs are not read, nor is the table of a source that no run wants. The records of
+    ``extra_sources`` follow the books and quotes.
     """
-    wanted = sources_taken(runs) if wanted is None else wanted
-
-    def taken(source: Source) -> DataFrame:
+    names = source_names([*SOURCES, *extra_sources])
+    wanted = sources_taken(runs, names) if wanted is None else wanted
+    options = runs.select("run_id", "max_pages", "with_details").collect() if extra_sources else []
+    asked = [
+        source.as_asked_by([run for run in options if source.name in wanted.get(run["run_id"], ())])
+        for source in extra_sources
+    ]
+
+    def taken(source: Source | RecordSource) -> DataFrame:
+        if isinstance(source, RecordSource):
+            return source.read(spark, input_dir)
         if run_ids := [run_id for run_id, names in wanted.items() if source.name in names]:
             return taken_records(raw_records(spark, input_dir, source), source, runs, run_ids)
         return empty_frame(spark, TABLES[source.raw_table])
 
-    checked, failures = check_each_source(spark, taken)
-    return Harvest(checked, failures, checked.select(CRAWL).distinct())
+    checked, failures = check_each_source(spark, taken, sources=[*SOURCES, *asked])
+    return Harvest(checked, failures, checked.select(CRAWL).distinct(), sources=names)
 
 
 def wanted_crawls(spark: SparkSession, input_dir: str, runs: DataFrame, *further: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ arguments switch both steps off, finishes no run either.
 - ``state_dir`` names a published ``state`` folder to go on from instead, such as that of another output folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,9 @@ from shelfsift.sources.arrivals import Arrivals
 from shelfsift.sources.cursor import Cursor, Progress
 from shelfsift.sources.database import load_into_database
 from shelfsift.sources.exports import write_new_records, write_report
+from shelfsift.sources.partner import partner_source
 from shelfsift.sources.record_store import RecordStore
+from shelfsift.sources.registry import RecordSource
 from shelfsift.sources.state import read_state, write_state
 from shelfsift.sources.tables import of_runs, read_if_present, read_table
 from shelfsift.sources.versions import publish
@@ -129,7 +131,7 @@ class _WholeRun:
         disabled = [run["run_id"] for run in switches if not run["use_store"]]
         loads, profiled = run_together(
             spark,
-            lambda: self._load(written.final, runs, disabled, list(harvest.failed_sources)),
+            lambda: self._load(written.final, runs, disabled, harvest),
             lambda: materialize(described.join(quality_documents(written.final, runs), "run_id")),
         )
         documents = materialize(reports.with_section(profiled, "load", loads))
@@ -145,8 +147,8 @@ class _WholeRun:
                 cursor.save(spark, state_dir)
         return documents, cursor
 
-    def _load(self, final: DataFrame, runs: DataFrame, disabled: list[int], unreadable: list[str]) -> DataFrame:
-        wanted = sources_taken(runs)
+    def _load(self, final: DataFrame, runs: DataFrame, disabled: list[int], harvest: Harvest) -> DataFrame:
+        wanted, unreadable = sources_taken(runs, harvest.sources), list(harvest.failed_sources)
         if self.database_url:
             is_short = F.col("run_id").isin([run_id for run_id in wanted if set(wanted[run_id]) & set(unreadable)])
             status = F.when(is_short & (F.col("status") == "success"), "partial").otherwise(F.col("status"))
@@ -190,17 +192,21 @@ def delivered_run(
     max_runs: int | None = None,
     redo_from: int | None = None,
     catch_up: bool = False,
+    extra_sources: Sequence[RecordSource] = (),
 ) -> DataFrame:
     """The whole run over the delivered records that each new run asked for, with failed pages from the fetch log.
 
     With ``database_url``, the records go there instead of into ``records``. Returns one summary row per run, for
     those of earlier calls too.
+
+    ``extra_sources`` go through every step, an outage included, in the runs that ask for 'both' or for their name.
+    ``catch_up`` cannot see their files, so their late rows need ``redo_from``.
     """
 
     def gather(due: _Due) -> Harvest:
         harvest, failed = run_together(
             spark,
-            lambda: harvest_deliveries(spark, input_dir, due.runs),
+            lambda: harvest_deliveries(spark, input_dir, due.runs, extra_sources=extra_sources),
             lambda: logged_failures(spark, input_dir, due.run_ids),
         )
         return replace(harvest, failed_pages=failed)
@@ -210,6 +216,11 @@ def delivered_run(
     return whole_run.go_on(gather, state_dir, max_runs, redo_from, catch_up)
 
 
+def partner_run(spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: int = 1) -> DataFrame:
+    """``delivered_run`` with the partners' hand-over as a third source of one run, into that job's folder."""
+    return delivered_run(spark, input_dir, output_dir, extra_sources=[partner_source(run_id)])
+
+
 def delivered_backlog(
     spark: SparkSession,
     input_dir: str,
@@ -217,6 +228,7 @@ def delivered_backlog(
     options: RunOptions = RunOptions(),
     max_runs: int = 4,
     catch_up: bool = False,
+    extra_sources: Sequence[RecordSource] = (),
 ) -> DataFrame:
     """Work off all runs that wait for ``delivered_run``, ``max_runs`` at a time, into that job's folder.
 
@@ -229,7 +241,7 @@ def delivered_backlog(
         reopen_late_runs(spark, input_dir, output_dir)
     while True:
         before = _progress(spark, folder).cursor()
-        summaries = delivered_run(spark, input_dir, output_dir, options, max_runs=max_runs)
+        summaries = delivered_run(spark, input_dir, output_dir, options, max_runs=max_runs, extra_sources=extra_sources)
         if _progress(spark, folder).cursor() == before:
             return summaries
 

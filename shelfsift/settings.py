@@ -1,5 +1,6 @@
 """The options of a run, and the library's Spark settings."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,10 +57,10 @@ def run_takes(source: Column) -> Column:
     return (F.col("sources") == source) | (F.col("sources") == BOTH_SOURCES)
 
 
-def sources_taken(runs: DataFrame) -> dict[int, list[str]]:
-    """For each run, the sources that its options ask for."""
+def sources_taken(runs: DataFrame, names: Sequence[str] = SOURCE_NAMES) -> dict[int, list[str]]:
+    """For each run, those of the sources that its options ask for; 'both' asks for all."""
     options = runs.select("run_id", "sources").collect()
-    return {run_id: [name for name in SOURCE_NAMES if sources in (name, BOTH_SOURCES)] for run_id, sources in options}
+    return {run_id: [name for name in names if sources in (name, BOTH_SOURCES)] for run_id, sources in options}
 
 
 def within_page_cap(page_num: Column) -> Column:

@@ -138,7 +138,7 @@ def load_into_database(
         is_refused = not records.where(F.size(misfits()) > 0).isEmpty()
         try:
             if is_refused:
-                raise DatabaseError("A record has a price that the table cannot hold")
+                raise DatabaseError("A record has a price or rating that the table cannot hold")
             counts = database.upsert(as_stored(records, F.timestamp_micros(F.lit(now_us))))
             outcomes.append((run_id, "success", *counts, None, True))
         except DatabaseError as error:

@@ -232,7 +232,7 @@ class RecordStore:
             too_dear[row["run_id"]] += row[3]
         for run_id, count in (+too_dear).items():
             due[run_id].is_refused = True
-            due[run_id].error = f"{count} of its records have a price that the record table cannot hold"
+            due[run_id].error = f"{count} of its records have a price or rating that the record table cannot hold"
         loadable = offers.where(~F.col("run_id").isin(*+too_dear))
         replaced = [label for turn in due.values() for label in turn.load.replaces]
         holders = self.first_holders(loadable, replaced, anew=due.keys() if again else ())

@@ -1,18 +1,19 @@
 """The sources of a dataset. Each brings its own reader, cleaning, rules and identity, so a caller can add any."""
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.functions.text import fingerprint_of
 from shelfsift.operators.kinds import BOOK_SOURCE, QUOTE_SOURCE, Source
 from shelfsift.operators.validation import cleaned_row_rules, common_rules, reasons_after_cleaning
 from shelfsift.schemas import CLEANED_TYPES
-from shelfsift.sources.tables import read_for_parsing
+from shelfsift.sources.tables import empty_frame, read_for_parsing
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,36 @@ class RecordSource:
         verdict = {"reasons": reasons_after_cleaning(self.rules()), "fingerprint": fingerprint_of(*self.identity)}
         return records.withColumns(verdict)
 
+    @property
+    def own_site(self) -> int:
+        """The site of its records that name none. It is negative, and stays the same as long as the name does."""
+        return -1 - zlib.crc32(self.name.encode())
+
+    def as_asked_by(self, runs: Sequence[Row]) -> "RecordSource":
+        """The source as some rows of ``crawl_runs`` ask for it; without any, it is not read.
+
+        It has only their records, up to their page caps and with descriptions only on request. A record without page
+        is under any cap. One without site gets the source's ``own_site``, so that it can have a state.
+        """
+        if not runs:
+            return RecordSource(self.name, lambda spark, _: empty_frame(spark, "run_id bigint"))
+
+        def clean(raw: DataFrame) -> DataFrame:
+            cleaned = self.clean(raw)
+            run_id, site_id, page_num, description = (
+                (F.col(name) if name in cleaned.columns else F.lit(None)).cast(CLEANED_TYPES[name])
+                for name in ("run_id", "site_id", "page_num", "description")
+            )
+            run_ids, caps = ([run[name] for run in runs] for name in ("run_id", "max_pages"))
+            cap = F.map_from_arrays(F.lit(run_ids).cast("array<bigint>"), F.lit(caps).cast("array<int>"))[run_id]
+            is_described = run_id.isin([run["run_id"] for run in runs if run["with_details"]])
+            # A row without run stays, for ``check`` to refuse it.
+            taken = cleaned.where(run_id.isin(run_ids) | run_id.isNull()).where(~(page_num > cap).eqNullSafe(True))
+            own_site = F.coalesce(site_id, F.lit(self.own_site))
+            return taken.withColumns({"site_id": own_site, "description": F.when(is_described, description)})
+
+        return replace(self, clean=clean)
+
 
 def _delivered(kind: Source, *identity: str) -> RecordSource:
     read = partial(read_for_parsing, name=kind.raw_table)

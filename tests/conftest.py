@@ -22,7 +22,7 @@ SELF_CONTAINED_JOBS = [
 ]
 
 # These go into the folder of ``delivered_run``, which may be running at the same time.
-SHARING_A_FOLDER = ("delivered_backlog", "reopen_late_runs")
+SHARING_A_FOLDER = ("delivered_backlog", "reopen_late_runs", "partner_run")
 
 # On tables this small a job mostly waits for planning, so several run side by side.
 JOBS_AT_ONCE = 6

@@ -96,7 +96,7 @@ def partial_run_dataset(world):
             )
 
 
-def custom_source_dataset(world):
+def checked_partners(world):
     def is_valid(row):
         broken = {"missing_name_or_title", "invalid_source_url", "invalid_scraped_at"} & set(values.reasons(row))
         return not broken and not row["cleaning_error"] and (row["price"] is None or 0 <= row["price"] < float("inf"))
@@ -105,7 +105,12 @@ def custom_source_dataset(world):
         key = "|".join(map(values.key_form, ("partner", *cells(row, "category author name_or_title"))))
         return row | {"source": "partner", "run_id": 1, "record_id": row["row_id"], "fingerprint": values.sha256(key)}
 
-    partners = firsts(map(as_partner, filter(is_valid, reclean_imported_records(world))), "fingerprint")
+    rows = reclean_imported_records(world)
+    return [as_partner(row) | {"reasons": [] if is_valid(row) else ["invalid"]} for row in rows]
+
+
+def custom_source_dataset(world):
+    partners = firsts([row for row in checked_partners(world) if not row["reasons"]], "fingerprint")
     numbered = [row | {"ordinal": ordinal} for ordinal, row in enumerate(partners, len(world.final_of(1)) + 1)]
     return [pick(row, f"run_id fingerprint record_id ordinal {CANONICAL}") for row in world.final + numbered]
 

@@ -8,7 +8,7 @@ from itertools import groupby, pairwise
 
 from tests.model import values
 from tests.model.pages import obedient, whole_crawls
-from tests.model.records import account
+from tests.model.records import account, checked_partners
 from tests.model.requests import failed_pages_report
 from tests.model.values import CANONICAL
 from tests.model.world import World, cells, column, firsts, grouped, of_source, ordered, pick
@@ -112,8 +112,9 @@ def as_asked(world, sources=("books", "quotes")):
     return taken
 
 
-def delivered_run(world):
+def delivered_run(world, further_rows=()):
     taken = as_asked(world)
+    taken.checked += further_rows
     failed = [cells(crawl, "run_id site_id") for crawl in failed_pages_report(world) for _ in crawl["failed_urls"]]
     return _whole_run(taken, grouped(taken.checked, "run_id site_id"), failed)
 
@@ -121,6 +122,10 @@ def delivered_run(world):
 delivered_backlog = delivered_run
 
 
+def partner_run(world):
+    return delivered_run(world, [row | {"site_id": -1, "page_num": 0, "pos": 0} for row in checked_partners(world)])
+
+
 def reopen_late_runs(world):
     waiting = {"status": "waiting", "rows_handled": None, "is_due": True}
     return [
@@ -263,18 +268,22 @@ def _store(world):
 
 
 def _put(store, row, first_seen, last_seen):
-    key = values.fingerprint(row)
+    key = row["fingerprint"] if row["source"] == "partner" else values.fingerprint(row)
     typed = {"price": _cents(row["price"]), "scraped_at": values.from_iso(row["scraped_at"])}
     seen = {"first_seen_at": store.get(key, {}).get("first_seen_at", first_seen), "last_seen_at": last_seen}
     store[key] = pick(row, CANONICAL, fingerprint=key, **typed, **seen)
 
 
+def _fits(row):
+    return (row["price"] or 0) < TOO_DEAR and -(2**15) <= (row["rating"] or 0) < 2**15
+
+
 def loads(world, store, disabled=lambda run_id: False):
     """Apply every run to the store, and return the report of each."""
     report = []
     for run_id, run in world.runs.items():
         rows, size = world.final_of(run_id).values(), len(store)
-        fits = not disabled(run_id) and all((row["price"] or 0) < TOO_DEAR for row in rows)
+        fits = not disabled(run_id) and all(map(_fits, rows))
         for row in rows if fits else []:
             _put(store, row, run["started_at"], run["started_at"])
         inserted = len(store) - size

@@ -60,8 +60,8 @@ def with_late_rows(spark, tables, folder):
     """The first call lacks a third of the rows, but none with a price for which the record table refuses its run."""
     world = World(write_tables(folder, **tables))
     too_dear = {row["record_id"] for row in world.valid if (row["price"] or 0) >= runs.TOO_DEAR}
-    row_ids = {"raw_books": "record_id", "raw_quotes": "record_id", "fetch_log": "attempt_id"}
-    early = {name: [row for row in tables[name] if row[key] % 3 or row[key] in too_dear] for name, key in row_ids.items()}
+    ids = {"raw_books": "record_id", "raw_quotes": "record_id", "fetch_log": "attempt_id"}
+    early = {name: [row for row in tables[name] if row[key] % 3 or row[key] in too_dear] for name, key in ids.items()}
     before = rows_of(delivered_run(spark, write_tables(folder, **tables | early), f"{folder}/out", catch_up=True))
     return folder, before, rows_of(delivered_run(spark, write_tables(folder, **tables), f"{folder}/out", catch_up=True))
 
