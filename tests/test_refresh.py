@@ -46,7 +46,7 @@ def test_a_trial_run_leaves_state_and_record_table_alone(spark, folder, tmp_path
 
 
 def test_a_stop_during_the_load_leaves_the_datasets_and_the_old_state(spark, folder, tmp_path, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise InterruptedError
 
     monkeypatch.setattr(RecordStore, "load", stop)
