@@ -85,7 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("run-id", "run that the partners' hand-over belongs to", type=int)
     option("audited-dir", "published folder of a dataset to audit")
     option("store-dir", "record table to repair")
-    option("failed-runs", "runs to repair, separated by commas", type=lambda ids: list(map(int, ids.split(","))))
+    option("failed-runs", "runs to repair, separated by commas", type=_run_ids)
+    option("bad-runs", "runs to withdraw, separated by commas", type=_run_ids)
     option("delay-ms", "gap between live requests to one host", type=int)
     option("retries", "retries of a live request", type=int)
     option("timeout", "seconds to wait for a live answer", WebClient.timeout_seconds, type=float)
@@ -100,6 +101,10 @@ def _yes_or_no(text: str) -> bool:
     return text == "yes"
 
 
+def _run_ids(text: str) -> list[int]:
+    return list(map(int, text.split(",")))
+
+
 def job_arguments(args: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for the chosen job. Raises ValueError for missing, wrong or useless options."""
     options = RunOptions(**{field.name: getattr(args, field.name) for field in fields(RunOptions)})

@@ -79,6 +79,25 @@ def repairs(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(old, "fingerprint", "left").select(*STORED, action.alias("action")).dropna(subset="action")
 
 
+def reversals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that taking loads back has changed, with the ``action``.
+
+    A row is 'removed', and shown as it was, or else shown as it is now: 'reverted' to earlier values, or 'postdated'
+    if only ``first_seen_at`` differs.
+    """
+    old, new = F.col("old"), F.col("new")
+    both = before.select("fingerprint", F.struct(*STORED).alias("old")).join(
+        after.select("fingerprint", F.struct(*STORED).alias("new")), "fingerprint", "left"
+    )
+    action = (
+        F.when(new.isNull(), "removed")
+        .when(old.dropFields("first_seen_at") != new.dropFields("first_seen_at"), "reverted")
+        .when(old != new, "postdated")
+    )
+    judged = both.select(F.coalesce(new, old).alias("row"), action.alias("action"))
+    return judged.select("row.*", "action").dropna(subset="action")
+
+
 def as_sightings(records: DataFrame) -> DataFrame:
     """Valid records as table rows with a ``precedence``, which is least for the latest run's first listing."""
     precedence = F.struct(F.bitwise_not("run_id").alias("latest_run_first"), *CRAWL_ORDER)

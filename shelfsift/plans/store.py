@@ -31,6 +31,12 @@ def _open_store(spark: SparkSession, input_dir: str, folder: str) -> RecordStore
     return RecordStore(spark, f"{folder}/records", initial=read_if_present(spark, input_dir, "stored_records"))
 
 
+def _existing_store(spark: SparkSession, store_dir: str) -> RecordStore:
+    if not exists(spark, store_dir):
+        raise ValueError(f"There is no record table at {store_dir}")
+    return RecordStore(spark, store_dir)
+
+
 def upsert_record_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the runs' datasets to the record table in order, and return the table.
 
@@ -109,10 +115,8 @@ def backfill_failed_loads(
     if store_dir is None:
         store, final = _open_store(spark, input_dir, folder), stage(final)
         store.load(final, runs)
-    elif exists(spark, store_dir):
-        store = RecordStore(spark, store_dir)
     else:
-        raise ValueError(f"There is no record table at {store_dir}")
+        store = _existing_store(spark, store_dir)
     failed = store.pending(runs) if failed_runs is None else runs.where(F.col("run_id").isin(list(failed_runs)))
     late = stage(join_runs(final, failed, "left_semi").withColumn("reasons", storing.misfits()))
     with publish(spark, folder, "repairs") as repairs:
@@ -120,6 +124,36 @@ def backfill_failed_loads(
     return store.backfill(late.where(is_valid()), runs)
 
 
+def withdraw_runs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    bad_runs: Sequence[int] | None = None,
+) -> DataFrame:
+    """Take runs that turned out to be bad out of the record table, and list the rows that this changes.
+
+    The table ends, all or nothing, as if they had never been loaded. A record that only they had is 'removed', one
+    that they saw last is 'reverted' to the values before, and one that they only saw first is 'postdated'. Withdrawing
+    again changes nothing. Once its input is mended, a withdrawn run can be loaded like a new one.
+
+    ``store_dir`` is the ``records`` folder of an existing table, and needs the ``bad_runs`` to be named. Without it,
+    a table is built as in ``upsert_record_store``, and they default to the run that it loaded last. The list is
+    published as ``withdrawals``.
+    """
+    folder = job_folder(spark, output_dir, "withdraw_runs")
+    if store_dir is None:
+        store = _open_store(spark, input_dir, folder)
+        store.load(final_records(spark, input_dir), store.pending(read_table(spark, input_dir, "crawl_runs")))
+    elif bad_runs is None:
+        raise ValueError("Name the bad_runs to withdraw from an existing table")
+    else:
+        store = _existing_store(spark, store_dir)
+    changed = store.withdraw(store.loaded_runs[-1:] if bad_runs is None else bad_runs)
+    with publish(spark, folder, "withdrawals") as withdrawals:
+        return write_table(changed, f"{withdrawals}/changed")
+
+
 def import_into_store(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, imported_at: datetime = DEFAULT_IMPORT_TIME
 ) -> DataFrame:

@@ -8,7 +8,7 @@ source was down, a later call knows what is missing. There are two ways to go on
 - ``load_sources`` loads what it can for good, and later adds the rest. Nothing is processed twice.
 
 A run whose dataset has grown since can be loaded ``again``. Its newer values then overrule its own older ones, but not
-those of a later run.
+those of a later run. If it no longer fits, it is refused like any other: ``withdraw`` takes back what it had loaded.
 """
 
 import json
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.skew import having_keys, join_runs
-from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs
+from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs, reversals
 from shelfsift.schemas import SOURCE_NAMES, STORED, TABLES, VERSION
 from shelfsift.sources.buckets import BucketedTable
 from shelfsift.sources.tables import empty_frame, local_frame
+from shelfsift.sources.versions import MERGED
 from shelfsift.workspace import materialize, run_together, stage
 
 log = logging.getLogger(__name__)
@@ -92,9 +93,17 @@ class RecordStore:
         self._nothing = empty_frame(spark, _SCHEMA)
         self._initial = self._nothing if initial is None else self._nothing.unionByName(initial, True)
         self._loads: dict[str, Load] = {}
+        self._withdrawn_at: dict[int, int] = {}
         for version in self._table.versions:
             if version.label.startswith(_RUN):
                 self._remember(version.label, Load(**json.loads(self._table.note_of(version))))
+            elif version.label == MERGED and (note := self._table.note_of(version)):
+                self._forget(json.loads(note)["withdrawn_runs"], version.number)
+
+    @property
+    def loaded_runs(self) -> list[int]:
+        """The runs of which some source is loaded, as a draft or for good, ascending."""
+        return sorted({load.run_id for load in self._loads.values()})
 
     def read(self) -> DataFrame:
         """One row per fingerprint, as of the last commit."""
@@ -126,8 +135,8 @@ class RecordStore:
         A run is 'partial' if one of its ``wanted`` sources, by default all, is ``unreadable``. It and all later runs
         are loaded as drafts. A run ``is_settled`` if calling again could not change its outcome.
 
-        With ``again``, runs that were applied are loaded too, and counted as if for the first time. That removes no
-        record which they have loaded for good, even if they are refused now.
+        With ``again``, runs that were applied are loaded too, and counted as if for the first time. One that is
+        refused now is withdrawn. One that is not keeps every record which it has loaded for good.
         """
         run_ids = sorted(row["run_id"] for row in runs.select("run_id").collect())
         turns, is_draft = {}, False
@@ -177,7 +186,8 @@ class RecordStore:
 
     def backfill(self, final: DataFrame, runs: DataFrame) -> DataFrame:
         """Add, in one commit, fitting records that their runs should have loaded. Returns the changed rows."""
-        late = materialize(merge_loads(_as_rows(final, runs)))
+        # The runs' rows are committed unmerged, so that each run can still be withdrawn.
+        late = materialize(_as_rows(final, runs).select(_COLUMNS))
         touched = having_keys(self._in_force(self._created().changes()), late, ["fingerprint"])
         before = materialize(_merge_commits(touched))
         both = before.withColumn("is_late", F.lit(False)).unionByName(late.withColumn("is_late", F.lit(True)))
@@ -186,6 +196,23 @@ class RecordStore:
             self._table.commit(_as_draft(late, None), f"repair-{len(self._table.versions)}")
         return changed
 
+    def withdraw(self, run_ids: Collection[int]) -> DataFrame:
+        """Leave the table, in one commit, as if these runs had never been loaded or backfilled.
+
+        A merged row no longer has the values that a run overwrote, so the table is merged anew from the other runs'
+        commits; that reads and shuffles all of them once. The runs are ``pending`` afterwards, and may be loaded anew.
+        Returns the ``reversals``.
+        """
+        before, history = self.read(), self._table.history()
+        withdrawn_at = self._withdrawn_at | dict.fromkeys(run_ids, self._table.versions[-1].number)
+        theirs = self._in_force(_standing(history, self._withdrawn_at)).where(F.col("last_run").isin(*run_ids))
+        if set(run_ids).isdisjoint(self.loaded_runs) and theirs.isEmpty():
+            return reversals(self._nothing, self._nothing)
+        note = json.dumps({"withdrawn_runs": sorted(run_ids)})
+        self._table.write_merged(self._compacted(_standing(history, withdrawn_at)), note)
+        self._forget(run_ids, self._table.versions[-1].number)
+        return reversals(before, self.read())
+
     def first_holders(self, offers: DataFrame, without: Collection[str] = (), anew: Collection[int] = ()) -> DataFrame:
         """The ``count`` of fingerprints that each ``run_id`` and ``source`` of the offers is the first to bring.
 
@@ -233,11 +260,12 @@ class RecordStore:
         for run_id, count in (+too_dear).items():
             due[run_id].is_refused = True
             due[run_id].error = f"{count} of its records have a price or rating that the record table cannot hold"
+        is_interrupted = again and not self._withdraw_refused([due[run_id] for run_id in +too_dear])
         loadable = offers.where(~F.col("run_id").isin(*+too_dear))
         replaced = [label for turn in due.values() for label in turn.load.replaces]
         holders = self.first_holders(loadable, replaced, anew=due.keys() if again else ())
         growth = Counter({row[:2]: row["count"] for row in holders.collect()})
-        size, is_interrupted = growth[None, None], False
+        size = growth[None, None]
         for turn in turns:
             load = turn.load
             load.rows_before = size
@@ -254,6 +282,21 @@ class RecordStore:
             size = load.rows_after if turn.is_loaded else size
         return size
 
+    def _withdraw_refused(self, refused: list[_Turn]) -> bool:
+        """Take back what the runs of these turns had loaded for good. If that fails, so do they, but not for good."""
+        lasting = {load.run_id for load in self._loads.values() if not load.is_draft}
+        turns = {turn.load.run_id: turn for turn in refused if turn.load.run_id in lasting}
+        try:
+            if turns:
+                self.withdraw(list(turns))
+        except SPARK_ERRORS as error:
+            for turn in turns.values():
+                turn.error, turn.is_refused = headline(error), False
+            return False
+        for turn in turns.values():
+            turn.load.replaces = []
+        return True
+
     def _commit(self, turn: _Turn, offers: DataFrame) -> None:
         """Commit a turn's load or, if that is refused, only the withdrawal of its run's drafts."""
         load, rows = turn.load, offers.where(F.col("run_id") == turn.load.run_id)
@@ -274,6 +317,10 @@ class RecordStore:
         if load.sources:
             self._loads[label] = load
 
+    def _forget(self, run_ids: Collection[int], version: int) -> None:
+        self._loads = {label: load for label, load in self._loads.items() if load.run_id not in run_ids}
+        self._withdrawn_at |= dict.fromkeys(run_ids, version)
+
     def _loads_of(self, run_id: int) -> dict[str, Load]:
         return {label: load for label, load in self._loads.items() if load.run_id == run_id}
 
@@ -299,6 +346,13 @@ def of_runs_and_sources(sources: Mapping[int, Sequence[str]]) -> Column:
     return test
 
 
+def _standing(history: DataFrame, withdrawn_at: Mapping[int, int]) -> DataFrame:
+    """The committed rows, less those that each of some runs brought up to a version."""
+    run_ids, versions = (F.lit(list(part)).cast("array<bigint>") for part in (withdrawn_at, withdrawn_at.values()))
+    last_void = F.try_element_at(F.map_from_arrays(run_ids, versions), "last_run")
+    return history.where(F.col(VERSION) > F.coalesce(last_void, F.lit(0)))
+
+
 def _as_draft(rows: DataFrame, label: str | None) -> DataFrame:
     return rows.select(*_COLUMNS, F.lit(label).cast("string").alias("draft"))
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfsift.schemas import VERSION
 from shelfsift.sources.tables import empty_frame
-from shelfsift.workspace import create_file, job_folder, matching_paths, read_file
+from shelfsift.workspace import create_file, exists, job_folder, matching_paths, read_file
 
 log = logging.getLogger(__name__)
 
 COMMIT_MARK = "_COMMITTED"
+MERGED = "merged"
 
-_MERGED = "merged"
 _NOTE = "_NOTE"
 _VERSION_FOLDERS = "v[0-9][0-9]*"
 
@@ -123,17 +123,22 @@ class ChangeTable(VersionedFolder):
         rows = narrow(self.changes())
         return (self._merge(rows) if self._merge and len(self._since_merge()) > 1 else rows).drop(VERSION)
 
-    def write_merged(self, rows: DataFrame) -> None:
-        """Commit the table's rows as ``read`` gave them, so that readers can start from there."""
-        self._write(rows, _MERGED)
+    def write_merged(self, rows: DataFrame, note: str = "") -> None:
+        """Commit all of the table's rows, such as ``read`` gave them, so that readers start from there."""
+        self._write(rows, MERGED, note)
 
     def changes(self) -> DataFrame:
         """The rows that ``read`` would merge."""
         return self.rows_of(self._since_merge())
 
+    def history(self) -> DataFrame:
+        """The rows of every change as it was committed, however often the table has been merged since."""
+        return self.rows_of([version for version in self.versions if version.label != MERGED])
+
     def note_of(self, version: Version) -> str:
-        """The note that was committed with a version."""
-        return read_file(self.spark, f"{version.path}/{_NOTE}")
+        """The note that was committed with a version; empty if there was none."""
+        path = f"{version.path}/{_NOTE}"
+        return read_file(self.spark, path) if exists(self.spark, path) else ""
 
     def rows_of(self, versions: list[Version]) -> DataFrame:
         """The rows that these versions wrote, unmerged."""
@@ -142,7 +147,7 @@ class ChangeTable(VersionedFolder):
         return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
 
     def _since_merge(self) -> list[Version]:
-        start = max((version.number for version in self.versions if version.label == _MERGED), default=0)
+        start = max((version.number for version in self.versions if version.label == MERGED), default=0)
         return [version for version in self.versions if version.number >= start]
 
     def _write(self, rows: DataFrame, label: str, note: str = "") -> None:

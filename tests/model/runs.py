@@ -351,6 +351,17 @@ def backfill_failed_loads(world):
             yield row | {"action": "backdated" if differing == {"first_seen_at"} else "updated"}
 
 
+def withdraw_runs(world, bad_runs=None):
+    before, after = _store(world), _store(world)
+    loaded = [load["run_id"] for load in loads(world, before) if load["status"] == "success"]
+    loads(world, after, disabled=lambda run_id: run_id in (bad_runs or loaded[-1:]))
+    for key, row in before.items():
+        if key not in after:
+            yield row | {"action": "removed"}
+        elif differing := {name for name in row if row[name] != after[key][name]}:
+            yield after[key] | {"action": "postdated" if differing == {"first_seen_at"} else "reverted"}
+
+
 def import_into_store(world):
     def fits(row):
         price = row["price"] or 0

@@ -109,12 +109,17 @@ def test_a_run_loaded_again_overrules_itself_but_no_later_run(spark, tmp_path):
         outcomes = RecordStore(spark, str(tmp_path)).load(final, times, again=True)
         return [tuple(row) for row in outcomes.select("status", "inserted", "updated", "stored_rows").collect()]
 
+    def table():
+        stored = RecordStore(spark, str(tmp_path)).read().select("fingerprint", "price", "first_seen_at")
+        return sorted(tuple(row.values()) for row in rows_of(stored))
+
     started, second = {1: START, 2: run(2)["started_at"]}, [(2, "both", 2.0)]
     assert load([(1, "own", 1.0), *second], started) == [("success", 1, 0, 1), ("success", 1, 0, 2)]
     assert load([(1, "own", 0.5), (1, "both", 9.0), *second], started) == [("success", 2, 0, 2), ("success", 0, 1, 2)]
-    assert load([(1, "own", 7.0), (1, "dear", 1e9)], {1: START}) == [("failed", None, None, 2)]
-    table = RecordStore(spark, str(tmp_path)).read().select("fingerprint", "price", "first_seen_at")
-    assert sorted(tuple(row.values()) for row in rows_of(table)) == [("both", 2, START), ("own", 0.5, START)]
+    assert table() == [("both", 2, START), ("own", 0.5, START)]
+    refused = load([(1, "own", 7.0), (1, "dear", 1e9), *second], started)
+    assert refused == [("failed", None, None, 0), ("success", 1, 0, 1)]
+    assert table() == [("both", 2, started[2])]
 
 
 def test_more_new_files_than_a_batch_are_picked_by_a_join(spark, tmp_path):
