@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("scheduled-job", "job whose runs to reopen", choices=["delivered_run", "complete_run"])
     option("run-id", "run that the partners' hand-over belongs to", type=int)
     option("audited-dir", "published folder of a dataset to audit")
+    option("quarantined-dir", "published folder whose quarantined pages to parse again")
     option("store-dir", "record table to repair")
     option("failed-runs", "runs to repair, separated by commas", type=_run_ids)
     option("bad-runs", "runs to withdraw, separated by commas", type=_run_ids)

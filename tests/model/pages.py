@@ -119,13 +119,13 @@ def crawl_completeness(world):
         yield pick(crawl, "run_id site_id", failed_urls=failed, stop_reason=reason, had_failures=incomplete, **counts)
 
 
-def quarantine_bad_pages(world):
+def quarantine_bad_pages(world, strict=True):
     for crawl in _crawls(world):
         steps, reason = _walk(world, crawl, crawl["start_url"])
         rows = []
         for step in steps:
             found = step["page"][crawl["source"]] if step["ok"] else []
-            fails = set(column(found, "price_raw" if crawl["source"] == "books" else "author_raw")) == {None}
+            fails = strict and set(column(found, "price_raw" if crawl["source"] == "books" else "author_raw")) == {None}
             outcome = "parse_error" if fails else "ok" if step["ok"] else "no_page"
             page = {"capture_id": step["page"] and step["page"]["capture_id"], "records": 0 if fails else len(found)}
             rows.append(pick(step, "run_id site_id page_num url", outcome=outcome, **page))
@@ -133,6 +133,11 @@ def quarantine_bad_pages(world):
         yield from (row | {"had_failures": had_failures} for row in rows)
 
 
+def replay_quarantine(world):
+    for before, after in zip(quarantine_bad_pages(world), quarantine_bad_pages(world, strict=False), strict=True):
+        yield after | {"recovered": before["outcome"] == "parse_error"}
+
+
 def _category_walks(world, crawl):
     """For each side bar link: its category, the pages that it leads through, and the URL at which it ends."""
     home = _page(world, crawl, crawl["start_url"])

@@ -6,13 +6,14 @@ import re
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelfsift.functions.html import Markup, PageField, Snippets, cut_pages, with_page_fields
 from shelfsift.operators import walks
-from shelfsift.plans.crawls import quarantine_bad_pages
+from shelfsift.plans.crawls import quarantine_bad_pages, replay_quarantine
 from shelfsift.plans.whole_runs import complete_run
 from shelfsift.settings import MAX_GROUP_ROWS
 from shelfsift.sources.tables import local_frame
@@ -61,6 +62,38 @@ def test_a_failing_parser_costs_only_its_pages(spark, input_dir):
     assert len(listing(folder / "report", 1, "unparsed_pages")) == 4
 
 
+def mended_for(*orders):
+    """A parser that reads only the made-up pages with these orders, and fails on any other, sound ones too."""
+    return lambda source, url, html: [{"quote_raw": orders[orders.index(re.match(r"\w+", html)[0])]}]
+
+
+def test_a_replay_parses_only_what_is_still_in_quarantine(spark, input_dir):
+    def replay(folder, *orders):
+        steps = rows_of(replay_quarantine(spark, input_dir, input_dir, str(folder), mended_for(*orders)))
+        return ordered(steps, "site_id page_num"), published(spark, input_dir, "replay_quarantine/replays")
+
+    quarantine_bad_pages(spark, input_dir, input_dir, obedient_parser)
+    path = f"{input_dir}/page_captures.parquet"
+    captures = pq.read_table(path)
+    pq.write_table(pq.read_table(path, filters=[("capture_id", "!=", 15)]), path)
+    steps, folder = replay(published(spark, input_dir, "quarantine_bad_pages"), "raise", "mistype")
+    assert column(steps, "outcome") == ["ok", "ok", "parse_error", "ok", "parse_error", "ok", "ok"]
+    assert [step["capture_id"] for step in steps if step["recovered"]] == [12, 14]
+    assert column(steps, "had_failures") == [True] * 6 + [False]
+    errors = {row["capture_id"]: row["error"].partition(":")[0] for row in parquet_rows(folder / "quarantine")}
+    assert errors == {13: "ValueError", 15: "KeyError"}
+    assert {row["page_num"]: row["quote_raw"] for row in parquet_rows(folder / "quotes")} == {2: "raise", 4: "mistype"}
+
+    pq.write_table(captures, path)
+    steps, folder = replay(folder, "exit", "late")
+    assert {cells(step, "outcome records had_failures") for step in steps} == {("ok", 1, False)}
+    assert sorted(column(parquet_rows(folder / "quotes"), "capture_id")) == [13, 15]
+    assert cells(report_of(folder / "report", 1), "had_failures unparsed_pages records") == (False, 0, 7)
+    again, folder = replay(folder)
+    assert again == [step | {"recovered": False} for step in steps]
+    assert not parquet_rows(folder / "quotes")
+
+
 def test_an_unparsed_page_holds_back_its_sites_state_and_checkpoint(spark, input_dir):
     summary = complete_run(spark, input_dir, input_dir, parser=obedient_parser).where("run_id = 1").first()
     assert (summary.final_count, summary.had_failures, summary.failed_pages, summary.sites_published) == (3, True, 0, 1)
