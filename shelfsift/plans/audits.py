@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.operators import accounting, reports
+from shelfsift.operators import accounting, reports, tracing
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first, merged_groups
 from shelfsift.operators.incremental import change_counts, run_schedule
 from shelfsift.operators.kinds import SOURCES, union_all
@@ -18,7 +18,7 @@ from shelfsift.plans.inputs import (
     valid_records,
 )
 from shelfsift.schemas import CANONICAL, LISTED_RECORD, SOURCE_NAMES
-from shelfsift.sources.exports import write_json_per_run, write_report, written_rows
+from shelfsift.sources.exports import write_json_per_run, write_report, written_records, written_rows
 from shelfsift.sources.state import read_state
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.versions import publish
@@ -56,6 +56,25 @@ def audit_output_folder(
     return balance
 
 
+def trace_output_faults(
+    spark: SparkSession, input_dir: str, audited_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name every record that a folder published by ``final_dataset`` has lost, holds altered, or should not hold.
+
+    Unlike ``audit_output_folder``, it cleans the raw rows again and compares the canonical columns, so faults that
+    cancel in the counts show too. The order of the lines is not compared. Returns the ``output_faults``, none for a
+    sound folder, and changes no audited file. It publishes them as ``faults``, and their sums as a ``report`` for each
+    run that has any.
+    """
+    outputs = (tracing.DATASET, tracing.DUPLICATES, tracing.REJECTED)
+    written = {name: written_records(spark, f"{audited_dir}/{name}", name == tracing.DATASET) for name in outputs}
+    with publish(spark, output_dir, "trace_output_faults") as folder:
+        faults = write_table(tracing.output_faults(checked_records(spark, input_dir), **written), f"{folder}/faults")
+        sums = faults.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in tracing.FAULTS))
+        write_json_per_run(sums.withColumn("folder", F.lit(audited_dir)), f"{folder}/report")
+    return faults
+
+
 def rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which validation rules cost each run and source the most rows.
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.schemas import CANONICAL, CANONICAL_TYPES, ddl
+from shelfsift.schemas import CANONICAL, CANONICAL_TYPES, LISTED_TYPES, ddl
 from shelfsift.sources.tables import empty_frame
 from shelfsift.workspace import create_file, exists, materialize
 
@@ -56,21 +56,27 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def written_rows(spark: SparkSession, path: str, is_csv: bool) -> DataFrame:
-    """``run_id`` and ``source`` of each record that can be read from a dataset's CSV folders or from a Parquet table.
+def written_records(spark: SparkSession, path: str, is_csv: bool) -> DataFrame:
+    """Each record that can be read from a dataset's CSV folders, as texts with its ``run_id``, or from a Parquet table.
 
     Nothing about the files is taken on trust: a missing folder holds no record, nor does a file that cannot be read,
     and a CSV line without its twelve fields is none.
     """
+    types = {**dict.fromkeys(CANONICAL, "string"), "run_id": "bigint"} if is_csv else LISTED_TYPES
     if not exists(spark, path):
-        return empty_frame(spark, "run_id bigint, source string")
+        return empty_frame(spark, ddl(types))
     reader = spark.read.option("ignoreCorruptFiles", True)
     if not is_csv:
-        return reader.schema("run_id bigint, source string").parquet(path)
-    schema = ddl({**dict.fromkeys(CANONICAL, "string"), "malformed": "string", "run_id": "bigint"})
+        return reader.schema(ddl(types)).parquet(path)
+    schema = ddl({**types, "malformed": "string"})
     lines = reader.csv(path, schema=schema, multiLine=True, columnNameOfCorruptRecord="malformed", **_CSV_DIALECT)
     # Spark finds a line malformed only by the fields that it has to parse, so all are asked for.
-    return lines.where(F.isnull("malformed") & F.coalesce(*CANONICAL).isNotNull()).select("run_id", "source")
+    return lines.where(F.isnull("malformed") & F.coalesce(*CANONICAL).isNotNull()).drop("malformed")
+
+
+def written_rows(spark: SparkSession, path: str, is_csv: bool) -> DataFrame:
+    """``run_id`` and ``source`` of the ``written_records``."""
+    return written_records(spark, path, is_csv).select("run_id", "source")
 
 
 def write_json(documents: DataFrame, path: str) -> None:

@@ -18,7 +18,9 @@ from tests.model.world import World
 
 # The jobs that need nothing but the input tables.
 SELF_CONTAINED_JOBS = [
-    name for name, job in JOBS.items() if job.__module__ != outside.__name__ and name != "audit_output_folder"
+    name
+    for name, job in JOBS.items()
+    if job.__module__ != outside.__name__ and "audited_dir" not in inspect.signature(job).parameters
 ]
 
 # These go into the folder of ``delivered_run``, which may be running at the same time.
