@@ -16,7 +16,8 @@ arguments switch both steps off, finishes no run either.
 
 - ``max_runs`` limits the runs of one call.
 - ``redo_from`` goes back to the call that handled that run, and does all from there again. If rows were only added,
-  files, reports, state and record table end as if these had come in time. But no record leaves the table.
+  files, reports, state and record table end as if these had come in time, even if one makes its run's load fail.
+  If rows were taken away, first take the run out of the table with ``withdraw_runs``.
 - ``catch_up`` first finds the finished runs that rows have arrived for, as ``reopen_late_runs`` does, and redoes them.
 - ``state_dir`` names a published ``state`` folder to go on from instead, such as that of another output folder.
 """
@@ -74,6 +75,7 @@ class _WholeRun:
     switches: dict[str, bool | None]
     database_url: str | None
     shown_first: tuple[str, ...] = ()
+    extra_sources: Sequence[RecordSource] = ()
 
     def go_on(
         self,
@@ -92,7 +94,7 @@ class _WholeRun:
         runs = self.options.apply(read_table(self.spark, self.input_dir, "crawl_runs")).withColumns(settings)
         is_trial = not any(self.options.max_pages is None if on is None else on for on in self.switches.values())
         if catch_up and not is_trial:
-            _arrivals(self.spark, self.folder).reopen(self.input_dir)
+            _arrivals(self.spark, self.folder, self.extra_sources).reopen(self.input_dir)
         progress = _progress(self.spark, self.folder)
         if redo_from is not None and not is_trial:
             progress.rewind(redo_from)
@@ -163,21 +165,27 @@ def _progress(spark: SparkSession, folder: str) -> Progress:
     return Progress(spark, f"{folder}/progress")
 
 
-def _arrivals(spark: SparkSession, folder: str) -> Arrivals:
-    return Arrivals(spark, f"{folder}/arrivals", _ARRIVING_TABLES[folder.rpartition("/")[2]], _progress(spark, folder))
+def _arrivals(spark: SparkSession, folder: str, extra_sources: Sequence[RecordSource]) -> Arrivals:
+    tables = _ARRIVING_TABLES[folder.rpartition("/")[2]]
+    return Arrivals(spark, f"{folder}/arrivals", tables, _progress(spark, folder), extra_sources)
 
 
 def reopen_late_runs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, scheduled_job: str = "delivered_run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    scheduled_job: str = "delivered_run",
+    extra_sources: Sequence[RecordSource] = (),
 ) -> DataFrame:
     """Find the finished runs that rows have arrived for, and make them due for the scheduled job's next call.
 
     Only files that are new since the last look are opened. Returns, per run and delivered table, the ``status`` as in
-    ``Arrivals.reopen``, ``rows_handled``, ``rows_now``, and whether the run ``is_due``.
+    ``Arrivals.reopen``, ``rows_handled``, ``rows_now``, and whether the run ``is_due``. ``extra_sources`` are
+    read whole, and listed as the tables ``source:NAME``.
     """
     if scheduled_job not in _ARRIVING_TABLES:
         raise ValueError(f"scheduled_job must be one of {list(_ARRIVING_TABLES)}, not {scheduled_job!r}")
-    return _arrivals(spark, job_folder(spark, output_dir, scheduled_job)).reopen(input_dir)
+    return _arrivals(spark, job_folder(spark, output_dir, scheduled_job), extra_sources).reopen(input_dir)
 
 
 def delivered_run(
@@ -200,7 +208,7 @@ def delivered_run(
     those of earlier calls too.
 
     ``extra_sources`` go through every step, an outage included, in the runs that ask for 'both' or for their name.
-    ``catch_up`` cannot see their files, so their late rows need ``redo_from``.
+    ``catch_up`` notices their late rows too, and so redoes the finished runs that a newly added source has rows for.
     """
 
     def gather(due: _Due) -> Harvest:
@@ -212,13 +220,18 @@ def delivered_run(
         return replace(harvest, failed_pages=failed)
 
     folder, switches = job_folder(spark, output_dir, "delivered_run"), {"use_state": use_state, "use_store": use_store}
-    whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url)
+    whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url, extra_sources=extra_sources)
     return whole_run.go_on(gather, state_dir, max_runs, redo_from, catch_up)
 
 
-def partner_run(spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: int = 1) -> DataFrame:
-    """``delivered_run`` with the partners' hand-over as a third source of one run, into that job's folder."""
-    return delivered_run(spark, input_dir, output_dir, extra_sources=[partner_source(run_id)])
+def partner_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: int = 1, catch_up: bool = False
+) -> DataFrame:
+    """``delivered_run`` with the partners' hand-over as a third source of one run, into that job's folder.
+
+    With ``catch_up``, the hand-over may come, or grow, after that run is finished.
+    """
+    return delivered_run(spark, input_dir, output_dir, catch_up=catch_up, extra_sources=[partner_source(run_id)])
 
 
 def delivered_backlog(
@@ -238,7 +251,7 @@ def delivered_backlog(
     output_dir = output_dir or job_folder(spark, None, "delivered_backlog")
     folder = job_folder(spark, output_dir, "delivered_run")
     if catch_up:
-        reopen_late_runs(spark, input_dir, output_dir)
+        reopen_late_runs(spark, input_dir, output_dir, extra_sources=extra_sources)
     while True:
         before = _progress(spark, folder).cursor()
         summaries = delivered_run(spark, input_dir, output_dir, options, max_runs=max_runs, extra_sources=extra_sources)

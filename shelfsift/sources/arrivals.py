@@ -2,6 +2,7 @@
 
 A run's *extent* in a table is the number of its rows and the sum of their ids' hashes. Extents are kept per file and
 add up, so taking stock opens only new files, reads two of their columns, and is not misled when files are compacted.
+A caller's own source need not lie in files, so it is read whole, as far as its places and identities need it.
 """
 
 import logging
@@ -12,9 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsift.errors import SPARK_ERRORS, headline
+from shelfsift.errors import headline
 from shelfsift.operators.kinds import union_all
+from shelfsift.schemas import CRAWL_ORDER
 from shelfsift.sources.cursor import Cursor, Progress
+from shelfsift.sources.registry import RecordSource
 from shelfsift.sources.tables import FILE, empty_frame, list_files, local_frame, read_table, read_unseen_files
 from shelfsift.sources.versions import VersionedFolder
 from shelfsift.workspace import run_together, stage, write_table
@@ -46,10 +49,22 @@ class _Extent:
 
 
 class Arrivals:
-    """What some input ``tables`` held of each run when the job with this ``progress`` last took stock of them."""
-
-    def __init__(self, spark: SparkSession, path: str, tables: Sequence[str], progress: Progress) -> None:
-        self._spark, self._tables, self._progress = spark, tables, progress
+    """What some input ``tables`` and ``sources`` held of each run when the job with this ``progress`` last looked.
+
+    A source counts as the table ``source:NAME``. What is known of one is kept through looks that leave it out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Sequence[str],
+        progress: Progress,
+        sources: Sequence[RecordSource] = (),
+    ) -> None:
+        self._spark, self._progress = spark, progress
+        self._sources = {f"source:{source.name}": source for source in sources}
+        self._tables = [*tables, *self._sources]
         self._stocks = VersionedFolder(spark, path)
 
     def reopen(self, input_dir: str) -> DataFrame:
@@ -66,15 +81,17 @@ class Arrivals:
         runs = sorted(run_id for (run_id,) in read_table(self._spark, input_dir, "crawl_runs")[["run_id"]].collect())
         keys, finished = [(run_id, name) for run_id in runs for name in self._tables], self._progress.cursor()
         with self._stocks.new_version() as version:
-            counted = run_together(self._spark, *(partial(self._files, input_dir, name) for name in self._tables))
-            now = _extents(write_table(union_all(counted), f"{version.path}/files"), keys)
+            counted = run_together(self._spark, *(partial(self._stock, input_dir, name) for name in self._tables))
+            files = union_all([*counted, self._unwatched("files", _FILES)])
+            now = _extents(write_table(files, f"{version.path}/files"), keys)
             recorded = _extents(self._saved("runs", _EXTENTS), keys) if self._stocks.versions else now
             handled = {key: recorded[key] for key in keys if not finished.is_before(key[0])}
             statuses = {key: now[key].since(extent) for key, extent in handled.items()}
             cursor = self._rewound(statuses)
             kept = {key: now[key] if cursor.is_before(key[0]) else handled[key] for key in keys}
             lines = [(*key, extent.rows, extent.digest) for key, extent in kept.items()]
-            write_table(local_frame(self._spark, _EXTENTS, lines).coalesce(1), f"{version.path}/runs")
+            per_run = local_frame(self._spark, _EXTENTS, lines).union(self._unwatched("runs", _EXTENTS))
+            write_table(per_run.coalesce(1), f"{version.path}/runs")
 
         def finding(key: _Key) -> tuple:
             before = (statuses[key], handled[key].rows) if key in handled else ("waiting", None)
@@ -90,24 +107,39 @@ class Arrivals:
             log.warning("Run %s has late rows, but stays finished because run %s has lost rows", run_id, max(damaged))
         return self._progress.cursor()
 
-    def _files(self, input_dir: str, name: str) -> DataFrame:
-        """The extent of each run in each file that a table has now."""
+    def _stock(self, input_dir: str, name: str) -> DataFrame:
+        """The extent of each run in each file that a table has now, or had last time if it cannot be read."""
         seen = self._saved("files", _FILES).where(F.col("table_name") == name)
-        digest = F.sum(F.xxhash64(_ROW_IDS[name]).cast("decimal(28,0)")).alias("digest")
         try:
-            rows = read_unseen_files(self._spark, input_dir, name, seen).withColumn("table_name", F.lit(name))
-            arrived = rows.groupBy(*FILE, "run_id", "table_name").agg(F.count("*").alias("row_count"), digest)
+            if name in self._sources:
+                return stage(self._source_extents(input_dir, name))
+            arrived = _counted(read_unseen_files(self._spark, input_dir, name, seen), name, _ROW_IDS[name])
             return stage(seen.join(list_files(self._spark, input_dir, name), FILE, "left_semi").unionByName(arrived))
-        except SPARK_ERRORS as error:
+        except Exception as error:
             log.warning("No stock was taken of %s: %s", name, headline(error))
             return seen
 
+    def _source_extents(self, input_dir: str, name: str) -> DataFrame:
+        source = self._sources[name]
+        rows = source.check(source.read(self._spark, input_dir))
+        as_one_file = F.lit(name).alias("file"), F.lit(0).cast("bigint").alias("stamp")
+        row_id = F.xxhash64(*CRAWL_ORDER, *source.identity).alias("row_id")
+        return _counted(rows.select(*as_one_file, "run_id", row_id), name, "row_id")
+
+    def _unwatched(self, part: str, schema: str) -> DataFrame:
+        return self._saved(part, schema).where(~F.col("table_name").isin(self._tables))
+
     def _saved(self, part: str, schema: str) -> DataFrame:
         if not self._stocks.versions:
             return empty_frame(self._spark, schema)
         return self._spark.read.schema(schema).parquet(f"{self._stocks.versions[-1].path}/{part}")
 
 
+def _counted(rows: DataFrame, name: str, row_id: str) -> DataFrame:
+    digest = F.sum(F.xxhash64(row_id).cast("decimal(28,0)")).alias("digest")
+    return rows.groupBy(*FILE, "run_id", F.lit(name).alias("table_name")).agg(F.count("*").alias("row_count"), digest)
+
+
 def _extents(parts: DataFrame, keys: Sequence[_Key]) -> dict[_Key, _Extent]:
     """The parts added up, for each of the given runs and tables."""
     wanted = parts.where(F.col("run_id").isin(*{run_id for run_id, _ in keys}))

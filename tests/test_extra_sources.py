@@ -1,16 +1,17 @@
-"""A source of the caller's own in a scheduled run: its options, state, loads and outage."""
+"""A source of the caller's own in a scheduled run: its options, state, loads, outage and late rows."""
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shelfsift.errors import SPARK_ERRORS
-from shelfsift.plans.whole_runs import delivered_run
+from shelfsift.plans.whole_runs import delivered_backlog, delivered_run
 from shelfsift.sources.registry import RecordSource
 from shelfsift.sources.tables import local_frame
 from tests.awkward import run, write_tables
 from tests.model.world import cells, ordered
 from tests.reading import rows_of
+from tests.test_late_rows import Schedule
 from tests.test_scheduling import exports, record_table
 
 # Run, page and title of films that are made up for the test. Run 3 asks only for books, and run 9 does not exist.
@@ -49,6 +50,30 @@ def test_a_further_source_goes_through_every_step_and_an_outage(spark, tmp_path)
     assert state == {(unreadable.own_site, stored[title]["fingerprint"]) for title in ("Noon", "Dusk")}
 
 
+def test_late_rows_of_a_further_source_are_noticed_but_not_its_outage_or_absence(spark, tmp_path):
+    def look(source):
+        return schedule.look(tables=(), sources=[source])
+
+    schedule = Schedule(spark, tmp_path)
+    assert look(films(FILMS)) == (["waiting"] * 4, [1, 2, 3, 4])
+    schedule.finish(1, 2, 3, 4)
+    assert look(RecordSource("films", lambda *_: 1 // 0)) == (["unchanged"] * 4, [])
+    assert schedule.look() == (["unchanged"] * 4, [])
+    assert look(films([*FILMS, (3, 1, "Late")])) == (["unchanged", "unchanged", "grown", "unchanged"], [3, 4])
+
+
+def test_a_backlog_catches_up_with_a_further_source(spark, tmp_path):
+    input_dir, output_dir = write_tables(tmp_path, crawl_runs=[run(1), run(2)]), f"{tmp_path}/out"
+    early = [(1, 1, "Dawn"), (2, 1, "Noon")]
+    delivered_run(spark, input_dir, output_dir, catch_up=True, extra_sources=[films(early)])
+    grown = [films([*early, (1, 2, "Noon")])]
+    summaries = rows_of(delivered_backlog(spark, input_dir, output_dir, catch_up=True, extra_sources=grown))
+    shown = [cells(row, "final_count new_records inserted updated") for row in ordered(summaries, "run_id")]
+    assert shown == [(2, 2, 2, 0), (1, 0, 0, 1)]
+    stored = record_table(spark, output_dir, "delivered_run")
+    assert [row["first_seen_at"] for row in stored] == [run(1)["started_at"]] * 2
+
+
 def test_a_source_that_no_run_asks_for_is_not_read(spark):
     unasked = RecordSource("films", lambda *_: pytest.fail("The source was read")).as_asked_by([])
     assert unasked.check(unasked.read(spark, "nowhere")).isEmpty()

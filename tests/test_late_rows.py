@@ -50,9 +50,9 @@ class Schedule:
         for run_id in last_runs:
             self.progress.record(Cursor(run_id), local_frame(self.spark, "run_id bigint", [(run_id,)]))
 
-    def look(self):
-        found = Arrivals(self.spark, f"{self.folder}/arrivals", ["raw_books"], self.progress).reopen(str(self.folder))
-        rows = rows_of(found.orderBy("run_id"))
+    def look(self, tables=("raw_books",), sources=()):
+        arrivals = Arrivals(self.spark, f"{self.folder}/arrivals", tables, self.progress, sources)
+        rows = rows_of(arrivals.reopen(str(self.folder)).orderBy("run_id"))
         return column(rows, "status"), [row["run_id"] for row in rows if row["is_due"]]
 
 
