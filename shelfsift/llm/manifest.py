@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.binding import let, with_computed
 from shelfsift.operators.ordering import OrderedGroups, first_per_group
-from shelfsift.operators.skew import find_hot_keys, salted_join, spread_join
+from shelfsift.operators.skew import find_hot_keys, having_keys, salted_join, spread_join
 from shelfsift.workspace import create_file, job_folder, read_file, stage, write_table
 
 _DIGEST_CHARS = 64
@@ -242,3 +242,34 @@ def missing_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """``doc_id`` and ``leaf`` of the manifest's leaves whose id a copy lacks."""
     listed = manifest.leaves.select(_id_key(), "doc_id", "leaf")
     return salted_join(listed, docs.select(_id_key()).distinct(), ["id"], "left_anti").drop("id")
+
+
+def changed_documents(before: Manifest, after: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose rows differ between two releases, from their manifests alone, with its ``change``.
+
+    ``leaves_removed`` and ``leaves_added`` count its rows that only the one release has. It is 'removed' or 'added'
+    if it has just one kind, and else 'altered'. A null id is an id like any other, and repeated rows count each.
+
+    A block that both releases have in the same place holds the same leaves, which are not compared. So appending or
+    altering costs only the blocks touched, while a removal also costs those behind it in its tree.
+    """
+    if list(before.layout.fields) != list(after.layout.fields) or "doc_id" not in after.layout.fields:
+        raise ValueError("Both manifests' leaves must cover the same fields, doc_id among them")
+    releases = {-1: before, 1: after}
+    contents = {
+        side: stage(release.blocks.select(*_BLOCK, _hash(F.col("levels")[0]).alias("content")))
+        for side, release in releases.items()
+    }
+
+    def leaves_of_own_blocks(side: int) -> DataFrame:
+        own = contents[side].join(contents[-side], [*_BLOCK, "content"], "left_anti")
+        leaves = releases[side].leaves.withColumn("block", _block_number(F.col("position"), releases[side].layout))
+        return having_keys(leaves, own, _BLOCK).select("doc_id", "leaf", F.lit(side).alias("gain"))
+
+    both, gain = leaves_of_own_blocks(-1).union(leaves_of_own_blocks(1)), F.col("gain")
+    balances = both.groupBy("doc_id", "leaf").agg(F.sum(gain).alias("gain")).where(gain != 0)
+    removed, added = (F.sum(F.greatest(side * gain, F.lit(0))) for side in releases)
+    change = F.when(added == 0, "removed").when(removed == 0, "added").otherwise("altered")
+    return balances.groupBy("doc_id").agg(
+        change.alias("change"), removed.alias("leaves_removed"), added.alias("leaves_added")
+    )

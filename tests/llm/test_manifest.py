@@ -6,7 +6,14 @@ from collections import Counter
 
 import pytest
 
-from shelfsift.llm.manifest import Layout, missing_documents, read_manifest, verify_documents, write_manifest
+from shelfsift.llm.manifest import (
+    Layout,
+    changed_documents,
+    missing_documents,
+    read_manifest,
+    verify_documents,
+    write_manifest,
+)
 from shelfsift.llm.queries import verification_report
 from tests.llm import brute_force
 
@@ -55,6 +62,20 @@ def test_a_saved_manifest_finds_altered_added_and_missing_documents(spark, table
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", capsys.readouterr().out)
 
 
+def test_two_manifests_tell_what_changed_between_their_releases(table):
+    rows = [(n, "a", "de" if n % 3 else None, 1, "x") for n in range(60)] + [(None, None, None, None, None)] * 2
+    edits = [(4, "a", "de", 1, ""), (50, "a", "fr", 1, "x"), (70, "a", "de", 1, None), rows[9]]
+    edited = [row for row in rows[:-1] if row[0] not in (4, 41, 50)] + edits
+    before, after = (write_manifest(table(DOCUMENTS, own), layout=Layout(block_levels=3)) for own in (rows, edited))
+    assert {row[0]: row[1:] for row in changed_documents(before, after).collect()} == {
+        **dict.fromkeys([4, 50], ("altered", 1, 1)),
+        **dict.fromkeys([9, 70], ("added", 0, 1)),
+        **dict.fromkeys([41, None], ("removed", 1, 0)),
+    }
+    assert changed_documents(after, after).isEmpty()
+    assert changed_documents(write_manifest(table(DOCUMENTS, [])), before).count() == 61
+
+
 def test_the_report_digests_each_proof(table, sample_rows):
     rows = [tuple(row[name] for name in Layout.fields) for row in sample_rows("documents")]
     docs = table(DOCUMENTS, rows)
