@@ -6,7 +6,9 @@ divergence, so terms are never joined with each other or with the list of source
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsift.llm.arrays import owners, runs, slices, sums, tally
+from shelfsift.llm.arrays import bounds_of, owners, runs, slices, sums, tally
 from shelfsift.llm.corpus import arrow_schema, prepare_workers
 from shelfsift.llm.words import Splitter
 from shelfsift.operators.ordering import top_per_group
@@ -32,7 +34,7 @@ _DIVERGENCES = "lang string, source string, part string, item string, value long
 
 _SLICE_BYTES = 4 << 20
 
-# A block has about this many probabilities, terms times sources, at most.
+# A block has about this many counts at most. A source that lacks a term has none for it.
 _BLOCK_CELLS = 1 << 19
 _TERMS_WORTH_A_TASK = 256
 
@@ -105,15 +107,46 @@ def term_stripes(docs: DataFrame, min_docs: int = 30, capacity: int = 1_000_000)
 
 
 def _totals(stripes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per language, its number of ``terms`` and, like a stripe, the ``counts`` of all its sources over them."""
+    """Per language, its ``terms``, the ``cells`` in their stripes and, like a stripe, all sources' ``counts``."""
     cells = stripes.select("lang", F.posexplode("counts").alias("place", "cell"))
     counted = cells.select("lang", "cell.*", (F.col("place") == 0).cast("long").alias("terms"))
     per_source = counted.union(groups.select("*", F.lit(0), F.lit(0))).groupBy("lang", "source").agg(
-        F.sum("count").alias("count"), F.sum("terms").alias("terms")
-    )
-    return per_source.groupBy("lang").agg(
-        F.sum("terms").alias("terms"), F.collect_list(F.struct("source", "count")).alias("counts")
+        F.count_if(F.col("count") > 0).alias("cells"), *(F.sum(name).alias(name) for name in ("count", "terms"))
     )
+    sizes = (F.sum(name).alias(name) for name in ("terms", "cells"))
+    return per_source.groupBy("lang").agg(*sizes, F.collect_list(F.struct("source", "count")).alias("counts"))
+
+
+@dataclass(frozen=True)
+class _Probabilities:
+    """What all sources give some ``terms``.
+
+    Source ``s`` gives ``term[i]`` the ``share[i]``, for each ``i`` within its ``bounds``, and all others ``unseen[s]``.
+    """
+
+    terms: int
+    unseen: np.ndarray
+    bounds: np.ndarray
+    term: np.ndarray
+    share: np.ndarray
+
+    def distances(self) -> Iterator[np.ndarray]:
+        """For each source, the sums of absolute differences to all, at a cost of their counts, not terms times sources.
+
+        Each other source is first taken as lacking every term, which sorted shares answer by prefix sums, and then
+        corrected for the terms that it has.
+        """
+        unseen_of_cell = np.repeat(self.unseen, np.diff(self.bounds))
+        for unseen, (start, stop) in zip(self.unseen, pairwise(self.bounds), strict=True):
+            ascending = np.sort(self.share[start:stop])
+            below, prefix = np.searchsorted(ascending, self.unseen), bounds_of(ascending)
+            on_own_terms = (2 * below - len(ascending)) * self.unseen + prefix[-1] - 2 * prefix[below]
+            on_the_rest = (self.terms - len(ascending)) * np.abs(unseen - self.unseen)
+            own = np.full(self.terms, unseen)
+            own[self.term[start:stop]] = self.share[start:stop]
+            facing = own[self.term]
+            corrections = np.abs(facing - self.share) - np.abs(facing - unseen_of_cell)
+            yield on_own_terms + on_the_rest + sums(corrections, self.bounds)
 
 
 def _compare_block(
@@ -132,23 +165,23 @@ def _compare_block(
 
     lists = stripes["counts"].combine_chunks()
     cells, term = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-    source = pc.index_in(cells.field("source"), sources).to_numpy()
-    counts = np.zeros((len(sources), len(stripes)), np.int64)
-    counts[source, term] = cells.field("count").to_numpy()
-    shares = np.repeat(probability(np.zeros(len(sources), np.int64), totals)[:, None], len(stripes), axis=1)
-    shares[source, term] = probability(counts[source, term], totals[source])
-    excess = np.where(counts > 0, shares - probability(counts.sum(axis=0), totals.sum()), 0)
-    for own, name in enumerate(sources):
-        others = np.flatnonzero(np.arange(len(sources)) != own)
-        best = np.argsort(-excess[own], kind="stable")[: min(top_terms, np.count_nonzero(excess[own] > 0))]
-        distances = np.abs(shares - shares[own]).sum(axis=1)
+    source, count = pc.index_in(cells.field("source"), sources).to_numpy(), cells.field("count").to_numpy()
+    overall = probability(sums(count, runs(term)), totals.sum())
+    by_source = np.argsort(source, kind="stable")
+    term, share = term[by_source], probability(count, totals[source])[by_source]
+    bounds = bounds_of(np.bincount(source, minlength=len(sources)))
+    unseen = probability(np.zeros(len(sources), np.int64), totals)
+    for own, distances in enumerate(_Probabilities(len(stripes), unseen, bounds, term, share).distances()):
+        others, used = np.flatnonzero(np.arange(len(sources)) != own), slice(bounds[own], bounds[own + 1])
+        excess = share[used] - overall[term[used]]
+        best = np.argsort(-excess, kind="stable")[: min(top_terms, np.count_nonzero(excess > 0))]
         size = len(others) + len(best)
         columns = {
             "lang": pa.repeat(language["lang"], size),
-            "source": pa.repeat(name, size),
+            "source": pa.repeat(sources[own], size),
             "part": ["pair"] * len(others) + ["term"] * len(best),
-            "item": pa.concat_arrays([sources.take(others), stripes["term"].take(best).combine_chunks()]),
-            "value": np.concatenate([distances[others], excess[own, best]]),
+            "item": pa.concat_arrays([sources.take(others), stripes["term"].take(term[used][best]).combine_chunks()]),
+            "value": np.concatenate([distances[others], excess[best]]),
         }
         yield pa.record_batch(columns, schema=schema)
 
@@ -172,7 +205,7 @@ def source_divergences(
         raise ValueError("smoothing and top_terms must not be negative")
     stripes = stage(term_stripes(docs, min_docs, capacity).drop("documents"))
     busy_tasks = F.least(F.floor(F.col("terms") / _TERMS_WORTH_A_TASK) + 1, F.lit(shuffle_tasks(docs.sparkSession)))
-    blocks = F.greatest(F.ceil(F.col("terms") * F.size("counts") / _BLOCK_CELLS), busy_tasks)
+    blocks = F.greatest(F.ceil(F.col("cells") / _BLOCK_CELLS), busy_tasks)
     totals = stage(_totals(stripes, _labelled_texts(docs).drop("text")).withColumn("blocks", blocks))
     dealt = joiner(totals.select("lang", "blocks"), ["lang"])(stripes, "inner")
     in_blocks = dealt.withColumn("block", F.pmod(F.xxhash64("term"), "blocks")).unionByName(

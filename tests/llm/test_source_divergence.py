@@ -46,6 +46,16 @@ def test_spills_blocks_and_shuffled_totals_change_nothing(splitting_spark, table
     assert results(found) == brute_force.divergences(rows, 3, 0, 5)
 
 
+@pytest.mark.parametrize("smoothing", [0, 5])
+def test_many_sources_that_each_have_few_of_the_terms(table, smoothing):
+    chance = random.Random(smoothing)
+    terms = ["".join(chance.choices("abcdefgh", k=3)) for _ in range(400)]
+    lengths = [chance.choice([0, 1, 5, 40, 900]) for _ in range(120)]
+    rows = [("en", f"host{number}", " ".join(chance.choices(terms, k=size))) for number, size in enumerate(lengths)]
+    found = source_divergences(table(LABELLED, rows), 2, smoothing, 3)
+    assert results(found) == brute_force.divergences(rows, 2, smoothing, 3)
+
+
 def test_a_term_counts_once_per_document_and_ties_go_by_bytes(table):
     rows = [("en", "a", "é z often often often"), ("en", "a", "É é Z"), ("en", "b", "q q"), ("en", "c", "q q")]
     docs = table(LABELLED, rows)
