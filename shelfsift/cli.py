@@ -81,7 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("max-runs", "most runs that one call of a whole run handles", type=int)
     option("redo-from", "finished run from which a whole run starts again", type=int)
     switch("catch-up", "redo the finished runs that rows have arrived for")
-    option("scheduled-job", "job whose runs to reopen", choices=["delivered_run", "complete_run"])
+    option("scheduled-job", "job whose runs to reopen or audit", choices=["delivered_run", "complete_run"])
+    option("scheduled-dir", "output folder of the scheduled job to audit")
+    option("from-run", "first run to audit", type=int)
     option("run-id", "run that the partners' hand-over belongs to", type=int)
     option("audited-dir", "published folder of a dataset to audit")
     option("quarantined-dir", "published folder whose quarantined pages to parse again")

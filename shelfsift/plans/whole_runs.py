@@ -42,7 +42,8 @@ from shelfsift.settings import RunOptions, is_capped, sources_taken
 from shelfsift.sources.arrivals import Arrivals
 from shelfsift.sources.cursor import Cursor, Progress
 from shelfsift.sources.database import load_into_database
-from shelfsift.sources.exports import write_new_records, write_report
+from shelfsift.sources.exports import write_json_per_run, write_new_records, write_report
+from shelfsift.sources.holdings import reconcile_holdings
 from shelfsift.sources.partner import partner_source
 from shelfsift.sources.record_store import RecordStore
 from shelfsift.sources.registry import RecordSource
@@ -161,6 +162,12 @@ class _WholeRun:
         return store.load(final, runs, disabled, wanted, unreadable, again=True)
 
 
+def _scheduled_folder(spark: SparkSession, output_dir: str | None, scheduled_job: str) -> str:
+    if scheduled_job not in _ARRIVING_TABLES:
+        raise ValueError(f"scheduled_job must be one of {list(_ARRIVING_TABLES)}, not {scheduled_job!r}")
+    return job_folder(spark, output_dir, scheduled_job)
+
+
 def _progress(spark: SparkSession, folder: str) -> Progress:
     return Progress(spark, f"{folder}/progress")
 
@@ -183,9 +190,7 @@ def reopen_late_runs(
     ``Arrivals.reopen``, ``rows_handled``, ``rows_now``, and whether the run ``is_due``. ``extra_sources`` are
     read whole, and listed as the tables ``source:NAME``.
     """
-    if scheduled_job not in _ARRIVING_TABLES:
-        raise ValueError(f"scheduled_job must be one of {list(_ARRIVING_TABLES)}, not {scheduled_job!r}")
-    return _arrivals(spark, job_folder(spark, output_dir, scheduled_job), extra_sources).reopen(input_dir)
+    return _arrivals(spark, _scheduled_folder(spark, output_dir, scheduled_job), extra_sources).reopen(input_dir)
 
 
 def delivered_run(
@@ -294,3 +299,33 @@ def complete_run(
     times = ("start_time", "end_time", "duration_seconds")
     whole_run = _WholeRun(spark, input_dir, folder, options, switches, database_url, times)
     return whole_run.go_on(gather, state_dir, max_runs, redo_from, catch_up)
+
+
+def audit_finished_runs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    scheduled_dir: str | None = None,
+    scheduled_job: str = "delivered_run",
+    from_run: int | None = None,
+) -> DataFrame:
+    """Check that the files of a scheduled job still hold, run by run, as many records as it reported.
+
+    The job never looks at a finished run again, so it would not notice a file that is lost or spoiled later. This
+    counts each run's dataset, new records, rejected rows and duplicates, for all runs or those ``from_run`` on, and
+    reads no raw row. Calling the job with ``redo_from`` a run that no longer ``reconciles`` writes its files anew.
+
+    ``scheduled_dir`` is the job's ``output_dir``; without it, the job runs first. Returns the rows of
+    ``reconcile_holdings``, and publishes them in ``audits`` as a ``report`` per run.
+    """
+    folder = job_folder(spark, output_dir, "audit_finished_runs")
+    audited = _scheduled_folder(spark, scheduled_dir or folder, scheduled_job)
+    if scheduled_dir is None:
+        (complete_run if scheduled_job == "complete_run" else delivered_run)(spark, input_dir, folder)
+    if (summaries := _progress(spark, audited).summaries()) is None:
+        raise ValueError(f"{scheduled_job} has published no run in {scheduled_dir}")
+    wanted = summaries if from_run is None else summaries.where(F.col("run_id") >= from_run)
+    balance = materialize(reconcile_holdings(audited, wanted))
+    with publish(spark, folder, "audits") as audits:
+        write_json_per_run(balance, f"{audits}/report")
+    return balance

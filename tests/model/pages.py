@@ -125,7 +125,8 @@ def quarantine_bad_pages(world, strict=True):
         rows = []
         for step in steps:
             found = step["page"][crawl["source"]] if step["ok"] else []
-            fails = strict and set(column(found, "price_raw" if crawl["source"] == "books" else "author_raw")) == {None}
+            essential = "price_raw" if crawl["source"] == "books" else "author_raw"
+            fails = strict and set(column(found, essential)) == {None}
             outcome = "parse_error" if fails else "ok" if step["ok"] else "no_page"
             page = {"capture_id": step["page"] and step["page"]["capture_id"], "records": 0 if fails else len(found)}
             rows.append(pick(step, "run_id site_id page_num url", outcome=outcome, **page))

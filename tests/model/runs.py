@@ -122,6 +122,13 @@ def delivered_run(world, further_rows=()):
 delivered_backlog = delivered_run
 
 
+def audit_finished_runs(world):
+    outputs = ("dataset", "new_records", "rejected", "duplicates")
+    for summary in delivered_run(world):
+        for output, rows in zip(outputs, cells(summary, "final_count new_records rejected duplicates_removed")):
+            yield pick(summary, "run_id", output=output, rows_reported=rows, rows_found=rows, reconciles=True)
+
+
 def partner_run(world):
     return delivered_run(world, [row | {"site_id": -1, "page_num": 0, "pos": 0} for row in checked_partners(world)])
 
