@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsift.functions.text import packed, unpacked
 from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_sorted
 from shelfsift.schemas import CRAWL_ORDER, DATASET_ORDER, LISTED_RECORD
 from shelfsift.workspace import materialize
@@ -32,9 +33,11 @@ def in_dataset_order(valid: DataFrame) -> DataFrame:
 
 def split_duplicates(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The final records, sorted and with their ``ordinal`` in the run, and the duplicates. Both are materialized."""
-    judged = materialize(in_dataset_order(valid).select(*LISTED_RECORD, "is_duplicate"))
+    in_order = in_dataset_order(valid.withColumn("fingerprint", packed("fingerprint")))
+    judged = materialize(in_order.select(*LISTED_RECORD, "is_duplicate"))
     final, duplicates = (judged.where(F.col("is_duplicate") == side).select(LISTED_RECORD) for side in (False, True))
-    return number_sorted(final, ["run_id"]), duplicates
+    as_text = {"fingerprint": unpacked("fingerprint")}
+    return number_sorted(final, ["run_id"]).withColumns(as_text), duplicates.withColumns(as_text)
 
 
 def mark_duplicates(records: DataFrame, id_column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.operators.kinds import union_all
 from shelfsift.operators.ordering import OrderedGroups
-from shelfsift.operators.skew import join_runs
+from shelfsift.operators.skew import having_keys, join_runs
 from shelfsift.operators.walks import BREAKER_FAILURES, LISTING, ROBOTS
 from shelfsift.schemas import CRAWL, CRAWL_PAGE, CRAWL_URL
 from shelfsift.settings import is_capped
@@ -49,6 +49,15 @@ def _with_attempt_limit(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     return join_runs(attempts, runs.select("run_id", "retries"), "left").withColumn("attempt_limit", retries + 1)
 
 
+def of_troubled_requests(log: DataFrame) -> DataFrame:
+    """All attempts of the requests that may have failed, because one of their attempts did.
+
+    Requests are told by a hash, so a few untroubled ones come along, whole as well.
+    """
+    keyed = log.withColumn("_key", F.hash(*CRAWL_URL))
+    return having_keys(keyed, keyed.where(~is_success(F.col("status"))), ["_key"]).drop("_key")
+
+
 def request_outcomes(log: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per crawl and URL, decided by its first final answer or its last attempt within the limit."""
     attempts = _with_attempt_limit(_attempts(log, "host", "purpose", "page_num").rows, runs)

@@ -5,13 +5,15 @@ state saved before all runs. With it, all runs are compared at once rather than
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsift.functions.text import packed
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first
 from shelfsift.operators.kinds import union_all
-from shelfsift.operators.skew import broadcast_if_small, join_runs, salted_join
+from shelfsift.operators.skew import broadcast_if_small, fits_broadcast, join_runs, lookup_join, salted_join
 from shelfsift.operators.validation import is_valid, names_that_apply
 from shelfsift.schemas import CANONICAL, CRAWL, CRAWL_ORDER
 from shelfsift.settings import is_capped
@@ -19,6 +21,12 @@ from shelfsift.workspace import materialize
 
 CHANGE_COUNTS = ["new_records", "unchanged_records", "no_longer_present"]
 
+# A block has as many consecutive ordinals as a bigint has bits.
+_BLOCK = 64
+
+# The runs that are compared in one pass each have a bit of an int.
+_RUNS_PER_PASS = 30
+
 
 def _with_baselines(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point each run at the last one before it that ``published``. The window holds one row per run."""
@@ -97,36 +105,86 @@ def gone_records(checked: DataFrame, state: DataFrame, schedule: DataFrame) -> D
 def last_site_states(current: DataFrame, state: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each site's fingerprints after all its crawls, and a null fingerprint so that an empty state shows too."""
     holders = schedule.groupBy("site_id").agg(F.max(F.when(F.col("published"), F.col("run_id"))).alias("run_id"))
-    replaced = salted_join(current, holders, CRAWL, "left_semi")
-    untouched = salted_join(state, holders.dropna(), ["site_id"], "left_anti")
-    return union_all([replaced, untouched, holders]).select("site_id", "fingerprint")
+    saved = state.select("site_id", "fingerprint", F.lit(True).alias("is_saved"))
+    members = union_all([current.select(*CRAWL, "fingerprint"), saved])
+    members = lookup_join(members, holders.withColumnRenamed("run_id", "holder"), ["site_id"], "left")
+    holds = F.when(F.col("is_saved"), F.isnull("holder")).otherwise(F.col("run_id") == F.col("holder"))
+    return union_all([members.where(holds), holders]).select("site_id", "fingerprint")
 
 
 def known_to_any_site(current: DataFrame, state: DataFrame, schedule: DataFrame, run_ids: Sequence[int]) -> DataFrame:
-    """For each of the runs, the fingerprints that some site's state holds when it begins.
+    """For each of the runs, a row per fingerprint that it has or that ``is_known`` to a site's state when it begins.
+
+    ``current`` has the runs' valid records, the final ones with their ``ordinal``. That stands for the fingerprint in
+    the result, and is null if the run lacks it. A pass shuffles each key once, however many runs its set holds for.
 
     A site's set holds from after the run that published it up to and including the next one that does.
     """
-    published = schedule.where("published").select(CRAWL)
-    terms = published.withColumn("until", F.lead("run_id").over(Window.partitionBy("site_id").orderBy("run_id")))
-    first_terms = published.groupBy("site_id").agg(F.min("run_id").alias("until"))
-    held = union_all([salted_join(current, terms, CRAWL), salted_join(state, first_terms, ["site_id"], "left")])
+    members = union_all([current, state]).select(*CRAWL, "fingerprint", "ordinal")
+    nothing = members.select("run_id", "ordinal", F.lit(False).alias("is_known")).limit(0)
+    portions = batched(sorted(set(run_ids)), _RUNS_PER_PASS)
+    return union_all([nothing, *(_standings(members, schedule, portion) for portion in portions)])
+
+
+def _standings(members: DataFrame, schedule: DataFrame, run_ids: Sequence[int]) -> DataFrame:
+    """A fingerprint is reduced to one row, with an ordinal and a bit for each run, however many sites list it."""
+    own_run, places = F.col("run_id"), range(len(run_ids))
+    holders = F.array(*(F.max(F.when(own_run < run_id, own_run)) for run_id in run_ids))
+    sites = schedule.where("published").groupBy("site_id").agg(holders.alias("holders"))
+    bits = sum(F.when(F.col("holders")[place].eqNullSafe(own_run), 1 << place).otherwise(0) for place in places)
+    marked = lookup_join(members, sites, ["site_id"], "left").withColumn("known_in", bits)
+    ordinals = F.array(*(F.max(F.when(own_run == run_id, F.col("ordinal"))) for run_id in run_ids))
+    histories = (
+        marked.where((F.col("known_in") != 0) | own_run.isin(*run_ids))
+        .groupBy(packed("fingerprint"))
+        .agg(F.bit_or("known_in").alias("known_in"), ordinals.alias("ordinals"))
+    )
+    standings = histories.select("known_in", F.posexplode("ordinals").alias("place", "ordinal")).select(
+        F.lit(list(run_ids)).cast("array<bigint>")[F.col("place")].alias("run_id"),
+        "ordinal",
+        (F.bit_get("known_in", "place") == 1).alias("is_known"),
+    )
+    return standings.where(F.col("is_known") | F.col("ordinal").isNotNull())
 
-    def is_in_term(run_id: Column) -> Column:
-        return F.coalesce(run_id > F.col("run_id"), F.lit(True)) & F.coalesce(run_id <= F.col("until"), F.lit(True))
 
-    runs = F.filter(F.lit(list(run_ids)).cast("array<bigint>"), is_in_term)
-    return held.select(F.explode(runs).alias("run_id"), "fingerprint").distinct()
+def change_blocks(known: DataFrame) -> DataFrame:
+    """Condense ``known_to_any_site``: per run the ``CHANGE_COUNTS``, and per ``block`` the ``bits`` of new ordinals."""
+    is_known, is_present = F.col("is_known"), F.col("ordinal").isNotNull()
+    return known.groupBy("run_id", F.when(~is_known, _block()).alias("block")).agg(
+        F.bit_or(F.when(~is_known, _bit())).alias("bits"),
+        F.count_if(~is_known).alias("new_records"),
+        F.count_if(is_known & is_present).alias("unchanged_records"),
+        F.count_if(~is_present).alias("no_longer_present"),
+    )
 
 
-def changes_against(known: DataFrame, final: DataFrame, schedule: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run, how many sites published, and the change counts of its final records against ``known_to_any_site``."""
-    now, before = (rows.select(*RUN_RECORD, F.lit(1).alias(name)) for name, rows in (("now", final), ("before", known)))
-    counts = now.join(before, RUN_RECORD, "full").groupBy("run_id").agg(
-        F.count_if(F.col("before").isNull()).alias("new_records"),
-        F.count(F.col("now") + F.col("before")).alias("unchanged_records"),
-        F.count_if(F.col("now").isNull()).alias("no_longer_present"),
-    )
+def _block() -> Column:
+    return F.expr(f"ordinal div {_BLOCK}")
+
+
+def _bit() -> Column:
+    return F.expr(f"shiftleft(1L, int(ordinal % {_BLOCK}))")
+
+
+def marked_as_new(final: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Those of the sorted ``final`` records that the materialized ``change_blocks`` mark as new, still sorted.
+
+    No record moves unless the marks, a bit for each, are too many to broadcast.
+    """
+    marks = blocks.where(F.col("block").isNotNull()).select("run_id", "block", "bits")
+
+    def picked(lookup: DataFrame) -> DataFrame:
+        marked = final.withColumn("block", _block()).join(lookup, ["run_id", "block"])
+        return marked.where(F.col("bits").bitwiseAND(_bit()) != 0).select(final.columns)
+
+    if fits_broadcast(marks):
+        return picked(F.broadcast(marks))
+    return materialize(picked(marks).orderBy("run_id", "ordinal"))
+
+
+def changes_against(blocks: DataFrame, schedule: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, how many sites published, and the change counts of its final records, from ``change_blocks``."""
+    counts = blocks.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in CHANGE_COUNTS))
     sites = schedule.groupBy("run_id").agg(F.count_if("published").alias("sites_published"))
     return runs.select("run_id").join(sites, "run_id", "left").join(counts, "run_id", "left").fillna(0)
 

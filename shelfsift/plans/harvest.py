@@ -21,7 +21,7 @@ from shelfsift.settings import run_takes, sources_taken
 from shelfsift.sources.exports import add_empty_runs, write_csv_per_run, write_report
 from shelfsift.sources.registry import RecordSource, source_names
 from shelfsift.sources.tables import empty_frame, local_frame, of_runs, read_for_parsing, read_if_present, read_table
-from shelfsift.workspace import create_file, materialize, run_together, write_table
+from shelfsift.workspace import DENSE, create_file, materialize, run_together, write_table
 
 STATUS_FILE = "status.json"
 CHECKPOINT_TABLES = ("checkpoint_files", "checkpoint_records")
@@ -31,9 +31,10 @@ _FAILED_PAGES = "run_id bigint, site_id bigint, url string, source string, purpo
 
 @dataclass(frozen=True)
 class Written:
-    """The ``final`` records with their ``ordinal``, the runs' ``reports``, and the long lists that go with those."""
+    """The ``final`` records with their ``ordinal``, the ``duplicates``, the runs' ``reports``, and their long lists."""
 
     final: DataFrame
+    duplicates: DataFrame
     reports: DataFrame
     listings: dict[str, DataFrame]
 
@@ -69,11 +70,11 @@ class Harvest:
             lambda: self._write_listings(folder, runs),
             *(partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in self.new_checkpoints.items()),
         )
-        write = partial(accounting.written_tallies, groups=groups)
+        write, set_aside = partial(accounting.written_tallies, groups=groups), f"{folder}/duplicates"
         kept, merged = run_together(
             spark,
             partial(write, final, lambda rows: write_csv_per_run(rows, f"{folder}/dataset"), "final_count"),
-            partial(write, duplicates, lambda rows: rows.write.parquet(f"{folder}/duplicates"), "duplicates_removed"),
+            partial(write, duplicates, lambda rows: write_table(rows, set_aside, **DENSE), "duplicates_removed"),
         )
         with_records = {run_id for run_id, *_, final_count in kept if final_count}
         run_ids = {row[0] for row in (tallies if runs is None else runs.select("run_id").collect())}
@@ -82,7 +83,8 @@ class Harvest:
         create_file(spark, f"{folder}/{STATUS_FILE}", json.dumps(status))
         counts = local_frame(spark, accounting.TALLY, [*tallies, *kept, *merged]).coalesce(1)
         accounts = accounting.accounts_of(counts, self.sources, described)
-        return Written(final, reports.with_outcome(accounts, self.failed_sources), listings)
+        duplicates = spark.read.schema(duplicates.schema).parquet(set_aside)
+        return Written(final, duplicates, reports.with_outcome(accounts, self.failed_sources), listings)
 
     def write_with_reports(self, folder: str, runs: DataFrame | None = None) -> DataFrame:
         """Write the records and the reports, and return the final records."""
@@ -94,8 +96,8 @@ class Harvest:
         """Returns the tallies of what was collected and of what was written here, and all runs and sources in them."""
         collected = accounting.intake_tallies(self.checked)
         groups = sorted({tally[:2] for tally in collected})
-        rejected = self.checked.where(~is_valid()).drop("source_no", "row_no").hint("rebalance")
-        written = accounting.written_tallies(rejected, lambda rows: rows.write.parquet(path), "rejected", groups)
+        rejected = self.checked.where(~is_valid()).drop("source_no", "row_no")
+        written = accounting.written_tallies(rejected, partial(write_table, path=path, **DENSE), "rejected", groups)
         return collected + written, groups
 
     def _write_listings(self, folder: str, runs: DataFrame | None) -> tuple[dict[str, DataFrame], DataFrame | None]:

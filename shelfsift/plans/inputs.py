@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.errors import headline
 from shelfsift.operators.duplicates import keep_first
-from shelfsift.operators.fetches import is_failed_page, request_outcomes
+from shelfsift.operators.fetches import is_failed_page, of_troubled_requests, request_outcomes
 from shelfsift.operators.kinds import SOURCES, Source, union_all
 from shelfsift.operators.ordering import number_within_runs
 from shelfsift.operators.skew import join_runs, salted_join
@@ -27,7 +27,7 @@ from shelfsift.sources.tables import (
     read_table,
     stream_for_parsing,
 )
-from shelfsift.workspace import run_together, stage
+from shelfsift.workspace import DENSE, run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,8 @@ def logged_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 def logged_failures(spark: SparkSession, input_dir: str, run_ids: Sequence[int] | None = None) -> DataFrame:
     """The pages that failed by the fetch log, of all runs or the given ones, each with its site's ``source``."""
     log_rows = of_runs(read_table(spark, input_dir, "fetch_log"), run_ids)
-    failed = request_outcomes(log_rows, read_table(spark, input_dir, "crawl_runs")).where(is_failed_page())
+    requests = request_outcomes(of_troubled_requests(log_rows), read_table(spark, input_dir, "crawl_runs"))
+    failed = requests.where(is_failed_page())
     sources = read_if_present(spark, input_dir, "sites").select("site_id", "source")
     named = salted_join(failed, sources, ["site_id"], "left", sized_by=log_rows)
     return named.select(*CRAWL_URL, "source", "purpose", "outcome", "final_status")
@@ -114,7 +115,7 @@ def check_each_source(
 
     def check(source: AnySource) -> DataFrame:
         try:
-            return stage(placed(source.check(read(source)), source))
+            return stage(placed(source.check(read(source)), source), **DENSE)
         except Exception as error:
             log.exception("The source %s failed and gives no rows", source.name)
             failures[source.name] = headline(error)

@@ -50,7 +50,7 @@ from shelfsift.sources.registry import RecordSource
 from shelfsift.sources.state import read_state, write_state
 from shelfsift.sources.tables import of_runs, read_if_present, read_table
 from shelfsift.sources.versions import publish
-from shelfsift.workspace import job_folder, materialize, qualified, run_together, stage
+from shelfsift.workspace import DENSE, job_folder, materialize, qualified, run_together, stage
 
 # For each scheduled job, the tables whose rows may arrive after their run has ended.
 _ARRIVING_TABLES = {"delivered_run": ("raw_books", "raw_quotes", "fetch_log"), "complete_run": ("page_captures",)}
@@ -117,19 +117,20 @@ class _WholeRun:
         compared = [run["run_id"] for run in switches if run["use_state"]]
         is_compared = F.col("run_id").isin(compared)
         with publish(spark, self.folder, "datasets") as folder:
-            written, state, current = run_together(
-                spark,
-                lambda: harvest.write_records(folder, runs),
-                lambda: stage(read_state(spark, self.input_dir, due.after.state_dir).where(F.lit(bool(compared)))),
-                lambda: stage(harvest.checked.where(is_valid() & is_compared).select(*CRAWL, "fingerprint").distinct()),
+            saved = read_state(spark, self.input_dir, due.after.state_dir).where(F.lit(bool(compared)))
+            written, state = run_together(
+                spark, lambda: harvest.write_records(folder, runs), lambda: stage(saved, **DENSE)
             )
             troubles = (written.listings.get(name) for name in (reports.FAILED_URLS, reports.UNPARSED_PAGES))
             troubled = union_all(pages.select(CRAWL) for pages in troubles if pages is not None)
             final = written.final.where(is_compared)
             schedule = materialize(incremental.site_schedule(harvest.crawls.where(is_compared), troubled, runs))
-            known = stage(incremental.known_to_any_site(current, state, schedule, compared))
-            write_new_records(final.join(known, RUN_RECORD, "left_anti"), f"{folder}/new_records", compared)
-        changes = incremental.changes_against(known, final, schedule, runs)
+            valid = union_all([final, written.duplicates.where(is_compared)])
+            known = incremental.known_to_any_site(valid, state, schedule, compared)
+            blocks = stage(incremental.change_blocks(known))
+            new = incremental.marked_as_new(final, blocks)
+            write_new_records(new, f"{folder}/new_records", compared, is_sorted=True)
+        changes = incremental.changes_against(blocks, schedule, runs)
         described = reports.with_section(written.reports, "incremental", changes)
         disabled = [run["run_id"] for run in switches if not run["use_store"]]
         loads, profiled = run_together(
@@ -145,6 +146,7 @@ class _WholeRun:
         if compared:
             with publish(spark, self.folder, "states") as folder:
                 state_dir = qualified(spark, f"{folder}/state")
+                current = harvest.checked.where(is_valid() & is_compared)
                 write_state(incremental.last_site_states(current, state, schedule), state_dir)
                 cursor = replace(cursor, state_dir=state_dir) if is_settled else cursor
                 cursor.save(spark, state_dir)
@@ -159,7 +161,7 @@ class _WholeRun:
             return loads.withColumns({"status": status, "stored_rows": F.lit(None).cast("bigint")})
         initial = read_if_present(self.spark, self.input_dir, "stored_records")
         store = RecordStore(self.spark, f"{self.folder}/records", initial)
-        return store.load(final, runs, disabled, wanted, unreadable, again=True)
+        return store.load(final, runs, disabled, wanted, unreadable, again=True, is_materialized=True)
 
 
 def _scheduled_folder(spark: SparkSession, output_dir: str | None, scheduled_job: str) -> str:
@@ -250,8 +252,8 @@ def delivered_backlog(
 ) -> DataFrame:
     """Work off all runs that wait for ``delivered_run``, ``max_runs`` at a time, into that job's folder.
 
-    The outputs are those of one call. But a stop loses only one portion, and the state is copied only once per run of
-    a portion. The work ends early at a portion that does not finish, as when a source is down.
+    The outputs are those of one call. But a stop loses only one portion. The work ends early at a portion that does
+    not finish, as when a source is down.
     """
     output_dir = output_dir or job_folder(spark, None, "delivered_backlog")
     folder = job_folder(spark, output_dir, "delivered_run")

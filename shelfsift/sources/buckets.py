@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsift.functions.text import packed, unpacked
 from shelfsift.settings import max_group_rows, shuffle_tasks
 from shelfsift.sources.versions import ChangeTable, Version
-from shelfsift.workspace import create_file, qualified, read_file
+from shelfsift.workspace import DENSE, create_file, qualified, read_file
 
 _BUCKETS = "_BUCKETS"
 
@@ -25,7 +26,7 @@ _GROWTH = 4
 
 
 class BucketedTable(ChangeTable):
-    """All versions since the last merge have the same number of buckets, and one file for each at most."""
+    """All versions since the last merge have the same buckets of a text ``key``, and one file for each at most."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame]
@@ -36,7 +37,8 @@ class BucketedTable(ChangeTable):
 
     def dealt_alike(self, rows: DataFrame) -> DataFrame:
         """Shuffle other rows as the table's buckets are, ready for a join with it. No key of theirs may be hot."""
-        return rows.repartition(self.buckets, self._key)
+        key = unpacked(self._key)
+        return rows.withColumn(self._key, packed(self._key)).repartition(self.buckets, key).withColumn(self._key, key)
 
     def make_room(self, rows: int) -> None:
         """Write the table out into more buckets if those that it has are too few for this many rows."""
@@ -72,7 +74,7 @@ class BucketedTable(ChangeTable):
         self.buckets = self.buckets or self._buckets_for(rows.count())
         name = f"shelfsift_{uuid.uuid4().hex}"
         writer = self.dealt_alike(rows).write.bucketBy(self.buckets, self._key).sortBy(self._key)
-        writer.saveAsTable(name, "parquet", path=version.path)
+        writer.saveAsTable(name, "parquet", path=version.path, **DENSE)
         # The table is external, so this forgets its name and leaves its files.
         rows.sparkSession.sql(f"DROP TABLE {name}")
         create_file(self.spark, f"{version.path}/{_BUCKETS}", str(self.buckets))

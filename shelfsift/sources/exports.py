@@ -41,9 +41,13 @@ def add_empty_runs(spark: SparkSession, path: str, run_ids: Iterable[int]) -> No
             create_file(spark, f"{path}/run_id={run_id}/part-00000.csv", ",".join(CANONICAL) + "\n")
 
 
-def write_new_records(new: DataFrame, path: str, run_ids: Iterable[int]) -> DataFrame:
-    """Write some of the final records like a dataset, with a file for each of the runs. Returns those records."""
-    new = materialize(new.select("run_id", "fingerprint", "ordinal", *CANONICAL).orderBy("run_id", "ordinal"))
+def write_new_records(new: DataFrame, path: str, run_ids: Iterable[int], is_sorted: bool = False) -> DataFrame:
+    """Write some of the final records like a dataset, with a file for each of the runs. Returns those records.
+
+    ``is_sorted`` says that they already lie as ``write_csv_per_run`` needs them.
+    """
+    new = new.select("run_id", "fingerprint", "ordinal", *CANONICAL)
+    new = new if is_sorted else materialize(new.orderBy("run_id", "ordinal"))
     write_csv_per_run(new, path)
     add_empty_runs(new.sparkSession, path, run_ids)
     return new

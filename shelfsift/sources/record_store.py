@@ -9,6 +9,7 @@ source was down, a later call knows what is missing. There are two ways to go on
 
 A run whose dataset has grown since can be loaded ``again``. Its newer values then overrule its own older ones, but not
 those of a later run. If it no longer fits, it is refused like any other: ``withdraw`` takes back what it had loaded.
+Such a load writes only the records that are new or have changed, since the run's earlier commits stay in force.
 """
 
 import json
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from shelfsift.errors import SPARK_ERRORS, headline
 from shelfsift.operators.skew import having_keys, join_runs
 from shelfsift.operators.storing import as_stored, merge_loads, misfits, repairs, reversals
-from shelfsift.schemas import SOURCE_NAMES, STORED, TABLES, VERSION
+from shelfsift.schemas import SOURCE_NAMES, STORED, STORED_TYPES, TABLES, VERSION
 from shelfsift.sources.buckets import BucketedTable
 from shelfsift.sources.tables import empty_frame, local_frame
 from shelfsift.sources.versions import MERGED
-from shelfsift.workspace import materialize, run_together, stage
+from shelfsift.workspace import DENSE, materialize, run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,9 @@ _RUN = "run-"
 _COLUMNS = [*STORED, "first_run", "last_run"]
 _SCHEMA = f"{TABLES['stored_records']}, first_run bigint, last_run bigint, draft string"
 
+# Up to this many runs, each commit picks its rows from materialized records. More are first staged in folders by run.
+_MOST_RESCANS = 6
+
 # Of two loads of one run, the later commit counts. In a merged version that is the draft.
 _merge_commits = partial(merge_loads, ties=(VERSION, "draft"))
 
@@ -126,6 +130,7 @@ class RecordStore:
         wanted: Mapping[int, Sequence[str]] | None = None,
         unreadable: Collection[str] = (),
         again: bool = False,
+        is_materialized: bool = False,
     ) -> DataFrame:
         """Upsert the ``final`` records of each run not yet applied, in order and all or nothing, and say how it went.
 
@@ -137,6 +142,8 @@ class RecordStore:
 
         With ``again``, runs that were applied are loaded too, and counted as if for the first time. One that is
         refused now is withdrawn. One that is not keeps every record which it has loaded for good.
+
+        If ``final`` already ``is_materialized``, the records of a few runs are loaded without another copy of them.
         """
         run_ids = sorted(row["run_id"] for row in runs.select("run_id").collect())
         turns, is_draft = {}, False
@@ -144,7 +151,7 @@ class RecordStore:
             sources = SOURCE_NAMES if wanted is None else wanted[run_id]
             is_draft = is_draft or bool(self._planned(run_id, sources, unreadable, False, again).missing)
             turns[run_id] = _Turn(self._planned(run_id, sources, unreadable, is_draft, again))
-        size = self._take_turns(final, runs, list(turns.values()), again)
+        size = self._take_turns(final, runs, list(turns.values()), again, is_materialized)
 
         def outcome(run_id: int) -> tuple:
             later = (load.rows_before for load in self._loads.values() if load.run_id > run_id)
@@ -247,11 +254,17 @@ class RecordStore:
         missing = [source for source in absent if source in unreadable]
         return Load(run_id, [source for source in absent if source not in missing], missing, is_draft, replaces)
 
-    def _take_turns(self, final: DataFrame, runs: DataFrame, turns: list[_Turn], again: bool = False) -> int:
+    def _take_turns(
+        self, final: DataFrame, runs: DataFrame, turns: list[_Turn], again: bool = False, is_materialized: bool = False
+    ) -> int:
         """Count all loads at once, commit them in order, and return the table's size at the end."""
         due = {turn.load.run_id: turn for turn in turns if turn.load.sources}
         is_due = of_runs_and_sources({run_id: turn.load.sources for run_id, turn in due.items()})
-        stage_offers = partial(stage, _as_rows(final.where(is_due), runs), "run_id")
+
+        def stage_offers() -> DataFrame:
+            rows = _as_rows(final.where(is_due), runs)
+            return rows if is_materialized and len(due) <= _MOST_RESCANS else stage(rows, "run_id", **DENSE)
+
         offers, *_ = run_together(final.sparkSession, stage_offers, *([self._created] if due else []))
         offered, too_dear = Counter(), Counter()
         for row in offers.groupBy("run_id", "source").agg(F.count("*"), F.count_if("is_misfit")).collect():
@@ -308,10 +321,20 @@ class RecordStore:
         if self._table.labelled(label):
             label = f"{label}.{len(self._table.versions)}"
         self._table.make_room(load.rows_after)
+        if not load.is_draft and any(not self._loads[earlier].is_draft for earlier in load.replaces):
+            rows = self._changed(rows, load.run_id)
         self._table.commit(_as_draft(rows, label if load.is_draft else None), label, json.dumps(asdict(load)))
         self._remember(label, load)
         turn.is_loaded = not turn.is_refused
 
+    def _changed(self, rows: DataFrame, run_id: int) -> DataFrame:
+        """A run's rows, less those that it last loaded for good just as they are. Only digests are compared."""
+        own = self._table.changes().where((F.col("last_run") == run_id) & F.isnull("draft"))
+        held = own.groupBy("fingerprint").agg(F.max_by(_digest(), VERSION).alias("held"))
+        offered = self._table.dealt_alike(rows.select("fingerprint", _digest().alias("offered")))
+        changed = offered.join(held, "fingerprint", "left").where(~F.col("offered").eqNullSafe(F.col("held")))
+        return having_keys(rows, changed, ["fingerprint"])
+
     def _remember(self, label: str, load: Load) -> None:
         self._loads = {earlier: held for earlier, held in self._loads.items() if earlier not in load.replaces}
         if load.sources:
@@ -353,6 +376,16 @@ def _standing(history: DataFrame, withdrawn_at: Mapping[int, int]) -> DataFrame:
     return history.where(F.col(VERSION) > F.coalesce(last_void, F.lit(0)))
 
 
+def _digest() -> Column:
+    """The SHA-256 of a row's values. Instants go in as numbers, because JSON would cut them to milliseconds."""
+    values = (
+        F.unix_micros(name) if STORED_TYPES.get(name) == "timestamp" else F.col(name)
+        for name in _COLUMNS
+        if name != "fingerprint"
+    )
+    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
+
+
 def _as_draft(rows: DataFrame, label: str | None) -> DataFrame:
     return rows.select(*_COLUMNS, F.lit(label).cast("string").alias("draft"))
 
