@@ -8,12 +8,13 @@ cancel is a fault. Only digests and places are shuffled, and equal records are a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsift.functions.text import fingerprint
-from shelfsift.operators.duplicates import keep_first
+from shelfsift.functions.text import fingerprint, packed, unpacked
+from shelfsift.operators.duplicates import RUN_RECORD, keep_first
 from shelfsift.operators.kinds import union_all
+from shelfsift.operators.skew import joiner
 from shelfsift.operators.validation import is_valid
 from shelfsift.schemas import CANONICAL, CRAWL_ORDER
-from shelfsift.workspace import stage
+from shelfsift.workspace import DENSE, stage
 
 DATASET, DUPLICATES, REJECTED = "dataset", "duplicates", "rejected"
 FAULTS = ("lost", "altered", "surplus")
@@ -36,23 +37,37 @@ def _booked(records: DataFrame, output: str | Column, amount: int) -> DataFrame:
     return booked.select(*_ACCOUNT, "content", "written_place", "place", "amount")
 
 
+def _split_off_rivals(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged records that surely have their fingerprint to themselves in their run, and the others.
+
+    Only a hash is shuffled for this. Records that share it by chance are rivals too, and each wins for itself.
+    """
+    keyed = valid.withColumn("_key", F.xxhash64(*RUN_RECORD))
+    join_shared = joiner(stage(keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")), ["_key"])
+    return join_shared(keyed, "left_anti").drop("_key"), join_shared(keyed, "left_semi").drop("_key")
+
+
 def output_faults(checked: DataFrame, dataset: DataFrame, duplicates: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per run, ``output``, source and fingerprint that is not as the ``checked`` rows demand: the numbers of faults.
 
     A missing record that has a stranger of its fingerprint in its stead is ``altered``. Other missing ones are
     ``lost``, and other strangers and extra copies ``surplus``. The place is that of the first missing record, if any.
     """
-    known = ["run_id", "fingerprint", *CRAWL_ORDER]
-    owed = stage(checked.select(*known, _content().alias("content"), is_valid().alias("is_valid")))
-    final = stage(keep_first(owed.where("is_valid")))
-    lines = {"output": F.lit(DATASET), "fingerprint": fingerprint(), "content": _content(), "amount": F.lit(-1)}
+    digests = {"fingerprint": packed("fingerprint"), "content": _content()}
+    known = ["run_id", *digests, *CRAWL_ORDER, is_valid().alias("is_valid")]
+    owed = stage(checked.withColumns(digests).select(known), **DENSE)
+    alone, rivals = _split_off_rivals(owed.where("is_valid"))
+    winners = stage(keep_first(rivals), **DENSE)
+    lines = dataset.withColumns({"output": F.lit(DATASET), "fingerprint": fingerprint(), "amount": F.lit(-1)})
     bookings = [
-        _booked(owed, F.when(F.col("is_valid"), DUPLICATES).otherwise(REJECTED), 1),
-        _booked(final, DUPLICATES, -1),
-        _booked(final, DATASET, 1),
-        _booked(duplicates.withColumn("content", _content()), DUPLICATES, -1),
-        _booked(rejected.withColumn("content", _content()), REJECTED, -1),
-        dataset.withColumns(lines).select(*_ACCOUNT, "content", "amount"),
+        _booked(owed.where(~F.col("is_valid")), REJECTED, 1),
+        _booked(alone, DATASET, 1),
+        _booked(rivals, DUPLICATES, 1),
+        _booked(winners, DUPLICATES, -1),
+        _booked(winners, DATASET, 1),
+        _booked(duplicates.withColumns(digests), DUPLICATES, -1),
+        _booked(rejected.withColumns(digests), REJECTED, -1),
+        lines.withColumns(digests).select(*_ACCOUNT, "content", "amount"),
     ]
     balances = union_all(bookings).groupBy(*_ACCOUNT, "content", "written_place").agg(
         F.sum("amount").alias("balance"), F.min("place").alias("place")
@@ -65,4 +80,5 @@ def output_faults(checked: DataFrame, dataset: DataFrame, duplicates: DataFrame,
     )
     altered = F.least("missing", "strangers")
     faults = F.col("missing") - altered, altered, F.col("strangers") - altered
-    return accounts.withColumns(dict(zip(FAULTS, faults, strict=True))).select(*_ACCOUNT, *FAULTS, "place.*")
+    named = accounts.withColumn("fingerprint", unpacked("fingerprint"))
+    return named.withColumns(dict(zip(FAULTS, faults, strict=True))).select(*_ACCOUNT, *FAULTS, "place.*")
