@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.errors import headline
+from shelfsift.functions.binding import compiled_apart
 from shelfsift.operators.duplicates import keep_first
 from shelfsift.operators.fetches import is_failed_page, of_troubled_requests, request_outcomes
 from shelfsift.operators.kinds import SOURCES, Source, union_all
@@ -111,7 +112,7 @@ def check_each_source(
     def placed(checked: DataFrame, source: AnySource) -> DataFrame:
         kept = [name for name in checked.columns if name in _CHECKED_TYPES or name.startswith("raw_")]
         place = {"source_no": F.lit(names.index(source.name)), "row_no": F.monotonically_increasing_id()}
-        return narrow(checked.select(kept)).withColumns(place)
+        return narrow(compiled_apart(checked.select(kept), "run_id")).withColumns(place)
 
     def check(source: AnySource) -> DataFrame:
         try:

@@ -32,7 +32,7 @@ class BucketedTable(ChangeTable):
         self, spark: SparkSession, path: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
         super().__init__(spark, qualified(spark, path), schema, merge)
-        self._key = key
+        self._key, self._rows_to_come = key, 0
         self.buckets = int(read_file(spark, f"{self.versions[-1].path}/{_BUCKETS}")) if self.versions else None
 
     def dealt_alike(self, rows: DataFrame) -> DataFrame:
@@ -40,6 +40,10 @@ class BucketedTable(ChangeTable):
         key = unpacked(self._key)
         return rows.withColumn(self._key, packed(self._key)).repartition(self.buckets, key).withColumn(self._key, key)
 
+    def expect(self, rows: int) -> None:
+        """If the table is yet to be created, give it buckets for this many rows besides its first ones."""
+        self._rows_to_come = rows
+
     def make_room(self, rows: int) -> None:
         """Write the table out into more buckets if those that it has are too few for this many rows."""
         if self._buckets_for(rows) >= _GROWTH * self.buckets:
@@ -71,7 +75,7 @@ class BucketedTable(ChangeTable):
         return max(min(cores, groups), -(-groups // _BUCKET_ROWS_PER_GROUP_ROW))
 
     def _save(self, rows: DataFrame, version: Version) -> None:
-        self.buckets = self.buckets or self._buckets_for(rows.count())
+        self.buckets = self.buckets or self._buckets_for(rows.count() + self._rows_to_come)
         name = f"shelfsift_{uuid.uuid4().hex}"
         writer = self.dealt_alike(rows).write.bucketBy(self.buckets, self._key).sortBy(self._key)
         writer.saveAsTable(name, "parquet", path=version.path, **DENSE)

@@ -29,7 +29,7 @@ from shelfsift.schemas import SOURCE_NAMES, STORED, STORED_TYPES, TABLES, VERSIO
 from shelfsift.sources.buckets import BucketedTable
 from shelfsift.sources.tables import empty_frame, local_frame
 from shelfsift.sources.versions import MERGED
-from shelfsift.workspace import DENSE, materialize, run_together, stage
+from shelfsift.workspace import DENSE, materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -260,16 +260,16 @@ class RecordStore:
         """Count all loads at once, commit them in order, and return the table's size at the end."""
         due = {turn.load.run_id: turn for turn in turns if turn.load.sources}
         is_due = of_runs_and_sources({run_id: turn.load.sources for run_id, turn in due.items()})
-
-        def stage_offers() -> DataFrame:
-            rows = _as_rows(final.where(is_due), runs)
-            return rows if is_materialized and len(due) <= _MOST_RESCANS else stage(rows, "run_id", **DENSE)
-
-        offers, *_ = run_together(final.sparkSession, stage_offers, *([self._created] if due else []))
+        offers = _as_rows(final.where(is_due), runs)
+        if not is_materialized or len(due) > _MOST_RESCANS:
+            offers = stage(offers, "run_id", **DENSE)
         offered, too_dear = Counter(), Counter()
         for row in offers.groupBy("run_id", "source").agg(F.count("*"), F.count_if("is_misfit")).collect():
             offered[row[:2]] = row[2]
             too_dear[row["run_id"]] += row[3]
+        if due:
+            self._table.expect(offered.total())
+            self._created()
         for run_id, count in (+too_dear).items():
             due[run_id].is_refused = True
             due[run_id].error = f"{count} of its records have a price or rating that the record table cannot hold"
