@@ -4,6 +4,8 @@
 strings from the rest, so a *value* here is a marked string, or the marked JSON text of anything else.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,8 +93,23 @@ def as_object(value: Column) -> Column:
     return F.when(value.startswith("{"), F.regexp_replace(value, f'"{_MARK}{_STRING_REST}', '"$1')).otherwise("{}")
 
 
+def is_compact_list(body: Column, name: str) -> Column:
+    """Whether a text is a JSON object without white space: integer members, then a list of hex strings by this name."""
+    listed, digits = f'"{re.escape(name)}"', '"[0123456789abcdef]++"'
+    counter = f'(?!{listed})"[a-z_]{{1,64}}":(?:0|-?[1-9][0-9]{{0,18}}),'
+    return body.rlike(rf"\A\{{(?:{counter})*+{listed}:\[{digits}(?:,{digits})*+\]\}}\z")
+
+
 def listed_texts(body: Column, name: str) -> Column:
-    """The strings and integers of a JSON list, which is the whole document or one member of it; else null."""
+    """The strings and integers of a JSON list, which is the whole document or one member of it; else null.
+
+    A document that ``is_compact_list``, as saved states are, is only cut at its commas.
+    """
+    items = F.btrim(F.substr(body, F.instr(body, "[")), F.lit('["]}'))
+    return F.when(is_compact_list(body, name), F.split(items, '","')).otherwise(_parsed_list(body, name))
+
+
+def _parsed_list(body: Column, name: str) -> Column:
     values = F.when(body.rlike(r"^\s*\["), _parse_as(_marked(body), "array<string>")).otherwise(
         _parse_as(_marked(body), f"struct<{_MARK}{name}: array<string>>")[_MARK + name]
     )
