@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsift.functions.bits import bit_of, block_of
 from shelfsift.functions.text import packed, unpacked
 from shelfsift.operators.ordering import OrderedGroups, first_per_group, number_sorted
+from shelfsift.operators.skew import fits_broadcast
 from shelfsift.schemas import CRAWL_ORDER, DATASET_ORDER, LISTED_RECORD
 from shelfsift.workspace import materialize
 
@@ -31,9 +33,26 @@ def in_dataset_order(valid: DataFrame) -> DataFrame:
     return judged.where(F.col("_mark").isNull()).drop("_mark").sortWithinPartitions(place)
 
 
+def judged_in_order(valid: DataFrame) -> DataFrame:
+    """The rows of ``in_dataset_order``, for records whose ``row_no`` is unique in their source.
+
+    The marks are broadcast, a bit for each, so that the sort moves only the records. Too many are sorted along.
+    """
+    place, block = ["run_id", *DATASET_ORDER], ["source_no", "block"]
+    in_blocks = valid.withColumn("block", block_of("row_no"))
+    firsts = keep_first(valid.select("fingerprint", *place), DATASET_ORDER).withColumn("block", block_of("row_no"))
+    marks = materialize(firsts.groupBy(block).agg(F.bit_or(bit_of("row_no")).alias("bits")))
+    if not fits_broadcast(marks):
+        return in_dataset_order(valid)
+    is_duplicate = F.coalesce("bits", F.lit(0)).bitwiseAND(bit_of("row_no")) == 0
+    marked = in_blocks.join(F.broadcast(marks), block, "left")
+    judged = marked.select(*valid.columns, is_duplicate.alias("is_duplicate"))
+    return judged.repartitionByRange(*place).sortWithinPartitions(place)
+
+
 def split_duplicates(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The final records, sorted and with their ``ordinal`` in the run, and the duplicates. Both are materialized."""
-    in_order = in_dataset_order(valid.withColumn("fingerprint", packed("fingerprint")))
+    in_order = judged_in_order(valid.withColumn("fingerprint", packed("fingerprint")))
     judged = materialize(in_order.select(*LISTED_RECORD, "is_duplicate"))
     final, duplicates = (judged.where(F.col("is_duplicate") == side).select(LISTED_RECORD) for side in (False, True))
     as_text = {"fingerprint": unpacked("fingerprint")}

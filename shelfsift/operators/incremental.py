@@ -10,6 +10,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsift.functions.bits import bit_of, block_of
 from shelfsift.functions.text import packed
 from shelfsift.operators.duplicates import RUN_RECORD, keep_first
 from shelfsift.operators.kinds import union_all
@@ -21,9 +22,6 @@ from shelfsift.workspace import materialize
 
 CHANGE_COUNTS = ["new_records", "unchanged_records", "no_longer_present"]
 
-# A block has as many consecutive ordinals as a bigint has bits.
-_BLOCK = 64
-
 # The runs that are compared in one pass each have a bit of an int.
 _RUNS_PER_PASS = 30
 
@@ -150,22 +148,14 @@ def _standings(members: DataFrame, schedule: DataFrame, run_ids: Sequence[int])
 def change_blocks(known: DataFrame) -> DataFrame:
     """Condense ``known_to_any_site``: per run the ``CHANGE_COUNTS``, and per ``block`` the ``bits`` of new ordinals."""
     is_known, is_present = F.col("is_known"), F.col("ordinal").isNotNull()
-    return known.groupBy("run_id", F.when(~is_known, _block()).alias("block")).agg(
-        F.bit_or(F.when(~is_known, _bit())).alias("bits"),
+    return known.groupBy("run_id", F.when(~is_known, block_of("ordinal")).alias("block")).agg(
+        F.bit_or(F.when(~is_known, bit_of("ordinal"))).alias("bits"),
         F.count_if(~is_known).alias("new_records"),
         F.count_if(is_known & is_present).alias("unchanged_records"),
         F.count_if(~is_present).alias("no_longer_present"),
     )
 
 
-def _block() -> Column:
-    return F.expr(f"ordinal div {_BLOCK}")
-
-
-def _bit() -> Column:
-    return F.expr(f"shiftleft(1L, int(ordinal % {_BLOCK}))")
-
-
 def marked_as_new(final: DataFrame, blocks: DataFrame) -> DataFrame:
     """Those of the sorted ``final`` records that the materialized ``change_blocks`` mark as new, still sorted.
 
@@ -174,8 +164,8 @@ def marked_as_new(final: DataFrame, blocks: DataFrame) -> DataFrame:
     marks = blocks.where(F.col("block").isNotNull()).select("run_id", "block", "bits")
 
     def picked(lookup: DataFrame) -> DataFrame:
-        marked = final.withColumn("block", _block()).join(lookup, ["run_id", "block"])
-        return marked.where(F.col("bits").bitwiseAND(_bit()) != 0).select(final.columns)
+        marked = final.withColumn("block", block_of("ordinal")).join(lookup, ["run_id", "block"])
+        return marked.where(F.col("bits").bitwiseAND(bit_of("ordinal")) != 0).select(final.columns)
 
     if fits_broadcast(marks):
         return picked(F.broadcast(marks))
