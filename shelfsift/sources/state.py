@@ -1,12 +1,16 @@
 """Fingerprint state as JSON: ``{"version": 1, "fingerprints": [...]}``, or a bare list."""
 
 import logging
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsift.functions.documents import listed_texts
+from shelfsift.functions.text import packed, unpacked
 from shelfsift.operators.ordering import OrderedGroups
+from shelfsift.operators.skew import find_hot_keys
 from shelfsift.sources.tables import empty_frame, read_if_present
 from shelfsift.workspace import exists, materialize
 
@@ -35,6 +39,17 @@ def read_state(spark: SparkSession, input_dir: str, state_dir: str | None = None
     return listed_fingerprints(files)
 
 
+def _sets_by_site(state: DataFrame) -> Iterator[OrderedGroups]:
+    """The sites' different fingerprints. They cross one shuffle, packed, unless their site is too large for a task."""
+    hot = find_hot_keys(state, ["site_id"])
+    if hot:
+        yield OrderedGroups.in_ranges(state.where(hot.test).distinct(), ["site_id"], ["fingerprint"])
+    ordinary = state.where(~hot.test) if hot else state
+    sets = ordinary.withColumn("fingerprint", packed("fingerprint")).repartition("site_id").distinct()
+    as_text = sets.withColumn("fingerprint", unpacked("fingerprint"))
+    yield OrderedGroups(as_text, ["site_id"], ["fingerprint"], is_sliced=False)
+
+
 def write_state(state: DataFrame, path: str, part_size: int = FINGERPRINTS_PER_PART) -> None:
     """Write one JSON line per ``site_id``, with its sorted fingerprints.
 
@@ -42,10 +57,12 @@ def write_state(state: DataFrame, path: str, part_size: int = FINGERPRINTS_PER_P
     it is. A row whose fingerprint is null only makes sure that its site gets a line.
     """
     is_listed = F.col("fingerprint").isNotNull().cast("bigint")
-    groups = OrderedGroups.of(materialize(state.distinct()), ["site_id"], ["fingerprint"])
-    numbered = groups.running_sum("place", is_listed).overall("size", F.sum, is_listed).rows
     part, parts = (F.greatest(F.ceil(F.col(name) / part_size), F.lit(1)) for name in ("place", "size"))
-    documents = numbered.groupBy("site_id", (part - 1).alias("part"), parts.alias("parts")).agg(
-        F.lit(STATE_VERSION).alias("version"), F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
-    )
-    documents.write.json(path)
+
+    def documents(groups: OrderedGroups) -> DataFrame:
+        numbered = groups.running_sum("place", is_listed).overall("size", F.sum, is_listed).rows
+        return numbered.groupBy("site_id", (part - 1).alias("part"), parts.alias("parts")).agg(
+            F.lit(STATE_VERSION).alias("version"), F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
+        )
+
+    reduce(DataFrame.union, map(documents, _sets_by_site(state))).write.json(path)
