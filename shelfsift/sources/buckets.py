@@ -41,8 +41,9 @@ class BucketedTable(ChangeTable):
         return rows.withColumn(self._key, packed(self._key)).repartition(self.buckets, key).withColumn(self._key, key)
 
     def expect(self, rows: int) -> None:
-        """If the table is yet to be created, give it buckets for this many rows besides its first ones."""
-        self._rows_to_come = rows
+        """If the table is yet to be created, give it buckets for this many more rows, but at most one more per core."""
+        cores = min(self.spark.sparkContext.defaultParallelism, shuffle_tasks(self.spark))
+        self._rows_to_come = min(rows, cores * max_group_rows(self.spark))
 
     def make_room(self, rows: int) -> None:
         """Write the table out into more buckets if those that it has are too few for this many rows."""
